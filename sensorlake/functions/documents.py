@@ -33,20 +33,20 @@ def document_id(collection: str, key: Column) -> Column:
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """The given top-level fields as variants; null unless the text is exactly one JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed
-    inside an envelope, whose unguessable last field is reached only if nothing else followed.
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
+    first element of an array, and the second must turn out to be an unguessable end mark.
     """
-    body, end = f"body_{uuid4().hex}", f"end_{uuid4().hex}"
+    mark = f"mark_{uuid4().hex}"
     variants = ", ".join(f"`{field}` variant" for field in fields)
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{body}":['), text, F.lit(f'],"{end}":true}}')),
-        f"{body} array<struct<{variants}>>, {end} boolean, broken string",
+        F.concat(F.lit(f'{{"{mark}":['), text, F.lit(f',{{"{mark}":true}}]}}')),
+        f"{mark} array<struct<{variants}, {mark} boolean>>, broken string",
         _STRICT_JSON,
     )
 
     def only_object(parsed: Column) -> Column:
-        complete = parsed["broken"].isNull() & parsed[end] & (F.size(parsed[body]) == 1)
-        return F.when(complete, F.get(parsed[body], 0))
+        complete = parsed["broken"].isNull() & F.get(parsed[mark], 1)[mark]
+        return F.when(complete, F.get(parsed[mark], 0))
 
     return let(envelope, only_object)
 

@@ -21,13 +21,14 @@ DAY_SECONDS = 86_400
 _ORIGIN = "0001-01-01"
 
 # The raw export writes times month first, on a 12-hour clock: 03/11/2024 01:05:00 PM.
-_EXPORT_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d) [AP]M\z"
+_EXPORT_TIME = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
+_PADDED_EXPORT_LENGTH = len("03/11/2024 01:05:00 PM")
 
-ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 ISO_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-# Groups: the date, the clock, its milliseconds and the offset.
-_ISO_TIME = rf"\A({ISO_DATE})(?:([T ]{ISO_CLOCK})(?:(\.\d{{1,3}})\d*)?(?:Z|({_ISO_OFFSET}))?)?\z"
+_ISO_TIME = rf"\A{ISO_DATE}(?:[T ]{ISO_CLOCK}(?:\.\d+)?(?:Z|{_ISO_OFFSET})?)?\z"
+_ISO_MILLISECOND_LENGTH = len("2024-09-01T05:00:00.000")
 
 
 def wall_clock(moment: Moment) -> Column:
@@ -85,18 +86,24 @@ def from_hours(hours: Column) -> Column:
 
 def parse_export_time(text: Column) -> Column:
     """Parse ``M/D/YYYY h:mm:ss AM|PM``. Any other text, and any impossible date, gives null."""
-    on_the_dial = F.regexp_replace(text, _EXPORT_TIME, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    # Most times are padded, and cutting at fixed places is much faster than a regular expression.
+    padded = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), F.concat(text.substr(4, 2), text.substr(11, 9)))
+    unpadded = F.regexp_replace(text, r"(\d+)/(\d+)/(\d+) (\S+) .M", "$3-$1-$2 $4")
+    year_first = F.when(F.octet_length(text) == _PADDED_EXPORT_LENGTH, padded).otherwise(unpadded)
+    on_the_dial = year_first.try_cast("timestamp_ntz")
     half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
     return F.when(text.rlike(_EXPORT_TIME), on_the_dial + (half_days * 12).cast("interval hour"))
 
 
 def parse_iso_time(text: Column) -> Column:
     """Parse an ISO date or time to UTC, cut to milliseconds. No offset means UTC; bad text gives null."""
-    local = F.regexp_replace(text, _ISO_TIME, "$1$2$3").try_cast("timestamp_ntz")
-    offset = F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TIME, 4), F.lit("")), F.lit("+00:00"))
-    sign = F.when(offset.startswith("-"), -1).otherwise(1)
-    minutes = sign * (offset.substr(2, 2).try_cast("int") * 60 + offset.substr(5, 2).try_cast("int"))
-    return F.when(text.rlike(_ISO_TIME), local - minutes.cast("interval minute"))
+    sign = text.substr(-6, 1)
+    has_offset = sign.isin("+", "-") & text.contains(":")
+    local = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.btrim(text, F.lit("Z")))
+    minutes = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")
+    offset = F.when(~has_offset, 0).when(sign == "-", -minutes).otherwise(minutes).cast("interval minute")
+    as_written = local.substr(1, _ISO_MILLISECOND_LENGTH).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_ISO_TIME), as_written - offset)
 
 
 def format_iso_time(time: Column) -> Column:

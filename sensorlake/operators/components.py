@@ -12,10 +12,10 @@ from sensorlake.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` a ``component``: some node that it is connected to.
 
-    Every node merges into its neighbour with the smallest hash, and the links between the merged
-    nodes form the next, smaller graph. With a fresh hash each time, even a long chain vanishes in a
-    logarithmic number of steps (randomised contraction; Bögeholz, Brand and Todor, 2020). Nodes
-    that are linked only to themselves are not returned.
+    Every node merges into its smallest neighbour, and the links between the merged nodes form the
+    next, smaller graph. That settles most components at once. Every other step compares nodes by a
+    fresh hash, so that even a long chain vanishes in a logarithmic number of steps (randomised
+    contraction; Bögeholz, Brand and Todor, 2020). Nodes linked only to themselves are not returned.
     """
     merges = []
     for step in count():
@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    ranks = {end: F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0) for end in "ab"}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("target"))
         .groupBy("node")

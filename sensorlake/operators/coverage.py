@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.numbers import quotient
 from sensorlake.functions.times import DAY_SECONDS, day_of, from_seconds, in_period, to_seconds
 from sensorlake.operators.ordered import with_adjacent, with_earlier_max
-from sensorlake.operators.readings import of_year
+from sensorlake.operators.readings import SERIES, of_year
 
 _DAY = timedelta(days=1)
 
@@ -79,19 +79,18 @@ def station_gap_runs(readings: DataFrame, stations: DataFrame, first: date, last
 
 def station_completeness(readings: DataFrame) -> DataFrame:
     """Per station and sensor: its commonest reporting interval, and how many such times it kept."""
-    series = ["estacion_id", "sensor_id"]
     second, gap = F.col("second"), F.col("gap")
-    timed = readings.select(*series, "id", to_seconds(F.col("fecha")).alias("second"))
+    timed = readings.select(*SERIES, "id", to_seconds(F.col("fecha")).alias("second"))
     gaps = (
-        with_adjacent(timed, series, ["second", "id"], second)
+        with_adjacent(timed, SERIES, ["second", "id"], second)
         .withColumn("gap", second - F.col("previous"))
         .where(gap.isNull() | (gap > 0))
-        .groupBy(*series, "gap")
+        .groupBy(*SERIES, "gap")
         .agg(F.count("*").alias("times"), F.min(second).alias("first"), F.max(second).alias("last"))
     )
     usual = F.max_by(gap, F.when(gap.isNotNull(), F.struct("times", -gap)))
     expected = quotient(F.max("last") - F.min("first"), usual) + 1
-    return gaps.groupBy(*series).agg(
+    return gaps.groupBy(*SERIES).agg(
         F.sum("times").alias("instantes"),
         from_seconds(F.min("first")).alias("primera"),
         from_seconds(F.max("last")).alias("ultima"),

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.numbers import exceeds, quotient
 from sensorlake.functions.times import interval, to_seconds
 from sensorlake.operators.ordered import reading_runs, with_adjacent
-from sensorlake.operators.readings import finite, plausible
-
-SERIES = ("estacion_id", "sensor_id")
+from sensorlake.operators.readings import SERIES, finite, plausible
+from sensorlake.operators.skew import lookup
 
 # Sensors are paired within stretches of this many tolerances, so few instants lie near a border.
 _TOLERANCES_PER_STRETCH = 72
@@ -41,8 +40,12 @@ def stuck_sensor_runs(
     min_readings: int = 3,
 ) -> DataFrame:
     """The stretches in which a sensor repeated exactly one value, for long enough to be suspect."""
+
+    def with_label(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("label", F.col("valor"))
+
     return (
-        reading_runs(finite(readings), SERIES, F.col("valor"), max_gap, min_readings)
+        reading_runs(finite(readings), SERIES, with_label, max_gap, min_readings)
         .where(F.col("hasta") - F.col("desde") >= interval(min_span))
         .select("primera_id", *SERIES, F.col("label").alias("valor"), "desde", "hasta", "lecturas")
     )
@@ -85,14 +88,14 @@ def sensor_agreement(readings: DataFrame, tolerance: timedelta = timedelta(minut
         return quotient(to_seconds(moment), width)
 
     # A station's sensors come from the short list of sensor types, so this set is tiny.
-    sensors = F.collect_set("sensor_id").over(Window.partitionBy("estacion_id", "stretch"))
+    equipment = readings.select(*SERIES).distinct().groupBy("estacion_id")
+    several = equipment.agg(F.sort_array(F.collect_list("sensor_id")).alias("sensors")).where(F.size("sensors") > 1)
     merged = (
-        plausible(readings)
-        .groupBy(*SERIES, "fecha")
+        lookup(plausible(readings), several, ["estacion_id"], derived_from=readings)
+        .groupBy(*SERIES, "sensors", "fecha")
         .agg(F.avg("valor").alias("valor"))
         .withColumn("stretch", F.explode(F.sequence(stretch(time - reach), stretch(time + reach))))
-        .withColumn("others", F.array_remove(sensors, F.col("sensor_id")))
-        .withColumn("other", F.explode("others"))
+        .withColumn("other", F.explode(F.array_remove("sensors", F.col("sensor_id"))))
         .withColumns({"sensor_a": F.least("sensor_id", "other"), "sensor_b": F.greatest("sensor_id", "other")})
         .withColumn("partner", F.when(F.col("sensor_id") == F.col("sensor_b"), F.struct(time, "valor")))
     )

@@ -14,6 +14,8 @@ from sensorlake.sources.scratch import materialize
 
 # A jump between two stations could be either's. It takes two neighbours that agree to tell whose.
 _MIN_WITNESSES = 2
+# A neighbour measures the level of a stretch only if it reported on this many of its days.
+_MIN_COMMON_DAYS = 8
 
 
 def best_splits(residuals: DataFrame, min_days: int = 40, min_stretch: int = 15) -> DataFrame:
@@ -60,68 +62,67 @@ def detect_level_shifts(readings: DataFrame) -> DataFrame:
 
 
 def homogenize_series(
-    model: Model, neighbours: int = 6, min_jump: float = 0.8, min_score: float = 6.0, max_passes: int = 4
+    model: Model, neighbours: int = 6, min_jump: float = 0.8, min_score: float = 6.0, max_passes: int = 8
 ) -> DataFrame:
     """Each station's daily mean as ``observado``, the ``ajuste`` that removes its jumps, and their sum.
 
     The difference between nearby stations has no weather in it, so a step in it is artificial. Each
-    pass removes every station's clearest step by moving its earlier days to the level of its later
-    ones, so recent days stay as measured. The next pass compares the corrected series, which
-    uncovers steps that a larger one had hidden. ``saltos`` counts the corrections to a day.
+    pass cuts every station's series at its clearest step and moves the earlier stretches to the level
+    of the last, so recent days stay as measured. The next pass compares the corrected series, which
+    uncovers steps that a larger one had hidden. ``saltos`` counts the jumps found after a day.
     """
-    unadjusted = station_days(model["observaciones"]).select(
-        "estacion_id",
-        "dia",
-        F.col("promedio").alias("observado"),
-        F.lit(0.0).alias("ajuste"),
-        F.lit(0).alias("saltos"),
-    )
-    adjusted = F.col("observado") + F.col("ajuste")
+    means = station_days(model["observaciones"]).select("estacion_id", "dia", F.col("promedio").alias("observado"))
     days, pairs = concurrently(
-        unadjusted.sparkSession,
-        lambda: materialize(unadjusted),
+        means.sparkSession,
+        lambda: materialize(means.withColumns({"ajuste": F.lit(0.0), "stretch": F.lit(None).cast("date")})),
         lambda: materialize(nearest_stations(model["estaciones"], neighbours).select("estacion_id", "vecina_id")),
     )
+    adjusted = F.col("observado") + F.col("ajuste")
+    later_steps = F.filter("steps", lambda step: step["stretch"] > F.col("dia"))
+    correction = F.aggregate(later_steps, F.col("ajuste"), lambda total, step: total + step["size"])
     for _ in range(max_passes):
         steps = materialize(_confirmed_steps(days.withColumn("value", adjusted), pairs, min_jump, min_score))
         if steps.isEmpty():
             break
-        step = F.when(F.col("dia") < F.col("desde"), F.col("step"))
-        moved = {
-            "ajuste": F.col("ajuste") + F.coalesce(step, F.lit(0.0)),
-            "saltos": F.col("saltos") + step.isNotNull().cast("int"),
-        }
-        days = materialize(days.join(steps, "estacion_id", "left").withColumns(moved).select(*days.columns))
-    return days.select("estacion_id", "dia", "observado", "ajuste", adjusted.alias("homogeneizado"), "saltos")
+        corrected = {"ajuste": F.coalesce(correction, "ajuste"), "stretch": _stretch_after_cut()}
+        days = materialize(days.join(steps, "estacion_id", "left").withColumns(corrected).select(*days.columns))
+    jumps = F.dense_rank().over(Window.partitionBy("estacion_id").orderBy(F.desc("stretch"))) - 1
+    return days.select(*means.columns, "ajuste", adjusted.alias("homogeneizado"), jumps.alias("saltos"))
 
 
-def _confirmed_steps(
-    days: DataFrame, pairs: DataFrame, min_jump: float, min_score: float, min_overlap: int = 8
-) -> DataFrame:
-    """Each station's clearest step against its neighbours, if most of those that span it see it too."""
+def _stretch_after_cut() -> Column:
+    """The first day of a day's stretch, null for the first stretch, once the series is also cut at ``desde``."""
+    return F.greatest("stretch", F.when(F.col("dia") >= F.col("desde"), F.col("desde")))
+
+
+def _confirmed_steps(days: DataFrame, pairs: DataFrame, min_jump: float, min_score: float) -> DataFrame:
+    """The stations with a new step, at ``desde``, that most of the neighbours spanning it can see.
+
+    All their ``steps`` are measured anew, since the new one had distorted the earlier measurements.
+    """
     difference = F.col("value") - F.col("vecina")
-    usual = F.avg(difference).over(Window.partitionBy("estacion_id", "vecina_id"))
-    # Everything below is per station, and a station has at most neighbours times days rows.
-    differences = (
+    pair = Window.partitionBy("estacion_id", "vecina_id")
+    differences = materialize(
         neighbour_days(pairs, days, "value")
-        .join(days.select("estacion_id", "dia", "value"), ["estacion_id", "dia"])
-        .repartition("estacion_id")
-        .withColumn("residuo", difference - usual)
+        .join(days, ["estacion_id", "dia"])
+        .select(*pairs.columns, "dia", "stretch", (difference - F.avg(difference).over(pair)).alias("residuo"))
     )
     composite = differences.groupBy("estacion_id", "dia").agg(F.avg("residuo").alias("residuo"))
     suspects = best_splits(composite).where(F.col("puntuacion") >= min_score)
 
-    later = F.col("dia") >= F.col("desde")
-    seen = F.avg(F.when(later, F.col("residuo"))) - F.avg(F.when(~later, F.col("residuo")))
     witnesses = F.count_if(F.col("seen") * F.signum("salto") >= min_jump / 2)
+    agreed = (witnesses >= _MIN_WITNESSES) & (2 * witnesses > F.count("*"))
+    confirmed = (F.col("stretch") == F.col("desde")) & F.col("agreed") & (F.abs("size") >= min_jump)
     return (
         differences.join(suspects, "estacion_id")
-        .groupBy("estacion_id", "desde", "salto", "vecina_id")
-        .agg(seen.alias("seen"), F.least(F.count_if(later), F.count_if(~later)).alias("overlap"))
-        .where(F.col("overlap") >= min_overlap)
+        .groupBy("estacion_id", "desde", "salto", "vecina_id", _stretch_after_cut().alias("stretch"))
+        .agg(F.avg("residuo").alias("level"), F.count("*").alias("common_days"))
+        .where(F.col("common_days") >= _MIN_COMMON_DAYS)
+        .withColumn("seen", F.col("level") - F.lag("level").over(pair.orderBy("stretch")))
+        .where(F.col("seen").isNotNull())
+        .groupBy("estacion_id", "desde", "stretch")
+        .agg(F.median("seen").alias("size"), agreed.alias("agreed"))
         .groupBy("estacion_id", "desde")
-        .agg(F.median("seen").alias("step"), witnesses.alias("witnesses"), F.count("*").alias("asked"))
-        .where((F.col("witnesses") >= _MIN_WITNESSES) & (2 * F.col("witnesses") > F.col("asked")))
-        .where(F.abs("step") >= min_jump)
-        .select("estacion_id", "desde", "step")
+        .agg(F.collect_list(F.struct("stretch", "size")).alias("steps"), F.some(confirmed).alias("confirmed"))
+        .where("confirmed")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, on_globe, point
 from sensorlake.operators.grouping import top_per_group
-from sensorlake.operators.skew import salted_join
+from sensorlake.operators.skew import never_broadcast, salted_join
 from sensorlake.sources.scratch import materialize
 
 # Distances that agree to a millimetre are ties.
@@ -45,7 +45,7 @@ def _pairs_in_reach(seekers: DataFrame, others: DataFrame, widths: list[float])
         *(F.floor(here[axis] / width).alias(axis) for axis in "xyz"),
     )
     return (
-        salted_join(filed, seekers, ["width", *"xyz"])
+        salted_join(filed, never_broadcast(seekers), ["width", *"xyz"])
         .where((F.col("estacion_id") != F.col("vecina_id")) & (chord_km(here, F.col("there")) <= reach))
         .select("estacion_id", "vecina_id", distance_km(here, F.col("there")).alias("distancia_km"))
     )

@@ -6,7 +6,7 @@ over what a slice needs to know of the others.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import accumulate
 
@@ -86,35 +86,32 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def reading_runs(
-    readings: DataFrame, keys: Sequence[str], label: Column, max_gap: timedelta, min_readings: int
+    readings: DataFrame,
+    keys: Sequence[str],
+    with_label: Callable[[DataFrame], DataFrame],
+    max_gap: timedelta,
+    min_readings: int,
 ) -> DataFrame:
-    """Maximal sequences of successive readings with one ``label``, each within ``max_gap`` of the last.
+    """Maximal sequences of successive readings with one label, each within ``max_gap`` of the last.
 
-    Readings are ordered by ``fecha``, then ``id``; one with a null label only interrupts. Returns
-    the keys, ``label``, ``primera_id``, ``desde``, ``hasta``, ``lecturas``, ``minimo`` and ``maximo``.
+    ``with_label`` adds the column ``label``; a reading with a null label only interrupts. Readings
+    are ordered by ``fecha``, then ``id``. Returns the keys, ``label``, ``primera_id``, ``desde``,
+    ``hasta``, ``lecturas``, ``minimo`` and ``maximo``.
     """
-    labelled = readings.select(*keys, "id", "fecha", "valor", label.alias("label"))
-    sliced, hot = _slice(labelled, keys, ["fecha", "id"])
-    spans = sliced.select(
-        *keys,
-        _SLICE,
-        "label",
-        F.col("id").alias("primera_id"),
-        F.col("fecha").alias("desde"),
-        F.col("valor").alias("minimo"),
-    )
+    sliced, hot = _slice(readings.select(*keys, "id", "fecha", "valor"), keys, ["fecha", "id"])
+    spans = with_label(sliced).select(*keys, _SLICE, "label", "id", "fecha", "valor")
+    spans = spans.withColumnsRenamed({"id": "primera_id", "fecha": "desde", "valor": "minimo"})
     in_slice = _in_time_order(*keys, _SLICE)
-    follows, precedes = (
-        (shift("label").over(in_slice) == F.col("label"))
-        & (F.abs(shift("desde").over(in_slice) - F.col("desde")) <= interval(max_gap))
-        for shift in (F.lag, F.lead)
-    )
+
+    def joins(shift: Callable[[str], Column]) -> Column:
+        close = F.abs(shift("desde").over(in_slice) - F.col("desde")) <= interval(max_gap)
+        return (shift("label").over(in_slice) == F.col("label")) & close
+
     at_edge = F.lag("desde").over(in_slice).isNull() | F.lead("desde").over(in_slice).isNull()
-    spans = (
-        spans.withColumns({"_continues": follows, "_continued": precedes, "_at_edge": at_edge})
-        .where(F.col("_continues") | F.col("_continued") | F.col("_at_edge") | F.lit(min_readings < 2))
-        .withColumns({"hasta": F.col("desde"), "maximo": F.col("minimo"), "lecturas": F.lit(1)})
-    )
+    spans = spans.withColumns({"_continues": joins(F.lag), "_continued": joins(F.lead), "_at_edge": at_edge})
+    if min_readings > 1:
+        spans = spans.where(F.col("_continues") | F.col("_continued") | F.col("_at_edge"))
+    spans = spans.withColumns({"hasta": F.col("desde"), "maximo": F.col("minimo"), "lecturas": F.lit(1)})
     runs = _join_spans(spans, [*keys, _SLICE])
     if hot is not None:
         runs = _join_across_slices(runs, keys, max_gap)

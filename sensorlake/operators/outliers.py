@@ -11,7 +11,7 @@ from sensorlake.operators.grouping import top_per_group
 from sensorlake.operators.locations import locate
 from sensorlake.operators.ordered import reading_runs
 from sensorlake.operators.quantiles import aggregate_with_quantiles
-from sensorlake.operators.readings import finite, of_year
+from sensorlake.operators.readings import SERIES, finite, of_year
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
 
@@ -115,16 +115,11 @@ def outlier_frequency(snapshot: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("total"), "tipo_outlier", "valor")
 
 
-def _classified(readings: DataFrame, test: OutlierTest) -> DataFrame:
-    """All readings of the test's year, with their `fence_class` as ``tipo_outlier``."""
-    fenced = _with_fences(of_year(readings, test.year), monthly_fences(readings, test))
-    return fenced.withColumn("tipo_outlier", fence_class())
-
-
 def fence_counts(readings: DataFrame, test: OutlierTest) -> DataFrame:
     """Per station and month: ``lecturas``, their ``suma``, the ``atipicas`` and the others' ``suma_limpia``."""
     return (
-        _classified(readings, test)
+        _with_fences(of_year(readings, test.year), monthly_fences(readings, test))
+        .withColumn("tipo_outlier", fence_class())
         .groupBy(*STATION_MONTH)
         .agg(
             F.count("*").alias("lecturas"),
@@ -139,11 +134,13 @@ def outlier_episodes(
     readings: DataFrame, test: OutlierTest, max_gap: timedelta = timedelta(hours=6), min_readings: int = 2
 ) -> DataFrame:
     """Runs of a sensor's successive readings beyond the same fence, with their most extreme value."""
-    series = ["estacion_id", "sensor_id"]
-    runs = reading_runs(_classified(readings, test), series, F.col("tipo_outlier"), max_gap, min_readings)
-    return runs.select(
+
+    def with_label(rows: DataFrame) -> DataFrame:
+        return _with_fences(rows, monthly_fences(readings, test)).withColumn("label", fence_class())
+
+    return reading_runs(finite(of_year(readings, test.year)), SERIES, with_label, max_gap, min_readings).select(
         "primera_id",
-        *series,
+        *SERIES,
         F.col("label").alias("tipo_outlier"),
         "desde",
         "hasta",

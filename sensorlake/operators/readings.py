@@ -12,6 +12,9 @@ from sensorlake.functions.numbers import is_finite
 from sensorlake.functions.times import day_of, in_year, month_of
 from sensorlake.schemas import TEMPERATURE_RANGE
 
+# The columns that name one series of readings.
+SERIES = ("estacion_id", "sensor_id")
+
 # What makes a reading a duplicate of another, in the order in which readings are numbered.
 READING_KEY = ("estacion_id", "fecha", "sensor_id", "valor", "unidad_medida")
 

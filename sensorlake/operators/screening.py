@@ -62,14 +62,15 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo")
 
 
-def as_readings(timed: DataFrame) -> DataFrame:
-    """Raw rows with a ``fecha``, under the column names of the readings table."""
+def as_readings(timed: DataFrame, *others: Column) -> DataFrame:
+    """Raw rows with a ``fecha``, under the column names of the readings table, and any ``others``."""
     return timed.select(
         F.col("codigoestacion").alias("estacion_id"),
         F.col("codigosensor").alias("sensor_id"),
         F.col("valorobservado").alias("valor"),
         F.col("unidadmedida").alias("unidad_medida"),
         "fecha",
+        *others,
     )
 
 

@@ -9,7 +9,7 @@ from sensorlake.functions.numbers import if_finite, round_half_even
 from sensorlake.functions.times import Moment, day_of, from_hours, in_period, interval, to_hours
 from sensorlake.operators.grouping import top_per_group
 from sensorlake.operators.readings import plausible, summarise, summary_mean
-from sensorlake.operators.skew import salted_join
+from sensorlake.operators.skew import never_broadcast, salted_join
 
 
 def _of_station(readings: DataFrame, station: str | None) -> DataFrame:
@@ -131,6 +131,6 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
         F.least(*parts(F.min, "minimo")).alias("minimo"),
         F.greatest(*parts(F.max, "maximo")).alias("maximo"),
     ).where(today)
-    return salted_join(rows, periods, ["estacion_id", "fecha"]).select(
+    return salted_join(rows, never_broadcast(periods), ["estacion_id", "fecha"]).select(
         *rows.columns, "lecturas", summary_mean().alias("promedio"), "minimo", "maximo"
     )

@@ -58,6 +58,20 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else crowded
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal freshly read rows out by a unique key if their files give fewer tasks than there are cores.
+
+    It is worth a shuffle only before costly work on every row. Large inputs are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join. Spark sizes exploded rows like the few that they came from."""
+    return exploded.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -86,8 +100,8 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     """
     is_hot = hot_keys(rows, on)
     if is_hot is None:
-        return rows.join(other.hint("merge"), list(on), how)
+        return rows.join(other, list(on), how)
     tasks = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return salted.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    return salted.join(copied, [*on, _SALT], how).drop(_SALT)

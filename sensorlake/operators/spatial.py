@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numbers import MARGIN, exceeds
+from sensorlake.functions.numbers import MARGIN, exceeds, median_of_sorted
 from sensorlake.operators.neighbours import grid_points_within, stations_within
 from sensorlake.operators.readings import station_days, station_months
+from sensorlake.operators.skew import never_broadcast
 from sensorlake.schemas import Model
+from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize
 
 NEARBY_KM = 30.0
@@ -20,9 +22,15 @@ def daily_anomalies(readings: DataFrame) -> DataFrame:
 
 
 def neighbour_days(pairs: DataFrame, days: DataFrame, value: str) -> DataFrame:
-    """The pairs of stations, once for each ``dia`` of the neighbour, with its ``value`` as ``vecina``."""
-    theirs = days.select(F.col("estacion_id").alias("vecina_id"), "dia", F.col(value).alias("vecina"))
-    return pairs.join(theirs, "vecina_id")
+    """The pairs of stations, once for each ``dia`` of the neighbour, with its ``value`` as ``vecina``.
+
+    A neighbour's days travel as one array and are unpacked only where ``estacion_id`` is handled, so
+    grouping the result by station needs no further shuffle.
+    """
+    packed = F.collect_list(F.struct("dia", F.col(value).alias("vecina"))).alias("series")
+    series = days.groupBy(F.col("estacion_id").alias("vecina_id")).agg(packed)
+    by_station = pairs.join(series, "vecina_id").repartition(shuffle_partitions(days.sparkSession), "estacion_id")
+    return by_station.select(*pairs.columns, F.inline("series"))
 
 
 def neighbour_check(
@@ -33,8 +41,9 @@ def neighbour_check(
     around = (
         neighbour_days(stations_within(model["estaciones"], radius_km), days, "anomalia")
         .groupBy("estacion_id", "dia")
-        .agg(F.count("*").alias("vecinas"), F.median("vecina").alias("anomalia_vecinas"))
+        .agg(F.count("*").alias("vecinas"), F.sort_array(F.collect_list("vecina")).alias("anomalies"))
         .where(F.col("vecinas") >= min_neighbours)
+        .select("estacion_id", "dia", "vecinas", median_of_sorted(F.col("anomalies")).alias("anomalia_vecinas"))
     )
     return (
         days.join(around, ["estacion_id", "dia"])
@@ -69,10 +78,9 @@ def temperature_grid(model: Model, radius_km: float = NEARBY_KM, per_degree: int
     """
     weight = 1 / F.greatest("distancia_km", F.lit(1.0)) ** 2
     return (
-        grid_points_within(model["estaciones"], radius_km, per_degree)
+        never_broadcast(grid_points_within(model["estaciones"], radius_km, per_degree))
         .withColumn("weight", weight)
-        # Spark sizes the grid points like the stations they came from, and would broadcast them.
-        .join(station_months(model["observaciones"]).hint("merge"), "estacion_id")
+        .join(station_months(model["observaciones"]), "estacion_id")
         .groupBy("fila", "columna", "mes")
         .agg(
             F.count("*").alias("estaciones"),

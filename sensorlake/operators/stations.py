@@ -10,7 +10,7 @@ from sensorlake.functions.times import day_of
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.grouping import commonest, first_per_group
 from sensorlake.operators.screening import with_time
-from sensorlake.operators.skew import lookup, salted_join
+from sensorlake.operators.skew import lookup, never_broadcast, salted_join
 from sensorlake.schemas import NAME_LENGTH, RELATIONAL, STATION_CODE_LENGTH, Model
 from sensorlake.sources.scratch import materialize
 
@@ -139,7 +139,7 @@ def match_unknown_municipalities(raw: DataFrame, model: Model, max_edits: int =
         "province", "remnant", "stored", "municipio_id", F.col("municipio").alias("municipio_nombre")
     )
     candidates = (
-        salted_join(by_remnant(unknown.select(*_PLACE), "written"), stored, ["province", "remnant"])
+        salted_join(by_remnant(unknown.select(*_PLACE), "written"), never_broadcast(stored), ["province", "remnant"])
         .select(*_PLACE, "municipio_id", "municipio_nombre", F.levenshtein("written", "stored").alias("distancia"))
         .where(F.col("distancia") <= max_edits)
     )

@@ -1,6 +1,6 @@
 """The validators of the six document collections, for typed documents and for JSON text."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from sensorlake.functions.documents import READERS, parse_object, type_name
 from sensorlake.functions.evaluation import once
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import Length, Range, Required, Rule, breaks_any, failing_columns
-from sensorlake.operators.skew import lookup
+from sensorlake.operators.skew import lookup, on_all_cores
 from sensorlake.schemas import LATITUDE_RANGE, LONGITUDE_RANGE, PARENTS, RELATIONAL, TEMPERATURE_RANGE, Model
 
 # A document needs an `_id` and the columns of its relational table. It may have further fields.
@@ -56,16 +56,16 @@ def validator_breaches(collections: Model) -> DataFrame:
     )
 
 
-def _fields_of(collections: Iterable[str]) -> list[str]:
+def _fields_of(collections: Collection[str]) -> list[str]:
     return list(dict.fromkeys(field for name in collections for field in FIELDS[name]))
 
 
-def _parsed(incoming: DataFrame, collections: Iterable[str]) -> DataFrame:
-    offered = incoming.where(F.col("coleccion").isin(*collections))
+def _parsed(incoming: DataFrame, collections: Collection[str]) -> DataFrame:
+    offered = on_all_cores(incoming, "entrega_id").where(F.col("coleccion").isin(*collections))
     return offered.select("*", once(_object=parse_object(F.col("documento"), _fields_of(collections))))
 
 
-def _by_collection(collections: Iterable[str], expression: Callable[[str], Column]) -> Column:
+def _by_collection(collections: Collection[str], expression: Callable[[str], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("coleccion") == name, expression(name)) for name in collections))
 
 
@@ -85,7 +85,7 @@ def mistyped_fields(incoming: DataFrame) -> DataFrame:
     )
 
 
-def validate(incoming: DataFrame, collections: Iterable[str] = tuple(FIELDS)) -> DataFrame:
+def validate(incoming: DataFrame, collections: Collection[str] = tuple(FIELDS)) -> DataFrame:
     """Judge each document offered to one of the collections, on its own.
 
     Adds its fields as typed columns, ``resultado`` (accepted, malformed or invalid) and, for an

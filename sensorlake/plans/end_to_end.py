@@ -17,6 +17,7 @@ from sensorlake.sources.warehouse import Warehouse
 
 RELATIONAL_FOLDER = "relacional"
 EXPORT_FOLDER = "exportacion"
+IMPORT_FOLDER = "importacion"
 DOCUMENT_FOLDER = "documental"
 STAGE_FOLDER = "etapas"
 
@@ -30,7 +31,7 @@ def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None,
     So an output folder belongs to one delivery.
     """
     data, output = Dataset(spark, input_dir), Warehouse(spark, output_dir)
-    relational, documents = output.section(RELATIONAL_FOLDER), output.section(DOCUMENT_FOLDER)
+    relational, imported, documents = map(output.section, (RELATIONAL_FOLDER, IMPORT_FOLDER, DOCUMENT_FOLDER))
     stages = Folder(spark, output.path(STAGE_FOLDER))
 
     def run(stage: Callable[[], Mapping[str, DataFrame]]) -> None:
@@ -51,11 +52,10 @@ def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None,
 
     def export() -> Mapping[str, DataFrame]:
         exports.export_json(spark, normalize.read_model(relational), output.path(EXPORT_FOLDER))
-        return exports.read_json_export(spark, output.path(EXPORT_FOLDER))
+        return imported.replace_all(exports.read_json_export(spark, output.path(EXPORT_FOLDER)))
 
     def migration() -> Mapping[str, DataFrame]:
-        exported = exports.read_json_export(spark, output.path(EXPORT_FOLDER))
-        collections = migrate.migrate_to_documents(exported, documents)
+        collections = migrate.migrate_to_documents(normalize.read_model(imported), documents, unique_codes=True)
         return {**collections, **{name: documents.read(name) for name in (QUARANTINE, migrate.BREACHES)}}
 
     def document_stages() -> None:

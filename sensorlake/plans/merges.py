@@ -10,7 +10,7 @@ from sensorlake.functions.times import day_of, month_of
 from sensorlake.operators import screening
 from sensorlake.operators.corrections import apply_corrections
 from sensorlake.operators.dimensions import PLACE_COLUMNS
-from sensorlake.operators.grouping import commonest
+from sensorlake.operators.grouping import commonest, stack
 from sensorlake.operators.integrity import Length, Required, breaks_any, primary_key_violations, refuse_any, repeated_keys
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY, combined_summary, plausible, summarise, summary_mean
@@ -41,9 +41,8 @@ def _unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
     One aggregation does both jobs, and folds the copies on either side before they are shuffled.
     """
-    both = [rows.select(*READING_KEY, F.lit(rows is stored).alias("stored")) for rows in (offered, stored)]
-    seen = both[0].unionByName(both[1]).groupBy(*READING_KEY).agg(F.max("stored").alias("stored"))
-    return seen.where(~F.col("stored")).drop("stored")
+    both = stack([offered.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
+    return both.groupBy(*READING_KEY).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def merge_readings(raw: DataFrame, parents: Model, warehouse: Warehouse, delivery: str) -> DataFrame:

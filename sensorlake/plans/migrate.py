@@ -41,22 +41,30 @@ def migrate_dimensions(exported: Model, warehouse: Warehouse) -> dict[str, DataF
     return warehouse.replace_all({**collections, CODE_MAP: codes})
 
 
-def migrate_readings(exported: Model, warehouse: Warehouse) -> DataFrame:
-    """Fill the time series with the readings that have a usable date, and quarantine the others."""
+def migrate_readings(exported: Model, warehouse: Warehouse, unique_codes: bool = False) -> DataFrame:
+    """Fill the time series with the readings that have a usable date, and quarantine the others.
+
+    Ids come from a reading's whole content, unless ``unique_codes`` promises that no two readings
+    share a ``codigo``, which saves a shuffle.
+    """
     imported = exported["observaciones"]
-    undated = migration.coerce_dates(imported).where(F.col("fecha").isNull()).drop("fecha")
+    coerced = migration.coerce_dates(imported)
 
     def store() -> DataFrame:
-        dated = migration.coerce_dates(imported).where(F.col("fecha").isNotNull()).drop("fecha_texto", "estado")
+        dated = coerced.where(F.col("fecha").isNotNull()).select(*imported.columns)
         linked = migration.remap_references(dated, "observaciones", migration.identify_dimensions(exported))
-        documents = migration.assign_ids_by_content(linked, "observaciones", imported.columns)
+        if unique_codes:
+            documents = migration.assign_document_ids(linked, "observaciones")
+        else:
+            documents = migration.assign_ids_by_content(linked, "observaciones", imported.columns)
         return time_series(warehouse).replace(documents.select(*TIME_SERIES.names))
 
+    undated = coerced.where(F.col("fecha").isNull()).drop("fecha")
     stored, _ = concurrently(warehouse.spark, store, partial(warehouse.table(QUARANTINE).replace, undated))
     return stored
 
 
-def migrate_to_documents(exported: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
+def migrate_to_documents(exported: Model, warehouse: Warehouse, unique_codes: bool = False) -> dict[str, DataFrame]:
     """Migrate all six collections and return them as stored.
 
     Documents that break their validator are kept, since they are history, and are listed in
@@ -65,7 +73,7 @@ def migrate_to_documents(exported: Model, warehouse: Warehouse) -> dict[str, Dat
     dimensions, readings = concurrently(
         warehouse.spark,
         partial(migrate_dimensions, exported, warehouse),
-        partial(migrate_readings, exported, warehouse),
+        partial(migrate_readings, exported, warehouse, unique_codes),
     )
     collections = {**{name: dimensions[name] for name in DIMENSIONS}, "observaciones": readings}
     warehouse.table(BREACHES).replace(validator_breaches(collections))

@@ -33,7 +33,7 @@ def refresh_verdicts(readings: DataFrame, arrivals: DataFrame, test: OutlierTest
     table = warehouse.table(VERDICTS, partition_by="mes")
     touched = materialize(with_month_number(arrivals).select(*STATION_MONTH).distinct())
     months = table.partitions_of(touched)
-    affected = lookup(with_month_number(readings), touched, STATION_MONTH, "left_semi")
+    affected = materialize(lookup(with_month_number(readings), touched, STATION_MONTH, "left_semi"))
     fresh = materialize(outlier_verdicts(affected, test))
     stored = table.read_partitions(months, like=fresh)
     kept = lookup(stored, touched, STATION_MONTH, "left_anti")

@@ -38,7 +38,8 @@ CHECK_REQUIRED_SQL = " UNION ALL ".join(
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary and unique keys that loading the raw export and imported readings would break."""
     data = Dataset(spark, data_dir)
-    described = materialize(data["datos_provisionales"].drop("fechaobservacion", "valorobservado").distinct())
+    raw = data["datos_provisionales"]
+    described = materialize(raw.drop("fechaobservacion", "valorobservado", "unidadmedida").distinct())
     stations = described.select("codigoestacion", "nombreestacion", "municipio", "latitud", "longitud").distinct()
     sensors = described.select("codigosensor", "descripcionsensor").distinct()
     towns = described.select("municipio", "departamento", "zonahidrografica").distinct()

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,6 +47,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
-        running = [pool.submit(copy_context().run, action) for action in in_job_group]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from sensorlake.sources.files import Folder
 
+# Lower than any batch number.
+NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Version:
@@ -29,7 +32,7 @@ class Version:
     schema: dict[str, Any] | None = None
     folders: list[str] = field(default_factory=list)
     comment: str | None = None
-    last_batch: int = -1
+    last_batch: int = NO_BATCH
 
 
 class Table:
@@ -72,7 +75,7 @@ class Table:
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows; before its first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else _no_rows(self.spark, like.schema)
+        return self.read() if self.exists() else no_rows(self.spark, like.schema)
 
     def added_since(self, number: int) -> DataFrame:
         """The rows appended after the version with that number."""
@@ -144,7 +147,7 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not folders:
-            return _no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
@@ -153,6 +156,7 @@ def _record_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
     return spark.range(0).select(*columns).limit(0)

@@ -1,5 +1,7 @@
 """Continuous loading of raw rows and of reading documents, and alerts on what arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,18 @@ from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, validate
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
 from sensorlake.schemas import TIME_SERIES
+from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.tables import Table
 from sensorlake.sources.timeseries import MONTH, TimeSeriesStore
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.job import StreamJob
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: list[str], number: int) -> None:
-    """Append each row whose key is not stored yet, once. Only the months of the rows are searched."""
+def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], number: int) -> None:
+    """Append the distinct rows whose key is not stored yet. Only the months of the rows are searched."""
     rows = rows.withColumn(MONTH, month_of(F.col("fecha")))
     stored = table.read_partitions(table.partitions_of(rows), like=rows)
-    table.append(table.gather(rows.distinct().join(stored, key, "left_anti").select(*rows.columns)), number)
+    table.append(table.gather(rows.join(stored, list(key), "left_anti").select(*rows.columns)), number)
 
 
 def _set_aside(quarantine: Table, rows: DataFrame, number: int) -> None:
@@ -39,11 +42,19 @@ class ExportIngestion(StreamJob):
         self.quarantine = warehouse.table(QUARANTINE)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return screening.screen(batch)
+        """Each distinct reading or rejected row once, with its number of ``copias``."""
+        screened = screening.screen(batch)
+        if UNREADABLE in batch.columns:
+            reason = F.when(F.col(UNREADABLE).isNotNull(), "ilegible").otherwise(F.col("motivo"))
+            screened = screened.withColumn("motivo", reason)
+        rejected = F.when(F.col("motivo").isNotNull(), F.struct(*batch.columns, "motivo")).alias("rejected")
+        readings = screening.as_readings(screened, rejected)
+        return readings.groupBy(*readings.columns).agg(F.count("*").alias("copias"))
 
     def store(self, prepared: DataFrame, number: int) -> None:
-        _set_aside(self.quarantine, screening.rejected(prepared), number)
-        _append_unseen(self.table, screening.as_readings(screening.accepted(prepared)), list(READING_KEY), number)
+        loadable = F.col("rejected").isNull()
+        _set_aside(self.quarantine, prepared.where(~loadable).select("rejected.*", "copias"), number)
+        _append_unseen(self.table, prepared.where(loadable).drop("rejected", "copias"), READING_KEY, number)
 
 
 class OutlierAlerts(StreamJob):
@@ -64,10 +75,11 @@ class OutlierAlerts(StreamJob):
             lookup(with_month_number(readings), self._fences, STATION_MONTH)
             .select(*self._KEY, fence_class().alias("tipo_outlier"), *self._FENCES)
             .where(F.col("tipo_outlier").isNotNull())
+            .distinct()
         )
 
     def store(self, prepared: DataFrame, number: int) -> None:
-        _append_unseen(self.table, prepared, list(self._KEY), number)
+        _append_unseen(self.table, prepared, self._KEY, number)
 
 
 class DocumentIngestion(StreamJob):

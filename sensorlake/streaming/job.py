@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorlake.sources.tables import Table
+from sensorlake.sources.tables import NO_BATCH, Table, no_rows
 
 
 def arriving_files(
@@ -51,7 +51,9 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.table.path}/_stream")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Apply everything that has arrived so far, and return the table."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the stream, wait for its end, and return the table, which is empty if nothing arrived."""
+        self.start(stream, every).awaitTermination()
+        if not self.table.exists():
+            self.store(self.prepare(no_rows(self.table.spark, stream.schema)), NO_BATCH)
         return self.read()

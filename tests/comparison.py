@@ -21,12 +21,15 @@ _SPARK_TYPES = {
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with each table of the data folder under its name."""
+    """An in-process DuckDB connection with each table of the data folder under its name.
+
+    Tables are loaded rather than viewed: Parquet statistics ignore NaN, and DuckDB would skip such rows.
+    """
     connection = duckdb.connect()
     for name in INPUTS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{path}'")
     return connection
 
 
