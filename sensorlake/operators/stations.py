@@ -73,10 +73,10 @@ def station_identity_groups(raw: DataFrame) -> DataFrame:
     return lookup(codes, groups, ["component"]).select(code, "grupo", "codigos", "filas")
 
 
-def _municipalities(model: Model) -> DataFrame:
+def named_municipalities(towns: DataFrame, provinces: DataFrame) -> DataFrame:
     """Each ``municipio_id`` with its own and its province's name, under the raw export's column names."""
-    provinces = model["departamentos"].select(F.col("id").alias("departamento_id"), F.col("nombre").alias("departamento"))
-    return lookup(model["municipios"], provinces, ["departamento_id"]).select(
+    provinces = provinces.withColumnsRenamed({"id": "departamento_id", "nombre": "departamento"})
+    return lookup(towns, provinces, ["departamento_id"]).select(
         F.col("id").alias("municipio_id"), "departamento", F.col("nombre").alias("municipio")
     )
 
@@ -85,7 +85,7 @@ def _with_municipality(rows: DataFrame, model: Model) -> DataFrame:
     """Add how many stored ``municipalities`` have the row's two names, case aside, and one's id."""
     names = {f"_{name}": F.lower(name) for name in _PLACE}
     stored = (
-        _municipalities(model)
+        named_municipalities(model["municipios"], model["departamentos"])
         .withColumns(names)
         .groupBy(*names)
         .agg(F.count("*").alias("municipalities"), F.min("municipio_id").alias("municipio_id"))
@@ -135,7 +135,7 @@ def match_unknown_municipalities(raw: DataFrame, model: Model, max_edits: int =
             .withColumn("remnant", F.explode(deletions(F.col(name), max_edits)))
         )
 
-    stored = by_remnant(_municipalities(model), "stored").select(
+    stored = by_remnant(named_municipalities(model["municipios"], model["departamentos"]), "stored").select(
         "province", "remnant", "stored", "municipio_id", F.col("municipio").alias("municipio_nombre")
     )
     candidates = (

@@ -114,9 +114,9 @@ def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     """
     key = ["coleccion", "_id"]
     accepted = F.col("resultado") == ACCEPTED
-    claims = [validated.where(accepted).select(*key, "entrega_id"), stored.select(*key, F.col("entrega_id").alias("_stored"))]
+    old_claims = stored.select(*key, F.col("entrega_id").alias("_stored"))
     contested = (
-        stack(claims)
+        stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
         .groupBy(*key)
         .agg(F.coalesce(F.min("_stored"), F.min("entrega_id")).alias("_owner"), F.count("*").alias("_claims"))
         .where(F.col("_claims") > 1)

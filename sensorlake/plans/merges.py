@@ -11,11 +11,18 @@ from sensorlake.operators import screening
 from sensorlake.operators.corrections import apply_corrections
 from sensorlake.operators.dimensions import PLACE_COLUMNS
 from sensorlake.operators.grouping import commonest, stack
-from sensorlake.operators.integrity import Length, Required, breaks_any, primary_key_violations, refuse_any, repeated_keys
+from sensorlake.operators.integrity import (
+    Length,
+    Required,
+    breaks_any,
+    primary_key_violations,
+    refuse_any,
+    repeated_keys,
+)
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY, combined_summary, plausible, summarise, summary_mean
 from sensorlake.operators.skew import lookup
-from sensorlake.operators.stations import latest_station_states
+from sensorlake.operators.stations import latest_station_states, named_municipalities
 from sensorlake.operators.validation import SHORTEST_NAME
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.normalize import publish_model
@@ -98,14 +105,13 @@ def merge_places(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
         .where(~breaks_any(rules))
         .withColumns({name: canonical(F.col(name)) for name in PLACE_COLUMNS})
     )
-    province_names = provinces.select(F.col("id").alias("departamento_id"), canonical(F.col("nombre")).alias("departamento"))
-    known_towns = lookup(towns.withColumn("municipio", canonical(F.col("nombre"))), province_names, ["departamento_id"])
+    town = ["municipio", "departamento"]
+    known_towns = named_municipalities(towns, provinces).withColumns({name: canonical(F.col(name)) for name in town})
     provinces, zones = concurrently(
         warehouse.spark,
         partial(_with_new_names, provinces, spellings, "departamento"),
         partial(_with_new_names, zones, spellings, "zonahidrografica"),
     )
-    town = ["municipio", "departamento"]
     new = commonest(spellings, town, ["zonahidrografica"], weight="count").join(known_towns, town, "left_anti")
     new = lookup(new, _by_name(provinces, "departamento", "departamento_id"), ["departamento"])
     new = lookup(new, _by_name(zones, "zonahidrografica", "zona_id"), ["zonahidrografica"])

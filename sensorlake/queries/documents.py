@@ -1,7 +1,6 @@
 """Migrating to the document model, step by step or at once, and validating incoming documents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import migration, validation
 from sensorlake.operators.grouping import stack

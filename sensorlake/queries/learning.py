@@ -9,7 +9,9 @@ from sensorlake.sources.dataset import Dataset
 from sensorlake.sources.warehouse import Warehouse
 
 
-def cluster_station_climates(spark: SparkSession, data_dir: str, out_dir: str | None = None, groups: int = 4) -> DataFrame:
+def cluster_station_climates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, groups: int = 4
+) -> DataFrame:
     """Group the stations into climate types by how warm they are and how much their days swing."""
     readings = Dataset(spark, data_dir)["observaciones"]
     return learning.cluster_station_climates(readings, groups, Warehouse(spark, out_dir))

@@ -49,7 +49,9 @@ def merge_places(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     for parent, table in (("departamento", "departamentos"), ("zona", "zonas")):
         names = after[table].toDF(f"{parent}_id", f"{parent}_nombre")
         after["municipios"] = lookup(after["municipios"], names, [f"{parent}_id"], "left")
-    places = stack(rows.select(F.lit(name).alias("dimension"), _previous_id(before[name]), "*") for name, rows in after.items())
+    places = stack(
+        rows.select(F.lit(name).alias("dimension"), _previous_id(before[name]), "*") for name, rows in after.items()
+    )
     return places.select("dimension", "id", "id_previo", "nombre", "departamento_nombre", "zona_nombre")
 
 

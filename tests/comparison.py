@@ -70,5 +70,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement over the data folder."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())

@@ -16,7 +16,8 @@ TEST = OutlierTest(2024)
 def test_missing_days_are_those_without_any_station(spark):
     year = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
     silent = year[:70] + year[115:119] + year[-1:]
-    rows = [reading(datetime(2024, day.month, day.day, 23, 59), 1, "AB"[day.day % 2]) for day in year if day not in silent]
+    covered = [datetime(2024, day.month, day.day, 23, 59) for day in year if day not in silent]
+    rows = [reading(time, 1, "AB"[time.day % 2]) for time in covered]
     assert_rows(coverage.missing_days(readings(spark, rows), year[0], year[-1]), zip(silent), ordered=True)
     with pytest.raises(ValueError, match="after its last day"):
         coverage.missing_days(readings(spark, rows), year[-1], year[0])
@@ -24,7 +25,8 @@ def test_missing_days_are_those_without_any_station(spark):
 
 def test_hourly_shares_round_exact_halves_up(spark):
     rows = readings(spark, [reading(at(), 1)] + [reading(at(hours=1), 1, station) for station in "AB" * 15 + "A"])
-    assert_rows(coverage.hourly_coverage(rows, 2024).where("hora < 3"), [(0, 1, 1, 3.13), (1, 31, 2, 96.88), (2, 0, 0, 0)])
+    expected = [(0, 1, 1, 3.13), (1, 31, 2, 96.88), (2, 0, 0, 0)]
+    assert_rows(coverage.hourly_coverage(rows, 2024).where("hora < 3"), expected)
     assert_rows(coverage.hourly_coverage(rows, 2023), [(hour, 0, 0, None) for hour in range(24)])
 
 
@@ -53,7 +55,8 @@ def test_other_years_are_judged_by_the_same_month_of_the_test_year(spark):
 def test_an_episode_crosses_a_months_end_but_not_a_normal_reading(spark):
     rows = hourly([5] * 20 + [30, 5, 31, 33] + [32, -9, -8] + [5] * 20, at(30))
     episodes = outliers.outlier_episodes(readings(spark, rows), TEST)
-    assert_rows(episodes.select("primera_id", "tipo_outlier", "lecturas", "valor_extremo"), [(23, HIGH, 3, 33), (26, LOW, 2, -9)])
+    expected = [(23, HIGH, 3, 33), (26, LOW, 2, -9)]
+    assert_rows(episodes.select("primera_id", "tipo_outlier", "lecturas", "valor_extremo"), expected)
 
 
 def test_clipping_uncovers_one_error_after_another(spark, any_scale):
@@ -128,13 +131,14 @@ def test_the_rolling_day_excludes_its_start_and_includes_ties(spark):
 
 def test_a_name_that_returns_starts_a_new_version(spark):
     names = [(1, "alfa "), (5, "ALFA"), (5, "ALFA"), (5, "AAA"), (6, "BETA"), (9, "ALFA")]
-    rows = raw(spark, *(raw_row(nombreestacion=name, fechaobservacion=f"3/{day}/2024 1:00:00 AM") for day, name in names))
-    history = stations.station_history(rows).select("version", "nombre", "hasta", "dias")
+    rows = [raw_row(nombreestacion=name, fechaobservacion=f"3/{day}/2024 1:00:00 AM") for day, name in names]
+    history = stations.station_history(raw(spark, *rows)).select("version", "nombre", "hasta", "dias")
     assert_rows(history, [(1, "ALFA", date(2024, 3, 6), 2), (2, "BETA", date(2024, 3, 9), 1), (3, "ALFA", None, 1)])
 
 
 def test_misspelt_municipalities_match_within_two_edits_of_characters(spark):
     spellings = ["villa", " VÍLLA", "V🌡LL", "VILLAXY", "VLILA", "VI", "VILLA" * 500]
-    matched = stations.match_unknown_municipalities(raw(spark, *(raw_row(municipio=name) for name in spellings)), model(spark))
+    rows = raw(spark, *(raw_row(municipio=name) for name in spellings))
+    matched = stations.match_unknown_municipalities(rows, model(spark))
     expected = zip(spellings[1:], [1, 1, 1, 1, None, None], [0, 2, 2, 2, None, None])
     assert_rows(matched.select("municipio", "municipio_id", "distancia"), expected)

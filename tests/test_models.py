@@ -25,17 +25,21 @@ def frame(data_dir, sql):
         return connection.sql(sql).df()
 
 
+def rmse(guesses, truth):
+    return np.sqrt(np.mean(np.asarray(guesses - truth) ** 2))
+
+
 def simulated_network(spark, disturb, days=160, hours=(0, 6, 12, 18)):
     """Twelve made-up stations that share their weather. ``disturb(station, day, hour)`` is added to a reading."""
     rng = np.random.default_rng(4)
     weather = np.cumsum(rng.normal(0, 0.4, days))
     stations = [(f"S{index}", "x", 1, 5 + index // 4 / 10, -75 + index % 4 / 10) for index in range(12)]
+
+    def undisturbed(index, day, hour):
+        return 10 + index + weather[day] - 3 * math.cos(hour * math.pi / 12) + rng.normal(0, 0.3)
+
     rows = [
-        reading(
-            at(day, hours=hour),
-            10 + index + weather[day] - 3 * math.cos(hour * math.pi / 12) + rng.normal(0, 0.3) + disturb(index, day, hour),
-            f"S{index}",
-        )
+        reading(at(day, hours=hour), undisturbed(index, day, hour) + disturb(index, day, hour), f"S{index}")
         for index in range(len(stations))
         for day in range(days)
         for hour in hours
@@ -51,8 +55,7 @@ def test_daily_cycles_equal_a_direct_least_squares_fit(spark, data_dir):
             phase = 2 * np.pi * rows.hour.to_numpy() / 24
             design = np.column_stack([np.ones(len(rows)), np.cos(phase), np.sin(phase)])
             fit = np.linalg.lstsq(design, rows.valor)[0]
-            error = np.sqrt(np.mean((design @ fit - rows.valor) ** 2))
-            expected.append((station, len(rows), *fit, np.hypot(*fit[1:]), error))
+            expected.append((station, len(rows), *fit, np.hypot(*fit[1:]), rmse(design @ fit, rows.valor)))
     assert_rows(fit_station_cycles(spark, data_dir), expected)
 
 
@@ -65,7 +68,8 @@ def test_adjusted_levels_leave_the_least_squared_error(spark, data_dir):
         design = pd.get_dummies(means[["estacion_id", "mes"]]).to_numpy(float)
         best = means.valor - design @ np.linalg.lstsq(design, means.valor, rcond=1e-10)[0]
         offsets = means.valor - [result[zone, month][2] for month in means.mes]
-        assert list(offsets - offsets.groupby(means.estacion_id).transform("mean")) == pytest.approx(list(best), abs=1e-9)
+        errors = offsets - offsets.groupby(means.estacion_id).transform("mean")
+        assert list(errors) == pytest.approx(list(best), abs=1e-9)
         for month, values in means.groupby("mes").valor:
             assert result.pop((zone, month))[:2] == pytest.approx([len(values), values.mean()])
     assert not result
@@ -99,7 +103,8 @@ def test_climate_groups_are_tight_and_reproducible(spark, larger_sample_dir, war
 )
 def test_as_many_climates_are_found_as_there_are_distinct_points(spark, means, groups):
     rows = [(str(index), mean, 1.0) for index, mean in enumerate(means)]
-    clustered = climates.cluster_climates(spark.createDataFrame(rows, "estacion_id string, promedio double, amplitud double"))
+    points = spark.createDataFrame(rows, "estacion_id string, promedio double, amplitud double")
+    clustered = climates.cluster_climates(points)
     assert clustered.select("centro_promedio").distinct().count() == groups
     assert clustered.where("promedio = centro_promedio").count() == len(means)
 
@@ -112,7 +117,7 @@ def test_the_forecast_beats_repeating_yesterday(spark, larger_sample_dir, wareho
               WHERE d.dia = y.dia + 1 AND d.dia >= '{TEST_FROM}'"""
     assert_matches_sql(forecasts.drop("pronostico"), sql, larger_sample_dir)
     days = forecasts.toPandas()
-    errors = {guess: np.sqrt(np.mean((days[guess] - days.observado).to_numpy() ** 2)) for guess in ("pronostico", "anterior")}
+    errors = {guess: rmse(days[guess], days.observado) for guess in ("pronostico", "anterior")}
     assert errors["pronostico"] < 0.9 * errors["anterior"]
     assert_rows(warehouse.read(learning.FORECAST_ERRORS).select("metodo", "rmse"), errors.items())
 
@@ -142,7 +147,7 @@ def test_imputation_beats_the_station_mean_on_held_out_days(spark, larger_sample
     days = imputed.toPandas()
     held = days[days.reservado]
     naive = held.estacion_id.map(days[~days.reservado].groupby("estacion_id").observado.mean())
-    ours, theirs = (np.sqrt(np.mean((guess - held.observado) ** 2)) for guess in (held.estimado, naive))
+    ours, theirs = (rmse(guess, held.observado) for guess in (held.estimado, naive))
     assert np.isfinite(days.estimado).all() and ours < 0.85 * theirs
     reported = warehouse.read(learning.IMPUTATION_ERRORS).select("metodo", "rmse")
     assert_rows(reported, [("estimado", ours), ("media_estacion", theirs)])

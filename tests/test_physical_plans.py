@@ -29,7 +29,8 @@ def test_periods_and_column_choices_reach_the_scan(spark, sample_dir, plan, quer
 def test_newest_readings_are_limited_before_any_shuffle(spark, sample_dir, plan):
     one = plan(series.latest_readings(spark, sample_dir))
     assert "TakeOrderedAndProject" in one and "EqualTo(estacion_id" in one and "Exchange" not in one
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan(series.latest_readings_named(spark, sample_dir)))
+    each = plan(series.latest_readings_named(spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", each)
 
 
 @pytest.mark.parametrize("query", [places.observation_locations, loading.apply_corrections, documents.coerce_dates])

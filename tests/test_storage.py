@@ -61,7 +61,8 @@ def test_a_stopped_write_leaves_the_time_series_readable(spark, tmp_path):
     with pytest.raises(Exception, match="stopped on purpose"):
         store.table.replace(failing(store.read()))
     assert store.read().count() == 3
-    assert_rows(store.replace(measurements(spark, [reading(at(40), 9)])).select("valor", "mes"), [(9, date(2024, 4, 1))])
+    replaced = store.replace(measurements(spark, [reading(at(40), 9)]))
+    assert_rows(replaced.select("valor", "mes"), [(9, date(2024, 4, 1))])
 
 
 def test_one_station_and_period_are_read_without_the_other_months(spark, tmp_path):

@@ -11,7 +11,18 @@ from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
 from sensorlake.queries import arrivals
 from sensorlake.sources.tables import Table
-from tests.builders import PLACES, arrow_table, at, hourly, numbered, object_id, raw_row, reading, reading_document, write_dataset
+from tests.builders import (
+    PLACES,
+    arrow_table,
+    at,
+    hourly,
+    numbered,
+    object_id,
+    raw_row,
+    reading,
+    reading_document,
+    write_dataset,
+)
 from tests.comparison import assert_rows
 
 
@@ -135,4 +146,5 @@ def test_an_earlier_document_displaces_a_stored_one_in_another_month(inbox, foll
     stored = follow(arrivals.follow_documents).select("_id", "entrega_id", "fecha")
     assert_rows(stored, [(object_id(1), 1, at(40)), (object_id(2), 6, at())])
     refused = warehouse.read(REFUSED).where("documento IS NOT NULL").select("entrega_id", "resultado", "campos")
-    assert_rows(refused, [(5, "duplicate_id", None), (7, "invalid", "valor"), (8, "duplicate_id", None), (9, "malformed", None)])
+    duplicates = [(5, "duplicate_id", None), (8, "duplicate_id", None)]
+    assert_rows(refused, [*duplicates, (7, "invalid", "valor"), (9, "malformed", None)])
