@@ -1,4 +1,4 @@
-"""Comparing names that were typed by hand."""
+"""Comparing names that were typed by hand, and making text keys."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ def matches_pattern(text: Column, pattern: str) -> Column:
     return text.like(pattern.replace("\\", "\\\\"))
 
 
+def unambiguous_text(*values: Column) -> Column:
+    """The values as one text that no other values give. Each has its length in front; -1 for null."""
+    texts = [value.cast("string") for value in values]
+    return F.concat_ws(":", *(part for text in texts for part in (F.coalesce(F.length(text), F.lit(-1)), text)))
+
+
 def deletions(text: Column, edits: int) -> Column:
     """Every text left after deleting up to ``edits`` characters.
 

@@ -50,25 +50,21 @@ def extract_places(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_dimensions(accepted: DataFrame) -> dict[str, DataFrame]:
-    """The five dimension tables of raw rows without nulls.
+    """The five dimension tables of accepted raw rows, each of which stands for ``copias`` rows.
 
     Place names are upper-cased. A station or sensor that the export describes in several ways takes
     its commonest description, so that its code can be a primary key.
     """
     station = ["nombreestacion", "municipio", "zonahidrografica", "departamento", "latitud", "longitud"]
-    descriptions = materialize(
-        accepted.groupBy("codigoestacion", *station, "codigosensor", "descripcionsensor")
-        .count()
-        .withColumns({name: F.upper(name) for name in PLACE_COLUMNS})
-    )
+    descriptions = accepted.withColumns({name: F.upper(name) for name in PLACE_COLUMNS})
     provinces, zones, towns = _numbered_places(descriptions)
     stations = lookup(
-        commonest(descriptions, ["codigoestacion"], station, weight="count"),
+        commonest(descriptions, ["codigoestacion"], station, weight="copias"),
         towns.select(*PLACE_COLUMNS, F.col("id").alias("municipio_id")),
         PLACE_COLUMNS,
         derived_from=descriptions,
     ).withColumnsRenamed({"codigoestacion": "id", "nombreestacion": "nombre"})
-    sensors = commonest(descriptions, ["codigosensor"], ["descripcionsensor"], weight="count")
+    sensors = commonest(descriptions, ["codigosensor"], ["descripcionsensor"], weight="copias")
     return {
         **_place_tables(provinces, zones, towns),
         "estaciones": stations.select(*RELATIONAL["estaciones"].names),

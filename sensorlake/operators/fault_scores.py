@@ -1,6 +1,6 @@
 """Scoring every reading by how far it lies from what its station should have read then."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import if_finite
@@ -30,8 +30,8 @@ def hourly_examples(model: Model) -> DataFrame:
     """Each station-hour with its ``usual`` value for that hour of the day, its ``anomaly`` and the `FEATURES`.
 
     The features are the station's mean anomaly in that month, in the previous three hours and in
-    the previous day, and that of its nearest stations on the same day. All are mean anomalies, so
-    0 stands for "nothing known".
+    the previous day, and how far its nearest stations lay from their own month's on the same day.
+    Where a period has no readings, the next longer one stands in.
     """
     hours, neighbours = concurrently(
         model["estaciones"].sparkSession,
@@ -45,11 +45,12 @@ def hourly_examples(model: Model) -> DataFrame:
 
 
 def _hourly_anomalies(readings: DataFrame) -> DataFrame:
-    def per_station(*columns: Column):
+    def per_station(*columns: Column) -> WindowSpec:
         return Window.partitionBy("estacion_id", *columns)
 
-    def recent(hours: int) -> Column:
-        return F.avg("anomaly").over(per_station().orderBy("hour").rangeBetween(-hours, -1))
+    def recent(*spans: int) -> Column:
+        frames = [per_station().orderBy("hour").rangeBetween(-hours, -1) for hours in spans]
+        return F.coalesce(*(F.avg("anomaly").over(frame) for frame in frames), "temporada")
 
     limit = F.lit(_LARGEST_NORMAL_ANOMALY)
     return (
@@ -59,7 +60,7 @@ def _hourly_anomalies(readings: DataFrame) -> DataFrame:
         .withColumn("usual", F.median("mean").over(per_station(F.col("hour") % 24)))
         .withColumn("anomaly", F.greatest(F.least(F.col("mean") - F.col("usual"), limit), -limit))
         .withColumn("temporada", F.avg("anomaly").over(per_station(F.trunc("dia", "month"))))
-        .withColumns({"ultimas_horas": recent(3), "ultimo_dia": recent(24)})
+        .withColumns({"ultimas_horas": recent(3, 24), "ultimo_dia": recent(24)})
     )
 
 

@@ -12,7 +12,7 @@ from sensorlake.sources.scratch import materialize
 _MEMORY_DAYS = (3, 7, 30)
 
 FEATURES = (
-    *(f"hacia_media_{days}_dias" for days in _MEMORY_DAYS),
+    *(f"hacia_media_{span}_dias" for span in _MEMORY_DAYS),
     "dia_incompleto",
     "rango_inusual",
     "cambio_de_la_red",
@@ -30,7 +30,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("estacion_id").orderBy(F.unix_date("dia"))
     last_month = in_order.rangeBetween(-30, -1)
     yesterday, swing = F.lag("promedio").over(in_order), F.col("maximo") - F.col("minimo")
-    pulls = {days: F.avg("promedio").over(in_order.rangeBetween(-days, -1)) - yesterday for days in _MEMORY_DAYS}
+    pulls = {span: F.avg("promedio").over(in_order.rangeBetween(-span, -1)) - yesterday for span in _MEMORY_DAYS}
     share_reported = F.try_divide(F.lag("lecturas").over(in_order), F.avg("lecturas").over(last_month))
     swing_ratio = (F.avg(swing).over(last_month) + 1) / (F.lag(swing).over(in_order) + 1)
     days = materialize(
@@ -40,7 +40,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
             "dia",
             F.col("promedio").alias("observado"),
             F.when(F.datediff("dia", F.lag("dia").over(in_order)) == 1, yesterday).alias("anterior"),
-            *(pull.alias(f"hacia_media_{days}_dias") for days, pull in pulls.items()),
+            *(pull.alias(f"hacia_media_{span}_dias") for span, pull in pulls.items()),
             (F.greatest(1 - share_reported, F.lit(0.0)) * pulls[7]).alias("dia_incompleto"),
             (F.greatest(1 - swing_ratio, F.lit(0.0)) * pulls[7]).alias("rango_inusual"),
         )

@@ -141,15 +141,18 @@ def primary_key_violations(rows: DataFrame, table: str) -> DataFrame:
     return _report(_repeats(rows, ["id"]), table, "primary_key")
 
 
-def key_violations(model: Model) -> DataFrame:
-    """Nulls, repeated ids and missing parents in the given model tables: what makes a model unusable."""
-    reports = []
-    for table, rows in model.items():
-        nulls = rule_breaches(rows, [Required(column) for column in rows.columns])
-        reports += [_report(nulls, table, "required"), primary_key_violations(rows, table)]
-        for column, parent in foreign_keys(table).items():
-            reports.append(_report(orphans(rows, column, model[parent]), table, "foreign_key"))
-    return stack(reports)
+def key_violations(model: Model, table: str) -> DataFrame:
+    """A model table's nulls, repeated ids and missing parents: what makes a model unusable."""
+    rows = model[table]
+    nulls = rule_breaches(rows, [Required(column) for column in rows.columns])
+    dangling = [orphans(rows, column, model[parent]) for column, parent in foreign_keys(table).items()]
+    return stack(
+        [
+            _report(nulls, table, "required"),
+            primary_key_violations(rows, table),
+            *(_report(references, table, "foreign_key") for references in dangling),
+        ]
+    )
 
 
 def unique_violations(model: Model) -> DataFrame:

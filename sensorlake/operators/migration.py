@@ -8,6 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from sensorlake.functions.documents import document_id
 from sensorlake.functions.evaluation import once
+from sensorlake.functions.text import unambiguous_text
 from sensorlake.functions.times import format_iso_time, parse_iso_time
 from sensorlake.operators.skew import crowd_limit, lookup
 from sensorlake.schemas import DIMENSIONS, PARENTS, Model, code_field, foreign_keys
@@ -46,7 +47,7 @@ def assign_ids_by_content(documents: DataFrame, collection: str, content: Sequen
         .repartition(shuffle_partitions(spark), *columns, "_first")
     )
     copy = F.explode(F.sequence(first, F.least(first + (per_task - 1), copies)))
-    key = F.to_json(F.struct(*content, "_copy"), {"ignoreNullFields": "true"})
+    key = unambiguous_text(*map(F.col, (*content, "_copy")))
     numbered = few.unionByName(many).withColumn("_copy", copy)
     return numbered.select(document_id(collection, key).alias("_id"), *columns)
 

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import interval
 from sensorlake.operators.skew import hot_keys
+from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize
 
 _SLICE = "_slice"
+# Slices reach tasks by hash. Several for each task even out the luck of that.
+_SLICES_PER_TASK = 4
 
 # monotonically_increasing_id keeps the position within a partition in its lowest 33 bits.
 _POSITION_BITS = 33
@@ -43,13 +46,14 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
     is_hot = hot_keys(rows, keys)
     if is_hot is None:
         return rows.withColumn(_SLICE, F.lit(0)), None
-    ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
     hot = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return rows.where(~is_hot).withColumn(_SLICE, F.lit(0)).unionByName(hot), hot
 
 
 def _with_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The carry has a row per slice: at most the number of shuffle partitions plus that of hot keys.
+    # The carry has a row per slice, so its size follows from the number of tasks and not from the data.
     return sliced.join(F.broadcast(carry), [*keys, _SLICE], "left")
 
 

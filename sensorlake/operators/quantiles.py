@@ -25,29 +25,27 @@ def aggregate_with_quantiles(
         brackets = _brackets(lookup(rows, crowded, keys, "left_semi"), keys, value, fractions)
         rows = lookup(rows, brackets, keys, "left", derived_from=crowded)
         quantiles = [
-            F.percentile(_clamp(F.col(value), F.col(f"_around_{name}")), fraction).alias(name)
-            for name, fraction in fractions.items()
+            F.percentile(_clamp(F.col(value), index), fraction).alias(name)
+            for index, (name, fraction) in enumerate(fractions.items())
         ]
     return rows.groupBy(*keys).agg(*others, *quantiles)
 
 
 def _brackets(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """The lowest and highest value that each quantile can depend on.
+    """Per group, the lowest and the highest value that each quantile can depend on, in one array.
 
     The sketch errs by at most ``1 / accuracy`` of the rows. Asking three times as far out leaves
     room for the two ranks between which the quantile is interpolated, in any group kept here.
     """
     accuracy = max(crowd_limit(rows.sparkSession) // 10, 10)
     margin = 3 / accuracy
-    brackets = [
-        F.percentile_approx(value, [max(p - margin, 0.0), min(p + margin, 1.0)], accuracy).alias(
-            f"_around_{name}"
-        )
-        for name, p in fractions.items()
-    ]
-    sized = rows.groupBy(*keys).agg(F.count(value).alias("_size"), *brackets)
+    edges = [edge for p in fractions.values() for edge in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    sized = rows.groupBy(*keys).agg(
+        F.count(value).alias("_size"), F.percentile_approx(value, edges, accuracy).alias("_brackets")
+    )
     return sized.where(F.col("_size") >= 2 * accuracy).drop("_size")
 
 
-def _clamp(value: Column, bracket: Column) -> Column:
-    return F.when(value < bracket[0], bracket[0]).when(value > bracket[1], bracket[1]).otherwise(value)
+def _clamp(value: Column, quantile: int) -> Column:
+    lowest, highest = F.col("_brackets")[2 * quantile], F.col("_brackets")[2 * quantile + 1]
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

@@ -1,6 +1,7 @@
 """Deciding which rows of a raw export can be loaded, and turning them into readings."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime, time
 from functools import reduce
 from operator import or_
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.evaluation import once
 from sensorlake.functions.numbers import is_finite
-from sensorlake.functions.times import parse_export_time
+from sensorlake.functions.times import day_of, parse_export_time, wall_clock
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY
 from sensorlake.schemas import NAME_LENGTH, RAW_EXPORT, SENSOR_CODE_LENGTH, STATION_CODE_LENGTH, UNIT_LENGTH
@@ -40,6 +41,16 @@ def with_time(raw: DataFrame) -> DataFrame:
     return raw.select("*", once(fecha=parse_export_time(F.col("fechaobservacion"))))
 
 
+def within_delivery(readings: DataFrame, raw: DataFrame) -> DataFrame:
+    """The readings from the first to the last day of a raw delivery: all that it could duplicate."""
+    dates = raw.select(F.substring_index("fechaobservacion", " ", 1).alias("text")).distinct()
+    day = day_of(parse_export_time(F.concat("text", F.lit(" 12:00:00 AM"))))
+    first, last = dates.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return readings.limit(0)
+    return readings.where(F.col("fecha").between(wall_clock(first), wall_clock(datetime.combine(last, time.max))))
+
+
 def screen(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Add ``fecha`` and ``motivo``, the reason why ``columns`` can't be loaded; null if they can."""
     faults = (
@@ -58,8 +69,19 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The screened rows that can't be loaded, each with its ``motivo``."""
-    return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo")
+    """The screened rows that can't be loaded, each with its ``motivo`` and the ``copias`` it stands for."""
+    copies = F.col("copias") if "copias" in screened.columns else F.lit(1).cast("long")
+    return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo", copies.alias("copias"))
+
+
+def digest(screened: DataFrame) -> DataFrame:
+    """Everything in the screened rows but the accepted measurements, with the ``copias`` of each row.
+
+    It is a small table, from which both the dimensions and the quarantine follow without a new scan.
+    """
+    measurement = ("fechaobservacion", "valorobservado", "unidadmedida")
+    blanked = screened.withColumns({name: F.when(F.col("motivo").isNotNull(), F.col(name)) for name in measurement})
+    return blanked.groupBy(*RAW_EXPORT.names, "motivo").agg(F.count("*").alias("copias"))
 
 
 def as_readings(timed: DataFrame, *others: Column) -> DataFrame:

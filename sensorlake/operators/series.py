@@ -1,8 +1,9 @@
 """Questions about each station's own series: its newest readings, period means and regular grids."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import if_finite, round_half_even
@@ -114,9 +115,9 @@ def rolling_day_stats(readings: DataFrame) -> DataFrame:
     # On a tie today's instant comes first, which leaves out the instant exactly 24 hours before it.
     so_far, still_to_come = day.orderBy(time), day.orderBy(time.desc(), today.desc())
 
-    def parts(aggregate, column: str) -> list[Column]:
-        sides: list[tuple[Column, WindowSpec]] = [(today, so_far), (~today, still_to_come)]
-        return [aggregate(F.when(side, F.col(column))).over(window) for side, window in sides]
+    def parts(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
+        own, carried = F.when(today, F.col(column)), F.when(~today, F.col(column))
+        return aggregate(own).over(so_far), aggregate(carried).over(still_to_come)
 
     def total(column: str) -> Column:
         own, carried = parts(F.sum, column)

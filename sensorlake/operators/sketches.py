@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import is_finite
@@ -13,6 +13,12 @@ from sensorlake.operators.screening import READING_COLUMNS
 from sensorlake.schemas import Model
 
 _PERCENTILES = (5, 25, 50, 75, 95)
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    """A key by which sketches are merged in two levels, so that no task gets one from every other task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def zone_quantiles(model: Model, accuracy: int = 1_000) -> DataFrame:
@@ -54,10 +60,12 @@ def duplicate_rate(raw: DataFrame, precision: int = 16) -> DataFrame:
     """Per upper-cased province, the estimated share of raw rows that are copies (standard error 0.4%)."""
     # The hash skips nulls, so it must be told which columns they were in.
     reading = F.xxhash64(*READING_COLUMNS, *(F.col(name).isNull() for name in READING_COLUMNS))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(reading, precision))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        raw.groupBy(F.upper("departamento").alias("departamento"))
-        .agg(F.count("*").alias("filas"), F.least(estimate, F.count("*")).alias("distintas"))
+        raw.groupBy("departamento", _merge_group())
+        .agg(F.count("*").alias("filas"), F.hll_sketch_agg(reading, precision).alias("sketch"))
+        .groupBy(F.upper("departamento").alias("departamento"))
+        .agg(F.sum("filas").alias("filas"), F.least(estimate, F.sum("filas")).alias("distintas"))
         .withColumn("proporcion_duplicada", 1 - F.col("distintas") / F.col("filas"))
     )
 
@@ -68,14 +76,16 @@ def frequent_values(raw: DataFrame, share: float = 0.002, error: float = 0.0005)
     The frequent-items sketch miscounts by at most ``error`` of the sensor's rows, whatever the data.
     """
     # The sketch's error is below four times the rows divided by the number of values it tracks.
-    tracked, reported = math.ceil(4 / error), math.ceil(1 / (share - error))
-    top = F.call_function("approx_top_k", F.col("valor"), F.lit(reported), F.lit(tracked))
+    tracked, reported = F.lit(math.ceil(4 / error)), F.lit(math.ceil(1 / (share - error)))
+    # Adding zero turns -0.0 into 0.0, which the sketch would count apart.
+    sketch = F.call_function("approx_top_k_accumulate", F.col("valorobservado") + 0.0, tracked)
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), reported)
     return (
         raw.where(F.col("codigosensor").isNotNull() & is_finite(F.col("valorobservado")))
-        # Adding zero turns -0.0 into 0.0, which the sketch would count apart.
-        .select("codigosensor", (F.col("valorobservado") + 0.0).alias("valor"))
+        .groupBy("codigosensor", _merge_group())
+        .agg(F.count("*").alias("lecturas"), sketch.alias("sketch"))
         .groupBy("codigosensor")
-        .agg(F.count("*").alias("lecturas"), top.alias("top"))
+        .agg(F.sum("lecturas").alias("lecturas"), top.alias("top"))
         .select("codigosensor", F.inline("top").alias("valor", "frecuencia"), "lecturas")
         .where(F.col("frecuencia") >= share * F.col("lecturas"))
     )

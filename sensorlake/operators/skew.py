@@ -14,7 +14,7 @@ from sensorlake.sources.scratch import materialize
 
 # Session setting: the number of rows with one key that a single task may be given.
 CROWD_LIMIT = "spark.sensorlake.crowdLimit"
-_DEFAULT_CROWD_LIMIT = 200_000
+_DEFAULT_CROWD_LIMIT = 500_000
 
 # A key at the limit appears this often in the sample, so its size is known to about 7%.
 _SAMPLED_AT_LIMIT = 200
@@ -59,12 +59,11 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal freshly read rows out by a unique key if their files give fewer tasks than there are cores.
+    """Deal a small input, which one task would read, out to all cores by a unique key.
 
     It is worth a shuffle only before costly work on every row. Large inputs are left as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def _unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*READING_KEY).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
+def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
+    """`screening.screen`, also rejecting the rows whose station or sensor the model doesn't have."""
+    for code, parent in (("codigoestacion", "estaciones"), ("codigosensor", "sensores")):
+        raw = lookup(raw, parents[parent].select(F.col("id").alias(code), F.lit(True).alias(parent)), [code], "left")
+    unknown_station = F.when(F.col("estaciones").isNull(), "estacion_desconocida")
+    unknown_sensor = F.when(F.col("sensores").isNull(), "sensor_desconocido")
+    return screening.screen(raw).withColumn("motivo", F.coalesce("motivo", unknown_station, unknown_sensor))
+
+
 def merge_readings(raw: DataFrame, parents: Model, warehouse: Warehouse, delivery: str) -> DataFrame:
     """Append a delivery's new readings to the stored ``observaciones``, and return the whole table.
 
@@ -60,13 +69,8 @@ def merge_readings(raw: DataFrame, parents: Model, warehouse: Warehouse, deliver
     """
     table = warehouse.table("observaciones")
     stored = table.read()
-    for code, parent in (("codigoestacion", "estaciones"), ("codigosensor", "sensores")):
-        raw = lookup(raw, parents[parent].select(F.col("id").alias(code), F.lit(True).alias(parent)), [code], "left")
-    unknown = F.when(F.col("estaciones").isNull(), "estacion_desconocida").when(
-        F.col("sensores").isNull(), "sensor_desconocido"
-    )
-    screened = screening.screen(raw).withColumn("motivo", F.coalesce("motivo", unknown))
-    new = _unseen(screening.as_readings(screening.accepted(screened)), stored)
+    screened = _screen_against(raw, parents)
+    new = _unseen(screening.as_readings(screening.accepted(screened)), screening.within_delivery(stored, raw))
     numbered, _ = concurrently(
         warehouse.spark,
         lambda: number_rows(new, first=last_id(stored) + 1).select(*stored.columns),
@@ -167,7 +171,9 @@ def merge_daily_summaries(readings: DataFrame, raw: DataFrame, warehouse: Wareho
         if not summaries.exists():
             summaries.append(summaries.gather(_daily_summaries(readings, are_new=False)), batch=0)
 
-    concurrently(warehouse.spark, start, lambda: ledger.append(_unseen(offered, counted)))
+    concurrently(
+        warehouse.spark, start, lambda: ledger.append(_unseen(offered, screening.within_delivery(counted, raw)))
+    )
 
     additions = _daily_summaries(ledger.added_since(summaries.version().last_batch), are_new=True)
     months = summaries.partitions_of(additions)

@@ -13,6 +13,7 @@ from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.schemas import COLUMN_COMMENTS, RAW_EXPORT, RELATIONAL, TABLE_COMMENTS, Model
 from sensorlake.session import concurrently
 from sensorlake.sources.catalog import with_comments
+from sensorlake.sources.scratch import materialize
 from sensorlake.sources.warehouse import Warehouse
 
 REPEATED_KEYS = "claves_repetidas"
@@ -29,11 +30,14 @@ def normalize(raw: DataFrame, corrections: DataFrame, warehouse: Warehouse) -> d
     every run gives the same tables.
     """
     screened = screening.screen(apply_corrections(raw, corrections), RAW_EXPORT.names)
-    dimensions, readings, _ = concurrently(
-        warehouse.spark,
-        lambda: build_dimensions(screening.accepted(screened)),
-        lambda: screening.build_fact(screened),
-        lambda: warehouse.table(QUARANTINE).replace(screening.rejected(screened)),
+
+    def places_stations_and_sensors() -> dict[str, DataFrame]:
+        digest = materialize(screening.digest(screened))
+        warehouse.table(QUARANTINE).replace(screening.rejected(digest))
+        return build_dimensions(screening.accepted(digest))
+
+    dimensions, readings = concurrently(
+        warehouse.spark, places_stations_and_sensors, partial(screening.build_fact, screened)
     )
     return publish_model({**dimensions, "observaciones": readings}, warehouse)
 
@@ -51,12 +55,13 @@ def publish_model(model: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
     ]
     drafts = dict(zip(tables, concurrently(warehouse.spark, *writes)))
     written = {name: table.read(drafts[name]) for name, table in tables.items()}
+
+    def check(name: str) -> None:
+        refuse_any(key_violations(written, name), f"The table {name} breaks its keys")
+
     report = warehouse.table(REPEATED_KEYS)
-    _, report_draft = concurrently(
-        warehouse.spark,
-        lambda: refuse_any(key_violations(written), "The model breaks its keys"),
-        lambda: report.draft(unique_violations(written)),
-    )
+    checks = [partial(check, name) for name in tables]
+    report_draft, *_ = concurrently(warehouse.spark, lambda: report.draft(unique_violations(written)), *checks)
     for name, table in tables.items():
         table.publish(drafts[name])
     report.publish(report_draft)

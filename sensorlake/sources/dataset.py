@@ -1,10 +1,11 @@
-"""A folder of input tables, one ``<name>.parquet`` file or folder for each."""
+"""A folder of input tables: ``<name>.parquet`` files or folders, or tables that a job has stored."""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.schemas import INPUTS
+from sensorlake.sources.tables import Table
 
 
 class Dataset(Mapping[str, DataFrame]):
@@ -17,10 +18,15 @@ class Dataset(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(INPUTS[name])
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _open(self, name: str) -> DataFrame:
+        schema, stored = INPUTS[name], Table(self._spark, f"{self._folder}/{name}")
+        if stored.exists():
+            return stored.read().select(*schema.names)
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+
     def __iter__(self) -> Iterator[str]:
         return iter(INPUTS)
 

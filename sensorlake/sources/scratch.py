@@ -12,14 +12,15 @@ from sensorlake.session import is_small
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only in local mode does a temporary folder stand in."""
+    """This application's part of the shared folder. Only in local mode does a temporary folder stand in."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sensorlake-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/sensorlake-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -29,7 +30,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Meant for the state of a loop."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

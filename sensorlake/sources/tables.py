@@ -10,6 +10,7 @@ Readers see the table before a change or after it, never in between, and a job m
 that it is rewriting. A table has one writer at a time. Nothing is ever deleted.
 """
 
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -30,6 +31,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     comment: str | None = None
     last_batch: int = NO_BATCH
@@ -53,11 +55,14 @@ class Table:
         """The published version with that number, or the latest."""
         if number is not None:
             return Version(**self._records.read_record(_record_name(number))) if number else Version()
-        number = self._latest.number
-        while self._records.has(_record_name(number + 1)):
-            number += 1
-        if number != self._latest.number:
-            self._latest = self.version(number)
+        known = self._latest.number
+        # Numbers have no gaps, so a few probes find the last without listing a long history.
+        beyond = known + 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        newer = bisect_left(range(known + 1, beyond), True, key=self._lacks)
+        if newer:
+            self._latest = self.version(known + newer)
         return self._latest
 
     def exists(self) -> bool:
@@ -106,6 +111,10 @@ class Table:
         kept = [folder for folder in self.version().folders if not folder.endswith(dropped)]
         self.publish(self._write(rows, kept, batch=batch))
 
+    def partitions(self) -> list[str]:
+        """The values of the table's partitions, as text."""
+        return sorted({folder.rpartition("=")[2] for folder in self.version().folders})
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which ``rows`` fall; one value per folder, so a short list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -116,7 +125,11 @@ class Table:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Regroup ``rows`` so that each partition gets few files; a large one is still split."""
-        return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind as few large ones."""
+        self.replace(self.gather(self.read()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version doesn't use, for a retention job to remove between writes."""
@@ -124,10 +137,15 @@ class Table:
         writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
         return [f"{self.path}/{name}" for name in writes if name not in in_use]
 
+    def _lacks(self, number: int) -> bool:
+        return not self._records.has(_record_name(number))
+
     def _write(
         self, rows: DataFrame, kept: list[str], comment: str | None = None, batch: int | None = None
     ) -> Version:
         base = self.version()
+        if kept and base.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not by {self.partition_by}.")
         name = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
         added = [name]
@@ -137,6 +155,7 @@ class Table:
         return Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
             folders=kept + added,
             comment=comment or base.comment,
             last_batch=base.last_batch if batch is None else batch,

@@ -14,21 +14,29 @@ from sensorlake.operators.skew import lookup
 from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, validate
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
-from sensorlake.schemas import TIME_SERIES
+from sensorlake.schemas import INCOMING_DOCUMENTS, TIME_SERIES
+from sensorlake.session import is_small
 from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.tables import Table
 from sensorlake.sources.timeseries import MONTH, TimeSeriesStore
 from sensorlake.sources.warehouse import Warehouse
-from sensorlake.streaming.job import StreamJob
+from sensorlake.streaming.job import StreamJob, cached
 
 
 def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], number: int) -> None:
     """Append the distinct rows whose key is not stored yet. Only the months of the rows are searched."""
     rows = rows.withColumn(MONTH, month_of(F.col("fecha")))
     stored = table.read_partitions(table.partitions_of(rows), like=rows)
+    if is_small(rows):
+        # An anti join would shuffle those whole months. This leaves only the few matches to shuffle.
+        stored = lookup(stored, rows, key, "left_semi")
     table.append(table.gather(rows.join(stored, list(key), "left_anti").select(*rows.columns)), number)
 
 
+def _without(documents: DataFrame, others: DataFrame) -> DataFrame:
+    return documents.join(others, "entrega_id", "left_anti")
+
+
 def _set_aside(quarantine: Table, rows: DataFrame, number: int) -> None:
     if not quarantine.has_batch(number):
         quarantine.append(rows, number)
@@ -90,6 +98,7 @@ class DocumentIngestion(StreamJob):
     ``documentos_rechazados``; the text of a displaced one is rebuilt from its stored fields.
     """
 
+    _COLLECTION = "observaciones"
     _COLUMNS = ("_id", "entrega_id", *TIME_SERIES.names[1:])
 
     def __init__(self, warehouse: Warehouse):
@@ -98,27 +107,24 @@ class DocumentIngestion(StreamJob):
         self.quarantine = warehouse.table(REFUSED)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return validate(batch, ["observaciones"])
+        return validate(batch, [self._COLLECTION])
 
     def store(self, prepared: DataFrame, number: int) -> None:
         valid = prepared.where(F.col("resultado") == ACCEPTED).select(*self._COLUMNS)
         rivals = self._stored_rivals(valid)
         claims = stack([valid.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
-        owners = first_per_group(claims, ["_id"], "entrega_id", "is_new").persist()
-        try:
-            displaced = rivals.join(owners, "entrega_id", "left_anti")
+        with cached(first_per_group(claims, ["_id"], "entrega_id", "is_new")) as owners:
+            additions, refused = owners.where("is_new"), _without(prepared, owners)
+            displaced = _without(rivals, owners)
             months = self.table.partitions_of(displaced)
-            refused = prepared.join(owners, "entrega_id", "left_anti")
-            additions = owners.where("is_new").select(*self._COLUMNS)
             if months:
-                refused = stack([refused, displaced.withColumn("documento", F.to_json(F.struct(*TIME_SERIES.names)))])
-                staying = self.table.read_partitions(months, like=rivals).join(displaced, "entrega_id", "left_anti")
-                additions = additions.unionByName(staying.select(*self._COLUMNS))
+                as_text = F.to_json(F.struct(*TIME_SERIES.names))
+                rebuilt = displaced.withColumns({"coleccion": F.lit(self._COLLECTION), "documento": as_text})
+                staying = _without(self.table.read_partitions(months, like=rivals), displaced)
+                additions, refused = stack([additions, staying]), stack([refused, rebuilt])
             reason = F.coalesce(F.nullif("resultado", F.lit(ACCEPTED)), F.lit(DUPLICATE_ID)).alias("resultado")
-            _set_aside(self.quarantine, refused.select("entrega_id", "documento", reason, "campos"), number)
-            self.table.rewrite(self.series.arrange(additions), months, number)
-        finally:
-            owners.unpersist()
+            _set_aside(self.quarantine, refused.select(*INCOMING_DOCUMENTS.names, reason, "campos"), number)
+            self.table.rewrite(self.series.arrange(additions.select(*self._COLUMNS)), months, number)
 
     def _stored_rivals(self, valid: DataFrame) -> DataFrame:
         """The stored documents with one of these ids.

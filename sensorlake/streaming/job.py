@@ -1,6 +1,8 @@
 """What all streaming jobs share: the file source, the trigger and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,15 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. They keep their lineage, so a lost executor does no harm."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """Keeps one table current. The stream's progress is stored inside the table's folder."""
 
@@ -37,13 +48,9 @@ class StreamJob(ABC):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Apply a batch unless the table has it already."""
-        if self.table.has_batch(number):
-            return
-        prepared = self.prepare(batch).persist()
-        try:
-            self.store(prepared, number)
-        finally:
-            prepared.unpersist()
+        if not self.table.has_batch(number):
+            with cached(self.prepare(batch)) as prepared:
+                self.store(prepared, number)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It runs ``every`` interval, such as "1 minute", or else until it has caught up."""

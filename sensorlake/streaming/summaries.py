@@ -14,13 +14,6 @@ from sensorlake.schemas import Model
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.job import StreamJob
 
-# Tables without a time key are split by station into this many partitions. It is part of their layout.
-_STATION_BUCKETS = 8
-
-
-def _station_bucket() -> Column:
-    return F.pmod(F.hash("estacion_id"), F.lit(_STATION_BUCKETS)).alias("cubeta")
-
 
 class SummaryJob(StreamJob):
     """Upserts each batch's summary rows into the partitions of the table that they touch."""
@@ -29,8 +22,12 @@ class SummaryJob(StreamJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Merge the summary rows that belong together."""
 
+    def touched(self, prepared: DataFrame) -> list:
+        """The partitions whose rows a batch can change."""
+        return self.table.partitions_of(prepared)
+
     def store(self, prepared: DataFrame, number: int) -> None:
-        partitions = self.table.partitions_of(prepared)
+        partitions = self.touched(prepared)
         merged = self.combine(prepared.unionByName(self.table.read_partitions(partitions, like=prepared)))
         self.table.rewrite(self.table.gather(merged), partitions, number)
 
@@ -72,6 +69,8 @@ class LatestReadings(SummaryJob):
     """The newest reading of each station and sensor, and how many they have had."""
 
     _READING = ("_id", "fecha", "valor", "unidad_medida")
+    # Stations are hashed into this many partitions. A stored table depends on the number.
+    _BUCKETS = 8
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.table("condiciones_actuales", partition_by="cubeta"))
@@ -85,7 +84,7 @@ class LatestReadings(SummaryJob):
         return summaries.groupBy("estacion_id", "sensor_id").agg(
             *(newest[name].alias(name) for name in self._READING),
             F.sum("total_mediciones").alias("total_mediciones"),
-            _station_bucket(),
+            F.pmod(F.hash("estacion_id"), F.lit(self._BUCKETS)).alias("cubeta"),
         )
 
 
@@ -97,7 +96,7 @@ class ReportingSessions(SummaryJob):
     """
 
     def __init__(self, warehouse: Warehouse, max_gap: timedelta = timedelta(hours=24)):
-        super().__init__(warehouse.table("sesiones", partition_by="cubeta"))
+        super().__init__(warehouse.table("sesiones", partition_by="mes"))
         self._max_gap = max_gap
 
     @staticmethod
@@ -106,10 +105,15 @@ class ReportingSessions(SummaryJob):
             F.min("desde").alias("desde"),
             F.max("hasta").alias("hasta"),
             F.sum("total_mediciones").alias("total_mediciones"),
-            _station_bucket(),
+            month_of(F.max("hasta")).alias("mes"),
         )
         return spans.drop("part")
 
+    def touched(self, prepared: DataFrame) -> list:
+        """Sessions are filed under the month of their end, and those that ended before the batch stay."""
+        earliest = prepared.agg(month_of(F.min("desde") - interval(self._max_gap))).first()[0]
+        return [month for month in self.table.partitions() if earliest and month >= str(earliest)]
+
     def prepare(self, batch: DataFrame) -> DataFrame:
         time = F.col("fecha")
         singles = batch.where(F.col("estacion_id").isNotNull())

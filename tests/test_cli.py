@@ -4,6 +4,8 @@ import pytest
 
 from sensorlake.cli import commands, main
 from sensorlake.operators.integrity import IntegrityError
+from sensorlake.queries.series import PERIOD_SUMMARY_SQL
+from tests.comparison import assert_matches_sql
 
 
 def test_help_lists_every_command(capsys):
@@ -24,6 +26,12 @@ def test_a_job_stores_in_its_output_folder_and_prints(sample_dir, warehouse, cap
     assert warehouse.table("outlier_snapshot").exists()
 
 
+def test_one_jobs_output_folder_is_the_next_ones_data_folder(spark, sample_dir, warehouse, tmp_path):
+    main(["write_timeseries", sample_dir, "--out-dir", warehouse.folder])
+    main(["period_summary", warehouse.folder, "--save", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), PERIOD_SUMMARY_SQL, sample_dir)
+
+
 def test_a_flag_needs_no_value(spark, awkward_dir):
     with pytest.raises(IntegrityError):
         main(["backfill_keys", awkward_dir, "--strict"])

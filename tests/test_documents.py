@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import migration
+from sensorlake.operators import migration, series
 from sensorlake.operators.integrity import Length, Range, orphans, repeated_keys, rule_breaches
 from sensorlake.plans import migrate
 from sensorlake.plans.ingest import QUARANTINE
@@ -63,7 +63,8 @@ def test_parents_that_share_a_code_fail_the_job(exported):
 def test_migration_is_reproducible_and_leaves_no_codes(spark, warehouse, exported):
     good = (1, "A", "01", 20.0, "°C", "2024-03-01T00:00:00-05:00")
     rows = [good, good, (2, "?", "01", 127.0, "°C", "2024-03-01"), (3, "A", "01", 20.0, "°C", "2024-02-30")]
-    first = migrate.migrate_to_documents({**exported, "observaciones": table(spark, "observaciones_doc", rows)}, warehouse)
+    imported = table(spark, "observaciones_doc", rows)
+    first = migrate.migrate_to_documents({**exported, "observaciones": imported}, warehouse)
     assert not [column for documents in first.values() for column in documents.columns if "codigo" in column]
     named = migration.with_parent_names(first["observaciones"], first, ancestors=True)
     assert_rows(named.select("fecha", "zona_nombre"), [(at(hours=5), "RÍO ALTO")] * 2 + [(at(), None)])
@@ -76,6 +77,26 @@ def test_migration_is_reproducible_and_leaves_no_codes(spark, warehouse, exporte
         assert_rows(again, rows_of(first[name]))
 
 
+def test_a_station_gives_the_same_answers_before_and_after_migration(spark, warehouse):
+    before = model(spark, hourly(range(30)) + hourly([5], station="B"))
+    exported = {name: migration.to_exported(rows) for name, rows in before.items()}
+    after = migrate.migrate_to_documents(exported, warehouse, unique_codes=True)
+    document_id = warehouse.read(migrate.CODE_MAP).where("coleccion = 'estaciones' AND codigo = 'A'").first()._id
+
+    def answers(tables, station, key):
+        rows = tables["observaciones"]
+        results = [
+            series.latest_readings(rows, station, key=key),
+            series.latest_readings_named(rows, tables["estaciones"], station, key=key).orderBy("posicion"),
+            series.period_summary(rows, at(), at(1), station),
+            series.daily_average(rows, at(), at(2), station),
+        ]
+        return [rows_of(result.drop("estacion_id")) for result in results]
+
+    expected = answers(before, "A", "id")
+    assert all(expected) and answers(after, document_id, "_id") == expected
+
+
 def test_only_accepted_documents_are_stored_and_only_once(spark, warehouse):
     with_extra = reading_document(1, nota={"texto": "extra"})
     offered = [

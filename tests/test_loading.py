@@ -87,7 +87,7 @@ def test_the_model_is_linked_documented_and_reproducible(spark, warehouse):
     first = normalize.normalize(raw(spark, *rows), no_rules, warehouse)
     assert_rows(first["municipios"], [(1, "VILLA", 1, 1), (2, "VILLA", 2, 1)])
     assert_rows(first["estaciones"], [("A", "ZETA", 1, 5, -75), ("B", "ALFA", 2, 5, -75)])
-    assert_rows(warehouse.read(ingest.QUARANTINE), [(*rows[-1], "con_nulos")])
+    assert_rows(warehouse.read(ingest.QUARANTINE), [(*rows[-1], "con_nulos", 1)])
     shared_position = ("estaciones", "unique", "latitud,longitud", "5.0,-75.0", 2)
     assert_rows(warehouse.read(normalize.REPEATED_KEYS), [shared_position])
 

@@ -104,8 +104,8 @@ def test_quantiles_of_crowded_groups_are_exact(spark, at_scale, configure, limit
     rows = readings(spark, [reading(at(), value, name) for name, values in groups.items() for value in values])
     fractions = {"lowest": 0.0, "q1": 0.25, "q3": 0.75, "highest": 1.0}
     result = quantiles.aggregate_with_quantiles(rows, ["estacion_id"], "valor", fractions, F.avg("valor"))
-    expected = [(name, values.mean(), *np.quantile(values, list(fractions.values()))) for name, values in groups.items()]
-    assert_rows(result, expected)
+    levels = list(fractions.values())
+    assert_rows(result, [(name, values.mean(), *np.quantile(values, levels)) for name, values in groups.items()])
 
 
 def test_a_flood_of_copies_gets_unique_ids_from_several_tasks(spark, at_scale):

@@ -44,6 +44,18 @@ def test_a_table_is_appended_to_rewritten_and_replaced(spark, warehouse):
     assert len(stored.superseded_folders()) == 3
 
 
+def test_many_appends_are_found_and_compacted(spark, warehouse):
+    for number in range(1, 7):
+        warehouse.table("numbers").append(spark.range(1, numPartitions=1), batch=number)
+        assert warehouse.table("numbers").version().number == number
+    stored = warehouse.table("numbers")
+    stored.compact()
+    assert (stored.read().count(), len(stored.read().inputFiles())) == (6, 1)
+    assert stored.has_batch(6)
+    with pytest.raises(ValueError, match="partitioned by"):
+        warehouse.table("numbers", partition_by="id").append(spark.range(1))
+
+
 def test_a_draft_is_invisible_and_cannot_overwrite_a_newer_version(spark, warehouse):
     first, second = warehouse.table("numbers"), warehouse.table("numbers")
     draft = first.draft(spark.range(1))
