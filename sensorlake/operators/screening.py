@@ -45,8 +45,9 @@ def within_delivery(readings: DataFrame, raw: DataFrame) -> DataFrame:
     """The readings from the first to the last day of a raw delivery: all that it could duplicate."""
     dates = raw.select(F.substring_index("fechaobservacion", " ", 1).alias("text")).distinct()
     day = day_of(parse_export_time(F.concat("text", F.lit(" 12:00:00 AM"))))
-    first, last = dates.agg(F.min(day), F.max(day)).first()
-    if first is None:
+    # Without the count, Spark would drop the distinct as needless and parse every row.
+    days, first, last = dates.agg(F.count(day), F.min(day), F.max(day)).first()
+    if not days:
         return readings.limit(0)
     return readings.where(F.col("fecha").between(wall_clock(first), wall_clock(datetime.combine(last, time.max))))
 

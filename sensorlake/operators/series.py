@@ -1,6 +1,6 @@
 """Questions about each station's own series: its newest readings, period means and regular grids."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from sensorlake.functions.numbers import if_finite, round_half_even
 from sensorlake.functions.times import Moment, day_of, from_hours, in_period, interval, to_hours
 from sensorlake.operators.grouping import top_per_group
 from sensorlake.operators.readings import plausible, summarise, summary_mean
-from sensorlake.operators.skew import never_broadcast, salted_join
+from sensorlake.operators.skew import hot_keys, never_broadcast, salted_join
 
 
 def _of_station(readings: DataFrame, station: str | None) -> DataFrame:
@@ -99,39 +99,51 @@ def hourly_series(readings: DataFrame, max_missing_hours: int = 3) -> DataFrame:
 def rolling_day_stats(readings: DataFrame) -> DataFrame:
     """For every plausible reading, the count, mean and extremes of its station's last 24 hours.
 
-    A sliding frame would add up the whole period again for each reading, in one task per station.
-    But those 24 hours are just today so far plus the rest of yesterday: two running totals, taken
-    per station and day once yesterday's instants have been moved forward by a day.
+    If some station-day is too much for one task, the readings are first folded to one row per
+    instant and get their results back by a join.
     """
     rows = plausible(readings).select(F.col("id").alias("observacion_id"), "estacion_id", "fecha", "valor")
+    if hot_keys(rows.withColumn("dia", day_of(F.col("fecha"))), ["estacion_id", "dia"]) is None:
+        singles = {"lecturas": F.lit(1), **dict.fromkeys(("suma", "minimo", "maximo"), F.col("valor"))}
+        rolled = _over_last_day(rows, singles)
+    else:
+        instants = summarise(rows, fecha=F.col("fecha"))
+        periods = _over_last_day(instants, {name: F.col(name) for name in ("lecturas", "suma", "minimo", "maximo")})
+        rolled = salted_join(rows, never_broadcast(periods), ["estacion_id", "fecha"])
+    return rolled.select(*rows.columns, "lecturas", summary_mean().alias("promedio"), "minimo", "maximo")
+
+
+def _over_last_day(rows: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
+    """Give each row the combined ``summary`` of its station's rows in the 24 hours up to it.
+
+    A sliding frame would add up the whole period again for each row, in one task per station. But
+    those 24 hours are just today so far plus the rest of yesterday: two running totals, taken per
+    station and day once a copy of yesterday's rows has been moved forward by a day.
+    """
     time, today = F.col("fecha"), F.col("today")
-    both_days = (
-        summarise(rows, fecha=time)
-        .withColumn("today", F.explode(F.lit([True, False])))
-        .withColumn("fecha", F.when(today, time).otherwise(time + interval(timedelta(days=1))))
-        .withColumn("dia", day_of(time))
-    )
-    day = Window.partitionBy("estacion_id", "dia").rowsBetween(Window.unboundedPreceding, 0)
-    # On a tie today's instant comes first, which leaves out the instant exactly 24 hours before it.
-    so_far, still_to_come = day.orderBy(time), day.orderBy(time.desc(), today.desc())
+    day = Window.partitionBy("estacion_id", "dia")
+    so_far = day.orderBy(time)
+    # On a tie today's rows come first, which leaves out the instant exactly 24 hours before them.
+    still_to_come = day.orderBy(time.desc(), today.desc()).rowsBetween(Window.unboundedPreceding, 0)
 
-    def parts(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
-        own, carried = F.when(today, F.col(column)), F.when(~today, F.col(column))
+    def parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        own, carried = F.when(today, summary[name]), F.when(~today, summary[name])
         return aggregate(own).over(so_far), aggregate(carried).over(still_to_come)
 
-    def total(column: str) -> Column:
-        own, carried = parts(F.sum, column)
+    def total(name: str) -> Column:
+        own, carried = parts(F.sum, name)
         return own + F.coalesce(carried, F.lit(0))
 
-    periods = both_days.select(
-        "estacion_id",
-        time,
-        today,
-        total("lecturas").alias("lecturas"),
-        total("suma").alias("suma"),
-        F.least(*parts(F.min, "minimo")).alias("minimo"),
-        F.greatest(*parts(F.max, "maximo")).alias("maximo"),
-    ).where(today)
-    return salted_join(rows, never_broadcast(periods), ["estacion_id", "fecha"]).select(
-        *rows.columns, "lecturas", summary_mean().alias("promedio"), "minimo", "maximo"
+    combined = {
+        "lecturas": total("lecturas"),
+        "suma": total("suma"),
+        "minimo": F.least(*parts(F.min, "minimo")),
+        "maximo": F.greatest(*parts(F.max, "maximo")),
+    }
+    return (
+        rows.withColumn("today", F.explode(F.lit([True, False])))
+        .withColumn("fecha", F.when(today, time).otherwise(time + interval(timedelta(days=1))))
+        .withColumn("dia", day_of(time))
+        .withColumns(combined)
+        .where(today)
     )

@@ -25,8 +25,8 @@ STAGE_FOLDER = "etapas"
 def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None, year: int) -> TimeSeriesStore:
     """Run every stage that has not finished in ``output_dir`` yet, and return the time series.
 
-    ``input_dir`` holds ``correcciones.parquet`` and the raw export, either as
-    ``datos_provisionales.parquet`` or as CSV files in ``datos_provisionales/``. A finished stage
+    ``input_dir`` holds ``correcciones.parquet`` and the raw export, either as the table
+    ``datos_provisionales`` or as a folder ``datos_provisionales.csv`` of CSV files. A finished stage
     leaves its row counts in ``etapas/<stage>.json``, which is also how a restart knows to skip it.
     So an output folder belongs to one delivery.
     """
@@ -40,8 +40,8 @@ def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None,
             stages.create_record(record, _row_counts(stage()))
 
     def model() -> Mapping[str, DataFrame]:
-        as_csv = Folder(spark, input_dir).has(STAGING)
-        raw = load_staging(f"{input_dir}/{STAGING}", output) if as_csv else data[STAGING]
+        as_csv = Folder(spark, input_dir).has(f"{STAGING}.csv")
+        raw = load_staging(f"{input_dir}/{STAGING}.csv", output) if as_csv else data[STAGING]
         tables = normalize.normalize(raw, data["correcciones"], relational)
         return {STAGING: raw, QUARANTINE: relational.read(QUARANTINE), **tables}
 

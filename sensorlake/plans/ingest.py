@@ -16,14 +16,14 @@ QUARANTINE = "cuarentena"
 AMBIGUOUS_NAMES = "nombres_ambiguos"
 
 
-def load_staging(export_folder: str, warehouse: Warehouse) -> DataFrame:
+def load_staging(export_folder: str, warehouse: Warehouse, single_line: bool = False) -> DataFrame:
     """Add the CSV files that have not been loaded yet to the staging table, and return its rows.
 
     Spark's file stream remembers which files it has seen, so loading again adds nothing. Records
     that can't be read are set aside in the same pass; see `unreadable_records`.
     """
     table = warehouse.table(STAGING, partition_by="estado")
-    records = stream_raw_export(warehouse.spark, export_folder)
+    records = stream_raw_export(warehouse.spark, export_folder, single_line=single_line)
     records = records.withColumn("estado", F.when(F.col(UNREADABLE).isNull(), "legible").otherwise("ilegible"))
 
     def store(batch: DataFrame, number: int) -> None:

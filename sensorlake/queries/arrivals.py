@@ -19,9 +19,12 @@ from sensorlake.streaming.job import arriving_files
 from sensorlake.streaming.summaries import DailyAverages, LatestReadings, ReportingSessions, ZoneMovingMeans
 
 
-def load_staging(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Add the new CSV files of a raw export to the staging table, setting unreadable records aside."""
-    return ingest.load_staging(inbox, Warehouse(spark, out_dir))
+def load_staging(spark: SparkSession, inbox: str, out_dir: str, single_line: bool = False) -> DataFrame:
+    """Add the new CSV files of a raw export to the staging table, setting unreadable records aside.
+
+    If no value holds a line break, ``single_line`` lets many tasks share one large file.
+    """
+    return ingest.load_staging(inbox, Warehouse(spark, out_dir), single_line)
 
 
 def import_collection(spark: SparkSession, inbox: str, out_dir: str, collection: str = "observaciones") -> DataFrame:

@@ -127,6 +127,24 @@ FROM dated LEFT JOIN locations l ON l.estacion_id = estacion_codigo LEFT JOIN se
 WHERE fecha IS NOT NULL
 """
 
+def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored stations and readings that their validator would refuse today, with the failing fields."""
+    data = Dataset(spark, data_dir)
+    return validation.validator_breaches({"estaciones": data["estaciones_doc"], "observaciones": data["mediciones"]})
+
+
+CHECK_DOCUMENTS_SQL = """
+SELECT 'estaciones' AS coleccion, _id, concat_ws(',',
+    if(abs(latitud) <= 90, NULL, 'latitud'), if(abs(longitud) <= 180, NULL, 'longitud'),
+    if(municipio_id IS NULL, 'municipio_id', NULL), if(length(nombre) >= 3, NULL, 'nombre')) AS campos
+FROM estaciones_doc WHERE campos <> ''
+UNION ALL
+SELECT 'observaciones', _id, concat_ws(',',
+    if(estacion_id IS NULL, 'estacion_id', NULL), if(sensor_id IS NULL, 'sensor_id', NULL),
+    if(length(unidad_medida) >= 2, NULL, 'unidad_medida'), if(valor BETWEEN -50 AND 100, NULL, 'valor')) AS campos
+FROM mediciones WHERE campos <> ''
+"""
+
 # One row per field that a well-formed document should have; `tipo` is null where it lacks it.
 DOCUMENT_FIELDS = r"""
 offered AS (

@@ -1,4 +1,4 @@
-"""Exports and stores. Each query writes, and returns what reading back gives."""
+"""Exports and stores. A query that writes returns what reading back gives."""
 
 from uuid import uuid4
 
@@ -60,6 +60,11 @@ def write_timeseries(spark: SparkSession, data_dir: str, out_dir: str | None = N
 WRITE_TIMESERIES_SQL = "SELECT *, date_trunc('month', fecha)::DATE AS mes FROM mediciones"
 
 
+def read_timeseries(spark: SparkSession, store_dir: str, start: str, end: str, station: str | None = None) -> DataFrame:
+    """Read one period, of one station or of all, from the time series that a job stored in ``store_dir``."""
+    return time_series(Warehouse(spark, store_dir)).read_period(start, end, station)
+
+
 def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each station's daily mean as a CSV report with a header and ISO dates."""
     days = station_days(Dataset(spark, data_dir)["observaciones"]).select("estacion_id", "dia", "promedio")

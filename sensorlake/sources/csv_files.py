@@ -42,14 +42,17 @@ def read_model_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return read_csv(spark, path, schema, ";").fillna("")
 
 
-def stream_raw_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_raw_export(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, single_line: bool = False
+) -> DataFrame:
     """Stream the comma-separated files of a raw export, with the source file as ``archivo``.
 
     A record with a wrong field count or an unreadable number has its text in ``registro``, which
-    is null for all others.
+    is null for all others. ``single_line`` promises that no value holds a line break, which lets
+    many tasks share one large file.
     """
     schema = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
     reader = spark.readStream.schema(schema).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path).withColumn("archivo", F.col("_metadata.file_path"))
+    return reader.csv(path, multiLine=not single_line).withColumn("archivo", F.col("_metadata.file_path"))

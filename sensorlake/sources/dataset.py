@@ -3,8 +3,10 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.schemas import INPUTS
+from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.tables import Table
 
 
@@ -23,9 +25,12 @@ class Dataset(Mapping[str, DataFrame]):
 
     def _open(self, name: str) -> DataFrame:
         schema, stored = INPUTS[name], Table(self._spark, f"{self._folder}/{name}")
-        if stored.exists():
-            return stored.read().select(*schema.names)
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+        if not stored.exists():
+            return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+        rows = stored.read()
+        # A stored staging table also keeps the records that were set aside.
+        readable = rows.where(F.col(UNREADABLE).isNull()) if UNREADABLE in rows.columns else rows
+        return readable.select(*schema.names)
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUTS)

@@ -30,6 +30,9 @@ def test_one_jobs_output_folder_is_the_next_ones_data_folder(spark, sample_dir,
     main(["write_timeseries", sample_dir, "--out-dir", warehouse.folder])
     main(["period_summary", warehouse.folder, "--save", str(tmp_path / "result")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), PERIOD_SUMMARY_SQL, sample_dir)
+    main(["read_timeseries", warehouse.folder, "2024-08-20", "2024-09-10", "--save", str(tmp_path / "period")])
+    in_period = "SELECT * FROM mediciones WHERE fecha >= '2024-08-20' AND fecha < '2024-09-10'"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "period")).drop("mes"), in_period, sample_dir)
 
 
 def test_a_flag_needs_no_value(spark, awkward_dir):

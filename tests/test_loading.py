@@ -116,7 +116,7 @@ def test_a_model_with_broken_keys_is_not_published(spark, warehouse, towns, rule
 def test_the_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     rows = [raw_row(), raw_row(), raw_row(codigoestacion="B", valorobservado=127.0), raw_row(fechaobservacion="?")]
     delivery, output = write_dataset(tmp_path / "delivery", {}), str(tmp_path / "output")
-    write_csv(raw(spark, *rows), f"{delivery}/datos_provisionales")
+    write_csv(raw(spark, *rows), f"{delivery}/datos_provisionales.csv")
 
     def stop(*arguments, **options):
         raise RuntimeError("stopped on purpose")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.plans import exports, ingest
 from sensorlake.schemas import RAW_EXPORT, RELATIONAL
 from sensorlake.sources import catalog, csv_files, scratch
+from sensorlake.sources.dataset import Dataset
 from sensorlake.sources.exports import Export
 from sensorlake.sources.timeseries import TimeSeriesStore
 from tests.builders import PLACES, at, hourly, measurements, model, raw, raw_row, reading, table
@@ -117,13 +118,15 @@ def test_staging_keeps_text_and_loads_each_file_once(spark, warehouse, tmp_path)
     assert_rows(ingest.load_staging(str(inbox), warehouse), [*expected, raw_row()])
 
 
-def test_staging_sets_unreadable_records_aside(warehouse, tmp_path):
+@pytest.mark.parametrize("single_line", [False, True])
+def test_staging_sets_unreadable_records_aside(warehouse, tmp_path, single_line):
     good = ",".join(map(str, raw_row()))
     # Deliberately broken records: a field too few, one too many, and a word for a number.
     bad = [good.rpartition(",")[0], f"{good},x", good.replace("20.0", "veinte")]
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "export.csv").write_text("\n".join([HEADER, good, *bad]), encoding="utf-8")
-    assert_rows(ingest.load_staging(str(tmp_path / "inbox"), warehouse), [raw_row()])
+    assert_rows(ingest.load_staging(str(tmp_path / "inbox"), warehouse, single_line), [raw_row()])
+    assert_rows(Dataset(warehouse.spark, warehouse.folder)["datos_provisionales"], [raw_row()])
     set_aside = rows_of(ingest.unreadable_records(warehouse))
     assert sorted((Path(file).name, record.strip()) for file, record in set_aside) == sorted(
         ("export.csv", record) for record in bad
