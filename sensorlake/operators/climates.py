@@ -1,6 +1,6 @@
 """Climate types: k-means on how warm a station is and how much its days swing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import quotient
@@ -38,33 +38,46 @@ def cluster_climates(climates: DataFrame, groups: int = 4, tolerance: float = 0.
     points = checkpoint(number_rows(climates, ["promedio", "estacion_id"], first=0))
     total = points.count()
     assigned = quotient(F.col("id") * groups, max(total, 1)).cast("int")
-    means = [F.round(F.avg(feature), _CENTRE_PLACES).alias(feature) for feature in _FEATURES]
-    centres = {group: tuple(centre) for group, *centre in points.groupBy(assigned).agg(*means).collect()}
-    candidates = dict(centres)
+    centres = _centres(points.groupBy(assigned.alias("group")).agg(*_means()).collect())
     while centres:
-        nearest = _nearest(candidates)
-        found = (
-            points.withColumns({"nearest": nearest, "assigned": assigned})
+        targets, regrouped = _regroup(points, centres, assigned)
+        if targets == centres and sum(group.moved for group in regrouped) <= tolerance * total:
+            break
+        assigned, centres = _nearest(targets)["group"], _centres(regrouped)
+    centre = F.filter(_as_array(centres), lambda candidate: candidate["group"] == F.col("grupo"))[0]
+    columns = {f"centro_{feature}": centre[feature] for feature in _FEATURES}
+    return points.withColumn("grupo", assigned).withColumns(columns).drop("id")
+
+
+def _means() -> list[Column]:
+    return [F.round(F.avg(feature), _CENTRE_PLACES).alias(feature) for feature in _FEATURES]
+
+
+def _centres(groups: list[Row]) -> Centres:
+    return {row.group: (row.promedio, row.amplitud) for row in groups}
+
+
+def _regroup(points: DataFrame, centres: Centres, assigned: Column) -> tuple[Centres, list[Row]]:
+    """Send every point to its nearest centre. Returns the centres used and a summary of each group.
+
+    A centre that attracts no point is first moved to the point that lies farthest from its own.
+    """
+    while True:
+        groups = (
+            points.withColumns({"nearest": _nearest(centres), "assigned": assigned})
             .groupBy("nearest.group")
             .agg(
-                *means,
+                *_means(),
                 F.count_if(F.col("nearest.group") != F.col("assigned")).alias("moved"),
                 F.max(F.struct("nearest.squared_distance", *_FEATURES)).alias("farthest"),
             )
             .collect()
         )
-        empty = candidates.keys() - {row.group for row in found}
-        squared_distance, *farthest = max(row.farthest for row in found)
-        if empty and squared_distance > _SAME_POINT:
-            candidates[min(empty)] = tuple(farthest)
-        elif candidates == centres and sum(row.moved for row in found) <= tolerance * total:
-            break
-        else:
-            assigned, centres = nearest["group"], {row.group: (row.promedio, row.amplitud) for row in found}
-            candidates = dict(centres)
-    centre = F.filter(_as_array(centres), lambda candidate: candidate["group"] == F.col("grupo"))[0]
-    columns = {f"centro_{feature}": centre[feature] for feature in _FEATURES}
-    return points.withColumn("grupo", assigned).withColumns(columns).drop("id")
+        unused = centres.keys() - {row.group for row in groups}
+        squared_distance, *farthest = max(row.farthest for row in groups)
+        if not unused or squared_distance <= _SAME_POINT:
+            return centres, groups
+        centres = {**centres, min(unused): tuple(farthest)}
 
 
 def _as_array(centres: Centres) -> Column:

@@ -35,6 +35,7 @@ def hourly_coverage(readings: DataFrame, year: int) -> DataFrame:
         .groupBy(F.hour("fecha").alias("hora"))
         .agg(F.count("*").alias("lecturas"), F.count_distinct("estacion_id").alias("estaciones"))
     )
+    # One row with all 24 hours and their total. It exists even if the year has no readings.
     whole_day = counted.agg(
         F.map_from_entries(F.collect_list(F.struct("hora", F.struct("lecturas", "estaciones")))).alias("hours"),
         F.sum("lecturas").alias("total"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, on_globe, point
 from sensorlake.operators.grouping import top_per_group
-from sensorlake.operators.skew import never_broadcast, salted_join
+from sensorlake.operators.skew import never_broadcast, pair_join, salted_join
+from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize
 
 # Distances that agree to a millimetre are ties.
@@ -20,6 +21,8 @@ _TIE_KM = 10.0**-_TIE_PLACES
 
 _CURVE_BITS = 31
 
+_CUBE = ("width", "x", "y", "z")
+
 
 def positions(stations: DataFrame) -> DataFrame:
     """The stations with possible coordinates, as ``estacion_id``, ``latitud``, ``longitud`` and ``point``."""
@@ -29,33 +32,36 @@ def positions(stations: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_reach(seekers: DataFrame, others: DataFrame, widths: list[float]) -> DataFrame:
-    """Each seeker with the others whose straight line to it is at most its ``reach``.
-
-    A seeker searches cubes of its own ``width``, which is one of ``widths``.
-    """
+def _cubes_to_search(seekers: DataFrame) -> DataFrame:
+    """Each station once for every cube of its ``width`` that its ``reach`` touches."""
     here, reach, width = F.col("point"), F.col("reach"), F.col("width")
     for axis in "xyz":
         cubes = F.sequence(F.floor((here[axis] - reach) / width), F.floor((here[axis] + reach) / width))
         seekers = seekers.withColumn(axis, F.explode(cubes))
-    filed = others.withColumn("width", F.explode(F.lit(widths).cast("array<double>"))).select(
-        F.col("estacion_id").alias("vecina_id"),
-        here.alias("there"),
-        width,
-        *(F.floor(here[axis] / width).alias(axis) for axis in "xyz"),
-    )
-    return (
-        salted_join(filed, never_broadcast(seekers), ["width", *"xyz"])
-        .where((F.col("estacion_id") != F.col("vecina_id")) & (chord_km(here, F.col("there")) <= reach))
-        .select("estacion_id", "vecina_id", distance_km(here, F.col("there")).alias("distancia_km"))
-    )
+    return seekers
+
+
+def _own_cube(places: DataFrame) -> DataFrame:
+    """Each station as a possible ``vecina_id``, in the cube of its ``width`` that holds it."""
+    here, width = F.col("point"), F.col("width")
+    cube = [F.floor(here[axis] / width).alias(axis) for axis in "xyz"]
+    return places.select(F.col("estacion_id").alias("vecina_id"), here.alias("there"), width, *cube)
+
+
+def _in_reach(candidates: DataFrame) -> DataFrame:
+    """Of stations joined by cube, the pairs whose straight line is within the seeker's ``reach``."""
+    here, there = F.col("point"), F.col("there")
+    close = (F.col("estacion_id") != F.col("vecina_id")) & (chord_km(here, there) <= F.col("reach"))
+    return candidates.where(close).select("estacion_id", "vecina_id", distance_km(here, there).alias("distancia_km"))
 
 
 def stations_within(stations: DataFrame, radius_km: float) -> DataFrame:
     """Every ``estacion_id`` with each other ``vecina_id`` at most that far away, and their ``distancia_km``."""
-    places, reach = positions(stations), radius_km + _TIE_KM
-    seekers = places.withColumns({"reach": F.lit(reach), "width": F.lit(2 * reach)})
-    return _pairs_in_reach(seekers, places, [2 * reach]).where(F.col("distancia_km") <= radius_km)
+    reach = radius_km + _TIE_KM
+    places = positions(stations).withColumns({"reach": F.lit(reach), "width": F.lit(2 * reach)})
+    seekers = places.repartition(shuffle_partitions(stations.sparkSession), "estacion_id")
+    candidates = pair_join(_cubes_to_search(seekers), _own_cube(places), _CUBE)
+    return _in_reach(candidates).where(F.col("distancia_km") <= radius_km)
 
 
 def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
@@ -78,7 +84,9 @@ def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:
     )
     # Widths are powers of two between a few millimetres and the Earth: under forty values.
     widths = [row.width for row in seekers.select("width").distinct().collect()]
-    pairs = _pairs_in_reach(seekers, _first_at_each_position(seekers, count + 1), widths)
+    at_every_width = F.explode(F.lit(widths).cast("array<double>"))
+    partners = _own_cube(_first_at_each_position(seekers, count + 1).withColumn("width", at_every_width))
+    pairs = _in_reach(salted_join(partners, never_broadcast(_cubes_to_search(seekers)), _CUBE))
     nearest_first = [F.round("distancia_km", _TIE_PLACES), "vecina_id"]
     nearest = top_per_group(pairs, ["estacion_id"], nearest_first, count, "puesto")
     return nearest.select("estacion_id", "puesto", "vecina_id", "distancia_km")

@@ -4,6 +4,7 @@ One station may hold a third of all readings. A sample decides only *how* rows a
 tasks; every row takes part in the result either way.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,31 +30,36 @@ def crowd_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWD_LIMIT, str(_DEFAULT_CROWD_LIMIT)))
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, float]:
-    """A sample of the rows, and the crowd limit scaled to it."""
-    limit = crowd_limit(rows.sparkSession)
+def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """A sample that can tell groups above ``limit`` rows from smaller ones, and the limit scaled to it."""
     share = min(1.0, _SAMPLED_AT_LIMIT / limit)
     return rows.sample(share, seed=0), limit * share
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that exceed both the crowd limit and an average task's load, if there are any."""
-    if is_small(rows):
-        return None
+def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int, share_of_rows: float = 0.0) -> Column | None:
+    """A test for the keys with more rows than both bounds. It works on any table with those columns."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    sample, limit = _sample(rows.select(*keys))
+    sample, sampled_limit = _sample(rows.select(*keys), limit)
     counts = sample.select(key_hash.alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    average_load = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = [key for key, count in largest.items() if count > max(limit, average_load)]
+    total = largest.pop(None, 0)
+    hot = [key for key, count in largest.items() if count > max(sampled_limit, share_of_rows * total)]
     return key_hash.isin(hot) if hot else None
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that exceed both the crowd limit and an average task's load, if there are any."""
+    if is_small(rows):
+        return None
+    spark = rows.sparkSession
+    return _keys_above(rows, keys, crowd_limit(spark), 1 / shuffle_partitions(spark))
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of all groups above the crowd limit, which must not be held in memory, if there are any."""
     if is_small(rows):
         return None
-    sample, limit = _sample(rows.select(*keys))
+    sample, limit = _sample(rows.select(*keys), crowd_limit(rows.sparkSession))
     crowded = materialize(sample.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     return None if crowded.isEmpty() else crowded
 
@@ -92,12 +98,27 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all tasks.
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks."""
+    return _join_with_salt(rows, other, on, how, hot_keys(rows, on))
+
+
+def pair_join(seekers: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join with many rows per key on both sides, of which ``seekers`` is well spread over tasks.
+
+    A key's work grows with the square of its rows here, so far smaller keys count as hot.
+    """
+    if is_small(partners):
+        return seekers.join(F.broadcast(partners), list(on))
+    is_hot = _keys_above(partners, on, math.isqrt(crowd_limit(partners.sparkSession)))
+    return _join_with_salt(never_broadcast(seekers), partners, on, "inner", is_hot)
+
+
+def _join_with_salt(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
+    """Only the partners of hot keys are copied to every task.
 
-    Only the partners of hot keys are copied to every task. A row's salt is its input partition,
-    which stays the same when a task is retried and tells even identical rows apart.
+    A row's salt is its input partition, which stays the same when a task is retried and tells even
+    identical rows apart.
     """
-    is_hot = hot_keys(rows, on)
     if is_hot is None:
         return rows.join(other, list(on), how)
     tasks = shuffle_partitions(rows.sparkSession)

@@ -158,9 +158,9 @@ def _daily_summaries(readings: DataFrame, are_new: bool) -> DataFrame:
 def merge_daily_summaries(readings: DataFrame, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fold a delivery into the stored station-day summaries of ``readings``, and return them all.
 
-    The first run summarises ``readings``. What deliveries add to them is kept in
-    ``lecturas_resumidas``, so nothing counts twice. The summaries record which version of that table
-    they include, so a run that stopped between the two writes is completed by the next.
+    The first run summarises ``readings``, which must be the same in later runs. What deliveries add
+    is kept in ``lecturas_resumidas``, so nothing counts twice. The summaries record which version of
+    that table they include, so a run that stopped between the two writes is completed by the next.
     """
     summaries = warehouse.table(DAILY_SUMMARIES, partition_by="mes")
     ledger = warehouse.table(SUMMARISED_READINGS)

@@ -22,7 +22,10 @@ def _previous_id(before: DataFrame) -> Column:
 def merge_new_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "entrega"
 ) -> DataFrame:
-    """Add a delivery's new readings to the stored ones and return all; ``id_previo`` is null for the new."""
+    """Add a delivery's new readings to the stored ones and return all; ``id_previo`` is null for the new.
+
+    Give each ``delivery`` its own name to keep its rejected rows beside those of earlier ones.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.start_from({"observaciones": data["observaciones"]})
     before = warehouse.read("observaciones")

@@ -46,6 +46,14 @@ def test_a_salted_lookup_spreads_identical_rows(spark, at_scale, lopsided):
     assert largest_task(joined) < ROWS / 3
 
 
+def test_a_pair_join_spreads_a_key_that_is_hot_only_by_its_pairs(spark, at_scale):
+    key = F.when(F.col("id") < 45, 0).otherwise(F.col("id"))
+    rows = spark.range(400).withColumn("key", key)
+    pairs = skew.pair_join(rows.repartition(8, "id"), rows.withColumnRenamed("id", "other"), ["key"])
+    assert pairs.distinct().count() == pairs.count() == 45 * 45 + 355
+    assert largest_task(pairs) < 45 * 45 / 2
+
+
 def test_rows_are_numbered_in_order_by_several_tasks(at_scale, lopsided):
     rows = lopsided.withColumnRenamed("id", "tie")
     numbered = ordered.number_rows(rows, ["key", "value", "tie"], first=10)
