@@ -105,7 +105,7 @@ class Table:
         """Add ``rows``."""
         self.rewrite(rows, [], batch)
 
-    def rewrite(self, rows: DataFrame, partitions: list, batch: int | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: list[str], batch: int | None = None) -> None:
         """Drop the given partitions and add ``rows``. The files of other partitions stay as they are."""
         dropped = tuple(f"/{self.partition_by}={value}" for value in partitions)
         kept = [folder for folder in self.version().folders if not folder.endswith(dropped)]
@@ -115,13 +115,14 @@ class Table:
         """The values of the table's partitions, as text."""
         return sorted({folder.rpartition("=")[2] for folder in self.version().folders})
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which ``rows`` fall; one value per folder, so a short list."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which ``rows`` fall, as text; one value per folder, so a short list."""
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
 
-    def read_partitions(self, partitions: list, like: DataFrame) -> DataFrame:
+    def read_partitions(self, partitions: list[str], like: DataFrame) -> DataFrame:
         """`read_or_empty`, opening only the folders of the given partitions."""
-        return self.read_or_empty(like).where(F.col(self.partition_by).isin(partitions))
+        return self.read_or_empty(like).where(F.col(self.partition_by).cast("string").isin(partitions))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Regroup ``rows`` so that each partition gets few files; a large one is still split."""

@@ -22,7 +22,7 @@ class SummaryJob(StreamJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Merge the summary rows that belong together."""
 
-    def touched(self, prepared: DataFrame) -> list:
+    def touched(self, prepared: DataFrame) -> list[str]:
         """The partitions whose rows a batch can change."""
         return self.table.partitions_of(prepared)
 
@@ -109,10 +109,10 @@ class ReportingSessions(SummaryJob):
         )
         return spans.drop("part")
 
-    def touched(self, prepared: DataFrame) -> list:
+    def touched(self, prepared: DataFrame) -> list[str]:
         """Sessions are filed under the month of their end, and those that ended before the batch stay."""
-        earliest = prepared.agg(month_of(F.min("desde") - interval(self._max_gap))).first()[0]
-        return [month for month in self.table.partitions() if earliest and month >= str(earliest)]
+        earliest = prepared.agg(month_of(F.min("desde") - interval(self._max_gap)).cast("string")).first()[0]
+        return [month for month in self.table.partitions() if earliest and month >= earliest]
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         time = F.col("fecha")

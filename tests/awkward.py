@@ -14,8 +14,8 @@ from sensorlake.queries.series import DEFAULT_STATION
 from tests.builders import numbered, object_id, reading_document
 
 _NAMES = ["", " x ", 'a;b,"c"', "dos\nlíneas\r\n", "\\N", "null", "fin\\", "Faro Viejo", "c:\\torre", "🌡🌡🌡"]
-_NUMBERS = [math.nan, math.inf, -math.inf, -99.9, 127.0, 0.0, -50.0, 100.0, 1e-7, 1e9]
-_BAD_TIMES = [
+_NUMBERS = [math.nan, math.inf, -math.inf, -99.9, 127.0, 0.0, -0.0, -50.0, 100.0, 1e-7, 1e9]
+_ODD_TIMES = [
     "",
     "02/30/2024 01:00:00 PM",
     "02/29/2023 01:00:00 PM",
@@ -28,6 +28,9 @@ _BAD_TIMES = [
     " 3/11/2024 01:05:00 PM",
     "03/11/2024 01:05:00 PM\n",
     "2024-03-11 13:05:00",
+    "03/11/0024 01:05:00 PM",
+    "10/10/1582 01:05:00 PM",
+    "12/31/9999 11:59:59 PM",
 ]
 _ISO_TIMES = [
     None,
@@ -36,6 +39,7 @@ _ISO_TIMES = [
     "2024-03-10Z",
     "2024-03-10-05:00",
     "2024-02-30",
+    "0024-03-10",
     "2024-3-10",
     " 2024-03-10",
     "2024-03-10 02:30:00",
@@ -106,7 +110,7 @@ def _raw_export(rng: random.Random, tables: dict[str, list[tuple]], readings: li
         for column in rng.sample(range(len(row)), rng.choice([0, 0, 1, 2])):
             old = row[column]
             if column == 2:
-                row[column] = rng.choice([None, *_BAD_TIMES])
+                row[column] = rng.choice([None, *_ODD_TIMES])
             elif isinstance(old, float):
                 row[column] = rng.choice([None, *_NUMBERS])
             else:

@@ -43,7 +43,7 @@ def _sorted(rows: list[tuple], inexact: set[int]) -> list[tuple]:
         exact = [value for index, value in enumerate(row) if index not in inexact]
         numbers = [row[index] for index in sorted(inexact)]
         ranks = [(0, 0) if x is None else (2, 0) if math.isnan(x) else (1, round(x + 1e-8, 6)) for x in numbers]
-        return repr(exact), ranks
+        return repr(exact), ranks, [x for x in numbers if x is not None and not math.isnan(x)]
 
     return sorted(rows, key=key)
 

@@ -99,6 +99,7 @@ def test_a_station_gives_the_same_answers_before_and_after_migration(spark, ware
 
 def test_only_accepted_documents_are_stored_and_only_once(spark, warehouse):
     with_extra = reading_document(1, nota={"texto": "extra"})
+    # Made-up documents, some of them deliberately broken.
     offered = [
         (10, "observaciones", reading_document(1, valor="12", unidad_medida="C")),
         (11, "observaciones", with_extra),

@@ -31,7 +31,7 @@ def test_a_table_is_appended_to_rewritten_and_replaced(spark, warehouse):
     assert not stored.exists()
     stored.append(numbers, batch=0)
     untouched = [path for path in stored.read().inputFiles() if "part=0" in path]
-    stored.rewrite(stored.read().where("id = 3"), [1], batch=1)
+    stored.rewrite(stored.read().where("id = 3"), ["1"], batch=1)
 
     reopened = warehouse.table("numbers")
     assert_rows(reopened.read(), [(0, 0), (2, 0), (3, 1)])
@@ -86,6 +86,7 @@ def test_one_station_and_period_are_read_without_the_other_months(spark, tmp_pat
         if "mes=2024-03-01" not in str(path):
             path.write_bytes(b"deliberately damaged, so that reading it would fail")
     assert_rows(store.read_period("2024-03-01", "2024-04-01", "A").select("valor"), [(0,), (30,)])
+    assert len(store.table.read_partitions(["2024-03-01"], like=store.read()).collect()) == 6
 
 
 def test_a_snapshot_is_replaced_and_known_to_sql(spark, warehouse):

@@ -138,6 +138,7 @@ def test_an_earlier_document_displaces_a_stored_one_in_another_month(inbox, foll
     def deliver(*documents):
         inbox.deliver("documentos_entrantes", [(number, "observaciones", text) for number, text in documents])
 
+    # Made-up documents, some of them deliberately broken.
     deliver((5, reading_document(1)), (6, reading_document(2)), (7, reading_document(3, valor=None)))
     follow(arrivals.follow_documents)
     deliver((1, reading_document(1, fecha={"$date": "2024-04-10T00:00:00Z"})), (8, reading_document(2)), (9, "{"))
