@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import quotient
 from sensorlake.functions.times import DAY_SECONDS, day_of, from_seconds, in_period, to_seconds
-from sensorlake.operators.ordered import with_adjacent, with_earlier_max
+from sensorlake.operators.ordered import Running, with_adjacent, with_running
 from sensorlake.operators.readings import SERIES, of_year
 
 _DAY = timedelta(days=1)
@@ -103,16 +103,15 @@ def station_completeness(readings: DataFrame) -> DataFrame:
 
 
 def _with_latest_loaded(readings: DataFrame) -> DataFrame:
-    return with_earlier_max(readings, ["estacion_id"], ["id"], F.col("fecha"))
+    return with_running(readings, ["estacion_id"], ["id"], latest=Running("max", F.col("fecha")))
 
 
 def late_arrival_audit(readings: DataFrame) -> DataFrame:
     """Per station, how far readings lay behind the latest time that had been loaded before them."""
-    behind = F.greatest(to_seconds(F.col("earlier_max")) - to_seconds(F.col("fecha")), F.lit(0))
     delay = F.col("delay")
     return (
         _with_latest_loaded(readings.select("estacion_id", "id", "fecha"))
-        .withColumn("delay", behind)
+        .withColumn("delay", to_seconds(F.col("latest")) - to_seconds(F.col("fecha")))
         .groupBy("estacion_id")
         .agg(
             F.count("*").alias("lecturas"),
@@ -126,5 +125,5 @@ def late_arrival_audit(readings: DataFrame) -> DataFrame:
 
 def mark_late(readings: DataFrame) -> DataFrame:
     """Add ``tardia``: whether a later day of the same station had been loaded before this reading."""
-    late = F.coalesce(day_of(F.col("earlier_max")) > day_of(F.col("fecha")), F.lit(False))
-    return _with_latest_loaded(readings).withColumn("tardia", late).drop("earlier_max")
+    late = day_of(F.col("latest")) > day_of(F.col("fecha"))
+    return _with_latest_loaded(readings).withColumn("tardia", late).drop("latest")

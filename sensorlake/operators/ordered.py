@@ -7,8 +7,10 @@ over what a slice needs to know of the others.
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -77,16 +79,44 @@ def with_adjacent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return sliced.select(*rows.columns, before.alias("previous"), after.alias("next"))
 
 
-def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``earlier_max``: the greatest ``value`` among the series' earlier rows, null for its first."""
+@dataclass(frozen=True)
+class Running:
+    """The sum, min or max of a value from the start of a series, or ``backwards`` from its end."""
+
+    aggregate: Literal["sum", "min", "max"]
+    value: Column
+    backwards: bool = False
+
+    def of(self, value: Column) -> Column:
+        """The aggregate, applied to the values or to partial results."""
+        return getattr(F, self.aggregate)(value)
+
+    def merge(self, a: Column, b: Column) -> Column:
+        """Two partial results as one. Null stands for a part without values."""
+        if self.aggregate == "sum":
+            return F.coalesce(a + b, a, b)
+        return F.least(a, b) if self.aggregate == "min" else F.greatest(a, b)
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """A window that runs in this direction."""
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
+    """Add the named running totals. Each includes the row itself and any rows tied with it in ``order``."""
     sliced, hot = _slice(rows, keys, order)
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    greatest = F.max(value).over(earlier.partitionBy(*keys, _SLICE).orderBy(*order))
+    results = sliced.withColumns(
+        {name: total.of(total.value).over(total.window([*keys, _SLICE], order)) for name, total in totals.items()}
+    )
     if hot is not None:
-        in_earlier_slices = F.max(F.max(value)).over(earlier.partitionBy(*keys).orderBy(_SLICE))
-        sliced = _with_carry(sliced, hot.groupBy(*keys, _SLICE).agg(in_earlier_slices.alias("_max")), keys)
-        greatest = F.greatest(greatest, "_max")
-    return sliced.select(*rows.columns, greatest.alias("earlier_max"))
+        passed = (Window.unboundedPreceding, -1)
+        carried = [
+            total.of(total.of(total.value)).over(total.window(keys, [_SLICE]).rowsBetween(*passed)).alias(f"_{name}")
+            for name, total in totals.items()
+        ]
+        merged = {name: total.merge(F.col(name), F.col(f"_{name}")) for name, total in totals.items()}
+        results = _with_carry(results, hot.groupBy(*keys, _SLICE).agg(*carried), keys).withColumns(merged)
+    return results.select(*rows.columns, *totals)
 
 
 def reading_runs(

@@ -69,10 +69,14 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("motivo").isNull())
 
 
+def copies(rows: DataFrame) -> Column:
+    """As ``copias``, how many raw rows each row stands for: one, unless the rows have been counted."""
+    return F.col("copias") if "copias" in rows.columns else F.lit(1).cast("long").alias("copias")
+
+
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened rows that can't be loaded, each with its ``motivo`` and the ``copias`` it stands for."""
-    copies = F.col("copias") if "copias" in screened.columns else F.lit(1).cast("long")
-    return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo", copies.alias("copias"))
+    return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo", copies(screened))
 
 
 def digest(screened: DataFrame) -> DataFrame:

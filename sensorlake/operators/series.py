@@ -1,6 +1,6 @@
 """Questions about each station's own series: its newest readings, period means and regular grids."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from sensorlake.functions.numbers import if_finite, round_half_even
 from sensorlake.functions.times import Moment, day_of, from_hours, in_period, interval, to_hours
 from sensorlake.operators.grouping import top_per_group
+from sensorlake.operators.ordered import Running, with_running
 from sensorlake.operators.readings import plausible, summarise, summary_mean
 from sensorlake.operators.skew import hot_keys, never_broadcast, salted_join
+from sensorlake.sources.scratch import materialize
+
+_SUMMARY_AGGREGATES = {"lecturas": "sum", "suma": "sum", "minimo": "min", "maximo": "max"}
 
 
 def _of_station(readings: DataFrame, station: str | None) -> DataFrame:
@@ -99,17 +103,18 @@ def hourly_series(readings: DataFrame, max_missing_hours: int = 3) -> DataFrame:
 def rolling_day_stats(readings: DataFrame) -> DataFrame:
     """For every plausible reading, the count, mean and extremes of its station's last 24 hours.
 
-    If some station-day is too much for one task, the readings are first folded to one row per
+    If some instant has too many readings for one task, the readings are first folded to one row per
     instant and get their results back by a join.
     """
     rows = plausible(readings).select(F.col("id").alias("observacion_id"), "estacion_id", "fecha", "valor")
-    if hot_keys(rows.withColumn("dia", day_of(F.col("fecha"))), ["estacion_id", "dia"]) is None:
+    instant = ["estacion_id", "fecha"]
+    if hot_keys(rows, instant) is None:
         singles = {"lecturas": F.lit(1), **dict.fromkeys(("suma", "minimo", "maximo"), F.col("valor"))}
         rolled = _over_last_day(rows, singles)
     else:
-        instants = summarise(rows, fecha=F.col("fecha"))
-        periods = _over_last_day(instants, {name: F.col(name) for name in ("lecturas", "suma", "minimo", "maximo")})
-        rolled = salted_join(rows, never_broadcast(periods), ["estacion_id", "fecha"])
+        instants = materialize(summarise(rows, fecha=F.col("fecha")))
+        periods = _over_last_day(instants, {name: F.col(name) for name in _SUMMARY_AGGREGATES})
+        rolled = salted_join(rows, never_broadcast(periods), instant)
     return rolled.select(*rows.columns, "lecturas", summary_mean().alias("promedio"), "minimo", "maximo")
 
 
@@ -121,29 +126,16 @@ def _over_last_day(rows: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
     station and day once a copy of yesterday's rows has been moved forward by a day.
     """
     time, today = F.col("fecha"), F.col("today")
-    day = Window.partitionBy("estacion_id", "dia")
-    so_far = day.orderBy(time)
-    # On a tie today's rows come first, which leaves out the instant exactly 24 hours before them.
-    still_to_come = day.orderBy(time.desc(), today.desc()).rowsBetween(Window.unboundedPreceding, 0)
-
-    def parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
-        own, carried = F.when(today, summary[name]), F.when(~today, summary[name])
-        return aggregate(own).over(so_far), aggregate(carried).over(still_to_come)
-
-    def total(name: str) -> Column:
-        own, carried = parts(F.sum, name)
-        return own + F.coalesce(carried, F.lit(0))
-
-    combined = {
-        "lecturas": total("lecturas"),
-        "suma": total("suma"),
-        "minimo": F.least(*parts(F.min, "minimo")),
-        "maximo": F.greatest(*parts(F.max, "maximo")),
-    }
-    return (
+    both_days = (
         rows.withColumn("today", F.explode(F.lit([True, False])))
         .withColumn("fecha", F.when(today, time).otherwise(time + interval(timedelta(days=1))))
         .withColumn("dia", day_of(time))
-        .withColumns(combined)
-        .where(today)
     )
+    parts, combined = {}, {}
+    for name, aggregate in _SUMMARY_AGGREGATES.items():
+        parts[f"{name}_today"] = own = Running(aggregate, F.when(today, summary[name]))
+        parts[f"{name}_yesterday"] = Running(aggregate, F.when(~today, summary[name]), backwards=True)
+        combined[name] = own.merge(F.col(f"{name}_today"), F.col(f"{name}_yesterday"))
+    # On a tie yesterday's rows come first, which leaves out the instant exactly 24 hours before.
+    totals = with_running(both_days, ["estacion_id", "dia"], ["fecha", "today"], **parts)
+    return totals.where(today).withColumns(combined)

@@ -11,6 +11,7 @@ from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import Length, Range, Required, Rule, breaks_any, failing_columns
 from sensorlake.operators.skew import lookup, on_all_cores
 from sensorlake.schemas import LATITUDE_RANGE, LONGITUDE_RANGE, PARENTS, RELATIONAL, TEMPERATURE_RANGE, Model
+from sensorlake.sources.scratch import materialize
 
 # A document needs an `_id` and the columns of its relational table. It may have further fields.
 FIELDS = {name: ("_id", *schema.names[1:]) for name, schema in RELATIONAL.items()}
@@ -115,7 +116,7 @@ def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     key = ["coleccion", "_id"]
     accepted = F.col("resultado") == ACCEPTED
     old_claims = stored.select(*key, F.col("entrega_id").alias("_stored"))
-    contested = (
+    contested = materialize(
         stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
         .groupBy(*key)
         .agg(F.coalesce(F.min("_stored"), F.min("entrega_id")).alias("_owner"), F.count("*").alias("_claims"))
@@ -123,7 +124,7 @@ def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     )
     refused = accepted & (F.col("entrega_id") != F.col("_owner"))
     return (
-        lookup(validated, contested, key, "left", derived_from=contested)
+        lookup(validated, contested, key, "left")
         .withColumn("resultado", F.when(refused, DUPLICATE_ID).otherwise(F.col("resultado")))
         .select(*validated.columns)
     )

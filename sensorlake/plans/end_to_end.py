@@ -1,79 +1,87 @@
 """The whole chain: raw export, relational model, JSON export, documents and time series."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.outliers import OutlierTest, outliers
+from sensorlake.operators.screening import copies
 from sensorlake.plans import exports, migrate, normalize, snapshots
 from sensorlake.plans.ingest import QUARANTINE, STAGING, load_staging
+from sensorlake.schemas import Model
 from sensorlake.session import concurrently
 from sensorlake.sources.dataset import Dataset
 from sensorlake.sources.files import Folder
 from sensorlake.sources.timeseries import TimeSeriesStore
 from sensorlake.sources.warehouse import Warehouse
 
-RELATIONAL_FOLDER = "relacional"
-EXPORT_FOLDER = "exportacion"
-IMPORT_FOLDER = "importacion"
-DOCUMENT_FOLDER = "documental"
-STAGE_FOLDER = "etapas"
+_CSV_EXPORT = f"{STAGING}.csv"
 
 
-def run_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None, year: int) -> TimeSeriesStore:
-    """Run every stage that has not finished in ``output_dir`` yet, and return the time series.
+class EndToEnd:
+    """Takes one delivery through all stages. An output folder belongs to that one delivery.
 
-    ``input_dir`` holds ``correcciones.parquet`` and the raw export, either as the table
-    ``datos_provisionales`` or as a folder ``datos_provisionales.csv`` of CSV files. A finished stage
-    leaves its row counts in ``etapas/<stage>.json``, which is also how a restart knows to skip it.
-    So an output folder belongs to one delivery.
+    ``input_dir`` is a data folder with the corrections and the raw export; the latter may also be a
+    folder ``datos_provisionales.csv`` of CSV files. A finished stage leaves its row counts in
+    ``etapas/<stage>.json``, which is also how a restart knows to skip it.
     """
-    data, output = Dataset(spark, input_dir), Warehouse(spark, output_dir)
-    relational, imported, documents = map(output.section, (RELATIONAL_FOLDER, IMPORT_FOLDER, DOCUMENT_FOLDER))
-    stages = Folder(spark, output.path(STAGE_FOLDER))
 
-    def run(stage: Callable[[], Mapping[str, DataFrame]]) -> None:
-        record = f"{stage.__name__}.json"
-        if not stages.has(record):
-            stages.create_record(record, _row_counts(stage()))
-
-    def model() -> Mapping[str, DataFrame]:
-        as_csv = Folder(spark, input_dir).has(f"{STAGING}.csv")
-        raw = load_staging(f"{input_dir}/{STAGING}.csv", output) if as_csv else data[STAGING]
-        tables = normalize.normalize(raw, data["correcciones"], relational)
-        return {STAGING: raw, QUARANTINE: relational.read(QUARANTINE), **tables}
-
-    def reports() -> Mapping[str, DataFrame]:
-        tables = normalize.read_model(relational)
-        views = {name: view(tables) for name, view in normalize.VIEWS.items()}
-        return relational.replace_all({**views, snapshots.OUTLIERS: outliers(tables, OutlierTest(year))})
-
-    def export() -> Mapping[str, DataFrame]:
-        exports.export_json(spark, normalize.read_model(relational), output.path(EXPORT_FOLDER))
-        return imported.replace_all(exports.read_json_export(spark, output.path(EXPORT_FOLDER)))
-
-    def migration() -> Mapping[str, DataFrame]:
-        collections = migrate.migrate_to_documents(normalize.read_model(imported), documents, unique_codes=True)
-        return {**collections, **{name: documents.read(name) for name in (QUARANTINE, migrate.BREACHES)}}
-
-    def document_stages() -> None:
-        run(export)
-        run(migration)
-
-    run(model)
-    concurrently(spark, lambda: run(reports), document_stages)
-    return migrate.time_series(documents)
-
-
-def stage_counts(spark: SparkSession, output_dir: str) -> dict[str, dict[str, int]]:
-    """For each finished stage, the row count of each of its tables."""
-    stages = Folder(spark, f"{output_dir}/{STAGE_FOLDER}")
-    records = [name for name in stages.names() if name.endswith(".json")]
-    return {name.removesuffix(".json"): stages.read_record(name) for name in records}
-
-
-def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    names = stack(rows.select(F.lit(name).alias("table")) for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(names.groupBy("table").count().collect())
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, test: OutlierTest):
+        self._spark = spark
+        self._input_dir = input_dir
+        self._test = test
+        self._output = Warehouse(spark, output_dir)
+        self._finished = Folder(spark, self._output.path("etapas"))
+        self.relational = self._output.section("relacional")
+        self.imported = self._output.section("importacion")
+        self.documents = self._output.section("documental")
+
+    def run(self) -> TimeSeriesStore:
+        """Run every stage that has not finished yet, and return the time series."""
+        self._run_once("model", self._build_model)
+        concurrently(self._spark, lambda: self._run_once("reports", self._store_reports), self._to_documents)
+        return migrate.time_series(self.documents)
+
+    def stage_counts(self) -> dict[str, dict[str, int]]:
+        """For each finished stage, the row count of each of its tables."""
+        records = [name for name in self._finished.names() if name.endswith(".json")]
+        return {name.removesuffix(".json"): self._finished.read_record(name) for name in records}
+
+    def _run_once(self, name: str, stage: Callable[[], Model]) -> None:
+        if not self._finished.has(f"{name}.json"):
+            self._finished.create_record(f"{name}.json", _row_counts(stage()))
+
+    def _build_model(self) -> Model:
+        data = Dataset(self._spark, self._input_dir)
+        if Folder(self._spark, self._input_dir).has(_CSV_EXPORT):
+            raw = load_staging(f"{self._input_dir}/{_CSV_EXPORT}", self._output)
+        else:
+            raw = data[STAGING]
+        model = normalize.normalize(raw, data["correcciones"], self.relational)
+        return {STAGING: raw, QUARANTINE: self.relational.read(QUARANTINE), **model}
+
+    def _store_reports(self) -> Model:
+        model = normalize.read_model(self.relational)
+        views = {name: view(model) for name, view in normalize.VIEWS.items()}
+        return self.relational.replace_all({**views, snapshots.OUTLIERS: outliers(model, self._test)})
+
+    def _to_documents(self) -> None:
+        self._run_once("export", self._export_and_import)
+        self._run_once("migration", self._migrate)
+
+    def _export_and_import(self) -> Model:
+        path = self._output.path("exportacion")
+        exports.export_json(self._spark, normalize.read_model(self.relational), path)
+        return self.imported.replace_all(exports.read_json_export(self._spark, path))
+
+    def _migrate(self) -> Model:
+        exported = normalize.read_model(self.imported)
+        collections = migrate.migrate_to_documents(exported, self.documents, unique_codes=True)
+        return {**collections, **{name: self.documents.read(name) for name in (QUARANTINE, migrate.BREACHES)}}
+
+
+def _row_counts(tables: Model) -> dict[str, int]:
+    weights = stack(rows.select(F.lit(name).alias("table"), copies(rows)) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(weights.groupBy("table").sum("copias").collect())

@@ -7,10 +7,12 @@ from sensorlake.functions.times import day_of
 from sensorlake.operators import corrections, dimensions
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.locations import station_locations
+from sensorlake.operators.outliers import OutlierTest
 from sensorlake.operators.readings import summarise
 from sensorlake.operators.skew import lookup
-from sensorlake.plans import end_to_end, ingest
+from sensorlake.plans import ingest
 from sensorlake.plans import normalize as normalizing
+from sensorlake.plans.end_to_end import EndToEnd
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.queries.shared_sql import ACCEPTED, CORRECTED, LOADABLE
 from sensorlake.schemas import RELATIONAL
@@ -186,7 +188,7 @@ def run_end_to_end(
 
     Started again with the same ``out_dir``, it skips the stages that had finished.
     """
-    store = end_to_end.run_end_to_end(spark, data_dir, out_dir, year)
+    store = EndToEnd(spark, data_dir, out_dir, OutlierTest(year)).run()
     return (
         summarise(store.read(), dia=day_of(F.col("fecha")))
         .groupBy("dia")

@@ -129,6 +129,17 @@ def test_the_rolling_day_excludes_its_start_and_includes_ties(spark):
     assert_rows(rolled, [(1, 1, 1, 1, 1), (2, 2, 1.5, 1, 2), (3, 3, 4, 2, 7), (7, 3, 4, 2, 7)])
 
 
+@pytest.mark.parametrize("copies", [0, 400])
+def test_the_rolling_day_holds_when_one_day_or_instant_has_most_readings(spark, at_scale, copies):
+    points = [(at(minutes=5 * step), step * 37 % 41) for step in range(500)] + [(at(hours=3), 9)] * copies
+    expected = []
+    for time, _ in points:
+        values = [value for other, value in points if time - timedelta(days=1) < other <= time]
+        expected.append((time, len(values), sum(values) / len(values), min(values), max(values)))
+    rolled = series.rolling_day_stats(readings(spark, [reading(*point) for point in points]))
+    assert_rows(rolled.select("fecha", "lecturas", "promedio", "minimo", "maximo"), expected)
+
+
 def test_a_name_that_returns_starts_a_new_version(spark):
     names = [(1, "alfa "), (5, "ALFA"), (5, "ALFA"), (5, "AAA"), (6, "BETA"), (9, "ALFA")]
     rows = [raw_row(nombreestacion=name, fechaobservacion=f"3/{day}/2024 1:00:00 AM") for day, name in names]

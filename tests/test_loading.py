@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import audits, corrections, dimensions, integrity
-from sensorlake.plans import end_to_end, ingest, migrate, normalize
+from sensorlake.operators.outliers import OutlierTest
+from sensorlake.plans import ingest, migrate, normalize
+from sensorlake.plans.end_to_end import EndToEnd
 from sensorlake.queries.loading import run_end_to_end
 from sensorlake.schemas import COLUMN_COMMENTS, TABLE_COMMENTS
 from sensorlake.sources.csv_files import write_csv
@@ -116,20 +118,21 @@ def test_a_model_with_broken_keys_is_not_published(spark, warehouse, towns, rule
 def test_the_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     rows = [raw_row(), raw_row(), raw_row(codigoestacion="B", valorobservado=127.0), raw_row(fechaobservacion="?")]
     delivery, output = write_dataset(tmp_path / "delivery", {}), str(tmp_path / "output")
-    write_csv(raw(spark, *rows), f"{delivery}/datos_provisionales.csv")
+    write_csv(raw(spark, *rows, rows[-1]), f"{delivery}/datos_provisionales.csv")
+    chain = EndToEnd(spark, delivery, output, OutlierTest(2024))
 
     def stop(*arguments, **options):
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped on purpose"):
         patched.setattr(migrate, "validator_breaches", stop)
-        run_end_to_end(spark, delivery, output)
-    assert set(end_to_end.stage_counts(spark, output)) == {"model", "reports", "export"}
-    finished = sorted(Path(output, end_to_end.RELATIONAL_FOLDER).rglob("*"))
+        chain.run()
+    assert set(chain.stage_counts()) == {"model", "reports", "export"}
+    finished = sorted(Path(chain.relational.folder).rglob("*"))
 
     assert_rows(run_end_to_end(spark, delivery, output), [(date(2024, 3, 1), 2, 2, 73.5, 20, 127)])
-    assert sorted(Path(output, end_to_end.RELATIONAL_FOLDER).rglob("*")) == finished
-    counts = end_to_end.stage_counts(spark, output)
-    assert [counts["model"][name] for name in ("datos_provisionales", "cuarentena", "observaciones")] == [4, 1, 2]
+    assert sorted(Path(chain.relational.folder).rglob("*")) == finished
+    counts = chain.stage_counts()
+    assert [counts["model"][name] for name in ("datos_provisionales", "cuarentena", "observaciones")] == [5, 2, 2]
     assert counts["reports"] == {"station_locations": 2, "observation_locations": 2, "outlier_snapshot": 0}
     assert counts["migration"][migrate.BREACHES] == 1

@@ -62,18 +62,23 @@ def test_rows_are_numbered_in_order_by_several_tasks(at_scale, lopsided):
     assert len(numbered.inputFiles()) > 3
 
 
-def test_adjacent_rows_and_earlier_maxima_cross_slices(any_scale, lopsided):
+def test_adjacent_rows_and_running_totals_cross_slices(any_scale, lopsided):
     series = {}
     for number, key, value in sorted(rows_of(lopsided)):
         series.setdefault(key, []).append((number, value))
-    adjacent, maxima = [], []
+    adjacent, totals = [], []
     for key, entries in series.items():
         values = [value for _, value in entries]
         for index, (number, value) in enumerate(entries):
             adjacent.append((number, key, value, [None, *values][index], [*values, None][index + 1]))
-            maxima.append((number, key, value, max(values[:index], default=None)))
+            totals.append((number, key, value, max(values[: index + 1]), sum(values[index:]), min(values[index:])))
     assert_rows(ordered.with_adjacent(lopsided, ["key"], ["id"], F.col("value")), adjacent)
-    assert_rows(ordered.with_earlier_max(lopsided, ["key"], ["id"], F.col("value")), maxima)
+    running = {
+        "highest_so_far": ordered.Running("max", F.col("value")),
+        "sum_to_come": ordered.Running("sum", F.col("value"), backwards=True),
+        "lowest_to_come": ordered.Running("min", F.col("value"), backwards=True),
+    }
+    assert_rows(ordered.with_running(lopsided, ["key"], ["id"], **running), totals)
 
 
 @pytest.mark.parametrize("min_readings", [1, 3])
