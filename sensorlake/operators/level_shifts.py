@@ -17,6 +17,8 @@ _MIN_WITNESSES = 2
 # A neighbour measures the level of a stretch only if it reported on this many of its days.
 _MIN_COMMON_DAYS = 8
 
+_PAIR = ("estacion_id", "vecina_id")
+
 
 def best_splits(residuals: DataFrame, min_days: int = 40, min_stretch: int = 15) -> DataFrame:
     """Split each station's daily ``residuo`` into the two stretches that leave the least squared error.
@@ -75,13 +77,14 @@ def homogenize_series(
     days, pairs = concurrently(
         means.sparkSession,
         lambda: materialize(means.withColumns({"ajuste": F.lit(0.0), "stretch": F.lit(None).cast("date")})),
-        lambda: materialize(nearest_stations(model["estaciones"], neighbours).select("estacion_id", "vecina_id")),
+        lambda: materialize(nearest_stations(model["estaciones"], neighbours).select(*_PAIR)),
     )
     adjusted = F.col("observado") + F.col("ajuste")
     later_steps = F.filter("steps", lambda step: step["stretch"] > F.col("dia"))
     correction = F.aggregate(later_steps, F.col("ajuste"), lambda total, step: total + step["size"])
     for _ in range(max_passes):
-        steps = materialize(_confirmed_steps(days.withColumn("value", adjusted), pairs, min_jump, min_score))
+        differences = materialize(_pair_differences(days.withColumn("value", adjusted), pairs))
+        steps = materialize(_confirmed_steps(differences, min_jump, min_score))
         if steps.isEmpty():
             break
         corrected = {"ajuste": F.coalesce(correction, "ajuste"), "stretch": _stretch_after_cut()}
@@ -95,18 +98,21 @@ def _stretch_after_cut() -> Column:
     return F.greatest("stretch", F.when(F.col("dia") >= F.col("desde"), F.col("desde")))
 
 
-def _confirmed_steps(days: DataFrame, pairs: DataFrame, min_jump: float, min_score: float) -> DataFrame:
+def _pair_differences(days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per station, neighbour and common day, as ``residuo`` how far their difference lies from its mean."""
+    difference = F.col("value") - F.col("vecina")
+    usual = F.avg(difference).over(Window.partitionBy(*_PAIR))
+    common_days = neighbour_days(pairs, days, "value").join(days, ["estacion_id", "dia"])
+    return common_days.select(*_PAIR, "dia", "stretch", (difference - usual).alias("residuo"))
+
+
+def _confirmed_steps(differences: DataFrame, min_jump: float, min_score: float) -> DataFrame:
     """The stations with a new step, at ``desde``, that most of the neighbours spanning it can see.
 
-    All their ``steps`` are measured anew, since the new one had distorted the earlier measurements.
+    The mean over the neighbours says where the step is, and the median of what each has ``seen``
+    how large. All of a station's ``steps`` are measured anew, since the new one had distorted the
+    earlier measurements.
     """
-    difference = F.col("value") - F.col("vecina")
-    pair = Window.partitionBy("estacion_id", "vecina_id")
-    differences = materialize(
-        neighbour_days(pairs, days, "value")
-        .join(days, ["estacion_id", "dia"])
-        .select(*pairs.columns, "dia", "stretch", (difference - F.avg(difference).over(pair)).alias("residuo"))
-    )
     composite = differences.groupBy("estacion_id", "dia").agg(F.avg("residuo").alias("residuo"))
     suspects = best_splits(composite).where(F.col("puntuacion") >= min_score)
 
@@ -115,10 +121,10 @@ def _confirmed_steps(days: DataFrame, pairs: DataFrame, min_jump: float, min_sco
     confirmed = (F.col("stretch") == F.col("desde")) & F.col("agreed") & (F.abs("size") >= min_jump)
     return (
         differences.join(suspects, "estacion_id")
-        .groupBy("estacion_id", "desde", "salto", "vecina_id", _stretch_after_cut().alias("stretch"))
+        .groupBy(*_PAIR, "desde", "salto", _stretch_after_cut().alias("stretch"))
         .agg(F.avg("residuo").alias("level"), F.count("*").alias("common_days"))
         .where(F.col("common_days") >= _MIN_COMMON_DAYS)
-        .withColumn("seen", F.col("level") - F.lag("level").over(pair.orderBy("stretch")))
+        .withColumn("seen", F.col("level") - F.lag("level").over(Window.partitionBy(*_PAIR).orderBy("stretch")))
         .where(F.col("seen").isNotNull())
         .groupBy("estacion_id", "desde", "stretch")
         .agg(F.median("seen").alias("size"), agreed.alias("agreed"))

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from sensorlake.operators import coverage, faults, outliers, patterns, series, stations, trends
+from sensorlake.operators import coverage, faults, level_shifts, outliers, patterns, series, spatial, stations, trends
 from sensorlake.operators.clipping import clip_outliers
 from sensorlake.operators.outliers import HIGH, LOW, WITHIN_FENCES, OutlierTest
 from tests.builders import at, hourly, measurements, model, raw, raw_row, reading, readings, table
@@ -86,6 +86,24 @@ def test_the_zone_mean_is_unweighted_and_smoothing_steps_over_gaps(spark):
     assert_rows(found.select("dia_semana", "hora", "promedio_general", "promedio_movil_hora"), expected, ordered=True)
 
 
+def test_a_series_that_never_changes_has_no_z_score_and_no_correlation(spark):
+    constant = [reading(at(day), 0.1, "C") for day in range(10)]
+    tables = model(spark, constant + [reading(at(day), day) for day in range(10)])
+    assert_rows(patterns.cyclic_patterns(tables).where("zona_nombre = 'COSTA'").select("z_score"), [(None,)] * 7)
+    assert_rows(spatial.neighbour_correlation(tables).drop("distancia_km"), [("A", "C", 10, None, 4.4)])
+
+
+def test_of_equally_good_splits_the_earliest_wins(spark):
+    flat = [reading(at(day), 5, station) for station, days in (("A", 40), ("B", 39)) for day in range(days)]
+    assert_rows(level_shifts.detect_level_shifts(readings(spark, flat)), [("A", at(15).date(), 15, 25, 0)])
+
+
+def test_a_day_without_readings_ends_a_warm_spell(spark):
+    warm = {10: 30, 11: 32, 12: 31, 20: 30, 21: 30, 23: 30}
+    rows = [reading(at(day), warm.get(day, 10)) for day in range(80) if day != 22]
+    assert_rows(patterns.warm_spells(readings(spark, rows)), [("A", at(10).date(), at(12).date(), 3, 10, 32)])
+
+
 def test_the_trend_skips_empty_months_and_compares_unrounded_means(spark):
     means = {3: 20, 5: 22, 6: 22, 7: 21, 9: 21.0001}
     rows = [reading(datetime(2024, month, 1), mean) for month, mean in means.items()] + [reading(at(), 99, "C")]
