@@ -11,7 +11,7 @@ class Folder:
     """A folder, reached with the session's own file-system settings. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):

@@ -145,8 +145,8 @@ class Table:
         self, rows: DataFrame, kept: list[str], comment: str | None = None, batch: int | None = None
     ) -> Version:
         base = self.version()
-        if kept and base.partition_by != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not by {self.partition_by}.")
+        if kept:
+            self._check_fit(rows, base)
         name = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
         added = [name]
@@ -162,6 +162,14 @@ class Table:
             last_batch=base.last_batch if batch is None else batch,
         )
 
+    def _check_fit(self, rows: DataFrame, base: Version) -> None:
+        """Refuse rows whose files could not be read together with the stored ones."""
+        if base.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not by {self.partition_by}.")
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(base.schema)}
+        if columns != dict(rows.dtypes):
+            raise ValueError(f"{self.path} has the columns {columns}, not {dict(rows.dtypes)}.")
+
     def _read_folders(self, version: Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")

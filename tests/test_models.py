@@ -33,13 +33,13 @@ def simulated_network(spark, disturb, days=160, hours=(0, 6, 12, 18)):
     """Twelve made-up stations that share their weather. ``disturb(station, day, hour)`` is added to a reading."""
     rng = np.random.default_rng(4)
     weather = np.cumsum(rng.normal(0, 0.4, days))
-    stations = [(f"S{index}", "x", 1, 5 + index // 4 / 10, -75 + index % 4 / 10) for index in range(12)]
+    stations = [(f"N{index}", "x", 1, 5 + index // 4 / 10, -75 + index % 4 / 10) for index in range(12)]
 
     def undisturbed(index, day, hour):
         return 10 + index + weather[day] - 3 * math.cos(hour * math.pi / 12) + rng.normal(0, 0.3)
 
     rows = [
-        reading(at(day, hours=hour), undisturbed(index, day, hour) + disturb(index, day, hour), f"S{index}")
+        reading(at(day, hours=hour), undisturbed(index, day, hour) + disturb(index, day, hour), f"N{index}")
         for index in range(len(stations))
         for day in range(days)
         for hour in hours
@@ -172,9 +172,9 @@ def test_planted_jumps_are_removed_and_other_stations_left_alone(spark):
     needed = np.array([shifts(station, 159) - shifts(station, day) for station, day in numbers])
     assert len(days) == 12 * 160
     assert np.abs(days.ajuste - needed).max() < 0.25
-    assert set(days.estacion_id[days.saltos > 0]) == {"S5", "S6"}
+    assert set(days.estacion_id[days.saltos > 0]) == {"N5", "N6"}
     assert list(days.homogeneizado) == pytest.approx(list(days.observado + days.ajuste))
-    found = level_shifts.detect_level_shifts(network["observaciones"]).where("estacion_id = 'S6'").first()
+    found = level_shifts.detect_level_shifts(network["observaciones"]).where("estacion_id = 'N6'").first()
     assert found.desde == at(80).date()
 
 
@@ -183,7 +183,7 @@ def test_planted_faults_are_flagged_but_a_heat_wave_is_not(spark, warehouse):
     network = simulated_network(spark, lambda *when: planted.get(when, 3.0 * (40 <= when[1] < 44)), days=60)
     scores = learning.learn_sensor_faults(network, warehouse)
     assert scores.count() == network["observaciones"].count() and scores.where("fallo IS NULL").isEmpty()
-    expected = [(f"S{station}", at(day, hours=hour)) for station, day, hour in planted]
+    expected = [(f"N{station}", at(day, hours=hour)) for station, day, hour in planted]
     assert_rows(scores.where("fallo").select("estacion_id", "fecha"), expected)
     assert learning.load_model(learning.FAULT_MODEL, warehouse).weights["vecinas"] > 0.5
 

@@ -53,6 +53,12 @@ def test_many_appends_are_found_and_compacted(spark, warehouse):
     stored.compact()
     assert (stored.read().count(), len(stored.read().inputFiles())) == (6, 1)
     assert stored.has_batch(6)
+
+
+def test_rows_of_another_layout_are_not_appended(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(1))
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.table("numbers").append(spark.range(1).select(F.col("id").cast("string")))
     with pytest.raises(ValueError, match="partitioned by"):
         warehouse.table("numbers", partition_by="id").append(spark.range(1))
 
