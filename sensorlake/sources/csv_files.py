@@ -13,23 +13,20 @@ from sensorlake.schemas import RAW_EXPORT
 # The column that holds the text of a record that could not be read.
 UNREADABLE = "registro"
 
-_ROWS_PER_FILE = 2_000_000
-
 _FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _WRITING = {
     **_FORMAT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "maxRecordsPerFile": _ROWS_PER_FILE,
 }
 # Without column pruning, headers and field counts are checked whichever columns a query uses.
 _READING = {**_FORMAT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, separator: str = ",", rows_per_file: int = 2_000_000) -> None:
     """Write a new folder of files. Text is kept as it is; dates and times are ISO."""
-    rows.write.options(**_WRITING, sep=separator).csv(path)
+    rows.write.options(**_WRITING, sep=separator, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
