@@ -25,12 +25,7 @@ def load_staging(export_folder: str, warehouse: Warehouse, single_line: bool = F
     table = warehouse.table(STAGING, partition_by="estado")
     records = stream_raw_export(warehouse.spark, export_folder, single_line=single_line)
     records = records.withColumn("estado", F.when(F.col(UNREADABLE).isNull(), "legible").otherwise("ilegible"))
-
-    def store(batch: DataFrame, number: int) -> None:
-        if not table.has_batch(number):
-            table.append(batch, number)
-
-    loading = records.writeStream.foreachBatch(store).trigger(availableNow=True)
+    loading = records.writeStream.foreachBatch(table.append).trigger(availableNow=True)
     loading.start(checkpointLocation=f"{table.path}/_stream").awaitTermination()
     return table.read_partitions(["legible"], like=records).select(*RAW_EXPORT.names)
 

@@ -21,9 +21,6 @@ from pyspark.sql.types import StructType
 
 from sensorlake.sources.files import Folder
 
-# Lower than any batch number.
-NO_BATCH = -1
-
 
 @dataclass(frozen=True)
 class Version:
@@ -34,14 +31,14 @@ class Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     comment: str | None = None
-    last_batch: int = NO_BATCH
+    last_batch: int = -1
 
 
 class Table:
     """A stored table, optionally partitioned by one date, integer or plain-word column.
 
-    A change may carry a rising ``batch`` number. It is published together with the rows, so
-    `has_batch` tells a restarted job exactly which changes it must not apply again.
+    A change may carry a rising ``batch`` number, which is published together with the rows. A change
+    whose number the table has reached already is skipped, so a restarted job applies none twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -107,6 +104,8 @@ class Table:
 
     def rewrite(self, rows: DataFrame, partitions: list[str], batch: int | None = None) -> None:
         """Drop the given partitions and add ``rows``. The files of other partitions stay as they are."""
+        if batch is not None and self.has_batch(batch):
+            return
         dropped = tuple(f"/{self.partition_by}={value}" for value in partitions)
         kept = [folder for folder in self.version().folders if not folder.endswith(dropped)]
         self.publish(self._write(rows, kept, batch=batch))

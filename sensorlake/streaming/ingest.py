@@ -23,7 +23,7 @@ from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.job import StreamJob, cached
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], number: int) -> None:
+def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], number: int | None) -> None:
     """Append the distinct rows whose key is not stored yet. Only the months of the rows are searched."""
     rows = rows.withColumn(MONTH, month_of(F.col("fecha")))
     stored = table.read_partitions(table.partitions_of(rows), like=rows)
@@ -37,11 +37,6 @@ def _without(documents: DataFrame, others: DataFrame) -> DataFrame:
     return documents.join(others, "entrega_id", "left_anti")
 
 
-def _set_aside(quarantine: Table, rows: DataFrame, number: int) -> None:
-    if not quarantine.has_batch(number):
-        quarantine.append(rows, number)
-
-
 class ExportIngestion(StreamJob):
     """Loads raw rows into a table of distinct readings. Those that can't be loaded go to ``cuarentena``."""
 
@@ -59,9 +54,9 @@ class ExportIngestion(StreamJob):
         readings = screening.as_readings(screened, rejected)
         return readings.groupBy(*readings.columns).agg(F.count("*").alias("copias"))
 
-    def store(self, prepared: DataFrame, number: int) -> None:
+    def store(self, prepared: DataFrame, number: int | None) -> None:
         loadable = F.col("rejected").isNull()
-        _set_aside(self.quarantine, prepared.where(~loadable).select("rejected.*", "copias"), number)
+        self.quarantine.append(prepared.where(~loadable).select("rejected.*", "copias"), number)
         _append_unseen(self.table, prepared.where(loadable).drop("rejected", "copias"), READING_KEY, number)
 
 
@@ -86,7 +81,7 @@ class OutlierAlerts(StreamJob):
             .distinct()
         )
 
-    def store(self, prepared: DataFrame, number: int) -> None:
+    def store(self, prepared: DataFrame, number: int | None) -> None:
         _append_unseen(self.table, prepared, self._KEY, number)
 
 
@@ -109,7 +104,7 @@ class DocumentIngestion(StreamJob):
     def prepare(self, batch: DataFrame) -> DataFrame:
         return validate(batch, [self._COLLECTION])
 
-    def store(self, prepared: DataFrame, number: int) -> None:
+    def store(self, prepared: DataFrame, number: int | None) -> None:
         valid = prepared.where(F.col("resultado") == ACCEPTED).select(*self._COLUMNS)
         rivals = self._stored_rivals(valid)
         claims = stack([valid.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
@@ -123,7 +118,7 @@ class DocumentIngestion(StreamJob):
                 staying = _without(self.table.read_partitions(months, like=rivals), displaced)
                 additions, refused = stack([additions, staying]), stack([refused, rebuilt])
             reason = F.coalesce(F.nullif("resultado", F.lit(ACCEPTED)), F.lit(DUPLICATE_ID)).alias("resultado")
-            _set_aside(self.quarantine, refused.select(*INCOMING_DOCUMENTS.names, reason, "campos"), number)
+            self.quarantine.append(refused.select(*INCOMING_DOCUMENTS.names, reason, "campos"), number)
             self.table.rewrite(self.series.arrange(additions.select(*self._COLUMNS)), months, number)
 
     def _stored_rivals(self, valid: DataFrame) -> DataFrame:

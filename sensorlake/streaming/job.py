@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorlake.sources.tables import NO_BATCH, Table, no_rows
+from sensorlake.sources.tables import Table, no_rows
 
 
 def arriving_files(
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """Reduce a batch to what `store` needs. The result is cached until the batch is stored."""
 
     @abstractmethod
-    def store(self, prepared: DataFrame, number: int) -> None:
+    def store(self, prepared: DataFrame, number: int | None) -> None:
         """Apply a prepared batch. The last step must publish the table with this batch number."""
 
     def read(self) -> DataFrame:
@@ -62,5 +62,5 @@ class StreamJob(ABC):
         """`start` the stream, wait for its end, and return the table, which is empty if nothing arrived."""
         self.start(stream, every).awaitTermination()
         if not self.table.exists():
-            self.store(self.prepare(no_rows(self.table.spark, stream.schema)), NO_BATCH)
+            self.store(self.prepare(no_rows(self.table.spark, stream.schema)), None)
         return self.read()

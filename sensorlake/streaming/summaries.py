@@ -26,7 +26,7 @@ class SummaryJob(StreamJob):
         """The partitions whose rows a batch can change."""
         return self.table.partitions_of(prepared)
 
-    def store(self, prepared: DataFrame, number: int) -> None:
+    def store(self, prepared: DataFrame, number: int | None) -> None:
         partitions = self.touched(prepared)
         merged = self.combine(prepared.unionByName(self.table.read_partitions(partitions, like=prepared)))
         self.table.rewrite(self.table.gather(merged), partitions, number)

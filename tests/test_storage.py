@@ -51,6 +51,7 @@ def test_many_appends_are_found_and_compacted(spark, warehouse):
         assert warehouse.table("numbers").version().number == number
     stored = warehouse.table("numbers")
     stored.compact()
+    stored.append(spark.range(1), batch=6)
     assert (stored.read().count(), len(stored.read().inputFiles())) == (6, 1)
     assert stored.has_batch(6)
 

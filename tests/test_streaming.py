@@ -1,6 +1,7 @@
 """Streaming jobs: late rows count, and stops neither lose nor repeat anything."""
 
 import math
+import os
 
 import pyarrow.csv
 import pyarrow.parquet
@@ -10,7 +11,10 @@ from pyspark.errors import StreamingQueryException
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
 from sensorlake.queries import arrivals
+from sensorlake.schemas import TIME_SERIES
 from sensorlake.sources.tables import Table
+from sensorlake.streaming.job import arriving_files
+from sensorlake.streaming.summaries import DailyAverages
 from tests.builders import (
     PLACES,
     arrow_table,
@@ -40,7 +44,9 @@ class Inbox:
         if name == "datos_provisionales":
             pyarrow.csv.write_csv(arrow_table(name, rows), f"{self.path}/{self._files}.csv")
         else:
-            pyarrow.parquet.write_table(arrow_table(name, rows), f"{self.path}/{self._files}.parquet")
+            # Spark ignores names with a leading dot, so a running stream never sees half a file.
+            pyarrow.parquet.write_table(arrow_table(name, rows), f"{self.path}/.partial")
+            os.rename(f"{self.path}/.partial", f"{self.path}/{self._files}.parquet")
 
     def deliver_measurements(self, *rows):
         first, self._documents = self._documents, self._documents + len(rows)
@@ -102,6 +108,27 @@ def test_ingestion_survives_a_stop_and_quarantines_once(inbox, follow, interrupt
     assert_rows(warehouse.read(QUARANTINE).select("motivo", "copias"), [("con_nulos", 1), ("fecha_invalida", 2)])
 
 
+def test_an_unreadable_record_is_quarantined_even_if_its_reading_looks_sound(inbox, follow, warehouse):
+    inbox.deliver("datos_provisionales", [raw_row()])
+    with open(f"{inbox.path}/1.csv", "a", encoding="utf-8") as file:
+        # A deliberately broken record, with one field too many.
+        print(*raw_row(valorobservado=21.0), "x", sep=",", file=file)
+    assert_rows(follow(arrivals.follow_export), [reading(at(), 20)])
+    assert_rows(warehouse.read(QUARANTINE).select("motivo"), [("ilegible",)])
+
+
+def test_a_running_stream_picks_up_new_files(spark, inbox, warehouse):
+    job = DailyAverages(warehouse)
+    running = job.start(arriving_files(spark, inbox.path, TIME_SERIES), every="100 milliseconds")
+    try:
+        for day in (1, 2):
+            inbox.deliver_measurements(reading(at(day), 20))
+            running.processAllAvailable()
+            assert job.read().count() == day
+    finally:
+        running.stop()
+
+
 def test_an_older_reading_never_replaces_a_newer_one(inbox, follow):
     inbox.deliver_measurements(reading(at(1), 20), reading(at(1), None))
     follow(arrivals.follow_latest_readings)
