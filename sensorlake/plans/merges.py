@@ -159,23 +159,27 @@ def merge_daily_summaries(readings: DataFrame, raw: DataFrame, warehouse: Wareho
     """Fold a delivery into the stored station-day summaries of ``readings``, and return them all.
 
     The first run summarises ``readings``, which must be the same in later runs. What deliveries add
-    is kept in ``lecturas_resumidas``, so nothing counts twice. The summaries record which version of
-    that table they include, so a run that stopped between the two writes is completed by the next.
+    is kept in ``lecturas_resumidas`` under a batch number, so nothing counts twice. The summaries
+    record the last batch they include, so a run that stopped between the two writes is completed by
+    the next.
     """
     summaries = warehouse.table(DAILY_SUMMARIES, partition_by="mes")
     ledger = warehouse.table(SUMMARISED_READINGS)
-    offered = plausible(screening.as_readings(screening.accepted(screening.screen(raw))))
-    counted = plausible(readings).select(*READING_KEY).unionByName(ledger.read_or_empty(like=offered))
+    batch = ledger.version().last_batch + 1
 
-    def start() -> None:
+    def start_summaries() -> None:
         if not summaries.exists():
-            summaries.append(summaries.gather(_daily_summaries(readings, are_new=False)), batch=0)
+            summaries.replace(summaries.gather(_daily_summaries(readings, are_new=False)))
 
-    concurrently(
-        warehouse.spark, start, lambda: ledger.append(_unseen(offered, screening.within_delivery(counted, raw)))
-    )
+    def record_new_readings() -> None:
+        offered = plausible(screening.as_readings(screening.accepted(screening.screen(raw))))
+        counted = screening.within_delivery(stack([plausible(readings), ledger.read_or_empty(like=offered)]), raw)
+        ledger.append(_unseen(offered, counted).withColumn("lote", F.lit(batch)), batch)
+
+    concurrently(warehouse.spark, start_summaries, record_new_readings)
 
-    additions = _daily_summaries(ledger.added_since(summaries.version().last_batch), are_new=True)
+    pending = ledger.read().where(F.col("lote") > summaries.version().last_batch)
+    additions = _daily_summaries(pending, are_new=True)
     months = summaries.partitions_of(additions)
     merged = (
         summaries.read_partitions(months, like=additions)
@@ -183,6 +187,6 @@ def merge_daily_summaries(readings: DataFrame, raw: DataFrame, warehouse: Wareho
         .groupBy("estacion_id", "dia", "mes")
         .agg(*combined_summary(), F.sum("nuevas").alias("nuevas"))
     )
-    summaries.rewrite(summaries.gather(merged), months, batch=ledger.version().number)
+    summaries.rewrite(summaries.gather(merged), months, batch)
     mean = summary_mean().alias("promedio")
     return summaries.read().select("estacion_id", "dia", "lecturas", mean, "minimo", "maximo", "nuevas")

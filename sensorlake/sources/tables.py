@@ -73,17 +73,18 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier or drafted one."""
         version = version or self.version()
-        return self._read_folders(version, version.folders)
+        if version.schema is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders)).select(*schema.names)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows; before its first write, no rows with the columns of ``like``."""
         return self.read() if self.exists() else no_rows(self.spark, like.schema)
 
-    def added_since(self, number: int) -> DataFrame:
-        """The rows appended after the version with that number."""
-        latest, known = self.version(), set(self.version(number).folders)
-        return self._read_folders(latest, [folder for folder in latest.folders if folder not in known])
-
     def draft(self, rows: DataFrame, comment: str | None = None) -> Version:
         """Write ``rows`` as the table's next content, to be read and checked before `publish`."""
         return self._write(rows, [], comment=comment)
@@ -128,8 +129,9 @@ class Table:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave behind as few large ones."""
-        self.replace(self.gather(self.read()))
+        """Rewrite the many small files that appends leave behind as few large ones. Row order is not kept."""
+        as_stored = Table(self.spark, self.path, self.version().partition_by)
+        as_stored.replace(as_stored.gather(self.read()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version doesn't use, for a retention job to remove between writes."""
@@ -169,15 +171,6 @@ class Table:
         if columns != dict(rows.dtypes):
             raise ValueError(f"{self.path} has the columns {columns}, not {dict(rows.dtypes)}.")
 
-    def _read_folders(self, version: Version, folders: list[str]) -> DataFrame:
-        if version.schema is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
-
 
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"

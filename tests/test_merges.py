@@ -93,6 +93,7 @@ def test_daily_summaries_count_each_reading_once(spark, warehouse, stop_before_p
     for _ in range(2):
         merged = merges.merge_daily_summaries(stored, first, warehouse)
         assert_rows(merged, [("A", at().date(), 2, 21, 20, 22, 1), april])
+    warehouse.table(merges.SUMMARISED_READINGS).compact()
     merged = merges.merge_daily_summaries(stored, second, warehouse)
     assert_rows(merged, [("A", at().date(), 3, 24, 20, 30, 2), april])
     assert all("write=v1-" in path for path in merged.inputFiles() if "mes=2024-04" in path)

@@ -36,7 +36,6 @@ def test_a_table_is_appended_to_rewritten_and_replaced(spark, warehouse):
     reopened = warehouse.table("numbers")
     assert_rows(reopened.read(), [(0, 0), (2, 0), (3, 1)])
     assert set(untouched) < set(reopened.read().inputFiles())
-    assert_rows(reopened.added_since(1), [(3, 1)])
     assert reopened.has_batch(1) and not reopened.has_batch(2)
 
     assert stored.replace(numbers.limit(0)).dtypes == numbers.dtypes
@@ -56,6 +55,12 @@ def test_many_appends_are_found_and_compacted(spark, warehouse):
     assert stored.has_batch(6)
 
 
+def test_compaction_keeps_the_partitions(spark, warehouse):
+    warehouse.table("numbers", partition_by="part").append(spark.range(4).withColumn("part", F.col("id") % 2))
+    warehouse.table("numbers").compact()
+    assert warehouse.table("numbers").partitions() == ["0", "1"]
+
+
 def test_rows_of_another_layout_are_not_appended(spark, warehouse):
     warehouse.table("numbers").replace(spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):
