@@ -13,9 +13,9 @@ from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.schemas import INCOMING_DOCUMENTS, RELATIONAL, TIME_SERIES
 from sensorlake.sources.csv_files import UNREADABLE, stream_raw_export
 from sensorlake.sources.dataset import Dataset
+from sensorlake.sources.inbox import arriving_files
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.ingest import DocumentIngestion, ExportIngestion, OutlierAlerts
-from sensorlake.streaming.job import arriving_files
 from sensorlake.streaming.summaries import DailyAverages, LatestReadings, ReportingSessions, ZoneMovingMeans
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorlake.schemas import RAW_EXPORT
+from sensorlake.sources.inbox import inbox_reader
 
 # The column that holds the text of a record that could not be read.
 UNREADABLE = "registro"
@@ -49,7 +50,5 @@ def stream_raw_export(
     many tasks share one large file.
     """
     schema = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
-    reader = spark.readStream.schema(schema).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = inbox_reader(spark, schema, files_per_batch).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
     return reader.csv(path, multiLine=not single_line).withColumn("archivo", F.col("_metadata.file_path"))

@@ -1,24 +1,15 @@
-"""What all streaming jobs share: the file source, the trigger and applying each batch exactly once."""
+"""What all streaming jobs share: the trigger, resuming, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sensorlake.sources.tables import Table, no_rows
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files in a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so a lost executor does no harm."""

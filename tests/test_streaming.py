@@ -2,6 +2,7 @@
 
 import math
 import os
+from pathlib import Path
 
 import pyarrow.csv
 import pyarrow.parquet
@@ -12,8 +13,8 @@ from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
 from sensorlake.queries import arrivals
 from sensorlake.schemas import TIME_SERIES
+from sensorlake.sources.inbox import arriving_files
 from sensorlake.sources.tables import Table
-from sensorlake.streaming.job import arriving_files
 from sensorlake.streaming.summaries import DailyAverages
 from tests.builders import (
     PLACES,
@@ -129,6 +130,18 @@ def test_a_running_stream_picks_up_new_files(spark, inbox, warehouse):
         running.stop()
 
 
+@pytest.mark.parametrize("job", [arrivals.follow_export, arrivals.follow_daily_averages])
+def test_a_late_file_counts_however_old_it_is(inbox, follow, job):
+    for day in (1, 2):
+        if job is arrivals.follow_export:
+            inbox.deliver("datos_provisionales", [raw_row(valorobservado=float(day))])
+        else:
+            inbox.deliver_measurements(reading(at(day), 20))
+        for late_file in Path(inbox.path).glob("2.*"):
+            os.utime(late_file, (0, at(-3_650).timestamp()))
+        assert follow(job).count() == day
+
+
 def test_an_older_reading_never_replaces_a_newer_one(inbox, follow):
     inbox.deliver_measurements(reading(at(1), 20), reading(at(1), None))
     follow(arrivals.follow_latest_readings)
