@@ -8,7 +8,7 @@ from sensorlake.operators.integrity import refuse_any
 from sensorlake.schemas import EXPORTED, RAW_EXPORT, Model
 from sensorlake.session import concurrently
 from sensorlake.sources.csv_files import UNREADABLE, stream_raw_export
-from sensorlake.sources.json_files import read_json
+from sensorlake.sources.json_files import read_json_arrays
 from sensorlake.sources.warehouse import Warehouse
 
 STAGING = "datos_provisionales"
@@ -37,7 +37,7 @@ def unreadable_records(warehouse: Warehouse) -> DataFrame:
 
 def import_collection(folder: str, collection: str, warehouse: Warehouse) -> DataFrame:
     """Store files that each hold a JSON array as one of the six collections, and return it."""
-    documents = read_json(warehouse.spark, folder, EXPORTED[collection], arrays=True)
+    documents = read_json_arrays(warehouse.spark, folder, EXPORTED[collection])
     return warehouse.table(collection).replace(documents)
 
 

@@ -1,7 +1,12 @@
 """JSON documents in files: one per line, or one array of them per file."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from sensorlake.functions.evaluation import let
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_json(documents: DataFrame, path: str) -> None:
@@ -9,10 +14,28 @@ def write_json(documents: DataFrame, path: str) -> None:
     documents.write.json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType, arrays: bool = False) -> DataFrame:
-    """Read documents with a declared schema. A malformed file fails the job instead of giving null rows.
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one document per line. A malformed one fails the job instead of giving a null row."""
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
+
 
-    With ``arrays``, each file holds one array of documents, which may be pretty-printed. Such a
-    file is parsed by one task in one piece, so a large collection must come as many files.
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files that each hold exactly one array of documents. Any other content fails the job.
+
+    Spark's own multi-line reader stops after a file's first value, and would silently lose a second
+    array. Parsed as a field with another one behind it, the file must be read to its end. One task
+    parses one whole file, so a large collection must come as many files.
     """
-    return spark.read.schema(schema).json(path, multiLine=arrays, mode="FAILFAST")
+    content = F.btrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
+    envelope = F.from_json(
+        F.concat(F.lit('{"documents":'), content, F.lit(',"complete":true}')),
+        StructType().add("documents", ArrayType(schema)).add("complete", "boolean"),
+        {"mode": "FAILFAST", "allowSingleQuotes": "false"},
+    )
+    malformed = F.raise_error(F.concat(F.lit("Not one array of JSON objects: "), F.col("_metadata.file_path")))
+
+    def documents(parsed: Column) -> Column:
+        sound = parsed["complete"] & F.forall(parsed["documents"], lambda document: document.isNotNull())
+        return F.when(sound, parsed["documents"]).otherwise(malformed)
+
+    return spark.read.text(path, wholetext=True).select(F.inline(let(envelope, documents)))

@@ -166,7 +166,7 @@ def test_json_arrays_are_imported_and_a_cut_off_file_fails(warehouse, tmp_path):
     inbox.mkdir()
     pretty = json.dumps([{"codigo": "0042", "nombre": "RÍO"}, {"codigo": ""}, {"nombre": None}], indent=2)
     (inbox / "a.json").write_text(f"\n{pretty}\n\n")
-    (inbox / "b.json").write_text("[\n]")
+    (inbox / "b.json").write_text("[\n]", encoding="utf-8-sig")
     expected = [("0042", "RÍO"), ("", None), (None, None)]
     assert_rows(ingest.import_collection(str(inbox), "sensores", warehouse), expected)
     (inbox / "c.json").write_text(pretty[:-8])
@@ -175,6 +175,14 @@ def test_json_arrays_are_imported_and_a_cut_off_file_fails(warehouse, tmp_path):
     assert_rows(warehouse.read("sensores"), expected)
 
 
+# Deliberately broken files.
+@pytest.mark.parametrize("text", ["[{}] x", "[{}]\n[{}]", "[{}]}", "{}\n{}", "[{}, null]", "null", '[{"codigo": "x"}]'])
+def test_a_file_with_anything_but_one_array_of_documents_fails(warehouse, tmp_path, text):
+    (tmp_path / "zonas.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|Not one array"):
+        ingest.import_collection(str(tmp_path / "zonas.json"), "zonas", warehouse)
+
+
 @pytest.mark.parametrize(
     ("write", "read"), [(exports.export_csv, exports.read_csv_export), (exports.export_json, exports.read_json_export)]
 )
