@@ -74,6 +74,12 @@ class Texts:
         """A 64-bit hash of each text."""
         return Pieces(self.data, self.offsets[:-1], self.offsets[1:], np.arange(len(self) + 1)).hashes()
 
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """Some spans of ``data``, which may overlap, each as a text of its own."""
+        view = memoryview(self.data)
+        joined = b"".join([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+        return Texts(np.frombuffer(joined, np.uint8), offsets_of(ends - starts))
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The texts without some sorted, disjoint spans of ``data``, each of which lies within one text."""
         removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
