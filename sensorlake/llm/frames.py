@@ -8,7 +8,6 @@ from itertools import count
 from pathlib import Path
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,9 @@ from pyspark.sql.types import StructType
 from sensorlake.llm.text import portions
 from sensorlake.sources.scratch import new_folder
 
+# Stands in for a null id, which counts as later than any other.
+LATEST_ID = 2**63 - 1
+
 
 def share_package(spark: SparkSession) -> None:
     """Let the Python workers of a local session import this package from where it lies.
@@ -54,10 +56,15 @@ def append_computed(
     return rows.select(*other_columns(rows, *struct.names), F.inline(F.array(computed(column))))
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it has dots or backticks in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` that are not named, in any case of letters."""
     named = {name.lower() for name in names}
-    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in named]
+    return [column_named(name) for name in rows.columns if name.lower() not in named]
 
 
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sensorlake.llm.bpe import encode_texts
 from sensorlake.llm.language_id import fit_language_model, identify_languages
 from sensorlake.llm.mixing import apply_mix, plan_mix, repeating_weights
+from sensorlake.llm.near_dedup import near_duplicate_groups
+from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.nearest_neighbours import fit_index, nearest_neighbours
 from sensorlake.llm.quality_classifier import fit_quality_classifier, score_quality
 from sensorlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -99,6 +101,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str, length: int = 50) -> Data
     return cut.select("doc_id", "n_bytes", "n_removed", spans, _sha256(F.col("kept_bytes")).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Give every document the smallest id that a chain of near copies leads to."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicate_groups(docs, Similarity(shingle_words, threshold))
+
+
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report the number of tokens and the digests of both."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")

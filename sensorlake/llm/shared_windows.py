@@ -39,12 +39,10 @@ from sensorlake.llm.arrays import (
     stable_order,
     window_hashes,
 )
-from sensorlake.llm.frames import group_count, other_columns, share_package
+from sensorlake.llm.frames import LATEST_ID, group_count, other_columns, share_package
 from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, structs, unpack
 from sensorlake.llm.text import Pieces, Texts
 
-# A document without an id counts as later than any other.
-_LATEST = np.iinfo(np.int64).max
 _BYTE_HASHES = scramble(np.arange(256))
 # A document hands its signatures to another shard after so many bytes, so long ones are spread too.
 _SHARD_CHANGE_BYTES = 4096
@@ -129,7 +127,7 @@ class BlockedCorpus:
         self._router = _Router(length, by_words, blocks, slice_documents, min(top_level, (1 << _LEVEL_BITS) - 1))
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-            F.coalesce(F.col("doc_id").cast("long"), F.lit(_LATEST)).alias("doc_id"),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit(LATEST_ID)).alias("doc_id"),
             F.col("text").cast("binary"),
             F.struct(*other_columns(docs, "text")).alias("row"),
         )
