@@ -103,7 +103,9 @@ class Tokenizer:
         while True:
             end = position + len(candidate)
             if candidate == _NO_TOKEN:
-                dead_ends.add(position)
+                # A first token may be one that merging never yields, and then says nothing about what follows.
+                if len(tokens) > 1:
+                    dead_ends.add(position)
                 position -= len(tokens[-1])
                 candidate = token_on[tokens.pop()[:-1]]
             elif end in dead_ends or tokens and not compatible(tokens[-1], candidate):
