@@ -62,7 +62,7 @@ def fit_additive_model(
             np.bincount(cells, values, np.prod(shape)).reshape(shape)
             for values in (labels - predicted, predicted * (1 - predicted))
         )
-        return _grow(residual, weight, tree_depth)
+        return _intervals(residual, weight, tree_depth) if len(term) == 1 else _quadrants(residual, weight)
 
     def boost(terms: list[Term]) -> None:
         for term in terms * cycles:
@@ -94,19 +94,32 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     return (distinct[below] + distinct[below + 1]) / 2
 
 
-def _grow(residual: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
-    """Fit a tree to histograms of one or two features. Returns its Newton step for each cell, and its gain."""
+def _merit(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return residual**2 / (weight + _RIDGE)
+
+
+def _intervals(residual: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
+    """Fit a tree to the histograms of one feature. Returns its Newton step for each bin, and its gain."""
     total, mass = residual.sum(), weight.sum()
-    best_gain, best_axis, best_cut = 0.0, None, 0
-    for axis in range(residual.ndim if depth else 0):
-        others = tuple(other for other in range(residual.ndim) if other != axis)
-        left, left_mass = residual.sum(others).cumsum()[:-1], weight.sum(others).cumsum()[:-1]
-        gains = left**2 / (left_mass + _RIDGE) + (total - left) ** 2 / (mass - left_mass + _RIDGE)
-        gain = gains.max(initial=0) - total**2 / (mass + _RIDGE)
-        if gain > best_gain:
-            best_gain, best_axis, best_cut = gain, axis, gains.argmax() + 1
-    if best_axis is None:
-        return np.full(residual.shape, total / (mass + _RIDGE)), 0.0
-    halves = zip(np.split(residual, [best_cut], best_axis), np.split(weight, [best_cut], best_axis))
-    steps, gains = zip(*(_grow(*half, depth - 1) for half in halves))
-    return np.concatenate(steps, best_axis), best_gain + sum(gains)
+    left, left_mass = residual.cumsum()[:-1], weight.cumsum()[:-1]
+    gains = _merit(left, left_mass) + _merit(total - left, mass - left_mass) - _merit(total, mass)
+    if not depth or gains.max(initial=0) <= 0:
+        return np.full(len(residual), total / (mass + _RIDGE)), 0.0
+    sides = slice(gains.argmax() + 1), slice(gains.argmax() + 1, None)
+    steps, deeper = zip(*(_intervals(residual[side], weight[side], depth - 1) for side in sides))
+    return np.concatenate(steps), gains.max() + sum(deeper)
+
+
+def _quadrants(residual: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """The same for a pair, with one cut in each feature. Both are chosen at once, since neither need help alone."""
+
+    def corner_sums(histogram: np.ndarray) -> np.ndarray:
+        low = histogram.cumsum(axis=0).cumsum(axis=1)
+        rows, columns = low[:, -1:], low[-1:]
+        return np.stack([low, rows - low, columns - low, low[-1, -1] - rows - columns + low])
+
+    totals, masses = corner_sums(residual), corner_sums(weight)
+    merits = _merit(totals, masses).sum(axis=0)
+    (row, column), (rows, columns) = np.unravel_index(merits.argmax(), merits.shape), np.indices(merits.shape)
+    steps = totals[:, row, column] / (masses[:, row, column] + _RIDGE)
+    return steps[2 * (rows > row) + (columns > column)], merits.max() - merits[-1, -1]
