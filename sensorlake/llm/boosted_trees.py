@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,10 +96,11 @@ def _best_split(histograms: Mapping[int, Sequence]) -> tuple[tuple[int, int], li
     for feature, cells in histograms.items():
         residual, weight = sum(cell[1] for cell in cells), sum(cell[2] for cell in cells)
         left = left_weight = 0.0
-        for value, cell_residual, cell_weight in cells[:-1]:
+        for (value, cell_residual, cell_weight), (next_value, *_) in pairwise(cells):
             left, left_weight = left + cell_residual, left_weight + cell_weight
             sides = (left, left_weight + _RIDGE), (residual - left, weight - left_weight + _RIDGE)
             gain = sum(part**2 / mass for part, mass in sides) - residual**2 / (weight + _RIDGE)
             if gain > best_gain * (1 + 1e-6):
-                best, best_gain = ((feature, value), [part / mass for part, mass in sides]), gain
+                best = (feature, (value + next_value) // 2), [part / mass for part, mass in sides]
+                best_gain = gain
     return best
