@@ -79,12 +79,16 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of integers. Where key and index fit one word, a much faster plain sort does it."""
-    index_bits = len(keys).bit_length()
-    if len(keys) < 256 or (int(keys.max()) - int(keys.min())).bit_length() + index_bits > 63:
+    """A stable argsort of 64-bit integers: by radix if they lie close, else by a plain sort of key and index."""
+    if len(keys) < 256:
         return np.argsort(keys, kind="stable")
-    wide = keys.astype(np.int64, copy=False)
-    packed = (wide - keys.min().astype(np.int64)) << index_bits | np.arange(len(keys))
+    lowest, index_bits = keys.min(), len(keys).bit_length()
+    key_bits = (int(keys.max()) - int(lowest)).bit_length()
+    if key_bits <= 16:
+        return np.argsort((keys - lowest).astype(np.uint16), kind="stable")
+    if key_bits + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    packed = (keys - lowest).astype(np.int64, copy=False) << index_bits | np.arange(len(keys))
     packed.sort()
     return packed & ((1 << index_bits) - 1)
 

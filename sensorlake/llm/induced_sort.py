@@ -24,6 +24,8 @@ from sensorlake.llm.spill import PriorityQueue, SpillSpace, Spool
 _PREFIX_BITS = 16
 _UNKNOWN = (1 << _PREFIX_BITS) - 1
 _UP, _DOWN = 1, -1
+# The memory that it takes to sort one suffix without induction.
+_SORTING_BYTES = 64
 
 # Positions of suffixes in some order, and the bytes that each has in common with the one before.
 Batch = tuple[np.ndarray, np.ndarray]
@@ -64,7 +66,7 @@ class _Level:
 
     @classmethod
     def of(cls, symbols: np.ndarray, origins: np.ndarray | None, space: SpillSpace) -> "_Level":
-        index = np.int32 if len(symbols) < 1 << 31 else np.int64
+        index = _index_type(len(symbols))
         run_before, valleys = space.zeros(len(symbols), index), Spool(space, index)
         head, longest = 0, 1
         for part in slices(len(symbols) - 1, space.batch):
@@ -82,7 +84,7 @@ class _Level:
 
     def keys(self, positions: np.ndarray, direction: int) -> np.ndarray:
         """The first queue key of these suffixes' symbols. The next ones count repeats, and the last is for seeds."""
-        return self.symbols[positions] * np.int64(direction * (self.longest_run + 1))
+        return self.symbols.take(positions) * np.int64(direction * (self.longest_run + 1))
 
 
 class _Sorter:
@@ -97,10 +99,10 @@ class _Sorter:
     def _sort_valleys(self, level: _Level, reach: int) -> Iterator[Batch]:
         """A name stands for two symbols or more, so half the reach is enough for the text of names."""
         names = self._name_valleys(level)
-        if len(names) <= 4 * self._space.batch:
+        if len(names) <= max(self._space.memory_bytes // _SORTING_BYTES, 1):
             yield level.valleys[_sort_in_memory(names, reach)[::-1]], np.full(len(names), _UNKNOWN)
             return
-        origins = self._space.zeros(len(names), np.int64)
+        origins = self._space.zeros(len(names), _index_type(self._size))
         for part in slices(len(names), self._space.batch):
             origins[part] = level.offsets(level.valleys[part])
         for numbers, common in self.descending(_Level.of(names, origins, self._space), reach):
@@ -140,12 +142,17 @@ class _Sorter:
 
     def _induce(self, level: _Level, valleys: Iterable[Batch], measure: bool) -> Iterator[Batch]:
         """From ascending valleys to all suffixes but the last symbol's, descending."""
-        upward = self._sweep(level, valleys, _UP, measure)
-        large = self._reversed((positions[induced], common[induced]) for positions, common, induced in upward)
-        return ((positions, common) for positions, common, _ in self._sweep(level, large, _DOWN, measure))
+
+        def large() -> Iterator[Batch]:
+            for positions, common, keys in self._sweep(level, valleys, _UP, measure):
+                induced = np.flatnonzero(keys % (level.longest_run + 1) != level.longest_run)
+                yield positions.take(induced), common.take(induced)
+
+        downward = self._sweep(level, self._reversed(large()), _DOWN, measure)
+        return ((positions, common) for positions, common, _ in downward)
 
     def _reversed(self, batches: Iterable[Batch]) -> Iterator[Batch]:
-        positions, common = Spool(self._space, np.int64), Spool(self._space, np.uint16)
+        positions, common = Spool(self._space, _index_type(self._size)), Spool(self._space, np.uint16)
         for batch in batches:
             positions.append(batch[0])
             common.append(batch[1])
@@ -155,7 +162,7 @@ class _Sorter:
             yield positions[part], common[part]
 
     def _sweep(self, level: _Level, seeds: Iterable[Batch], direction: int, measure: bool) -> Iterator[tuple]:
-        """Merge ordered seeds with the suffixes that they induce. Yields batches, and which entries were induced."""
+        """Merge ordered seeds with the suffixes that they induce. Yields batches with their queue keys."""
         queue, batch = PriorityQueue(self._space), self._space.batch
         for positions, common in seeds:
             keys = level.keys(positions, direction) + level.longest_run
@@ -166,30 +173,30 @@ class _Sorter:
         while queue:
             keys, values = queue.pop(count)
             positions = values >> _PREFIX_BITS
-            runs = level.run_before[positions] * direction
+            runs = level.run_before.take(positions) * direction
             sources = np.flatnonzero(runs > 0)
-            targets, runs = level.keys(positions[sources] - 1, direction), runs[sources]
+            targets, runs = level.keys(positions.take(sources) - 1, direction), runs.take(sources)
 
             # Entries are final up to the first that an induced one would overtake, or that would induce too many.
             final = keys.searchsorted(targets.min(), "right") if len(sources) else len(keys)
             if runs.sum() > 4 * batch:
                 final = min(final, sources[runs.cumsum().searchsorted(4 * batch)] + 1)
             queue.restore(keys[final:], values[final:])
-            count, used = min(batch, final // 2 + 64), sources.searchsorted(final)
+            count, used = min(batch, 5 * count * final // (4 * len(keys)) + 256), sources.searchsorted(final)
             keys, positions, common = keys[:final], positions[:final], values[:final] & _UNKNOWN
 
-            repeats, sources = ranges(0, runs[:used]), np.repeat(sources[:used], runs[:used])
-            new_keys = np.repeat(targets[:used], runs[:used]) + repeats
+            inducer, repeats = _unroll(runs[:used])
+            new_keys = targets.take(inducer) + repeats
             order = stable_order(new_keys)
-            new_keys, sources = new_keys[order], sources[order]
-            new_positions, new_common = positions[sources] - 1 - repeats[order], _UNKNOWN
+            new_keys, sources = new_keys.take(order), sources.take(inducer.take(order))
+            new_positions, new_common = positions.take(sources) - 1 - repeats.take(order), _UNKNOWN
             if measure:
                 offsets = level.offsets(positions)
                 self._fill_seams(common, run_heads(keys), offsets, previous)
                 gained = offsets[sources] - level.offsets(new_positions)
                 previous, new_common = offsets[-1], self._inherit(common, sources, gained, run_heads(new_keys))
             queue.push(new_keys, new_positions << _PREFIX_BITS | new_common)
-            yield positions, common, keys % (level.longest_run + 1) != level.longest_run
+            yield positions, common, keys
 
     def _fill_seams(self, common: np.ndarray, is_seam: np.ndarray, offsets: np.ndarray, previous: int) -> None:
         """Compare bytes where two neighbours did not enter the queue side by side."""
@@ -208,6 +215,17 @@ class _Sorter:
         return inherited
 
 
+def _index_type(size: int) -> type:
+    return np.int32 if size < np.iinfo(np.int32).max else np.int64
+
+
+def _unroll(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position in some runs, the number of its run and how many repeats of its symbol follow it."""
+    long = np.flatnonzero(runs > 1)
+    further = runs[long] - 1
+    return np.append(np.arange(len(runs)), long.repeat(further)), np.append(np.zeros(len(runs), int), ranges(1, further))
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each non-empty range, as that of two overlapping ranges whose length is a power of two."""
     powers = np.frexp(ends - starts)[1] - 1

@@ -10,8 +10,6 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from sensorlake.llm.arrays import stable_order
-
 # So many runs of one tier are merged into one of the next.
 _FAN_IN = 8
 
@@ -25,8 +23,8 @@ class SpillSpace:
 
     @property
     def batch(self) -> int:
-        """How many items to work on at once."""
-        return max(self.memory_bytes // 256, 4)
+        """How many items to work on at once: few enough for the processor's cache."""
+        return min(max(self.memory_bytes // 256, 4), 1 << 14)
 
     def fits(self, size: int) -> bool:
         """Whether so many bytes stay in memory."""
@@ -133,5 +131,5 @@ def _merge(runs: list[_Run]) -> tuple[np.ndarray, np.ndarray]:
     if len(runs) == 1:
         return runs[0].keys, runs[0].values
     keys = np.concatenate([run.keys for run in runs])
-    order = stable_order(keys)
-    return keys[order], np.concatenate([run.values for run in runs])[order]
+    order = np.argsort(keys, kind="stable")
+    return keys.take(order), np.concatenate([run.values for run in runs]).take(order)

@@ -64,17 +64,20 @@ class _Shard:
     """Different stretches laid end to end in ``text``, with the ``offsets`` and the earliest ``doc_ids`` of each.
 
     ``copies`` has a row for each stretch that arrived: its four columns, and its place and size in ``text``.
+    Equal stretches are folded within each of the ``batches`` in which they arrived.
     """
 
     text: np.ndarray
     offsets: np.ndarray
     doc_ids: np.ndarray
     copies: np.ndarray
+    batches: int
 
     @classmethod
     def gather(cls, arrivals: Iterator[Stretches], padding: int, space: SpillSpace) -> "_Shard":
         text, offsets, doc_ids, copies = (Spool(space, kind) for kind in (np.uint8, np.int64, np.int64, np.int64))
-        for batch in arrivals:
+        batches = 0
+        for batches, batch in enumerate(arrivals, 1):
             numbers, distinct = factorize(batch.units.texts.to_arrow())
             distinct, earliest = Texts.of(distinct), np.full(len(distinct), np.iinfo(np.int64).max)
             np.minimum.at(earliest, numbers, batch.doc_id)
@@ -86,11 +89,14 @@ class _Shard:
             text.append(distinct.data)
         offsets.append([text.size])
         text.append(np.zeros(padding))
-        return cls(text.finish(), offsets.finish(), doc_ids.finish(), copies.finish().reshape(-1, 6))
+        return cls(text.finish(), offsets.finish(), doc_ids.finish(), copies.finish().reshape(-1, 6), batches)
 
     def repeated(self, length: int, space: SpillSpace) -> np.ndarray:
         """Where in ``text`` a window starts that an earlier document has too."""
         repeated = space.zeros(len(self.text), bool)
+        only_distinct_windows = self.batches == 1 and self.offsets[-1] == length * len(self.doc_ids)
+        if only_distinct_windows:
+            return repeated
         for positions, groups in _equal_windows(sorted_suffixes(self.text, length, space), length):
             stretch = np.searchsorted(self.offsets, positions, "right") - 1
             inside = positions + length <= self.offsets[stretch + 1]
@@ -116,7 +122,7 @@ def _search_shard(length: int, space: SpillSpace, arrivals: Iterator[Stretches])
     shard = _Shard.gather(arrivals, length, space)
     repeated = shard.repeated(length, space)
     for rows in (shard.copies[part] for part in slices(len(shard.copies), space.batch)):
-        for part in weighted_slices(rows[:, -1], 4 * space.batch):
+        for part in weighted_slices(rows[:, -1], 32 * space.batch):
             *columns, places, sizes = np.ascontiguousarray(rows[part].T)
             texts = Texts(shard.text, shard.offsets).excerpts(places, places + sizes)
             stretches = Stretches(*columns, Units(texts, False, length))
