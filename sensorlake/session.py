@@ -1,7 +1,9 @@
 """Starting a Spark session, asking it about sizes, and running independent jobs on it at once."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,22 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies.
+
+    On a cluster the package is installed or sent with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_local(spark) and root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +55,7 @@ def is_small(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
 
     The size comes from the input files. It errs on the large side after filters, joins and
-    aggregates, but does not see the growth that ``explode`` causes.
+    aggregates, but does not see the growth that ``explode`` causes. It says nothing about the number of rows.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

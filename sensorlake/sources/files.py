@@ -5,6 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -17,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def address(self) -> str:
+        """The folder's whole path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -36,7 +41,10 @@ class Folder:
             stream.close()
 
     def create_record(self, name: str, content: Any) -> None:
-        """Create a small JSON file, which appears whole or not at all. An existing one is an error."""
+        """Create a small JSON file, which appears whole or not at all. An existing one is an error.
+
+        The check and the rename are two steps, so this does not keep two writers apart on an object store.
+        """
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
@@ -45,3 +53,10 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> dict[str, int | None]:
+    """The number of files under the paths, their bytes, and a hash of their names, sizes and times. None is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), listing.alias("hash")).first().asDict()

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.session import is_small
+from sensorlake.session import is_local, is_small
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
         root = context.getCheckpointDir()
@@ -36,14 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, for several later readers.
-
-    Unless they are known to be small they go to Parquet, where readers skip the columns they
-    don't need and Spark learns their true size.
-    """
-    if is_small(rows):
-        return checkpoint(rows)
+def spool(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to Parquet, where readers skip the columns they don't need and Spark learns their true size."""
     path = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, for several later readers: as a checkpoint if they are known to be small."""
+    return checkpoint(rows) if is_small(rows) else spool(rows)
