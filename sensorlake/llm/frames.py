@@ -1,11 +1,9 @@
 """The DataFrame side that the operators share: batch functions as columns, bounded samples, work tables."""
 
 import math
-import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -15,23 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlake.llm.text import portions
+from sensorlake.session import share_package
 from sensorlake.sources.scratch import new_folder
 
 # Stands in for a null id, which counts as later than any other.
 LATEST_ID = 2**63 - 1
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package from where it lies.
-
-    On a cluster the package is installed or sent with ``--py-files``.
-    """
-    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.partition("[")[0] == "local" and root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
-
-
 def append_computed(
     rows: DataFrame,
     column: Column | str,

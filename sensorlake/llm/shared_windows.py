@@ -39,9 +39,10 @@ from sensorlake.llm.arrays import (
     stable_order,
     window_hashes,
 )
-from sensorlake.llm.frames import LATEST_ID, group_count, other_columns, share_package
+from sensorlake.llm.frames import LATEST_ID, group_count, other_columns
 from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, structs, unpack
 from sensorlake.llm.text import Pieces, Texts
+from sensorlake.session import share_package
 
 _BYTE_HASHES = scramble(np.arange(256))
 # A document hands its signatures to another shard after so many bytes, so long ones are spread too.

@@ -8,7 +8,6 @@ but those of the smallest ``doc_id`` are repeats.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from sensorlake.llm.parcels import structs
 from sensorlake.llm.shared_windows import BlockedCorpus, Stretches, Units, unfold
 from sensorlake.llm.spill import SpillSpace, Spool
 from sensorlake.llm.text import Texts, factorize
+from sensorlake.sources.files import Folder
 from sensorlake.sources.scratch import shared_folder
 
 
@@ -53,10 +53,8 @@ def remove_repeated_bytes(
 
 
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark))
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    address = urlparse(files.makeQualified(path).toUri().toString())
-    return unquote(address.path) if address.scheme == "file" else None
+    scheme, _, path = Folder(spark, shared_folder(spark)).address().partition(":")
+    return path if scheme == "file" else None
 
 
 @dataclass(frozen=True)
