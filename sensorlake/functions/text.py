@@ -14,9 +14,9 @@ def folded(name: Column) -> Column:
     return F.translate(canonical(name), "ÁÉÍÓÚÜÑ", "AEIOUUN")
 
 
-def matches_pattern(text: Column, pattern: str) -> Column:
+def matches_pattern(text: Column, pattern: Column | str) -> Column:
     """LIKE without an escape character: only ``%`` and ``_`` are special."""
-    return text.like(pattern.replace("\\", "\\\\"))
+    return F.like(text, F.replace(F.lit(pattern), F.lit("\\"), F.lit("\\\\")))
 
 
 def unambiguous_text(*values: Column) -> Column:

@@ -1,56 +1,55 @@
 """Hand-written repairs of station names and positions in a raw export."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from sensorlake.functions.evaluation import once
 from sensorlake.functions.text import matches_pattern
+from sensorlake.operators.skew import lookup
+from sensorlake.schemas import CORRECTIONS
+from sensorlake.sources.scratch import materialize
 
-# Rules become part of the query plan, which suits a hand-written list but not a generated one.
-MAX_RULES = 1_000
+_REPAIRED = {"nombreestacion": "nombre", "latitud": "latitud", "longitud": "longitud"}
 
 
-def apply_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(raw: DataFrame, corrections: DataFrame, rules_per_pass: int = 1_000) -> DataFrame:
     """Apply the rules by ascending ``orden``, and count those that fired in ``reglas_aplicadas``.
 
     A rule fires when the upper-cased station name matches its ``patron``. It sets the name and the
-    coordinates, and later rules see the new name. So the first rule that fires decides everything
-    after it: each rule's outcome is worked out once, and a row only looks for its first match.
+    coordinates, and later rules see the new name. So the outcome depends on the name alone: it is worked
+    out once for each distinct name, in passes of ``rules_per_pass`` rules, and then joined to the rows.
     """
-    rules = corrections.orderBy("orden").take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} correction rules; apply them in several runs.")
-    if not rules:
-        return raw.withColumn("reglas_aplicadas", F.lit(0))
-
-    outcome = F.get(F.array(*_outcomes(corrections, rules)), F.col("_rule"))
-    repaired = {name: F.coalesce(outcome[name], name) for name in ("nombreestacion", "latitud", "longitud")}
+    start = _outcome(F.upper("nombreestacion"), F.lit(None).cast(CORRECTIONS), F.lit(0))
+    names = raw.select("nombreestacion").distinct().withColumn("_outcome", start)
+    for rules in _in_order(corrections, rules_per_pass):
+        names = materialize(names.withColumn("_outcome", F.aggregate(rules, "_outcome", _try_rule)))
+
+    outcome = F.col("_outcome")
+    repaired = {column: F.coalesce(outcome["rule"][field], column) for column, field in _REPAIRED.items()}
     return (
-        raw.withColumn("_name", F.upper("nombreestacion"))
-        .select("*", once(_rule=_first_match(rules, lambda rule: matches_pattern(F.col("_name"), rule.patron))))
-        .withColumns({**repaired, "reglas_aplicadas": F.coalesce(outcome["fired"], F.lit(0))})
-        .drop("_name", "_rule")
+        lookup(raw, names.where(outcome["fired"] > 0), ["nombreestacion"], "left")
+        .withColumns(repaired)
+        .select(*raw.columns, F.coalesce(outcome["fired"], F.lit(0)).alias("reglas_aplicadas"))
     )
 
 
-def _first_match(rules: list[Row], fires: Callable[[Row], Column]) -> Column:
-    return F.coalesce(*(F.when(fires(rule), index) for index, rule in enumerate(rules)))
+def _in_order(corrections: DataFrame, count: int) -> Iterator[Column]:
+    """The rules as literal arrays of ``count`` each. Only one such page is fetched at a time."""
+    rest = corrections.select(*CORRECTIONS.names).orderBy("orden")
+    while page := rest.take(count):
+        yield F.from_json(F.lit(json.dumps([rule.asDict() for rule in page])), ArrayType(CORRECTIONS))
+        if len(page) < count:
+            return
+        rest = rest.where(F.col("orden") > page[-1].orden)
 
 
-def _outcomes(corrections: DataFrame, rules: list[Row]) -> list[Column]:
-    """For each rule, what a row ends up with if that rule is the first to fire."""
+def _outcome(name: Column, last_rule: Column, fired: Column) -> Column:
+    return F.struct(name.alias("name"), last_rule.alias("rule"), fired.alias("fired"))
 
-    def fires_next(rule: Row) -> Column:
-        return (F.col("orden") < rule.orden) & matches_pattern(F.upper("nombre"), rule.patron)
 
-    successors = dict(corrections.select("orden", _first_match(rules, fires_next)).collect())
-    outcomes = []
-    for first in rules:
-        last, fired = first, 1
-        while successors[last.orden] is not None:
-            last, fired = rules[successors[last.orden]], fired + 1
-        values = {"nombreestacion": last.nombre, "latitud": last.latitud, "longitud": last.longitud, "fired": fired}
-        outcomes.append(F.struct(*(F.lit(value).alias(name) for name, value in values.items())))
-    return outcomes
+def _try_rule(outcome: Column, rule: Column) -> Column:
+    fires = matches_pattern(outcome["name"], rule["patron"])
+    return F.when(fires, _outcome(F.upper(rule["nombre"]), rule, outcome["fired"] + 1)).otherwise(outcome)
