@@ -50,8 +50,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
         F.avg(F.col("observado") - F.col("anterior")).alias("cambio_de_la_red"),
         F.avg(F.col("observado") - F.col("anterior") - F.col("hacia_media_7_dias")).alias("desvio_de_la_red"),
     )
-    # One row per calendar day, however large the network.
-    return days.join(F.broadcast(network), "dia", "left").fillna(0.0, list(FEATURES))
+    return days.join(network, "dia", "left").fillna(0.0, list(FEATURES))
 
 
 def train_forecaster(examples: DataFrame, before: date) -> LinearModel:

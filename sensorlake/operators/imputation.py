@@ -75,8 +75,7 @@ def _with_baseline(calendar: DataFrame) -> DataFrame:
             .groupBy("dia")
             .agg(_shrunk_mean(F.sum(known - F.col("level")), F.count(known)).alias("weather"))
         )
-        # One row per calendar day, however large the network.
-        days = calendar.join(F.broadcast(weather), "dia")
+        days = calendar.join(weather, "dia")
         days = days.withColumn("level", F.avg(known - F.col("weather")).over(station))
     baseline = F.col("level") + F.col("weather")
     return days.withColumns(

@@ -1,16 +1,18 @@
-"""Linear models that are trained by MLlib, stored as a small table and applied as a column expression."""
+"""Linear models that are trained by one aggregation, stored as a small table and applied as a column expression."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.numbers import MARGIN
+
 _INTERCEPT = "constante"
-_MIN_ROWS_PER_WEIGHT = 10
-_RIDGE_PENALTY = 1e-3
+# Each weight is drawn to zero as if by so many rows per weight, and by this share of the real rows.
+_PRIOR_ROWS_PER_WEIGHT = 4
+_RIDGE_SHARE = 1e-3
 
 # The last bits of a sum depend on row order. Rounding them away makes reruns agree.
 _WEIGHT_PLACES = 8
@@ -43,15 +45,17 @@ class LinearModel:
 
 
 def fit_correction(rows: DataFrame, features: Sequence[str], error: Column) -> LinearModel:
-    """Learn a baseline's ``error`` from non-null features. With too few rows, correct nothing."""
-    needed = _MIN_ROWS_PER_WEIGHT * (len(features) + 1)
-    if len(rows.select(*features).take(needed)) < needed:
-        return LinearModel(0.0, dict.fromkeys(features, 0.0))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(rows.select(*features, error.alias("label")))
-    fitted = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples)
-    weights = [round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients]
-    return LinearModel(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(features, weights)))
+    """Learn a baseline's ``error`` from non-null features, by ridge regression on the sums of their products.
+
+    The fewer the rows, the more the penalty weighs, so a thinly trained model stays close to the baseline.
+    """
+    terms = [F.lit(1.0), *map(F.col, features)]
+    products = (F.coalesce(F.sum(left * right), F.lit(0.0)) for left in terms for right in (*terms, error))
+    sums = np.array(rows.agg(F.array(*products)).first()[0]).reshape(len(terms), -1)
+    gram, moments, count = sums[:, :-1], sums[:, -1], max(sums[0, 0], 1)
+    penalty = np.diag(gram) * (_RIDGE_SHARE + _PRIOR_ROWS_PER_WEIGHT * len(terms) / count) + MARGIN * count
+    intercept, *weights = np.linalg.solve(gram + np.diag(penalty), moments).round(_WEIGHT_PLACES).tolist()
+    return LinearModel(intercept, dict(zip(features, weights)))
 
 
 def error_report(rows: DataFrame, truth: str, guesses: Sequence[str]) -> DataFrame:
