@@ -7,6 +7,7 @@ from sensorlake.functions.numbers import MARGIN
 from sensorlake.operators.grouping import first_per_group
 from sensorlake.operators.neighbours import nearest_stations
 from sensorlake.operators.readings import station_days
+from sensorlake.operators.skew import lookup
 from sensorlake.operators.spatial import daily_anomalies, neighbour_days
 from sensorlake.schemas import Model
 from sensorlake.session import concurrently
@@ -16,16 +17,20 @@ from sensorlake.sources.scratch import materialize
 _MIN_WITNESSES = 2
 # A neighbour measures the level of a stretch only if it reported on this many of its days.
 _MIN_COMMON_DAYS = 8
+# The days at either end of a stretch, which show a step on their own.
+_EDGE_DAYS = 15
 
 _PAIR = ("estacion_id", "vecina_id")
 
 
-def best_splits(residuals: DataFrame, min_days: int = 40, min_stretch: int = 15) -> DataFrame:
+def best_splits(
+    residuals: DataFrame, min_days: int = 40, min_stretch: int = 15, taken: Column | bool = False
+) -> DataFrame:
     """Split each station's daily ``residuo`` into the two stretches that leave the least squared error.
 
     Returns the later stretch's first day ``desde``, both lengths, the difference ``salto`` of their
     means and its t statistic ``puntuacion``. Of equally good splits the earliest wins. Running sums
-    give the error of every split in one pass.
+    give the error of every split in one pass. No stretch starts on a day for which ``taken`` holds.
     """
     station = Window.partitionBy("estacion_id")
     earlier = station.orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,6 +42,7 @@ def best_splits(residuals: DataFrame, min_days: int = 40, min_stretch: int = 15)
         residuals.select(
             "estacion_id",
             F.col("dia").alias("desde"),
+            F.lit(taken).alias("taken"),
             F.count("*").over(earlier).alias("dias_antes"),
             F.sum("residuo").over(earlier).alias("earlier"),
             F.count("*").over(station).alias("days"),
@@ -44,7 +50,7 @@ def best_splits(residuals: DataFrame, min_days: int = 40, min_stretch: int = 15)
             F.var_pop("residuo").over(station).alias("variance"),
         )
         .withColumn("dias_despues", days - before)
-        .where((days >= min_days) & (F.least(before, after) >= min_stretch))
+        .where((days >= min_days) & (F.least(before, after) >= min_stretch) & ~F.col("taken"))
         .withColumns({"salto": jump, "gain": jump * jump * before * after / days})
         .withColumn("best", F.max(gain).over(station))
         .where(gain >= F.col("best") - MARGIN)
@@ -58,20 +64,18 @@ def detect_level_shifts(readings: DataFrame) -> DataFrame:
     """Each station's most likely jump against the mean anomaly of the whole network."""
     days = materialize(daily_anomalies(readings))
     network = days.groupBy("dia").agg(F.avg("anomalia").alias("network"))
-    # One row per calendar day, however large the network.
-    compared = days.join(F.broadcast(network), "dia")
+    compared = lookup(days, network, ["dia"], derived_from=days)
     return best_splits(compared.withColumn("residuo", F.col("anomalia") - F.col("network"))).drop("puntuacion")
 
 
-def homogenize_series(
-    model: Model, neighbours: int = 6, min_jump: float = 0.8, min_score: float = 6.0, max_passes: int = 8
-) -> DataFrame:
+def homogenize_series(model: Model, neighbours: int = 6, min_jump: float = 0.8, min_score: float = 6.0) -> DataFrame:
     """Each station's daily mean as ``observado``, the ``ajuste`` that removes its jumps, and their sum.
 
     The difference between nearby stations has no weather in it, so a step in it is artificial. Each
     pass cuts every station's series at its clearest step and moves the earlier stretches to the level
     of the last, so recent days stay as measured. The next pass compares the corrected series, which
-    uncovers steps that a larger one had hidden. ``saltos`` counts the jumps found after a day.
+    uncovers steps that a larger one had hidden. Passes go on until no step is confirmed, which must happen
+    because no day is cut twice. ``saltos`` counts the jumps found after a day.
     """
     means = station_days(model["observaciones"]).select("estacion_id", "dia", F.col("promedio").alias("observado"))
     days, pairs = concurrently(
@@ -82,7 +86,7 @@ def homogenize_series(
     adjusted = F.col("observado") + F.col("ajuste")
     later_steps = F.filter("steps", lambda step: step["stretch"] > F.col("dia"))
     correction = F.aggregate(later_steps, F.col("ajuste"), lambda total, step: total + step["size"])
-    for _ in range(max_passes):
+    while True:
         differences = materialize(_pair_differences(days.withColumn("value", adjusted), pairs))
         steps = materialize(_confirmed_steps(differences, min_jump, min_score))
         if steps.isEmpty():
@@ -106,28 +110,65 @@ def _pair_differences(days: DataFrame, pairs: DataFrame) -> DataFrame:
     return common_days.select(*_PAIR, "dia", "stretch", (difference - usual).alias("residuo"))
 
 
+def _suspects(composite: DataFrame) -> DataFrame:
+    """Each station's best split on a day that is no cut yet, moved to the sharpest edge nearby.
+
+    Other jumps in the series can pull the best split a few days away from the jump that causes it.
+    """
+    taken, in_order = F.col("dia").eqNullSafe(F.col("stretch")), Window.partitionBy("estacion_id").orderBy("dia")
+    before, after = in_order.rowsBetween(-_EDGE_DAYS, -1), in_order.rowsBetween(0, _EDGE_DAYS - 1)
+    whole = F.count("*").over(before) + F.count("*").over(after) == 2 * _EDGE_DAYS
+    edges = composite.withColumn("edge", F.when(whole, F.avg("residuo").over(after) - F.avg("residuo").over(before)))
+    nearby = edges.join(best_splits(composite, taken=taken), "estacion_id")
+    nearby = nearby.where(~taken & (F.abs(F.datediff("dia", "desde")) < _EDGE_DAYS))
+    sharpest = first_per_group(nearby, ["estacion_id"], (F.col("edge") * F.signum("salto")).desc(), "dia")
+    return sharpest.select("estacion_id", F.col("dia").alias("desde"), "salto", "puntuacion")
+
+
 def _confirmed_steps(differences: DataFrame, min_jump: float, min_score: float) -> DataFrame:
     """The stations with a new step, at ``desde``, that most of the neighbours spanning it can see.
 
     The mean over the neighbours says where the step is, and the median of what each has ``seen``
-    how large. All of a station's ``steps`` are measured anew, since the new one had distorted the
-    earlier measurements.
+    how large. A step counts if it stands out over the whole series, or else over the days around it, where
+    other jumps cannot blur it. All of a station's ``steps`` are measured anew, since the new one had
+    distorted the earlier measurements.
     """
-    composite = differences.groupBy("estacion_id", "dia").agg(F.avg("residuo").alias("residuo"))
-    suspects = best_splits(composite).where(F.col("puntuacion") >= min_score)
+    composite = differences.groupBy("estacion_id", "dia", "stretch").agg(F.avg("residuo").alias("residuo"))
+    suspects = _suspects(composite)
 
-    witnesses = F.count_if(F.col("seen") * F.signum("salto") >= min_jump / 2)
-    agreed = (witnesses >= _MIN_WITNESSES) & (2 * witnesses > F.count("*"))
-    confirmed = (F.col("stretch") == F.col("desde")) & F.col("agreed") & (F.abs("size") >= min_jump)
-    return (
+    in_stretch = Window.partitionBy(*_PAIR, "stretch").orderBy("dia")
+    edges = {"head": F.lag("dia", _EDGE_DAYS).over(in_stretch), "tail": F.lead("dia", _EDGE_DAYS).over(in_stretch)}
+    stretches = (
         differences.join(suspects, "estacion_id")
-        .groupBy(*_PAIR, "desde", "salto", _stretch_after_cut().alias("stretch"))
-        .agg(F.avg("residuo").alias("level"), F.count("*").alias("common_days"))
+        .withColumn("stretch", _stretch_after_cut())
+        .withColumns({edge: F.when(beyond.isNull(), F.col("residuo")) for edge, beyond in edges.items()})
+        .groupBy(*_PAIR, "desde", "salto", "puntuacion", "stretch")
+        .agg(
+            F.avg("residuo").alias("level"),
+            F.count("*").alias("common_days"),
+            *(F.avg(edge).alias(edge) for edge in edges),
+            *((F.var_samp(edge) / F.count(edge)).alias(f"{edge}_noise") for edge in edges),
+        )
         .where(F.col("common_days") >= _MIN_COMMON_DAYS)
-        .withColumn("seen", F.col("level") - F.lag("level").over(Window.partitionBy(*_PAIR).orderBy("stretch")))
+    )
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(Window.partitionBy(*_PAIR).orderBy("stretch"))
+
+    def stands_out(seen: str, score: Column) -> Column:
+        witnesses = F.count_if(F.col(seen) * F.signum("salto") >= min_jump / 2)
+        agreed = (witnesses >= _MIN_WITNESSES) & (2 * witnesses > F.count("*"))
+        return agreed & (F.abs(F.median(seen)) >= min_jump) & (F.median(score) >= min_score)
+
+    clear = stands_out("seen", F.col("puntuacion")) | stands_out("seen_nearby", F.abs("seen_nearby") / F.col("noise"))
+    confirmed = (F.col("stretch") == F.col("desde")) & F.col("clear")
+    return (
+        stretches.withColumn("seen", F.col("level") - before("level"))
+        .withColumn("seen_nearby", F.col("head") - before("tail"))
+        .withColumn("noise", F.sqrt(F.col("head_noise") + before("tail_noise") + MARGIN))
         .where(F.col("seen").isNotNull())
         .groupBy("estacion_id", "desde", "stretch")
-        .agg(F.median("seen").alias("size"), agreed.alias("agreed"))
+        .agg(F.median("seen").alias("size"), clear.alias("clear"))
         .groupBy("estacion_id", "desde")
         .agg(F.collect_list(F.struct("stretch", "size")).alias("steps"), F.some(confirmed).alias("confirmed"))
         .where("confirmed")
