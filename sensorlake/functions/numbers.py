@@ -35,12 +35,6 @@ def round_half_even(number: Column, places: int) -> Column:
     return F.bround(F.bround(number, _MARGIN_PLACES), places)
 
 
-def median_of_sorted(numbers: Column) -> Column:
-    """The middle of a sorted array; the mean of the middle two if its length is even."""
-    size = F.size(numbers)
-    return (numbers[F.shiftright(size - 1, 1)] + numbers[F.shiftright(size, 1)]) / 2
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, rounded towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

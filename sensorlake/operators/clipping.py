@@ -4,6 +4,8 @@ A pass removes only values at the ends of the range. So the whole state of a gro
 of what it has left: the passes so far, the count, mean, deviation and extremes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ from sensorlake.sources.scratch import materialize
 def clip_outliers(readings: DataFrame, test: OutlierTest) -> DataFrame:
     """Per station and month, how many readings clipping removed and a description of the rest.
 
-    An ordinary group runs all its passes within one task, after a single shuffle. Crowded groups
-    stay spread over the cluster and take one aggregation per pass.
+    Readings are first counted per value, of which a station-month has a few hundred. An ordinary group
+    then runs all its passes within one task. Groups that are crowded even in distinct values stay spread
+    over the cluster and take one aggregation per pass.
     """
     values = with_month_number(of_year(readings, test.year)).select(*STATION_MONTH, "valor")
-    crowded = crowded_groups(values, STATION_MONTH)
+    counted = materialize(values.groupBy(*values.columns).count())
+    crowded = crowded_groups(counted, STATION_MONTH)
     if crowded is None:
-        clipped = _clip_in_tasks(values, test.z_limit)
+        clipped = _clip_in_tasks(counted, test.z_limit)
     else:
-        ordinary = _clip_in_tasks(lookup(values, crowded, STATION_MONTH, "left_anti"), test.z_limit)
+        ordinary = _clip_in_tasks(lookup(counted, crowded, STATION_MONTH, "left_anti"), test.z_limit)
         large = _clip_across_tasks(lookup(values, crowded, STATION_MONTH, "left_semi"), test.z_limit)
         clipped = ordinary.unionByName(large)
     return clipped.select(
@@ -60,30 +64,34 @@ def _unsettled(state: Column, z_limit: float) -> Column:
 
 
 def _describe(values: Column, passes: Column) -> Column:
-    """The state of a group whose remaining values are an array."""
-    count = F.size(values).cast("long")
+    """The state of a group whose remaining values are a sorted array of ``valor`` and ``count``."""
+
+    def total(term: Callable[[Column], Column | int]) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, entry: so_far + entry["count"] * term(entry["valor"]))
 
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-        deviation = F.sqrt(F.try_divide(squares, count - 1))
-        return _state(passes, count, mean, deviation, F.array_min(values), F.array_max(values))
+    def around(count: Column, mean: Column) -> Column:
+        deviation = F.sqrt(F.try_divide(total(lambda value: (value - mean) * (value - mean)), count - 1))
+        lowest, highest = (F.try_element_at(values, F.lit(end))["valor"] for end in (1, -1))
+        return _state(passes, count.cast("long"), mean, deviation, lowest, highest)
 
-    summed = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-    return let(F.try_divide(summed, count), around)
+    summed = total(lambda value: value)
+    return let(total(lambda _: 1), lambda count: let(F.try_divide(summed, count), lambda mean: around(count, mean)))
 
 
-def _clip_in_tasks(rows: DataFrame, z_limit: float) -> DataFrame:
+def _clip_in_tasks(counted: DataFrame, z_limit: float) -> DataFrame:
     values = F.col("values")
 
     def next_pass(state: Column, _: Column) -> Column:
-        survivors = F.filter(values, lambda value: _survives(value, state, z_limit))
+        survivors = F.filter(values, lambda entry: _survives(entry["valor"], state, z_limit))
         clipped = let(survivors, lambda left: _describe(left, state["passes"] + 1))
         return F.when(_unsettled(state, z_limit), clipped).otherwise(state)
 
     # A pass that changes anything removes a value, so one step per value is always enough.
     settled = F.aggregate(values, _describe(values, F.lit(0)), next_pass)
-    groups = rows.groupBy(*STATION_MONTH).agg(F.collect_list("valor").alias("values"))
-    return groups.select(*STATION_MONTH, once(lecturas=F.size(values).cast("long"), state=settled))
+    groups = counted.groupBy(*STATION_MONTH).agg(
+        F.sum("count").alias("lecturas"), F.sort_array(F.collect_list(F.struct("valor", "count"))).alias("values")
+    )
+    return groups.select(*STATION_MONTH, "lecturas", once(state=settled))
 
 
 def _clip_across_tasks(rows: DataFrame, z_limit: float) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numbers import exceeds, quotient
-from sensorlake.functions.times import interval, to_seconds
-from sensorlake.operators.ordered import reading_runs, with_adjacent
+from sensorlake.functions.numbers import exceeds
+from sensorlake.functions.times import interval
+from sensorlake.operators.ordered import Running, reading_runs, with_adjacent, with_running
 from sensorlake.operators.readings import SERIES, finite, plausible
 from sensorlake.operators.skew import lookup
-
-# Sensors are paired within stretches of this many tolerances, so few instants lie near a border.
-_TOLERANCES_PER_STRETCH = 72
+from sensorlake.sources.scratch import materialize
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
@@ -78,39 +76,30 @@ def sensor_agreement(readings: DataFrame, tolerance: timedelta = timedelta(minut
 
     Every instant of ``sensor_a`` is paired with the nearest one of ``sensor_b`` within the
     tolerance, the earlier on a tie. This as-of join sorts both sensors' instants into one sequence
-    and looks to either side, so it never forms pairs of readings. It does so per stretch of a few
-    hours; instants near a border are lent to the next stretch as possible partners.
+    and looks to either side, so it never forms pairs of readings. A hot station's sequence is sliced.
     """
     time, reach = F.col("fecha"), interval(tolerance)
-    width = max(int(tolerance.total_seconds()), 1) * _TOLERANCES_PER_STRETCH
-
-    def stretch(moment: Column) -> Column:
-        return quotient(to_seconds(moment), width)
-
     # A station's sensors come from the short list of sensor types, so this set is tiny.
     equipment = readings.select(*SERIES).distinct().groupBy("estacion_id")
     several = equipment.agg(F.sort_array(F.collect_list("sensor_id")).alias("sensors")).where(F.size("sensors") > 1)
-    merged = (
+    instants = materialize(
         lookup(plausible(readings), several, ["estacion_id"], derived_from=readings)
         .groupBy(*SERIES, "sensors", "fecha")
         .agg(F.avg("valor").alias("valor"))
-        .withColumn("stretch", F.explode(F.sequence(stretch(time - reach), stretch(time + reach))))
-        .withColumn("other", F.explode(F.array_remove("sensors", F.col("sensor_id"))))
+    )
+    merged = (
+        instants.withColumn("other", F.explode(F.array_remove("sensors", F.col("sensor_id"))))
         .withColumns({"sensor_a": F.least("sensor_id", "other"), "sensor_b": F.greatest("sensor_id", "other")})
-        .withColumn("partner", F.when(F.col("sensor_id") == F.col("sensor_b"), F.struct(time, "valor")))
+        .drop("sensors", "other")
     )
-    sequence = Window.partitionBy("estacion_id", "stretch", "sensor_a", "sensor_b").orderBy(time, "sensor_id")
-    earlier, later = F.col("earlier"), F.col("later")
+    partner = F.when(F.col("sensor_id") == F.col("sensor_b"), F.struct(time, "valor"))
+    sides = {"earlier": Running("max", partner), "later": Running("min", partner, backwards=True)}
+    earlier, later = map(F.col, sides)
     later_is_nearer = earlier.isNull() | (later["fecha"] - time < time - earlier["fecha"])
     difference = F.col("valor") - F.col("nearest.valor")
     return (
-        merged.withColumns(
-            {
-                "earlier": F.expr("lag(partner) IGNORE NULLS").over(sequence),
-                "later": F.expr("lead(partner) IGNORE NULLS").over(sequence),
-            }
-        )
-        .where(F.col("partner").isNull() & (F.col("stretch") == stretch(time)))
+        with_running(merged, ["estacion_id", "sensor_a", "sensor_b"], ["fecha"], **sides)
+        .where(partner.isNull())
         .withColumn("nearest", F.when(later_is_nearer, later).otherwise(earlier))
         .where(F.abs(F.col("nearest.fecha") - time) <= reach)
         .groupBy("estacion_id", "sensor_a", "sensor_b")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, on_globe, point
 from sensorlake.operators.grouping import top_per_group
-from sensorlake.operators.skew import never_broadcast, pair_join, salted_join
-from sensorlake.session import shuffle_partitions
+from sensorlake.operators.skew import never_broadcast, salted_join
 from sensorlake.sources.scratch import materialize
 
 # Distances that agree to a millimetre are ties.
@@ -22,6 +21,7 @@ _TIE_KM = 10.0**-_TIE_PLACES
 _CURVE_BITS = 31
 
 _CUBE = ("width", "x", "y", "z")
+TILE = ("x", "y", "z", "block", "part")
 
 
 def positions(stations: DataFrame) -> DataFrame:
@@ -55,13 +55,35 @@ def _in_reach(candidates: DataFrame) -> DataFrame:
     return candidates.where(close).select("estacion_id", "vecina_id", distance_km(here, there).alias("distancia_km"))
 
 
-def stations_within(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Every ``estacion_id`` with each other ``vecina_id`` at most that far away, and their ``distancia_km``."""
+def neighbourhood_tiles(places: DataFrame, radius_km: float, seekers: int, partners: int | None = None) -> DataFrame:
+    """Copy rows of `positions` into `TILE` groups in which all stations within the radius can be compared.
+
+    Each station ``seeks`` in one block of about ``seekers`` stations of its cube, and is a partner in every
+    block that it could be near to. With ``partners``, a block's partners are cut into parts of about that many.
+    A seeker and a partner meet in one tile at most.
+    """
     reach = radius_km + _TIE_KM
-    places = positions(stations).withColumns({"reach": F.lit(reach), "width": F.lit(2 * reach)})
-    seekers = places.repartition(shuffle_partitions(stations.sparkSession), "estacion_id")
-    candidates = pair_join(_cubes_to_search(seekers), _own_cube(places), _CUBE)
-    return _in_reach(candidates).where(F.col("distancia_km") <= radius_km)
+    in_cubes = _cubes_to_search(places.withColumns({"reach": F.lit(reach), "width": F.lit(2 * reach)}))
+    own_cube = F.array(*(F.floor(F.col("point")[axis] / F.col("width")) for axis in "xyz"))
+    in_cubes = in_cubes.withColumn("at_home", F.array(*"xyz") == own_cube).drop("reach", "width")
+    grids = in_cubes.select(*"xyz", "estacion_id", "at_home").distinct().groupBy(*"xyz")
+    grids = grids.agg(
+        F.ceil(F.count_if("at_home") / seekers).alias("blocks"),
+        (F.ceil(F.count("*") / partners) if partners else F.lit(1)).alias("parts"),
+    )
+
+    def own_or_all(count: str, own: Column) -> Column:
+        drawn = F.array(F.pmod(F.xxhash64("estacion_id"), count))
+        return F.explode(F.when(own, drawn).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return (
+        never_broadcast(in_cubes)
+        .join(grids.where(F.col("blocks") > 0), list("xyz"))
+        .withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "at_home"))))
+        .withColumn("block", own_or_all("blocks", F.col("seeks")))
+        .withColumn("part", own_or_all("parts", ~F.col("seeks")))
+        .select(*TILE, "seeks", *places.columns)
+    )
 
 
 def nearest_stations(stations: DataFrame, count: int = 3) -> DataFrame:

@@ -7,8 +7,10 @@ tasks; every row takes part in the result either way.
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 from sensorlake.session import is_small, shuffle_partitions
 from sensorlake.sources.scratch import materialize
@@ -19,10 +21,10 @@ _DEFAULT_CROWD_LIMIT = 500_000
 
 # A key at the limit appears this often in the sample, so its size is known to about 7%.
 _SAMPLED_AT_LIMIT = 200
-# The most keys that get special treatment. Any other holds under 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
+# Salts reach tasks by hash. Several for each task's worth of rows even out the luck of that.
+_SALTS_PER_TASK = 4
 
-_SALT = "_salt"
+_KEY, _SALT, _SALTS = "_key", "_salt", "_salts"
 
 
 def crowd_limit(spark: SparkSession) -> int:
@@ -36,32 +38,43 @@ def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
     return rows.sample(share, seed=0), limit * share
 
 
-def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int, share_of_rows: float = 0.0) -> Column | None:
-    """A test for the keys with more rows than both bounds. It works on any table with those columns."""
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    sample, sampled_limit = _sample(rows.select(*keys), limit)
-    counts = sample.select(key_hash.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    hot = [key for key, count in largest.items() if count > max(sampled_limit, share_of_rows * total)]
-    return key_hash.isin(hot) if hot else None
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on any table with those columns."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """For the hash of each hot key, how many tasks' worth of rows it holds.
+
+    A key is hot if it exceeds both the crowd limit and an average task's load. So there are always fewer
+    hot keys than tasks, and all of them are found.
+    """
+    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    sample, limit = _sample(rows.select(*keys), crowd_limit(spark))
+    counts = sample.groupBy(_key_hash(rows, keys).alias(_KEY)).count()
+    largest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), _KEY).take(tasks)
+    average = sample.count() / tasks if largest else 0
+    return {key: load / average for key, load in largest if load > average}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that exceed both the crowd limit and an average task's load, if there are any."""
-    if is_small(rows):
-        return None
-    spark = rows.sparkSession
-    return _keys_above(rows, keys, crowd_limit(spark), 1 / shuffle_partitions(spark))
+    hot = _tasks_needed(rows, keys)
+    return _key_hash(rows, keys).isin(*hot) if hot else None
+
+
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hash of each hot key, if there are any, with a number of salts in proportion to its work."""
+    hot = _tasks_needed(rows, keys)
+    salts = [math.ceil(_SALTS_PER_TASK * tasks) for tasks in hot.values()]
+    return rows.sparkSession.createDataFrame(pa.table({_KEY: list(hot), _SALTS: salts})) if hot else None
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of all groups above the crowd limit, which must not be held in memory, if there are any."""
-    if is_small(rows):
-        return None
     sample, limit = _sample(rows.select(*keys), crowd_limit(rows.sparkSession))
-    crowded = materialize(sample.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    return None if crowded.isEmpty() else crowded
+    crowded = sample.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    return None if crowded.isEmpty() else materialize(crowded)
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -98,30 +111,22 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all tasks."""
-    return _join_with_salt(rows, other, on, how, hot_keys(rows, on))
+    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-
-def pair_join(seekers: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join with many rows per key on both sides, of which ``seekers`` is well spread over tasks.
-
-    A key's work grows with the square of its rows here, so far smaller keys count as hot.
+    Only the partners of hot keys are copied, once for each salt. A row's salt follows from its numbers and
+    times, which split a key within an input partition, and from that partition, which splits identical
+    rows. Both stay the same when a task is retried.
     """
-    if is_small(partners):
-        return seekers.join(F.broadcast(partners), list(on))
-    is_hot = _keys_above(partners, on, math.isqrt(crowd_limit(partners.sparkSession)))
-    return _join_with_salt(never_broadcast(seekers), partners, on, "inner", is_hot)
-
+    salts = salt_counts(rows, on)
+    if salts is None:
+        return rows.join(other, list(on), how)
 
-def _join_with_salt(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
-    """Only the partners of hot keys are copied to every task.
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(salts), _key_hash(rows, on) == F.col(_KEY), "left").fillna(1, _SALTS).drop(_KEY)
 
-    A row's salt is its input partition, which stays the same when a task is retried and tells even
-    identical rows apart.
-    """
-    if is_hot is None:
-        return rows.join(other, list(on), how)
-    tasks = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return salted.join(copied, [*on, _SALT], how).drop(_SALT)
+    kinds = NumericType | DateType | TimestampNTZType
+    telling = [field.name for field in rows.schema if isinstance(field.dataType, kinds) and field.name not in on]
+    draw = F.hash(*telling).cast("long") if telling else 0
+    salted = with_salts(rows).withColumn(_SALT, F.pmod(draw + F.spark_partition_id(), _SALTS))
+    copied = with_salts(other).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    return salted.drop(_SALTS).join(copied.drop(_SALTS), [*on, _SALT], how).drop(_SALT)

@@ -1,11 +1,15 @@
 """Comparing stations with their neighbours, and mapping their temperatures."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numbers import MARGIN, exceeds, median_of_sorted
-from sensorlake.operators.neighbours import grid_points_within, stations_within
+from sensorlake.functions.numbers import MARGIN, exceeds
+from sensorlake.operators.neighbours import grid_points_within, neighbourhood_tiles, positions
 from sensorlake.operators.readings import station_days, station_months
+from sensorlake.operators.series_tiles import SeriesTile, compare_in_tiles
 from sensorlake.operators.skew import never_broadcast
 from sensorlake.schemas import Model
 from sensorlake.session import shuffle_partitions
@@ -34,41 +38,74 @@ def neighbour_days(pairs: DataFrame, days: DataFrame, value: str) -> DataFrame:
 
 
 def neighbour_check(
-    model: Model, radius_km: float = NEARBY_KM, min_neighbours: int = 3, limit: float = 3.0
+    model: Model, radius_km: float = NEARBY_KM, min_neighbours: int = 3, limit: float = 3.0, block: int = 256
 ) -> DataFrame:
-    """Each station-day's anomaly against the median of its neighbours'; ``sospechoso`` beyond the limit."""
-    days = materialize(daily_anomalies(model["observaciones"]).drop("promedio"))
-    around = (
-        neighbour_days(stations_within(model["estaciones"], radius_km), days, "anomalia")
-        .groupBy("estacion_id", "dia")
-        .agg(F.count("*").alias("vecinas"), F.sort_array(F.collect_list("vecina")).alias("anomalies"))
-        .where(F.col("vecinas") >= min_neighbours)
-        .select("estacion_id", "dia", "vecinas", median_of_sorted(F.col("anomalies")).alias("anomalia_vecinas"))
-    )
+    """Each station-day's anomaly against the median of its neighbours'; ``sospechoso`` beyond the limit.
+
+    A series travels once to each ``block`` of stations that it is near to, a quarter of a year at a time.
+    A task takes the medians of one block over all their neighbours, and no pair becomes a row.
+    """
+
+    def check(tile: SeriesTile) -> Iterator[dict]:
+        for seeker, near, _ in tile.neighbourhoods(radius_km):
+            around = np.sort(tile.values[near].T, axis=1)
+            counts = np.count_nonzero(~np.isnan(around), axis=1)
+            days = np.flatnonzero((counts >= max(min_neighbours, 1)) & ~np.isnan(tile.values[seeker]))
+            yield {
+                "estacion_id": tile.stations[[seeker] * len(days)],
+                "dia": tile.days[days],
+                "anomalia": tile.values[seeker, days],
+                "vecinas": counts[days],
+                "anomalia_vecinas": (around[days, (counts[days] - 1) // 2] + around[days, counts[days] // 2]) / 2,
+            }
+
+    days = daily_anomalies(model["observaciones"])
+    series = _packed_series(model, days, "anomalia", F.trunc("dia", "quarter"))
+    schema = "estacion_id string, dia date, anomalia double, vecinas long, anomalia_vecinas double"
     return (
-        days.join(around, ["estacion_id", "dia"])
+        compare_in_tiles(neighbourhood_tiles(series, radius_km, block), check, schema)
         .withColumn("diferencia", F.col("anomalia") - F.col("anomalia_vecinas"))
         .withColumn("sospechoso", exceeds(F.abs("diferencia"), limit))
     )
 
 
-def neighbour_correlation(model: Model, radius_km: float = NEARBY_KM, min_days: int = 10) -> DataFrame:
-    """For each two nearby stations, the correlation and mean difference of their common daily means."""
-    days = materialize(station_days(model["observaciones"]).select("estacion_id", "dia", "promedio"))
-    pairs = stations_within(model["estaciones"], radius_km).where(F.col("estacion_id") < F.col("vecina_id"))
-    ours, theirs = F.stddev_samp("promedio"), F.stddev_samp("vecina")
-    correlation = F.when(F.least(ours, theirs) >= MARGIN, F.covar_samp("promedio", "vecina") / (ours * theirs))
-    return (
-        neighbour_days(pairs, days, "promedio")
-        .join(days, ["estacion_id", "dia"])
-        .groupBy(F.col("estacion_id").alias("estacion_a"), F.col("vecina_id").alias("estacion_b"), "distancia_km")
-        .agg(
-            F.count("*").alias("dias"),
-            correlation.alias("correlacion"),
-            F.avg(F.col("promedio") - F.col("vecina")).alias("diferencia_media"),
-        )
-        .where(F.col("dias") >= min_days)
-    )
+def neighbour_correlation(model: Model, radius_km: float = NEARBY_KM, min_days: int = 10, block: int = 256) -> DataFrame:
+    """For each two nearby stations, the correlation and mean difference of their common daily means.
+
+    A task holds the series of about ``block`` stations on either side, and yields one row per pair.
+    """
+
+    def correlate(tile: SeriesTile) -> Iterator[dict]:
+        for seeker, near, distances in tile.neighbourhoods(radius_km):
+            common = ~np.isnan(tile.values[seeker] + tile.values[near])
+            pairs = np.flatnonzero((tile.stations[near] > tile.stations[seeker]) & (common.sum(axis=1) >= min_days))
+            yield {
+                "estacion_a": tile.stations[[seeker] * len(pairs)],
+                "estacion_b": tile.stations[near[pairs]],
+                "distancia_km": distances[pairs],
+                **_pearson(tile.values[seeker], tile.values[near[pairs]], common[pairs]),
+            }
+
+    series = _packed_series(model, station_days(model["observaciones"]), "promedio", F.lit(0))
+    schema = "estacion_a string, estacion_b string, distancia_km double, dias long, correlacion double, diferencia_media double"
+    return compare_in_tiles(neighbourhood_tiles(series, radius_km, block, block), correlate, schema)
+
+
+def _packed_series(model: Model, days: DataFrame, value: str, period: Column) -> DataFrame:
+    packed = days.withColumn("period", period).groupBy("estacion_id", "period")
+    packed = packed.agg(F.collect_list(F.struct("dia", F.col(value).alias("value"))).alias("series"))
+    return materialize(packed.join(positions(model["estaciones"]).select("estacion_id", "point"), "estacion_id"))
+
+
+def _pearson(own: np.ndarray, others: np.ndarray, common: np.ndarray) -> dict[str, np.ndarray]:
+    """One series against each of some others, over their ``common`` days. NaN where either is constant."""
+    days = common.sum(axis=1)
+    means = [np.where(common, side, 0).sum(axis=1) / days for side in (own, others)]
+    ours, theirs = (np.where(common, side - mean[:, None], 0) for side, mean in zip((own, others), means))
+    squares = np.stack([(ours**2).sum(axis=1), (theirs**2).sum(axis=1)])
+    varied = squares.min(axis=0) >= MARGIN**2 * np.maximum(days - 1, 1)
+    correlation = (ours * theirs).sum(axis=1) / np.where(varied, np.sqrt(squares.prod(axis=0)), np.nan)
+    return {"dias": days, "correlacion": correlation, "diferencia_media": means[0] - means[1]}
 
 
 def temperature_grid(model: Model, radius_km: float = NEARBY_KM, per_degree: int = 10) -> DataFrame:

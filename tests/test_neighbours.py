@@ -3,15 +3,16 @@
 import numpy as np
 import pytest
 
-from sensorlake.operators.neighbours import nearest_stations, stations_within
-from tests.builders import table
-from tests.comparison import rows_of
+from sensorlake.operators.neighbours import TILE, nearest_stations, neighbourhood_tiles, positions
+from sensorlake.operators.spatial import neighbour_check, neighbour_correlation
+from tests.builders import at, model, reading, table
+from tests.comparison import assert_rows, rows_of
 
 
 def scattered_stations():
     """Made-up stations: over the globe, in clusters of kilometres and of metres, and many at one pole."""
     rng = np.random.default_rng(2)
-    positions = np.vstack(
+    spots = np.vstack(
         [
             rng.uniform([-90, -180], [90, 180], (150, 2)),
             rng.normal([5, -75], 0.3, (150, 2)),
@@ -20,7 +21,7 @@ def scattered_stations():
             np.column_stack([np.full(60, 90), np.arange(60)]),
         ]
     )
-    return [(f"{index * 37 % 1000:03d}", "x", 1, north, east) for index, (north, east) in enumerate(positions.tolist())]
+    return [(f"{index * 37 % 1000:03d}", "x", 1, north, east) for index, (north, east) in enumerate(spots.tolist())]
 
 
 def all_distances(stations):
@@ -48,5 +49,22 @@ def test_nearest_stations_are_exact(spark, any_scale, size):
 def test_stations_within_a_radius_are_exact(spark, at_scale, radius_km):
     stations = scattered_stations()
     expected = [(a, b) for a, others in all_distances(stations).items() for b, km in others.items() if km <= radius_km]
-    found = stations_within(table(spark, "estaciones", stations), radius_km).drop("distancia_km")
-    assert sorted(rows_of(found)) == sorted(expected)
+    network = model(spark, [reading(at(), 1, station[0]) for station in stations], estaciones=stations)
+    found = rows_of(neighbour_correlation(network, radius_km, min_days=1, block=40).select("estacion_a", "estacion_b"))
+    assert sorted(found + [pair[::-1] for pair in found]) == sorted(expected)
+
+
+def test_a_dense_cluster_is_cut_into_small_tiles(spark):
+    tiles = neighbourhood_tiles(positions(table(spark, "estaciones", scattered_stations())), 30, 10, 10)
+    assert max(row["count"] for row in tiles.groupBy(*TILE).count().collect()) < 45
+
+
+def test_neighbours_by_hand(spark):
+    means = {"A": [10, 20], "B": [10, 12], "C": [13, 9], "D": [8, 8], "E": [5], "FAR": [0, 50]}
+    stations = [(code, "x", 1, 5 + (code == "FAR"), -75 + index / 100) for index, code in enumerate(means)]
+    rows = [reading(at(day), value, code) for code, values in means.items() for day, value in enumerate(values)]
+    network = model(spark, rows, estaciones=stations)
+    checked = neighbour_check(network, block=2).where("estacion_id IN ('A', 'E', 'FAR')").drop("dia")
+    assert_rows(checked, [("A", -5, 4, 0, -5, True), ("A", 5, 3, 0, 5, True), ("E", 0, 4, -0.5, 0.5, False)])
+    pairs = neighbour_correlation(network, min_days=2, block=2).where("estacion_a = 'A'").drop("distancia_km")
+    assert_rows(pairs, [("A", "B", 2, 1, 4), ("A", "C", 2, -1, 4), ("A", "D", 2, None, 7)])

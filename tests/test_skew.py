@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import ordered, quantiles, skew
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.faults import sensor_agreement
 from sensorlake.operators.migration import assign_ids_by_content
+from sensorlake.session import is_small
 from tests.builders import at, reading, readings
 from tests.comparison import assert_rows, rows_of
 
@@ -46,12 +48,32 @@ def test_a_salted_lookup_spreads_identical_rows(spark, at_scale, lopsided):
     assert largest_task(joined) < ROWS / 3
 
 
-def test_a_pair_join_spreads_a_key_that_is_hot_only_by_its_pairs(spark, at_scale):
-    key = F.when(F.col("id") < 45, 0).otherwise(F.col("id"))
-    rows = spark.range(400).withColumn("key", key)
-    pairs = skew.pair_join(rows.repartition(8, "id"), rows.withColumnRenamed("id", "other"), ["key"])
-    assert pairs.distinct().count() == pairs.count() == 45 * 45 + 355
-    assert largest_task(pairs) < 45 * 45 / 2
+def test_a_salted_lookup_spreads_a_key_that_arrives_in_one_partition(spark, at_scale):
+    rows = spark.range(ROWS, numPartitions=1).withColumn("key", F.col("id") * 0)
+    assert largest_task(skew.lookup(rows, spark.range(100).toDF("key"), ["key"])) < ROWS / 3
+
+
+def test_thousands_of_hot_keys_are_all_spread(spark, at_scale, configure):
+    configure({"spark.sql.shuffle.partitions": "20000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m"})
+    rows = spark.range(200_000, numPartitions=1).withColumn("key", F.col("id") % 2_000)
+    assert [salts for _, salts in rows_of(skew.salt_counts(rows, ["key"]))] == [40] * 2_000
+    assert skew.salted_join(rows, spark.range(1_000, numPartitions=1).toDF("key"), ["key"]).count() == 100_000
+
+
+def test_a_tiny_file_with_millions_of_rows_is_crowded(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit("A").alias("key"), F.lit(2.0).alias("value")).write.parquet(str(tmp_path / "flood"))
+    rows = spark.read.parquet(str(tmp_path / "flood"))
+    assert is_small(rows) and skew.hot_keys(rows, ["key"]) is not None
+    assert_rows(skew.crowded_groups(rows, ["key"]), [("A",)])
+    assert_rows(quantiles.aggregate_with_quantiles(rows, ["key"], "value", {"median": 0.5}), [("A", 2)])
+
+
+def test_a_burst_of_instants_is_paired_across_slices(spark, at_scale):
+    first = [reading(at(milliseconds=10 * step), step % 7, sensor="01") for step in range(900)]
+    second = [reading(at(seconds=1), 10, sensor="02"), reading(at(seconds=8), 20, sensor="02")]
+    gaps = [(10 if step <= 450 else 20) - step % 7 for step in range(900)]
+    expected = ("A", "01", "02", 900, -np.mean(gaps), np.mean(gaps), 20)
+    assert_rows(sensor_agreement(readings(spark, first + second)), [expected])
 
 
 def test_rows_are_numbered_in_order_by_several_tasks(at_scale, lopsided):
