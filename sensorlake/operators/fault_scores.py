@@ -1,14 +1,17 @@
-"""Scoring every reading by how far it lies from what its station should have read then."""
+"""Scoring every reading against what its station should have read then, and against its sensor's own sequence."""
+
+import math
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numbers import if_finite
-from sensorlake.functions.times import day_of, from_hours, to_hours
+from sensorlake.functions.times import day_of, from_hours, interval, to_hours
 from sensorlake.operators.neighbours import nearest_stations
-from sensorlake.operators.readings import plausible, summarise, summary_mean
+from sensorlake.operators.ordered import reading_runs, with_adjacent, with_run_length
+from sensorlake.operators.readings import SERIES, plausible, summarise, summary_mean
 from sensorlake.operators.regression import LinearModel, fit_correction
-from sensorlake.operators.skew import salted_join
+from sensorlake.operators.skew import lookup, salted_join
 from sensorlake.operators.spatial import neighbour_days
 from sensorlake.schemas import TEMPERATURE_RANGE, Model
 from sensorlake.session import concurrently
@@ -24,6 +27,14 @@ _LARGEST_NORMAL_ANOMALY = 5.0
 # For normal errors, the standard deviation is this multiple of the median absolute error.
 _DEVIATIONS_PER_MEDIAN = 1.4826
 _SMALLEST_DEVIATION = 0.2
+_DEVIATIONS_PER_MEAN = math.sqrt(math.pi / 2)
+
+# Readings further apart than this say nothing about each other.
+_MAX_GAP = timedelta(hours=12)
+# A run of equal values reaches the limit when its sensor is this unlikely to produce it by chance.
+_CHANCE_AT_LIMIT = 1e-4
+# Above the score of any possible value.
+_IMPOSSIBLE_SCORE = 1_000.0
 
 
 def hourly_examples(model: Model) -> DataFrame:
@@ -70,27 +81,76 @@ def learn_normal(examples: DataFrame) -> LinearModel:
 
 
 def score_readings(readings: DataFrame, examples: DataFrame, normal: LinearModel, limit: float = 6.0) -> DataFrame:
-    """Every reading with its ``esperado`` value, its ``puntuacion`` and whether it is a ``fallo``.
+    """Every reading with its ``esperado`` value, its ``puntuacion``, whether it is a ``fallo``, and then its ``causa``.
+
+    The score is never null. It is the largest of four, and the cause is the first of them above ``limit``:
+
+    - ``imposible``: the value is no air temperature, which outranks everything else.
+    - ``atasco``: how unlikely its run of equal values is, given how often the sensor repeats itself.
+    - ``pico``: how far its error stands out from those of both adjacent readings, in the sensor's usual steps.
+    - ``nivel``: its distance from the expected value, in robust deviations of the station's errors.
+    """
+    rows = readings.select("id", *SERIES, "fecha", "valor")
+    runs = reading_runs(rows, SERIES, lambda sliced: sliced.withColumn("label", F.col("valor")), _MAX_GAP, 2)
+    runs, expected = concurrently(
+        rows.sparkSession, lambda: materialize(runs), lambda: materialize(_with_expectation(rows, examples, normal))
+    )
+    described = materialize(with_run_length(materialize(_with_steps(expected)), runs, SERIES).fillna(1, "racha"))
+    possible, before, after = F.col("valor").between(*TEMPERATURE_RANGE), F.col("step_in"), F.col("step_out")
+    unlikeliness = (F.col("racha") - 1) * F.log("repeat_chance") / math.log(_CHANCE_AT_LIMIT)
+    scores = {
+        "imposible": F.when(~possible, _IMPOSSIBLE_SCORE),
+        "atasco": F.least(limit * F.sqrt(unlikeliness), F.lit(_IMPOSSIBLE_SCORE / 2)),
+        "pico": F.when(before * after < 0, F.least(F.abs(before), F.abs(after)) / F.col("usual_step")),
+        "nivel": F.abs("error") / F.col("deviation"),
+    }
+    cause = F.coalesce(*(F.when(score > limit, name) for name, score in scores.items()))
+    return lookup(described, _sensor_habits(described), SERIES, derived_from=readings).select(
+        F.col("id").alias("observacion_id"),
+        *rows.columns[1:],
+        "esperado",
+        F.greatest(*scores.values()).alias("puntuacion"),
+        cause.isNotNull().alias("fallo"),
+        cause.alias("causa"),
+    )
+
 
-    The score is the distance from the expected value in robust standard deviations of the station's
-    own errors. An impossible value is always a fault; it has no score if it is not finite or its
-    hour has no possible value to learn from.
+def _with_expectation(readings: DataFrame, examples: DataFrame, normal: LinearModel) -> DataFrame:
+    """Add ``esperado``, the ``error`` of a possible value, and the ``deviation`` of the station's errors.
+
+    In an hour without any possible value, the station's usual value at that hour of the day is expected.
     """
     typical_error = F.median(F.abs(F.col("mean") - F.col("esperado"))).over(Window.partitionBy("estacion_id"))
     deviation = F.greatest(_DEVIATIONS_PER_MEDIAN * typical_error, F.lit(_SMALLEST_DEVIATION))
     expected = examples.withColumn("esperado", normal.predict(F.col("usual"))).select(
         "estacion_id", "hour", "esperado", deviation.alias("deviation")
     )
-    value = F.col("valor")
-    score = F.abs(if_finite(value) - F.col("esperado")) / F.col("deviation")
-    timed = readings.withColumn("hour", to_hours(F.col("fecha")))
+    usual = examples.select("estacion_id", (F.col("hour") % 24).alias("clock"), "usual").distinct()
+    timed = readings.withColumn("hour", to_hours(F.col("fecha"))).withColumn("clock", F.col("hour") % 24)
+    timed = lookup(timed, usual, ["estacion_id", "clock"], "left", derived_from=readings)
+    error = F.when(F.col("valor").between(*TEMPERATURE_RANGE), F.col("valor") - F.col("esperado"))
     return salted_join(timed, expected, ["estacion_id", "hour"], "left").select(
-        F.col("id").alias("observacion_id"),
-        "estacion_id",
-        "sensor_id",
-        "fecha",
-        value,
-        "esperado",
-        score.alias("puntuacion"),
-        (~value.between(*TEMPERATURE_RANGE) | (score > limit)).alias("fallo"),
+        *readings.columns, F.coalesce("esperado", "usual").alias("esperado"), error.alias("error"), "deviation"
+    )
+
+
+def _with_steps(readings: DataFrame) -> DataFrame:
+    """Add how the error changes from the reading before (``step_in``) and to the one after (``step_out``)."""
+
+    def error_of(side: str) -> Column:
+        return F.when(F.abs(F.col(f"{side}.fecha") - F.col("fecha")) <= interval(_MAX_GAP), F.col(f"{side}.error"))
+
+    steps = {"step_in": F.col("error") - error_of("previous"), "step_out": error_of("next") - F.col("error")}
+    adjacent = with_adjacent(readings, SERIES, ["fecha", "id"], F.struct("fecha", "error"))
+    return adjacent.withColumns(steps).drop("previous", "next")
+
+
+def _sensor_habits(described: DataFrame) -> DataFrame:
+    """Each sensor's ``usual_step`` and its ``repeat_chance``. A run counts once, so stuck ones hardly raise it."""
+    step = F.when(F.col("step_in").isNotNull(), F.least(F.abs("step_in"), F.lit(_LARGEST_NORMAL_ANOMALY)))
+    run_share = 1 / F.col("racha")
+    repeats = F.sum(F.when(F.col("racha") > 1, run_share).otherwise(0))
+    return described.groupBy(*SERIES).agg(
+        F.round(F.greatest(_DEVIATIONS_PER_MEAN * F.avg(step), F.lit(_SMALLEST_DEVIATION)), 6).alias("usual_step"),
+        F.round((repeats + 1) / (F.sum(run_share) + 2), 9).alias("repeat_chance"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import interval
+from sensorlake.operators.grouping import stack
 from sensorlake.operators.skew import hot_keys
 from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize
@@ -153,6 +154,20 @@ def reading_runs(
     return runs.where(long_enough).drop(_SLICE, "_at_edge")
 
 
+def with_run_length(readings: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``racha``: the number of readings in the one of some `reading_runs` that holds the reading, else null.
+
+    Each run is put in front of its first reading, and every reading looks back to the latest one. A reading
+    belongs to that run if it lies within its time and its range of values.
+    """
+    run = F.struct("desde", "primera_id", "hasta", "minimo", "maximo", "lecturas").alias("_start")
+    starts = runs.select(*keys, F.col("desde").alias("fecha"), F.col("primera_id").alias("id"), run)
+    merged = with_running(stack([readings, starts]), keys, ["fecha", "id"], _run=Running("max", F.col("_start")))
+    inside = (F.col("fecha") <= F.col("_run.hasta")) & F.col("valor").between(F.col("_run.minimo"), F.col("_run.maximo"))
+    length = F.when(inside, F.col("_run.lecturas")).alias("racha")
+    return merged.where(F.col("_start").isNull()).select(*readings.columns, length)
+
+
 def _in_time_order(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("desde", "primera_id")
 

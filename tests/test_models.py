@@ -178,6 +178,45 @@ def test_planted_jumps_are_removed_and_other_stations_left_alone(spark):
     assert found.desde == at(80).date()
 
 
+def test_twelve_jumps_in_one_series_are_all_removed(spark):
+    jumps = np.array([2, 3, -2, 2.5, 2, -3, 2, 2, -2, 3, 2, -2.5])
+    network = simulated_network(spark, lambda station, day, _: (station == 5) * jumps[: day // 30].sum(), 390, [0, 12])
+    days = level_shifts.homogenize_series(network).toPandas().sort_values("dia")
+    moved = days[days.estacion_id == "N5"]
+    assert moved.saltos.max() >= 12 and not days[days.estacion_id != "N5"].saltos.any()
+    assert np.abs(moved.ajuste - [jumps[day // 30 :].sum() for day in range(390)]).max() < 0.3
+
+
+def test_thirty_rows_give_a_fitted_but_cautious_forecast(spark, warehouse):
+    rng, start = np.random.default_rng(0), (TEST_FROM - at().date()).days - 31
+    rows = model(spark, [reading(at(start + day), rng.normal(20, 2)) for day in range(120)])["observaciones"]
+    days = learning.forecast_next_day(rows, TEST_FROM, warehouse).toPandas()
+    assert any(learning.load_model(learning.FORECAST_MODEL, warehouse).weights.values())
+    assert rmse(days.pronostico, days.observado) < 0.9 * rmse(days.anterior, days.observado)
+
+
+def test_spikes_markers_and_stuck_stretches_are_each_found(spark, warehouse):
+    network = simulated_network(spark, lambda *when: 0.0, days=30, hours=range(24))
+    days = network["observaciones"].toPandas().sort_values("id", ignore_index=True).round({"valor": 1})
+    planted = {
+        "spike": list(range(100, len(days), 310)),
+        "marker": list(range(200, len(days), 310)),
+        "stuck": [row for start in range(10, len(days), 930) for row in range(start, start + 8)],
+    }
+    days.loc[planted["spike"], "valor"] += 4.5
+    days.loc[planted["marker"], "valor"] = np.resize([0, -99.9, 127], len(planted["marker"]))
+    days.loc[planted["stuck"], "valor"] = days.valor[planted["stuck"][::8]].to_numpy().repeat(8)
+    network["observaciones"] = spark.createDataFrame(days, network["observaciones"].schema)
+    scores = learning.learn_sensor_faults(network, warehouse).toPandas().sort_values("observacion_id", ignore_index=True)
+
+    assert np.isfinite(scores.puntuacion).all() and scores.nlargest(10, "puntuacion").valor.isin([-99.9, 127]).all()
+    kind = np.select([scores.causa == "atasco", scores.valor.isin([0, -99.9, 127])], ["stuck", "marker"], "spike")
+    for name, rows in planted.items():
+        flagged = set(scores.index[scores.fallo & (kind == name)])
+        recall, precision = (len(flagged.intersection(rows)) / len(whole) for whole in (rows, flagged))
+        assert recall >= 0.9 and precision >= 0.85, (name, recall, precision)
+
+
 def test_planted_faults_are_flagged_but_a_heat_wave_is_not(spark, warehouse):
     planted = {(1, 20, 6): 5.0, (4, 33, 12): -6.0, (7, 5, 0): 200.0, (9, 50, 18): math.nan}
     network = simulated_network(spark, lambda *when: planted.get(when, 3.0 * (40 <= when[1] < 44)), days=60)
@@ -194,7 +233,7 @@ def test_models_give_finite_numbers_on_odd_input(spark, warehouse, request, fold
     results = [
         learning.forecast_next_day(data["observaciones"], TEST_FROM, warehouse).select("pronostico"),
         learning.impute_missing_days(data, warehouse).select("estimado"),
-        learning.learn_sensor_faults(data, warehouse).where("NOT fallo").select("puntuacion"),
+        learning.learn_sensor_faults(data, warehouse).select("puntuacion"),
         level_shifts.homogenize_series(data).select("homogeneizado"),
     ]
     assert all(math.isfinite(value) for result in results for (value,) in rows_of(result))
