@@ -4,10 +4,11 @@ A quoted value may hold line breaks, so one task reads one whole file. Large tab
 written as many files, and should be delivered that way too.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sensorlake.functions.evaluation import let
 from sensorlake.schemas import RAW_EXPORT
 from sensorlake.sources.inbox import inbox_reader
 
@@ -51,4 +52,18 @@ def stream_raw_export(
     """
     schema = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
     reader = inbox_reader(spark, schema, files_per_batch).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
-    return reader.csv(path, multiLine=not single_line).withColumn("archivo", F.col("_metadata.file_path"))
+    records = reader.csv(path, multiLine=not single_line)
+    as_read = F.array(F.struct(*schema.names))
+    recovered = F.when(F.col(UNREADABLE).isNotNull(), _swallowed_records(F.col(UNREADABLE), schema))
+    return records.select(F.inline(F.coalesce(recovered, as_read)), F.col("_metadata.file_path").alias("archivo"))
+
+
+def _swallowed_records(text: Column, schema: StructType) -> Column:
+    """An unreadable record read anew line by line, if a line of it is a sound record; otherwise null.
+
+    That happens when a quote is never closed and takes in the lines after it.
+    """
+    options = {"escape": _FORMAT["escape"], "columnNameOfCorruptRecord": UNREADABLE}
+    lines = F.array_remove(F.split(text, r"\r?\n"), "")
+    parsed = F.transform(lines, lambda line: F.from_csv(line, schema.toDDL(), options))
+    return let(parsed, lambda records: F.when(F.exists(records, lambda record: record[UNREADABLE].isNull()), records))

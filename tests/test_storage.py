@@ -146,6 +146,17 @@ def test_staging_sets_unreadable_records_aside(warehouse, tmp_path, single_line)
     )
 
 
+def test_an_unclosed_quote_sets_aside_only_its_own_line(warehouse, tmp_path):
+    rows = [raw_row(valorobservado=float(number)) for number in range(1_000)]
+    lines = [",".join(map(str, row)) for row in rows]
+    # A deliberately broken record.
+    lines[1] = lines[1].replace("ALFA", '"ALFA')
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "export.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    assert_rows(ingest.load_staging(str(tmp_path / "inbox"), warehouse), rows[:1] + rows[2:])
+    assert_rows(ingest.unreadable_records(warehouse).drop("archivo"), [(lines[1],)])
+
+
 def test_an_empty_inbox_gives_an_empty_staging_table(warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     staged = ingest.load_staging(str(tmp_path / "inbox"), warehouse)
