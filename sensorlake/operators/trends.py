@@ -1,7 +1,7 @@
 """Temperatures of zones, provinces and municipalities over time.
 
-Readings are always summarised per station first and placed afterwards, so no join sees single
-readings and no task sees a whole zone's.
+Readings are summarised per station first, so no task sees a whole zone's. A question about one zone
+drops the other stations' readings even before that.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import exceeds, round_half_up
 from sensorlake.functions.times import day_of, month_of
-from sensorlake.operators.locations import locate
+from sensorlake.operators.locations import locate, station_locations
 from sensorlake.operators.outliers import OutlierTest, fence_counts
 from sensorlake.operators.readings import (
     combined_summary,
@@ -22,6 +22,7 @@ from sensorlake.operators.readings import (
     summarise,
     summary_mean,
 )
+from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
 
 # Month names are padded to the length of the longest, September.
@@ -34,14 +35,16 @@ def monthly_trend(model: Model, year: int, province: str, zone: str) -> DataFram
     Names are matched without regard to case. Only the displayed mean is rounded, so two months can
     look equal and still have an arrow between them.
     """
-    months = summarise(finite(of_year(model["observaciones"], year)), month=month_of(F.col("fecha")))
     in_province = F.upper("departamento_nombre") == F.upper(F.lit(province))
+    located = station_locations(model).where(in_province & (F.upper("zona_nombre") == F.upper(F.lit(zone))))
+    stations = located.select("estacion_id", "zona_id", "zona_nombre")
+    in_year = finite(of_year(model["observaciones"], year)).select("estacion_id", "fecha", "valor")
+    readings = lookup(in_year, stations, ["estacion_id"], derived_from=model["estaciones"])
     mean = F.col("mean")
     previous = F.lag(mean).over(Window.partitionBy("zona_id").orderBy("month"))
     arrow = F.when(exceeds(mean, previous), "↑").when(exceeds(previous, mean), "↓").otherwise("→")
     return (
-        locate(months, model, "zona", "departamento")
-        .where(in_province & (F.upper("zona_nombre") == F.upper(F.lit(zone))))
+        summarise(readings, zona_id=F.col("zona_id"), zona_nombre=F.col("zona_nombre"), month=month_of(F.col("fecha")))
         .groupBy("zona_id", "zona_nombre", "month")
         .agg(
             (F.sum("suma") / F.sum("lecturas")).alias("mean"),

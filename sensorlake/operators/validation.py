@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import READERS, parse_object, type_name
-from sensorlake.functions.evaluation import once
+from sensorlake.functions.evaluation import let, once
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import Length, Range, Required, Rule, breaks_any, failing_columns
 from sensorlake.operators.skew import lookup, on_all_cores
@@ -62,8 +62,17 @@ def _fields_of(collections: Collection[str]) -> list[str]:
 
 
 def _parsed(incoming: DataFrame, collections: Collection[str]) -> DataFrame:
+    """Add ``_object``, which maps the fields of a document's own collection to variants. Others are only skipped."""
+
+    def own_fields(collection: str) -> Column:
+        def as_map(parsed: Column) -> Column:
+            fields = FIELDS[collection]
+            return F.when(parsed.isNotNull(), F.map_from_arrays(F.lit(list(fields)), F.array(*(parsed[f] for f in fields))))
+
+        return let(parse_object(F.col("documento"), FIELDS[collection]), as_map)
+
     offered = on_all_cores(incoming, "entrega_id").where(F.col("coleccion").isin(*collections))
-    return offered.select("*", once(_object=parse_object(F.col("documento"), _fields_of(collections))))
+    return offered.select("*", once(_object=_by_collection(collections, own_fields)))
 
 
 def _by_collection(collections: Collection[str], expression: Callable[[str], Column]) -> Column:
@@ -115,7 +124,8 @@ def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     """
     key = ["coleccion", "_id"]
     accepted = F.col("resultado") == ACCEPTED
-    old_claims = stored.select(*key, F.col("entrega_id").alias("_stored"))
+    offered = validated.where(accepted).select(*key)
+    old_claims = stored.select(*key, F.col("entrega_id").alias("_stored")).join(offered, key, "left_semi")
     contested = materialize(
         stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
         .groupBy(*key)

@@ -38,7 +38,7 @@ def period_summary(
     spark: SparkSession, data_dir: str, start: str = "2024-09-01", end: str = "2024-10-01", station: str | None = None
 ) -> DataFrame:
     """Give each station, or one, its mean, extremes and count from ``start`` up to ``end``, in UTC."""
-    return series.period_summary(Dataset(spark, data_dir)["mediciones"], start, end, station)
+    return series.period_summary(Dataset(spark, data_dir).readings_between(start, end), start, end, station)
 
 
 PERIOD_SUMMARY_SQL = f"""
@@ -54,7 +54,7 @@ def daily_average(
     spark: SparkSession, data_dir: str, start: str = "2024-09-01", end: str = "2024-09-08", station: str | None = None
 ) -> DataFrame:
     """Give each station, or one, its mean and count per UTC day from ``start`` up to ``end``."""
-    return series.daily_average(Dataset(spark, data_dir)["mediciones"], start, end, station)
+    return series.daily_average(Dataset(spark, data_dir).readings_between(start, end), start, end, station)
 
 
 DAILY_AVERAGE_SQL = f"""

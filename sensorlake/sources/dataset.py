@@ -5,9 +5,11 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import Moment, in_period
 from sensorlake.schemas import INPUTS
 from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.tables import Table
+from sensorlake.sources.timeseries import MONTH, TimeSeriesStore
 
 
 class Dataset(Mapping[str, DataFrame]):
@@ -23,8 +25,22 @@ class Dataset(Mapping[str, DataFrame]):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def readings_between(self, start: Moment, end: Moment) -> DataFrame:
+        """The ``mediciones`` from ``start`` up to ``end``. Of a stored series, only those months are opened."""
+        stored = TimeSeriesStore(self._spark, f"{self._folder}/mediciones")
+        if stored.table.version().partition_by == MONTH:
+            return stored.read_period(start, end).select(*INPUTS["mediciones"].names)
+        return self["mediciones"].where(in_period(F.col("fecha"), start, end))
+
+    def _stored(self, name: str) -> Table:
+        """The stored table of that name. A migration stores its station documents as ``estaciones``."""
+        stations = Table(self._spark, f"{self._folder}/estaciones")
+        if name == "estaciones_doc" and stations.exists() and "_id" in stations.read().columns:
+            return stations
+        return Table(self._spark, f"{self._folder}/{name}")
+
     def _open(self, name: str) -> DataFrame:
-        schema, stored = INPUTS[name], Table(self._spark, f"{self._folder}/{name}")
+        schema, stored = INPUTS[name], self._stored(name)
         if not stored.exists():
             return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
         rows = stored.read()

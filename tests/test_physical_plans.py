@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from sensorlake.operators.validation import FIELDS
 from sensorlake.queries import coverage, documents, faults, loading, outliers, places, series, spatial, stations
+from sensorlake.queries.storage import write_timeseries
 
 
 @pytest.fixture
@@ -48,15 +50,33 @@ def test_row_by_row_queries_shuffle_nothing(spark, sample_dir, plan, query):
         faults.sensor_agreement,
         series.rolling_day_stats,
         spatial.nearest_stations,
-        spatial.neighbour_check,
         spatial.temperature_grid,
         stations.match_unknown_municipalities,
     ],
 )
 def test_large_tables_meet_only_in_equi_joins_within_the_jvm(spark, sample_dir, at_scale, plan, query):
-    assert not re.search("Broadcast|Cartesian|Python|Pandas", plan(query(spark, sample_dir)))
+    text = plan(query(spark, sample_dir))
+    assert not re.search("NestedLoop|Cartesian|Python|Pandas|Arrow", text)
+    # Only the salts of hot keys and the edges of slices are broadcast. The number of tasks bounds both.
+    assert all(re.search(r"\b(_key|_slice)#", join) for join in re.findall("BroadcastHashJoin.*", text))
 
 
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir, plan):
-    assert plan(documents.check_types(spark, sample_dir)).count("from_json(") == 1
+    assert plan(documents.check_types(spark, sample_dir)).count("from_json(") == len(FIELDS)
     assert plan(stations.station_history(spark, sample_dir)).count("RLIKE") == 1
+
+
+@pytest.mark.parametrize("query", [spatial.neighbour_check, spatial.neighbour_correlation])
+def test_series_stay_packed_until_they_are_compared(spark, sample_dir, at_scale, plan, query):
+    assert not re.search(r"Broadcast|Cartesian|Generate \w+\(series", plan(query(spark, sample_dir)))
+
+
+def test_one_zones_trend_drops_other_stations_before_it_aggregates(spark, sample_dir, plan):
+    below_first_aggregate = plan(places.monthly_trend(spark, sample_dir)).rpartition("HashAggregate")[2]
+    assert "BroadcastHashJoin [estacion_id" in below_first_aggregate and "RÍO TALVÉ" in below_first_aggregate
+
+
+@pytest.mark.parametrize("query", [series.period_summary, series.daily_average])
+def test_a_stored_series_opens_only_the_months_asked_for(spark, sample_dir, warehouse, plan, query):
+    write_timeseries(spark, sample_dir, warehouse.folder)
+    assert re.search(r"PartitionFilters: \[[^\]]*mes#\d+ >= 2024-09-01", plan(query(spark, warehouse.folder)))
