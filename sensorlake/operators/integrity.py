@@ -137,22 +137,40 @@ def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def primary_key_violations(rows: DataFrame, table: str) -> DataFrame:
-    """Repeated ids, as ``tabla``, ``regla``, ``columna``, ``valor`` and ``filas``."""
+    """Repeated ids, as ``tabla``, ``regla``, ``columna``, ``valor`` and ``filas``.
+
+    Reading ids are dense, so each task only sends a bitmap for each range of ids that it has seen. Single ids
+    are shuffled only for a range with fewer bits than rows.
+    """
+    if table == "observaciones":
+        id_range = F.bitmap_bucket_number("id").alias("id_range")
+        bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id")))
+        suspect = rows.groupBy(id_range).agg((bits < F.count("id")).alias("short")).where("short")
+        rows = rows.limit(0) if suspect.isEmpty() else rows.select("id", id_range).join(suspect, "id_range", "left_semi")
     return _report(_repeats(rows, ["id"]), table, "primary_key")
 
 
 def key_violations(model: Model, table: str) -> DataFrame:
     """A model table's nulls, repeated ids and missing parents: what makes a model unusable."""
-    rows = model[table]
-    nulls = rule_breaches(rows, [Required(column) for column in rows.columns])
-    dangling = [orphans(rows, column, model[parent]) for column, parent in foreign_keys(table).items()]
-    return stack(
-        [
-            _report(nulls, table, "required"),
-            primary_key_violations(rows, table),
-            *(_report(references, table, "foreign_key") for references in dangling),
-        ]
-    )
+    rows, parents = model[table], foreign_keys(table)
+    missing = failing_columns([Required(column) for column in rows.columns]).alias("missing")
+    # Each task folds its rows to one per combination of parents and missing columns before anything is shuffled.
+    profile = rows.groupBy(missing, *parents).count()
+    findings = F.split(F.nullif("missing", F.lit("")), ",")
+    findings = F.transform(findings, lambda column: _finding("required", column, F.lit(None)))
+    findings = F.coalesce(findings, F.array())
+    for column, parent in parents.items():
+        known = model[parent].select(F.col("id").alias(column), F.lit(True).alias("known")).distinct()
+        dangling = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
+        profile = profile.join(known.withColumnRenamed("known", f"known_{column}"), column, "left")
+        findings = F.array_append(findings, F.when(dangling, _finding("foreign_key", F.lit(column), F.col(column))))
+    found = profile.select(F.inline(F.array_compact(findings)), "count")
+    found = found.groupBy(F.lit(table).alias("tabla"), "regla", "columna", "valor").agg(F.sum("count").alias("filas"))
+    return found.unionByName(primary_key_violations(rows, table))
+
+
+def _finding(rule: str, column: Column, value: Column) -> Column:
+    return F.struct(F.lit(rule).alias("regla"), column.alias("columna"), value.cast("string").alias("valor"))
 
 
 def unique_violations(model: Model) -> DataFrame:

@@ -48,11 +48,15 @@ def station_month_stats(readings: DataFrame, year: int) -> DataFrame:
     )
 
 
+def with_fence_limits(quartiles: DataFrame, fence: float) -> DataFrame:
+    """Add ``limite_inferior`` and ``limite_superior``, so many interquartile ranges outside ``q1`` and ``q3``."""
+    reach = fence * (F.col("q3") - F.col("q1"))
+    return quartiles.withColumns({"limite_inferior": F.col("q1") - reach, "limite_superior": F.col("q3") + reach})
+
+
 def monthly_fences(readings: DataFrame, test: OutlierTest) -> DataFrame:
-    """`station_month_stats` with the fences ``limite_inferior`` and ``limite_superior``."""
-    reach = test.fence * (F.col("q3") - F.col("q1"))
-    fences = {"limite_inferior": F.col("q1") - reach, "limite_superior": F.col("q3") + reach}
-    return station_month_stats(readings, test.year).withColumns(fences)
+    """`station_month_stats` with its fences."""
+    return with_fence_limits(station_month_stats(readings, test.year), test.fence)
 
 
 def fence_class() -> Column:
@@ -75,23 +79,17 @@ def _flagged(readings: DataFrame, fences: DataFrame, test: OutlierTest) -> DataF
     return scored.where(F.col("tipo_outlier").isNotNull()).withColumnRenamed("id", "observacion_id")
 
 
-def outlier_verdicts(readings: DataFrame, test: OutlierTest) -> DataFrame:
-    """The readings outside their fences or with a high z-score; the latter are `WITHIN_FENCES`.
+def outlier_verdicts(model: Model, test: OutlierTest) -> DataFrame:
+    """The readings outside their fences or with a high z-score, with names and the statistics behind each verdict.
 
-    A reading of any year is judged by the month with the same number in the test's year, and is
-    left out if its station has none.
+    The latter are `WITHIN_FENCES`. A reading of any year is judged by the month with the same number, ``mes``, in
+    the test's year, and is left out if its station has none. An unknown station or sensor has a null name.
     """
-    flagged = _flagged(readings, monthly_fences(readings, test), test)
-    return flagged.select("observacion_id", *STATION_MONTH, "fecha", "valor", "tipo_outlier")
-
-
-def outliers(model: Model, test: OutlierTest) -> DataFrame:
-    """`outlier_verdicts` as a report, with names and with the statistics behind each verdict."""
     readings = model["observaciones"]
     stations = model["estaciones"].select(F.col("id").alias("estacion_id"), F.col("nombre").alias("estacion_nombre"))
     sensors = model["sensores"].select(F.col("id").alias("sensor_id"), F.col("nombre").alias("sensor_nombre"))
-    flagged = _flagged(readings, monthly_fences(readings, test).join(stations, "estacion_id"), test)
-    return lookup(flagged, sensors, ["sensor_id"]).select(
+    flagged = _flagged(readings, monthly_fences(readings, test).join(stations, "estacion_id", "left"), test)
+    return lookup(flagged, sensors, ["sensor_id"], "left").select(
         "observacion_id",
         "estacion_id",
         "estacion_nombre",
@@ -106,9 +104,15 @@ def outliers(model: Model, test: OutlierTest) -> DataFrame:
         F.col("q3").alias("percentil_75"),
         "desviacion_estandar",
         "z_score",
+        "mes",
     )
 
 
+def of_known_series(verdicts: DataFrame) -> DataFrame:
+    """The `outlier_verdicts` whose station and sensor the model has, as they are reported."""
+    return verdicts.dropna(subset=["estacion_nombre", "sensor_nombre"]).drop("mes")
+
+
 def outlier_frequency(snapshot: DataFrame) -> DataFrame:
     """The number of outliers per class and exact value, commonest first."""
     counts = snapshot.groupBy("tipo_outlier", "valor").agg(F.count("*").alias("total"))

@@ -1,7 +1,6 @@
 """Deciding which rows of a raw export can be loaded, and turning them into readings."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, time
 from functools import reduce
 from operator import or_
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.evaluation import once
 from sensorlake.functions.numbers import is_finite
-from sensorlake.functions.times import day_of, parse_export_time, wall_clock
+from sensorlake.functions.times import parse_export_time
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY
 from sensorlake.schemas import NAME_LENGTH, RAW_EXPORT, SENSOR_CODE_LENGTH, STATION_CODE_LENGTH, UNIT_LENGTH
@@ -41,17 +40,6 @@ def with_time(raw: DataFrame) -> DataFrame:
     return raw.select("*", once(fecha=parse_export_time(F.col("fechaobservacion"))))
 
 
-def within_delivery(readings: DataFrame, raw: DataFrame) -> DataFrame:
-    """The readings from the first to the last day of a raw delivery: all that it could duplicate."""
-    dates = raw.select(F.substring_index("fechaobservacion", " ", 1).alias("text")).distinct()
-    day = day_of(parse_export_time(F.concat("text", F.lit(" 12:00:00 AM"))))
-    # Without the count, Spark would drop the distinct as needless and parse every row.
-    days, first, last = dates.agg(F.count(day), F.min(day), F.max(day)).first()
-    if not days:
-        return readings.limit(0)
-    return readings.where(F.col("fecha").between(wall_clock(first), wall_clock(datetime.combine(last, time.max))))
-
-
 def screen(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Add ``fecha`` and ``motivo``, the reason why ``columns`` can't be loaded; null if they can."""
     faults = (
@@ -79,6 +67,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo", copies(screened))
 
 
+def without_time_text(screened: DataFrame) -> DataFrame:
+    """Blank the text of the time in accepted rows. It is their bulkiest column, and ``fecha`` says the same."""
+    return screened.withColumn("fechaobservacion", F.when(F.col("motivo").isNotNull(), F.col("fechaobservacion")))
+
+
 def digest(screened: DataFrame) -> DataFrame:
     """Everything in the screened rows but the accepted measurements, with the ``copias`` of each row.
 

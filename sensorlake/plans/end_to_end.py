@@ -1,22 +1,25 @@
 """The whole chain: raw export, relational model, JSON export, documents and time series."""
 
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import stack
-from sensorlake.operators.outliers import OutlierTest, outliers
+from sensorlake.operators.outliers import OutlierTest
 from sensorlake.operators.screening import copies
-from sensorlake.plans import exports, migrate, normalize, snapshots
+from sensorlake.plans import exports, migrate, model_catalog, normalize
 from sensorlake.plans.ingest import QUARANTINE, STAGING, load_staging
+from sensorlake.plans.snapshots import OUTLIERS, OutlierSnapshot
 from sensorlake.schemas import Model
 from sensorlake.session import concurrently
 from sensorlake.sources.dataset import Dataset
-from sensorlake.sources.files import Folder
+from sensorlake.sources.files import Folder, fingerprint
 from sensorlake.sources.timeseries import TimeSeriesStore
 from sensorlake.sources.warehouse import Warehouse
 
+_INPUT_RECORD = "entrada.json"
 _CSV_EXPORT = f"{STAGING}.csv"
 
 
@@ -25,21 +28,25 @@ class EndToEnd:
 
     ``input_dir`` is a data folder with the corrections and the raw export; the latter may also be a
     folder ``datos_provisionales.csv`` of CSV files. A finished stage leaves its row counts in
-    ``etapas/<stage>.json``, which is also how a restart knows to skip it.
+    ``etapas/<stage>.json``, which is also how a restart knows to skip it. ``entrada.json`` records the
+    input files and parameters, and a run with other ones is refused.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, test: OutlierTest):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None, test: OutlierTest, single_line: bool = False
+    ):
         self._spark = spark
         self._input_dir = input_dir
         self._test = test
+        self._single_line = single_line
         self._output = Warehouse(spark, output_dir)
         self._finished = Folder(spark, self._output.path("etapas"))
         self.relational = self._output.section("relacional")
-        self.imported = self._output.section("importacion")
         self.documents = self._output.section("documental")
 
     def run(self) -> TimeSeriesStore:
         """Run every stage that has not finished yet, and return the time series."""
+        self._claim_output()
         self._run_once("model", self._build_model)
         concurrently(self._spark, lambda: self._run_once("reports", self._store_reports), self._to_documents)
         return migrate.time_series(self.documents)
@@ -49,6 +56,15 @@ class EndToEnd:
         records = [name for name in self._finished.names() if name.endswith(".json")]
         return {name.removesuffix(".json"): self._finished.read_record(name) for name in records}
 
+    def _claim_output(self) -> None:
+        entries = Folder(self._spark, self._input_dir).names()
+        paths = [f"{self._input_dir}/{name}" for name in entries if name.partition(".")[0] in (STAGING, "correcciones")]
+        ours, output = {**fingerprint(self._spark, paths), **asdict(self._test)}, Folder(self._spark, self._output.folder)
+        if not output.has(_INPUT_RECORD):
+            output.create_record(_INPUT_RECORD, ours)
+        elif (theirs := output.read_record(_INPUT_RECORD)) != ours:
+            raise ValueError(f"{self._output.folder} holds the results of another input: {theirs} rather than {ours}.")
+
     def _run_once(self, name: str, stage: Callable[[], Model]) -> None:
         if not self._finished.has(f"{name}.json"):
             self._finished.create_record(f"{name}.json", _row_counts(stage()))
@@ -56,7 +72,7 @@ class EndToEnd:
     def _build_model(self) -> Model:
         data = Dataset(self._spark, self._input_dir)
         if Folder(self._spark, self._input_dir).has(_CSV_EXPORT):
-            raw = load_staging(f"{self._input_dir}/{_CSV_EXPORT}", self._output)
+            raw = load_staging(f"{self._input_dir}/{_CSV_EXPORT}", self._output, self._single_line)
         else:
             raw = data[STAGING]
         model = normalize.normalize(raw, data["correcciones"], self.relational)
@@ -65,19 +81,20 @@ class EndToEnd:
     def _store_reports(self) -> Model:
         model = normalize.read_model(self.relational)
         views = {name: view(model) for name, view in normalize.VIEWS.items()}
-        return self.relational.replace_all({**views, snapshots.OUTLIERS: outliers(model, self._test)})
+        model_catalog.store_views(self.relational)
+        return {**views, OUTLIERS: OutlierSnapshot(self.relational, self._test).catch_up(model)}
 
     def _to_documents(self) -> None:
-        self._run_once("export", self._export_and_import)
+        self._run_once("export", self._export)
         self._run_once("migration", self._migrate)
 
-    def _export_and_import(self) -> Model:
+    def _export(self) -> Model:
         path = self._output.path("exportacion")
         exports.export_json(self._spark, normalize.read_model(self.relational), path)
-        return self.imported.replace_all(exports.read_json_export(self._spark, path))
+        return exports.read_json_export(self._spark, path)
 
     def _migrate(self) -> Model:
-        exported = normalize.read_model(self.imported)
+        exported = exports.read_json_export(self._spark, self._output.path("exportacion"))
         collections = migrate.migrate_to_documents(exported, self.documents, unique_codes=True)
         return {**collections, **{name: self.documents.read(name) for name in (QUARANTINE, migrate.BREACHES)}}
 

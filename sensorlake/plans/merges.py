@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import canonical
 from sensorlake.functions.times import day_of, month_of
 from sensorlake.operators import screening
+from sensorlake.operators.arrivals import unseen
 from sensorlake.operators.corrections import apply_corrections
 from sensorlake.operators.dimensions import PLACE_COLUMNS
 from sensorlake.operators.grouping import commonest, stack
@@ -20,15 +21,17 @@ from sensorlake.operators.integrity import (
     repeated_keys,
 )
 from sensorlake.operators.ordered import number_rows
-from sensorlake.operators.readings import READING_KEY, combined_summary, plausible, summarise, summary_mean
+from sensorlake.operators.readings import combined_summary, plausible, summarise, summary_mean
 from sensorlake.operators.skew import lookup
 from sensorlake.operators.stations import latest_station_states, named_municipalities
 from sensorlake.operators.validation import SHORTEST_NAME
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.normalize import publish_model
-from sensorlake.schemas import NAME_LENGTH, RELATIONAL, Model
+from sensorlake.schemas import COLUMN_COMMENTS, NAME_LENGTH, RELATIONAL, TABLE_COMMENTS, Model
 from sensorlake.session import concurrently
+from sensorlake.sources.catalog import with_comments
 from sensorlake.sources.scratch import materialize
+from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 
 PLACE_TABLES = ("departamentos", "zonas", "municipios")
@@ -43,15 +46,6 @@ def last_id(rows: DataFrame) -> int:
     return rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
-def _unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each offered reading that is not stored, once.
-
-    One aggregation does both jobs, and folds the copies on either side before they are shuffled.
-    """
-    both = stack([offered.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
-    return both.groupBy(*READING_KEY).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
-
-
 def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
     """`screening.screen`, also rejecting the rows whose station or sensor the model doesn't have."""
     for code, parent in (("codigoestacion", "estaciones"), ("codigosensor", "sensores")):
@@ -61,24 +55,38 @@ def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
     return screening.screen(raw).withColumn("motivo", F.coalesce("motivo", unknown_station, unknown_sensor))
 
 
+def start_readings(readings: DataFrame, warehouse: Warehouse) -> None:
+    """Store ``readings`` as ``observaciones``, by month and with their ids checked, unless there is such a table."""
+    table = warehouse.table("observaciones", partition_by=MONTH)
+    if not table.exists():
+        monthly = with_comments(readings, COLUMN_COMMENTS).withColumn(MONTH, month_of(F.col("fecha")))
+        draft = table.draft(table.gather(monthly), TABLE_COMMENTS["observaciones"])
+        refuse_any(primary_key_violations(table.read(draft), "observaciones"), "Reading ids repeat")
+        table.publish(draft)
+
+
 def merge_readings(raw: DataFrame, parents: Model, warehouse: Warehouse, delivery: str) -> DataFrame:
     """Append a delivery's new readings to the stored ``observaciones``, and return the whole table.
 
     New ids follow the greatest existing one. Unloadable rows, and those of unknown stations or
-    sensors, go to ``cuarentena/<delivery>``. All new readings appear in one step or not at all.
+    sensors, go to ``cuarentena/<delivery>``. All new readings appear in one step or not at all. Stored ids
+    were checked when they were stored, so the key is checked only over the range of the new ones.
     """
-    table = warehouse.table("observaciones")
-    stored = table.read()
-    screened = _screen_against(raw, parents)
-    new = _unseen(screening.as_readings(screening.accepted(screened)), screening.within_delivery(stored, raw))
-    numbered, _ = concurrently(
+    table = warehouse.table("observaciones", warehouse.table("observaciones").version().partition_by)
+    stored, screened = table.read(), _screen_against(raw, parents)
+    offered, first, _ = concurrently(
         warehouse.spark,
-        lambda: number_rows(new, first=last_id(stored) + 1).select(*stored.columns),
+        lambda: materialize(screening.distinct_readings(screened)),
+        lambda: last_id(stored) + 1,
         lambda: warehouse.table(f"{QUARANTINE}/{delivery}").replace(screening.rejected(screened)),
     )
-    refuse_any(primary_key_violations(stored.unionByName(numbered), "observaciones"), "Reading ids would repeat")
-    table.append(numbered)
-    return table.read()
+    new = number_rows(unseen(offered, stored), first=first).withColumn(MONTH, month_of(F.col("fecha")))
+    new = with_comments(new.select(*stored.columns), COLUMN_COMMENTS)
+    together = stored.where(F.col("id") >= first).unionByName(new)
+    refuse_any(primary_key_violations(together, "observaciones"), "Reading ids would repeat")
+    if not new.isEmpty():
+        table.append(table.gather(new))
+    return table.read().drop(MONTH)
 
 
 def _by_name(places: DataFrame, column: str, key: str) -> DataFrame:
@@ -172,9 +180,9 @@ def merge_daily_summaries(readings: DataFrame, raw: DataFrame, warehouse: Wareho
             summaries.replace(summaries.gather(_daily_summaries(readings, are_new=False)))
 
     def record_new_readings() -> None:
-        offered = plausible(screening.as_readings(screening.accepted(screening.screen(raw))))
-        counted = screening.within_delivery(stack([plausible(readings), ledger.read_or_empty(like=offered)]), raw)
-        ledger.append(_unseen(offered, counted).withColumn("lote", F.lit(batch)), batch)
+        offered = materialize(plausible(screening.distinct_readings(screening.screen(raw))))
+        counted = stack([plausible(readings), ledger.read_or_empty(like=offered)])
+        ledger.append(unseen(offered, counted).withColumn("lote", F.lit(batch)), batch)
 
     concurrently(warehouse.spark, start_summaries, record_new_readings)
 

@@ -13,7 +13,8 @@ from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.schemas import COLUMN_COMMENTS, RAW_EXPORT, RELATIONAL, TABLE_COMMENTS, Model
 from sensorlake.session import concurrently
 from sensorlake.sources.catalog import with_comments
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import materialize, spool
+from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 
 REPEATED_KEYS = "claves_repetidas"
@@ -27,9 +28,10 @@ def normalize(raw: DataFrame, corrections: DataFrame, warehouse: Warehouse) -> d
     """Build, check and publish the six model tables, and return them as stored.
 
     Rejected rows go to ``cuarentena`` with their reason. Ids follow from the sorted content, so
-    every run gives the same tables.
+    every run gives the same tables. The raw rows are corrected, parsed and screened in one pass.
     """
-    screened = screening.screen(apply_corrections(raw, corrections), RAW_EXPORT.names)
+    screened = screening.screen(apply_corrections(raw, corrections).drop("reglas_aplicadas"), RAW_EXPORT.names)
+    screened = spool(screening.without_time_text(screened))
 
     def places_stations_and_sensors() -> dict[str, DataFrame]:
         digest = materialize(screening.digest(screened))
@@ -70,7 +72,7 @@ def publish_model(model: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def read_model(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The six published model tables."""
-    return {name: warehouse.read(name) for name in RELATIONAL}
+    return {name: warehouse.read(name).drop(MONTH) for name in RELATIONAL}
 
 
 def create_view(model: Model, name: str) -> DataFrame:

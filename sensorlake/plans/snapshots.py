@@ -1,48 +1,87 @@
-"""Stored outliers, and keeping them current when readings arrive late."""
+"""The stored outliers: one snapshot, which is built once and then refreshed as readings arrive."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.outliers import STATION_MONTH, OutlierTest, outlier_verdicts, outliers, with_month_number
+from sensorlake.operators.outliers import (
+    STATION_MONTH,
+    OutlierTest,
+    of_known_series,
+    outlier_verdicts,
+    with_month_number,
+)
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.warehouse import Warehouse
 
 OUTLIERS = "outlier_snapshot"
-VERDICTS = "outlier_verdicts"
 
 
-def store_outliers(model: Model, test: OutlierTest, warehouse: Warehouse) -> DataFrame:
-    """Replace the snapshot ``outlier_snapshot`` by the model's outliers, and return it."""
-    return warehouse.snapshot(OUTLIERS, outliers(model, test))
+class OutlierSnapshot:
+    """The table ``outlier_snapshot``, with a partition per month number.
+
+    Its comment names the test, and its batch number is the version of the warehouse's own readings that it
+    covers: 0 if it was built from other readings.
+    """
 
+    def __init__(self, warehouse: Warehouse, test: OutlierTest):
+        self.table = warehouse.table(OUTLIERS, partition_by="mes")
+        self._readings = warehouse.table("observaciones")
+        self._test = test
+        self._comment = f"Readings beyond {test.fence} interquartile ranges or {test.z_limit} deviations in {test.year}"
 
-def store_verdicts(readings: DataFrame, test: OutlierTest, warehouse: Warehouse) -> DataFrame:
-    """Build the snapshot ``outlier_verdicts`` from scratch, with a partition per month number."""
-    table = warehouse.table(VERDICTS, partition_by="mes")
-    return table.replace(table.gather(outlier_verdicts(readings, test)))
+    def is_stored(self) -> bool:
+        """Whether there is a snapshot, and by this same test."""
+        return self.table.version().comment == self._comment
 
+    def read(self) -> DataFrame:
+        """The stored outliers, which SQL in this session can then also use by name."""
+        stored = of_known_series(self.table.read())
+        stored.createOrReplaceTempView(OUTLIERS)
+        return stored
 
-def refresh_verdicts(readings: DataFrame, arrivals: DataFrame, test: OutlierTest, warehouse: Warehouse) -> DataFrame:
-    """Bring the snapshot up to date with ``readings``, of which ``arrivals`` are new; return what changed.
+    def build(self, model: Model, covers: int = 0) -> DataFrame:
+        """Replace the snapshot by the outliers of ``model``, and return them."""
+        draft = self.table.draft(self.table.gather(outlier_verdicts(model, self._test)), self._comment)
+        self.table.publish(replace(draft, last_batch=covers))
+        return self.read()
 
-    A new reading moves the fences of its own station and month only. So only those station-months
-    are judged again, and only the partitions that hold them are rewritten.
-    """
-    table = warehouse.table(VERDICTS, partition_by="mes")
-    touched = materialize(with_month_number(arrivals).select(*STATION_MONTH).distinct())
-    months = table.partitions_of(touched)
-    affected = materialize(lookup(with_month_number(readings), touched, STATION_MONTH, "left_semi"))
-    fresh = materialize(outlier_verdicts(affected, test))
-    stored = table.read_partitions(months, like=fresh)
-    kept = lookup(stored, touched, STATION_MONTH, "left_anti")
-    table.rewrite(table.gather(fresh.unionByName(kept)), months)
-
-    reading = ["observacion_id", "estacion_id", "fecha", "valor"]
-    before = lookup(stored, touched, STATION_MONTH, "left_semi").withColumnRenamed("tipo_outlier", "tipo_antes")
-    return (
-        before.join(fresh.withColumnRenamed("tipo_outlier", "tipo_despues"), reading, "full")
-        .where(~F.col("tipo_antes").eqNullSafe(F.col("tipo_despues")))
-        .select(*reading, "tipo_antes", "tipo_despues")
-    )
+    def refresh(self, model: Model, arrivals: DataFrame, covers: int | None = None) -> DataFrame:
+        """Bring the snapshot up to date with ``model``, in which ``arrivals`` are new; return the changed verdicts.
+
+        A new reading moves the fences of its own station and month only. So only those station-months
+        are judged again, and only the partitions that hold them are rewritten.
+        """
+        touched = materialize(with_month_number(arrivals).select(*STATION_MONTH).distinct())
+        months = self.table.partitions_of(touched)
+        in_months = with_month_number(model["observaciones"]).where(F.col("mes").isin(list(map(int, months))))
+        affected = {name: model[name] for name in ("estaciones", "sensores")}
+        affected["observaciones"] = lookup(in_months, touched, STATION_MONTH, "left_semi")
+        fresh = materialize(outlier_verdicts(affected, self._test))
+        stored = self.table.read_partitions(months, like=fresh)
+        kept = lookup(stored, touched, STATION_MONTH, "left_anti")
+        self.table.rewrite(self.table.gather(fresh.unionByName(kept)), months, covers)
+
+        reading = ["observacion_id", "estacion_id", "fecha", "valor"]
+        before = lookup(stored, touched, STATION_MONTH, "left_semi")
+        return (
+            before.select(*reading, F.col("tipo_outlier").alias("tipo_antes"))
+            .join(fresh.select(*reading, F.col("tipo_outlier").alias("tipo_despues")), reading, "full")
+            .where(~F.col("tipo_antes").eqNullSafe(F.col("tipo_despues")))
+        )
+
+    def catch_up(self, parents: Model) -> DataFrame:
+        """Make the snapshot cover the warehouse's readings as they stand, and return it.
+
+        Readings appended since the version that it covers are refreshed. After any other change it is rebuilt.
+        """
+        current, covered = self._readings.version(), self.table.version().last_batch
+        model = {name: parents[name] for name in ("estaciones", "sensores")} | {"observaciones": self._readings.read()}
+        if not (self.is_stored() and covered > 0 and set(self._readings.version(covered).folders) <= set(current.folders)):
+            return self.build(model, current.number)
+        if covered < current.number:
+            self.refresh(model, self._readings.read_added(covered), current.number)
+        return self.read()

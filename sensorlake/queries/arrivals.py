@@ -33,10 +33,16 @@ def import_collection(spark: SparkSession, inbox: str, out_dir: str, collection:
 
 
 def follow_export(
-    spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load the CSV files of raw exports into a table of distinct readings as they arrive."""
-    return ExportIngestion(Warehouse(spark, out_dir)).run(stream_raw_export(spark, inbox, files_per_batch), every)
+    stream = stream_raw_export(spark, inbox, files_per_batch, single_line)
+    return ExportIngestion(Warehouse(spark, out_dir)).run(stream, every)
 
 
 def follow_outliers(
@@ -57,7 +63,7 @@ def follow_outliers(
 def follow_documents(
     spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int | None = None, every: str | None = None
 ) -> DataFrame:
-    """Validate the reading documents in arriving Parquet files, and store the good ones in a time series."""
+    """Validate the reading documents in arriving Parquet files, and add the good ones to the time series."""
     stream = arriving_files(spark, inbox, INCOMING_DOCUMENTS, files_per_batch)
     return DocumentIngestion(Warehouse(spark, out_dir)).run(stream, every)
 

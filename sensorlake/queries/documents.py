@@ -1,11 +1,13 @@
 """Migrating to the document model, step by step or at once, and validating incoming documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import migration, validation
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import breaks_any
 from sensorlake.plans import migrate
+from sensorlake.plans.collections import insert_documents, open_collection
 from sensorlake.queries.shared_sql import DATED, LOCATIONS, document_id
 from sensorlake.schemas import DIMENSIONS, TIME_SERIES, Model
 from sensorlake.sources.dataset import Dataset
@@ -217,3 +219,38 @@ SELECT o.entrega_id, coleccion, CASE
     ELSE 'accepted' END AS resultado, campos
 FROM offered o LEFT JOIN checked c ON c.entrega_id = o.entrega_id
 """
+
+
+def insert_into_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Offer the incoming documents to the migrated collections, and return the stations and readings afterwards.
+
+    Every collection that ``out_dir`` holds is guarded. The stations and the time series start as copies
+    of the data folder's. ``entrega_id`` is null for a document that was not inserted but migrated.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    shown = {"estaciones": "estaciones_doc", "observaciones": "mediciones"}
+    for name, source in shown.items():
+        if not (collection := open_collection(warehouse, name)).table.exists():
+            collection.table.replace(collection.arrange(data[source]))
+    stored = insert_documents(data["documentos_entrantes"], warehouse)
+    return stack(
+        stored[name].select(F.lit(name).alias("coleccion"), "_id", "entrega_id", *validation.FIELDS[name][1:])
+        for name in shown
+    )
+
+
+INSERT_INTO_COLLECTIONS_SQL = f"""
+WITH {DOCUMENT_FIELDS},
+valid AS (
+    SELECT coleccion, entrega_id, map(list(campo), list(text)) AS field FROM typed_fields
+    WHERE coleccion IN ('estaciones', 'observaciones') GROUP BY coleccion, entrega_id HAVING bool_and(passes))
+SELECT DISTINCT ON (coleccion, _id) * FROM (
+    SELECT coleccion, field['_id'] AS _id, entrega_id, field['nombre'] AS nombre, field['municipio_id'] AS municipio_id,
+           field['latitud']::DOUBLE AS latitud, field['longitud']::DOUBLE AS longitud,
+           field['estacion_id'] AS estacion_id, field['sensor_id'] AS sensor_id, field['valor']::DOUBLE AS valor,
+           field['unidad_medida'] AS unidad_medida, field['fecha']::TIMESTAMP AS fecha
+    FROM valid
+    UNION ALL BY NAME SELECT 'estaciones' AS coleccion, * FROM estaciones_doc
+    UNION ALL BY NAME SELECT 'observaciones' AS coleccion, * FROM mediciones)
+ORDER BY entrega_id NULLS FIRST
+"""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import faults
+from sensorlake.operators.quality_control import daily_figures, flag_readings
 from sensorlake.queries.shared_sql import PLAUSIBLE
 from sensorlake.sources.dataset import Dataset
+from sensorlake.sources.warehouse import Warehouse
 
 _SERIES_WINDOW = "WINDOW w AS (PARTITION BY estacion_id, sensor_id ORDER BY fecha, id)"
 
@@ -70,3 +72,41 @@ SELECT estacion_id, sensor_a, sensor_b, count(*) AS pares, avg(difference) AS se
        avg(abs(difference)) AS error_medio, max(abs(difference)) AS error_maximo
 FROM paired GROUP BY ALL
 """
+
+
+def run_quality_control(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flag every reading as out of range, superseded, stuck, outlying or valid, and summarise each station-day.
+
+    Stores the readings with their flag as ``lecturas_marcadas`` and the result as ``dias_controlados``.
+    """
+    warehouse, flagged = Warehouse(spark, out_dir), flag_readings(Dataset(spark, data_dir)["observaciones"])
+    stored = warehouse.table("lecturas_marcadas").replace(flagged)
+    return warehouse.table("dias_controlados").replace(daily_figures(stored))
+
+
+RUN_QUALITY_CONTROL_SQL = f"""
+WITH {PLAUSIBLE},
+latest AS (SELECT * FROM plausible QUALIFY id = max(id) OVER (PARTITION BY estacion_id, sensor_id, fecha)),
+marked AS (
+    SELECT *, coalesce(valor = lag(valor) OVER w AND fecha <= lag(fecha) OVER w + INTERVAL 6 HOUR, false) AS continues
+    FROM latest {_SERIES_WINDOW}),
+moving AS (
+    SELECT * FROM (SELECT *, sum((NOT continues)::INT) OVER w AS run FROM marked {_SERIES_WINDOW})
+    WINDOW r AS (PARTITION BY estacion_id, sensor_id, run)
+    QUALIFY count(*) OVER r < 3 OR max(fecha) OVER r < min(fecha) OVER r + INTERVAL 3 HOUR),
+valid AS (
+    SELECT id, quantile_cont(valor, 0.25) OVER m AS q1, quantile_cont(valor, 0.75) OVER m AS q3 FROM moving
+    WINDOW m AS (PARTITION BY estacion_id, date_trunc('month', fecha))
+    QUALIFY greatest(q1 - valor, valor - q3) - 1.5 * (q3 - q1) <= 1e-9),
+hours AS (
+    SELECT o.estacion_id, date_trunc('hour', o.fecha) AS hour, count(*) AS n, count(plausible.id) AS in_range,
+           count(latest.id) AS current, count(moving.id) AS unstuck, count(valid.id) AS passed,
+           list(o.valor) FILTER (valid.id IS NOT NULL) AS good
+    FROM observaciones o LEFT JOIN plausible ON plausible.id = o.id LEFT JOIN latest ON latest.id = o.id
+    LEFT JOIN moving ON moving.id = o.id LEFT JOIN valid ON valid.id = o.id GROUP BY ALL)
+SELECT estacion_id, hour::DATE AS dia, sum(n - in_range)::BIGINT AS fuera_de_rango,
+       sum(in_range - current)::BIGINT AS sustituidas, sum(current - unstuck)::BIGINT AS atascadas,
+       sum(unstuck - passed)::BIGINT AS atipicas, sum(passed)::BIGINT AS validas, count(good) AS horas,
+       avg(list_avg(good)) AS promedio, min(list_min(good)) AS minimo, max(list_max(good)) AS maximo
+FROM hours GROUP BY ALL
+"""

@@ -182,13 +182,14 @@ FROM readings JOIN stations USING (estacion_id) JOIN sensors USING (sensor_id)
 
 
 def run_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR, single_line: bool = False
 ) -> DataFrame:
     """Take the raw export through both models into the time series, and summarise that per day.
 
-    Started again with the same ``out_dir``, it skips the stages that had finished.
+    Started again with the same ``out_dir``, it skips the stages that had finished, and refuses another
+    input. If the export is CSV and no value holds a line break, ``single_line`` lets many tasks share one file.
     """
-    store = EndToEnd(spark, data_dir, out_dir, OutlierTest(year)).run()
+    store = EndToEnd(spark, data_dir, out_dir, OutlierTest(year), single_line).run()
     return (
         summarise(store.read(), dia=day_of(F.col("fecha")))
         .groupBy("dia")

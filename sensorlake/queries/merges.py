@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import stack
+from sensorlake.operators.outliers import OutlierTest
 from sensorlake.operators.skew import lookup
-from sensorlake.plans import merges
-from sensorlake.queries.shared_sql import CORRECTED, LOADABLE, RAW_TIME
+from sensorlake.plans import incremental, merges
+from sensorlake.queries import DEFAULT_YEAR
+from sensorlake.queries.shared_sql import CORRECTED, LOADABLE, RAW_TIME, judged
 from sensorlake.sources.dataset import Dataset
 from sensorlake.sources.warehouse import Warehouse
 
@@ -27,7 +29,7 @@ def merge_new_readings(
     Give each ``delivery`` its own name to keep its rejected rows beside those of earlier ones.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    warehouse.start_from({"observaciones": data["observaciones"]})
+    merges.start_readings(data["observaciones"], warehouse)
     before = warehouse.read("observaciones")
     after = merges.merge_readings(data["datos_provisionales"], data, warehouse, delivery)
     return after.select("id", _previous_id(before), *after.columns[1:])
@@ -43,6 +45,34 @@ WHERE estacion_id IN (SELECT id FROM estaciones) AND sensor_id IN (SELECT id FRO
 """
 
 
+def run_incremental_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "entrega", year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Add a delivery to the stored readings and refresh their outlier snapshot; count its rows before and after.
+
+    Only the station-months that got new readings are judged again, and both counts come from the snapshot alone.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    merges.start_readings(data["observaciones"], warehouse)
+    warehouse.start_from({name: data[name] for name in incremental.PARENTS if not warehouse.table(name).exists()})
+    before, after = incremental.load_delivery(data["datos_provisionales"], warehouse, OutlierTest(year), delivery)
+    both = stack([before.withColumn("total_antes", F.lit(1)), after.withColumn("total_despues", F.lit(1))])
+    return both.groupBy("tipo_outlier", "valor").agg(*(F.count(name).alias(name) for name in both.columns[-2:]))
+
+
+RUN_INCREMENTAL_LOAD_SQL = f"""
+WITH merged AS ({MERGED_READINGS_SQL}), {judged("earlier")}, {judged("later", "merged")},
+verdicts AS (
+    SELECT estacion_id, sensor_id, verdict, valor, false AS is_later FROM earlier
+    UNION ALL SELECT estacion_id, sensor_id, verdict, valor, true FROM later)
+SELECT verdict AS tipo_outlier, valor, count(*) FILTER (NOT is_later) AS total_antes,
+       count(*) FILTER (is_later) AS total_despues
+FROM verdicts
+WHERE verdict IS NOT NULL AND estacion_id IN (SELECT id FROM estaciones) AND sensor_id IN (SELECT id FROM sensores)
+GROUP BY ALL
+"""
+
+
 def merge_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a delivery's new places to the stored ones and return all; ``id_previo`` is null for the new."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)

@@ -8,7 +8,8 @@ from sensorlake.operators.clipping import clip_outliers
 from sensorlake.operators.coverage import mark_late
 from sensorlake.operators.outliers import OutlierTest
 from sensorlake.operators.readings import finite
-from sensorlake.plans import snapshots
+from sensorlake.operators.skew import lookup
+from sensorlake.plans.snapshots import OutlierSnapshot
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.queries.shared_sql import LOCATIONS, half_up, judged
 from sensorlake.sources.dataset import Dataset
@@ -24,6 +25,11 @@ def station_month_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 STATION_MONTH_STATS_SQL = f"WITH {judged()} SELECT * FROM judged_stats"
 
 
+def _build_snapshot(data_dir: str, warehouse: Warehouse, test: OutlierTest) -> DataFrame:
+    covers = warehouse.table("observaciones").version().number if warehouse.folder == data_dir else 0
+    return OutlierSnapshot(warehouse, test).build(Dataset(warehouse.spark, data_dir), covers)
+
+
 def outliers(
     spark: SparkSession,
     data_dir: str,
@@ -33,8 +39,7 @@ def outliers(
     z_limit: float = OutlierTest.z_limit,
 ) -> DataFrame:
     """Store the readings outside their station-month's fences or with a high z-score; worst first."""
-    test = OutlierTest(year, fence, z_limit)
-    snapshot = snapshots.store_outliers(Dataset(spark, data_dir), test, Warehouse(spark, out_dir))
+    snapshot = _build_snapshot(data_dir, Warehouse(spark, out_dir), OutlierTest(year, fence, z_limit))
     return snapshot.orderBy(F.desc_nulls_first("z_score"), "observacion_id")
 
 
@@ -50,11 +55,17 @@ WHERE verdict IS NOT NULL
 
 
 def outlier_frequency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    fence: float = OutlierTest.fence,
+    z_limit: float = OutlierTest.z_limit,
 ) -> DataFrame:
-    """Store the outlier snapshot, and count its rows by class and exact value."""
-    snapshot = snapshots.store_outliers(Dataset(spark, data_dir), OutlierTest(year), Warehouse(spark, out_dir))
-    return fences.outlier_frequency(snapshot)
+    """Count the outlier snapshot in ``out_dir`` by class and exact value. It is built only if there is none yet."""
+    warehouse, test = Warehouse(spark, out_dir), OutlierTest(year, fence, z_limit)
+    snapshot = OutlierSnapshot(warehouse, test)
+    return fences.outlier_frequency(snapshot.read() if snapshot.is_stored() else _build_snapshot(data_dir, warehouse, test))
 
 
 OUTLIER_FREQUENCY_SQL = f"SELECT tipo_outlier, valor, count(*) AS total FROM ({OUTLIERS_SQL}) GROUP BY ALL"
@@ -64,11 +75,12 @@ def refresh_outlier_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """List the verdicts that late readings changed: store the snapshot without them, then refresh it."""
-    test, warehouse = OutlierTest(year), Warehouse(spark, out_dir)
-    readings = finite(Dataset(spark, data_dir)["observaciones"]).select("id", "estacion_id", "fecha", "valor")
-    marked = materialize(mark_late(readings))
-    snapshots.store_verdicts(marked.where(~F.col("tardia")), test, warehouse)
-    return snapshots.refresh_verdicts(marked, marked.where("tardia"), test, warehouse)
+    data, snapshot = Dataset(spark, data_dir), OutlierSnapshot(Warehouse(spark, out_dir), OutlierTest(year))
+    readings = finite(data["observaciones"])
+    late = materialize(mark_late(readings.select("id", "estacion_id", "fecha", "valor")).where("tardia"))
+    punctual = lookup(readings, late.select("id"), ["id"], "left_anti")
+    snapshot.build({"observaciones": punctual, "estaciones": data["estaciones"], "sensores": data["sensores"]})
+    return snapshot.refresh(data, late)
 
 
 REFRESH_OUTLIER_SNAPSHOT_SQL = f"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import trends
 from sensorlake.operators.outliers import OutlierTest
+from sensorlake.plans import model_catalog
 from sensorlake.plans.normalize import READING_VIEW, STATION_VIEW, create_view
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.queries.shared_sql import LOCATIONS, PLAUSIBLE, half_up, judged
 from sensorlake.sources.dataset import Dataset
+from sensorlake.sources.warehouse import Warehouse
 
 
 def station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,38 @@ WITH {LOCATIONS} SELECT id AS observacion_id, locations.* FROM observaciones JOI
 """
 
 
+def publish_model_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the model and its views by name, and take stock of every station from a new session.
+
+    If both folders are one, the model that is stored there is published as it lies.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    if warehouse.folder != data_dir:
+        model_catalog.store_model(data, warehouse)
+    model_catalog.store_views(warehouse)
+    reader = spark.newSession()
+    model_catalog.attach(reader, warehouse.folder)
+    return reader.sql(_STATION_STOCK)
+
+
+_STATION_STOCK = """
+WITH counts AS (SELECT estacion_id, count(*) AS lecturas FROM v_ubicacion_observacion GROUP BY estacion_id),
+spans AS (
+    SELECT estacion_id, count(DISTINCT sensor_id) AS sensores, min(fecha) AS primera, max(fecha) AS ultima
+    FROM observaciones GROUP BY estacion_id)
+SELECT estacion_id, estacion_nombre, municipio_nombre, zona_nombre, departamento_nombre,
+       coalesce(lecturas, 0) AS lecturas, coalesce(sensores, 0) AS sensores, primera, ultima
+FROM v_ubicacion_estacion LEFT JOIN counts USING (estacion_id) LEFT JOIN spans USING (estacion_id)
+"""
+
+PUBLISH_MODEL_CATALOG_SQL = f"""
+WITH {LOCATIONS}
+SELECT estacion_id, estacion_nombre, municipio_nombre, zona_nombre, departamento_nombre, count(id) AS lecturas,
+       count(DISTINCT sensor_id) AS sensores, min(fecha) AS primera, max(fecha) AS ultima
+FROM locations LEFT JOIN observaciones USING (estacion_id) GROUP BY ALL
+"""
+
+
 def monthly_trend(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, province: str = "VALDORÍA", zone: str = "RÍO TALVÉ"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ that it is rewriting. A table has one writer at a time. Nothing is ever deleted.
 """
 
 from bisect import bisect_left
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -111,6 +111,12 @@ class Table:
         kept = [folder for folder in self.version().folders if not folder.endswith(dropped)]
         self.publish(self._write(rows, kept, batch=batch))
 
+    def add_column(self, name: str, kind: str) -> None:
+        """Give a published table that column, null in all its rows, unless it has it."""
+        version = self.version()
+        if version.schema and name not in (schema := StructType.fromJson(version.schema)).names:
+            self.publish(replace(version, number=version.number + 1, schema=schema.add(name, kind).jsonValue()))
+
     def partitions(self) -> list[str]:
         """The values of the table's partitions, as text."""
         return sorted({folder.rpartition("=")[2] for folder in self.version().folders})
@@ -122,7 +128,14 @@ class Table:
 
     def read_partitions(self, partitions: list[str], like: DataFrame) -> DataFrame:
         """`read_or_empty`, opening only the folders of the given partitions."""
-        return self.read_or_empty(like).where(F.col(self.partition_by).cast("string").isin(partitions))
+        wanted, version = {f"{self.partition_by}={value}" for value in partitions}, self.version()
+        folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+        return self.read(replace(version, folders=folders)) if self.exists() else no_rows(self.spark, like.schema)
+
+    def read_added(self, since: int) -> DataFrame:
+        """The rows in the folders that the version with that number did not have yet."""
+        known, version = set(self.version(since).folders), self.version()
+        return self.read(replace(version, folders=[folder for folder in version.folders if folder not in known]))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Regroup ``rows`` so that each partition gets few files; a large one is still split."""

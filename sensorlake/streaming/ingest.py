@@ -5,32 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import month_of
+from sensorlake.functions.times import day_of, month_of
 from sensorlake.operators import screening
+from sensorlake.operators.arrivals import unseen
 from sensorlake.operators.grouping import first_per_group, stack
 from sensorlake.operators.outliers import STATION_MONTH, fence_class, with_month_number
 from sensorlake.operators.readings import READING_KEY
 from sensorlake.operators.skew import lookup
 from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, validate
+from sensorlake.plans.collections import ACCEPTED_TEXTS, ReadingCollection
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.migrate import REFUSED
 from sensorlake.schemas import INCOMING_DOCUMENTS, TIME_SERIES
-from sensorlake.session import is_small
+from sensorlake.session import concurrently
 from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.tables import Table
-from sensorlake.sources.timeseries import MONTH, TimeSeriesStore
+from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.job import StreamJob, cached
 
 
 def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], number: int | None) -> None:
-    """Append the distinct rows whose key is not stored yet. Only the months of the rows are searched."""
+    """Append the distinct rows whose key is not stored yet, sorted so that a later batch can skip other days."""
     rows = rows.withColumn(MONTH, month_of(F.col("fecha")))
-    stored = table.read_partitions(table.partitions_of(rows), like=rows)
-    if is_small(rows):
-        # An anti join would shuffle those whole months. This leaves only the few matches to shuffle.
-        stored = lookup(stored, rows, key, "left_semi")
-    table.append(table.gather(rows.join(stored, list(key), "left_anti").select(*rows.columns)), number)
+    new = unseen(rows, table.read_partitions(table.partitions_of(rows), like=rows), key)
+    table.append(table.gather(new).sortWithinPartitions(MONTH, day_of(F.col("fecha")), "estacion_id"), number)
 
 
 def _without(documents: DataFrame, others: DataFrame) -> DataFrame:
@@ -86,47 +85,42 @@ class OutlierAlerts(StreamJob):
 
 
 class DocumentIngestion(StreamJob):
-    """Validates arriving reading documents and stores the good ones, typed, by station and time.
+    """Validates arriving reading documents and adds the good ones, typed, to the time series ``mediciones``.
 
-    An ``_id`` belongs to the valid document with the smallest arrival number. If that one turns up
-    after another was stored, it takes the other's place. Refused and displaced documents go to
-    ``documentos_rechazados``; the text of a displaced one is rebuilt from its stored fields.
+    An ``_id`` belongs to a migrated reading that has it, or else to the valid document with the smallest
+    arrival number. If that one turns up after another was stored, it takes the other's place. Refused
+    and displaced documents go to ``documentos_rechazados`` with the text in which they arrived, for which
+    purpose that of the accepted ones is kept in ``textos_aceptados``.
     """
 
-    _COLLECTION = "observaciones"
     _COLUMNS = ("_id", "entrega_id", *TIME_SERIES.names[1:])
 
     def __init__(self, warehouse: Warehouse):
-        self.series = TimeSeriesStore(warehouse.spark, warehouse.path("mediciones_validadas"))
-        super().__init__(self.series.table)
+        self.readings = ReadingCollection(warehouse)
+        super().__init__(self.readings.table)
         self.quarantine = warehouse.table(REFUSED)
+        self.texts = warehouse.table(ACCEPTED_TEXTS)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return validate(batch, [self._COLLECTION])
+        return validate(batch, ["observaciones"])
 
     def store(self, prepared: DataFrame, number: int | None) -> None:
         valid = prepared.where(F.col("resultado") == ACCEPTED).select(*self._COLUMNS)
-        rivals = self._stored_rivals(valid)
+        rivals = self.readings.holders(valid)
         claims = stack([valid.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))])
-        with cached(first_per_group(claims, ["_id"], "entrega_id", "is_new")) as owners:
+        with cached(first_per_group(claims, ["_id"], F.asc_nulls_first("entrega_id"), "is_new")) as owners:
             additions, refused = owners.where("is_new"), _without(prepared, owners)
-            displaced = _without(rivals, owners)
+            texts = prepared.join(additions, "entrega_id", "left_semi").select(*INCOMING_DOCUMENTS.names)
+            displaced = _without(rivals.where(F.col("entrega_id").isNotNull()), owners)
             months = self.table.partitions_of(displaced)
             if months:
-                as_text = F.to_json(F.struct(*TIME_SERIES.names))
-                rebuilt = displaced.withColumns({"coleccion": F.lit(self._COLLECTION), "documento": as_text})
                 staying = _without(self.table.read_partitions(months, like=rivals), displaced)
-                additions, refused = stack([additions, staying]), stack([refused, rebuilt])
+                originals = self.texts.read_or_empty(like=texts).join(displaced, "entrega_id", "left_semi")
+                additions, refused = stack([additions, staying]), stack([refused, originals])
             reason = F.coalesce(F.nullif("resultado", F.lit(ACCEPTED)), F.lit(DUPLICATE_ID)).alias("resultado")
-            self.quarantine.append(refused.select(*INCOMING_DOCUMENTS.names, reason, "campos"), number)
-            self.table.rewrite(self.series.arrange(additions.select(*self._COLUMNS)), months, number)
-
-    def _stored_rivals(self, valid: DataFrame) -> DataFrame:
-        """The stored documents with one of these ids.
-
-        Ids usually begin with their time of creation, so their range lets Parquet skip older files.
-        """
-        stored = self.table.read_or_empty(like=self.series.arrange(valid))
-        lowest, highest = valid.agg(F.min("_id"), F.max("_id")).first()
-        in_range = stored.where(F.col("_id").between(lowest, highest))
-        return in_range.join(valid.select("_id").distinct(), "_id", "left_semi")
+            concurrently(
+                self.table.spark,
+                lambda: self.quarantine.append(refused.select(*INCOMING_DOCUMENTS.names, reason, "campos"), number),
+                lambda: self.texts.append(texts.sortWithinPartitions("entrega_id"), number),
+            )
+            self.table.rewrite(self.readings.arrange(additions.select(*self._COLUMNS)), months, number)

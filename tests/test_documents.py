@@ -2,16 +2,20 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import migration, series
 from sensorlake.operators.integrity import Length, Range, orphans, repeated_keys, rule_breaches
+from sensorlake.operators.validation import mistyped_fields, validate
 from sensorlake.plans import migrate
+from sensorlake.plans.collections import Collection, insert_documents, open_collection
 from sensorlake.plans.ingest import QUARANTINE
+from sensorlake.queries.series import latest_readings_named
 from sensorlake.schemas import DIMENSIONS
-from tests.builders import at, hourly, model, numbered, reading, reading_document, readings, table
+from tests.builders import at, hourly, model, numbered, object_id, reading, reading_document, readings, table
 from tests.comparison import assert_rows, rows_of
 
 
@@ -125,3 +129,39 @@ def test_only_accepted_documents_are_stored_and_only_once(spark, warehouse):
 
     latecomer = table(spark, "documentos_entrantes", [(1, "observaciones", reading_document(1))])
     assert migrate.enforce_rules(latecomer, warehouse).first().resultado == "duplicate_id"
+
+
+def test_extra_fields_are_free_even_if_another_collection_names_them(spark):
+    zone = json.dumps({"_id": {"$oid": object_id(1)}, "nombre": "RÍO"})[:-1] + ', "valor": {"a": 1, "a": 2}}'
+    incoming = table(spark, "documentos_entrantes", [(1, "zonas", zone)])
+    assert validate(incoming).first().resultado == "accepted" and mistyped_fields(incoming).isEmpty()
+
+
+def test_inserted_documents_join_the_migrated_collections(spark, warehouse, monkeypatch):
+    before = model(spark, [reading(at(), 1), reading(at(40), 2)])
+    migrated = migrate.migrate_to_documents({name: migration.to_exported(rows) for name, rows in before.items()}, warehouse)
+    old, zone = migrated["observaciones"].where("valor = 1").first(), migrated["zonas"].first()
+    newest = {"estacion_id": old.estacion_id, "fecha": {"$date": "2024-09-01T00:00:00Z"}}
+    # Made-up documents, some of them deliberately broken.
+    offered = [
+        (1, "observaciones", reading_document(1, valor=7, **newest)),
+        (2, "zonas", reading_document(1, nombre="NUEVA")),
+        (3, "observaciones", reading_document(1, valor=8, **newest)),
+        (4, "observaciones", reading_document(_id={"$oid": old._id}, **newest)),
+        (5, "zonas", reading_document(_id={"$oid": zone._id}, nombre="OTRA")),
+        (6, "zonas", "{"),
+    ]
+    incoming = table(spark, "documentos_entrantes", offered)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Collection, "arrange", lambda *arguments: 1 / 0)
+        insert_documents(incoming, warehouse)
+    for _ in range(2):
+        stored = insert_documents(incoming, warehouse)
+        assert_rows(stored["zonas"].select("nombre", "entrega_id"), [("RÍO ALTO", None), ("COSTA", None), ("NUEVA", 2)])
+        latest = latest_readings_named(spark, warehouse.folder).select("posicion", "nombre_estacion", "valor")
+        assert_rows(latest, [(1, "ALFA", 7), (2, "ALFA", 2), (3, "ALFA", 1)])
+        refused = [(*document, "duplicate_id", None) for document in offered[2:5]] + [(*offered[5], "malformed", None)]
+        assert_rows(warehouse.read(migrate.REFUSED), refused)
+
+    searched = open_collection(warehouse, "observaciones")._candidates(stored["observaciones"].where("valor = 2"))
+    assert {Path(file).parent.name for file in searched.inputFiles()} == {"mes=2024-04-01"}

@@ -29,6 +29,16 @@ def test_corrections_run_in_order_on_whole_names(spark):
     )
 
 
+def test_five_thousand_chained_rules_apply_in_order(spark):
+    rules = [(number, f"N{number}\\", f"n{number + 1}\\", float(number), math.nan) for number in reversed(range(5_000))]
+    rows = raw(spark, *(raw_row(nombreestacion=name) for name in ("n0\\", "N4321\\", "otra")))
+    corrected = corrections.apply_corrections(rows, table(spark, "correcciones", rules))
+    assert_rows(
+        corrected.select("nombreestacion", "latitud", "longitud", "reglas_aplicadas"),
+        [("n5000\\", 4_999, math.nan, 5_000), ("n5000\\", 4_999, math.nan, 679), ("otra", 5, -75, 0)],
+    )
+
+
 def test_a_municipality_name_is_looked_up_within_its_province_and_zone(spark):
     rows = raw(
         spark,
@@ -136,3 +146,9 @@ def test_the_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert [counts["model"][name] for name in ("datos_provisionales", "cuarentena", "observaciones")] == [5, 2, 2]
     assert counts["reports"] == {"station_locations": 2, "observation_locations": 2, "outlier_snapshot": 0}
     assert counts["migration"][migrate.BREACHES] == 1
+
+    with pytest.raises(ValueError, match="another input"):
+        run_end_to_end(spark, delivery, output, year=2023)
+    Path(delivery, "datos_provisionales.csv", "late.csv").write_text("codigoestacion")
+    with pytest.raises(ValueError, match="another input"):
+        run_end_to_end(spark, delivery, output)

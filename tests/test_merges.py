@@ -2,8 +2,18 @@
 
 import pytest
 
+from sensorlake.operators.arrivals import on_days_of
+from sensorlake.operators.integrity import IntegrityError
 from sensorlake.operators.outliers import HIGH, OutlierTest, outlier_verdicts
-from sensorlake.plans import merges, snapshots
+from sensorlake.plans import merges
+from sensorlake.plans.incremental import load_delivery
+from sensorlake.plans.model_catalog import attach
+from sensorlake.plans.normalize import normalize, read_model
+from sensorlake.plans.snapshots import OUTLIERS, OutlierSnapshot
+from sensorlake.queries.outliers import outlier_frequency, outliers
+from sensorlake.queries.places import publish_model_catalog
+from sensorlake.schemas import COLUMN_COMMENTS, TABLE_COMMENTS
+from sensorlake.sources.dataset import Dataset
 from sensorlake.sources.tables import Table
 from tests.builders import PLACES, at, hourly, model, raw, raw_row, reading, readings, table
 from tests.comparison import assert_rows, rows_of
@@ -102,13 +112,70 @@ def test_daily_summaries_count_each_reading_once(spark, warehouse, stop_before_p
 def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, warehouse):
     test, values = OutlierTest(2024), [5, 5, 5, 5, 9]
     early = hourly(values) + hourly(values, station="B") + hourly(values, at(40))
-    everything = readings(spark, early + hourly([9, 9, 9, 90], at(1)))
-    arrivals = everything.where(f"id > {len(early)}")
-    snapshots.store_verdicts(readings(spark, early), test, warehouse)
+    everything = model(spark, early + hourly([9, 9, 9, 90], at(1)))
+    arrivals, snapshot = everything["observaciones"].where(f"id > {len(early)}"), OutlierSnapshot(warehouse, test)
+    snapshot.build(model(spark, early))
 
-    changes = snapshots.refresh_verdicts(everything, arrivals, test, warehouse)
+    changes = snapshot.refresh(everything, arrivals)
     assert_rows(changes.select("observacion_id", "tipo_antes", "tipo_despues"), [(5, HIGH, None), (19, None, HIGH)])
-    assert snapshots.refresh_verdicts(everything, arrivals, test, warehouse).isEmpty()
-    refreshed = warehouse.read(snapshots.VERDICTS)
+    assert snapshot.refresh(everything, arrivals).isEmpty()
+    refreshed = warehouse.read(OUTLIERS)
     assert_rows(refreshed, rows_of(outlier_verdicts(everything, test)))
     assert all("write=v1-" in path for path in refreshed.inputFiles() if "mes=4" in path)
+    assert_rows(outlier_frequency(spark, "no such folder", warehouse.folder), [(HIGH, 9, 2), (HIGH, 90, 1)])
+
+
+def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark, warehouse, any_scale):
+    merges.start_readings(readings(spark, hourly(range(24 * 70))), warehouse)
+    near = on_days_of(warehouse.read("observaciones"), readings(spark, [reading(at(3), 1), reading(at(40, hours=9), 1)]))
+    assert "Exchange hash" not in near._jdf.queryExecution().executedPlan().toString()
+    assert_rows(near.select("fecha"), [(at(day, hours=hour),) for day in (3, 40) for hour in range(24)])
+
+
+def test_a_repeated_id_is_refused_when_stored_and_when_merged(spark, warehouse, monkeypatch):
+    stored = model(spark, hourly([1, 2]))
+    with pytest.raises(IntegrityError, match="primary_key"):
+        merges.start_readings(stored["observaciones"].union(stored["observaciones"].where("id = 2")), warehouse)
+    merges.start_readings(stored["observaciones"], warehouse)
+    monkeypatch.setattr(merges, "last_id", lambda rows: 1)
+    with pytest.raises(IntegrityError, match="primary_key"):
+        merges.merge_readings(raw(spark, raw_row()), stored, warehouse, "marzo")
+    assert warehouse.read("observaciones").count() == 2
+
+
+def test_a_delivery_reaches_the_snapshot_and_the_catalog_despite_a_stop(spark, warehouse, stop_before_publishing):
+    def export(month, day, values):
+        times = (f"{month}/{day}/2024 {hour}:00:00 AM" for hour in range(1, 10))
+        return [raw_row(fechaobservacion=time, valorobservado=float(value)) for time, value in zip(times, values)]
+
+    test, first = OutlierTest(2024), export(3, 1, [5, 5, 5, 5, 9]) + export(4, 1, [5, 5, 5, 5, 8])
+    normalize(raw(spark, *first), table(spark, "correcciones", []), warehouse)
+    outliers(spark, warehouse.folder, warehouse.folder)
+    assert publish_model_catalog(spark, warehouse.folder, warehouse.folder).first().lecturas == 10
+    reader = spark.newSession()
+    attach(reader, warehouse.folder)
+
+    delivery = raw(spark, *export(3, 2, [9, 9, 9, 90]), *first)
+    with stop_before_publishing(OUTLIERS, 2):
+        load_delivery(delivery, warehouse, test, "marzo")
+    for _ in range(2):
+        _, after = load_delivery(delivery, warehouse, test, "marzo")
+        assert_rows(after, rows_of(outlier_verdicts(read_model(warehouse), test).drop("mes")))
+        assert [warehouse.table(name).version().number for name in ("observaciones", OUTLIERS)] == [2, 2]
+    assert all("write=v1-" in path for path in after.inputFiles() if "mes=4" in path)
+    assert_rows(reader.sql("SELECT valor FROM outlier_snapshot"), [(8,), (90,)])
+    assert reader.table("v_ubicacion_observacion").count() == 14
+
+
+def test_a_published_model_needs_nothing_but_its_folder(spark, sample_dir, warehouse):
+    for _ in range(2):
+        published = publish_model_catalog(spark, sample_dir, warehouse.folder)
+    for entry in published.sparkSession.catalog.listTables():
+        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {entry.namespace[0]}.{entry.name}")
+    reader = spark.newSession()
+    attach(reader, warehouse.folder)
+    stations = Dataset(spark, sample_dir)["estaciones"]
+    assert reader.table("v_ubicacion_estacion").count() == stations.count()
+    assert reader.catalog.getTable("estaciones").description == TABLE_COMMENTS["estaciones"]
+    columns = [(column.name, column.dataType, column.description) for column in reader.catalog.listColumns("estaciones")]
+    assert columns == [(name, kind, COLUMN_COMMENTS[name]) for name, kind in stations.dtypes]

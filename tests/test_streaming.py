@@ -174,18 +174,26 @@ def test_each_outlier_raises_one_alert(inbox, follow, tmp_path):
     assert_rows(alerts, [(30, "Outlier alto", 16), (0, "Outlier bajo", 16)])
 
 
-def test_an_earlier_document_displaces_a_stored_one_in_another_month(inbox, follow, interrupt, warehouse):
+@pytest.mark.parametrize("first", [(5, 6, 7), (1, 8, 9)])
+def test_an_earlier_document_displaces_a_stored_one_in_either_order(inbox, follow, interrupt, warehouse, first):
     def deliver(*documents):
         inbox.deliver("documentos_entrantes", [(number, "observaciones", text) for number, text in documents])
 
     # Made-up documents, some of them deliberately broken.
-    deliver((5, reading_document(1)), (6, reading_document(2)), (7, reading_document(3, valor=None)))
+    texts = {
+        1: reading_document(1, fecha={"$date": "2024-04-10T00:00:00Z"}),
+        5: reading_document(1, nota={"texto": "é"}).replace(", ", ",\n  "),
+        6: reading_document(2),
+        7: reading_document(3, valor=None),
+        8: reading_document(2, nota=[1]),
+        9: "{",
+    }
+    deliver(*((number, texts[number]) for number in first))
     follow(arrivals.follow_documents)
-    deliver((1, reading_document(1, fecha={"$date": "2024-04-10T00:00:00Z"})), (8, reading_document(2)), (9, "{"))
-    interrupt(arrivals.follow_documents, "mediciones_validadas")
+    deliver(*(entry for entry in texts.items() if entry[0] not in first))
+    interrupt(arrivals.follow_documents, "mediciones")
 
     stored = follow(arrivals.follow_documents).select("_id", "entrega_id", "fecha")
     assert_rows(stored, [(object_id(1), 1, at(40)), (object_id(2), 6, at())])
-    refused = warehouse.read(REFUSED).where("documento IS NOT NULL").select("entrega_id", "resultado", "campos")
-    duplicates = [(5, "duplicate_id", None), (8, "duplicate_id", None)]
-    assert_rows(refused, [*duplicates, (7, "invalid", "valor"), (9, "malformed", None)])
+    verdicts = {5: ("duplicate_id", None), 8: ("duplicate_id", None), 7: ("invalid", "valor"), 9: ("malformed", None)}
+    assert_rows(warehouse.read(REFUSED), [(n, "observaciones", texts[n], *verdict) for n, verdict in verdicts.items()])
