@@ -1,7 +1,7 @@
 """The DataFrame side that the operators share: batch functions as columns, bounded samples, work tables."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Any
@@ -44,6 +44,11 @@ def append_computed(
     return rows.select(*other_columns(rows, *struct.names), F.inline(F.array(computed(column))))
 
 
+def id_or_latest() -> Column:
+    """The ``doc_id`` as a long, with `LATEST_ID` for null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LATEST_ID))
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it has dots or backticks in it."""
     return F.col(f"`{name.replace('`', '``')}`")
@@ -55,6 +60,12 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     return [column_named(name) for name in rows.columns if name.lower() not in named]
 
 
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A few rows as a table that lives in the plan, so that reading it starts no task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)

@@ -10,13 +10,15 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, cycle
+from itertools import accumulate, cycle, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import other_columns, seeded_fraction
+from sensorlake.llm.frames import other_columns, seeded_fraction, small_table
 from sensorlake.llm.min_cost_flow import Arc, min_cost_flow
+from sensorlake.session import share_package
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -86,41 +88,66 @@ def apply_mix(docs: DataFrame, plan: MixPlan, seed: int = 0, slice_rows: int = 1
     """Add ``taken_for``, which names a source for each time the mix takes the document, and ``taken`` in words.
 
     A pattern's documents stand in a seeded order, repeated pass after pass, and its sources take
-    consecutive stretches of that line. A copy belongs to the stretch that holds its middle, so each end
-    of a flow is met to within half a document. The line is measured in slices of about ``slice_rows``, so
-    that no task sees a whole pattern. Documents without words are never taken; repeated rows each count.
-    ``docs`` are read twice, and need a ``doc_id``, which may be null.
+    consecutive stretches of that line. The line is measured in slices of about ``slice_rows``, so that no task
+    sees a whole pattern. Where a stretch ends, documents that no longer fit are passed over for ones that
+    do, so a flow is met to within half a document and mostly to a few words.
+
+    Documents without words are never taken; repeated rows each count. ``docs`` are those of the plan. They are
+    read twice, and need a ``doc_id``, which may be null.
     """
-    slice_rows = max(slice_rows, sum(plan.pattern_rows.values()) // _MAX_SLICES)
-    stretches = docs.sparkSession.createDataFrame(
-        [
-            (list(pattern), plan.pattern_sizes[pattern], plan.pattern_rows[pattern] // slice_rows + 1, _stretches(flow))
-            for pattern, flow in plan.flows.items()
-        ],
-        "pattern array<string>, lap long, slices long, stretches array<struct<source: string, until: long>>",
+    spark, slice_rows = docs.sparkSession, max(slice_rows, sum(plan.pattern_rows.values()) // _MAX_SLICES)
+    share_package(spark)
+    patterns = small_table(
+        spark,
+        "pattern array<string>, number int, slices long",
+        [(pattern, number, plan.pattern_rows[pattern] // slice_rows + 1) for number, pattern in enumerate(plan.flows)],
     )
-    draw = seeded_fraction(seed, "doc_id", "size").alias("draw")
+    lines = spark.sparkContext.broadcast([(plan.pattern_sizes[pattern], flow) for pattern, flow in plan.flows.items()])
+    row = F.struct(*other_columns(docs, "taken_for", "taken")).alias("row")
     sliced = (
-        docs.select(F.struct(*other_columns(docs, "taken_for", "taken")).alias("row"), _pattern(), _size(), draw)
-        .join(F.broadcast(stretches), "pattern", "left")
-        .withColumn("slice", F.floor(F.col("draw") * F.col("slices")))
-    )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slice_ends = sliced.groupBy("pattern", "slice").agg(
-        F.sum(F.sum("size")).over(earlier.partitionBy("pattern").orderBy("slice")).alias("slice_end")
-    )
-    from_end = F.sum("size").over(earlier.partitionBy("pattern", "slice").orderBy(F.desc("draw"), "row.doc_id"))
-    placed = sliced.join(F.broadcast(slice_ends), ["pattern", "slice"], "left").withColumn(
-        "middle", F.col("slice_end") - from_end + F.shiftright("size", 1)
+        docs.select(row, _pattern(), _size(), seeded_fraction(seed, "doc_id", "size").alias("draw"))
+        .join(F.broadcast(patterns), "pattern")
+        .select("row", "size", "draw", "number", F.floor(F.col("draw") * F.col("slices")).alias("slice"))
     )
+    so_far = F.sum(F.sum("size")).over(Window.partitionBy("number").orderBy("slice"))
+    starts = sliced.groupBy("number", "slice").agg((so_far - F.sum("size")).alias("start"))
+
+    def deal(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        takers = _deal(rows["size"].to_pylist(), rows["start"][0].as_py(), *lines.value[rows["number"][0].as_py()])
+        return rows.select(["row", "size"]).append_column("taken_for", pa.array(takers, pa.list_(pa.string())))
 
-    line_end = F.try_element_at("stretches", F.lit(-1))["until"]
-    copies = F.when((F.col("size") > 0) & (F.col("middle") < line_end), F.sequence("middle", line_end - 1, "lap"))
-    takers = F.transform(copies, lambda at: F.filter("stretches", lambda stretch: at < stretch["until"])[0]["source"])
-    dealt = placed.withColumn("taken_for", F.coalesce(takers, F.array().cast("array<string>")))
+    schema = sliced.select("row", "size", F.lit(None).cast("array<string>").alias("taken_for")).schema
+    dealt = sliced.join(F.broadcast(starts), ["number", "slice"]).groupBy("number", "slice").applyInArrow(deal, schema)
     return dealt.select("row.*", "taken_for", (F.size("taken_for") * F.col("size")).alias("taken"))
 
 
+def _deal(sizes: Sequence[int], start: int, lap: int, flow: Mapping[Source, int]) -> list[list[Source]]:
+    """The takers of each document of a slice, which begins at ``start`` in each pass of ``lap`` words."""
+    takers, total, bounds = [[] for _ in sizes], sum(sizes), [0, *accumulate(flow.values())]
+    for low in range(start, bounds[-1], max(lap, 1)):
+        waiting, position = [number for number, size in enumerate(sizes) if size > 0], low
+        for source, (begin, end) in zip(flow, pairwise(bounds)):
+            if max(begin, low) < min(end, low + total):
+                chosen = _fill(waiting, sizes, end - position)
+                for number in chosen:
+                    takers[number].append(source)
+                    position += sizes[number]
+                waiting = [number for number in waiting if number not in chosen]
+    return takers
+
+
+def _fill(waiting: Sequence[int], sizes: Sequence[int], room: int) -> set[int]:
+    """Take each document in turn if it fits, and then the smallest other one if that comes closer."""
+    chosen = set()
+    for number in waiting:
+        if sizes[number] <= room:
+            chosen.add(number)
+            room -= sizes[number]
+    smallest = min((number for number in waiting if number not in chosen), key=sizes.__getitem__, default=None)
+    return chosen | {smallest} if smallest is not None and sizes[smallest] < 2 * room else chosen
+
+
 def _pattern() -> Column:
     return F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))).alias("pattern")
 
@@ -133,10 +160,6 @@ def _by_name(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _stretches(flow: Mapping[Source, int]) -> list[tuple[Source, int]]:
-    return list(zip(flow, accumulate(flow.values())))
-
-
 def _overlapping(patterns: Mapping[Pattern, int]) -> Iterator[list[Pattern]]:
     """Families of patterns that are tied together by shared sources. Each is a network of its own."""
     holders, seen = defaultdict(list), set()

@@ -20,7 +20,8 @@ def test_a_flow_is_rerouted_to_make_room():
 
 
 def test_the_excess_over_a_ceiling_is_shared_again_and_again():
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 3, "c": 1, None: 1}, {"a": 10, "b": 40, "c": 99, None: 99, "d": 9})
+    ceilings = {"a": 10, "b": 40, "c": 99, None: 99, "d": 9}
+    shares = capped_shares(Fraction(100), {"a": 5, "b": 3, "c": 1, None: 1}, ceilings)
     assert shares == {"a": 10, "b": 40, "c": 25, None: 25, "d": 0}
 
 
@@ -35,7 +36,7 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     assert flows["big", "small"]["small"] >= 2 * 400 and flows[("small",)]["small"] >= 2 * 100
 
 
-def test_each_source_comes_within_half_a_document_of_its_target(spark):
+def test_each_source_comes_within_a_few_words_of_its_target(spark):
     rng = random.Random(0)
     names = ["hot"] * 600 + ["B"] * 20 + ["é"] * 200 + [None] * 200
     rows = [(number, rng.randint(0, 90), [name]) for number, name in enumerate(names)]
@@ -50,7 +51,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
         taken.update({source: row.size * row.taken_for.count(source) for source in row.taken_for})
         assert row.taken == len(row.taken_for) * (row.size or 0) and len(row.taken_for) <= 3 and row.row == "mine"
     assert mixed.count() == len(rows)
-    assert all(abs(taken[source] - target) <= 46 for source, target in plan.targets.items())
+    assert all(abs(taken[source] - target) <= 23 for source, target in plan.targets.items())
     assert_rows(apply_mix(docs.repartition(5), plan, slice_rows=50), rows_of(mixed))
     assert not apply_mix(docs, plan, seed=1, slice_rows=50).exceptAll(mixed).isEmpty()
 
