@@ -6,21 +6,31 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import queries
 from sensorlake.session import start_session
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+
+def commands_of(module: ModuleType) -> Commands:
+    """A module's own public functions that take a session, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(function).parameters
+    }
+
+
+def commands() -> Commands:
     """The ready-made queries and jobs by name."""
     found = {}
     for entry in pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and "spark" in inspect.signature(function).parameters:
-                found[name] = function
+        found |= commands_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
@@ -35,10 +45,10 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlake", description="Run one query or job.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in offered.items():
         description = inspect.getdoc(function).replace("``", "")
         command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -49,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command, and save or print its result."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Commands | None = None) -> None:
+    """Run one of the `commands`, or of the ``offered`` ones, and save or print its result."""
+    arguments = vars(_parser(offered or commands()).parse_args(argv))
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
     result = function(SparkSession.getActiveSession() or start_session(), **arguments)
     if save:

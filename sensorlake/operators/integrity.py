@@ -146,7 +146,8 @@ def primary_key_violations(rows: DataFrame, table: str) -> DataFrame:
         id_range = F.bitmap_bucket_number("id").alias("id_range")
         bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id")))
         suspect = rows.groupBy(id_range).agg((bits < F.count("id")).alias("short")).where("short")
-        rows = rows.limit(0) if suspect.isEmpty() else rows.select("id", id_range).join(suspect, "id_range", "left_semi")
+        in_suspect_ranges = rows.select("id", id_range).join(suspect, "id_range", "left_semi")
+        rows = rows.limit(0) if suspect.isEmpty() else in_suspect_ranges
     return _report(_repeats(rows, ["id"]), table, "primary_key")
 
 

@@ -163,8 +163,9 @@ def with_run_length(readings: DataFrame, runs: DataFrame, keys: Sequence[str]) -
     run = F.struct("desde", "primera_id", "hasta", "minimo", "maximo", "lecturas").alias("_start")
     starts = runs.select(*keys, F.col("desde").alias("fecha"), F.col("primera_id").alias("id"), run)
     merged = with_running(stack([readings, starts]), keys, ["fecha", "id"], _run=Running("max", F.col("_start")))
-    inside = (F.col("fecha") <= F.col("_run.hasta")) & F.col("valor").between(F.col("_run.minimo"), F.col("_run.maximo"))
-    length = F.when(inside, F.col("_run.lecturas")).alias("racha")
+    latest = F.col("_run")
+    inside = (F.col("fecha") <= latest["hasta"]) & F.col("valor").between(latest["minimo"], latest["maximo"])
+    length = F.when(inside, latest["lecturas"]).alias("racha")
     return merged.where(F.col("_start").isNull()).select(*readings.columns, length)
 
 

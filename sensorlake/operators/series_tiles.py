@@ -14,7 +14,7 @@ from sensorlake.session import share_package, shuffle_partitions
 
 
 class SeriesTile:
-    """``values`` has a row for each of the ``stations`` and a column for each of the ``days``; NaN where none is known."""
+    """``values`` has a row for each of the ``stations`` and a column for each of the ``days``; NaN is a gap."""
 
     def __init__(self, rows: pa.Table):
         series = rows["series"].combine_chunks()

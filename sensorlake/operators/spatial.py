@@ -69,7 +69,9 @@ def neighbour_check(
     )
 
 
-def neighbour_correlation(model: Model, radius_km: float = NEARBY_KM, min_days: int = 10, block: int = 256) -> DataFrame:
+def neighbour_correlation(
+    model: Model, radius_km: float = NEARBY_KM, min_days: int = 10, block: int = 256
+) -> DataFrame:
     """For each two nearby stations, the correlation and mean difference of their common daily means.
 
     A task holds the series of about ``block`` stations on either side, and yields one row per pair.
@@ -87,7 +89,8 @@ def neighbour_correlation(model: Model, radius_km: float = NEARBY_KM, min_days:
             }
 
     series = _packed_series(model, station_days(model["observaciones"]), "promedio", F.lit(0))
-    schema = "estacion_a string, estacion_b string, distancia_km double, dias long, correlacion double, diferencia_media double"
+    pair = "estacion_a string, estacion_b string, distancia_km double"
+    schema = f"{pair}, dias long, correlacion double, diferencia_media double"
     return compare_in_tiles(neighbourhood_tiles(series, radius_km, block, block), correlate, schema)
 
 

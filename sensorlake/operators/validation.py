@@ -66,8 +66,8 @@ def _parsed(incoming: DataFrame, collections: Collection[str]) -> DataFrame:
 
     def own_fields(collection: str) -> Column:
         def as_map(parsed: Column) -> Column:
-            fields = FIELDS[collection]
-            return F.when(parsed.isNotNull(), F.map_from_arrays(F.lit(list(fields)), F.array(*(parsed[f] for f in fields))))
+            entries = (part for field in FIELDS[collection] for part in (F.lit(field), parsed[field]))
+            return F.when(parsed.isNotNull(), F.create_map(*entries))
 
         return let(parse_object(F.col("documento"), FIELDS[collection]), as_map)
 

@@ -59,7 +59,7 @@ class EndToEnd:
     def _claim_output(self) -> None:
         entries = Folder(self._spark, self._input_dir).names()
         paths = [f"{self._input_dir}/{name}" for name in entries if name.partition(".")[0] in (STAGING, "correcciones")]
-        ours, output = {**fingerprint(self._spark, paths), **asdict(self._test)}, Folder(self._spark, self._output.folder)
+        ours, output = fingerprint(self._spark, paths) | asdict(self._test), Folder(self._spark, self._output.folder)
         if not output.has(_INPUT_RECORD):
             output.create_record(_INPUT_RECORD, ours)
         elif (theirs := output.read_record(_INPUT_RECORD)) != ours:

@@ -80,7 +80,8 @@ def attach(spark: SparkSession, folder: str) -> None:
 def _point_to(table: Table, name: str) -> None:
     """Name exactly the folders of the latest version. The entry is external, so dropping it touches no file."""
     spark, version = table.spark, table.version()
-    columns = StructType([column for column in StructType.fromJson(version.schema) if column.name != version.partition_by])
+    stored = StructType.fromJson(version.schema)
+    columns = StructType([column for column in stored if column.name != version.partition_by])
     folders = "{" + ",".join(version.folders or ["none"]) + "}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     path = f"{Folder(spark, table.path).address()}/{folders}"

@@ -80,7 +80,8 @@ class OutlierSnapshot:
         """
         current, covered = self._readings.version(), self.table.version().last_batch
         model = {name: parents[name] for name in ("estaciones", "sensores")} | {"observaciones": self._readings.read()}
-        if not (self.is_stored() and covered > 0 and set(self._readings.version(covered).folders) <= set(current.folders)):
+        only_appended = covered > 0 and set(self._readings.version(covered).folders) <= set(current.folders)
+        if not (only_appended and self.is_stored()):
             return self.build(model, current.number)
         if covered < current.number:
             self.refresh(model, self._readings.read_added(covered), current.number)

@@ -65,7 +65,8 @@ def outlier_frequency(
     """Count the outlier snapshot in ``out_dir`` by class and exact value. It is built only if there is none yet."""
     warehouse, test = Warehouse(spark, out_dir), OutlierTest(year, fence, z_limit)
     snapshot = OutlierSnapshot(warehouse, test)
-    return fences.outlier_frequency(snapshot.read() if snapshot.is_stored() else _build_snapshot(data_dir, warehouse, test))
+    stored = snapshot.read() if snapshot.is_stored() else _build_snapshot(data_dir, warehouse, test)
+    return fences.outlier_frequency(stored)
 
 
 OUTLIER_FREQUENCY_SQL = f"SELECT tipo_outlier, valor, count(*) AS total FROM ({OUTLIERS_SQL}) GROUP BY ALL"

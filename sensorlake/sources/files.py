@@ -58,5 +58,5 @@ class Folder:
 def fingerprint(spark: SparkSession, paths: list[str]) -> dict[str, int | None]:
     """The number of files under the paths, their bytes, and a hash of their names, sizes and times. None is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), listing.alias("hash")).first().asDict()
+    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
+    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), listing).first().asDict()

@@ -38,7 +38,8 @@ def test_stores_are_matched_by_position_time_and_value(spark, tmp_path):
         estaciones_doc=[("doc", "x", "x", 5.0, -75.0)],
         mediciones=[(object_id(number), *row) for number, *row in numbered(documents)],
     )
-    assert_rows(audits.reconcile_stores(spark, data), [("A", MARCH, 3, 2, 1, 2, 1, False), (None, APRIL, 0, 1, 0, 0, 1, False)])
+    expected = [("A", MARCH, 3, 2, 1, 2, 1, False), (None, APRIL, 0, 1, 0, 0, 1, False)]
+    assert_rows(audits.reconcile_stores(spark, data), expected)
 
 
 def test_gaps_completeness_and_lateness(spark, tmp_path):
@@ -50,7 +51,8 @@ def test_gaps_completeness_and_lateness(spark, tmp_path):
         *((station, date(2024, 1, 1), date(2024, 12, 31), 366) for station in "BC"),
     ]
     assert_rows(coverage.station_gap_runs(spark, data), gaps)
-    assert_rows(coverage.station_completeness(spark, data), [("A", "01", 5, at(), at(10), 3_600, 237 * 3_600, 241, 5 / 241)])
+    completeness = ("A", "01", 5, at(), at(10), 3_600, 237 * 3_600, 241, 5 / 241)
+    assert_rows(coverage.station_completeness(spark, data), [completeness])
     assert_rows(coverage.late_arrival_audit(spark, data), [("A", 6, 3, 2, 2, 239 * 3_600)])
 
 

@@ -139,7 +139,8 @@ def test_extra_fields_are_free_even_if_another_collection_names_them(spark):
 
 def test_inserted_documents_join_the_migrated_collections(spark, warehouse, monkeypatch):
     before = model(spark, [reading(at(), 1), reading(at(40), 2)])
-    migrated = migrate.migrate_to_documents({name: migration.to_exported(rows) for name, rows in before.items()}, warehouse)
+    exported = {name: migration.to_exported(rows) for name, rows in before.items()}
+    migrated = migrate.migrate_to_documents(exported, warehouse)
     old, zone = migrated["observaciones"].where("valor = 1").first(), migrated["zonas"].first()
     newest = {"estacion_id": old.estacion_id, "fecha": {"$date": "2024-09-01T00:00:00Z"}}
     # Made-up documents, some of them deliberately broken.

@@ -127,7 +127,8 @@ def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, warehouse):
 
 def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark, warehouse, any_scale):
     merges.start_readings(readings(spark, hourly(range(24 * 70))), warehouse)
-    near = on_days_of(warehouse.read("observaciones"), readings(spark, [reading(at(3), 1), reading(at(40, hours=9), 1)]))
+    delivery = readings(spark, [reading(at(3), 1), reading(at(40, hours=9), 1)])
+    near = on_days_of(warehouse.read("observaciones"), delivery)
     assert "Exchange hash" not in near._jdf.queryExecution().executedPlan().toString()
     assert_rows(near.select("fecha"), [(at(day, hours=hour),) for day in (3, 40) for hour in range(24)])
 
@@ -177,5 +178,5 @@ def test_a_published_model_needs_nothing_but_its_folder(spark, sample_dir, wareh
     stations = Dataset(spark, sample_dir)["estaciones"]
     assert reader.table("v_ubicacion_estacion").count() == stations.count()
     assert reader.catalog.getTable("estaciones").description == TABLE_COMMENTS["estaciones"]
-    columns = [(column.name, column.dataType, column.description) for column in reader.catalog.listColumns("estaciones")]
+    columns = [(entry.name, entry.dataType, entry.description) for entry in reader.catalog.listColumns("estaciones")]
     assert columns == [(name, kind, COLUMN_COMMENTS[name]) for name, kind in stations.dtypes]

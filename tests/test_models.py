@@ -207,7 +207,7 @@ def test_spikes_markers_and_stuck_stretches_are_each_found(spark, warehouse):
     days.loc[planted["marker"], "valor"] = np.resize([0, -99.9, 127], len(planted["marker"]))
     days.loc[planted["stuck"], "valor"] = days.valor[planted["stuck"][::8]].to_numpy().repeat(8)
     network["observaciones"] = spark.createDataFrame(days, network["observaciones"].schema)
-    scores = learning.learn_sensor_faults(network, warehouse).toPandas().sort_values("observacion_id", ignore_index=True)
+    scores = learning.learn_sensor_faults(network, warehouse).orderBy("observacion_id").toPandas()
 
     assert np.isfinite(scores.puntuacion).all() and scores.nlargest(10, "puntuacion").valor.isin([-99.9, 127]).all()
     kind = np.select([scores.causa == "atasco", scores.valor.isin([0, -99.9, 127])], ["stuck", "marker"], "spike")

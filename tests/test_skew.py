@@ -61,7 +61,7 @@ def test_thousands_of_hot_keys_are_all_spread(spark, at_scale, configure):
 
 
 def test_a_tiny_file_with_millions_of_rows_is_crowded(spark, tmp_path):
-    spark.range(3_000_000).select(F.lit("A").alias("key"), F.lit(2.0).alias("value")).write.parquet(str(tmp_path / "flood"))
+    spark.range(3_000_000).selectExpr("'A' AS key", "2D AS value").write.parquet(str(tmp_path / "flood"))
     rows = spark.read.parquet(str(tmp_path / "flood"))
     assert is_small(rows) and skew.hot_keys(rows, ["key"]) is not None
     assert_rows(skew.crowded_groups(rows, ["key"]), [("A",)])
