@@ -222,8 +222,8 @@ def _index_type(size: int) -> type:
 def _unroll(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position in some runs, the number of its run and how many repeats of its symbol follow it."""
     long = np.flatnonzero(runs > 1)
-    further = runs[long] - 1
-    return np.append(np.arange(len(runs)), long.repeat(further)), np.append(np.zeros(len(runs), int), ranges(1, further))
+    further, lasts = runs[long] - 1, np.arange(len(runs))
+    return np.append(lasts, long.repeat(further)), np.append(np.zeros_like(lasts), ranges(1, further))
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import LATEST_ID, append_computed, group_count, work_tables
+from sensorlake.llm.frames import LATEST_ID, append_computed, group_count, id_or_latest, work_tables
 from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.parcels import arrow_schema
 from sensorlake.operators.components import connected_components
@@ -27,6 +27,7 @@ from sensorlake.operators.skew import never_broadcast
 from sensorlake.sources.scratch import materialize
 
 _IDENTITY = ["id", "text_hash"]
+_LINKS = "a long, b long"
 # About so many bytes of text are verified together, and so many of one hub's texts share a cell.
 _BATCH_BYTES = 4 << 20
 _CELL_BYTES = 1 << 20
@@ -53,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 def _identity() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LATEST_ID)).alias("id"), F.xxhash64("text").alias("text_hash")]
+    return [id_or_latest().alias("id"), F.xxhash64("text").alias("text_hash")]
 
 
 def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
@@ -103,11 +104,11 @@ class _Linker:
 
     def links(self) -> DataFrame:
         hubs = self.store(self._hubs())
-        spokes = hubs.where(F.col("hub") != F.col("node")).select(
-            F.col("node").alias("tile"), F.explode(F.array("node", "hub")).alias("node"), F.lit(-1).alias("band"), "cell"
-        )
-        first_links = self.store(self._verify(spokes.withColumn("side", F.col("node"))))
-        return first_links.union(self.store(self._verify(self._tiles(self.store(self._labels(hubs, first_links))))))
+        spokes = hubs.where(F.col("hub") != F.col("node")).withColumnRenamed("node", "tile")
+        ends = spokes.select("tile", "cell", F.explode(F.array("tile", "hub")).alias("node"))
+        to_hubs = self.store(self._verify(ends.withColumns({"side": F.col("node"), "band": F.lit(-1)})))
+        labelled = self.store(self._labels(hubs, to_hubs))
+        return to_hubs.union(self.store(self._verify(self._tiles(labelled))))
 
     def _hubs(self) -> DataFrame:
         """Each node's ``hub``, and its ``cell``: a bounded part of the nodes with that hub, verified together."""
@@ -126,13 +127,13 @@ class _Linker:
         both_ways = links.toDF("node", "hub").union(links.select("b", "a"))
         joined = hubs.join(both_ways, ["node", "hub"], "left_semi").select("node", "hub")
         onward = joined.join(joined.toDF("hub", "beyond"), "hub", "left")
-        labelled = hubs.drop("hub").join(onward, "node", "left")
-        return self.members.join(labelled.select("node", "cell", F.coalesce("beyond", "hub", "node").alias("label")), "node")
+        label = F.coalesce("beyond", "hub", "node").alias("label")
+        return self.members.join(hubs.drop("hub").join(onward, "node", "left").select("node", "cell", label), "node")
 
     def _tiles(self, labelled: DataFrame) -> DataFrame:
         """Cut each bucket with several labels into parts. Each part outside its ``main`` label meets every part."""
-        by_label = labelled.groupBy("bucket", "label").count()
-        mixed = by_label.groupBy("bucket").agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("main"))
+        by_label = labelled.groupBy("bucket", "label").count().groupBy("bucket")
+        mixed = by_label.agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("main"))
         settled = F.when(F.col("total") > self.tile_nodes, F.col("main.count")).otherwise(0)
         grids = mixed.where(F.col("total") > F.col("main.count")).select(
             "bucket",
@@ -160,7 +161,7 @@ class _Linker:
         """Shortlist the pairs of each tile by their sketches, then send each text once to where it is compared."""
         spark, similarity, tiles = tiles.sparkSession, self.similarity, self.store(tiles)
         declared = "meeting long, left array<long>, right array<long>, nodes array<long>, bytes array<int>"
-        parcel_schema, link_schema = arrow_schema(declared), arrow_schema("a long, b long")
+        parcel_schema, link_schema = arrow_schema(declared), arrow_schema(_LINKS)
         batches = group_count(spark, tiles.count(), 8 * self.tile_nodes)
         parcels = self.store(
             tiles.join(self.candidates.select("node", "n_shingles", "bytes", "sketch"), "node")
@@ -176,5 +177,5 @@ class _Linker:
             needed.join(self.candidates.select("node", "text"), "node")
             .groupBy("batch")
             .cogroup(parcels.select(batch, "left", "right").groupBy("batch"))
-            .applyInArrow(lambda texts, pairs: pa.table(similarity.confirm(texts, pairs), link_schema), "a long, b long")
+            .applyInArrow(lambda texts, pairs: pa.table(similarity.confirm(texts, pairs), link_schema), _LINKS)
         )

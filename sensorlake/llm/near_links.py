@@ -74,7 +74,8 @@ class Similarity:
             members[name].to_numpy() for name in ("tile", "side", "band", "cell", "node", "n_shingles", "bytes")
         )
         sketches = Texts.of(members["sketch"]).data.view(np.uint16).reshape(-1, self.registers)
-        side_end, tile_end = (np.repeat(runs[1:], np.diff(runs)) for runs in (run_offsets(tile, side), run_offsets(tile)))
+        sides, tiles = run_offsets(tile, side), run_offsets(tile)
+        side_end, tile_end = (np.repeat(runs[1:], np.diff(runs)) for runs in (sides, tiles))
         partners, pairs = tile_end - side_end, []
         for rows in weighted_slices(partners, 1 << 13):
             left = np.repeat(np.arange(rows.start, rows.stop), partners[rows])

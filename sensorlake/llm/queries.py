@@ -5,11 +5,13 @@ which is enough to compare two runs. A ``*_SQL`` constant states the result, or
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.bpe import encode_texts
+from sensorlake.llm.frames import small_table
 from sensorlake.llm.language_id import fit_language_model, identify_languages
 from sensorlake.llm.mixing import apply_mix, plan_mix, repeating_weights
 from sensorlake.llm.near_dedup import near_duplicate_groups
@@ -32,6 +34,9 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+_WORDS = r"""
+words AS (SELECT *, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents)"""
+
 
 def default_ranks_path() -> str:
     """The 50k byte-level rank file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -71,9 +76,10 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     counted = word_counts(_table(spark, data_dir, "documents", "doc_id", "source", "text"))
     docs = materialize(counted.drop("text")).withColumn("sources", F.array("source"))
     plan = plan_mix(docs, SOURCE_WEIGHTS)
-    quotas = spark.createDataFrame(
-        [([source], size, plan.targets[source]) for source, size in plan.source_sizes.items()],
+    quotas = small_table(
+        spark,
         "sources array<string>, source_size long, target double",
+        [([source], size, plan.targets[source]) for source, size in plan.source_sizes.items()],
     )
     mixed = apply_mix(docs, plan, seed).join(F.broadcast(quotas), "sources")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -87,6 +93,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
+# States the columns up to ``base_failed``.
+RULE_COUNTS_SQL = rf"""
+WITH {_WORDS},
+windows AS (
+    SELECT doc_id, i FROM (SELECT doc_id, i, w[i:i + 2] AS key FROM words, unnest(range(1, len(w) - 1)) AS starts(i))
+    QUALIFY count(*) OVER (PARTITION BY doc_id, key) > 1),
+repeats AS (SELECT doc_id, count(DISTINCT i + range) AS covered FROM windows, range(3) GROUP BY doc_id),
+lines AS (
+    SELECT *, [l FOR l IN split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS l FROM words)
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+       len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+       len(l) - len(list_distinct(l)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM lines LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. The URLs that the rules decide are the labels from which the rest is learned."""
     pages = _table(spark, data_dir, "pages", "page_id", "url")
@@ -107,6 +130,25 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3,
     return near_duplicate_groups(docs, Similarity(shingle_words, threshold))
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE {_WORDS},
+shingles AS (
+    SELECT DISTINCT doc_id, translate(shingle, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS shingle
+    FROM (
+        SELECT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
+        FROM words WHERE len(w) > 0)),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),
+reach AS (SELECT doc_id, doc_id AS a FROM documents UNION SELECT doc_id, b FROM reach JOIN links USING (a))
+SELECT doc_id, n AS n_shingles, min(a) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report the number of tokens and the digests of both."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
@@ -125,6 +167,21 @@ def repeated_words(spark: SparkSession, data_dir: str, length: int = 50) -> Data
     return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
 
 
+REPEATED_WORDS_SQL = f"""
+WITH {_WORDS},
+places AS (SELECT doc_id, generate_subscripts(w, 1) AS i, unnest(w) AS word FROM words),
+windows AS (
+    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS key
+    FROM places),
+repeats AS (SELECT doc_id, i FROM windows WHERE len(key) = 50 QUALIFY doc_id > min(doc_id) OVER (PARTITION BY key)),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY i) AS remainder
+    FROM places ANTI JOIN (SELECT doc_id, i + range AS i FROM repeats, range(50)) USING (doc_id, i) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, n_words - coalesce(n, 0) AS n_removed, sha256(coalesce(remainder, '')) AS kept_sha256
+FROM words LEFT JOIN kept USING (doc_id)
+"""
+
+
 def similar_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """Find the nearest embeddings of each one whose id is divisible by ``every``."""
     vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")

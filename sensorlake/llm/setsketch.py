@@ -65,6 +65,6 @@ class JointEstimate:
         return sum(count * np.log(np.maximum(chance, 1e-12)) for count, chance in zip(self._counts, chances))
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """Which pairs a likelihood-ratio test cannot rule out. It loses about ``miss_rate`` of those at ``threshold``."""
+        """Which pairs a likelihood-ratio test cannot rule out. It loses about ``miss_rate`` at the threshold."""
         best = self.most_likely()
         return (best >= threshold) | (self.log_likelihood(threshold) - self.log_likelihood(best) >= np.log(miss_rate))

@@ -39,7 +39,7 @@ from sensorlake.llm.arrays import (
     stable_order,
     window_hashes,
 )
-from sensorlake.llm.frames import LATEST_ID, group_count, other_columns
+from sensorlake.llm.frames import group_count, id_or_latest, other_columns
 from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, structs, unpack
 from sensorlake.llm.text import Pieces, Texts
 from sensorlake.session import share_package
@@ -49,6 +49,8 @@ _BYTE_HASHES = scramble(np.arange(256))
 _SHARD_CHANGE_BYTES = 4096
 # A route is the hash of a shard, followed by so many bits for the binary logarithm of its slices.
 _LEVEL_BITS = 5
+# A census entry and its reply have 32 bits of a signature in their high half.
+_LOW_HALF = 0xFFFFFFFF
 
 _STRETCHES = (
     "shard long, doc_id array<long>, block array<long>, start array<long>, level array<long>, text array<binary>"
@@ -128,7 +130,7 @@ class BlockedCorpus:
         self._router = _Router(length, by_words, blocks, slice_documents, min(top_level, (1 << _LEVEL_BITS) - 1))
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-            F.coalesce(F.col("doc_id").cast("long"), F.lit(LATEST_ID)).alias("doc_id"),
+            id_or_latest().alias("doc_id"),
             F.col("text").cast("binary"),
             F.struct(*other_columns(docs, "text")).alias("row"),
         )
@@ -284,10 +286,11 @@ class _Router:
     def stretches(self, block: pa.Table, replies: pa.Table, shards: int) -> dict:
         """Send each run of windows that have one route to its shard."""
         units, routes = self.units(block), unpack(replies, "routes")
-        known = np.repeat(replies["bucket"].to_numpy(), parcel_sizes(replies, "routes")) << 32 | routes >> 32 & 0xFFFFFFFF
+        buckets = np.repeat(replies["bucket"].to_numpy(), parcel_sizes(replies, "routes"))
+        known = (buckets << 32) | ((routes >> 32) & _LOW_HALF)
         starts, ends, signatures, text = self._signature_runs(units)
         reply = pc.index_in(pa.array(signatures), pa.array(known)).fill_null(-1).to_numpy()
-        route = np.append(routes & 0xFFFFFFFF, -1)[reply]
+        route = np.append(routes & _LOW_HALF, -1)[reply]
         runs = run_offsets(route, text)
         shared = route[runs[:-1]] >= 0
         first, last = runs[:-1][shared], runs[1:][shared] - 1
@@ -326,7 +329,8 @@ class _Router:
         homes = window_hashes(single.hashes(), self.length)[:: self.length]
         starts = stretches.start[of] + windows - units.offsets[of]
         levels = np.maximum(stretches.level[of] - self.levels_per_round, 0)
-        return self._parcels(Stretches(stretches.doc_id[of], stretches.block[of], starts, levels, single), homes, shards)
+        promoted = Stretches(stretches.doc_id[of], stretches.block[of], starts, levels, single)
+        return self._parcels(promoted, homes, shards)
 
     def _cut_out(self, units: Units, first_windows: np.ndarray, window_ends: np.ndarray) -> Units:
         texts = units.texts.excerpts(*units.byte_spans(first_windows, window_ends + self.length - 1))

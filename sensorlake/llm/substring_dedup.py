@@ -22,7 +22,7 @@ from sensorlake.llm.shared_windows import BlockedCorpus, Stretches, Units, unfol
 from sensorlake.llm.text import Texts, factorize
 from sensorlake.operators.skew import never_broadcast
 
-# A path's colour is a hash of where all its visits lie relative to its source. ``repeats`` are those by later documents.
+# A path's repeats are its visits by later documents. Its colour is a hash of where they lie relative to its source.
 _PATH = (
     "head: long, tail: long, edges: long, colour: long, source_block: long, source_start: long, "
     "repeats: array<struct<block: long, start: long>>"
@@ -127,13 +127,15 @@ def _in_document_order(batches: list[Stretches]) -> Stretches:
     )
     order = np.lexsort((start, block, doc_id))
     texts = Texts.of(pa.chunked_array([batch.units.texts.to_arrow() for batch in batches]).take(order))
-    return Stretches(doc_id[order], block[order], start[order], level[order], Units(texts, True, batches[0].units.length))
+    units = Units(texts, by_words=True, length=batches[0].units.length)
+    return Stretches(doc_id[order], block[order], start[order], level[order], units)
 
 
 def _digest_sources(units: Units, paths: pa.Table) -> dict:
-    """Chain the paths that a document walks in step with their source into long spans, and digest the source's words."""
+    """Chain the paths that a document walks in step with their source into long spans, and digest the source."""
     block, start = (column.to_numpy() for column in pc.list_flatten(paths["repeats"]).combine_chunks().flatten())
-    source, edges = (np.repeat(paths[name].to_numpy(), parcel_sizes(paths, "repeats")) for name in ("source_start", "edges"))
+    repeats = parcel_sizes(paths, "repeats")
+    source, edges = (np.repeat(paths[name].to_numpy(), repeats) for name in ("source_start", "edges"))
     order = np.lexsort((start, start - source, block))
     block, start, source, edges = block[order], start[order], source[order], edges[order]
     chains = run_offsets(block, start - source, start - offsets_of(edges)[:-1])

@@ -16,12 +16,13 @@ from sensorlake.llm.queries import default_ranks_path
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\x1c", "'", "'s", "'ll", "the", "Z", "9", ".", "é"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r\n", "'s", "'ll", "the", *"\t\u00a0\x1c'Z9.é"])
 
 
 def both(rank_file):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return Tokenizer(rank_file), tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    theirs = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer(rank_file), theirs
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_every_assigned_character_is_split_alike(tokenizers):
 
 def test_long_pieces_are_encoded_alike(tokenizers):
     letters = "".join(random.Random(0).choices("abeht", k=20_000))
-    assert_agree(tokenizers, [letters, "a" * 20_001, "=" * 5_003, " " * 3_000 + "x", "\U0001f600" * 2_000, "<|endoftext|>"])
+    runs = ["a" * 20_001, "=" * 5_003, " " * 3_000 + "x", "\U0001f600" * 2_000]
+    assert_agree(tokenizers, [letters, *runs, "<|endoftext|>"])
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -27,7 +27,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, transitions = np.zeros((9, 3)), np.zeros((3, 3))
     for words in (np.arange(*bounds) for bounds in pairwise(chains)):
         paths = np.array(list(product(range(3), repeat=len(words))))
-        weights = potentials[words, paths].prod(axis=1) * np.exp(crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        moves = crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = potentials[words, paths].prod(axis=1) * np.exp(moves)
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[words, path] += chance
             np.add.at(transitions, (path[:-1], path[1:]), chance)

@@ -49,7 +49,8 @@ def test_recall_reaches_nine_in_ten_with_exact_scores(spark, clusters):
     rows = list(enumerate((points * rng.uniform(0.1, 9, (2_000, 1))).tolist()))
     vectors = table(spark, rows)
     index = fit_index(vectors, 5)
-    found = {(query, other): score for query, _, other, score in rows_of(nearest_neighbours(vectors, as_queries(vectors, 20), index, 5))}
+    nearest = rows_of(nearest_neighbours(vectors, as_queries(vectors, 20), index, 5))
+    found = {(query, other): score for query, _, other, score in nearest}
     truth = {(query, other): score for query, _, other, score in brute_force(rows, 5, every=20)}
     assert index.tables.hashes > 3 and (index.probes < 10 or not clusters)
     assert len(found) == len(truth) and len(found.keys() & truth) >= 0.9 * len(truth)

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 # Ways to corrupt a text on purpose.
 SPOILERS = (lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", "### "))
 GRADED = [
-    (number, prose(number, 80 + number % 90), 1) if number % 11 else (number, SPOILERS[number % 2](prose(number, 90)), 0)
-    for number in range(600)
+    (seed, prose(seed, 80 + seed % 90), 1) if seed % 11 else (seed, SPOILERS[seed % 2](prose(seed, 90)), 0)
+    for seed in range(600)
 ]
 ODD_LABELS = [(None, 1), (1, None), (2, 7), (9_999, 0), (3, 1)]
 
@@ -38,7 +38,8 @@ def plain_counts(text):
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
-    return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), len(repeated), len(set(words))
+    characters = len(b"".join(words).decode())
+    return len(words), characters, symbols, len(lines) - len(set(lines)), len(repeated), len(set(words))
 
 
 def test_statistics_equal_plain_counts(spark):
@@ -46,7 +47,8 @@ def test_statistics_equal_plain_counts(spark):
     texts = [*ODD_TEXTS * 2, "a b", "c a b", "c", "<#é>|$%&*", "\n".join(long_words * 2), prose(1, 90_000, "жи")]
     counted = text_statistics(documents(spark, enumerate(texts), "n_words"))
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words")
-    assert_rows(counted.select("doc_id", *columns), [(number, *plain_counts(text)) for number, text in enumerate(texts)])
+    expected = [(number, *plain_counts(text)) for number, text in enumerate(texts)]
+    assert_rows(counted.select("doc_id", *columns), expected)
 
 
 def test_only_a_pair_table_can_learn_an_interaction():
@@ -86,7 +88,8 @@ def test_a_far_point_is_isolated_sooner_than_the_crowd():
 
 def test_the_calibrated_forest_drops_held_out_junk(spark, first_half):
     statistics = text_statistics(documents(spark, [row[:2] for row in GRADED], "quality", "kept", "features")).cache()
-    kept = dict(apply_quality_rules(statistics, fit_quality_rules(statistics, first_half)).select("doc_id", "kept").collect())
+    judged = apply_quality_rules(statistics, fit_quality_rules(statistics, first_half))
+    kept = dict(judged.select("doc_id", "kept").collect())
     assert np.mean([kept[number] == quality for number, _, quality in GRADED[300:]]) > 0.98
 
 

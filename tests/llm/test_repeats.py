@@ -81,7 +81,8 @@ def test_nothing_is_removed_where_there_is_no_text(spark, remove, rows):
 def test_the_copies_of_one_text_are_spread_over_the_shards(spark):
     def count_stretches(arrivals):
         for stretches in arrivals:
-            yield stretches, structs(count=np.array([len(stretches.start)])), np.zeros(stretches.units.offsets[-1], bool)
+            none_goes_on = np.zeros(stretches.units.offsets[-1], bool)
+            yield stretches, structs(count=np.array([len(stretches.start)])), none_goes_on
 
     corpus = BlockedCorpus(documents(spark, enumerate(["x" * 60] * 400)), 50, False, 4_000, 8)
     counts = [row["count"] for row in corpus.search(count_stretches, "count: long", 4_000).collect()]
@@ -90,9 +91,9 @@ def test_the_copies_of_one_text_are_spread_over_the_shards(spark):
 
 def test_paths_are_glued_only_where_they_do_not_branch(spark):
     schema = "head long, tail long, edges long, colour long, source_block long, source_start long, repeats string"
-    parts = [(1, 2, 3, 7, 0, 10, "first"), (2, 3, 1, 7, 0, 13, "x"), (3, 4, 2, 7, 0, 14, "y"), (4, 5, 1, 8, 0, 16, "other")]
-    glued = glue_paths(spark.createDataFrame([*parts, (5, 6, 1, 7, 0, 17, "again")], schema))
-    assert_rows(glued.select("source_start", "edges", "repeats"), [(10, 6, "first"), (16, 1, "other"), (17, 1, "again")])
+    parts = [(1, 2, 3, 7, 0, 10, "a"), (2, 3, 1, 7, 0, 13, "x"), (3, 4, 2, 7, 0, 14, "y"), (4, 5, 1, 8, 0, 16, "b")]
+    glued = glue_paths(spark.createDataFrame([*parts, (5, 6, 1, 7, 0, 17, "c")], schema))
+    assert_rows(glued.select("source_start", "edges", "repeats"), [(10, 6, "a"), (16, 1, "b"), (17, 1, "c")])
 
 
 def test_a_span_that_differs_from_its_source_is_not_removed():

@@ -49,7 +49,8 @@ def test_entropy_is_in_bits_per_character(spark):
 
 
 def test_one_tree_takes_the_newton_step_on_each_side(spark):
-    rows = spark.createDataFrame([([7, value], value > 1) for value in range(4)] * 4, "features array<int>, label boolean")
+    examples = [([7, value], value > 1) for value in range(4)] * 4
+    rows = spark.createDataFrame(examples, "features array<int>, label boolean")
     (tree,) = fit_boosted_trees(rows, trees=1, depth=2, learning_rate=1.0).trees
     assert tree.splits == {1: (1, 1)} and tree.leaves == pytest.approx({2: -4 / 3, 3: 4 / 3})
 
