@@ -56,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, and a document without words is not taken.
     """
-    sized = word_counts(docs.select("doc_id", "text", F.array("source").alias("sources"), F.struct("*").alias("document")))
+    whole = docs.select("doc_id", "text", F.array("source").alias("sources"), F.struct("*").alias("document"))
+    sized = word_counts(whole)
     mixed = apply_mix(sized.drop("text"), plan_mix(sized, SOURCE_WEIGHTS))
     return mixed.select("document", F.explode("taken_for")).select("document.*")
 
@@ -68,7 +69,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     encoded = encode_texts(docs.select("doc_id", "text"), default_ranks_path(), round_trip=True)
     restored = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("round_trip"))
+    count = F.size("token_ids").cast("long")
+    return encoded.select("doc_id", "token_ids", count.alias("n_tokens"), restored.alias("round_trip"))
 
 
 STAGES = [
