@@ -15,12 +15,11 @@ from sensorlake.llm.frames import append_computed, bounded_sample
 from sensorlake.llm.isolation_forest import IsolationForest, fit_isolation_forest
 from sensorlake.llm.text_statistics import ratio
 
-# Ratios that do not drift with a document's length, since being long is no fault.
+# Ratios that do not drift with a document's length, since being long is no fault. Repeated lines are left to the
+# fixed limit: one refrain in a short text is rare, but no sign of junk.
 RULE_STATISTICS = (
     "word_length",
     "symbols_per_word",
-    "dup_line_share",
-    "repeat_share",
     "short_share",
     "stutter_share",
     "marked_share",
@@ -58,14 +57,16 @@ def fit_quality_rules(
     statistics: DataFrame,
     labels: DataFrame,
     limits: BaseLimits = BaseLimits(),
-    trees: int = 100,
-    rows_per_tree: int = 256,
+    trees: int = 200,
+    rows_per_tree: int = 128,
     seed: int = 0,
 ) -> QualityRules:
     """Grow the forest on documents within the limits, and set its threshold by ``labels.quality`` (0 or 1).
 
-    The trees see at most ``trees * rows_per_tree`` rows, drawn from the whole corpus. The threshold is
-    the one that misjudges the fewest of *all* labelled rows. If rejecting gains nothing, as without
+    The trees see at most ``trees * rows_per_tree`` rows, drawn from the whole corpus; with few rows to a
+    tree, junk of one kind cannot hide in its own crowd.
+
+    The threshold misjudges the fewest of *all* labelled rows. If rejecting gains nothing, as without
     labels, it is 1 and only the limits apply. Null labels and ids are ignored.
     """
     passing = statistics.where(~limits.failed())
