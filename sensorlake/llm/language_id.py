@@ -20,6 +20,8 @@ from sensorlake.llm.parcels import lists, structs
 from sensorlake.llm.text import Texts, factorize, portions
 
 UNDETERMINED = "und"
+# Bounds the broadcast model, which takes one megabyte for each language.
+MAX_LANGUAGES = 500
 
 _FEATURE_BITS = 18
 _NGRAM_LENGTHS = (1, 2, 3)
@@ -72,7 +74,9 @@ def fit_language_model(
     teach nothing. A model that has learned no language calls every text undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = dict(docs.where(F.col("lang").isNotNull()).groupBy("lang").count().collect())
+    sizes = dict(docs.where(F.col("lang").isNotNull()).groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it can hardly name languages.")
     size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
     place = seeded_fraction(seed, "text") * (size_of[F.col("lang")] if sizes else F.lit(0))
     drawn = labelled.withColumn("place", place).where(F.col("place") < max_documents / max(len(sizes), 1))
@@ -98,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``lang_spans``: the runs of words with one label, as ``lang`` and the byte offsets ``start`` and ``end``.
 
     A text that is null or has no letter is `UNDETERMINED`, with score 0 and no spans. Each row is
-    judged on its own. The model that is broadcast takes one megabyte for each language.
+    judged on its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
