@@ -19,6 +19,8 @@ from sensorlake.sources.scratch import new_folder
 # Stands in for a null id, which counts as later than any other.
 LATEST_ID = 2**63 - 1
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def append_computed(
     rows: DataFrame,
@@ -88,7 +90,7 @@ def group_count(spark: SparkSession, total: float | None, per_group: float) -> i
 
 
 @contextmanager
-def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def work_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that writes rows to the shared folder and reads them back, which cuts their lineage.
 
     The tables lie in a new folder of their own, which is removed on leaving the block.

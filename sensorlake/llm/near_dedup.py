@@ -8,22 +8,21 @@
    meet all others. No pair that shares a bucket is passed over unless it is connected already.
 5. Connected components of the verified links are the groups.
 
-Whatever is grouped by bucket, hub or component is aggregated before it is shuffled, and joined back by
-a plain join with one row per key on one side, whose hot partitions Spark splits adaptively.
+A set, a bucket, a hub or a component may hold a third of all rows. Each is therefore aggregated before
+it is shuffled, and joined back by `lookup`, which salts hot keys.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import LATEST_ID, append_computed, group_count, id_or_latest, work_tables
+from sensorlake.llm.frames import LATEST_ID, Store, append_computed, group_count, id_or_latest, work_tables
 from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.parcels import arrow_schema
 from sensorlake.operators.components import connected_components
-from sensorlake.operators.skew import never_broadcast
+from sensorlake.operators.skew import lookup, never_broadcast
 from sensorlake.sources.scratch import materialize
 
 _IDENTITY = ["id", "text_hash"]
@@ -69,7 +68,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFra
             .agg(F.min(F.struct(*_IDENTITY, "sketch")).alias("first"))
             .select("fingerprint", "n_shingles", "first.*", F.monotonically_increasing_id().alias("node"))
         )
-        members = store(_shared_buckets(nodes, similarity))
+        members = store(_shared_buckets(nodes, similarity, store))
         central = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality")).join(nodes, "node")
         with_texts = central.join(texts.drop("doc_id"), _IDENTITY).dropDuplicates(_IDENTITY)
         candidates = store(with_texts.withColumn("bytes", F.octet_length("text")))
@@ -77,19 +76,19 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFra
 
         linked = connected_components(links).join(nodes, "node")
         firsts = linked.groupBy("component").agg(F.min(F.struct(*_IDENTITY)).alias("first"))
-        leads = nodes.join(linked.join(firsts, "component").select("node", "first"), "node", "left")
+        leads = nodes.join(lookup(linked, firsts, ["component"]).select("node", "first"), "node", "left")
         first = F.coalesce("first", F.struct(*_IDENTITY)).alias("first")
-        grouped = rows.join(leads.select("fingerprint", first), "fingerprint", "left")
+        grouped = lookup(rows, leads.select("fingerprint", first), ["fingerprint"], "left")
         return materialize(grouped.select("doc_id", *_IDENTITY, "n_shingles", first))
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each ``node`` with the ``band``, ``bucket`` and ``bucket_size`` of each bucket in which it is not alone."""
     width = 2 * similarity.band_registers
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
     banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return never_broadcast(banded).join(sizes, "bucket")
+    return lookup(never_broadcast(banded), store(sizes), ["bucket"])
 
 
 @dataclass(frozen=True)
@@ -100,7 +99,7 @@ class _Linker:
     members: DataFrame
     candidates: DataFrame
     tile_nodes: int
-    store: Callable[[DataFrame], DataFrame]
+    store: Store
 
     def links(self) -> DataFrame:
         hubs = self.store(self._hubs())
@@ -114,19 +113,19 @@ class _Linker:
         """Each node's ``hub``, and its ``cell``: a bounded part of the nodes with that hub, verified together."""
         ranked = self.members.join(self.candidates.select("node", "centrality"), "node")
         centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-        offers = self.members.join(centres, "bucket").groupBy("node", "centre").count()
+        offers = lookup(self.members, centres, ["bucket"]).groupBy("node", "centre").count()
         choice = F.struct(F.col("centre.node") != F.col("node"), "count", "centre")
         hubs = offers.groupBy("node").agg(F.max(choice)["centre"]["node"].alias("hub"))
         hubs = self.store(hubs.join(self.candidates.select("node", "bytes"), "node"))
         cells = hubs.groupBy("hub").agg(F.ceil(F.sum("bytes") / _CELL_BYTES).alias("cells"))
         cell = F.xxhash64("hub", F.pmod(F.xxhash64("node"), "cells"))
-        return hubs.join(cells, "hub").select("node", "hub", cell.alias("cell"))
+        return lookup(hubs, cells, ["hub"]).select("node", "hub", cell.alias("cell"))
 
     def _labels(self, hubs: DataFrame, links: DataFrame) -> DataFrame:
         """The members with their cell and a ``label``: the node that up to two verified links to hubs lead to."""
         both_ways = links.toDF("node", "hub").union(links.select("b", "a"))
         joined = hubs.join(both_ways, ["node", "hub"], "left_semi").select("node", "hub")
-        onward = joined.join(joined.toDF("hub", "beyond"), "hub", "left")
+        onward = lookup(joined, joined.toDF("hub", "beyond"), ["hub"], "left")
         label = F.coalesce("beyond", "hub", "node").alias("label")
         return self.members.join(hubs.drop("hub").join(onward, "node", "left").select("node", "cell", label), "node")
 
@@ -145,7 +144,7 @@ class _Linker:
         part = F.when(in_main, F.col("loose_parts") + F.pmod(draw, "main_parts")).otherwise(F.pmod(draw, "loose_parts"))
         met = F.col("loose_parts") + F.when(in_main, 0).otherwise(F.col("main_parts"))
         return (
-            labelled.join(grids, "bucket")
+            lookup(labelled, grids, ["bucket"])
             .withColumn("part", part)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
             .select(
@@ -164,7 +163,7 @@ class _Linker:
         parcel_schema, link_schema = arrow_schema(declared), arrow_schema(_LINKS)
         batches = group_count(spark, tiles.count(), 8 * self.tile_nodes)
         parcels = self.store(
-            tiles.join(self.candidates.select("node", "n_shingles", "bytes", "sketch"), "node")
+            lookup(tiles, self.candidates.select("node", "n_shingles", "bytes", "sketch"), ["node"])
             .groupBy(F.pmod(F.xxhash64("tile"), F.lit(batches)))
             .applyInArrow(lambda members: pa.table(similarity.shortlist(members), parcel_schema), declared)
         )

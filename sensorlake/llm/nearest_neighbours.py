@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import run_offsets, slices
-from sensorlake.llm.frames import append_computed, bounded_sample, group_count, work_tables
+from sensorlake.llm.frames import Store, append_computed, bounded_sample, group_count, work_tables
 from sensorlake.llm.p_stable import HashTables
 from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, unpack
 from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
 _MAX_HASHES = 96
+_TILE_VALUES = 1 << 19
 _SCORES = "query_id long, vec_id long, score double"
 # Matrix products of unit vectors are this close to the exact cosine, by a wide margin.
 _ROUNDING = 1e-10
@@ -86,7 +87,7 @@ def fit_index(
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, index: SearchIndex, k: int, tile_values: int = 1 << 19
+    vectors: DataFrame, queries: DataFrame, index: SearchIndex, k: int, tile_values: int = _TILE_VALUES
 ) -> DataFrame:
     """The ``k`` nearest found for each of ``queries`` (``query_id``, ``embedding``), leaving out its own id.
 
@@ -140,7 +141,9 @@ def _probes_needed(tables: HashTables, queries: np.ndarray, neighbours: np.ndarr
     return needed
 
 
-def _search(vectors, queries, index: SearchIndex, k: int, store, tile_values: int = 1 << 19) -> DataFrame:
+def _search(
+    vectors: DataFrame, queries: DataFrame, index: SearchIndex, k: int, store: Store, tile_values: int = _TILE_VALUES
+) -> DataFrame:
     tile_rows = max(tile_values // index.dimensions, 1)
     cells = group_count(vectors.sparkSession, index.rows * len(index.tables.factors), tile_rows / 2)
     members = _members(_usable(vectors, "vec_id", index.dimensions), index, cells)
