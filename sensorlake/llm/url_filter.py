@@ -19,7 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)(.*)"
 # Suffixes share this many slots by their hash, which bounds their table however many there are.
 _SUFFIX_SLOTS = 4096
-# A suffix's share of blocked URLs starts from one half, as if from so many URLs.
+# A suffix's share of blocked URLs starts from one half, as if from so many URLs. With fewer it stays there, or
+# the trees would learn to read a URL's own label from it.
 _SUFFIX_PRIOR_URLS = 10
 # Features are whole numbers up to this. Larger ones are not told apart.
 _LARGEST_FEATURE = 255
@@ -65,7 +66,8 @@ def fit_url_model(labelled: DataFrame, trees: int = 10, depth: int = 3) -> UrlMo
     percent = 100 * (F.count_if("label") + _SUFFIX_PRIOR_URLS / 2) / (F.count("*") + _SUFFIX_PRIOR_URLS)
     slots = rows.select("label", F.posexplode(F.array(*_suffix_slots())).alias("kind", "slot"))
     percents = [[50] * _SUFFIX_SLOTS for _ in _suffix_slots()]
-    for kind, slot, value in slots.groupBy("kind", "slot").agg(percent.cast("int")).collect():
+    shares = slots.groupBy("kind", "slot").agg(percent.cast("int"), F.count("*").alias("urls"))
+    for kind, slot, value, _ in shares.where(F.col("urls") >= _SUFFIX_PRIOR_URLS).collect():
         percents[kind][slot] = value
     return UrlModel(fit_boosted_trees(rows.select("label", _features(percents)), trees, depth), percents)
 
