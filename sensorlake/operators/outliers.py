@@ -113,6 +113,11 @@ def of_known_series(verdicts: DataFrame) -> DataFrame:
     return verdicts.dropna(subset=["estacion_nombre", "sensor_nombre"]).drop("mes")
 
 
+def outliers(model: Model, test: OutlierTest) -> DataFrame:
+    """The report of a model's outliers, without storing it."""
+    return of_known_series(outlier_verdicts(model, test))
+
+
 def outlier_frequency(snapshot: DataFrame) -> DataFrame:
     """The number of outliers per class and exact value, commonest first."""
     counts = snapshot.groupBy("tipo_outlier", "valor").agg(F.count("*").alias("total"))
