@@ -108,7 +108,7 @@ class Tokenizer:
                     dead_ends.add(position)
                 position -= len(tokens[-1])
                 candidate = token_on[tokens.pop()[:-1]]
-            elif end in dead_ends or tokens and not compatible(tokens[-1], candidate):
+            elif end in dead_ends or (tokens and not compatible(tokens[-1], candidate)):
                 candidate = token_on[candidate[:-1]]
             else:
                 tokens.append(candidate)

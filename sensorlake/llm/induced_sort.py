@@ -232,7 +232,7 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     table = np.empty((powers.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for power in range(1, len(table)):
-        half = 1 << power - 1
+        half = 1 << (power - 1)
         np.minimum(table[power - 1, :-half], table[power - 1, half:], out=table[power, :-half])
     rows = powers * np.int64(len(values))
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << powers)))

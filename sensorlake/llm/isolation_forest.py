@@ -46,7 +46,7 @@ def fit_isolation_forest(features: np.ndarray, trees: int, rows_per_tree: int, s
             low, high = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
             varying = np.flatnonzero(high > low)
             if node >= leaves or not len(varying):
-                leaf = (node << leaves.bit_length() - node.bit_length()) - leaves
+                leaf = (node << (leaves.bit_length() - node.bit_length())) - leaves
                 path_lengths[tree, leaf] = node.bit_length() - 1 + expected_path_length(len(rows))
                 continue
             column = columns[tree, node] = varying[random.integers(len(varying))]

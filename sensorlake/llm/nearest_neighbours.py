@@ -14,18 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import run_offsets, slices
+from sensorlake.llm.arrays import slices
+from sensorlake.llm.cosines import search_tile, unit_vectors
 from sensorlake.llm.frames import Store, append_computed, bounded_sample, group_count, work_tables
 from sensorlake.llm.p_stable import HashTables
-from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, unpack
+from sensorlake.llm.parcels import arrow_schema, lists, pack, unpack
 from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
 _MAX_HASHES = 96
 _TILE_VALUES = 1 << 19
 _SCORES = "query_id long, vec_id long, score double"
-# Matrix products of unit vectors are this close to the exact cosine, by a wide margin.
-_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ def fit_index(
         found = pairs.select("query", "embedding").take(sample_size * k)
     if not found:
         return exact
-    queries, neighbours = (_unit(np.array(side)) for side in zip(*found))
+    queries, neighbours = (unit_vectors(np.array(side)) for side in zip(*found))
 
     for hashes in range(_hashes_for(finest, np.unique(queries, axis=0), rows / bucket_rows), 0, -1):
         needed = _probes_needed(finest.first(hashes), queries, neighbours, max_probes)
@@ -114,16 +113,6 @@ def _usable(rows: DataFrame, key: str, dimensions: int | None = None) -> DataFra
     return rows.where(fits & sound).select(F.col(key).cast("long"), "embedding")
 
 
-def _tame(vectors: np.ndarray) -> np.ndarray:
-    """Scale by powers of two, which changes no cosine by a bit, so that squares neither overflow nor vanish."""
-    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    tamed = _tame(vectors)
-    return tamed / np.linalg.norm(tamed, axis=1, keepdims=True)
-
-
 def _hashes_for(tables: HashTables, sample: np.ndarray, buckets: float) -> int:
     """How many hashes it takes to spread the data over ``buckets``, judged by how often one hash collides."""
     slots = np.floor(np.einsum("nd,hd->nh", sample, tables.directions[0]) + tables.shifts[0])
@@ -164,7 +153,7 @@ def _search(
         tiled(members, "held", "asked", "vec_id")
         .groupBy(*tile)
         .cogroup(tiled(visitors, "asked", "held", "query_id").groupBy(*tile))
-        .applyInArrow(lambda held, asked: pa.table(_search_tile(held, asked, index.dimensions, k), schema), _SCORES)
+        .applyInArrow(lambda held, asked: pa.table(search_tile(held, asked, index.dimensions, k), schema), _SCORES)
     )
     merged = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -179,7 +168,7 @@ def _members(vectors: DataFrame, index: SearchIndex, cells: int) -> DataFrame:
     """Each vector once for each table, with its ``bucket`` and that bucket's ``cell``."""
 
     def hashed(embeddings: pa.ListArray) -> dict[str, pa.Array]:
-        buckets = index.tables.buckets(_unit(embeddings.flatten().to_numpy().reshape(-1, index.dimensions)))
+        buckets = index.tables.buckets(unit_vectors(embeddings.flatten().to_numpy().reshape(len(embeddings), -1)))
         return {"buckets": lists(np.arange(len(buckets) + 1) * buckets.shape[1], buckets.ravel())}
 
     rows = append_computed(vectors, "embedding", hashed, "buckets array<long>")
@@ -194,64 +183,10 @@ def _visitors(queries: DataFrame, index: SearchIndex, cells: int) -> DataFrame:
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(len(batch), 64)):
-            buckets = index.tables.probes(_unit(unpack(some, "embedding").reshape(len(some), -1)), index.probes)
+            buckets = index.tables.probes(unit_vectors(unpack(some, "embedding").reshape(len(some), -1)), index.probes)
             visits = buckets % cells + cells * np.arange(len(some))[:, None, None]
             parcels = pack("visit", visits.ravel(), buckets=buckets.ravel())
             query, cell = np.divmod(parcels["visit"].to_numpy(), cells)
             yield pa.record_batch([*some.take(query).columns, cell, parcels["buckets"]], schema)
 
     return queries.mapInArrow(visit, declared)
-
-
-def _search_tile(held: pa.Table, asked: pa.Table, dimensions: int, k: int) -> dict[str, np.ndarray]:
-    """Shortlist within each probed bucket by a matrix product, merge the lists, and rank them by exact cosine."""
-    vectors, queries = (_tame(unpack(side, "embedding").reshape(-1, dimensions)) for side in (held, asked))
-    vec_ids, query_ids, buckets = held["vec_id"].to_numpy(), asked["query_id"].to_numpy(), held["bucket"].to_numpy()
-    norms, query_norms = (np.sqrt((side * side).sum(axis=1)) for side in (vectors, queries))
-    members = _worth_comparing(buckets, vectors, vec_ids, k)
-    units, query_units = vectors[members] / norms[members, None], queries / query_norms[:, None]
-    # Room for the query's own id, and for ids that several different vectors of a bucket share.
-    spare = k + 1 + len(members) - np.unique(np.stack([buckets[members], vec_ids[members]]), axis=1).shape[1]
-
-    probed, prober = unpack(asked, "buckets"), np.repeat(np.arange(len(asked)), parcel_sizes(asked, "buckets"))
-    order, bounds = np.argsort(probed), run_offsets(buckets[members])
-    firsts, lasts = (np.searchsorted(probed[order], buckets[members[bounds[:-1]]], side) for side in ("left", "right"))
-    floors, shortlist = np.full(len(asked), -np.inf), [np.zeros((2, 0), np.int64)]
-    for bucket in sorted(np.flatnonzero(lasts > firsts), key=lambda bucket: bounds[bucket] - bounds[bucket + 1]):
-        low, high, visitors = bounds[bucket], bounds[bucket + 1], prober[order[firsts[bucket] : lasts[bucket]]]
-        for some in (visitors[rows] for rows in slices(len(visitors), (1 << 20) // (high - low) + 1)):
-            cosines = query_units[some] @ units[low:high].T
-            if high - low >= spare:
-                floors[some] = np.maximum(floors[some], np.partition(cosines, -spare)[:, -spare] - _ROUNDING)
-            row, column = np.nonzero(cosines >= floors[some, None])
-            shortlist.append(np.stack([some[row], members[low + column]]))
-
-    query, member = np.concatenate(shortlist, axis=1)
-    scores = np.zeros(len(query))
-    for pairs in slices(len(query), (1 << 18) // dimensions + 1):
-        scores[pairs] = (queries[query[pairs]] * vectors[member[pairs]]).sum(axis=1)
-    scores /= query_norms[query] * norms[member]
-    return _best(query_ids[query], vec_ids[member], scores, k)
-
-
-def _worth_comparing(buckets: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Rows by bucket. Of identical vectors only the ``k + 1`` smallest ids can win a tie, so only they are kept."""
-    _, value = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)
-    order = np.lexsort((ids, value, buckets))
-    order = order[run_offsets(buckets[order], value[order], ids[order])[:-1]]
-    return order[_places(buckets[order], value[order]) <= k]
-
-
-def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> dict[str, np.ndarray]:
-    order = np.lexsort((-scores, vec_ids, query_ids))
-    order = order[run_offsets(query_ids[order], vec_ids[order])[:-1]]
-    order = order[query_ids[order] != vec_ids[order]]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
-    order = order[_places(query_ids[order]) < k]
-    return {"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]}
-
-
-def _places(*columns: np.ndarray) -> np.ndarray:
-    """Each row's place, from 0, in its run of equal rows."""
-    offsets = run_offsets(*columns)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))

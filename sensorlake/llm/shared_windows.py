@@ -15,8 +15,6 @@ Hashes only decide where text goes. A collision sends along a stretch that then
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,93 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorlake.llm.arrays import (
-    hash_rows,
-    merge_spans,
-    owners_of,
-    piece_sums,
-    ranges,
-    run_heads,
-    run_offsets,
-    scramble,
-    slices,
-    stable_order,
-    window_hashes,
-)
+from sensorlake.llm.arrays import merge_spans, piece_sums
 from sensorlake.llm.frames import group_count, id_or_latest, other_columns
-from sensorlake.llm.parcels import arrow_schema, lists, pack, parcel_sizes, structs, unpack
-from sensorlake.llm.text import Pieces, Texts
+from sensorlake.llm.parcels import arrow_schema, lists, structs
+from sensorlake.llm.window_router import Router
+from sensorlake.llm.windows import Search, Units
 from sensorlake.session import share_package
 
-_BYTE_HASHES = scramble(np.arange(256))
-# A document hands its signatures to another shard after so many bytes, so long ones are spread too.
-_SHARD_CHANGE_BYTES = 4096
-# A route is the hash of a shard, followed by so many bits for the binary logarithm of its slices.
-_LEVEL_BITS = 5
-# A census entry and its reply have 32 bits of a signature in their high half.
-_LOW_HALF = 0xFFFFFFFF
-
 _STRETCHES = (
     "shard long, doc_id array<long>, block array<long>, start array<long>, level array<long>, text array<binary>"
 )
 _CUT = "remainder binary, n_units long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
-@dataclass(frozen=True)
-class Units:
-    """Texts as one row of units, bytes or words, in which windows are ``length`` units of one text."""
-
-    texts: Texts
-    by_words: bool
-    length: int
-
-    @cached_property
-    def words(self) -> Pieces:
-        """The words of the texts."""
-        return self.texts.words()
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        return self.words.hashes()
-
-    @property
-    def offsets(self) -> np.ndarray:
-        """The first unit of each text, followed by the number of units."""
-        return self.words.offsets if self.by_words else self.texts.offsets
-
-    @property
-    def window_counts(self) -> np.ndarray:
-        """The number of windows in each text."""
-        return np.maximum(np.diff(self.offsets) - self.length + 1, 0)
-
-    def hashes(self, units: slice = slice(None)) -> np.ndarray:
-        """A 64-bit hash of each of some units."""
-        return self._word_hashes[units] if self.by_words else _BYTE_HASHES.take(self.texts.data[units])
-
-    def text_of(self, units: np.ndarray) -> np.ndarray:
-        """The number of the text in which each of some units lies."""
-        return np.searchsorted(self.offsets, units, "right") - 1
-
-    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spans of units as spans of bytes."""
-        return (self.words.starts[starts], self.words.ends[ends - 1]) if self.by_words else (starts, ends)
-
-
-@dataclass(frozen=True)
-class Stretches:
-    """Parts of documents. Each begins at unit ``start`` of its ``block``, in one of ``2 ** level`` slices."""
-
-    doc_id: np.ndarray
-    block: np.ndarray
-    start: np.ndarray
-    level: np.ndarray
-    units: Units
-
-
-# Searches one shard. Yields stretches, their findings, and where windows start that no smaller id has here.
-Search = Callable[[Iterator[Stretches]], Iterator[tuple[Stretches, pa.StructArray, np.ndarray]]]
-
-
 class BlockedCorpus:
     """Documents in blocks, with the steps that route their windows, revisit them and cut spans out of them.
 
@@ -126,8 +50,7 @@ class BlockedCorpus:
         share_package(self._spark)
         rows, self._bytes = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
         blocks = group_count(self._spark, self._bytes, block_bytes)
-        top_level = max((rows - 1) // slice_documents, 0).bit_length()
-        self._router = _Router(length, by_words, blocks, slice_documents, min(top_level, (1 << _LEVEL_BITS) - 1))
+        self._router = Router(length, by_words, blocks, rows, slice_documents)
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
             id_or_latest().alias("doc_id"),
@@ -231,141 +154,3 @@ def _without(block: pa.Table, units: Units, starts: np.ndarray, ends: np.ndarray
         "n_removed": piece_sums(ends - starts, per_text),
         "removed_spans": lists(per_text, structs(start=starts - units.offsets[text], end=ends - units.offsets[text])),
     }
-
-
-@dataclass(frozen=True)
-class _Router:
-    """The work within tasks. The census has as many buckets as there are ``blocks``."""
-
-    length: int
-    by_words: bool
-    blocks: int
-    slice_documents: int
-    top_level: int
-
-    @property
-    def levels_per_round(self) -> int:
-        return self.slice_documents.bit_length() - 1
-
-    @property
-    def rounds(self) -> int:
-        return 1 + -(-self.top_level // self.levels_per_round)
-
-    def units(self, block: pa.Table) -> Units:
-        return Units(Texts.of(block["text"]), self.by_words, self.length)
-
-    def census(self, block: pa.Table) -> dict:
-        """One entry for each signature: 32 bits of it, a 24-bit claim to it, and its documents up to 255."""
-        units = self.units(block)
-        starts, _, signatures, text = self._signature_runs(units)
-        part = (units.byte_spans(starts, starts + 1)[0] - units.texts.offsets[text]) // _SHARD_CHANGE_BYTES
-        claims = (hash_rows(block["doc_id"].to_numpy()[text] + text, part) >> 40).view(np.int64)
-        order = stable_order(signatures)
-        signatures = signatures[order]
-        groups = run_offsets(signatures)
-        documents = np.minimum(piece_sums(run_heads(signatures, text[order]), groups), 255)
-        distinct = signatures[groups[:-1]]
-        entries = distinct << 32 | np.minimum.reduceat(claims[order], groups[:-1]) << 8 | documents
-        parcels = pack("bucket", distinct >> 32, entries=entries)
-        return parcels | {"block": np.full(len(parcels["bucket"]), block["block"][0].as_py())}
-
-    def routes(self, bucket: pa.Table) -> dict:
-        """Tell each block the route of its shared signatures: to the shard of the smallest claim."""
-        entries = unpack(bucket, "entries")
-        order = stable_order(entries >> 32)
-        entries, blocks = entries[order], np.repeat(bucket["block"].to_numpy(), parcel_sizes(bucket, "entries"))[order]
-        groups = run_offsets(entries >> 32)
-        documents = np.repeat(piece_sums(entries & 255, groups), np.diff(groups))
-        winners = np.minimum.reduceat((entries >> 8 & 0xFFFFFF) << 32 | blocks, groups[:-1])
-        shared = np.flatnonzero(documents > 1)
-        levels = np.minimum(np.frexp((documents[shared] - 1) // self.slice_documents)[1], self.top_level)
-        homes = (scramble(np.repeat(winners, np.diff(groups))[shared]) >> 32 + _LEVEL_BITS).view(np.int64)
-        parcels = pack("block", blocks[shared], routes=entries[shared] >> 32 << 32 | homes << _LEVEL_BITS | levels)
-        return parcels | {"bucket": np.full(len(parcels["block"]), bucket["bucket"][0].as_py())}
-
-    def stretches(self, block: pa.Table, replies: pa.Table, shards: int) -> dict:
-        """Send each run of windows that have one route to its shard."""
-        units, routes = self.units(block), unpack(replies, "routes")
-        buckets = np.repeat(replies["bucket"].to_numpy(), parcel_sizes(replies, "routes"))
-        known = (buckets << 32) | ((routes >> 32) & _LOW_HALF)
-        starts, ends, signatures, text = self._signature_runs(units)
-        reply = pc.index_in(pa.array(signatures), pa.array(known)).fill_null(-1).to_numpy()
-        route = np.append(routes & _LOW_HALF, -1)[reply]
-        runs = run_offsets(route, text)
-        shared = route[runs[:-1]] >= 0
-        first, last = runs[:-1][shared], runs[1:][shared] - 1
-        ids, blocks = (block[name].to_numpy()[text[first]] for name in ("doc_id", "block"))
-        homes, levels = np.divmod(route[first], 1 << _LEVEL_BITS)
-        cut_out = self._cut_out(units, starts[first], ends[last])
-        return self._parcels(Stretches(ids, blocks, starts[first], levels, cut_out), homes, shards)
-
-    def search_shard(self, batches: Iterator[pa.RecordBatch], search: Search, shards: int) -> Iterator[dict]:
-        """The shard's findings, old and new, and parcels of the windows that must meet those of other slices."""
-        earlier, shard = [], []
-
-        def arrivals() -> Iterator[Stretches]:
-            for batch in batches:
-                shard[:] = batch["shard"][:1].to_pylist()
-                earlier.append(pc.list_flatten(batch["found"]))
-                columns = (unpack(batch, name) for name in ("doc_id", "block", "start", "level"))
-                yield Stretches(*columns, Units(Texts.of(pc.list_flatten(batch["text"])), self.by_words, self.length))
-
-        def report(found: pa.StructArray) -> dict:
-            offsets = np.append(np.arange(0, len(found), 256), len(found))
-            return {"shard": shard * (len(offsets) - 1), "found": lists(offsets, found)}
-
-        for stretches, found, is_earliest in search(arrivals()):
-            yield report(found)
-            sliced, units = stretches.level > 0, stretches.units
-            windows = ranges(units.offsets[:-1][sliced], units.window_counts[sliced])
-            windows = windows[is_earliest[windows]]
-            for some in slices(len(windows), (1 << 18) // self.length + 1):
-                yield self._promote(stretches, windows[some], shards)
-        yield from map(report, earlier)
-
-    def _promote(self, stretches: Stretches, windows: np.ndarray, shards: int) -> dict:
-        units, of = stretches.units, stretches.units.text_of(windows)
-        single = self._cut_out(units, windows, windows + 1)
-        homes = window_hashes(single.hashes(), self.length)[:: self.length]
-        starts = stretches.start[of] + windows - units.offsets[of]
-        levels = np.maximum(stretches.level[of] - self.levels_per_round, 0)
-        promoted = Stretches(stretches.doc_id[of], stretches.block[of], starts, levels, single)
-        return self._parcels(promoted, homes, shards)
-
-    def _cut_out(self, units: Units, first_windows: np.ndarray, window_ends: np.ndarray) -> Units:
-        texts = units.texts.excerpts(*units.byte_spans(first_windows, window_ends + self.length - 1))
-        return Units(texts, self.by_words, self.length)
-
-    def _parcels(self, stretches: Stretches, homes: np.ndarray, shards: int) -> dict:
-        slice_numbers = hash_rows(stretches.doc_id, stretches.block).view(np.int64) & (1 << stretches.level) - 1
-        destinations = (hash_rows(homes, slice_numbers) % shards).view(np.int64)
-        columns = {name: getattr(stretches, name) for name in ("doc_id", "block", "start", "level")}
-        return pack("shard", destinations, **columns, text=stretches.units.texts.to_arrow())
-
-    def _signature_runs(self, units: Units) -> tuple[np.ndarray, ...]:
-        """Runs of windows with one signature: their bounds, the signature with its bucket above bit 32, their text."""
-        offsets, piece = units.offsets, self.length // 2
-        limits = offsets[:-1] + units.window_counts
-        borders, total = np.union1d(offsets, limits), max(offsets[-1] - self.length + 1, 0)
-        starts, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for part in slices(total, 1 << 15):
-            hashes = window_hashes(units.hashes(slice(part.start, part.stop + self.length - 1)), piece)
-            smallest = _sliding_minima(hashes, self.length - piece + 1)
-            heads = run_heads(smallest)
-            heads[borders[slice(*borders.searchsorted([part.start, part.stop]))] - part.start] = True
-            heads = np.flatnonzero(heads)
-            starts.append(heads + part.start)
-            minima.append(smallest[heads])
-        starts, minima = np.concatenate(starts), np.concatenate(minima)
-        text = owners_of(np.searchsorted(starts, offsets))
-        inside = np.flatnonzero(starts < limits[text])
-        signatures = (scramble(minima[inside]) % (self.blocks << 32)).view(np.int64)
-        return starts[inside], np.append(starts, total)[inside + 1], signatures, text[inside]
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import hash_rows, offsets_of, piece_sums, run_heads, run_offsets, stable_order, window_hashes
 from sensorlake.llm.parcels import lists, parcel_sizes, structs
-from sensorlake.llm.shared_windows import BlockedCorpus, Stretches, Units, unfold
+from sensorlake.llm.shared_windows import BlockedCorpus, unfold
 from sensorlake.llm.text import Texts, factorize
+from sensorlake.llm.windows import Stretches, Units
 from sensorlake.operators.skew import never_broadcast
 
 # A path's repeats are its visits by later documents. Its colour is a hash of where they lie relative to its source.

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import ranges, slices, span_mask, weighted_slices
 from sensorlake.llm.induced_sort import sorted_suffixes
 from sensorlake.llm.parcels import structs
-from sensorlake.llm.shared_windows import BlockedCorpus, Stretches, Units, unfold
+from sensorlake.llm.shared_windows import BlockedCorpus, unfold
 from sensorlake.llm.spill import SpillSpace, Spool
 from sensorlake.llm.text import Texts, factorize
+from sensorlake.llm.windows import Stretches, Units
 from sensorlake.sources.files import Folder
 from sensorlake.sources.scratch import shared_folder
 

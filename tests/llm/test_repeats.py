@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import substring_dedup
 from sensorlake.llm.parcels import structs
-from sensorlake.llm.shared_windows import BlockedCorpus, Units
+from sensorlake.llm.shared_windows import BlockedCorpus
 from sensorlake.llm.substring_dedup import glue_paths, remove_repeated_words
 from sensorlake.llm.suffix_dedup import remove_repeated_bytes
 from sensorlake.llm.text import Texts
+from sensorlake.llm.windows import Units
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, marked_runs, prose, repeated_units
 
