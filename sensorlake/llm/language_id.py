@@ -71,7 +71,7 @@ def fit_language_model(
 
     At most ``max_documents`` rows are drawn, about equally many for each language, and each gives one
     passage of ``passage_words`` from anywhere in its text. Rows with a null ``lang`` or without a letter
-    teach nothing. A model that has learned no language calls every text undetermined.
+    teach nothing, and copies count once. A model that has learned no language calls every text undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = dict(docs.where(F.col("lang").isNotNull()).groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -81,7 +81,7 @@ def fit_language_model(
     place = seeded_fraction(seed, "text") * (size_of[F.col("lang")] if sizes else F.lit(0))
     drawn = labelled.withColumn("place", place).where(F.col("place") < max_documents / max(len(sizes), 1))
     passages = append_computed(drawn, "text", lambda texts: _passages(texts, passage_words), "text binary")
-    rows = passages.where(F.length("text") > 0).orderBy("place", "lang").take(max_documents)
+    rows = passages.where(F.length("text") > 0).distinct().orderBy("place", "lang").take(max_documents)
 
     languages, label_of_row = np.unique([row.lang for row in rows], return_inverse=True)
     words = _LetterWords.of(Texts.of(pa.array([bytes(row.text) for row in rows], pa.binary())))
@@ -110,7 +110,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which one known language has at least ``min_score`` of the words."""
+    """The rows of ``docs``, unchanged, in which one known language has at least ``min_score`` of the words.
+
+    A model that knows no language has no grounds to reject a text, unless that has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

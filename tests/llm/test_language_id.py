@@ -78,3 +78,4 @@ def test_without_labels_nothing_is_identified(spark):
     ignorant = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(documents(spark, [(1, "kaki")]), ignorant).first().lang_pred == UNDETERMINED
     assert identify_languages(documents(spark, []), ignorant).collect() == []
+    assert_rows(keep_identified(documents(spark, [(1, "kaki"), (2, "12"), (3, None)]), ignorant), [(1, "kaki")])
