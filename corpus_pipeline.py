@@ -27,7 +27,7 @@ from sensorlake.sources.scratch import new_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the documents in which none of them has half of the words.
 
-    Texts that are null or have no letter go. If no row has a ``lang``, nothing is identified and all go.
+    Texts that are null or have no letter go. If no row has a ``lang``, only those go.
     """
     return keep_identified(docs, fit_language_model(docs))
 
