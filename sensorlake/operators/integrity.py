@@ -151,27 +151,24 @@ def primary_key_violations(rows: DataFrame, table: str) -> DataFrame:
     return _report(_repeats(rows, ["id"]), table, "primary_key")
 
 
-def key_violations(model: Model, table: str) -> DataFrame:
-    """A model table's nulls, repeated ids and missing parents: what makes a model unusable."""
+def reference_violations(model: Model, table: str) -> DataFrame:
+    """A model table's nulls and missing parents, as ``tabla``, ``regla``, ``columna`` and ``valor``.
+
+    One scan finds both: each task folds its rows to one per combination of parents and null columns.
+    """
     rows, parents = model[table], foreign_keys(table)
-    missing = failing_columns([Required(column) for column in rows.columns]).alias("missing")
-    # Each task folds its rows to one per combination of parents and missing columns before anything is shuffled.
-    profile = rows.groupBy(missing, *parents).count()
-    findings = F.split(F.nullif("missing", F.lit("")), ",")
-    findings = F.transform(findings, lambda column: _finding("required", column, F.lit(None)))
-    findings = F.coalesce(findings, F.array())
+    profile = rows.select(*parents, *(F.col(column).isNull().alias(f"no_{column}") for column in rows.columns))
+    profile = profile.distinct() if parents else profile
+    findings = [F.when(F.col(f"no_{column}"), _finding("required", column, F.lit(None))) for column in rows.columns]
     for column, parent in parents.items():
-        known = model[parent].select(F.col("id").alias(column), F.lit(True).alias("known")).distinct()
-        dangling = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
-        profile = profile.join(known.withColumnRenamed("known", f"known_{column}"), column, "left")
-        findings = F.array_append(findings, F.when(dangling, _finding("foreign_key", F.lit(column), F.col(column))))
-    found = profile.select(F.inline(F.array_compact(findings)), "count")
-    found = found.groupBy(F.lit(table).alias("tabla"), "regla", "columna", "valor").agg(F.sum("count").alias("filas"))
-    return found.unionByName(primary_key_violations(rows, table))
+        profile = profile.join(model[parent].select(F.col("id").alias(parent)), F.col(column) == F.col(parent), "left")
+        dangling = F.col(column).isNotNull() & F.col(parent).isNull()
+        findings.append(F.when(dangling, _finding("foreign_key", column, F.col(column))))
+    return profile.select(F.lit(table).alias("tabla"), F.inline(F.array_compact(F.array(*findings))))
 
 
-def _finding(rule: str, column: Column, value: Column) -> Column:
-    return F.struct(F.lit(rule).alias("regla"), column.alias("columna"), value.cast("string").alias("valor"))
+def _finding(rule: str, column: str, value: Column) -> Column:
+    return F.struct(F.lit(rule).alias("regla"), F.lit(column).alias("columna"), value.cast("string").alias("valor"))
 
 
 def unique_violations(model: Model) -> DataFrame:

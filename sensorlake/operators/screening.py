@@ -13,6 +13,7 @@ from sensorlake.functions.times import parse_export_time
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY
 from sensorlake.schemas import NAME_LENGTH, RAW_EXPORT, SENSOR_CODE_LENGTH, STATION_CODE_LENGTH, UNIT_LENGTH
+from sensorlake.sources.scratch import spool
 
 # The raw columns that make up a reading. The others describe its station and sensor.
 READING_COLUMNS = ("codigoestacion", "codigosensor", "valorobservado", "unidadmedida", "fechaobservacion")
@@ -67,19 +68,20 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("motivo").isNotNull()).select(*RAW_EXPORT.names, "motivo", copies(screened))
 
 
-def without_time_text(screened: DataFrame) -> DataFrame:
-    """Blank the text of the time in accepted rows. It is their bulkiest column, and ``fecha`` says the same."""
-    return screened.withColumn("fechaobservacion", F.when(F.col("motivo").isNotNull(), F.col("fechaobservacion")))
+def condense(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `distinct_readings` and a digest of the screened rows, from one scan and one shuffle.
 
-
-def digest(screened: DataFrame) -> DataFrame:
-    """Everything in the screened rows but the accepted measurements, with the ``copias`` of each row.
-
-    It is a small table, from which both the dimensions and the quarantine follow without a new scan.
+    The digest has everything but the accepted measurements, with the ``copias`` of each row. It is a small
+    table, from which both the dimensions and the quarantine follow.
     """
-    measurement = ("fechaobservacion", "valorobservado", "unidadmedida")
-    blanked = screened.withColumns({name: F.when(F.col("motivo").isNotNull(), F.col(name)) for name in measurement})
-    return blanked.groupBy(*RAW_EXPORT.names, "motivo").agg(F.count("*").alias("copias"))
+    measurement, refused = ("fechaobservacion", "valorobservado", "unidadmedida"), F.col("motivo").isNotNull()
+    described = [*RAW_EXPORT.names, "motivo"]
+    blanked = [F.when(refused, F.col(name)).alias(name) if name in measurement else name for name in described]
+    rows, reading = as_readings(screened, *blanked), as_readings(screened).columns
+    groups = rows.groupingSets([described, [*reading, "motivo"]], *rows.columns)
+    both = spool(groups.agg(F.count("*").alias("copias"), (F.grouping("fecha") == 1).alias("is_digest")))
+    readings = accepted(both.where(~F.col("is_digest"))).select(*reading)
+    return readings, both.where("is_digest").select(*described, "copias")
 
 
 def as_readings(timed: DataFrame, *others: Column) -> DataFrame:
