@@ -71,18 +71,18 @@ class BlockedCorpus:
         )
         rows = self._cogroup(shared, lambda block, found: router.stretches(block, found, shards), _STRETCHES)
 
-        # Findings ride along through the later rounds, which keeps the plan a single chain.
+        # Findings ride along through the later passes, which keeps the plan a single chain.
         declared = f"{_STRETCHES}, found array<struct<{finding}>>"
         schema = arrow_schema(declared)
         rows = rows.withColumn("found", F.lit(None).cast(f"array<struct<{finding}>>"))
 
-        def one_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in router.search_shard(batches, search, shards):
                 filled = {field.name: pa.nulls(len(columns["shard"]), field.type) for field in schema} | columns
                 yield pa.RecordBatch.from_pydict(filled, schema)
 
-        for _ in range(router.rounds):
-            rows = rows.groupBy("shard").applyInArrow(one_round, declared)
+        for _ in range(router.passes):
+            rows = rows.groupBy("shard").applyInArrow(one_pass, declared)
         return rows.select(F.inline("found"))
 
     def revisit(self, notes: DataFrame, read: Callable[[Units, pa.Table], dict], schema: str) -> DataFrame:

@@ -54,14 +54,14 @@ class Router:
         return min(max((self.documents - 1) // self.slice_documents, 0).bit_length(), (1 << _LEVEL_BITS) - 1)
 
     @property
-    def levels_per_round(self) -> int:
+    def levels_per_pass(self) -> int:
         """By how much the level falls when the earliest windows of many slices meet in one."""
         return self.slice_documents.bit_length() - 1
 
     @property
-    def rounds(self) -> int:
+    def passes(self) -> int:
         """How often the shards must be searched until no slices are left."""
-        return 1 + -(-self.top_level // self.levels_per_round)
+        return 1 + -(-self.top_level // self.levels_per_pass)
 
     def units(self, block: pa.Table) -> Units:
         """The texts of a block."""
@@ -142,7 +142,7 @@ class Router:
         single = self._cut_out(units, windows, windows + 1)
         homes = window_hashes(single.hashes(), self.length)[:: self.length]
         starts = stretches.start[of] + windows - units.offsets[of]
-        levels = np.maximum(stretches.level[of] - self.levels_per_round, 0)
+        levels = np.maximum(stretches.level[of] - self.levels_per_pass, 0)
         promoted = Stretches(stretches.doc_id[of], stretches.block[of], starts, levels, single)
         return self._parcels(promoted, homes, shards)
 
