@@ -78,11 +78,12 @@ def attach(spark: SparkSession, folder: str) -> None:
 
 
 def _point_to(table: Table, name: str) -> None:
-    """Name exactly the folders of the latest version. The entry is external, so dropping it touches no file."""
+    """Name exactly the folders of the latest version. Only an external entry, which owns no file, is replaced."""
     spark, version = table.spark, table.version()
     stored = StructType.fromJson(version.schema)
     columns = StructType([column for column in stored if column.name != version.partition_by])
     folders = "{" + ",".join(version.folders or ["none"]) + "}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     path = f"{Folder(spark, table.path).address()}/{folders}"
     spark.catalog.createTable(name, path, "parquet", columns, version.comment or "", recursiveFileLookup="true")
