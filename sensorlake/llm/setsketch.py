@@ -12,6 +12,8 @@ from sensorlake.llm.arrays import owners_of, scramble
 BASE = 1.001
 _RATE = 20.0
 _LARGEST = np.iinfo(np.uint16).max
+# The few elements of small sets take many arrivals at once, so that a step has about this much work.
+_ARRIVALS_PER_STEP = 1 << 13
 
 
 def sketch_sets(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -21,14 +23,17 @@ def sketch_sets(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np
     arrival. They come in rising order, so the element is done once it is past all its set's minima.
     """
     minima = np.full((len(offsets) - 1, registers), np.inf)
-    state, sets, clock = elements, owners_of(offsets), np.zeros(len(elements))
-    while len(state):
-        state = scramble(state)
-        clock -= np.log(((state >> 24).view(np.int64) + 0.5) / (1 << 40))
-        picked = (state & 0xFFFFFF).view(np.int64) * registers >> 24
-        np.minimum.at(minima.ravel(), sets * registers + picked, clock)
-        active = np.flatnonzero(clock < minima.max(axis=1)[sets])
-        state, sets, clock = state[active], sets[active], clock[active]
+    sets, clock, arrived = owners_of(offsets), np.zeros(len(elements)), 0
+    while len(elements):
+        numbers = np.arange(arrived, arrived + min(_ARRIVALS_PER_STEP // len(elements) + 1, registers))
+        draws = scramble(elements + scramble(numbers)[:, None])
+        times = -np.log(((draws >> 24).view(np.int64) + 0.5) / (1 << 40))
+        times[0] += clock
+        times = times.cumsum(axis=0) if len(numbers) > 1 else times
+        picked = ((draws & 0xFFFFFF).view(np.int64) * registers) >> 24
+        np.minimum.at(minima.ravel(), (sets * registers + picked).ravel(), times.ravel())
+        active = np.flatnonzero(times[-1] < minima.max(axis=1)[sets])
+        elements, sets, clock, arrived = elements[active], sets[active], times[-1, active], arrived + len(numbers)
     return np.clip(np.floor(1 - np.log(minima / (_RATE * registers)) / np.log(BASE)), 0, _LARGEST).astype(np.uint16)
 
 
