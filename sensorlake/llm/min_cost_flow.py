@@ -1,7 +1,11 @@
-"""Minimum-cost maximum flow by successive shortest paths, for the small network behind a mix."""
+"""Minimum-cost maximum flow by the primal-dual method, for the network behind a mix.
+
+Each phase measures the shortest paths once and then fills all of them. The number of phases follows the
+number of different path costs and lengths, and not the number of paths.
+"""
 
 from collections import defaultdict, deque
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 
@@ -16,29 +20,61 @@ class Arc(NamedTuple):
 
 def min_cost_flow(arcs: Sequence[Arc], source: Hashable, sink: Hashable) -> list[int]:
     """The flow on each arc: as much as can reach ``sink``, and as cheap as that much can be."""
-    # Residual arc 2i is arc i, and 2i + 1 undoes it.
-    residual = [half for arc in arcs for half in (arc, Arc(arc.head, arc.tail, 0, -arc.cost))]
-    room, leaving = [arc.capacity for arc in residual], defaultdict(list)
-    for number, arc in enumerate(residual):
-        leaving[arc.tail].append(number)
-
-    def cheapest_path() -> list[int]:
-        distance, arrival, waiting = {source: 0}, {}, deque([source])
+    network = _ResidualNetwork(arcs)
+    while sink in (distances := network.distances_from(source)):
+        network.fill_shortest_paths(source, sink, distances)
+    return network.room[1::2]
+
+
+class _ResidualNetwork:
+    """Residual arc 2i is arc i, and 2i + 1 undoes it. Lengths order paths by cost, and then by their number of arcs."""
+
+    def __init__(self, arcs: Sequence[Arc]):
+        residual = [half for arc in arcs for half in (arc, Arc(arc.head, arc.tail, 0, -arc.cost))]
+        self.room = [arc.capacity for arc in residual]
+        self._heads = [arc.head for arc in residual]
+        self._lengths = [arc.cost * len(residual) + 1 for arc in residual]
+        self._leaving = defaultdict(list)
+        for number, arc in enumerate(residual):
+            self._leaving[arc.tail].append(number)
+
+    def distances_from(self, source: Hashable) -> dict[Hashable, int]:
+        distances, waiting = {source: 0}, deque([(source, 0)])
         while waiting:
-            for number in leaving[waiting.popleft()]:
-                tail, head, _, cost = residual[number]
-                if room[number] and distance[tail] + cost < distance.get(head, float("inf")):
-                    distance[head], arrival[head] = distance[tail] + cost, number
-                    waiting.append(head)
-        path, node = [], sink
-        while node in arrival:
-            path.append(arrival[node])
-            node = residual[arrival[node]].tail
-        return path
-
-    while path := cheapest_path():
-        amount = min(room[number] for number in path)
+            node, distance = waiting.popleft()
+            if distance > distances[node]:
+                continue
+            for number in self._open_arcs(node):
+                head, further = self._heads[number], distance + self._lengths[number]
+                if further < distances.get(head, float("inf")):
+                    distances[head] = further
+                    waiting.append((head, further))
+        return distances
+
+    def fill_shortest_paths(self, source: Hashable, sink: Hashable, distances: Mapping[Hashable, int]) -> None:
+        """Search depth first, and strike off for good each arc that is full or leads nowhere."""
+        onward = {
+            node: deque(n for n in self._open_arcs(node) if distance + self._lengths[n] == distances[self._heads[n]])
+            for node, distance in distances.items()
+        }
+        path = []
+        while onward[source]:
+            node = self._heads[path[-1]] if path else source
+            if node == sink:
+                self._push(path)
+                path = []
+            elif not onward[node]:
+                onward[self._heads[path.pop() ^ 1]].popleft()
+            elif self.room[onward[node][0]]:
+                path.append(onward[node][0])
+            else:
+                onward[node].popleft()
+
+    def _open_arcs(self, node: Hashable) -> list[int]:
+        return [number for number in self._leaving[node] if self.room[number]]
+
+    def _push(self, path: Sequence[int]) -> None:
+        amount = min(self.room[number] for number in path)
         for number in path:
-            room[number] -= amount
-            room[number ^ 1] += amount
-    return room[1::2]
+            self.room[number] -= amount
+            self.room[number ^ 1] += amount
