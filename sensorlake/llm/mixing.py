@@ -6,82 +6,75 @@ cheapest flow therefore repeats as little as it can: shared documents go to the
 few of its own. Whole documents are then dealt out in a seeded order until each flow is met.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle, pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import other_columns, seeded_fraction, small_table
+from sensorlake.llm.frames import group_count, other_columns, seeded_fraction
 from sensorlake.llm.min_cost_flow import Arc, min_cost_flow
+from sensorlake.llm.parcels import arrow_schema
+from sensorlake.llm.quotas import Source, Weights, with_targets, with_weights
+from sensorlake.operators.components import connected_components
+from sensorlake.operators.skew import lookup
 from sensorlake.session import share_package
+from sensorlake.sources.scratch import spool
 
-Source = str | None
 Pattern = tuple[Source, ...]
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-# The most slices that all patterns together are cut into, beyond one each. It bounds a broadcast.
-_MAX_SLICES = 1_000_000
+_FLOWS = "pattern array<string>, pattern_size long, pattern_rows long, flows array<long>"
+# Small networks are solved together, about so many pairs of a pattern and a source in one call.
+_MEMBERS_PER_BATCH = 20_000
+# One task adds up the slices of a pattern. Beyond so many, they get larger instead of more.
+_SLICES_PER_PATTERN = 1_000_000
 
 
 @dataclass(frozen=True)
 class MixPlan:
-    """The words that each source has and is to get, and those that each pattern has and gives to each source."""
-
-    source_sizes: dict[Source, int]
-    targets: dict[Source, float]
-    pattern_sizes: dict[Pattern, int]
-    pattern_rows: dict[Pattern, int]
-    flows: dict[Pattern, dict[Source, int]]
+    """Two stored tables that describe a mix, in words.
 
+    ``sources`` has each ``source`` with its ``source_size``, ``weight`` and ``target``. ``patterns`` has each
+    ``pattern`` with its ``pattern_size``, its ``pattern_rows`` and the ``flows`` to its sources, in their order.
+    """
 
-def repeating_weights(*weights: float) -> Weights:
-    """Give the sources these weights in turn, in the order of their names with null last."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    sources: DataFrame
+    patterns: DataFrame
 
 
-def plan_mix(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, max_patterns: int = 200_000
-) -> MixPlan:
+def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3) -> MixPlan:
     """Plan a mix of ``share`` of all words, from each document's ``size`` and array of ``sources``.
 
     A source's target follows its weight (0 if it has none) up to ``max_repeats`` times its size, and the
     excess goes to the others. If overlaps leave too few words for all targets, the flow falls short
     rather than repeat more. Null is a source like any other; a null or empty array belongs to none,
-    and a null size is 0. Only one row per pattern is gathered; more than ``max_patterns`` are an error.
+    and a null size is 0.
+
+    There may be any number of sources. Those that shared documents tie together form one network, which
+    one task solves over its patterns.
     """
-    totals = docs.groupBy(_pattern()).agg(F.sum(_size()), F.count("*")).take(max_patterns + 1)
-    if len(totals) > max_patterns:
-        raise ValueError(f"The documents have more than {max_patterns} different sets of sources.")
-    totals.sort(key=lambda row: [_by_name(source) for source in row[0]])
-    pattern_sizes = {tuple(pattern): size for pattern, size, _ in totals}
-    source_sizes = Counter()
-    for pattern, size in pattern_sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-
-    weight_of = weights(sorted(source_sizes, key=_by_name)) if callable(weights) else weights
-    ceilings = {source: max_repeats * size for source, size in source_sizes.items()}
-    available = sum(size for pattern, size in pattern_sizes.items() if pattern)
-    targets = capped_shares(Fraction(share) * available, weight_of, ceilings)
-    flows = {}
-    for family in _overlapping(pattern_sizes):
-        flows |= _route({pattern: pattern_sizes[pattern] for pattern in family}, targets, max_repeats)
-    return MixPlan(dict(source_sizes), targets, pattern_sizes, {tuple(row[0]): row[2] for row in totals}, flows)
-
-
-def capped_shares(total: Fraction, weights: Mapping[Source, float], ceilings: Mapping[Source, int]) -> dict:
-    """Share ``total`` by weight. What exceeds a ceiling is shared among the rest, until none is exceeded."""
-    shares = dict.fromkeys(ceilings, 0.0)
-    weighted = {source: Fraction(weights[source]) for source in ceilings if weights.get(source, 0) > 0}
-    weight_left = sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: ceilings[source] / weighted[source]):
-        portion = min(total * weighted[source] / weight_left, ceilings[source])
-        shares[source], total, weight_left = float(portion), total - portion, weight_left - weighted[source]
-    return shares
+    share_package(docs.sparkSession)
+    totals = F.sum(_size()).alias("pattern_size"), F.count("*").alias("pattern_rows")
+    patterns = spool(docs.groupBy(_pattern()).agg(*totals))
+    has_source = F.size("pattern") > 0
+    available, memberships = patterns.where(has_source).agg(F.sum("pattern_size"), F.sum(F.size("pattern"))).first()
+
+    members = patterns.withColumn("source", F.explode("pattern"))
+    sizes = members.groupBy("source").agg(F.sum("pattern_size").alias("source_size"))
+    weighted = spool(with_weights(sizes, weights))
+    sources = with_targets(weighted, share * (available or 0), max_repeats * F.col("source_size"))
+
+    batches, schema = group_count(docs.sparkSession, memberships, _MEMBERS_PER_BATCH), arrow_schema(_FLOWS)
+    routed = (
+        _with_networks(members, sources)
+        .groupBy(F.pmod(F.xxhash64("network"), F.lit(batches)))
+        .applyInArrow(lambda batch: pa.Table.from_pylist(_route_networks(batch, max_repeats), schema), _FLOWS)
+    )
+    unrouted = patterns.where(~has_source).withColumn("flows", F.array().cast("array<long>"))
+    return MixPlan(sources, spool(routed.unionByName(unrouted)))
 
 
 def apply_mix(docs: DataFrame, plan: MixPlan, seed: int = 0, slice_rows: int = 1_000) -> DataFrame:
@@ -93,35 +86,67 @@ def apply_mix(docs: DataFrame, plan: MixPlan, seed: int = 0, slice_rows: int = 1
     do, so a flow is met to within half a document and mostly to a few words.
 
     Documents without words are never taken; repeated rows each count. ``docs`` are those of the plan. They are
-    read twice, and need a ``doc_id``, which may be null.
+    read more than once, and need a ``doc_id``, which may be null.
     """
-    spark, slice_rows = docs.sparkSession, max(slice_rows, sum(plan.pattern_rows.values()) // _MAX_SLICES)
-    share_package(spark)
-    patterns = small_table(
-        spark,
-        "pattern array<string>, number int, slices long",
-        [(pattern, number, plan.pattern_rows[pattern] // slice_rows + 1) for number, pattern in enumerate(plan.flows)],
-    )
-    lines = spark.sparkContext.broadcast([(plan.pattern_sizes[pattern], flow) for pattern, flow in plan.flows.items()])
+    share_package(docs.sparkSession)
     row = F.struct(*other_columns(docs, "taken_for", "taken")).alias("row")
-    sliced = (
-        docs.select(row, _pattern(), _size(), seeded_fraction(seed, "doc_id", "size").alias("draw"))
-        .join(F.broadcast(patterns), "pattern")
-        .select("row", "size", "draw", "number", F.floor(F.col("draw") * F.col("slices")).alias("slice"))
+    drawn = docs.select(row, _pattern(), _size(), seeded_fraction(seed, "doc_id", "size").alias("draw"))
+    slices = F.least(F.floor(F.col("pattern_rows") / slice_rows) + 1, F.lit(_SLICES_PER_PATTERN))
+    sliced = lookup(drawn, plan.patterns.select("pattern", "pattern_rows"), ["pattern"]).select(
+        "row", "size", "draw", "pattern", F.floor(F.col("draw") * slices).alias("slice")
     )
-    so_far = F.sum(F.sum("size")).over(Window.partitionBy("number").orderBy("slice"))
-    starts = sliced.groupBy("number", "slice").agg((so_far - F.sum("size")).alias("start"))
-
-    def deal(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        takers = _deal(rows["size"].to_pylist(), rows["start"][0].as_py(), *lines.value[rows["number"][0].as_py()])
-        return rows.select(["row", "size"]).append_column("taken_for", pa.array(takers, pa.list_(pa.string())))
+    so_far = F.sum(F.sum("size")).over(Window.partitionBy("pattern").orderBy("slice"))
+    starts = spool(sliced.groupBy("pattern", "slice").agg((so_far - F.sum("size")).alias("start")))
+    places = lookup(starts, plan.patterns, ["pattern"]).groupBy("pattern", "slice")
 
     schema = sliced.select("row", "size", F.lit(None).cast("array<string>").alias("taken_for")).schema
-    dealt = sliced.join(F.broadcast(starts), ["number", "slice"]).groupBy("number", "slice").applyInArrow(deal, schema)
+    dealt = sliced.groupBy("pattern", "slice").cogroup(places).applyInArrow(_deal_slice, schema)
     return dealt.select("row.*", "taken_for", (F.size("taken_for") * F.col("size")).alias("taken"))
 
 
+def _with_networks(members: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add to each pair of a pattern and a source the source's ``target``, and the name of their ``network``."""
+    # A source goes by the pattern that it forms alone, which lets the null source be joined like any other.
+    alone = F.array("source")
+    tied = connected_components(members.select(F.col("pattern").alias("a"), alone.alias("b")))
+    named = sources.select(alone.alias("node"), "target").join(tied, "node", "left")
+    networks = named.select("node", "target", F.coalesce("component", "node").alias("network"))
+    return lookup(members.withColumn("node", alone), networks, ["node"], derived_from=sources).drop("node")
+
+
+def _route_networks(members: pa.Table, max_repeats: int) -> list[dict]:
+    """The flows of each network in a batch. Arcs are laid in the order of their names, which settles ties."""
+    networks = defaultdict(list)
+    for member in sorted(members.to_pylist(), key=lambda row: (repr(row["pattern"]), repr(row["source"]))):
+        networks[tuple(member["network"])].append(member)
+    routed = []
+    for network in networks.values():
+        patterns = {tuple(member["pattern"]): member for member in network}
+        sizes = {pattern: member["pattern_size"] for pattern, member in patterns.items()}
+        flows = _route(sizes, {member["source"]: member["target"] for member in network}, max_repeats)
+        routed += [member | {"flows": flows[pattern]} for pattern, member in patterns.items()]
+    return routed
+
+
+def _route(sizes: Mapping[Pattern, int], targets: Mapping[Source, float], max_repeats: int) -> dict[Pattern, list]:
+    """Pass n over a pattern costs 2n - 1 per word, so that a word used n times costs n squared."""
+    supply, demand = object(), object()
+    members = [Arc(pattern, source, max_repeats * size) for pattern, size in sizes.items() for source in pattern]
+    passes = [Arc(supply, pattern, size, 2 * n + 1) for pattern, size in sizes.items() for n in range(max_repeats)]
+    quotas = [Arc(source, demand, round(target)) for source, target in targets.items()]
+    flows = defaultdict(list)
+    for arc, words in zip(members, min_cost_flow(members + passes + quotas, supply, demand)):
+        flows[arc.tail].append(words)
+    return flows
+
+
+def _deal_slice(rows: pa.Table, place: pa.Table) -> pa.Table:
+    (line,), rows = place.to_pylist(), rows.sort_by("draw")
+    flow = dict(zip(line["pattern"], line["flows"]))
+    takers = _deal(rows["size"].to_pylist(), line["start"], line["pattern_size"], flow)
+    return rows.select(["row", "size"]).append_column("taken_for", pa.array(takers, pa.list_(pa.string())))
+
+
 def _deal(sizes: Sequence[int], start: int, lap: int, flow: Mapping[Source, int]) -> list[list[Source]]:
     """The takers of each document of a slice, which begins at ``start`` in each pass of ``lap`` words."""
     takers, total, bounds = [[] for _ in sizes], sum(sizes), [0, *accumulate(flow.values())]
@@ -154,36 +179,3 @@ def _pattern() -> Column:
 
 def _size() -> Column:
     return F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
-
-
-def _by_name(source: Source) -> tuple[bool, str]:
-    return source is None, source or ""
-
-
-def _overlapping(patterns: Mapping[Pattern, int]) -> Iterator[list[Pattern]]:
-    """Families of patterns that are tied together by shared sources. Each is a network of its own."""
-    holders, seen = defaultdict(list), set()
-    for pattern in patterns:
-        for source in pattern:
-            holders[source].append(pattern)
-    for first in patterns:
-        family, waiting = [], [first]
-        while waiting:
-            if (pattern := waiting.pop()) not in seen:
-                seen.add(pattern)
-                family.append(pattern)
-                waiting += [other for source in pattern for other in holders.pop(source, [])]
-        if family:
-            yield family
-
-
-def _route(sizes: Mapping[Pattern, int], targets: Mapping[Source, float], max_repeats: int) -> dict:
-    """Pass n over a pattern costs 2n - 1 per word, so that a word used n times costs n squared."""
-    supply, demand = object(), object()
-    members = [Arc(pattern, source, max_repeats * size) for pattern, size in sizes.items() for source in pattern]
-    passes = [Arc(supply, pattern, size, 2 * n + 1) for pattern, size in sizes.items() for n in range(max_repeats)]
-    quotas = [Arc(source, demand, round(targets[source])) for source in dict.fromkeys(arc.head for arc in members)]
-    flows = {pattern: {} for pattern in sizes}
-    for arc, words in zip(members, min_cost_flow(members + passes + quotas, supply, demand)):
-        flows[arc.tail][arc.head] = words
-    return flows

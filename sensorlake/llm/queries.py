@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.bpe import encode_texts
-from sensorlake.llm.frames import small_table
 from sensorlake.llm.language_id import fit_language_model, identify_languages
-from sensorlake.llm.mixing import apply_mix, plan_mix, repeating_weights
+from sensorlake.llm.mixing import apply_mix, plan_mix
 from sensorlake.llm.near_dedup import near_duplicate_groups
 from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.nearest_neighbours import fit_index, nearest_neighbours
 from sensorlake.llm.quality_classifier import fit_quality_classifier, score_quality
 from sensorlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from sensorlake.llm.quotas import repeating_weights
 from sensorlake.llm.substring_dedup import remove_repeated_words
 from sensorlake.llm.suffix_dedup import remove_repeated_bytes
 from sensorlake.llm.text_statistics import text_statistics, word_counts
 from sensorlake.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, match_rules
+from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
@@ -76,12 +77,8 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     counted = word_counts(_table(spark, data_dir, "documents", "doc_id", "source", "text"))
     docs = materialize(counted.drop("text")).withColumn("sources", F.array("source"))
     plan = plan_mix(docs, SOURCE_WEIGHTS)
-    quotas = small_table(
-        spark,
-        "sources array<string>, source_size long, target double",
-        [([source], size, plan.targets[source]) for source, size in plan.source_sizes.items()],
-    )
-    mixed = apply_mix(docs, plan, seed).join(F.broadcast(quotas), "sources")
+    quotas = plan.sources.select(F.array("source").alias("sources"), "source_size", "target")
+    mixed = apply_mix(lookup(docs, quotas, ["sources"]), plan, seed)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

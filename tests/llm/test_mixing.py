@@ -2,27 +2,56 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
+from itertools import combinations, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorlake.llm.min_cost_flow import Arc, min_cost_flow
-from sensorlake.llm.mixing import apply_mix, capped_shares, plan_mix, repeating_weights
+from sensorlake.llm.mixing import apply_mix, plan_mix
+from sensorlake.llm.quotas import repeating_weights, with_targets, with_weights
 from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "doc_id long, size long, sources array<string>"
 
 
+def by_source(sources, column):
+    return dict(sources.select("source", column).collect())
+
+
+def flows_of(plan):
+    return {tuple(row.pattern): dict(zip(row.pattern, row.flows)) for row in plan.patterns.collect()}
+
+
 def test_a_flow_is_rerouted_to_make_room():
     arcs = [Arc("s", "a", 1, 1), Arc("s", "b", 1, 5), Arc("a", "b", 1, 1), Arc("a", "t", 1, 5), Arc("b", "t", 1, 1)]
     assert min_cost_flow(arcs, "s", "t") == [1, 1, 0, 1, 1]
 
 
-def test_the_excess_over_a_ceiling_is_shared_again_and_again():
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.builds(Arc, *(st.integers(0, top) for top in (3, 3, 2, 5))), min_size=4, max_size=7))
+def test_a_flow_is_as_large_and_as_cheap_as_the_best_of_all(arcs):
+    def gain(flows, node):
+        return sum(flow * ((arc.head == node) - (arc.tail == node)) for arc, flow in zip(arcs, flows))
+
+    def merit(flows):
+        return gain(flows, 1), -sum(arc.cost * flow for arc, flow in zip(arcs, flows))
+
+    every = product(*(range(arc.capacity + 1) for arc in arcs))
+    feasible = [flows for flows in every if gain(flows, 2) == gain(flows, 3) == 0]
+    found = tuple(min_cost_flow(arcs, 0, 1))
+    assert found in feasible and merit(found) == max(map(merit, feasible))
+
+
+def test_the_excess_over_a_ceiling_is_shared_again_and_again(spark):
     ceilings = {"a": 10, "b": 40, "c": 99, None: 99, "d": 9}
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 3, "c": 1, None: 1}, ceilings)
+    sources = spark.createDataFrame(list(ceilings.items()), "source string, ceiling long")
+    weighted = with_weights(sources, {"a": 5, "b": 3, "c": 1, None: 1, "absent": 7})
+    shares = by_source(with_targets(weighted, 100, F.col("ceiling")), "target")
     assert shares == {"a": 10, "b": 40, "c": 25, None: 25, "d": 0}
+    assert by_source(with_targets(weighted, 1_000, F.col("ceiling")), "target") == ceilings | {"d": 0}
 
 
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
@@ -31,7 +60,7 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     mixed = apply_mix(docs, plan_mix(docs, {"big": 1, "small": 1}))
     assert_rows(mixed.select("doc_id", "taken_for", "taken"), [(n, [patterns[n][0]], 10) for n in range(100)])
 
-    flows = plan_mix(docs, {"big": 1, "small": 9}, share=1.5).flows
+    flows = flows_of(plan_mix(docs, {"big": 1, "small": 9}, share=1.5))
     assert flows[("big",)] == {"big": 150} and flows["big", "small"]["big"] == 0
     assert flows["big", "small"]["small"] >= 2 * 400 and flows[("small",)]["small"] >= 2 * 100
 
@@ -43,19 +72,38 @@ def test_each_source_comes_within_a_few_words_of_its_target(spark):
     rows += [(None, 5, ["B"]), (None, 5, ["B"]), (-1, None, ["B"]), (-2, 50, None), (-3, 50, []), (-4, 0, ["zero"])]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(("slice", "row", "Taken"), F.lit("mine")))
     plan = plan_mix(docs, repeating_weights(5, 2, 1))
-    assert plan.targets["B"] == 3 * plan.source_sizes["B"] and plan.targets["zero"] == 0
-    assert plan.targets["é"] / 5 == pytest.approx(plan.targets["hot"] / 2) and plan.targets["hot"] == plan.targets[None]
+    targets = by_source(plan.sources, "target")
+    assert targets["B"] == 3 * by_source(plan.sources, "source_size")["B"] and targets["zero"] == 0
+    assert targets["é"] / 5 == pytest.approx(targets["hot"] / 2) and targets["hot"] == targets[None]
 
     mixed, taken = apply_mix(docs, plan, slice_rows=50), Counter()
     for row in mixed.collect():
         taken.update({source: row.size * row.taken_for.count(source) for source in row.taken_for})
         assert row.taken == len(row.taken_for) * (row.size or 0) and len(row.taken_for) <= 3 and row.row == "mine"
     assert mixed.count() == len(rows)
-    assert all(abs(taken[source] - target) <= 23 for source, target in plan.targets.items())
+    assert all(abs(taken[source] - target) <= 23 for source, target in targets.items())
     assert_rows(apply_mix(docs.repartition(5), plan, slice_rows=50), rows_of(mixed))
     assert not apply_mix(docs, plan, seed=1, slice_rows=50).exceptAll(mixed).isEmpty()
 
 
+def test_a_quarter_of_a_million_sources_each_get_their_target(spark):
+    own_site = F.array(F.format_string("site-%06d", "id"))
+    docs = spark.range(255_000).select("id", F.lit(8), own_site).toDF("doc_id", "size", "sources")
+    plan = plan_mix(docs, repeating_weights(2, 1, 0))
+    assert_rows(plan.patterns.groupBy(F.col("flows")[0]).count(), [(16, 85_000), (8, 85_000), (0, 85_000)])
+    mixed = apply_mix(docs.where("doc_id < 300"), plan)
+    assert_rows(mixed.select("doc_id", "taken"), [(number, (16, 8, 0)[number % 3]) for number in range(300)])
+
+
+def test_thousands_of_overlaps_meet_every_target_without_a_repeat(spark):
+    names = [*"abcdefghijk", None]
+    patterns = [list(chosen) for count in range(len(names)) for chosen in combinations(names, count + 1)]
+    docs = spark.createDataFrame([(number, 12, sources) for number, sources in enumerate(patterns)], SCHEMA)
+    flows = flows_of(plan_mix(docs, dict.fromkeys(names, 1)))
+    assert len(flows) == 4_095 and all(sum(flow.values()) == 12 for flow in flows.values())
+    assert sum(map(Counter, flows.values()), Counter()) == dict.fromkeys(names, 4_095)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert apply_mix(docs, plan_mix(docs, {})).collect() == []
