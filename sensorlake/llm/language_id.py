@@ -13,15 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import GOLDEN, offsets_of, owners_of, piece_sums, ranges, run_offsets
+from sensorlake.llm.arrays import GOLDEN, offsets_of, owners_of, piece_sums, ranges, run_offsets, weighted_slices
 from sensorlake.llm.crf import Crf, WordFeatures, fit_crf
 from sensorlake.llm.frames import append_computed, seeded_fraction
 from sensorlake.llm.parcels import lists, structs
 from sensorlake.llm.text import Texts, factorize, portions
 
 UNDETERMINED = "und"
-# Bounds the broadcast model, which takes one megabyte for each language.
-MAX_LANGUAGES = 500
 
 _FEATURE_BITS = 18
 _NGRAM_LENGTHS = (1, 2, 3)
@@ -29,6 +27,8 @@ _AFFIX_LENGTHS = (3, 4, 5)
 # A text is tagged as consecutive chains of this many words.
 _CHAIN_WORDS = 512
 _TRAINING_CHAIN_WORDS = 64
+# Chains are worked on side by side until their words times the languages reach this number.
+_LATTICE_CELLS = 1 << 21
 # The mean number of words between two splices of the training text.
 _SPLICE_WORDS = 32
 # Training passages are bounded in bytes too, since some scripts put no spaces between words.
@@ -65,18 +65,20 @@ class _LetterWords:
 
 
 def fit_language_model(
-    docs: DataFrame, max_documents: int = 4_000, passage_words: int = 48, seed: int = 0
+    docs: DataFrame, max_documents: int = 4_000, max_languages: int = 500, passage_words: int = 48, seed: int = 0
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
     At most ``max_documents`` rows are drawn, about equally many for each language, and each gives one
     passage of ``passage_words`` from anywhere in its text. Rows with a null ``lang`` or without a letter
     teach nothing, and copies count once. A model that has learned no language calls every text undetermined.
+
+    The rows are drawn from the ``max_languages`` commonest labels, which bounds the broadcast model at one
+    megabyte for each. Texts with a rarer label are later judged like any others.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = dict(docs.where(F.col("lang").isNotNull()).groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it can hardly name languages.")
+    counts = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
+    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages))
     size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
     place = seeded_fraction(seed, "text") * (size_of[F.col("lang")] if sizes else F.lit(0))
     drawn = labelled.withColumn("place", place).where(F.col("place") < max_documents / max(len(sizes), 1))
@@ -106,7 +108,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
-    return append_computed(docs, "text", lambda texts: _tag(Texts.of(texts), shared.value), schema, portion=2 << 20)
+    portion = 4 * _LATTICE_CELLS // max(len(model.languages), 4)
+    return append_computed(docs, "text", lambda texts: _tag(Texts.of(texts), shared.value), schema, portion)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -174,18 +177,33 @@ def _splice(offsets: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return ranges(cuts[order], np.diff(cuts)[order])
 
 
+def _label_words(words: _LetterWords, crf: Crf) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's likeliest label, and each text's expected number of words with each label.
+
+    Only a bounded lattice is held at a time, however long a text is and however many labels there are.
+    """
+    labels, chain_counts = len(crf.transitions), -(-np.diff(words.offsets) // _CHAIN_WORDS)
+    starts = np.repeat(words.offsets[:-1], chain_counts) + _CHAIN_WORDS * ranges(0, chain_counts)
+    chains = np.append(starts, len(words.numbers))
+    best, expected = np.zeros(len(words.numbers), int), np.zeros((len(starts), labels))
+    for some in weighted_slices(np.diff(chains), _LATTICE_CELLS // labels):
+        here = slice(chains[some.start], chains[some.stop])
+        offsets = chains[some.start : some.stop + 1] - here.start
+        numbers, used = factorize(words.numbers[here])
+        parts = portions(words.spellings.take(used), 2 * _LATTICE_CELLS // labels)
+        potentials = np.vstack([crf.potentials(_word_features(part)) for part in parts])
+        marginals, _ = crf.forward_backward(potentials.take(numbers, axis=0), offsets)
+        best[here], expected[some] = marginals.argmax(axis=1), piece_sums(marginals, offsets, np.float64)
+    return best, piece_sums(expected, offsets_of(chain_counts), np.float64)
+
+
 def _tag(texts: Texts, model: LanguageModel) -> dict[str, np.ndarray | pa.Array]:
     words = _LetterWords.of(texts if model.languages else Texts(texts.data[:0], texts.offsets * 0))
-    counts, labels = np.diff(words.offsets), len(model.crf.transitions)
-    parts = portions(words.spellings, (4 << 20) // labels)
-    potentials = np.vstack([np.zeros((0, labels)), *(model.crf.potentials(_word_features(part)) for part in parts)])
-    chain_counts = -(-counts // _CHAIN_WORDS)
-    chains = np.repeat(words.offsets[:-1], chain_counts) + _CHAIN_WORDS * ranges(0, chain_counts)
-    marginals, _ = model.crf.forward_backward(potentials.take(words.numbers, axis=0), np.append(chains, counts.sum()))
+    counts, owners = np.diff(words.offsets), owners_of(words.offsets)
+    best, expected = _label_words(words, model.crf)
 
     names = pa.array([*model.languages, UNDETERMINED])
-    shares = (piece_sums(marginals, words.offsets, np.float64) / np.maximum(counts, 1)[:, None]).round(9)
-    best, owners = marginals.argmax(axis=1), owners_of(words.offsets)
+    shares = (expected / np.maximum(counts, 1)[:, None]).round(9)
     runs = run_offsets(best, owners)
     first, last = runs[:-1], runs[1:] - 1
     origin = texts.offsets[owners[first]]

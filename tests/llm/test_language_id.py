@@ -74,6 +74,21 @@ def test_texts_without_a_main_language_are_dropped(spark, model):
     assert_rows(kept, [(*row, "mine", "mine") for row in clean])
 
 
+def test_a_thousand_stray_labels_do_not_stop_the_common_ones_from_being_learned(spark):
+    strays = [(prose(seed, 5), f"typo-{seed}") for seed in range(1_000)]
+    docs = spark.createDataFrame(LABELLED + strays, "text string, lang string")
+    learned = fit_language_model(docs, max_languages=3)
+    assert learned.languages == tuple(sorted(SYLLABLES))
+    assert identify_languages(docs, learned).where("lang LIKE 'typo-%' AND lang_pred = 'ka'").count() == len(strays)
+
+
+def test_a_text_longer_than_one_lattice_is_labelled_to_its_end(spark, model):
+    first, second = f"{prose(1, 1_000, 'ök')} " * 300, f"{prose(2, 1_000, 'жи')} " * 900
+    found = identify_languages(documents(spark, [(1, first + second)]), model).drop("text").first()
+    assert (found.lang_pred, found.score) == ("жи", pytest.approx(0.75, abs=0.02))
+    assert (found.lang_spans[-1].lang, found.lang_spans[-1].end) == ("жи", len((first + second).rstrip().encode()))
+
+
 def test_without_labels_nothing_is_identified(spark):
     ignorant = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(documents(spark, [(1, "kaki")]), ignorant).first().lang_pred == UNDETERMINED
