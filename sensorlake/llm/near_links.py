@@ -103,20 +103,34 @@ class Similarity:
         nodes, (shingles, offsets) = texts["node"].to_numpy(), numbered_shingles(texts["text"], self.shingle_words)
         left, right = (np.searchsorted(nodes, unpack(parcels, end)) for end in ("left", "right"))
         order, sizes, least = stable_order(left), np.diff(offsets), Fraction(self.threshold).limit_denominator(10**6)
-        group, held, links = np.arange(len(nodes)), np.zeros(shingles.max(initial=0) + 1, bool), []
+        groups, held, links = _Groups(len(nodes)), np.zeros(shingles.max(initial=0) + 1, bool), []
         runs = run_offsets(left[order])
         for low, high in zip(runs[:-1], runs[1:]):
             one, others = left[order[low]], right[order[low:high]]
-            own, others = shingles[offsets[one] : offsets[one + 1]], others[group[others] != group[one]]
+            own, others = shingles[offsets[one] : offsets[one + 1]], others[groups.of[others] != groups.of[one]]
             held[own] = True
             shared = piece_sums(held[shingles[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]))
             held[own] = False
             linked = others[shared * least.denominator >= least.numerator * (sizes[one] + sizes[others] - shared)]
-            reached, through = np.unique(group[linked], return_index=True)
-            group[np.isin(group, reached)] = group[one]
+            reached, through = np.unique(groups.of[linked], return_index=True)
+            groups.unite([groups.of[one], *reached])
             links += [(one, other) for other in linked[through]]
         return dict(zip("ab", nodes[np.array(links, int).reshape(-1, 2).T]))
 
 
+class _Groups:
+    """Disjoint groups of numbered nodes. Smaller groups move into the largest, so a node moves only a few times."""
+
+    def __init__(self, nodes: int):
+        self.of = np.arange(nodes)
+        self._members = [[node] for node in range(nodes)]
+
+    def unite(self, groups: list[int]) -> None:
+        *smaller, largest = sorted(groups, key=lambda group: len(self._members[group]))
+        for group in smaller:
+            self.of[self._members[group]] = largest
+            self._members[largest] += self._members[group]
+
+
 def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
     return Texts(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * matrix[0].nbytes).to_arrow()
