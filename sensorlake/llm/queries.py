@@ -1,4 +1,4 @@
-"""Ready-made queries over a data folder with ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Ready-made queries over a data folder with ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each applies one operator to a whole table and reports on every row. Texts are reported as digests,
 which is enough to compare two runs. A ``*_SQL`` constant states the result, or its exact columns, for DuckDB.
@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.bpe import encode_texts
+from sensorlake.llm.decontamination import Containment, find_contamination
+from sensorlake.llm.importance import FeatureHashing, importance_resample
 from sensorlake.llm.language_id import fit_language_model, identify_languages
 from sensorlake.llm.mixing import apply_mix, plan_mix
 from sensorlake.llm.near_dedup import near_duplicate_groups
 from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.nearest_neighbours import fit_index, nearest_neighbours
+from sensorlake.llm.periodic_runs import RunTest, collapse_periodic_runs, strongest_run
 from sensorlake.llm.quality_classifier import fit_quality_classifier, score_quality
 from sensorlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from sensorlake.llm.quotas import repeating_weights
@@ -57,6 +60,10 @@ def _sha256(content: Column) -> Column:
     return F.sha2(F.coalesce(content.cast("binary"), F.lit(b"")), 256)
 
 
+def _single_spaced(text: str) -> Column:
+    return F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, having learned from those that are not held out."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
@@ -160,8 +167,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
 def repeated_words(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Report what is left of each document without the runs of words that earlier documents have."""
     cut = remove_repeated_words(_table(spark, data_dir, "documents", "doc_id", "text"), length)
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(_single_spaced("text")).alias("kept_sha256"))
 
 
 REPEATED_WORDS_SQL = f"""
@@ -184,3 +190,69 @@ def similar_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
     vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
     queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
     return nearest_neighbours(vectors, queries, fit_index(vectors, k), k)
+
+
+def importance_sample(
+    spark: SparkSession, data_dir: str, longest_run: int = 1, percent: float = 10, seed: int = 2024
+) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and rank those that are drawn."""
+    docs, target = _table(spark, data_dir, "documents", "doc_id", "text"), _table(spark, data_dir, "benchmark", "text")
+    drawn = importance_resample(docs, target, FeatureHashing(1, longest_run), percent, seed=seed, keep_text=False)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def report_periodic_runs(docs: DataFrame, test: RunTest = RunTest()) -> DataFrame:
+    """Each document's number of runs, the one with most periods, and digests of all runs and of the collapsed text."""
+    found = collapse_periodic_runs(docs.select("doc_id", "text"), test).withColumn("best", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _sha256(_single_spaced("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """Report the stretches in which a document repeats itself, and what is left of it without the repeats."""
+    return report_periodic_runs(_table(spark, data_dir, "documents", "doc_id", "text"), RunTest(min_words, min_repeats))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 10, share: float = 1.0) -> DataFrame:
+    """Count the words of each document that lie in a passage of the benchmark, and the items that have those."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    items = _table(spark, data_dir, "benchmark", "item_id", "text")
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, items, Containment(window_words, share=share)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(listed).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_PLAIN_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH words AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS w, least(len(w), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item, size, unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS wording
+    FROM items WHERE size > 0),
+spans AS (
+    SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS start,
+           unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS wording
+    FROM words, (SELECT DISTINCT size FROM windows)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n, list_sort(list_distinct(list(item))) AS items
+    FROM spans JOIN windows USING (size, wording), unnest(range(start, start + size)) AS covered(word) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM words LEFT JOIN hits USING (doc_id)
+"""

@@ -49,6 +49,10 @@ class Texts:
         """Which bytes are ASCII white space."""
         return self.between("\t", "\r") | (self.data == ord(" "))
 
+    def is_delimiter(self) -> np.ndarray:
+        """Which bytes are ASCII characters other than letters and digits."""
+        return ~(self.between("a", "z") | self.between("A", "Z") | self.between("0", "9")) & (self.data < 0x80)
+
     def starts_character(self) -> np.ndarray:
         """Which bytes begin a code point."""
         return self.data & 0xC0 != 0x80
@@ -70,6 +74,10 @@ class Texts:
         """The words of each text."""
         return self.split(self.is_space())
 
+    def plain_words(self) -> "Pieces":
+        """The words that remain when ASCII punctuation separates them too, with A to Z in lower case."""
+        return self.lower().split(self.is_delimiter())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each text."""
         return Pieces(self.data, self.offsets[:-1], self.offsets[1:], np.arange(len(self) + 1)).hashes()
@@ -139,6 +147,8 @@ def factorize(column: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 def portions(column: pa.Array, budget: int) -> Iterator[pa.Array]:
     """Cut a column of texts or lists into slices of about ``budget`` bytes or elements. No value is cut."""
+    if pa.types.is_primitive(column.type):
+        return iter([column])
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     row_overhead = 64
     return (column[rows] for rows in weighted_slices(measure(column).fill_null(0).to_numpy() + row_overhead, budget))

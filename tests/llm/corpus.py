@@ -1,6 +1,11 @@
 """Small corpora for tests, and brute-force versions of the operators. All text here is made up."""
 
+import hashlib
+import math
 import random
+import re
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import combinations, groupby
@@ -90,3 +95,78 @@ def near_groups(rows: Sequence[tuple], length: int, threshold: str) -> list[int
         if sets[a] and group[a] != group[b] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
             group = [group[a] if label == group[b] else label for label in group]
     return [min((row[0] for row, other in zip(rows, group) if other == own), key=id_order) for own in group]
+
+
+def plain_words_of(text: str | None) -> list[bytes]:
+    """The words of a text between ASCII spaces and punctuation, in UTF-8 and with A to Z in lower case."""
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def resampled(
+    rows: Sequence[tuple], target: Sequence[str | None], lengths: range, buckets: int, percent: int, seed: int
+) -> list[tuple]:
+    """Each row's id, number of features, weight, score and rank among those with 20 words, from spelled-out runs."""
+
+    def features(text: str | None) -> list[int]:
+        words = plain_words_of(text)
+        runs = (words[start : start + length] for length in lengths for start in range(len(words) - length + 1))
+        return [zlib.crc32(b" ".join(run)) % buckets for run in runs]
+
+    own = Counter(bucket for _, text in rows for bucket in features(text))
+    wanted = Counter(bucket for text in target for bucket in features(text))
+    own_size, wanted_size = own.total() + buckets, wanted.total() + buckets
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * own_size / ((own[b] + 1) * wanted_size))) for b in own}
+    scored = []
+    for doc_id, text in rows:
+        digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+        noise = math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
+        weight = sum(gains[bucket] for bucket in features(text))
+        scored.append((doc_id, len(features(text)), weight, weight + noise))
+    eligible = [number for number, (_, text) in enumerate(rows) if len(plain_words_of(text)) >= 20]
+    eligible.sort(key=lambda number: (-scored[number][3], id_order(scored[number][0])))
+    ranks = {number: rank for rank, number in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return [(*row, ranks.get(number)) for number, row in enumerate(scored)]
+
+
+def all_runs(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, from comparing all words at all lags."""
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        equal = bytes(a == b for a, b in zip(words, words[period:]))
+        for match in re.finditer(b"\1{%d,}" % (max(min_words, min_repeats * period) - period), equal):
+            smallest.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def outside_repeats(words: Sequence, runs: Iterable[tuple[int, int, int]]) -> list:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def run_report(doc_id: int | None, words: Sequence[bytes]) -> tuple:
+    """A document's row in the report of periodic runs."""
+    runs = all_runs(words)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    listed, kept = b"".join(b"%d,%d,%d\n" % run for run in runs), b" ".join(outside_repeats(words, runs))
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return doc_id, len(runs), *strongest, hashlib.sha256(listed).hexdigest(), hashlib.sha256(kept).hexdigest()
+
+
+def contamination(text: str | None, items: Sequence[tuple], window: int, shingle: int, share: str) -> tuple[list, list]:
+    """Which words of the text are hit, and by which items, from comparing every window with every span."""
+    words, found = plain_words_of(text), set()
+    marks = [False] * len(words)
+    for item_id, item in ((item_id, plain_words_of(item)) for item_id, item in items):
+        size, length = min(window, len(item)), min(window, len(item), shingle)
+
+        def placed_shingles(row: list[bytes]) -> list[frozenset]:
+            spans = (row[start : start + size] for start in range(len(row) - size + 1))
+            return [frozenset((at, *span[at : at + length]) for at in range(size - length + 1)) for span in spans]
+
+        needed, windows = math.ceil(Fraction(share) * (size - length + 1)), set(placed_shingles(item))
+        for start, span in enumerate(placed_shingles(words) if item else ()):
+            if any(len(span & wanted) >= needed for wanted in windows):
+                marks[start : start + size] = [True] * size
+                found.add(item_id)
+    return marks, sorted(found - {None})

@@ -11,7 +11,7 @@ import pytest
 from sensorlake.cli import commands_of, main
 from sensorlake.llm import queries
 from tests.comparison import assert_rows
-from tests.llm.corpus import marked_runs, repeated_units, words_of
+from tests.llm.corpus import marked_runs, repeated_units, resampled, run_report, words_of
 
 
 def table(folder, name):
@@ -24,12 +24,14 @@ def table(folder, name):
         (queries.rule_verdicts, queries.RULE_COUNTS_SQL),
         (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
         (queries.repeated_words, queries.REPEATED_WORDS_SQL),
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_its_sql(spark, larger_sample_dir, query, sql):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE TABLE documents AS FROM '{larger_sample_dir}/documents.parquet'")
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE TABLE {name} AS FROM '{larger_sample_dir}/{name}.parquet'")
         expected = connection.sql(sql)
         assert_rows(query(spark, larger_sample_dir).select(*expected.columns), expected.fetchall())
 
@@ -85,3 +87,14 @@ def test_nine_in_ten_true_neighbours_are_found(spark, larger_sample_dir):
     truth = {(ids[row], other) for row in asked for other in ids[np.argsort(-vectors @ vectors[row])[1:6]]}
     found = queries.similar_vectors(spark, larger_sample_dir).collect()
     assert len(found) == len(truth) and len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
+
+
+def test_the_importance_sample_equals_brute_force(spark, sample_dir):
+    rows = list(table(sample_dir, "documents")[["doc_id", "text"]].itertuples(index=False))
+    expected = resampled(rows, table(sample_dir, "benchmark").text, range(1, 2), 10_000, 10, 2024)
+    assert_rows(queries.importance_sample(spark, sample_dir), expected)
+
+
+def test_periodic_runs_equal_brute_force(spark, sample_dir):
+    expected = [run_report(row.doc_id, words_of(row.text)) for row in table(sample_dir, "documents").itertuples()]
+    assert_rows(queries.periodic_runs(spark, sample_dir), expected)
