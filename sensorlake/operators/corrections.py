@@ -1,55 +1,93 @@
 """Hand-written repairs of station names and positions in a raw export."""
 
 import json
-from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sensorlake.functions.text import matches_pattern
+from sensorlake.operators.grouping import stack
+from sensorlake.operators.ordered import Running, number_rows, with_running
+from sensorlake.operators.pattern_join import pattern_matches
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import CORRECTIONS
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import materialize, spool
 
 _REPAIRED = {"nombreestacion": "nombre", "latitud": "latitud", "longitud": "longitud"}
 
 
-def apply_corrections(raw: DataFrame, corrections: DataFrame, rules_per_pass: int = 1_000) -> DataFrame:
-    """Apply the rules by ascending ``orden``, and count those that fired in ``reglas_aplicadas``.
+def apply_corrections(raw: DataFrame, corrections: DataFrame, unindexed_rules: int = 100) -> DataFrame:
+    """Apply all rules by ascending ``orden``, and count those that fired in ``reglas_aplicadas``.
 
     A rule fires when the upper-cased station name matches its ``patron``. It sets the name and the
-    coordinates, and later rules see the new name. So the outcome depends on the name alone: it is worked
-    out once for each distinct name, in passes of ``rules_per_pass`` rules, and then joined to the rows.
+    coordinates, and later rules see the new name. Rules with one ``orden`` run in the order of their other columns.
+
+    The outcome depends on the name alone, so it is worked out once for each distinct name and then joined to the
+    rows. Up to ``unindexed_rules`` are simply all tried on each name. More go through an index, to the same end.
     """
-    start = _outcome(F.upper("nombreestacion"), F.lit(None).cast(CORRECTIONS), F.lit(0))
-    names = raw.select("nombreestacion").distinct().withColumn("_outcome", start)
-    for rules in _in_order(corrections, rules_per_pass):
-        names = materialize(names.withColumn("_outcome", F.aggregate(rules, "_outcome", _try_rule)))
+    names, rules = raw.select("nombreestacion").distinct(), corrections.select(*CORRECTIONS.names)
+    first = rules.orderBy(*rules.columns).take(unindexed_rules + 1)
+    outcomes = _try_every_rule(names, first) if len(first) <= unindexed_rules else _follow_index(names, rules)
 
     outcome = F.col("_outcome")
     repaired = {column: F.coalesce(outcome["rule"][field], column) for column, field in _REPAIRED.items()}
     return (
-        lookup(raw, names.where(outcome["fired"] > 0), ["nombreestacion"], "left")
+        lookup(raw, materialize(outcomes).where(outcome["fired"] > 0), ["nombreestacion"], "left")
         .withColumns(repaired)
         .select(*raw.columns, F.coalesce(outcome["fired"], F.lit(0)).alias("reglas_aplicadas"))
     )
 
 
-def _in_order(corrections: DataFrame, count: int) -> Iterator[Column]:
-    """The rules as literal arrays of ``count`` each. Only one such page is fetched at a time."""
-    rest = corrections.select(*CORRECTIONS.names).orderBy("orden")
-    while page := rest.take(count):
-        yield F.from_json(F.lit(json.dumps([rule.asDict() for rule in page])), ArrayType(CORRECTIONS))
-        if len(page) < count:
-            return
-        rest = rest.where(F.col("orden") > page[-1].orden)
-
-
 def _outcome(name: Column, last_rule: Column, fired: Column) -> Column:
     return F.struct(name.alias("name"), last_rule.alias("rule"), fired.alias("fired"))
 
 
-def _try_rule(outcome: Column, rule: Column) -> Column:
-    fires = matches_pattern(outcome["name"], rule["patron"])
-    return F.when(fires, _outcome(F.upper(rule["nombre"]), rule, outcome["fired"] + 1)).otherwise(outcome)
+def _try_every_rule(names: DataFrame, rules: list[Row]) -> DataFrame:
+    def try_rule(outcome: Column, rule: Column) -> Column:
+        fires = matches_pattern(outcome["name"], rule["patron"])
+        return F.when(fires, _outcome(F.upper(rule["nombre"]), rule, outcome["fired"] + 1)).otherwise(outcome)
+
+    listed = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), ArrayType(CORRECTIONS))
+    start = _outcome(F.upper("nombreestacion"), F.lit(None).cast(CORRECTIONS), F.lit(0))
+    return names.withColumn("_outcome", F.aggregate(listed, start, try_rule))
+
+
+def _follow_index(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Once a rule has fired, the name is that rule's, whatever it was before. So the rules form fixed chains.
+
+    It is enough to know at which rule a name enters one, and where the chain from each rule ends.
+    """
+    names = spool(names.withColumn("texto", F.upper("nombreestacion")))
+    steps = number_rows(rules, rules.columns).withColumn("texto", F.upper("nombre"))
+    states = stack([names.select("texto", F.lit(0).alias("id")).distinct(), steps.select("texto", "id")])
+    links = spool(_next_rules(states, steps))
+
+    entries = lookup(names, links.where(F.col("id") == 0).select("texto", F.col("next").alias("id")), ["texto"])
+    ends = lookup(entries.drop("texto"), _chain_ends(links.where(F.col("id") > 0)), ["id"], "left").fillna(0, "hops")
+    outcome = _outcome(F.col("texto"), F.struct(*rules.columns), (F.col("hops") + 1).cast("int"))
+    finished = lookup(ends.withColumn("id", F.coalesce("last", "id")), steps, ["id"])
+    return finished.select("nombreestacion", outcome.alias("_outcome"))
+
+
+def _next_rules(states: DataFrame, steps: DataFrame) -> DataFrame:
+    """For a name ``texto`` as it stands after step ``id``, the ``next`` step that fires, if one does.
+
+    Each state is put among the steps of every pattern that matches it, and looks ahead to the nearest. So many
+    rules with one pattern cost no more than as many different ones.
+    """
+    matched = lookup(states, spool(pattern_matches(states, steps)), ["texto"]).withColumn("place", F.col("id") + 1)
+    merged = stack([matched, steps.select("patron", F.col("id").alias("place"), F.col("id").alias("step"))])
+    ahead = with_running(merged, ["patron"], ["place"], next=Running("min", F.col("step"), backwards=True))
+    return ahead.dropna(subset=["id", "next"]).groupBy("texto", "id").agg(F.min("next").alias("next"))
+
+
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """For each ``id`` with a ``next``, the ``last`` of its chain and the ``hops`` there, doubled in each pass."""
+    chains = links.select("id", F.col("next").alias("last"), F.lit(1).alias("hops"))
+    while True:
+        onward = lookup(chains, chains.toDF("last", "beyond", "further"), ["last"], "left")
+        onward = spool(onward.fillna(0, "further"))
+        if onward.where(F.col("further") > 0).isEmpty():
+            return chains
+        chains = onward.select("id", F.coalesce("beyond", "last").alias("last"), F.expr("hops + further AS hops"))
