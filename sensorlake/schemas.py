@@ -99,6 +99,7 @@ COLUMN_COMMENTS = {
     "valor": "Temperature as reported",
     "unidad_medida": "Unit as reported",
     "fecha": "Wall-clock time of the reading",
+    "mes": "First day of the reading's month; a filter on it skips the other months",
 }
 
 

@@ -1,9 +1,19 @@
 """Documented tables in Spark's catalog, for tools that find data by name rather than by path."""
 
+import hashlib
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sensorlake.sources.files import Folder
+from sensorlake.sources.tables import Table, Version
+
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_FILES_DATABASE = "sensorlake_archivos"
 
 
 def with_comments(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:
@@ -24,3 +34,41 @@ def store_table(
     (writer.option("path", path) if path else writer).saveAsTable(name)
     spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :comment", {"name": name, "comment": comment})
     return spark.table(name)
+
+
+def external_name(spark: SparkSession, description: str) -> str:
+    """A name for an external table, in a database of its own that keeps such entries out of users' listings."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_FILES_DATABASE}")
+    return f"{_FILES_DATABASE}.t_{hashlib.sha256(description.encode()).hexdigest()[:16]}"
+
+
+def register_folders(table: Table, version: Version, clustering: str = "") -> str:
+    """Make a version's folders partitions of an external table, and return that table's name.
+
+    Versions with one layout share the table, so it must be read with the condition `in_folders`.
+    """
+    spark, address = table.spark, Folder(table.spark, table.path).address()
+    columns = StructType.fromJson(version.schema).toNullable().add("write", "string").toDDL()
+    layout = f"({columns}) USING parquet PARTITIONED BY ({', '.join(_levels(version))}) {clustering}"
+    name = external_name(spark, f"{address} {layout}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION :address", {"address": address})
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if added := [_partition(folder) for folder in version.folders if folder not in known]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    return name
+
+
+def in_folders(version: Version) -> str:
+    """A SQL condition on partition columns alone, which holds in exactly the version's folders."""
+    levels = ", ".join(f"'{level}=' || coalesce(string({level}), '{NULL_PARTITION}')" for level in _levels(version))
+    return f"concat_ws('/', {levels}) IN ({', '.join(map(repr, version.folders))})" if version.folders else "false"
+
+
+def _levels(version: Version) -> list[str]:
+    return ["write", version.partition_by] if version.partition_by else ["write"]
+
+
+def _partition(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    values = (f"{column} = {'NULL' if value == NULL_PARTITION else repr(value)}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import Moment, in_period
 from sensorlake.schemas import INPUTS
 from sensorlake.sources.csv_files import UNREADABLE
+from sensorlake.sources.files import Fingerprint, Folder, fingerprint
 from sensorlake.sources.tables import Table
 from sensorlake.sources.timeseries import MONTH, TimeSeriesStore
 
@@ -32,6 +33,17 @@ class Dataset(Mapping[str, DataFrame]):
             return stored.read_period(start, end).select(*INPUTS["mediciones"].names)
         return self["mediciones"].where(in_period(F.col("fecha"), start, end))
 
+    def with_partitions(self, name: str) -> DataFrame:
+        """A table with the column by which a job has partitioned it, if one has, so that filters can skip folders."""
+        stored = self._stored(name)
+        return stored.read() if stored.version().partition_by == MONTH else self[name]
+
+    def fingerprint(self, *names: str) -> Fingerprint | None:
+        """What tells these tables from those of another folder or time. None unless the folder has them all."""
+        entries = [name for name in Folder(self._spark, self._folder).names() if name.removesuffix(".parquet") in names]
+        complete = {entry.removesuffix(".parquet") for entry in entries} == set(names)
+        return fingerprint(self._spark, [f"{self._folder}/{entry}" for entry in entries]) if complete else None
+
     def _stored(self, name: str) -> Table:
         """The stored table of that name. A migration stores its station documents as ``estaciones``."""
         stations = Table(self._spark, f"{self._folder}/estaciones")

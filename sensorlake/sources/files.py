@@ -7,6 +7,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+Fingerprint = dict[str, int | None]
+
 
 class Folder:
     """A folder, reached with the session's own file-system settings. It need not exist yet."""
@@ -55,7 +57,7 @@ class Folder:
             raise FileExistsError(self._child(name).toString())
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> dict[str, int | None]:
+def fingerprint(spark: SparkSession, paths: list[str]) -> Fingerprint:
     """The number of files under the paths, their bytes, and a hash of their names, sizes and times. None is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")

@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import is_local, is_small
+from sensorlake.sources.files import Folder
+from sensorlake.sources.tables import no_rows
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +45,17 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spool_apart(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """`spool` the rows with and without a boolean ``flag`` in one write, so that each kind is read and sized alone."""
+    spark, path, schema = rows.sparkSession, new_folder(rows.sparkSession, "rows"), rows.drop(flag).schema
+    rows.write.parquet(path, partitionBy=flag)
+    written = Folder(spark, path).names()
+    return tuple(
+        spark.read.schema(schema).parquet(f"{path}/{part}") if part in written else no_rows(spark, schema)
+        for part in (f"{flag}=true", f"{flag}=false")
+    )
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for several later readers: as a checkpoint if they are known to be small."""
     return checkpoint(rows) if is_small(rows) else spool(rows)

@@ -11,6 +11,7 @@ that it is rewriting. A table has one writer at a time. Nothing is ever deleted.
 """
 
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -32,6 +33,11 @@ class Version:
     folders: list[str] = field(default_factory=list)
     comment: str | None = None
     last_batch: int = -1
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def noting(self, **facts: Any) -> "Version":
+        """This version with a few more facts about its rows, for the next job. Later versions don't inherit them."""
+        return replace(self, notes=self.notes | facts)
 
 
 class Table:
@@ -39,12 +45,20 @@ class Table:
 
     A change may carry a rising ``batch`` number, which is published together with the rows. A change
     whose number the table has reached already is skipped, so a restarted job applies none twice.
+    ``published`` is called with the table after every change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        published: Callable[["Table"], None] = lambda table: None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._published = published
         self._records = Folder(spark, f"{path}/_versions")
         self._latest = Version()
 
@@ -85,14 +99,40 @@ class Table:
         """The table's rows; before its first write, no rows with the columns of ``like``."""
         return self.read() if self.exists() else no_rows(self.spark, like.schema)
 
-    def draft(self, rows: DataFrame, comment: str | None = None) -> Version:
-        """Write ``rows`` as the table's next content, to be read and checked before `publish`."""
-        return self._write(rows, [], comment=comment)
+    def draft(
+        self, rows: DataFrame, comment: str | None = None, replacing: list[str] | None = None, batch: int | None = None
+    ) -> Version:
+        """Write the table's next version, to be read and checked before `publish`.
+
+        ``rows`` take the place of the whole content, or only of the partitions that they are ``replacing``.
+        """
+        base, kept = self.version(), []
+        if replacing is not None:
+            dropped = tuple(f"/{self.partition_by}={value}" for value in replacing)
+            kept = [folder for folder in base.folders if not folder.endswith(dropped)]
+        if kept:
+            self._check_fit(rows, base)
+        name = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
+        notes = self._save(rows, f"{self.path}/{name}")
+        added = [name]
+        if self.partition_by:
+            entries = Folder(self.spark, f"{self.path}/{name}").names()
+            added = [f"{name}/{entry}" for entry in entries if entry.startswith(f"{self.partition_by}=")]
+        return Version(
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + added,
+            comment=comment or base.comment,
+            last_batch=base.last_batch if batch is None else batch,
+            notes=notes,
+        )
 
     def publish(self, version: Version) -> None:
         """Make a drafted version the latest. Fails if the table has changed since the draft."""
         self._records.create_record(_record_name(version.number), asdict(version))
         self._latest = version
+        self._published(self)
 
     def replace(self, rows: DataFrame, comment: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -105,11 +145,8 @@ class Table:
 
     def rewrite(self, rows: DataFrame, partitions: list[str], batch: int | None = None) -> None:
         """Drop the given partitions and add ``rows``. The files of other partitions stay as they are."""
-        if batch is not None and self.has_batch(batch):
-            return
-        dropped = tuple(f"/{self.partition_by}={value}" for value in partitions)
-        kept = [folder for folder in self.version().folders if not folder.endswith(dropped)]
-        self.publish(self._write(rows, kept, batch=batch))
+        if batch is None or not self.has_batch(batch):
+            self.publish(self.draft(rows, replacing=partitions, batch=batch))
 
     def add_column(self, name: str, kind: str) -> None:
         """Give a published table that column, null in all its rows, unless it has it."""
@@ -143,7 +180,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few large ones. Row order is not kept."""
-        as_stored = Table(self.spark, self.path, self.version().partition_by)
+        as_stored = Table(self.spark, self.path, self.version().partition_by, self._published)
         as_stored.replace(as_stored.gather(self.read()))
 
     def superseded_folders(self) -> list[str]:
@@ -155,26 +192,10 @@ class Table:
     def _lacks(self, number: int) -> bool:
         return not self._records.has(_record_name(number))
 
-    def _write(
-        self, rows: DataFrame, kept: list[str], comment: str | None = None, batch: int | None = None
-    ) -> Version:
-        base = self.version()
-        if kept:
-            self._check_fit(rows, base)
-        name = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        added = [name]
-        if self.partition_by:
-            entries = Folder(self.spark, f"{self.path}/{name}").names()
-            added = [f"{name}/{entry}" for entry in entries if entry.startswith(f"{self.partition_by}=")]
-        return Version(
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders=kept + added,
-            comment=comment or base.comment,
-            last_batch=base.last_batch if batch is None else batch,
-        )
+    def _save(self, rows: DataFrame, path: str) -> dict[str, Any]:
+        """Write the files of a new folder, and return the notes that their readers need."""
+        rows.write.parquet(path, partitionBy=self.partition_by)
+        return {}
 
     def _check_fit(self, rows: DataFrame, base: Version) -> None:
         """Refuse rows whose files could not be read together with the stored ones."""

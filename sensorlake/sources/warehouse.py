@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import concurrently
+from sensorlake.sources.files import Folder
+from sensorlake.sources.folder_catalog import FolderCatalog
 from sensorlake.sources.scratch import new_folder
 from sensorlake.sources.tables import Table
 
@@ -21,13 +23,21 @@ class Warehouse:
         """The path of an entry."""
         return f"{self.folder}/{name}"
 
+    def is_at(self, folder: str) -> bool:
+        """Whether this is that folder, however either is spelled."""
+        return Folder(self.spark, folder).address() == Folder(self.spark, self.folder).address()
+
     def section(self, name: str) -> "Warehouse":
         """A subfolder, as a warehouse of its own."""
         return Warehouse(self.spark, self.path(name))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        """The table of that name. ``partition_by`` matters only for writing."""
-        return Table(self.spark, self.path(name), partition_by)
+        """The table of that name, which the `catalog` follows. ``partition_by`` matters only for writing."""
+        return Table(self.spark, self.path(name), partition_by, lambda table: self.catalog().follow(name, table))
+
+    def catalog(self) -> FolderCatalog:
+        """The names under which SQL finds this folder's tables, once they are published."""
+        return FolderCatalog(self.spark, self.folder)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
