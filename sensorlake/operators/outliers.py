@@ -1,5 +1,6 @@
 """Outliers by quartile fences and z-scores, judged per station and month with sensors pooled."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,15 +11,21 @@ from sensorlake.functions.numbers import exceeds, round_half_up
 from sensorlake.operators.grouping import top_per_group
 from sensorlake.operators.locations import locate
 from sensorlake.operators.ordered import reading_runs
-from sensorlake.operators.quantiles import aggregate_with_quantiles
+from sensorlake.operators.quantiles import aggregate_counted_values, aggregate_with_quantiles
 from sensorlake.operators.readings import SERIES, finite, of_year
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
+from sensorlake.sources.timeseries import MONTH
 
 LOW, HIGH, WITHIN_FENCES = "Outlier bajo", "Outlier alto", "Normal"
 
 STATION_MONTH = ("estacion_id", "mes")
 
+# The tables that give an outlier its names.
+PARENTS = ("estaciones", "sensores")
+
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
+
 
 @dataclass(frozen=True)
 class OutlierTest:
@@ -34,13 +41,18 @@ def with_month_number(readings: DataFrame) -> DataFrame:
     return finite(readings).withColumn("mes", F.month("fecha"))
 
 
+def in_month_numbers(readings: DataFrame, numbers: Iterable[int | str]) -> DataFrame:
+    """The readings of these months, in any year. Of a table that is stored by month, only those folders are opened."""
+    return readings.where(F.month(MONTH if MONTH in readings.columns else "fecha").isin(sorted(map(int, numbers))))
+
+
 def station_month_stats(readings: DataFrame, year: int) -> DataFrame:
     """Mean, sample deviation, extremes and exact quartiles per station and month of one year."""
     return aggregate_with_quantiles(
         with_month_number(of_year(readings, year)).select(*STATION_MONTH, "valor"),
         STATION_MONTH,
         "valor",
-        {"q1": 0.25, "q3": 0.75},
+        _QUARTILES,
         F.avg("valor").alias("promedio"),
         F.stddev_samp("valor").alias("desviacion_estandar"),
         F.min("valor").alias("minimo"),
@@ -48,6 +60,36 @@ def station_month_stats(readings: DataFrame, year: int) -> DataFrame:
     )
 
 
+def value_counts(readings: DataFrame, year: int) -> DataFrame:
+    """As ``lecturas``, how often each station reported each finite ``valor`` in each month of one year."""
+    groups = with_month_number(of_year(readings, year)).groupBy(*STATION_MONTH, "valor")
+    return groups.agg(F.count("*").alias("lecturas"))
+
+
+def summed_counts(some: DataFrame, more: DataFrame) -> DataFrame:
+    """The `value_counts` of two sets of readings together."""
+    return some.unionByName(more).groupBy(*STATION_MONTH, "valor").agg(F.sum("lecturas").alias("lecturas"))
+
+
+def counted_month_stats(counts: DataFrame) -> DataFrame:
+    """`station_month_stats` from `value_counts`."""
+    value, weight, size = F.col("valor"), F.col("lecturas"), F.sum("lecturas")
+    mean = F.sum(weight * value) / size
+    # The weighted squares around the mean, from two covariances. Raw squares would lose a small spread to rounding.
+    squares = F.count("*") * (F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value))
+    return aggregate_counted_values(
+        counts,
+        STATION_MONTH,
+        "valor",
+        "lecturas",
+        _QUARTILES,
+        mean.alias("promedio"),
+        F.sqrt(F.try_divide(F.abs(squares), size - 1)).alias("desviacion_estandar"),
+        F.min(value).alias("minimo"),
+        F.max(value).alias("maximo"),
+    )
+
+
 def with_fence_limits(quartiles: DataFrame, fence: float) -> DataFrame:
     """Add ``limite_inferior`` and ``limite_superior``, so many interquartile ranges outside ``q1`` and ``q3``."""
     reach = fence * (F.col("q3") - F.col("q1"))
@@ -79,17 +121,21 @@ def _flagged(readings: DataFrame, fences: DataFrame, test: OutlierTest) -> DataF
     return scored.where(F.col("tipo_outlier").isNotNull()).withColumnRenamed("id", "observacion_id")
 
 
-def outlier_verdicts(model: Model, test: OutlierTest) -> DataFrame:
+def _names(model: Model, table: str, entity: str) -> DataFrame:
+    return model[table].select(F.col("id").alias(f"{entity}_id"), F.col("nombre").alias(f"{entity}_nombre"))
+
+
+def outlier_verdicts(model: Model, test: OutlierTest, statistics: DataFrame | None = None) -> DataFrame:
     """The readings outside their fences or with a high z-score, with names and the statistics behind each verdict.
 
     The latter are `WITHIN_FENCES`. A reading of any year is judged by the month with the same number, ``mes``, in
     the test's year, and is left out if its station has none. An unknown station or sensor has a null name.
+    The `station_month_stats` are those of the model's readings, unless ``statistics`` are given.
     """
     readings = model["observaciones"]
-    stations = model["estaciones"].select(F.col("id").alias("estacion_id"), F.col("nombre").alias("estacion_nombre"))
-    sensors = model["sensores"].select(F.col("id").alias("sensor_id"), F.col("nombre").alias("sensor_nombre"))
-    flagged = _flagged(readings, monthly_fences(readings, test).join(stations, "estacion_id", "left"), test)
-    return lookup(flagged, sensors, ["sensor_id"], "left").select(
+    fences = monthly_fences(readings, test) if statistics is None else with_fence_limits(statistics, test.fence)
+    flagged = _flagged(readings, fences.join(_names(model, "estaciones", "estacion"), "estacion_id", "left"), test)
+    return lookup(flagged, _names(model, "sensores", "sensor"), ["sensor_id"], "left").select(
         "observacion_id",
         "estacion_id",
         "estacion_nombre",
@@ -108,6 +154,24 @@ def outlier_verdicts(model: Model, test: OutlierTest) -> DataFrame:
     )
 
 
+def with_current_names(verdicts: DataFrame, model: Model) -> DataFrame:
+    """Stored `outlier_verdicts` with the names that their stations and sensors have in the model now."""
+    renamed = verdicts.drop("estacion_nombre", "sensor_nombre")
+    for table, entity in zip(PARENTS, ("estacion", "sensor")):
+        renamed = lookup(renamed, _names(model, table, entity), [f"{entity}_id"], "left")
+    return renamed.select(*verdicts.columns)
+
+
+def changed_verdicts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The readings that two sets of verdicts class differently, with ``tipo_antes`` and ``tipo_despues``."""
+    reading = ["observacion_id", "estacion_id", "fecha", "valor"]
+    return (
+        before.select(*reading, F.col("tipo_outlier").alias("tipo_antes"))
+        .join(after.select(*reading, F.col("tipo_outlier").alias("tipo_despues")), reading, "full")
+        .where(~F.col("tipo_antes").eqNullSafe(F.col("tipo_despues")))
+    )
+
+
 def of_known_series(verdicts: DataFrame) -> DataFrame:
     """The `outlier_verdicts` whose station and sensor the model has, as they are reported."""
     return verdicts.dropna(subset=["estacion_nombre", "sensor_nombre"]).drop("mes")

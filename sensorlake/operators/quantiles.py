@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.ordered import Running, with_running
 from sensorlake.operators.skew import crowd_limit, crowded_groups, lookup
 
 
@@ -31,6 +32,30 @@ def aggregate_with_quantiles(
     return rows.groupBy(*keys).agg(*others, *quantiles)
 
 
+def aggregate_counted_values(
+    counts: DataFrame, keys: Sequence[str], value: str, weight: str, fractions: Mapping[str, float], *others: Column
+) -> DataFrame:
+    """`aggregate_with_quantiles` for rows that each stand for ``weight`` equal values.
+
+    If some group has too many rows to hold in memory, each value is given its rank by a running total instead, and
+    a quantile is read off the values at the two ranks around it.
+    """
+    if crowded_groups(counts, keys) is None:
+        together = F.percentile(value, list(fractions.values()), F.col(weight))
+        quantiles = [together[index].alias(name) for index, name in enumerate(fractions)]
+    else:
+        sized = lookup(counts, counts.groupBy(*keys).agg(F.sum(weight).alias("_size")), keys, derived_from=counts)
+        counts = with_running(sized, keys, [value], _up_to=Running("sum", F.col(weight)))
+        quantiles = [_at_rank(value, (F.col("_size") - 1) * part).alias(name) for name, part in fractions.items()]
+    return counts.groupBy(*keys).agg(*others, *quantiles)
+
+
+def _at_rank(value: str, rank: Column) -> Column:
+    below, above = (F.min(F.when(F.col("_up_to") > whole(rank), F.col(value))) for whole in (F.floor, F.ceil))
+    part = F.max(rank - F.floor(rank))
+    return F.when(below == above, below).otherwise((1 - part) * below + part * above)
+
+
 def _brackets(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, the lowest and the highest value that each quantile can depend on, in one array.
 
