@@ -15,18 +15,19 @@ from sensorlake.sources.timeseries import MONTH
 def on_days_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored readings that ``arrivals`` could repeat, found without a shuffle.
 
-    The range of days prunes folders and Parquet pages, and the list of days drops the rows in between. If the
-    arrivals' station-days are few enough to broadcast, those of other stations are dropped too.
+    The list of months prunes folders, the range of days Parquet pages, and the list of days drops the rows in
+    between. If the arrivals' station-days are few enough to broadcast, those of other stations are dropped too.
     """
     day = F.unix_date(day_of(F.col("fecha")))
     station_days = spool(arrivals.select("estacion_id", day.alias("_day")).distinct())
-    days = [row[0] for row in station_days.select("_day").distinct().collect()]
+    month = F.unix_date(F.trunc(F.date_from_unix_date("_day"), "month"))
+    days, months = station_days.agg(F.collect_set("_day"), F.collect_set(month)).first()
     if not days:
         return stored.limit(0)
     first, after = (F.date_from_unix_date(F.lit(edge)) for edge in (min(days), max(days) + 1))
     in_range = (F.col("fecha") >= first.cast("timestamp_ntz")) & (F.col("fecha") < after.cast("timestamp_ntz"))
     if MONTH in stored.columns:
-        in_range &= F.col(MONTH).between(F.trunc(first, "month"), after)
+        in_range &= F.unix_date(MONTH).isin(months)
     near = stored.where(in_range & day.isin(days))
     if is_small(station_days):
         near = near.withColumn("_day", day).join(F.broadcast(station_days), station_days.columns, "left_semi")

@@ -11,22 +11,30 @@ from sensorlake.operators.grouping import commonest, stack
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import RELATIONAL, Model
-from sensorlake.session import concurrently
-from sensorlake.sources.scratch import materialize
+from sensorlake.session import concurrently, is_small
+from sensorlake.sources.scratch import materialize, spool
 
 PLACE_COLUMNS = ("departamento", "zonahidrografica", "municipio")
 
 
-def extract_dimension(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct combinations of text ``columns`` that have no null, numbered from 1 in their order."""
-    return number_rows(rows.select(*columns).dropna().distinct(), columns)
+def extract_dimension(rows: DataFrame, columns: Sequence[str], first: int = 1) -> DataFrame:
+    """The distinct combinations of ``columns`` that have no null, numbered from ``first`` in their order.
+
+    Rows that are measured to be few are numbered where they are used, which takes no job and no shuffle.
+    """
+    values = rows.select(*columns).dropna()
+    if not is_small(rows):
+        return number_rows(values.distinct(), columns, first)
+    in_order = values.coalesce(1).distinct().sortWithinPartitions(*columns)
+    return in_order.select((F.monotonically_increasing_id() + first).alias("id"), "*")
 
 
 def _numbered_places(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Provinces, zones and municipalities under their raw column names."""
     orders = (["departamento"], ["zonahidrografica"], ["zonahidrografica", "municipio", "departamento"])
+    places = spool(raw.select(*PLACE_COLUMNS).distinct())
     provinces, zones, towns = concurrently(
-        raw.sparkSession, *(partial(extract_dimension, raw, columns) for columns in orders)
+        raw.sparkSession, *(partial(extract_dimension, places, columns) for columns in orders)
     )
     towns = lookup(towns, provinces.withColumnRenamed("id", "departamento_id"), ["departamento"])
     towns = lookup(towns, zones.withColumnRenamed("id", "zona_id"), ["zonahidrografica"])
@@ -46,7 +54,24 @@ def extract_places(raw: DataFrame) -> dict[str, DataFrame]:
 
     Provinces and zones are numbered by name; municipalities by zone, name and province.
     """
-    return _place_tables(*_numbered_places(materialize(raw.select(*PLACE_COLUMNS).distinct())))
+    return _place_tables(*_numbered_places(raw))
+
+
+def with_upper_places(rows: DataFrame) -> DataFrame:
+    """The rows with the place names that they have upper-cased."""
+    return rows.withColumns({name: F.upper(name) for name in PLACE_COLUMNS if name in rows.columns})
+
+
+def described_stations(accepted: DataFrame) -> DataFrame:
+    """Each station code as ``id``, with its commonest ``nombre``, upper-cased places and position by ``copias``."""
+    description = ["nombreestacion", "municipio", "zonahidrografica", "departamento", "latitud", "longitud"]
+    stations = commonest(with_upper_places(accepted), ["codigoestacion"], description, weight="copias")
+    return stations.withColumnsRenamed({"codigoestacion": "id", "nombreestacion": "nombre"})
+
+
+def described_sensors(accepted: DataFrame) -> DataFrame:
+    """Each sensor code as ``id``, with its commonest description by ``copias`` as ``nombre``."""
+    return commonest(accepted, ["codigosensor"], ["descripcionsensor"], weight="copias").toDF("id", "nombre")
 
 
 def build_dimensions(accepted: DataFrame) -> dict[str, DataFrame]:
@@ -55,20 +80,13 @@ def build_dimensions(accepted: DataFrame) -> dict[str, DataFrame]:
     Place names are upper-cased. A station or sensor that the export describes in several ways takes
     its commonest description, so that its code can be a primary key.
     """
-    station = ["nombreestacion", "municipio", "zonahidrografica", "departamento", "latitud", "longitud"]
-    descriptions = accepted.withColumns({name: F.upper(name) for name in PLACE_COLUMNS})
-    provinces, zones, towns = _numbered_places(descriptions)
-    stations = lookup(
-        commonest(descriptions, ["codigoestacion"], station, weight="copias"),
-        towns.select(*PLACE_COLUMNS, F.col("id").alias("municipio_id")),
-        PLACE_COLUMNS,
-        derived_from=descriptions,
-    ).withColumnsRenamed({"codigoestacion": "id", "nombreestacion": "nombre"})
-    sensors = commonest(descriptions, ["codigosensor"], ["descripcionsensor"], weight="copias")
+    provinces, zones, towns = _numbered_places(with_upper_places(accepted))
+    town_ids = towns.select(*PLACE_COLUMNS, F.col("id").alias("municipio_id"))
+    stations = lookup(described_stations(accepted), town_ids, PLACE_COLUMNS, derived_from=accepted)
     return {
         **_place_tables(provinces, zones, towns),
         "estaciones": stations.select(*RELATIONAL["estaciones"].names),
-        "sensores": sensors.toDF("id", "nombre"),
+        "sensores": described_sensors(accepted),
     }
 
 

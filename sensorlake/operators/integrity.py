@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sensorlake.operators.grouping import stack
 from sensorlake.schemas import Model, foreign_keys
 
+PRIMARY_KEY, FOREIGN_KEY, UNIQUE = "primary_key", "foreign_key", "unique"
+
 _EXAMPLES_IN_ERROR = 5
 
 # The unique keys of the relational model, other than each table's id.
@@ -126,55 +128,51 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str = "id
     return missing.select(F.lit(column).alias("columna"), F.col("valor").cast("string"), "filas")
 
 
-def _report(violations: DataFrame, table: str, rule: str) -> DataFrame:
-    return violations.select(F.lit(table).alias("tabla"), F.lit(rule).alias("regla"), "columna", "valor", "filas")
-
-
-def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return repeated_keys(rows, columns).select(
-        F.lit(",".join(columns)).alias("columna"), F.concat_ws(",", *columns).alias("valor"), "filas"
-    )
-
-
-def primary_key_violations(rows: DataFrame, table: str) -> DataFrame:
-    """Repeated ids, as ``tabla``, ``regla``, ``columna``, ``valor`` and ``filas``.
+def repeated_reading_ids(readings: DataFrame) -> DataFrame:
+    """The ids that several readings have, as ``regla``, ``id`` and ``filas``.
 
     Reading ids are dense, so each task only sends a bitmap for each range of ids that it has seen. Single ids
     are shuffled only for a range with fewer bits than rows.
     """
-    if table == "observaciones":
-        id_range = F.bitmap_bucket_number("id").alias("id_range")
-        bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id")))
-        suspect = rows.groupBy(id_range).agg((bits < F.count("id")).alias("short")).where("short")
-        in_suspect_ranges = rows.select("id", id_range).join(suspect, "id_range", "left_semi")
-        rows = rows.limit(0) if suspect.isEmpty() else in_suspect_ranges
-    return _report(_repeats(rows, ["id"]), table, "primary_key")
+    id_range = F.bitmap_bucket_number("id").alias("id_range")
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id")))
+    suspect = readings.groupBy(id_range).agg((bits < F.count("id")).alias("short")).where("short")
+    in_suspect_ranges = readings.select("id", id_range).join(suspect, "id_range", "left_semi")
+    repeats = repeated_keys(readings.limit(0) if suspect.isEmpty() else in_suspect_ranges, ["id"])
+    return repeats.select(F.lit(PRIMARY_KEY).alias("regla"), "*")
 
 
-def reference_violations(model: Model, table: str) -> DataFrame:
-    """A model table's nulls and missing parents, as ``tabla``, ``regla``, ``columna`` and ``valor``.
+def key_violations(dimensions: Model, children: Model) -> DataFrame:
+    """Repeated keys of the dimensions, and references of ``children`` to them that find no row, in one shuffle.
 
-    One scan finds both: each task folds its rows to one per combination of parents and null columns.
+    Each row says which key values it holds or refers to. A value that is held twice, or not at all, is returned
+    as ``tabla``, ``regla``, ``columna``, ``valor`` and the ``filas`` that hold it. Keys with a null pass.
     """
-    rows, parents = model[table], foreign_keys(table)
-    profile = rows.select(*parents, *(F.col(column).isNull().alias(f"no_{column}") for column in rows.columns))
-    profile = profile.distinct() if parents else profile
-    findings = [F.when(F.col(f"no_{column}"), _finding("required", column, F.lit(None))) for column in rows.columns]
-    for column, parent in parents.items():
-        profile = profile.join(model[parent].select(F.col("id").alias(parent)), F.col(column) == F.col(parent), "left")
-        dangling = F.col(column).isNotNull() & F.col(parent).isNull()
-        findings.append(F.when(dangling, _finding("foreign_key", column, F.col(column))))
-    return profile.select(F.lit(table).alias("tabla"), F.inline(F.array_compact(F.array(*findings))))
+    claims = [_claims(rows, _held_keys(rows, table)) for table, rows in dimensions.items()]
+    for table, rows in children.items():
+        if parents := {column: parent for column, parent in foreign_keys(table).items() if parent in dimensions}:
+            referred = [_claim(parent, "id", [F.col(column)], held=False) for column, parent in parents.items()]
+            claims.append(_claims(rows if table in dimensions else rows.select(*parents).distinct(), referred))
+    holders = stack(claims).groupBy("tabla", "columna", "valor").agg(F.count_if("held").alias("filas"))
+    rule = F.when(F.col("filas") == 0, FOREIGN_KEY).when(F.col("columna") == "id", PRIMARY_KEY).otherwise(UNIQUE)
+    return holders.where(F.col("filas") != 1).select("tabla", rule.alias("regla"), "columna", "valor", "filas")
+
+
+def _held_keys(rows: DataFrame, table: str) -> list[Column]:
+    # Adding zero gives -0.0 the text of 0.0, which it equals.
+    values = {name: F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes}
+    keys = (["id"], UNIQUE_KEYS[table])
+    return [_claim(table, ",".join(key), [values[name] for name in key], held=True) for key in keys]
 
 
-def _finding(rule: str, column: str, value: Column) -> Column:
-    return F.struct(F.lit(rule).alias("regla"), F.lit(column).alias("columna"), value.cast("string").alias("valor"))
+def _claim(table: str, key: str, values: Sequence[Column], held: bool) -> Column:
+    text = F.concat(*[part for value in values for part in (F.lit(","), value.cast("string"))][1:])
+    fields = {"tabla": F.lit(table), "columna": F.lit(key), "valor": text, "held": F.lit(held)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def unique_violations(model: Model) -> DataFrame:
-    """Breaches of the other unique keys, such as two stations at one position. Joins survive these."""
-    checked = [table for table in UNIQUE_KEYS if table in model]
-    return stack(_report(_repeats(model[table], UNIQUE_KEYS[table]), table, "unique") for table in checked)
+def _claims(rows: DataFrame, claims: Sequence[Column]) -> DataFrame:
+    return rows.select(F.inline(F.array(*claims))).where(F.col("valor").isNotNull())
 
 
 def refuse_any(violations: DataFrame, subject: str) -> None:

@@ -29,7 +29,7 @@ _SLICES_PER_TASK = 4
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str] = (), first: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str] = (), first: int = 1) -> DataFrame:
     """Put an ``id`` in front that counts from ``first`` without gaps, in ``order`` if one is given.
 
     Each partition counts its own rows, and then adds the sizes of the partitions before it.

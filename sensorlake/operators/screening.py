@@ -13,7 +13,7 @@ from sensorlake.functions.times import parse_export_time
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import READING_KEY
 from sensorlake.schemas import NAME_LENGTH, RAW_EXPORT, SENSOR_CODE_LENGTH, STATION_CODE_LENGTH, UNIT_LENGTH
-from sensorlake.sources.scratch import spool
+from sensorlake.sources.scratch import spool_apart
 
 # The raw columns that make up a reading. The others describe its station and sensor.
 READING_COLUMNS = ("codigoestacion", "codigosensor", "valorobservado", "unidadmedida", "fechaobservacion")
@@ -79,9 +79,9 @@ def condense(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     blanked = [F.when(refused, F.col(name)).alias(name) if name in measurement else name for name in described]
     rows, reading = as_readings(screened, *blanked), as_readings(screened).columns
     groups = rows.groupingSets([described, [*reading, "motivo"]], *rows.columns)
-    both = spool(groups.agg(F.count("*").alias("copias"), (F.grouping("fecha") == 1).alias("is_digest")))
-    readings = accepted(both.where(~F.col("is_digest"))).select(*reading)
-    return readings, both.where("is_digest").select(*described, "copias")
+    both = groups.agg(F.count("*").alias("copias"), (F.grouping("fecha") == 1).alias("is_digest"))
+    digest, readings = spool_apart(both, "is_digest")
+    return accepted(readings).select(*reading), digest.select(*described, "copias")
 
 
 def as_readings(timed: DataFrame, *others: Column) -> DataFrame:

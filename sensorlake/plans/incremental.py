@@ -2,25 +2,56 @@
 
 from pyspark.sql import DataFrame
 
-from sensorlake.operators.outliers import OutlierTest
-from sensorlake.plans import model_catalog
-from sensorlake.plans.merges import merge_readings
+from sensorlake.operators import screening
+from sensorlake.operators.corrections import apply_corrections
+from sensorlake.operators.model_growth import missing_dimensions
+from sensorlake.operators.outliers import PARENTS, OutlierTest
+from sensorlake.plans.ingest import QUARANTINE
+from sensorlake.plans.merges import merge_readings, missing_readings
+from sensorlake.plans.model_tables import READINGS, DraftModel
 from sensorlake.plans.snapshots import OutlierSnapshot
+from sensorlake.schemas import DIMENSIONS, RAW_EXPORT
+from sensorlake.session import concurrently
+from sensorlake.sources.files import Fingerprint
 from sensorlake.sources.warehouse import Warehouse
 
-PARENTS = ("estaciones", "sensores")
 
-
-def load_delivery(raw: DataFrame, warehouse: Warehouse, test: OutlierTest, name: str) -> tuple[DataFrame, DataFrame]:
-    """Append the new readings, refresh the outlier snapshot and the catalog, and return the snapshot before and after.
+def load_delivery(
+    raw: DataFrame, warehouse: Warehouse, test: OutlierTest, name: str, source: Fingerprint | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Append the new readings of known stations, refresh the outlier snapshot, and return it before and after.
 
     The snapshot records which version of the readings it covers. So a run that stopped between the two is
-    completed by the next, and a delivery that was applied already changes nothing.
+    completed by the next, and a delivery that was applied already changes nothing. ``source`` is the input
+    from which the stored model was first copied.
     """
-    parents, snapshot = {table: warehouse.read(table) for table in PARENTS}, OutlierSnapshot(warehouse, test)
+    warehouse.catalog().catch_up()
+    parents, snapshot = {table: warehouse.read(table) for table in PARENTS}, OutlierSnapshot(warehouse, test, source)
     before = snapshot.catch_up(parents)
     merge_readings(raw, parents, warehouse, name)
-    after = snapshot.catch_up(parents)
-    if model_catalog.is_published(warehouse):
-        model_catalog.register(warehouse)
-    return before, after
+    return before, snapshot.catch_up(parents)
+
+
+def load_into_model(raw: DataFrame, corrections: DataFrame, warehouse: Warehouse, name: str) -> dict[str, DataFrame]:
+    """Add a delivery's new places, stations, sensors and readings to the stored model, and return all six tables.
+
+    The rows are corrected and screened as for a new model, and the rejected ones go to ``cuarentena/<name>``.
+    Of the stored readings, only those of the delivery's own days are read. All additions are written and checked
+    first, and then published parents before children, so no row is ever visible without its parent. Only what is
+    missing is added, under reproducible ids: a restart gives the same model, and a second run changes nothing.
+    A stored outlier snapshot is refreshed too.
+    """
+    spark, model = warehouse.spark, DraftModel(warehouse, extend=True)
+    warehouse.catalog().catch_up()
+    readings, digest = screening.condense(screening.screen(apply_corrections(raw, corrections), RAW_EXPORT.names))
+    stored = {table: warehouse.read(table) for table in DIMENSIONS}
+    concurrently(
+        spark,
+        lambda: model.write(missing_dimensions(screening.accepted(digest), stored)),
+        lambda: model.write({READINGS: missing_readings(readings, warehouse)}),
+        lambda: warehouse.table(f"{QUARANTINE}/{name}").replace(screening.rejected(digest)),
+    )
+    tables = model.publish()
+    if snapshot := OutlierSnapshot.following(warehouse):
+        snapshot.catch_up(tables)
+    return tables

@@ -12,26 +12,19 @@ from sensorlake.operators.arrivals import unseen
 from sensorlake.operators.corrections import apply_corrections
 from sensorlake.operators.dimensions import PLACE_COLUMNS
 from sensorlake.operators.grouping import commonest, stack
-from sensorlake.operators.integrity import (
-    Length,
-    Required,
-    breaks_any,
-    primary_key_violations,
-    refuse_any,
-    repeated_keys,
-)
+from sensorlake.operators.integrity import Length, Required, breaks_any, repeated_keys
+from sensorlake.operators.model_growth import last_id
 from sensorlake.operators.ordered import number_rows
 from sensorlake.operators.readings import combined_summary, plausible, summarise, summary_mean
 from sensorlake.operators.skew import lookup
 from sensorlake.operators.stations import latest_station_states, named_municipalities
 from sensorlake.operators.validation import SHORTEST_NAME
 from sensorlake.plans.ingest import QUARANTINE
-from sensorlake.plans.normalize import publish_model
-from sensorlake.schemas import COLUMN_COMMENTS, NAME_LENGTH, RELATIONAL, TABLE_COMMENTS, Model
+from sensorlake.plans.model_tables import READINGS, DraftModel, last_reading_id, number_readings, publish_model
+from sensorlake.schemas import COLUMN_COMMENTS, NAME_LENGTH, RELATIONAL, Model
 from sensorlake.session import concurrently
 from sensorlake.sources.catalog import with_comments
 from sensorlake.sources.scratch import materialize
-from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 
 PLACE_TABLES = ("departamentos", "zonas", "municipios")
@@ -41,11 +34,6 @@ DAILY_SUMMARIES = "resumen_diario"
 SUMMARISED_READINGS = "lecturas_resumidas"
 
 
-def last_id(rows: DataFrame) -> int:
-    """The greatest id, or 0 if there are no rows."""
-    return rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-
-
 def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
     """`screening.screen`, also rejecting the rows whose station or sensor the model doesn't have."""
     for code, parent in (("codigoestacion", "estaciones"), ("codigosensor", "sensores")):
@@ -55,38 +43,26 @@ def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
     return screening.screen(raw).withColumn("motivo", F.coalesce("motivo", unknown_station, unknown_sensor))
 
 
-def start_readings(readings: DataFrame, warehouse: Warehouse) -> None:
-    """Store ``readings`` as ``observaciones``, by month and with their ids checked, unless there is such a table."""
-    table = warehouse.table("observaciones", partition_by=MONTH)
-    if not table.exists():
-        monthly = with_comments(readings, COLUMN_COMMENTS).withColumn(MONTH, month_of(F.col("fecha")))
-        draft = table.draft(table.gather(monthly), TABLE_COMMENTS["observaciones"])
-        refuse_any(primary_key_violations(table.read(draft), "observaciones"), "Reading ids repeat")
-        table.publish(draft)
+def missing_readings(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Those of some distinct readings that are not stored, with ids that follow the greatest stored one."""
+    stored = warehouse.table(READINGS)
+    return number_readings(materialize(unseen(offered, stored.read())), last_reading_id(stored) + 1)
 
 
 def merge_readings(raw: DataFrame, parents: Model, warehouse: Warehouse, delivery: str) -> DataFrame:
     """Append a delivery's new readings to the stored ``observaciones``, and return the whole table.
 
-    New ids follow the greatest existing one. Unloadable rows, and those of unknown stations or
-    sensors, go to ``cuarentena/<delivery>``. All new readings appear in one step or not at all. Stored ids
-    were checked when they were stored, so the key is checked only over the range of the new ones.
+    Unloadable rows, and those of unknown stations or sensors, go to ``cuarentena/<delivery>``. All new
+    readings appear in one step or not at all. Of the stored ones, only those of the delivery's days are read.
     """
-    table = warehouse.table("observaciones", warehouse.table("observaciones").version().partition_by)
-    stored, screened = table.read(), _screen_against(raw, parents)
-    offered, first, _ = concurrently(
+    screened = _screen_against(raw, parents)
+    offered, _ = concurrently(
         warehouse.spark,
         lambda: materialize(screening.distinct_readings(screened)),
-        lambda: last_id(stored) + 1,
         lambda: warehouse.table(f"{QUARANTINE}/{delivery}").replace(screening.rejected(screened)),
     )
-    new = number_rows(unseen(offered, stored), first=first).withColumn(MONTH, month_of(F.col("fecha")))
-    new = with_comments(new.select(*stored.columns), COLUMN_COMMENTS)
-    together = stored.where(F.col("id") >= first).unionByName(new)
-    refuse_any(primary_key_violations(together, "observaciones"), "Reading ids would repeat")
-    if not new.isEmpty():
-        table.append(table.gather(new))
-    return table.read().drop(MONTH)
+    extended = DraftModel(warehouse, extend=True).write({READINGS: missing_readings(offered, warehouse)})
+    return extended.publish()[READINGS]
 
 
 def _by_name(places: DataFrame, column: str, key: str) -> DataFrame:
@@ -150,7 +126,7 @@ def upsert_stations(raw: DataFrame, corrections: DataFrame, places: Model, wareh
     )
     warehouse.replace_all(
         {
-            "estaciones": stations.drop("accion"),
+            "estaciones": with_comments(stations.drop("accion"), COLUMN_COMMENTS),
             SHARED_POSITIONS: lookup(stations.select("id", *position), repeated_keys(stations, position), position),
             UNUSABLE_CODES: delivered.where(~usable).select("id"),
         }

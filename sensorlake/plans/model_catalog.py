@@ -1,26 +1,15 @@
 """The stored relational model by name in SQL, for any session that knows its folder.
 
-The folder holds all that the names need: each table's version record, with its types and comments, and
-the text of the views in ``catalogo.json``. `attach` turns these into a database of external tables and
-views, and copies no row. With a metastore that database stays; without one, each process attaches once.
+Once a model is published, its names follow every job that changes one of its tables. The readings are
+partitioned by ``mes``, the first day of their month, and a filter on that column opens only those months.
 """
 
-import hashlib
-from functools import partial
-
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from sensorlake.plans.snapshots import OUTLIERS
-from sensorlake.schemas import COLUMN_COMMENTS, RELATIONAL, TABLE_COMMENTS, Model
-from sensorlake.session import concurrently
-from sensorlake.sources.catalog import with_comments
-from sensorlake.sources.files import Folder
-from sensorlake.sources.tables import Table
+from sensorlake.schemas import RELATIONAL
 from sensorlake.sources.warehouse import Warehouse
 
-_RECORD = "catalogo.json"
-
 VIEWS = {
     "v_ubicacion_estacion": """
         SELECT e.id AS estacion_id, e.nombre AS estacion_nombre, m.id AS municipio_id, m.nombre AS municipio_nombre,
@@ -33,57 +22,11 @@ VIEWS = {
 }
 
 
-def store_model(model: Model, warehouse: Warehouse) -> None:
-    """Replace the six stored tables by those of ``model``, unchanged but for their comments."""
-
-    def store(name: str) -> None:
-        warehouse.table(name).replace(with_comments(model[name], COLUMN_COMMENTS), TABLE_COMMENTS[name])
-
-    concurrently(warehouse.spark, *(partial(store, name) for name in RELATIONAL))
-
-
 def store_views(warehouse: Warehouse) -> None:
-    """Record the `VIEWS` beside a stored model, which publishes it."""
-    if not is_published(warehouse):
-        Folder(warehouse.spark, warehouse.folder).create_record(_RECORD, VIEWS)
-
-
-def is_published(warehouse: Warehouse) -> bool:
-    """Whether the folder's model can be attached."""
-    return Folder(warehouse.spark, warehouse.folder).has(_RECORD)
-
-
-def register(warehouse: Warehouse) -> str:
-    """Point the model's database to the latest version of each table, and return that database's name.
-
-    As with any table, another session that has read one already sees the change after ``REFRESH TABLE``.
-    """
-    spark, folder = warehouse.spark, Folder(warehouse.spark, warehouse.folder)
-    views = folder.read_record(_RECORD)
-    database = f"modelo_{hashlib.sha256(folder.address().encode()).hexdigest()[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{folder.address()}/_catalogo"})
-    stored = [name for name in (*RELATIONAL, OUTLIERS) if warehouse.table(name).exists()]
-    for name in stored:
-        _point_to(warehouse.table(name), f"{database}.{name}")
-    for name, query in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(model=database)}")
-    for name in stored:
-        spark.catalog.refreshTable(f"{database}.{name}")
-    return database
+    """Publish a stored model: record the names of its tables, of its outlier snapshot and of the `VIEWS`."""
+    warehouse.catalog().publish([*RELATIONAL, OUTLIERS], VIEWS)
 
 
 def attach(spark: SparkSession, folder: str) -> None:
     """Make the model published in ``folder`` the session's current database."""
-    spark.catalog.setCurrentDatabase(register(Warehouse(spark, folder)))
-
-
-def _point_to(table: Table, name: str) -> None:
-    """Name exactly the folders of the latest version. Only an external entry, which owns no file, is replaced."""
-    spark, version = table.spark, table.version()
-    stored = StructType.fromJson(version.schema)
-    columns = StructType([column for column in stored if column.name != version.partition_by])
-    folders = "{" + ",".join(version.folders or ["none"]) + "}"
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    path = f"{Folder(spark, table.path).address()}/{folders}"
-    spark.catalog.createTable(name, path, "parquet", columns, version.comment or "", recursiveFileLookup="true")
+    spark.catalog.setCurrentDatabase(Warehouse(spark, folder).catalog().register())

@@ -1,27 +1,18 @@
 """From a raw export to the stored relational model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from sensorlake.operators import screening
 from sensorlake.operators.corrections import apply_corrections
 from sensorlake.operators.dimensions import build_dimensions
-from sensorlake.operators.integrity import primary_key_violations, reference_violations, refuse_any, unique_violations
 from sensorlake.operators.locations import observation_locations, station_locations
-from sensorlake.operators.ordered import number_rows
-from sensorlake.operators.readings import READING_KEY
 from sensorlake.plans.ingest import QUARANTINE
-from sensorlake.schemas import COLUMN_COMMENTS, RAW_EXPORT, RELATIONAL, TABLE_COMMENTS, Model
+from sensorlake.plans.model_tables import READINGS, DraftModel, number_readings
+from sensorlake.schemas import RAW_EXPORT, RELATIONAL, Model
 from sensorlake.session import concurrently
-from sensorlake.sources.catalog import with_comments
-from sensorlake.sources.scratch import materialize
-from sensorlake.sources.tables import Version
 from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 
-REPEATED_KEYS = "claves_repetidas"
-
 STATION_VIEW = "station_locations"
 READING_VIEW = "observation_locations"
 VIEWS = {STATION_VIEW: station_locations, READING_VIEW: observation_locations}
@@ -35,64 +26,15 @@ def normalize(raw: DataFrame, corrections: DataFrame, warehouse: Warehouse) -> d
     """
     readings, digest = screening.condense(screening.screen(apply_corrections(raw, corrections), RAW_EXPORT.names))
     model = DraftModel(warehouse)
-
-    def places_stations_and_sensors() -> None:
-        rows = materialize(digest)
-        quarantine = partial(warehouse.table(QUARANTINE).replace, screening.rejected(rows))
-        concurrently(warehouse.spark, quarantine, lambda: model.write(build_dimensions(screening.accepted(rows))))
-
-    def facts() -> None:
-        model.write({"observaciones": number_rows(readings, READING_KEY)})
-
-    concurrently(warehouse.spark, places_stations_and_sensors, facts)
+    concurrently(
+        warehouse.spark,
+        lambda: model.write(build_dimensions(screening.accepted(digest))),
+        lambda: model.write({READINGS: number_readings(readings)}),
+        lambda: warehouse.table(QUARANTINE).replace(screening.rejected(digest)),
+    )
     return model.publish()
 
 
-class DraftModel:
-    """Model tables that are written with their comments, but that no reader sees before `publish`."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._drafts: dict[str, Version] = {}
-        self._written: dict[str, DataFrame] = {}
-
-    def write(self, tables: Model) -> None:
-        """Write some tables side by side, and check the primary key in the files of each."""
-
-        def write_one(name: str) -> None:
-            table = self._warehouse.table(name)
-            self._drafts[name] = table.draft(with_comments(tables[name], COLUMN_COMMENTS), TABLE_COMMENTS[name])
-            self._written[name] = table.read(self._drafts[name])
-            refuse_any(primary_key_violations(self._written[name], name), f"The table {name} breaks its key")
-
-        concurrently(self._warehouse.spark, *(partial(write_one, name) for name in tables))
-
-    def publish(self) -> dict[str, DataFrame]:
-        """Publish and return the tables, unless one has a null or a missing parent.
-
-        Breaches of the other unique keys don't stop the job, and are listed in ``claves_repetidas``.
-        """
-        written = {name: self._written[name] for name in RELATIONAL if name in self._written}
-        report = self._warehouse.table(REPEATED_KEYS)
-
-        def check(name: str) -> None:
-            refuse_any(reference_violations(written, name), f"The table {name} is incomplete")
-
-        checks = [partial(check, name) for name in reversed(written)]
-        *_, report_draft = concurrently(report.spark, *checks, lambda: report.draft(unique_violations(written)))
-        for name in written:
-            self._warehouse.table(name).publish(self._drafts[name])
-        report.publish(report_draft)
-        return written
-
-
-def publish_model(model: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write model tables, and publish them only if their keys hold."""
-    draft = DraftModel(warehouse)
-    draft.write(model)
-    return draft.publish()
-
-
 def read_model(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The six published model tables."""
     return {name: warehouse.read(name).drop(MONTH) for name in RELATIONAL}

@@ -1,41 +1,64 @@
-"""The stored outliers: one snapshot, which is built once and then refreshed as readings arrive."""
+"""The stored outliers: one snapshot, which is built once and then refreshed as readings arrive.
 
-from dataclasses import replace
+Beside it lies how often each station reported each value in each month. Such counts can be added up, and exact
+quartiles follow from them. So a delivery's fences come from its own rows and the stored counts, and older readings
+are read only to be judged: once, and only in the folders of the delivery's month numbers.
+"""
+
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.operators.outliers import (
+    PARENTS,
     STATION_MONTH,
     OutlierTest,
+    changed_verdicts,
+    counted_month_stats,
+    in_month_numbers,
     of_known_series,
     outlier_verdicts,
+    summed_counts,
+    value_counts,
+    with_current_names,
     with_month_number,
 )
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.files import Fingerprint
+from sensorlake.sources.scratch import materialize, spool
+from sensorlake.sources.tables import Table
 from sensorlake.sources.warehouse import Warehouse
 
 OUTLIERS = "outlier_snapshot"
+VALUE_COUNTS = "recuento_de_valores"
 
 
 class OutlierSnapshot:
-    """The table ``outlier_snapshot``, with a partition per month number.
+    """The tables ``outlier_snapshot`` and ``recuento_de_valores``, each with a partition per month number.
 
-    Its comment names the test, and its batch number is the version of the warehouse's own readings that it
-    covers: 0 if it was built from other readings.
+    The batch number of each is the version of the warehouse's own readings that it covers: 0 if it was built
+    from other readings. Each notes the test and the ``source``, the input that it was first built from.
     """
 
-    def __init__(self, warehouse: Warehouse, test: OutlierTest):
+    def __init__(self, warehouse: Warehouse, test: OutlierTest, source: Fingerprint | None = None):
         self.table = warehouse.table(OUTLIERS, partition_by="mes")
+        self.counts = warehouse.table(VALUE_COUNTS, partition_by="mes")
         self._readings = warehouse.table("observaciones")
-        self._test = test
-        self._comment = f"Readings beyond {test.fence} interquartile ranges or {test.z_limit} deviations in {test.year}"
+        self._parents = [warehouse.table(name) for name in PARENTS]
+        self._test, self._source = test, source
+
+    @classmethod
+    def following(cls, warehouse: Warehouse) -> "OutlierSnapshot | None":
+        """The snapshot of the warehouse's own readings, by whichever test it was built, if there is one."""
+        stored = warehouse.table(OUTLIERS).version()
+        test = stored.notes.get("test")
+        return cls(warehouse, OutlierTest(**test)) if test and stored.last_batch > 0 else None
 
     def is_stored(self) -> bool:
-        """Whether there is a snapshot, and by this same test."""
-        return self.table.version().comment == self._comment
+        """Whether there is a snapshot by this same test and, if a source was named, of that source."""
+        notes = self.table.version().notes
+        return notes.get("test") == asdict(self._test) and self._source in (None, notes["source"])
 
     def read(self) -> DataFrame:
         """The stored outliers, which SQL in this session can then also use by name."""
@@ -44,45 +67,74 @@ class OutlierSnapshot:
         return stored
 
     def build(self, model: Model, covers: int = 0) -> DataFrame:
-        """Replace the snapshot by the outliers of ``model``, and return them."""
-        draft = self.table.draft(self.table.gather(outlier_verdicts(model, self._test)), self._comment)
-        self.table.publish(replace(draft, last_batch=covers))
+        """Replace the snapshot by the outliers of ``model``, and return them. The readings are scanned twice."""
+        self._store(self.counts, value_counts(model["observaciones"], self._test.year), covers)
+        self._store(self.table, outlier_verdicts(model, self._test, counted_month_stats(self.counts.read())), covers)
         return self.read()
 
-    def refresh(self, model: Model, arrivals: DataFrame, covers: int | None = None) -> DataFrame:
+    def refresh(self, model: Model, arrivals: DataFrame) -> DataFrame:
         """Bring the snapshot up to date with ``model``, in which ``arrivals`` are new; return the changed verdicts.
 
-        A new reading moves the fences of its own station and month only. So only those station-months
-        are judged again, and only the partitions that hold them are rewritten.
+        Nothing says whether these arrivals were counted before, so their station-months are counted anew.
         """
-        touched = materialize(with_month_number(arrivals).select(*STATION_MONTH).distinct())
-        months = self.table.partitions_of(touched)
-        in_months = with_month_number(model["observaciones"]).where(F.col("mes").isin(list(map(int, months))))
-        affected = {name: model[name] for name in ("estaciones", "sensores")}
-        affected["observaciones"] = lookup(in_months, touched, STATION_MONTH, "left_semi")
-        fresh = materialize(outlier_verdicts(affected, self._test))
-        stored = self.table.read_partitions(months, like=fresh)
-        kept = lookup(stored, touched, STATION_MONTH, "left_anti")
-        self.table.rewrite(self.table.gather(fresh.unionByName(kept)), months, covers)
-
-        reading = ["observacion_id", "estacion_id", "fecha", "valor"]
-        before = lookup(stored, touched, STATION_MONTH, "left_semi")
-        return (
-            before.select(*reading, F.col("tipo_outlier").alias("tipo_antes"))
-            .join(fresh.select(*reading, F.col("tipo_outlier").alias("tipo_despues")), reading, "full")
-            .where(~F.col("tipo_antes").eqNullSafe(F.col("tipo_despues")))
-        )
+        touched, months = self._touched_by(arrivals)
+        in_months = with_month_number(in_month_numbers(model["observaciones"], months))
+        affected = materialize(lookup(in_months, touched, STATION_MONTH, "left_semi").drop("mes"))
+        recounted = value_counts(affected, self._test.year)
+        others = lookup(self.counts.read_partitions(months, like=recounted), touched, STATION_MONTH, "left_anti")
+        self._store(self.counts, recounted.unionByName(others), 0, months)
+        return self._judge_again(_with_readings(model, affected), touched, months, 0)
 
     def catch_up(self, parents: Model) -> DataFrame:
         """Make the snapshot cover the warehouse's readings as they stand, and return it.
 
-        Readings appended since the version that it covers are refreshed. After any other change it is rebuilt.
+        Appended readings are merged in, and renamed stations and sensors renamed. After any other change it is rebuilt.
         """
-        current, covered = self._readings.version(), self.table.version().last_batch
-        model = {name: parents[name] for name in ("estaciones", "sensores")} | {"observaciones": self._readings.read()}
-        only_appended = covered > 0 and set(self._readings.version(covered).folders) <= set(current.folders)
-        if not (only_appended and self.is_stored()):
-            return self.build(model, current.number)
-        if covered < current.number:
-            self.refresh(model, self._readings.read_added(covered), current.number)
+        self._source = self.table.version().notes.get("source") if self._source is None else self._source
+        current, readings = self._readings.version().number, self._readings.read()
+        if not (self._can_catch_up(self.counts) and self._can_catch_up(self.table)):
+            return self.build(_with_readings(parents, readings), current)
+
+        stored = self.table.version()
+        if not all(map(_only_appended, self._parents, stored.notes["parents"])):
+            self._store(self.table, with_current_names(self.table.read(), parents), stored.last_batch)
+        if not self.counts.has_batch(current):
+            added = spool(value_counts(self._readings.read_added(self.counts.version().last_batch), self._test.year))
+            months = self.counts.partitions_of(added)
+            self._store(self.counts, summed_counts(self.counts.read_partitions(months, added), added), current, months)
+        if not self.table.has_batch(current):
+            touched, months = self._touched_by(self._readings.read_added(stored.last_batch))
+            self._judge_again(_with_readings(parents, in_month_numbers(readings, months)), touched, months, current)
         return self.read()
+
+    def _can_catch_up(self, table: Table) -> bool:
+        stored = table.version()
+        by_this_test = stored.last_batch > 0 and stored.notes.get("test") == asdict(self._test)
+        return by_this_test and _only_appended(self._readings, stored.last_batch)
+
+    def _touched_by(self, arrivals: DataFrame) -> tuple[DataFrame, list[str]]:
+        """A new reading moves the fences of its own station and month only. These, and their month numbers."""
+        touched = spool(with_month_number(arrivals).select(*STATION_MONTH).distinct())
+        return touched, self.table.partitions_of(touched)
+
+    def _judge_again(self, model: Model, touched: DataFrame, months: list[str], covers: int) -> DataFrame:
+        counts = lookup(self.counts.read_partitions(months, like=touched), touched, STATION_MONTH, "left_semi")
+        fresh = materialize(outlier_verdicts(model, self._test, counted_month_stats(counts)))
+        stored = self.table.read_partitions(months, like=fresh)
+        self._store(self.table, fresh.unionByName(lookup(stored, touched, STATION_MONTH, "left_anti")), covers, months)
+        return changed_verdicts(lookup(stored, touched, STATION_MONTH, "left_semi"), fresh)
+
+    def _store(self, table: Table, rows: DataFrame, covers: int, months: list[str] | None = None) -> None:
+        """Make ``rows`` the content of the given month numbers, or of the whole table."""
+        test, parents = self._test, [parent.version().number for parent in self._parents]
+        comment = f"Readings beyond {test.fence} interquartile ranges or {test.z_limit} deviations in {test.year}"
+        draft = table.draft(table.gather(rows), comment if table is self.table else None, months, covers)
+        table.publish(draft.noting(test=asdict(test), source=self._source, parents=parents))
+
+
+def _with_readings(parents: Model, readings: DataFrame) -> Model:
+    return {name: parents[name] for name in PARENTS} | {"observaciones": readings}
+
+
+def _only_appended(table: Table, since: int) -> bool:
+    return set(table.version(since).folders) <= set(table.version().folders)

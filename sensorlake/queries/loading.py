@@ -176,7 +176,8 @@ sensors AS (
 readings AS (
     SELECT DISTINCT codigoestacion AS estacion_id, codigosensor AS sensor_id, valorobservado AS valor,
            unidadmedida AS unidad_medida, fecha FROM accepted)
-SELECT row_number() OVER (ORDER BY estacion_id, fecha, sensor_id, valor, unidad_medida) AS observacion_id, *
+SELECT row_number() OVER (ORDER BY fecha::DATE, estacion_id, fecha, sensor_id, valor, unidad_medida)
+       AS observacion_id, *
 FROM readings JOIN stations USING (estacion_id) JOIN sensors USING (sensor_id)
 """
 

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import stack
-from sensorlake.operators.outliers import OutlierTest
+from sensorlake.operators.outliers import PARENTS, OutlierTest
 from sensorlake.operators.skew import lookup
-from sensorlake.plans import incremental, merges
+from sensorlake.plans import incremental, merges, model_catalog
+from sensorlake.plans.model_tables import start_model
 from sensorlake.queries import DEFAULT_YEAR
-from sensorlake.queries.shared_sql import CORRECTED, LOADABLE, RAW_TIME, judged
+from sensorlake.queries.shared_sql import ACCEPTED, CORRECTED, LOADABLE, LOCATIONS, RAW_TIME, judged
+from sensorlake.schemas import RELATIONAL
 from sensorlake.sources.dataset import Dataset
+from sensorlake.sources.scratch import spool
 from sensorlake.sources.warehouse import Warehouse
 
 
@@ -29,9 +32,9 @@ def merge_new_readings(
     Give each ``delivery`` its own name to keep its rejected rows beside those of earlier ones.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    merges.start_readings(data["observaciones"], warehouse)
-    before = warehouse.read("observaciones")
-    after = merges.merge_readings(data["datos_provisionales"], data, warehouse, delivery)
+    start_model(data, warehouse, "observaciones", *PARENTS)
+    before, parents = warehouse.read("observaciones"), {name: warehouse.read(name) for name in PARENTS}
+    after = merges.merge_readings(data["datos_provisionales"], parents, warehouse, delivery)
     return after.select("id", _previous_id(before), *after.columns[1:])
 
 
@@ -53,9 +56,9 @@ def run_incremental_load(
     Only the station-months that got new readings are judged again, and both counts come from the snapshot alone.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    merges.start_readings(data["observaciones"], warehouse)
-    warehouse.start_from({name: data[name] for name in incremental.PARENTS if not warehouse.table(name).exists()})
-    before, after = incremental.load_delivery(data["datos_provisionales"], warehouse, OutlierTest(year), delivery)
+    start_model(data, warehouse, "observaciones", *PARENTS)
+    raw, source = data["datos_provisionales"], data.fingerprint("observaciones", *PARENTS)
+    before, after = incremental.load_delivery(raw, warehouse, OutlierTest(year), delivery, source)
     both = stack([before.withColumn("total_antes", F.lit(1)), after.withColumn("total_despues", F.lit(1))])
     return both.groupBy("tipo_outlier", "valor").agg(*(F.count(name).alias(name) for name in both.columns[-2:]))
 
@@ -73,10 +76,70 @@ GROUP BY ALL
 """
 
 
+def load_delivery_into_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "entrega"
+) -> DataFrame:
+    """Add a delivery's new places, stations, sensors and readings to the published model; count each station's.
+
+    The model's views are published before the load. Both counts come from them, since they follow it.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    start_model(data, warehouse, *RELATIONAL)
+    model_catalog.store_views(warehouse)
+    database = warehouse.catalog().register()
+
+    def readings_per_station(name: str) -> DataFrame:
+        return spark.table(f"{database}.v_ubicacion_observacion").groupBy("estacion_id").agg(F.count("*").alias(name))
+
+    before = spool(readings_per_station("lecturas_antes"))
+    incremental.load_into_model(data["datos_provisionales"], data["correcciones"], warehouse, delivery)
+    return (
+        spark.table(f"{database}.v_ubicacion_estacion")
+        .drop("municipio_id", "zona_id", "departamento_id")
+        .join(before, "estacion_id", "left")
+        .join(readings_per_station("lecturas_despues"), "estacion_id", "left")
+        .fillna(0)
+    )
+
+
+LOAD_DELIVERY_INTO_MODEL_SQL = f"""
+WITH RECURSIVE {ACCEPTED}, {LOCATIONS},
+new_stations AS (
+    SELECT DISTINCT ON (codigoestacion) codigoestacion, nombreestacion, upper(municipio) AS town,
+           upper(zonahidrografica) AS zone, upper(departamento) AS province, latitud, longitud, count(*) AS n
+    FROM accepted WHERE codigoestacion NOT IN (SELECT id FROM estaciones) GROUP BY ALL
+    ORDER BY n DESC, nombreestacion, town, zone, province, latitud, longitud),
+old_towns AS (
+    SELECT DISTINCT ON (town, province) upper(m.nombre) AS town, upper(d.nombre) AS province,
+           m.nombre AS municipio_nombre, z.nombre AS zona_nombre, d.nombre AS departamento_nombre
+    FROM municipios m JOIN departamentos d ON d.id = departamento_id LEFT JOIN zonas z ON z.id = zona_id ORDER BY m.id),
+towns AS (
+    FROM old_towns WHERE zona_nombre IS NOT NULL
+    UNION ALL
+    SELECT town, province, town, coalesce((SELECT arg_min(nombre, id) FROM zonas WHERE upper(nombre) = zone), zone),
+           coalesce((SELECT arg_min(nombre, id) FROM departamentos WHERE upper(nombre) = province), province)
+    FROM (SELECT town, province, min(zone) AS zone FROM new_stations GROUP BY ALL)
+    ANTI JOIN old_towns USING (town, province)),
+stations AS (
+    SELECT * EXCLUDE (municipio_id, zona_id, departamento_id) FROM locations
+    UNION ALL
+    SELECT codigoestacion, nombreestacion, municipio_nombre, zona_nombre, departamento_nombre
+    FROM new_stations JOIN towns USING (town, province)),
+readings AS (
+    SELECT estacion_id, false AS is_new FROM observaciones
+    UNION ALL
+    SELECT codigoestacion, true FROM (
+        SELECT codigoestacion, codigosensor, valorobservado, unidadmedida, fecha FROM accepted
+        EXCEPT SELECT * EXCLUDE (id) FROM observaciones))
+SELECT stations.*, count(*) FILTER (NOT is_new) AS lecturas_antes, count(is_new) AS lecturas_despues
+FROM stations LEFT JOIN readings USING (estacion_id) GROUP BY ALL
+"""
+
+
 def merge_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a delivery's new places to the stored ones and return all; ``id_previo`` is null for the new."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    warehouse.start_from({name: data[name] for name in merges.PLACE_TABLES})
+    start_model(data, warehouse, *merges.PLACE_TABLES)
     before = {name: warehouse.read(name) for name in merges.PLACE_TABLES}
     after = merges.merge_places(data["datos_provisionales"], warehouse)
     for parent, table in (("departamento", "departamentos"), ("zona", "zonas")):
@@ -126,8 +189,9 @@ UNION ALL SELECT 'zonas', *, NULL, NULL FROM all_zonas
 def upsert_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored stations up to date from a delivery: insert new ones, update renamed or moved ones."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    warehouse.start_from({"estaciones": data["estaciones"]})
-    return merges.upsert_stations(data["datos_provisionales"], data["correcciones"], data, warehouse)
+    start_model(data, warehouse, "departamentos", "municipios", "estaciones")
+    places = Dataset(spark, warehouse.folder)
+    return merges.upsert_stations(data["datos_provisionales"], data["correcciones"], places, warehouse)
 
 
 UPSERT_STATIONS_SQL = f"""

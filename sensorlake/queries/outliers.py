@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import outliers as fences
 from sensorlake.operators.clipping import clip_outliers
 from sensorlake.operators.coverage import mark_late
-from sensorlake.operators.outliers import OutlierTest
+from sensorlake.operators.outliers import PARENTS, OutlierTest
 from sensorlake.operators.readings import finite
 from sensorlake.operators.skew import lookup
 from sensorlake.plans.snapshots import OutlierSnapshot
@@ -25,9 +25,13 @@ def station_month_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 STATION_MONTH_STATS_SQL = f"WITH {judged()} SELECT * FROM judged_stats"
 
 
-def _build_snapshot(data_dir: str, warehouse: Warehouse, test: OutlierTest) -> DataFrame:
-    covers = warehouse.table("observaciones").version().number if warehouse.folder == data_dir else 0
-    return OutlierSnapshot(warehouse, test).build(Dataset(warehouse.spark, data_dir), covers)
+def _snapshot_of(data: Dataset, warehouse: Warehouse, test: OutlierTest) -> OutlierSnapshot:
+    return OutlierSnapshot(warehouse, test, data.fingerprint("observaciones", *PARENTS))
+
+
+def _own_version(data_dir: str, warehouse: Warehouse) -> int:
+    """The version of the warehouse's readings if it is itself the data folder, and otherwise 0."""
+    return warehouse.table("observaciones").version().number if warehouse.is_at(data_dir) else 0
 
 
 def outliers(
@@ -39,8 +43,10 @@ def outliers(
     z_limit: float = OutlierTest.z_limit,
 ) -> DataFrame:
     """Store the readings outside their station-month's fences or with a high z-score; worst first."""
-    snapshot = _build_snapshot(data_dir, Warehouse(spark, out_dir), OutlierTest(year, fence, z_limit))
-    return snapshot.orderBy(F.desc_nulls_first("z_score"), "observacion_id")
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    snapshot = _snapshot_of(data, warehouse, OutlierTest(year, fence, z_limit))
+    stored = snapshot.build(data, _own_version(data_dir, warehouse))
+    return stored.orderBy(F.desc_nulls_first("z_score"), "observacion_id")
 
 
 OUTLIERS_SQL = f"""
@@ -62,11 +68,21 @@ def outlier_frequency(
     fence: float = OutlierTest.fence,
     z_limit: float = OutlierTest.z_limit,
 ) -> DataFrame:
-    """Count the outlier snapshot in ``out_dir`` by class and exact value. It is built only if there is none yet."""
-    warehouse, test = Warehouse(spark, out_dir), OutlierTest(year, fence, z_limit)
-    snapshot = OutlierSnapshot(warehouse, test)
-    stored = snapshot.read() if snapshot.is_stored() else _build_snapshot(data_dir, warehouse, test)
-    return fences.outlier_frequency(stored)
+    """Count the outlier snapshot in ``out_dir`` by class and exact value.
+
+    It is built first if there is none, or if it is of other readings than the data folder's or by another test.
+    The snapshot of a model that ``out_dir`` holds is never replaced by that of other readings: that is an error.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    test = OutlierTest(year, fence, z_limit)
+    if _own_version(data_dir, warehouse):
+        return fences.outlier_frequency(OutlierSnapshot(warehouse, test).catch_up(data))
+    snapshot = _snapshot_of(data, warehouse, test)
+    if not snapshot.is_stored():
+        if OutlierSnapshot.following(warehouse):
+            raise ValueError(f"{warehouse.folder} holds the snapshot of its own model, which is another input.")
+        snapshot.build(data)
+    return fences.outlier_frequency(snapshot.read())
 
 
 OUTLIER_FREQUENCY_SQL = f"SELECT tipo_outlier, valor, count(*) AS total FROM ({OUTLIERS_SQL}) GROUP BY ALL"
@@ -76,12 +92,13 @@ def refresh_outlier_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """List the verdicts that late readings changed: store the snapshot without them, then refresh it."""
-    data, snapshot = Dataset(spark, data_dir), OutlierSnapshot(Warehouse(spark, out_dir), OutlierTest(year))
-    readings = finite(data["observaciones"])
+    data, warehouse, test = Dataset(spark, data_dir), Warehouse(spark, out_dir), OutlierTest(year)
+    readings, parents = finite(data["observaciones"]), {name: data[name] for name in PARENTS}
     late = materialize(mark_late(readings.select("id", "estacion_id", "fecha", "valor")).where("tardia"))
     punctual = lookup(readings, late.select("id"), ["id"], "left_anti")
-    snapshot.build({"observaciones": punctual, "estaciones": data["estaciones"], "sensores": data["sensores"]})
-    return snapshot.refresh(data, late)
+    OutlierSnapshot(warehouse, test).build({**parents, "observaciones": punctual})
+    everything = {**parents, "observaciones": data.with_partitions("observaciones")}
+    return _snapshot_of(data, warehouse, test).refresh(everything, late)
 
 
 REFRESH_OUTLIER_SNAPSHOT_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators import trends
 from sensorlake.operators.outliers import OutlierTest
 from sensorlake.plans import model_catalog
+from sensorlake.plans.model_tables import copy_model
 from sensorlake.plans.normalize import READING_VIEW, STATION_VIEW, create_view
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.queries.shared_sql import LOCATIONS, PLAUSIBLE, half_up, judged
@@ -33,11 +34,12 @@ WITH {LOCATIONS} SELECT id AS observacion_id, locations.* FROM observaciones JOI
 def publish_model_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the model and its views by name, and take stock of every station from a new session.
 
-    If both folders are one, the model that is stored there is published as it lies.
+    If both folders are one, the model that is stored there is published as it lies. The names then follow
+    every later load.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    if warehouse.folder != data_dir:
-        model_catalog.store_model(data, warehouse)
+    if not warehouse.is_at(data_dir):
+        copy_model(data, warehouse)
     model_catalog.store_views(warehouse)
     reader = spark.newSession()
     model_catalog.attach(reader, warehouse.folder)

@@ -6,9 +6,11 @@ import pytest
 
 from sensorlake.operators.skew import CROWD_LIMIT
 from sensorlake.session import start_session
+from sensorlake.sources.tables import Table
 from sensorlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
+from tests.measuring import logged_work
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -69,6 +71,32 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A function that makes the next attempt to publish a table's given version fail."""
+
+    def arrange(name, number):
+        publish = Table.publish
+
+        def stop_once(stored, version):
+            if stored.path.endswith(name) and version.number == number:
+                monkeypatch.setattr(Table, "publish", publish)
+                raise RuntimeError("stopped on purpose")
+            publish(stored, version)
+
+        monkeypatch.setattr(Table, "publish", stop_once)
+        return pytest.raises(RuntimeError, match="stopped on purpose")
+
+    return arrange
+
+
+@pytest.fixture
+def measure(spark, configure, tmp_path_factory):
+    """A function that opens a block and gives the `Work` that Spark does in it."""
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    return lambda: logged_work(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

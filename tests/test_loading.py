@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import audits, corrections, dimensions, integrity
 from sensorlake.operators.outliers import OutlierTest
-from sensorlake.plans import ingest, migrate, normalize
+from sensorlake.plans import ingest, migrate, model_tables, normalize
 from sensorlake.plans.end_to_end import EndToEnd
 from sensorlake.queries.loading import run_end_to_end
 from sensorlake.schemas import COLUMN_COMMENTS, TABLE_COMMENTS
 from sensorlake.sources.csv_files import write_csv
+from sensorlake.sources.dataset import Dataset
 from tests.builders import at, hourly, model, raw, raw_row, reading, table, write_dataset
 from tests.comparison import assert_rows, rows_of
 
@@ -101,7 +102,7 @@ def test_the_model_is_linked_documented_and_reproducible(spark, warehouse):
     assert_rows(first["estaciones"], [("A", "ZETA", 1, 5, -75), ("B", "ALFA", 2, 5, -75)])
     assert_rows(warehouse.read(ingest.QUARANTINE), [(*rows[-1], "con_nulos", 1)])
     shared_position = ("estaciones", "unique", "latitud,longitud", "5.0,-75.0", 2)
-    assert_rows(warehouse.read(normalize.REPEATED_KEYS), [shared_position])
+    assert_rows(warehouse.read(model_tables.REPEATED_KEYS), [shared_position])
 
     normalize.normalize(raw(spark, *reversed(rows)).repartition(3), no_rules, warehouse)
     for name, again in normalize.read_model(warehouse).items():
@@ -121,10 +122,32 @@ def test_the_model_is_linked_documented_and_reproducible(spark, warehouse):
 def test_a_model_with_broken_keys_is_not_published(spark, warehouse, towns, rule):
     broken = model(spark, hourly([1]), municipios=towns)
     with pytest.raises(integrity.IntegrityError, match=rule):
-        normalize.publish_model(broken, warehouse)
+        model_tables.publish_model(broken, warehouse)
     assert not any(warehouse.table(name).exists() for name in broken)
 
 
+@pytest.mark.parametrize(
+    ("row", "rule"),
+    [
+        ((2, *reading(at(), None)), "required.*valor"),
+        ((1, *reading(at(40), 2)), "primary_key"),
+        ((2, *reading(at(), 2, "Z")), "estaciones.*foreign_key.*Z"),
+    ],
+)
+def test_broken_readings_keep_the_whole_model_unpublished(spark, warehouse, row, rule):
+    broken = model(spark) | {"observaciones": table(spark, "observaciones", [(1, *reading(at(), 1)), row])}
+    with pytest.raises(integrity.IntegrityError, match=rule):
+        model_tables.publish_model(broken, warehouse)
+    assert not any(warehouse.table(name).exists() for name in broken)
+
+
+def test_building_and_checking_a_model_takes_few_jobs(spark, warehouse, sample_dir, measure):
+    data = Dataset(spark, sample_dir)
+    with measure() as work:
+        normalize.normalize(data["datos_provisionales"], data["correcciones"], warehouse)
+    assert work.jobs < 40
+
+
 def test_the_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     rows = [raw_row(), raw_row(), raw_row(codigoestacion="B", valorobservado=127.0), raw_row(fechaobservacion="?")]
     delivery, output = write_dataset(tmp_path / "delivery", {}), str(tmp_path / "output")

@@ -8,36 +8,17 @@ from sensorlake.operators.outliers import HIGH, OutlierTest, outlier_verdicts
 from sensorlake.plans import merges
 from sensorlake.plans.incremental import load_delivery
 from sensorlake.plans.model_catalog import attach
+from sensorlake.plans.model_tables import copy_model
 from sensorlake.plans.normalize import normalize, read_model
 from sensorlake.plans.snapshots import OUTLIERS, OutlierSnapshot
 from sensorlake.queries.outliers import outlier_frequency, outliers
 from sensorlake.queries.places import publish_model_catalog
 from sensorlake.schemas import COLUMN_COMMENTS, TABLE_COMMENTS
 from sensorlake.sources.dataset import Dataset
-from sensorlake.sources.tables import Table
 from tests.builders import PLACES, at, hourly, model, raw, raw_row, reading, readings, table
 from tests.comparison import assert_rows, rows_of
 
 
-@pytest.fixture
-def stop_before_publishing(monkeypatch):
-    """A function that makes the next attempt to publish a table's given version fail."""
-
-    def arrange(name, number):
-        publish = Table.publish
-
-        def stop_once(stored, version):
-            if stored.path.endswith(name) and version.number == number:
-                monkeypatch.setattr(Table, "publish", publish)
-                raise RuntimeError("stopped on purpose")
-            publish(stored, version)
-
-        monkeypatch.setattr(Table, "publish", stop_once)
-        return pytest.raises(RuntimeError, match="stopped on purpose")
-
-    return arrange
-
-
 def test_new_readings_arrive_whole_and_once(spark, warehouse, stop_before_publishing):
     stored = model(spark, [reading(at(), 20), reading(at(), 20)])
     warehouse.start_from({"observaciones": stored["observaciones"]})
@@ -126,7 +107,7 @@ def test_a_refresh_equals_a_rebuild_and_spares_other_months(spark, warehouse):
 
 
 def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark, warehouse, any_scale):
-    merges.start_readings(readings(spark, hourly(range(24 * 70))), warehouse)
+    copy_model({"observaciones": readings(spark, hourly(range(24 * 70)))}, warehouse)
     delivery = readings(spark, [reading(at(3), 1), reading(at(40, hours=9), 1)])
     near = on_days_of(warehouse.read("observaciones"), delivery)
     assert "Exchange hash" not in near._jdf.queryExecution().executedPlan().toString()
@@ -136,9 +117,9 @@ def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark, warehouse,
 def test_a_repeated_id_is_refused_when_stored_and_when_merged(spark, warehouse, monkeypatch):
     stored = model(spark, hourly([1, 2]))
     with pytest.raises(IntegrityError, match="primary_key"):
-        merges.start_readings(stored["observaciones"].union(stored["observaciones"].where("id = 2")), warehouse)
-    merges.start_readings(stored["observaciones"], warehouse)
-    monkeypatch.setattr(merges, "last_id", lambda rows: 1)
+        copy_model({"observaciones": stored["observaciones"].union(stored["observaciones"].where("id = 2"))}, warehouse)
+    copy_model(stored, warehouse)
+    monkeypatch.setattr(merges, "last_reading_id", lambda table: 1)
     with pytest.raises(IntegrityError, match="primary_key"):
         merges.merge_readings(raw(spark, raw_row()), stored, warehouse, "marzo")
     assert warehouse.read("observaciones").count() == 2
