@@ -7,7 +7,8 @@ from sensorlake.operators import dimensions, screening
 from sensorlake.operators.integrity import refuse_any
 from sensorlake.schemas import EXPORTED, RAW_EXPORT, Model
 from sensorlake.session import concurrently
-from sensorlake.sources.csv_files import UNREADABLE, stream_raw_export
+from sensorlake.sources.csv_files import UNREADABLE, read_raw_files
+from sensorlake.sources.inbox import arriving_paths
 from sensorlake.sources.json_files import read_json_arrays
 from sensorlake.sources.warehouse import Warehouse
 
@@ -20,14 +21,21 @@ def load_staging(export_folder: str, warehouse: Warehouse, single_line: bool = F
     """Add the CSV files that have not been loaded yet to the staging table, and return its rows.
 
     Spark's file stream remembers which files it has seen, so loading again adds nothing. Records
-    that can't be read are set aside in the same pass; see `unreadable_records`.
+    that can't be read are set aside in the same pass; see `unreadable_records`. A large file is shared by many
+    tasks, which is quicker if ``single_line`` promises that no value holds a line break.
     """
-    table = warehouse.table(STAGING, partition_by="estado")
-    records = stream_raw_export(warehouse.spark, export_folder, single_line=single_line)
-    records = records.withColumn("estado", F.when(F.col(UNREADABLE).isNull(), "legible").otherwise("ilegible"))
-    loading = records.writeStream.foreachBatch(table.append).trigger(availableNow=True)
+    spark, table = warehouse.spark, warehouse.table(STAGING, partition_by="estado")
+
+    def records(sizes: dict[str, int]) -> DataFrame:
+        state = F.when(F.col(UNREADABLE).isNull(), "legible").otherwise("ilegible")
+        return read_raw_files(spark, sizes, single_line).withColumn("estado", state)
+
+    def load(files: DataFrame, batch: int) -> None:
+        table.append(records(dict(files.collect())), batch)
+
+    loading = arriving_paths(spark, export_folder).writeStream.foreachBatch(load).trigger(availableNow=True)
     loading.start(checkpointLocation=f"{table.path}/_stream").awaitTermination()
-    return table.read_partitions(["legible"], like=records).select(*RAW_EXPORT.names)
+    return table.read_partitions(["legible"], like=records({})).select(*RAW_EXPORT.names)
 
 
 def unreadable_records(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,7 @@ from sensorlake.streaming.summaries import DailyAverages, LatestReadings, Report
 def load_staging(spark: SparkSession, inbox: str, out_dir: str, single_line: bool = False) -> DataFrame:
     """Add the new CSV files of a raw export to the staging table, setting unreadable records aside.
 
-    If no value holds a line break, ``single_line`` lets many tasks share one large file.
+    Many tasks share a large file. If no value holds a line break, ``single_line`` lets them do so in one pass.
     """
     return ingest.load_staging(inbox, Warehouse(spark, out_dir), single_line)
 

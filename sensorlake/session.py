@@ -51,14 +51,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes of input files that one task normally reads."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have. Runs no job.
 
     The size comes from the input files. It errs on the large side after filters, joins and
     aggregates, but does not see the growth that ``explode`` causes. It says nothing about the number of rows.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the `estimated_bytes` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,9 +1,11 @@
 """CSV files in UTF-8 with a header, quoted as RFC 4180 describes.
 
-A quoted value may hold line breaks, so one task reads one whole file. Large tables are therefore
-written as many files, and should be delivered that way too.
+A quoted value may hold line breaks, so Spark's reader gives one whole file to one task. Large tables are
+therefore written as many files, and a large delivered file is split by `read_raw_files`.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sensorlake.functions.evaluation import let
 from sensorlake.schemas import RAW_EXPORT
 from sensorlake.sources.inbox import inbox_reader
+from sensorlake.sources.splitting import Syntax, split_records, whole_file_bytes
+from sensorlake.sources.tables import no_rows
 
 # The column that holds the text of a record that could not be read.
 UNREADABLE = "registro"
@@ -25,6 +29,10 @@ _WRITING = {
 # Without column pruning, headers and field counts are checked whichever columns a query uses.
 _READING = {**_FORMAT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
 
+_RAW_RECORD = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
+# Whole fields, and then a quoted one that is not closed. A quote counts only at the start of a field.
+_ENDS_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", rows_per_file: int = 2_000_000) -> None:
     """Write a new folder of files. Text is kept as it is; dates and times are ISO."""
@@ -50,20 +58,47 @@ def stream_raw_export(
     is null for all others. ``single_line`` promises that no value holds a line break, which lets
     many tasks share one large file.
     """
-    schema = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
-    reader = inbox_reader(spark, schema, files_per_batch).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
-    records = reader.csv(path, multiLine=not single_line)
-    as_read = F.array(F.struct(*schema.names))
-    recovered = F.when(F.col(UNREADABLE).isNotNull(), _swallowed_records(F.col(UNREADABLE), schema))
-    return records.select(F.inline(F.coalesce(recovered, as_read)), F.col("_metadata.file_path").alias("archivo"))
+    reader = inbox_reader(spark, _RAW_RECORD, files_per_batch).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
+    return _recovered(reader.csv(path, multiLine=not single_line), "_metadata.file_path")
+
+
+def read_raw_files(spark: SparkSession, sizes: dict[str, int], single_line: bool = False) -> DataFrame:
+    """The rows that `stream_raw_export` gives for the files with these sizes, of which large ones are split."""
+    limit, whole, large = whole_file_bytes(spark), [], []
+    for path, size in sizes.items():
+        (whole if single_line or size <= limit else large).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    records = no_rows(spark, StructType([*_RAW_RECORD, StructField("archivo", StringType())]))
+    if whole:
+        reader = spark.read.schema(_RAW_RECORD).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
+        records = records.union(_recovered(reader.csv(whole, multiLine=not single_line), "_metadata.file_path"))
+    if large:
+        records = records.union(_recovered(_split_raw_files(spark, large), "archivo"))
+    return records
+
+
+def _split_raw_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    records = split_records(spark, paths, Syntax("\n", lambda line: line.contains('"') & line.rlike(_ENDS_QUOTED)))
+    text = F.rtrim("texto", F.lit("\r"))
+    header = F.lower(F.replace(text, F.lit('"'))) == ",".join(RAW_EXPORT.names)
+    wrong_header = F.raise_error(F.concat(F.lit("The CSV header does not conform to the schema: "), "archivo"))
+    is_data = F.when(F.col("numero") > 0, text != "").when(header, False).otherwise(wrong_header)
+    return records.where(is_data).select(F.inline(F.array(_parsed(text))), "archivo")
+
+
+def _parsed(text: Column) -> Column:
+    return F.from_csv(text, _RAW_RECORD.toDDL(), {"escape": _FORMAT["escape"], "columnNameOfCorruptRecord": UNREADABLE})
+
+
+def _recovered(records: DataFrame, file: str) -> DataFrame:
+    as_read = F.array(F.struct(*_RAW_RECORD.names))
+    recovered = F.when(F.col(UNREADABLE).isNotNull(), _swallowed_records(F.col(UNREADABLE)))
+    return records.select(F.inline(F.coalesce(recovered, as_read)), F.col(file).alias("archivo"))
 
 
-def _swallowed_records(text: Column, schema: StructType) -> Column:
+def _swallowed_records(text: Column) -> Column:
     """An unreadable record read anew line by line, if a line of it is a sound record; otherwise null.
 
     That happens when a quote is never closed and takes in the lines after it.
     """
-    options = {"escape": _FORMAT["escape"], "columnNameOfCorruptRecord": UNREADABLE}
-    lines = F.array_remove(F.split(text, r"\r?\n"), "")
-    parsed = F.transform(lines, lambda line: F.from_csv(line, schema.toDDL(), options))
+    parsed = F.transform(F.array_remove(F.split(text, r"\r?\n"), ""), _parsed)
     return let(parsed, lambda records: F.when(F.exists(records, lambda record: record[UNREADABLE].isNull()), records))

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from sensorlake.functions.evaluation import let
+from sensorlake.session import estimated_bytes
+from sensorlake.sources.splitting import Syntax, split_records, whole_file_bytes
 
 _BYTE_ORDER_MARK = "\ufeff"
+# A string without its closing quote.
+_OPENED_STRING = r'"(?:[^"\\]++|\\.)*+'
 
 
 def write_json(documents: DataFrame, path: str) -> None:
@@ -22,20 +26,51 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files that each hold exactly one array of documents. Any other content fails the job.
 
-    Spark's own multi-line reader stops after a file's first value, and would silently lose a second
-    array. Parsed as a field with another one behind it, the file must be read to its end. One task
-    parses one whole file, so a large collection must come as many files.
+    A small file is parsed whole by one task. A large one is split into its elements, however it is laid out in lines.
     """
+    files, limit = spark.read.text(path, wholetext=True), whole_file_bytes(spark)
     content = F.btrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
+    arrays = files.where(F.col("_metadata.file_size") <= limit).select("_metadata.file_path", content.alias("array"))
+    if estimated_bytes(files) > limit:
+        elements = split_records(spark, path, Syntax("}", _ends_in_string, _bracket_rise, depth=1))
+        arrays = arrays.union(elements.select("archivo", _as_array()))
+    return arrays.select(F.inline(_documents(F.col("array"), F.col("file_path"), schema)))
+
+
+def _documents(array: Column, file: Column, schema: StructType) -> Column:
+    """The parsed array, or an error.
+
+    Spark's own multi-line reader stops after a file's first value, and would silently lose a second
+    array. Parsed as a field with another one behind it, the text must be read to its end.
+    """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":'), content, F.lit(',"complete":true}')),
+        F.concat(F.lit('{"documents":'), array, F.lit(',"complete":true}')),
         StructType().add("documents", ArrayType(schema)).add("complete", "boolean"),
         {"mode": "FAILFAST", "allowSingleQuotes": "false"},
     )
-    malformed = F.raise_error(F.concat(F.lit("Not one array of JSON objects: "), F.col("_metadata.file_path")))
+    malformed = F.raise_error(F.concat(F.lit("Not one array of JSON objects: "), file))
 
     def documents(parsed: Column) -> Column:
         sound = parsed["complete"] & F.forall(parsed["documents"], lambda document: document.isNotNull())
         return F.when(sound, parsed["documents"]).otherwise(malformed)
 
-    return spark.read.text(path, wholetext=True).select(F.inline(let(envelope, documents)))
+    return let(envelope, documents)
+
+
+def _ends_in_string(piece: Column) -> Column:
+    return piece.rlike(rf'(?s)\A(?:[^"]++|{_OPENED_STRING}")*+"')
+
+
+def _bracket_rise(piece: Column) -> Column:
+    closed = F.concat(piece, F.lit("}"))
+    brackets = F.regexp_replace(closed, rf'(?s)(?:[^"\[\]{{}}]++|{_OPENED_STRING}"?)++', "")
+    return let(brackets, lambda found: 2 * F.length(F.translate(found, "]}", "")) - F.length(found))
+
+
+def _as_array() -> Column:
+    """A record of a split array as an array of its own. Null if it does not begin or end as its place demands."""
+    text, is_first = F.col("texto"), F.col("numero") == 0
+    lead = F.when(is_first, r"\A\s*\[").otherwise(r"\A\s*,")
+    element = F.when(F.rlike(text, lead), F.concat(F.regexp_replace(text, lead, F.lit("[")), F.lit("}]")))
+    closing = F.when(F.rlike(text, F.when(is_first, r"\A\s*\[\s*]\s*\z").otherwise(r"\A\s*]\s*\z")), "[]")
+    return F.when(F.col("ultimo"), closing).otherwise(element)
