@@ -65,6 +65,11 @@ def period_summary(readings: DataFrame, start: Moment, end: Moment, station: str
 
 
 def daily_average(readings: DataFrame, start: Moment, end: Moment, station: str | None = None) -> DataFrame:
+    """The `daily_means`, sorted by station and day."""
+    return daily_means(readings, start, end, station).orderBy("estacion_id", "fecha")
+
+
+def daily_means(readings: DataFrame, start: Moment, end: Moment, station: str | None = None) -> DataFrame:
     """Mean and count per station and day from ``start`` up to ``end``. The day is YYYY-MM-DD text."""
     return (
         _values_in(readings, start, end, station)
@@ -74,7 +79,6 @@ def daily_average(readings: DataFrame, start: Moment, end: Moment, station: str
             F.count("*").alias("total_mediciones"),
         )
         .withColumn("fecha", F.col("fecha").cast("string"))
-        .orderBy("estacion_id", "fecha")
     )
 
 

@@ -101,7 +101,7 @@ class OutlierSnapshot:
         if not self.counts.has_batch(current):
             added = spool(value_counts(self._readings.read_added(self.counts.version().last_batch), self._test.year))
             months = self.counts.partitions_of(added)
-            self._store(self.counts, summed_counts(self.counts.read_partitions(months, added), added), current, months)
+            self._store(self.counts, summed_counts(self.counts.read_partitions(months), added), current, months)
         if not self.table.has_batch(current):
             touched, months = self._touched_by(self._readings.read_added(stored.last_batch))
             self._judge_again(_with_readings(parents, in_month_numbers(readings, months)), touched, months, current)
@@ -118,7 +118,7 @@ class OutlierSnapshot:
         return touched, self.table.partitions_of(touched)
 
     def _judge_again(self, model: Model, touched: DataFrame, months: list[str], covers: int) -> DataFrame:
-        counts = lookup(self.counts.read_partitions(months, like=touched), touched, STATION_MONTH, "left_semi")
+        counts = lookup(self.counts.read_partitions(months), touched, STATION_MONTH, "left_semi")
         fresh = materialize(outlier_verdicts(model, self._test, counted_month_stats(counts)))
         stored = self.table.read_partitions(months, like=fresh)
         self._store(self.table, fresh.unionByName(lookup(stored, touched, STATION_MONTH, "left_anti")), covers, months)

@@ -1,8 +1,12 @@
-"""Each station's own series: newest readings, means over a period, and regular grids."""
+"""Each station's own series: newest readings, means over a period, and regular grids.
+
+Where a job has stored the time series, only the months and buckets that a question needs are opened.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import series
+from sensorlake.plans.newest import recent_of_station, recent_of_stations
 from sensorlake.queries.shared_sql import PLAUSIBLE, half_even_cents
 from sensorlake.sources.dataset import Dataset
 
@@ -10,9 +14,19 @@ from sensorlake.sources.dataset import Dataset
 DEFAULT_STATION = "6790b3c14f1e7a92d31a2b01"
 
 
+def _recent(data: Dataset, station: str | None, count: int) -> DataFrame:
+    """Readings that include the ``count`` newest of one station, or of each one with a document."""
+    store = data.stored_series()
+    if store is None:
+        return data["mediciones"]
+    if station is not None:
+        return recent_of_station(store, station, count)
+    return recent_of_stations(store, data["estaciones_doc"].withColumnRenamed("_id", "estacion_id"), count)
+
+
 def latest_readings(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION, count: int = 5) -> DataFrame:
     """Fetch the newest readings of one station from the time series."""
-    return series.latest_readings(Dataset(spark, data_dir)["mediciones"], station, count)
+    return series.latest_readings(_recent(Dataset(spark, data_dir), station, count), station, count)
 
 
 LATEST_READINGS_SQL = f"""
@@ -24,7 +38,7 @@ ORDER BY fecha DESC, _id DESC LIMIT 5
 def latest_readings_named(spark: SparkSession, data_dir: str, station: str | None = None, count: int = 5) -> DataFrame:
     """Show the newest readings of every station, or of one, together with the station's name."""
     data = Dataset(spark, data_dir)
-    return series.latest_readings_named(data["mediciones"], data["estaciones_doc"], station, count)
+    return series.latest_readings_named(_recent(data, station, count), data["estaciones_doc"], station, count)
 
 
 LATEST_READINGS_NAMED_SQL = """
@@ -38,7 +52,10 @@ def period_summary(
     spark: SparkSession, data_dir: str, start: str = "2024-09-01", end: str = "2024-10-01", station: str | None = None
 ) -> DataFrame:
     """Give each station, or one, its mean, extremes and count from ``start`` up to ``end``, in UTC."""
-    return series.period_summary(Dataset(spark, data_dir).readings_between(start, end), start, end, station)
+    data = Dataset(spark, data_dir)
+    if store := data.stored_series():
+        return store.per_series(lambda readings: series.period_summary(readings, start, end), start, end, station)
+    return series.period_summary(data["mediciones"], start, end, station)
 
 
 PERIOD_SUMMARY_SQL = f"""
@@ -54,7 +71,12 @@ def daily_average(
     spark: SparkSession, data_dir: str, start: str = "2024-09-01", end: str = "2024-09-08", station: str | None = None
 ) -> DataFrame:
     """Give each station, or one, its mean and count per UTC day from ``start`` up to ``end``."""
-    return series.daily_average(Dataset(spark, data_dir).readings_between(start, end), start, end, station)
+    data = Dataset(spark, data_dir)
+    if store := data.stored_series():
+        days = store.per_series(lambda readings: series.daily_means(readings, start, end), start, end, station)
+        # A sort samples its input first. Handing on the finished days keeps that from reading the store again.
+        return days.hint("rebalance").orderBy("estacion_id", "fecha")
+    return series.daily_average(data["mediciones"], start, end, station)
 
 
 DAILY_AVERAGE_SQL = f"""

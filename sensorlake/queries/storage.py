@@ -52,9 +52,14 @@ FROM ({EXPORT_MODEL_CSV_SQL})
 """
 
 
-def write_timeseries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the content of the time-series store by all reading documents."""
-    return time_series(Warehouse(spark, out_dir)).replace(Dataset(spark, data_dir)["mediciones"])
+def write_timeseries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Replace the content of the time-series store by all reading documents.
+
+    Stations are dealt into so many ``buckets``; by default into a number that follows the size of the readings.
+    """
+    return time_series(Warehouse(spark, out_dir)).replace(Dataset(spark, data_dir)["mediciones"], buckets)
 
 
 WRITE_TIMESERIES_SQL = "SELECT *, date_trunc('month', fecha)::DATE AS mes FROM mediciones"

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import Moment, in_period
 from sensorlake.schemas import INPUTS
 from sensorlake.sources.csv_files import UNREADABLE
 from sensorlake.sources.files import Fingerprint, Folder, fingerprint
@@ -26,12 +25,10 @@ class Dataset(Mapping[str, DataFrame]):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def readings_between(self, start: Moment, end: Moment) -> DataFrame:
-        """The ``mediciones`` from ``start`` up to ``end``. Of a stored series, only those months are opened."""
-        stored = TimeSeriesStore(self._spark, f"{self._folder}/mediciones")
-        if stored.table.version().partition_by == MONTH:
-            return stored.read_period(start, end).select(*INPUTS["mediciones"].names)
-        return self["mediciones"].where(in_period(F.col("fecha"), start, end))
+    def stored_series(self) -> TimeSeriesStore | None:
+        """The store that holds ``mediciones``, if a job has stored them by month."""
+        store = TimeSeriesStore(self._spark, f"{self._folder}/mediciones")
+        return store if store.table.version().partition_by == MONTH else None
 
     def with_partitions(self, name: str) -> DataFrame:
         """A table with the column by which a job has partitioned it, if one has, so that filters can skip folders."""

@@ -163,11 +163,13 @@ class Table:
         values = rows.select(self.partition_by).distinct()
         return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
 
-    def read_partitions(self, partitions: list[str], like: DataFrame) -> DataFrame:
-        """`read_or_empty`, opening only the folders of the given partitions."""
+    def read_partitions(self, partitions: list[str], like: DataFrame | None = None) -> DataFrame:
+        """`read`, or with ``like`` `read_or_empty`, opening only the folders of the given partitions."""
+        if like is not None and not self.exists():
+            return no_rows(self.spark, like.schema)
         wanted, version = {f"{self.partition_by}={value}" for value in partitions}, self.version()
         folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
-        return self.read(replace(version, folders=folders)) if self.exists() else no_rows(self.spark, like.schema)
+        return self.read(replace(version, folders=folders))
 
     def read_added(self, since: int) -> DataFrame:
         """The rows in the folders that the version with that number did not have yet."""

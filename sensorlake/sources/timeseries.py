@@ -1,51 +1,145 @@
 """A store of readings organised by station and time.
 
-There is a folder for each month, and within it the files are sorted by station and time. A query
-for one station and period therefore opens only that period's folders, and skips the other
-stations by the Parquet statistics.
+There is a folder for each month. Within it the files are bucketed by station and sorted by station and time. A query
+for one station and period therefore opens only one bucket of that period's folders, and skips the other stations
+there by the Parquet statistics. A summary per station finds each station's rows in one task, and shuffles nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import Moment, in_period, month_of, wall_clock
+from sensorlake.session import estimated_bytes, shuffle_partitions, split_bytes
+from sensorlake.sources.catalog import NULL_PARTITION, external_name, in_folders, register_folders
+from sensorlake.sources.files import Folder
 from sensorlake.sources.tables import Table
 
 MONTH = "mes"
 
+_FEWEST_BUCKETS = 4
+# One task may read a bucket of up to so many ordinary input splits.
+_SPLITS_PER_BUCKET = 4
+
+
+class _BucketedTable(Table):
+    """Writes with the given number of ``buckets``, or else with that of the stored files, if they have one."""
+
+    def __init__(self, spark: SparkSession, path: str, series: str, time: str, buckets: int | None = None):
+        super().__init__(spark, path, partition_by=MONTH)
+        self._order, self._buckets = (series, time), buckets
+
+    def buckets(self) -> int | None:
+        return self._buckets or self.version().notes.get("buckets")
+
+    def _save(self, rows: DataFrame, path: str) -> dict[str, Any]:
+        if not (buckets := self.buckets()):
+            return super()._save(rows, path)
+        # Spark writes buckets only for a named table. An external one leaves its files when it is dropped.
+        name = external_name(self.spark, path)
+        writer = rows.write.partitionBy(MONTH).bucketBy(buckets, self._order[0]).sortBy(*self._order)
+        writer.saveAsTable(name, "parquet", path=Folder(self.spark, path).address())
+        self.spark.sql(f"DROP TABLE {name}")
+        return {"buckets": buckets}
+
 
 class TimeSeriesStore:
-    """Readings of many series, told apart by the ``series`` column and ordered by the ``time`` column."""
+    """Readings of many series, told apart by the text column ``series`` and ordered by the ``time`` column."""
 
     def __init__(self, spark: SparkSession, path: str, series: str = "estacion_id", time: str = "fecha"):
-        self.table = Table(spark, path, partition_by=MONTH)
-        self._series = series
-        self._time = time
+        self.table = _BucketedTable(spark, path, series, time)
+        self._spark, self._series, self._time = spark, series, time
 
-    def arrange(self, readings: DataFrame) -> DataFrame:
+    def arrange(self, readings: DataFrame, buckets: int | None = None) -> DataFrame:
         """The readings with their month, in the order in which they are stored.
 
-        Tasks get equal ranges of that order, so a busy station is spread over many. A hash of the
+        Tasks get equal ranges of that order, so a busy station is spread over many tasks and files. A hash of the
         row comes last in it, which also splits a flood of readings at one instant.
         """
-        order = [MONTH, self._series, self._time]
+        bucket = _bucket_of(F.col(self._series), buckets or self.table.buckets() or 1)
+        order = [MONTH, bucket, self._series, self._time]
         return (
             readings.withColumn(MONTH, month_of(F.col(self._time)))
             .repartitionByRange(*order, F.xxhash64(*readings.columns))
             .sortWithinPartitions(*order)
         )
 
-    def replace(self, readings: DataFrame) -> DataFrame:
-        """Make ``readings`` the whole content, and return them as stored."""
-        return self.table.replace(self.arrange(readings))
+    def replace(self, readings: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Make ``readings`` the whole content, and return them as stored. Later writes keep the number of buckets."""
+        buckets = buckets or buckets_for(readings)
+        table = _BucketedTable(self._spark, self.table.path, self._series, self._time, buckets)
+        return table.replace(self.arrange(readings, buckets))
+
+    def months(self) -> list[str]:
+        """The stored months as text, newest first. Readings without a time count as oldest."""
+        return sorted(self.table.partitions(), key=lambda month: (month != NULL_PARTITION, month), reverse=True)
 
     def read(self) -> DataFrame:
         """All readings, with the first day of their month as ``mes``."""
         return self.table.read()
 
+    def read_months(self, months: list[str], series: str | None = None) -> DataFrame:
+        """The readings in some of the `months`, of one series or of all."""
+        readings, buckets = self.table.read_partitions(months), self.table.buckets()
+        if series is not None and buckets and months:
+            readings = readings.where(_bucket_of_file() == _bucket_of(F.lit(series), buckets))
+        return readings.where(self._is(series))
+
     def read_period(self, start: Moment, end: Moment, series: str | None = None) -> DataFrame:
         """The readings from ``start``, included, to ``end``, excluded, of one series or of all."""
-        month = F.col(MONTH)
-        in_folder = (month >= month_of(wall_clock(start))) & (month.cast("timestamp_ntz") < wall_clock(end))
-        readings = self.read().where(in_folder & in_period(F.col(self._time), start, end))
-        return readings if series is None else readings.where(F.col(self._series) == series)
+        return self.read_months(self.months(), series).where(self._within(start, end))
+
+    def per_series(
+        self, summarise: Callable[[DataFrame], DataFrame], start: Moment, end: Moment, series: str | None = None
+    ) -> DataFrame:
+        """``summarise`` applied to `read_period`, for a summary whose every group lies within one series.
+
+        A task reads a whole bucket, so its groups are complete and need no shuffle. A bucket that is too large for
+        that, as that of a busy station may be, is read by many tasks and shuffled as usual.
+        """
+        version, spread_out = self.table.version(), self.read_period(start, end, series)
+        if not (self.table.buckets() and version.folders):
+            return summarise(spread_out)
+        clustering = f"CLUSTERED BY ({self._series}) INTO {self.table.buckets()} BUCKETS"
+        bucketed = self._spark.table(register_folders(self.table, version, clustering))
+        bucketed = bucketed.where(in_folders(version)).where(self._within(start, end) & self._is(series))
+        if not (large := self._large_buckets(start, end)):
+            return summarise(bucketed)
+        is_large = _bucket_of_file().isin(large)
+        return summarise(bucketed.where(~is_large)).union(summarise(spread_out.where(is_large)))
+
+    def _large_buckets(self, start: Moment, end: Moment) -> list[int]:
+        """The buckets whose files for the period are too large for one task. Only their sizes are read."""
+        listing = self._spark.read.format("binaryFile").option("basePath", self.table.path)
+        files = listing.load([f"{self.table.path}/{folder}" for folder in self.table.version().folders])
+        sizes = files.where(_overlaps(start, end)).groupBy(_bucket_of_file()).agg(F.sum("length").alias("bytes"))
+        large = sizes.where(F.col("bytes") > _SPLITS_PER_BUCKET * split_bytes(self._spark))
+        return [bucket for bucket, _ in large.collect()]
+
+    def _within(self, start: Moment, end: Moment) -> Column:
+        return _overlaps(start, end) & in_period(F.col(self._time), start, end)
+
+    def _is(self, series: str | None) -> Column:
+        return F.lit(True) if series is None else F.col(self._series) == series
+
+
+def buckets_for(readings: DataFrame) -> int:
+    """About one bucket for each input split of the readings, but no more than the tasks of a shuffle."""
+    spark = readings.sparkSession
+    return max(min(estimated_bytes(readings) // split_bytes(spark), shuffle_partitions(spark)), _FEWEST_BUCKETS)
+
+
+def _bucket_of(series: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(series), F.lit(buckets))
+
+
+def _bucket_of_file() -> Column:
+    """The bucket in a file's name, such as ``part-00000-5f3a_00003.c000.parquet``. A filter on it skips files."""
+    return F.substring_index(F.substring_index(F.col("_metadata.file_name"), "_", -1), ".", 1).cast("int")
+
+
+def _overlaps(start: Moment, end: Moment) -> Column:
+    month = F.col(MONTH)
+    return (month >= month_of(wall_clock(start))) & (month.cast("timestamp_ntz") < wall_clock(end))
