@@ -120,12 +120,12 @@ def validate(incoming: DataFrame, collections: Collection[str] = tuple(FIELDS))
 def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     """Refuse accepted documents whose ``_id`` belongs to another document of their collection.
 
-    An id belongs to the ``stored`` document that has it, or else to the first to arrive.
+    An id belongs to the ``stored`` document that has it, or else to the first to arrive. Only the stored
+    documents with an offered id need be given.
     """
     key = ["coleccion", "_id"]
     accepted = F.col("resultado") == ACCEPTED
-    offered = validated.where(accepted).select(*key)
-    old_claims = stored.select(*key, F.col("entrega_id").alias("_stored")).join(offered, key, "left_semi")
+    old_claims = stored.select(*key, F.col("entrega_id").alias("_stored"))
     contested = materialize(
         stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
         .groupBy(*key)

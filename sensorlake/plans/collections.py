@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import first_per_group, stack
 from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, FIELDS, validate
-from sensorlake.plans.migrate import REFUSED, time_series
+from sensorlake.plans.migrate import REFUSED, append_once, id_index, time_series
 from sensorlake.schemas import INCOMING_DOCUMENTS
 from sensorlake.session import concurrently
 from sensorlake.sources.scratch import materialize
@@ -16,62 +16,46 @@ from sensorlake.sources.timeseries import MONTH
 from sensorlake.sources.warehouse import Warehouse
 
 ACCEPTED_TEXTS = "textos_aceptados"
-READING_IDS = "identificadores"
-_ID_BUCKETS = 16
 
 
 class Collection:
     """Typed documents. ``entrega_id`` is the arrival number of an inserted one, and null for a migrated one."""
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, warehouse: Warehouse, *indexed: str):
         self.table = table
+        self.ids = id_index(table, warehouse, *indexed)
 
     def arrange(self, documents: DataFrame) -> DataFrame:
         """The documents as they are to be written."""
         return self.table.gather(documents)
 
+    def replace(self, documents: DataFrame) -> None:
+        """Make these documents the whole content."""
+        self.table.replace(self.arrange(documents))
+
     def holders(self, offered: DataFrame) -> DataFrame:
-        """The stored documents that have the ``_id`` of an offered one."""
+        """The ``_id`` and ``entrega_id`` of the stored documents that have an offered id, from the index alone."""
         self.table.add_column("entrega_id", "long")
-        return materialize(self._candidates(offered).join(offered.select("_id"), "_id", "left_semi"))
-
-    def _candidates(self, offered: DataFrame) -> DataFrame:
-        return self.table.read_or_empty(like=offered)
+        return materialize(self.ids.find(offered))
 
 
 class ReadingCollection(Collection):
-    """The time series, which is sorted by station and time and so cannot be searched by id.
-
-    The ledger ``identificadores``, bucketed and sorted by ``_id``, says in which month to look. Before each search
-    it takes in the folders that the series has gained, whichever job wrote them.
-    """
+    """The time series, which is sorted by station and time. Its index also says in which month a document lies."""
 
     def __init__(self, warehouse: Warehouse):
         self._series = time_series(warehouse)
-        self._ledger = warehouse.table(READING_IDS, partition_by="cubo")
-        super().__init__(self._series.table)
+        super().__init__(self._series.table, warehouse, f"{MONTH} date")
 
     def arrange(self, documents: DataFrame) -> DataFrame:
         return self._series.arrange(documents)
 
-    def _candidates(self, offered: DataFrame) -> DataFrame:
-        ledger, current, months = self._ledger, self.table.version().number, []
-        if current:
-            added = self.table.read_added(max(ledger.version().last_batch, 0)).select("_id", MONTH, _bucket())
-            ledger.append(ledger.gather(added).sortWithinPartitions("cubo", "_id"), current)
-            ids = offered.select("_id", _bucket())
-            entries = ledger.read_partitions(ledger.partitions_of(ids), like=added)
-            months = self.table.partitions_of(entries.join(ids, "_id", "left_semi"))
-        return self.table.read_partitions(months, like=self.arrange(offered))
-
-
-def _bucket() -> Column:
-    return F.pmod(F.hash("_id"), F.lit(_ID_BUCKETS)).alias("cubo")
+    def replace(self, documents: DataFrame) -> None:
+        self._series.replace(documents)
 
 
 def open_collection(warehouse: Warehouse, name: str) -> Collection:
     """One of the six collections, stored or not."""
-    return ReadingCollection(warehouse) if name == "observaciones" else Collection(warehouse.table(name))
+    return ReadingCollection(warehouse) if name == "observaciones" else Collection(warehouse.table(name), warehouse)
 
 
 def insert_documents(incoming: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -80,6 +64,8 @@ def insert_documents(incoming: DataFrame, warehouse: Warehouse) -> dict[str, Dat
     A valid document is inserted if its ``_id`` is new and it is the first to arrive with it. Its text is kept in
     ``textos_aceptados``; all others go to ``documentos_rechazados`` with their reason. Each table changes in one step
     and skips what it holds already, so a rerun completes a stopped run and otherwise stores nothing.
+
+    The first insert after a migration builds each collection's index of ids. Later ones read little but their own rows.
     """
     collections = {name: opened for name in FIELDS if (opened := open_collection(warehouse, name)).table.exists()}
     validated = materialize(validate(incoming, list(collections)))
@@ -91,13 +77,13 @@ def insert_documents(incoming: DataFrame, warehouse: Warehouse) -> dict[str, Dat
         return materialize(first_per_group(claims, ["_id"], F.asc_nulls_first("is_new"), "entrega_id"))
 
     def record(name: str, rows: DataFrame) -> None:
-        table = warehouse.table(name)
-        table.append(rows.join(table.read_or_empty(like=rows), "entrega_id", "left_anti"))
+        append_once(warehouse.table(name), rows, validated)
 
     def insert(name: str) -> None:
         new = winners[name].where("is_new").select(*FIELDS[name], "entrega_id")
         if not new.isEmpty():
             collections[name].table.append(collections[name].arrange(new))
+            collections[name].ids.catch_up()
 
     winners = dict(zip(collections, concurrently(warehouse.spark, *(partial(owners, name) for name in collections))))
     held = stack(documents.select("entrega_id") for documents in winners.values())

@@ -11,15 +11,18 @@ from sensorlake.operators.validation import ACCEPTED, refuse_reused_ids, validat
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.schemas import DIMENSIONS, TIME_SERIES, Model
 from sensorlake.session import concurrently
+from sensorlake.sources.key_filters import near_keys_of
+from sensorlake.sources.key_index import KeyIndex
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.tables import Table
-from sensorlake.sources.timeseries import TimeSeriesStore
+from sensorlake.sources.timeseries import TimeSeriesStore, buckets_for
 from sensorlake.sources.warehouse import Warehouse
 
 CODE_MAP = "codigos"
 BREACHES = "documentos_invalidos"
 DOCUMENTS = "documentos"
 REFUSED = "documentos_rechazados"
+ID_INDEXES = "indices_de_id"
 
 
 def time_series(warehouse: Warehouse) -> TimeSeriesStore:
@@ -27,6 +30,27 @@ def time_series(warehouse: Warehouse) -> TimeSeriesStore:
     return TimeSeriesStore(warehouse.spark, warehouse.path("mediciones"))
 
 
+def id_index(table: Table, warehouse: Warehouse, *columns: str) -> KeyIndex:
+    """The index of a table of documents by ``_id``, which also holds their arrival numbers and these columns."""
+    path = warehouse.path(f"{ID_INDEXES}/{table.path.rpartition('/')[2]}")
+    return KeyIndex(table, path, ", ".join(["_id string", "entrega_id long", *columns]))
+
+
+def with_arrival_numbers_of(table: Table, rows: DataFrame) -> DataFrame:
+    """Stored documents that include all with an ``entrega_id`` of ``rows``.
+
+    Arrival numbers rise, so the Parquet statistics skip the files of other deliveries.
+    """
+    return table.read().where(near_keys_of(rows, "entrega_id"))
+
+
+def append_once(table: Table, rows: DataFrame, delivery: DataFrame) -> None:
+    """Append those rows of a delivery whose arrival number the table does not hold yet."""
+    if table.exists():
+        rows = rows.join(with_arrival_numbers_of(table, delivery), "entrega_id", "left_anti")
+    table.append(rows)
+
+
 def migrate_dimensions(exported: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store the five dimension collections without codes, and ``codigos``, the map from old codes to ids."""
     identified = migration.identify_dimensions(exported)
@@ -57,7 +81,7 @@ def migrate_readings(exported: Model, warehouse: Warehouse, unique_codes: bool =
             documents = migration.assign_document_ids(linked, "observaciones")
         else:
             documents = migration.assign_ids_by_content(linked, "observaciones", imported.columns)
-        return time_series(warehouse).replace(documents.select(*TIME_SERIES.names))
+        return time_series(warehouse).replace(documents.select(*TIME_SERIES.names), buckets_for(imported))
 
     undated = coerced.where(F.col("fecha").isNull()).drop("fecha")
     stored, _ = concurrently(warehouse.spark, store, partial(warehouse.table(QUARANTINE).replace, undated))
@@ -84,19 +108,18 @@ def enforce_rules(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the offered documents that pass their validator, quarantine the rest, and return each verdict.
 
     ``documentos`` has a partition for each collection and keeps the whole text, extra fields
-    included. Arrival numbers that either table holds already are skipped, so a rerun adds nothing.
+    included. Arrival numbers that either table holds already are skipped, so a rerun adds nothing. Stored ids
+    are looked up in an index, so a small delivery reads about as much however long the history is.
     """
     validated = materialize(validate(incoming).select(*incoming.columns, "_id", "resultado", "campos"))
-    collections = warehouse.table(DOCUMENTS, partition_by="coleccion")
-    verdicts = refuse_reused_ids(validated, collections.read_or_empty(like=validated))
-    passed = F.col("resultado") == ACCEPTED
+    collections, passed = warehouse.table(DOCUMENTS, partition_by="coleccion"), F.col("resultado") == ACCEPTED
+    ids = id_index(collections, warehouse, "coleccion string")
+    verdicts = refuse_reused_ids(validated, ids.find(validated.where(passed)))
 
-    def add_new(table: Table, rows: DataFrame) -> None:
-        table.append(rows.join(table.read_or_empty(like=rows), "entrega_id", "left_anti"))
+    def store_accepted() -> None:
+        append_once(collections, verdicts.where(passed).drop("resultado", "campos"), validated)
+        ids.catch_up()
 
-    concurrently(
-        warehouse.spark,
-        partial(add_new, collections, verdicts.where(passed).drop("resultado", "campos")),
-        partial(add_new, warehouse.table(REFUSED), verdicts.where(~passed).drop("_id")),
-    )
+    refused = verdicts.where(~passed).drop("_id")
+    concurrently(warehouse.spark, store_accepted, partial(append_once, warehouse.table(REFUSED), refused, validated))
     return verdicts.select("entrega_id", "coleccion", "resultado", "campos")

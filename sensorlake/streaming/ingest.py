@@ -15,7 +15,7 @@ from sensorlake.operators.skew import lookup
 from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, validate
 from sensorlake.plans.collections import ACCEPTED_TEXTS, ReadingCollection
 from sensorlake.plans.ingest import QUARANTINE
-from sensorlake.plans.migrate import REFUSED
+from sensorlake.plans.migrate import REFUSED, with_arrival_numbers_of
 from sensorlake.schemas import INCOMING_DOCUMENTS, TIME_SERIES
 from sensorlake.session import concurrently
 from sensorlake.sources.csv_files import UNREADABLE
@@ -114,8 +114,8 @@ class DocumentIngestion(StreamJob):
             displaced = _without(rivals.where(F.col("entrega_id").isNotNull()), owners)
             months = self.table.partitions_of(displaced)
             if months:
-                staying = _without(self.table.read_partitions(months, like=rivals), displaced)
-                originals = self.texts.read_or_empty(like=texts).join(displaced, "entrega_id", "left_semi")
+                staying = self.table.read_partitions(months).join(displaced, "_id", "left_anti")
+                originals = with_arrival_numbers_of(self.texts, displaced).join(displaced, "entrega_id", "left_semi")
                 additions, refused = stack([additions, staying]), stack([refused, originals])
             reason = F.coalesce(F.nullif("resultado", F.lit(ACCEPTED)), F.lit(DUPLICATE_ID)).alias("resultado")
             concurrently(
@@ -124,3 +124,8 @@ class DocumentIngestion(StreamJob):
                 lambda: self.texts.append(texts.sortWithinPartitions("entrega_id"), number),
             )
             self.table.rewrite(self.readings.arrange(additions.select(*self._COLUMNS)), months, number)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch and index its ids, so that the next one pays only for its own."""
+        super().apply(batch, number)
+        self.readings.ids.catch_up()

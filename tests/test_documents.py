@@ -2,7 +2,6 @@
 
 import json
 import math
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,5 +163,5 @@ def test_inserted_documents_join_the_migrated_collections(spark, warehouse, monk
         refused = [(*document, "duplicate_id", None) for document in offered[2:5]] + [(*offered[5], "malformed", None)]
         assert_rows(warehouse.read(migrate.REFUSED), refused)
 
-    searched = open_collection(warehouse, "observaciones")._candidates(stored["observaciones"].where("valor = 2"))
-    assert {Path(file).parent.name for file in searched.inputFiles()} == {"mes=2024-04-01"}
+    holders = open_collection(warehouse, "observaciones").holders(stored["observaciones"].where("valor IN (2, 7)"))
+    assert_rows(holders.selectExpr("entrega_id", "string(mes)"), [(None, "2024-04-01"), (1, "2024-09-01")])
