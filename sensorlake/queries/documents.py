@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from sensorlake.operators import migration, validation
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import breaks_any
+from sensorlake.operators.skew import lookup
 from sensorlake.plans import migrate
 from sensorlake.plans.collections import insert_documents, open_collection
+from sensorlake.plans.repair import repair_time_series
 from sensorlake.queries.shared_sql import DATED, LOCATIONS, document_id
 from sensorlake.schemas import DIMENSIONS, TIME_SERIES, Model
 from sensorlake.sources.dataset import Dataset
@@ -221,6 +223,13 @@ FROM offered o LEFT JOIN checked c ON c.entrega_id = o.entrega_id
 """
 
 
+def _start_collections(data: Dataset, warehouse: Warehouse) -> None:
+    """Store the data folder's station documents and time series, unless the warehouse has its own."""
+    for name, source in (("estaciones", "estaciones_doc"), ("observaciones", "mediciones")):
+        if not (collection := open_collection(warehouse, name)).table.exists():
+            collection.replace(data[source])
+
+
 def insert_into_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offer the incoming documents to the migrated collections, and return the stations and readings afterwards.
 
@@ -228,14 +237,11 @@ def insert_into_collections(spark: SparkSession, data_dir: str, out_dir: str | N
     of the data folder's. ``entrega_id`` is null for a document that was not inserted but migrated.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    shown = {"estaciones": "estaciones_doc", "observaciones": "mediciones"}
-    for name, source in shown.items():
-        if not (collection := open_collection(warehouse, name)).table.exists():
-            collection.table.replace(collection.arrange(data[source]))
+    _start_collections(data, warehouse)
     stored = insert_documents(data["documentos_entrantes"], warehouse)
     return stack(
         stored[name].select(F.lit(name).alias("coleccion"), "_id", "entrega_id", *validation.FIELDS[name][1:])
-        for name in shown
+        for name in ("estaciones", "observaciones")
     )
 
 
@@ -254,3 +260,44 @@ SELECT DISTINCT ON (coleccion, _id) * FROM (
     UNION ALL BY NAME SELECT 'observaciones' AS coleccion, * FROM mediciones)
 ORDER BY entrega_id NULLS FIRST
 """
+
+
+def repair_timeseries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored time series back in line with the relational readings, and return all of it.
+
+    Documents that match a reading keep their id, which is repeated as ``id_previo``. Surplus ones are removed,
+    and missing readings inserted with their ``observacion_id``. The time series and the station documents in
+    ``out_dir`` start as copies of the data folder's.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    _start_collections(data, warehouse)
+    sources = repair_time_series(data, warehouse)
+    kept_id = F.when(F.col("observacion_id").isNull(), F.col("_id")).alias("id_previo")
+    repaired = lookup(migrate.time_series(warehouse).read(), sources, ["_id"], "left")
+    return repaired.select("_id", kept_id, "observacion_id", *validation.FIELDS["observaciones"][1:])
+
+
+REPAIR_TIMESERIES_SQL = f"""
+WITH owners AS (
+    SELECT _id AS estacion_id, min(id) AS code
+    FROM estaciones_doc JOIN estaciones USING (latitud, longitud) GROUP BY 1),
+documents AS (
+    SELECT *, row_number() OVER (PARTITION BY code, fecha, valor ORDER BY _id) AS place
+    FROM mediciones LEFT JOIN owners USING (estacion_id)),
+readings AS (
+    SELECT id, estacion_id AS code, sensor_id AS sensor_code, valor, unidad_medida, fecha,
+           row_number() OVER (PARTITION BY estacion_id, fecha, valor ORDER BY id) AS place
+    FROM observaciones),
+sensors AS (
+    SELECT DISTINCT ON (sensor_code) sensor_code, sensor_id FROM documents JOIN readings USING (code, fecha, valor)
+    WHERE sensor_id IS NOT NULL GROUP BY 1, 2 ORDER BY count(*) DESC, sensor_id),
+kept AS (
+    FROM documents WHERE code IS NULL UNION ALL FROM documents SEMI JOIN readings USING (code, fecha, valor, place))
+SELECT _id, _id AS id_previo, NULL::BIGINT AS observacion_id, estacion_id, sensor_id, valor, unidad_medida, fecha
+FROM kept
+UNION ALL
+SELECT {document_id("reparacion", "id || ':0'")}, NULL, id, estacion_id, sensor_id, valor, unidad_medida, fecha
+FROM (FROM readings ANTI JOIN documents USING (code, fecha, valor, place))
+JOIN (SELECT code, min(estacion_id) AS estacion_id FROM owners GROUP BY code) USING (code)
+LEFT JOIN sensors USING (sensor_code)
+"""
