@@ -6,6 +6,9 @@ import numpy as np
 
 from sensorlake.llm.arrays import offsets_of, owners_of, piece_sums, ranges, slices
 
+# With very many labels a training step takes fewer chains, which bounds its memory.
+_CHAIN_LABELS_PER_STEP = 1 << 13
+
 
 @dataclass(frozen=True)
 class WordFeatures:
@@ -59,6 +62,20 @@ class Crf:
             ahead /= ahead @ ones
         return marginals, expected * moves
 
+    def between_messages(
+        self, potentials: np.ndarray, pieces: np.ndarray, from_before: np.ndarray, from_after: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`forward_backward` over pieces of longer chains, given what reaches the first and last word of each.
+
+        Returns the marginals, and the messages that each piece sends on to the next one and back to the one before.
+        """
+        firsts, lasts, moves, informed = pieces[:-1], pieces[1:] - 1, np.exp(self.transitions), potentials.copy()
+        informed[firsts] *= from_before
+        informed[lasts] *= from_after
+        marginals, _ = self.forward_backward(informed, pieces)
+        onward, back = marginals[lasts] / from_after @ moves, marginals[firsts] / from_before @ moves.T
+        return marginals, onward / onward.sum(axis=1, keepdims=True), back / back.sum(axis=1, keepdims=True)
+
 
 def fit_crf(
     vocabulary: WordFeatures,
@@ -79,7 +96,7 @@ def fit_crf(
     size, label_count = shape
     model = Crf(np.zeros(shape, np.float32), np.zeros((label_count, label_count)))
     weight_squares, transition_squares = np.ones(shape, np.float32), np.ones_like(model.transitions)
-    steps = list(slices(len(chains) - 1, chains_per_step))
+    steps = list(slices(len(chains) - 1, min(chains_per_step, _CHAIN_LABELS_PER_STEP // label_count + 1)))
     for _ in range(max(epochs, 30 // max(len(steps), 1))):
         order = random.permutation(len(chains) - 1)
         for step in steps:

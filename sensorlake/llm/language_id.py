@@ -10,24 +10,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import GOLDEN, offsets_of, owners_of, piece_sums, ranges, run_offsets, weighted_slices
 from sensorlake.llm.crf import Crf, WordFeatures, fit_crf
-from sensorlake.llm.frames import append_computed, seeded_fraction
+from sensorlake.llm.frames import append_computed, seeded_fraction, work_tables
 from sensorlake.llm.parcels import lists, structs
 from sensorlake.llm.text import Texts, factorize, portions
+from sensorlake.operators.skew import lookup
 
 UNDETERMINED = "und"
 
+# Each label has so many bits' worth of slots for its hashed features, as long as all fit a table of 32 MB.
 _FEATURE_BITS = 18
+_TABLE_BITS = 23
 _NGRAM_LENGTHS = (1, 2, 3)
 _AFFIX_LENGTHS = (3, 4, 5)
-# A text is tagged as consecutive chains of this many words.
-_CHAIN_WORDS = 512
+# A text's chain is worked on in pieces of this many words, which pass messages to each other.
+_PIECE_WORDS = 512
 _TRAINING_CHAIN_WORDS = 64
-# Chains are worked on side by side until their words times the languages reach this number.
+# Pieces are worked on side by side until their words times the languages reach this number.
 _LATTICE_CELLS = 1 << 21
 # The mean number of words between two splices of the training text.
 _SPLICE_WORDS = 32
@@ -65,34 +68,26 @@ class _LetterWords:
 
 
 def fit_language_model(
-    docs: DataFrame, max_documents: int = 4_000, max_languages: int = 500, passage_words: int = 48, seed: int = 0
+    docs: DataFrame, max_documents: int = 4_000, passage_words: int = 48, seed: int = 0
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
-    At most ``max_documents`` rows are drawn, about equally many for each language, and each gives one
-    passage of ``passage_words`` from anywhere in its text. Rows with a null ``lang`` or without a letter
-    teach nothing, and copies count once. A model that has learned no language calls every text undetermined.
-
-    The rows are drawn from the ``max_languages`` commonest labels, which bounds the broadcast model at one
-    megabyte for each. Texts with a rarer label are later judged like any others.
+    At most ``max_documents`` distinct texts are drawn: first one of every language, and then about equally many of
+    each. Each gives one passage of ``passage_words`` from anywhere in it, however long it is. Rows with a null
+    ``lang`` or without a letter teach nothing, and copies count once. From no rows, the model learns no language
+    and calls every text undetermined. The weights take at most 32 MB, however many languages there are.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    counts = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages))
-    size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
-    place = seeded_fraction(seed, "text") * (size_of[F.col("lang")] if sizes else F.lit(0))
-    drawn = labelled.withColumn("place", place).where(F.col("place") < max_documents / max(len(sizes), 1))
-    passages = append_computed(drawn, "text", lambda texts: _passages(texts, passage_words), "text binary")
-    rows = passages.where(F.length("text") > 0).distinct().orderBy("place", "lang").take(max_documents)
-
+    rows = _draw_passages(docs, max_documents, passage_words, seed)
     languages, label_of_row = np.unique([row.lang for row in rows], return_inverse=True)
     words = _LetterWords.of(Texts.of(pa.array([bytes(row.text) for row in rows], pa.binary())))
     random = np.random.default_rng(seed)
     spliced = _splice(words.offsets, random)
     chains = np.append(np.arange(0, len(spliced), _TRAINING_CHAIN_WORDS), len(spliced))
     labels = label_of_row[owners_of(words.offsets)][spliced]
-    shape = (1 << _FEATURE_BITS, max(len(languages), 1))
-    crf = fit_crf(_word_features(words.spellings), words.numbers[spliced], labels, chains, shape, random)
+    label_count = max(len(languages), 1)
+    slots = 1 << min(_FEATURE_BITS, _TABLE_BITS - (label_count - 1).bit_length())
+    features = _word_features(words.spellings, slots)
+    crf = fit_crf(features, words.numbers[spliced], labels, chains, (slots, label_count), random)
     return LanguageModel(tuple(languages.tolist()), crf)
 
 
@@ -103,8 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``score``: its expected share of the words, from 0 to 1.
     - ``lang_spans``: the runs of words with one label, as ``lang`` and the byte offsets ``start`` and ``end``.
 
-    A text that is null or has no letter is `UNDETERMINED`, with score 0 and no spans. Each row is
-    judged on its own.
+    A text of any length is one chain. One that is null or has no letter is `UNDETERMINED`, with score 0 and
+    no spans. Each row is judged on its own, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, lang_spans array<struct<lang: string, start: long, end: long>>"
@@ -123,6 +118,20 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _draw_passages(docs: DataFrame, max_documents: int, passage_words: int, seed: int) -> list[Row]:
+    """Texts are drawn by their hash, at a rate that follows each language's number of distinct texts."""
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("lang", "text", seeded_fraction(seed, "text").alias("draw"))
+    with work_tables(docs.sparkSession) as store:
+        sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"), F.min("draw").alias("first"))
+        sizes = store(sizes)
+        place = F.when(F.col("draw") == F.col("first"), -1.0).otherwise(F.col("draw")) * F.col("size")
+        placed = lookup(usable, sizes, ["lang"]).select("lang", "text", place.alias("place"))
+        drawn = placed.where(F.col("place") < max_documents / max(sizes.count(), 1))
+        passages = append_computed(drawn, "text", lambda texts: _passages(texts, passage_words), "text binary")
+        return passages.where(F.length("text") > 0).distinct().orderBy("place", "lang").take(max_documents)
+
+
 def _as_strings(words: pa.Array) -> pa.Array:
     try:
         return words.cast(pa.string())
@@ -130,14 +139,14 @@ def _as_strings(words: pa.Array) -> pa.Array:
         return pa.array([word.decode(errors="replace") for word in words.to_pylist()], pa.string())
 
 
-def _word_features(spellings: pa.Array) -> WordFeatures:
+def _word_features(spellings: pa.Array, slot_count: int) -> WordFeatures:
     """Hash each word's lexicon entry, prefixes, suffixes, and n-grams with a space on either side of the word."""
     framed = Texts.of(pc.binary_join_element_wise(" ", spellings, " ", ""))
     lengths, size = np.diff(framed.offsets), len(framed.data)
     eights = np.ndarray(size, "<u8", np.append(framed.data, np.zeros(8, np.uint8)), strides=(1,)).copy()
 
     def slots(kind: int, values: np.ndarray) -> np.ndarray:
-        return ((values << 8 | np.uint64(kind)) * GOLDEN >> (64 - _FEATURE_BITS)).astype(np.int32)
+        return ((values << 8 | np.uint64(kind)) * GOLDEN >> (65 - slot_count.bit_length())).astype(np.int32)
 
     def first_bytes(values: np.ndarray, count: np.ndarray) -> np.ndarray:
         return values & ((1 << 8 * count) - 1).view(np.uint64)
@@ -180,21 +189,38 @@ def _splice(offsets: np.ndarray, random: np.random.Generator) -> np.ndarray:
 def _label_words(words: _LetterWords, crf: Crf) -> tuple[np.ndarray, np.ndarray]:
     """Each word's likeliest label, and each text's expected number of words with each label.
 
-    Only a bounded lattice is held at a time, however long a text is and however many labels there are.
+    Only a bounded lattice is held at a time, however long a text is and however many labels there are. A piece is
+    worked on again whenever a neighbour's message to it has changed, so the result is that of the uncut chain.
     """
-    labels, chain_counts = len(crf.transitions), -(-np.diff(words.offsets) // _CHAIN_WORDS)
-    starts = np.repeat(words.offsets[:-1], chain_counts) + _CHAIN_WORDS * ranges(0, chain_counts)
-    chains = np.append(starts, len(words.numbers))
+    labels, piece_counts = len(crf.transitions), -(-np.diff(words.offsets) // _PIECE_WORDS)
+    places = ranges(0, piece_counts)
+    starts, later = np.repeat(words.offsets[:-1], piece_counts) + _PIECE_WORDS * places, np.flatnonzero(places)
+    lengths, stale = np.diff(starts, append=len(words.numbers)), np.arange(len(starts))
     best, expected = np.zeros(len(words.numbers), int), np.zeros((len(starts), labels))
-    for some in weighted_slices(np.diff(chains), _LATTICE_CELLS // labels):
-        here = slice(chains[some.start], chains[some.stop])
-        offsets = chains[some.start : some.stop + 1] - here.start
-        numbers, used = factorize(words.numbers[here])
-        parts = portions(words.spellings.take(used), 2 * _LATTICE_CELLS // labels)
-        potentials = np.vstack([crf.potentials(_word_features(part)) for part in parts])
-        marginals, _ = crf.forward_backward(potentials.take(numbers, axis=0), offsets)
-        best[here], expected[some] = marginals.argmax(axis=1), piece_sums(marginals, offsets, np.float64)
-    return best, piece_sums(expected, offsets_of(chain_counts), np.float64)
+    from_before, from_after, onward, back = np.ones((4, len(starts), labels))
+    while len(stale):
+        for some in (stale[part] for part in weighted_slices(lengths[stale], _LATTICE_CELLS // labels)):
+            here, offsets = ranges(starts[some], lengths[some]), offsets_of(lengths[some])
+            marginals, onward[some], back[some] = crf.between_messages(
+                _potentials(words, here, crf), offsets, from_before[some], from_after[some]
+            )
+            best[here], expected[some] = marginals.argmax(axis=1), piece_sums(marginals, offsets, np.float64)
+        informed = _deliver(onward[later - 1], from_before, later), _deliver(back[later], from_after, later - 1)
+        stale = np.union1d(*informed)
+    return best, piece_sums(expected, offsets_of(piece_counts), np.float64)
+
+
+def _potentials(words: _LetterWords, chosen: np.ndarray, crf: Crf) -> np.ndarray:
+    (slots, labels), (numbers, used) = crf.weights.shape, factorize(words.numbers[chosen])
+    parts = portions(words.spellings.take(used), 2 * _LATTICE_CELLS // labels)
+    return np.vstack([crf.potentials(_word_features(part, slots)) for part in parts]).take(numbers, axis=0)
+
+
+def _deliver(messages: np.ndarray, received: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Give these pieces their messages, and return those to which that is news, beyond rounding."""
+    known = np.isclose(received[pieces], messages, rtol=1e-10, atol=0).all(axis=1)
+    received[pieces] = messages
+    return pieces[~known]
 
 
 def _tag(texts: Texts, model: LanguageModel) -> dict[str, np.ndarray | pa.Array]:

@@ -1,12 +1,17 @@
 """The conditional random field against enumeration, and language labels on held-out text."""
 
+import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sensorlake.llm import language_id
 from sensorlake.llm.crf import Crf
 from sensorlake.llm.language_id import UNDETERMINED, fit_language_model, identify_languages, keep_identified
+from sensorlake.llm.text import Texts
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -76,10 +81,43 @@ def test_texts_without_a_main_language_are_dropped(spark, model):
 
 def test_a_thousand_stray_labels_do_not_stop_the_common_ones_from_being_learned(spark):
     strays = [(prose(seed, 5), f"typo-{seed}") for seed in range(1_000)]
-    docs = spark.createDataFrame(LABELLED + strays, "text string, lang string")
-    learned = fit_language_model(docs, max_languages=3)
-    assert learned.languages == tuple(sorted(SYLLABLES))
-    assert identify_languages(docs, learned).where("lang LIKE 'typo-%' AND lang_pred = 'ka'").count() == len(strays)
+    learned = fit_language_model(spark.createDataFrame(LABELLED + strays, "text string, lang string"))
+    assert len(learned.languages) == 1_003
+    unseen = [(number, prose(5_000 + number, 30, language)) for number, language in enumerate(SYLLABLES)]
+    found = identify_languages(documents(spark, unseen), learned)
+    assert_rows(found.select("doc_id", "lang_pred"), enumerate(SYLLABLES))
+
+
+def test_six_hundred_languages_are_all_learned_in_a_bounded_model(spark):
+    def sentence(language, seed):
+        spelling = random.Random(language)
+        vocabulary = ["".join(spelling.choices(string.ascii_lowercase, k=6)) for _ in range(4)]
+        return " ".join(random.Random(seed).sample(vocabulary * 2, 8))
+
+    labelled = spark.createDataFrame([(sentence(n, 0), str(n)) for n in range(600)], "text string, lang string")
+    learned = fit_language_model(labelled)
+    assert learned.crf.weights.nbytes <= 32 << 20
+    found = identify_languages(documents(spark, [(n, sentence(n, 1)) for n in range(600)]), learned)
+    assert_rows(found.select("doc_id", "lang_pred"), [(n, str(n)) for n in range(600)])
+
+
+def test_a_language_that_consists_of_copies_is_learned(spark):
+    others = spark.createDataFrame([row for row in LABELLED if row[1] != "ök"], "text string, lang string")
+    few = spark.createDataFrame([(prose(seed, 60, "ök"), "ök") for seed in range(5)], others.schema)
+    copies = few.selectExpr("*", "explode(sequence(1, 10000))").drop("col")
+    once, often = (fit_language_model(others.union(rows)) for rows in (few, copies))
+    assert often.languages == tuple(sorted(SYLLABLES)) and (often.crf.weights == once.crf.weights).all()
+
+
+def test_five_thousand_words_get_the_marginals_of_one_chain():
+    # Weak evidence and sticky transitions, so that a word's label depends on words several pieces away.
+    crf = Crf(np.random.default_rng(0).normal(size=(256, 3)) / 500, 9 * np.eye(3) + np.eye(3, k=1))
+    words = language_id._LetterWords.of(Texts.of(pa.array([prose(1, 5_000), "", prose(2, 513), prose(3, 512)])))
+    potentials = language_id._potentials(words, np.arange(len(words.numbers)), crf)
+    marginals, _ = crf.forward_backward(potentials, words.offsets)
+    best, expected = language_id._label_words(words, crf)
+    assert (best == marginals.argmax(axis=1)).all()
+    assert expected == pytest.approx(np.array([marginals[a:b].sum(axis=0) for a, b in pairwise(words.offsets)]), 1e-8)
 
 
 def test_a_text_longer_than_one_lattice_is_labelled_to_its_end(spark, model):
