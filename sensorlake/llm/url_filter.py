@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.boosted_trees import BoostedTrees, fit_boosted_trees
-from sensorlake.llm.frames import other_columns
+from sensorlake.llm.frames import other_columns, small_table
+from sensorlake.operators.skew import lookup
+from sensorlake.sources.scratch import spool
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -22,8 +24,11 @@ _SUFFIX_SLOTS = 4096
 # A suffix's share of blocked URLs starts from one half, as if from so many URLs. With fewer it stays there, or
 # the trees would learn to read a URL's own label from it.
 _SUFFIX_PRIOR_URLS = 10
-# Features are whole numbers up to this. Larger ones are not told apart.
-_LARGEST_FEATURE = 255
+# Features are whole numbers. Beyond this one they go by their logarithm, so each has only a few hundred values.
+_LINEAR_UP_TO = 128
+_BINS_PER_DOUBLING = 16
+# Up to so many rules are tried within one expression, which needs no join.
+_INLINE_RULES = 32
 
 
 class Rule(NamedTuple):
@@ -41,12 +46,20 @@ class UrlModel(NamedTuple):
     suffix_percents: list[list[int]]
 
 
-def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def match_rules(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the longest ``rule`` that fits, and that rule's ``verdict``.
 
-    The host has A to Z in lower case. Both parts are empty for a URL that is null or has no ``://``.
-    Rule and verdict are null if none fits; of equally long rules, the first listed wins.
+    The host has A to Z in lower case. Both parts are empty for a URL that is null or has no ``://``, and a URL of any
+    length is read whole. Rule and verdict are null if none fits; of equally long rules, the first listed wins.
+    Any number of rules can also come as a table with the fields of `Rule`, in which ties go to the first by text.
     """
+    parsed = pages.withColumns({"host": _host(), "path": _part(2)})
+    if isinstance(rules, DataFrame):
+        return _join_rules(parsed, rules.select(F.lit(0).alias("place"), *Rule._fields))
+    if len(rules) > _INLINE_RULES:
+        schema, listed = "place int, verdict string, host string, path string", enumerate(rules)
+        return _join_rules(parsed, small_table(pages.sparkSession, schema, [(place, *rule) for place, rule in listed]))
+
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
@@ -56,10 +69,32 @@ def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     longest = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    parsed = pages.withColumns({"host": _host(), "path": _part(2)})
     return parsed.withColumns({"rule": longest["rule"], "verdict": longest["verdict"]})
 
 
+def _join_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Find the rules by equi-joins: on each suffix of a host, and then on the prefixes of the lengths that it has."""
+    rules = spool(rules.withColumnsRenamed({"host": "suffix", "path": "prefix"}).dropna())
+    lengths = spool(rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    deepest = lengths.agg(F.max(_label_count("suffix"))).first()[0] or 1
+
+    depths = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(deepest)))
+    suffixes = F.explode(F.transform(depths, lambda n: F.call_function("substring_index", "host", F.lit("."), -n)))
+    prefixes = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    hosts = lookup(parsed.select("host", "path", suffixes.alias("suffix")), lengths, ["suffix"])
+    fitting = lookup(hosts.select("host", "path", "suffix", prefixes.alias("prefix")), rules, ["suffix", "prefix"])
+
+    rule = F.concat("suffix", "prefix")
+    best = F.min(F.struct(-F.length(rule), "place", rule.alias("rule"), "verdict")).alias("best")
+    longest = spool(fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict"))
+    rows = parsed.select("host", "path", F.struct(*other_columns(parsed, "rule", "verdict")).alias("row"))
+    return lookup(rows, longest, ["host", "path"], "left").select("row.*", "rule", "verdict")
+
+
+def _label_count(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
 def fit_url_model(labelled: DataFrame, trees: int = 10, depth: int = 3) -> UrlModel:
     """Learn the ``verdict`` of every ``url`` that has one. Without any, the model allows everything."""
     rows = labelled.where(F.col("verdict").isNotNull()).select("url", (F.col("verdict") == BLOCK).alias("label"))
@@ -72,11 +107,13 @@ def fit_url_model(labelled: DataFrame, trees: int = 10, depth: int = 3) -> UrlMo
     return UrlModel(fit_boosted_trees(rows.select("label", _features(percents)), trees, depth), percents)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """Add the columns of `match_rules` and ``block_score``, the model's probability. Nothing is shuffled.
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, model: UrlModel, threshold: float = 0.5
+) -> DataFrame:
+    """Add the columns of `match_rules` and ``block_score``, the model's probability.
 
     Where no rule fits, ``verdict`` is to block if that score exceeds ``threshold``. A null URL scores
-    like an empty one, and each row is judged on its own.
+    like an empty one, each row is judged on its own, and no rows give no rows.
     """
     matched = match_rules(pages, rules)
     row = F.struct(*other_columns(matched, "block_score")).alias("row")
@@ -137,4 +174,9 @@ def _features(suffix_percents: Sequence[Sequence[int]]) -> Column:
         count(url, "[%@_~=]"),
         *(table[slot] for table, slot in zip(tables, _suffix_slots())),
     ]
-    return F.array(*(F.least(value, F.lit(_LARGEST_FEATURE)).cast("int") for value in features)).alias("features")
+    return F.transform(F.array(*(value.cast("int") for value in features)), _bin).alias("features")
+
+
+def _bin(value: Column) -> Column:
+    beyond = _LINEAR_UP_TO + _BINS_PER_DOUBLING * F.log2(value / _LINEAR_UP_TO)
+    return F.when(value <= _LINEAR_UP_TO, value).otherwise(beyond.cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.boosted_trees import fit_boosted_trees
 from sensorlake.llm.queries import URL_RULES
-from sensorlake.llm.url_filter import ALLOW, BLOCK, _entropy, fit_url_model, judge_urls, match_rules
+from sensorlake.llm.url_filter import ALLOW, BLOCK, Rule, _entropy, fit_url_model, judge_urls, match_rules
 from tests.comparison import assert_rows
 
 PARSED = [
@@ -31,8 +31,43 @@ def pages(spark):
     return urls.withColumns(dict.fromkeys(("host", "features", "row", "block_score"), F.lit("mine")))
 
 
-def test_the_longest_fitting_rule_wins(pages):
-    assert_rows(match_rules(pages, URL_RULES).select("url", "host", "path", "rule", "verdict"), PARSED)
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_wins(spark, pages, as_table, at_scale):
+    rules = spark.createDataFrame([*URL_RULES, *URL_RULES, Rule(BLOCK, None, "/")]) if as_table else URL_RULES
+    assert_rows(match_rules(pages, rules).select("url", "host", "path", "rule", "verdict"), PARSED)
+
+
+def test_a_hundred_thousand_rules_equal_a_plain_matcher(spark):
+    rng = random.Random(0)
+
+    def address(labels):
+        host = ".".join(str(rng.randrange(30)) for _ in range(labels))
+        return host, "/" + "".join(rng.choices("ab/é", k=rng.randrange(7)))
+
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), *address(rng.choices([2, 3, 4], [1, 9, 9])[0])) for _ in range(100_000)]
+    by_last_label, expected = {}, []
+    for rule in rules:
+        by_last_label.setdefault(rule.host.rpartition(".")[2], []).append(rule)
+    for host, path in (address(rng.randint(1, 5)) for _ in range(1_000)):
+        near = by_last_label[host.rpartition(".")[2]]
+        fitting = [rule for rule in near if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        expected.append((f"http://{host}{path}", host, path, best and best.host + best.path, best and best.verdict))
+
+    matched = match_rules(spark.createDataFrame([row[:1] for row in expected], "url string"), rules)
+    assert_rows(matched, expected)
+    assert not re.search("Python|Arrow|Pandas", matched._jdf.queryExecution().executedPlan().toString())
+
+
+def test_long_urls_are_told_from_very_long_ones(spark):
+    def urls(*lengths):
+        rows = [(f"http://example.org/{'ab' * (size // 2)}", BLOCK if size > 1_000 else ALLOW) for size in lengths]
+        return spark.createDataFrame(rows * 10, "url string, verdict string")
+
+    model = fit_url_model(urls(300, 3_000), trees=1, depth=1)
+    (length_feature, _), judged = model.trees.trees[0].splits[1], judge_urls(urls(400, 50_000), [], model)
+    assert length_feature == 0
+    assert_rows(judged.select(F.length("url"), "verdict").distinct(), [(419, ALLOW), (50_019, BLOCK)])
 
 
 def test_without_labels_all_that_no_rule_blocks_is_allowed(spark, pages):
