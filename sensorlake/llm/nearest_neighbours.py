@@ -3,22 +3,24 @@
 On vectors scaled to length 1, the largest cosine is the smallest Euclidean distance. Buckets are
 grouped into cells. Every vector goes to the cell of its bucket in each table, and a query goes once
 to each cell in which it probes. A cell with many vectors or queries is cut into tiles of bounded
-size, so a crowded bucket is searched whole but by many tasks.
+size, so a crowded bucket is searched whole but by many tasks. Only vectors of one length have a cosine, so each
+length has tables and cells of its own.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import slices
 from sensorlake.llm.cosines import search_tile, unit_vectors
 from sensorlake.llm.frames import Store, append_computed, bounded_sample, group_count, work_tables
 from sensorlake.llm.p_stable import HashTables
-from sensorlake.llm.parcels import arrow_schema, lists, pack, unpack
+from sensorlake.llm.parcels import arrow_schema, lists, pack
 from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
@@ -29,21 +31,23 @@ _SCORES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Hash tables for ``rows`` vectors, and how many buckets a query probes in each."""
+    """So many ``tables`` of so many ``hashes``, for ``values`` components in all, and a query's ``probes`` in each."""
 
-    tables: HashTables
+    tables: int
+    hashes: int
     probes: int
-    rows: int
-    measured_recall: float
+    values: int
+    width: float = 3.0
+    seed: int = 0
+    measured_recall: float = 1.0
 
-    @property
-    def dimensions(self) -> int:
-        """The length of the vectors."""
-        return self.tables.directions.shape[2]
+    def hash_tables(self, dimensions: int, first: int = 0) -> HashTables:
+        """The tables, from the ``first`` on, for vectors of this length. Every task draws the same ones."""
+        return HashTables.draw(dimensions, range(first, self.tables), self.hashes, self.width, self.seed)
 
     def exhaustive(self) -> "SearchIndex":
         """An index with a single bucket, which makes the search exact."""
-        return SearchIndex(HashTables.draw(self.dimensions, 1, 0, 1.0, 0), 1, self.rows, 1.0)
+        return SearchIndex(1, 0, 1, self.values)
 
 
 def fit_index(
@@ -59,30 +63,31 @@ def fit_index(
 ) -> SearchIndex:
     """Choose the tables for ``vectors`` (``vec_id``, ``embedding``) and the fewest probes that reach ``recall``.
 
-    Recall is measured for ``sample_size`` vectors, against their true ``k`` nearest among all rows. Tables
-    start out fine enough for about ``bucket_rows`` per bucket, and get coarser until ``max_probes`` suffice.
+    Recall is measured for ``sample_size`` vectors, against their true ``k`` nearest among all rows. Tables are fine
+    enough for about ``bucket_rows`` per bucket. While ``max_probes`` in each do not suffice, as many ``tables`` again
+    are added; the search never turns exhaustive on its own. Vectors without any neighbour get the smallest index.
     """
-    lengths = _usable(vectors, "vec_id").groupBy(F.size("embedding").alias("length")).count()
-    dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    finest = HashTables.draw(dimensions, tables, _MAX_HASHES, width, seed)
-    exact = SearchIndex(finest, 1, rows, 1.0).exhaustive()
-    drawn = bounded_sample(_usable(vectors, "vec_id", dimensions), sample_size, seed, "vec_id", "embedding")
-
+    usable = _usable(vectors, "vec_id")
+    rows, values = usable.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
+    index = SearchIndex(tables, 1, 1, values, width, seed)
     with work_tables(vectors.sparkSession) as store:
-        sample = store(drawn.toDF("query_id", "embedding"))
-        truth = store(_search(vectors, sample, exact, k, store))
-        ends = _usable(vectors, "vec_id", dimensions).join(F.broadcast(truth), "vec_id")
-        pairs = ends.join(F.broadcast(sample.toDF("query_id", "query")), "query_id").orderBy("query_id", "rank")
-        found = pairs.select("query", "embedding").take(sample_size * k)
-    if not found:
-        return exact
-    queries, neighbours = (unit_vectors(np.array(side)) for side in zip(*found))
-
-    for hashes in range(_hashes_for(finest, np.unique(queries, axis=0), rows / bucket_rows), 0, -1):
-        needed = _probes_needed(finest.first(hashes), queries, neighbours, max_probes)
-        if (probes := int(np.quantile(needed, recall, method="higher"))) <= max_probes:
-            return SearchIndex(finest.first(hashes), probes, rows, float(np.mean(needed <= probes)))
-    return exact
+        sample = store(bounded_sample(usable, sample_size, seed, "vec_id", "embedding").toDF("query_id", "embedding"))
+        truth = store(_search(vectors, sample, index.exhaustive(), k, store))
+        ends = usable.join(F.broadcast(truth), "vec_id")
+        pairs = ends.join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
+        found = pairs.orderBy("query_id", "rank").limit(sample_size * k).toArrow()
+    if not len(found):
+        return index
+    queries, neighbours = ([units for _, units in _by_length(found[side])] for side in ("query", "embedding"))
+
+    index = replace(index, tables=0, hashes=_hashes_for(index, max(queries, key=len), rows / bucket_rows))
+    needed = np.full(len(found), max_probes + 1)
+    while (probes := int(np.quantile(needed, recall, method="higher"))) > max_probes:
+        index = replace(index, tables=index.tables + tables)
+        added = (index.hash_tables(side.shape[1], index.tables - tables) for side in queries)
+        in_added = [_probes_needed(*group, max_probes) for group in zip(added, queries, neighbours)]
+        needed = np.minimum(needed, np.concatenate(in_added))
+    return replace(index, probes=probes, measured_recall=float(np.mean(needed <= probes)))
 
 
 def nearest_neighbours(
@@ -92,32 +97,38 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine in double precision.
     Ties go to the smaller id, and a repeated id counts once, with its best score. A query whose probes
-    find fewer than ``k`` is compared with all vectors. Rows take no part if their id is null, or their
-    vector is null, zero, not of the index's length, or has a null or non-finite component. A task
-    holds about ``tile_values`` components on each side.
+    find fewer than ``k`` is compared with all vectors of its length. Rows take no part if their id is null, or
+    their vector is null, zero, or has a null or non-finite component, and no rows give no rows. A task holds
+    about ``tile_values`` components on each side.
     """
     with work_tables(vectors.sparkSession) as store:
         found = store(_search(vectors, queries, index, k, store, tile_values))
         served = found.where(F.col("rank") == k).select("query_id")
-        wanting = store(_usable(queries, "query_id", index.dimensions).join(served, "query_id", "left_anti"))
+        wanting = store(_usable(queries, "query_id").join(served, "query_id", "left_anti"))
         if not wanting.isEmpty():
             completed = _search(vectors, wanting, index.exhaustive(), k, store, tile_values)
             found = found.join(served, "query_id", "left_semi").unionByName(completed)
         return materialize(found)
 
 
-def _usable(rows: DataFrame, key: str, dimensions: int | None = None) -> DataFrame:
+def _usable(rows: DataFrame, key: str) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     sound = F.col(key).isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    fits = F.lit(True) if dimensions is None else F.size("embedding") == dimensions
-    return rows.where(fits & sound).select(F.col(key).cast("long"), "embedding")
+    return rows.where(sound).select(F.col(key).cast("long"), "embedding")
+
 
+def _by_length(embeddings: pa.ListArray | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn, the rows whose vector has it, and those vectors scaled to length 1."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+        yield rows, unit_vectors(pc.list_flatten(embeddings.take(rows)).to_numpy().reshape(len(rows), -1))
 
-def _hashes_for(tables: HashTables, sample: np.ndarray, buckets: float) -> int:
+
+def _hashes_for(index: SearchIndex, sample: np.ndarray, buckets: float) -> int:
     """How many hashes it takes to spread the data over ``buckets``, judged by how often one hash collides."""
-    slots = np.floor(np.einsum("nd,hd->nh", sample, tables.directions[0]) + tables.shifts[0])
+    slots = replace(index, tables=1, hashes=_MAX_HASHES).hash_tables(sample.shape[1]).slots(np.unique(sample, axis=0))
     collision = (slots == np.roll(slots, len(slots) // 2, axis=0)).mean()
-    return int(np.clip(np.log(max(buckets, 1)) / -np.log(np.clip(collision, 0.01, 0.99)), 1, tables.hashes))
+    return int(np.clip(np.log(max(buckets, 1)) / -np.log(np.clip(collision, 0.01, 0.99)), 1, _MAX_HASHES))
 
 
 def _probes_needed(tables: HashTables, queries: np.ndarray, neighbours: np.ndarray, limit: int) -> np.ndarray:
@@ -133,28 +144,28 @@ def _probes_needed(tables: HashTables, queries: np.ndarray, neighbours: np.ndarr
 def _search(
     vectors: DataFrame, queries: DataFrame, index: SearchIndex, k: int, store: Store, tile_values: int = _TILE_VALUES
 ) -> DataFrame:
-    tile_rows = max(tile_values // index.dimensions, 1)
-    cells = group_count(vectors.sparkSession, index.rows * len(index.tables.factors), tile_rows / 2)
-    members = _members(_usable(vectors, "vec_id", index.dimensions), index, cells)
-    visitors = _visitors(_usable(queries, "query_id", index.dimensions), index, cells)
+    cells = group_count(vectors.sparkSession, index.values * index.tables, tile_values / 2)
+    members = _members(_usable(vectors, "vec_id"), index, cells).withColumn("length", F.size("embedding"))
+    visitors = _visitors(_usable(queries, "query_id"), index, cells).withColumn("length", F.size("embedding"))
 
-    loads = members.select("cell", F.lit(index.dimensions).alias("held"), F.lit(0).alias("asked")).union(
-        visitors.select("cell", F.lit(0), index.dimensions + F.size("buckets"))
+    cell = ["length", "cell"]
+    loads = members.select(*cell, F.col("length").alias("held"), F.lit(0).alias("asked")).union(
+        visitors.select(*cell, F.lit(0), F.col("length") + F.size("buckets"))
     )
     parts = [F.ceil(F.sum(load) / tile_values).alias(load) for load in ("held", "asked")]
-    grids = store(loads.groupBy("cell").agg(*parts).where((F.col("held") > 0) & (F.col("asked") > 0)))
-
-    def tiled(side: DataFrame, own: str, other: str, key: str) -> DataFrame:
-        part = F.pmod(F.xxhash64(key, "embedding"), own)
-        return lookup(side, grids, ["cell"]).withColumn(own, part).withColumn(other, _each_below(other))
-
-    schema, tile = arrow_schema(_SCORES), ("cell", "held", "asked")
-    scores = (
-        tiled(members, "held", "asked", "vec_id")
-        .groupBy(*tile)
-        .cogroup(tiled(visitors, "asked", "held", "query_id").groupBy(*tile))
-        .applyInArrow(lambda held, asked: pa.table(search_tile(held, asked, index.dimensions, k), schema), _SCORES)
-    )
+    grids = store(loads.groupBy(*cell).agg(*parts).where((F.col("held") > 0) & (F.col("asked") > 0)))
+
+    def tiles(side: DataFrame, own: str, other: str, key: str) -> GroupedData:
+        dealt = lookup(side, grids, cell).withColumn(own, F.pmod(F.xxhash64(key, "embedding"), own))
+        return dealt.withColumn(other, _each_below(other)).groupBy(*cell, "held", "asked")
+
+    schema = arrow_schema(_SCORES)
+
+    def search(tile: tuple, held: pa.Table, asked: pa.Table) -> pa.Table:
+        return pa.table(search_tile(held, asked, tile[0].as_py(), k), schema)
+
+    together = tiles(members, "held", "asked", "vec_id").cogroup(tiles(visitors, "asked", "held", "query_id"))
+    scores = together.applyInArrow(search, _SCORES)
     merged = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -168,7 +179,9 @@ def _members(vectors: DataFrame, index: SearchIndex, cells: int) -> DataFrame:
     """Each vector once for each table, with its ``bucket`` and that bucket's ``cell``."""
 
     def hashed(embeddings: pa.ListArray) -> dict[str, pa.Array]:
-        buckets = index.tables.buckets(unit_vectors(embeddings.flatten().to_numpy().reshape(len(embeddings), -1)))
+        buckets = np.zeros((len(embeddings), index.tables), np.int64)
+        for rows, units in _by_length(embeddings):
+            buckets[rows] = index.hash_tables(units.shape[1]).buckets(units)
         return {"buckets": lists(np.arange(len(buckets) + 1) * buckets.shape[1], buckets.ravel())}
 
     rows = append_computed(vectors, "embedding", hashed, "buckets array<long>")
@@ -182,11 +195,12 @@ def _visitors(queries: DataFrame, index: SearchIndex, cells: int) -> DataFrame:
     schema = arrow_schema(declared)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[rows] for batch in batches for rows in slices(len(batch), 64)):
-            buckets = index.tables.probes(unit_vectors(unpack(some, "embedding").reshape(len(some), -1)), index.probes)
-            visits = buckets % cells + cells * np.arange(len(some))[:, None, None]
-            parcels = pack("visit", visits.ravel(), buckets=buckets.ravel())
-            query, cell = np.divmod(parcels["visit"].to_numpy(), cells)
-            yield pa.record_batch([*some.take(query).columns, cell, parcels["buckets"]], schema)
+        for some in (batch[rows] for batch in batches for rows in slices(len(batch), 256 // index.tables + 1)):
+            for rows, units in _by_length(some["embedding"]):
+                buckets = index.hash_tables(units.shape[1]).probes(units, index.probes)
+                visits = buckets % cells + cells * rows[:, None, None]
+                parcels = pack("visit", visits.ravel(), buckets=buckets.ravel())
+                query, cell = np.divmod(parcels["visit"].to_numpy(), cells)
+                yield pa.record_batch([*some.take(query).columns, cell, parcels["buckets"]], schema)
 
     return queries.mapInArrow(visit, declared)

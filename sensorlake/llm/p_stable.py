@@ -5,7 +5,7 @@ table's directions. A neighbour that misses the query's bucket most likely lies
 borders that the query is closest to, so those buckets are probed first.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -21,24 +21,22 @@ class HashTables:
     factors: np.ndarray
 
     @classmethod
-    def draw(cls, dimensions: int, tables: int, hashes: int, width: float, seed: int) -> "HashTables":
-        """Random tables. With no hashes, a table is one bucket that holds everything."""
-        random = np.random.default_rng(seed)
-        directions = random.standard_normal((tables, hashes, dimensions)) / width
-        return cls(directions, random.random((tables, hashes)), random.integers(1 << 63, size=(tables, hashes)))
+    def draw(cls, dimensions: int, tables: range, hashes: int, width: float, seed: int) -> "HashTables":
+        """The random tables with these numbers. With no hashes, a table is one bucket that holds everything."""
+        randoms = [np.random.default_rng([seed, table]) for table in tables]
+        return cls(
+            np.stack([random.standard_normal((hashes, dimensions)) / width for random in randoms]),
+            np.stack([random.random(hashes) for random in randoms]),
+            np.stack([random.integers(1 << 63, size=hashes) for random in randoms]),
+        )
 
-    @property
-    def hashes(self) -> int:
-        """The number of hashes in each table."""
-        return self.shifts.shape[1]
-
-    def first(self, hashes: int) -> "HashTables":
-        """Coarser tables that use only the first hashes."""
-        return replace(self, **{name: values[:, :hashes] for name, values in vars(self).items()})
+    def slots(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's slot in each direction of each table."""
+        return np.floor(self._project(vectors))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector's bucket in each table."""
-        return self._keys(np.floor(self._project(vectors)))
+        return self._keys(self.slots(vectors))
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector and table, the keys of the ``count`` most promising buckets, best first.

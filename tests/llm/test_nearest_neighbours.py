@@ -32,7 +32,7 @@ def brute_force(rows, k, every=1):
 
 
 def test_probes_are_the_cheapest_perturbations_in_order():
-    tables, vector = HashTables.draw(8, 1, 5, 1.0, seed=0), np.random.default_rng(1).normal(size=(1, 8))
+    tables, vector = HashTables.draw(8, range(1), 5, 1.0, seed=0), np.random.default_rng(1).normal(size=(1, 8))
     inside = (tables.directions[0] @ vector[0] + tables.shifts[0]) % 1
     steps = np.array(list(product((-1, 0, 1), repeat=5)))
     costs = ((steps < 0) * inside**2 + (steps > 0) * (1 - inside) ** 2).sum(axis=1)
@@ -52,17 +52,32 @@ def test_recall_reaches_nine_in_ten_with_exact_scores(spark, clusters):
     nearest = rows_of(nearest_neighbours(vectors, as_queries(vectors, 20), index, 5))
     found = {(query, other): score for query, _, other, score in nearest}
     truth = {(query, other): score for query, _, other, score in brute_force(rows, 5, every=20)}
-    assert index.tables.hashes > 3 and (index.probes < 10 or not clusters)
+    assert index.hashes > 3 and (index.probes < 10 or not clusters)
     assert len(found) == len(truth) and len(found.keys() & truth) >= 0.9 * len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth)
 
 
+def test_every_length_is_searched_and_too_few_probes_bring_more_tables(spark):
+    rng = np.random.default_rng(4)
+    long, short = rng.normal(size=(900, 8)).tolist(), rng.normal(size=(700, 4)).tolist()
+    groups = [list(enumerate(long)), list(enumerate(short, 1_000)), [(5_000, [1.0]), (5_001, [-2.0])]]
+    vectors = table(spark, sum(groups, []))
+    index = fit_index(vectors, 5, tables=2, max_probes=2)
+    assert index.tables > 2 and index.probes <= 2 and index.hashes > 3
+
+    found = rows_of(nearest_neighbours(vectors, as_queries(vectors, 20), index, 5).select("query_id", "vec_id"))
+    for rows in groups:
+        truth = {(query, other) for query, _, other, _ in brute_force(rows, 5, every=20)}
+        assert len(truth.intersection(found)) >= 0.9 * len(truth)
+    assert len(found) == 5 * (45 + 35) + 1
+
+
 def test_a_crowded_bucket_is_tiled_and_lonely_queries_are_completed(spark, at_scale):
     lonely = np.random.default_rng(3).normal(size=(30, 4)).tolist()
     sound = list(enumerate([[1.0, 2.0, 0.0, 3.0]] * 60 + lonely))
     unusable = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [1.0, math.inf, 1.0, 1.0], [1.0, 2.0]]
     vectors = table(spark, [*sound, *sound[::7], *enumerate(unusable, 100), (None, lonely[0])])
-    too_fine = SearchIndex(HashTables.draw(4, 2, 40, 0.05, seed=0), probes=1, rows=100, measured_recall=0.0)
+    too_fine = SearchIndex(tables=2, hashes=40, probes=1, values=400, width=0.05)
     assert_rows(nearest_neighbours(vectors, as_queries(vectors), too_fine, 5, tile_values=80), brute_force(sound, 5))
 
 
