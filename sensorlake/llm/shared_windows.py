@@ -10,6 +10,8 @@
 4. The holders of a very common signature are cut into *slices*, and each slice is searched on its own.
    Windows that are the earliest in their slice then meet again, spread by their own hash, in fewer
    and fewer slices. No task ever sees all copies of a passage.
+5. Slices count documents, so a long one that keeps repeating itself would still flood a shard. Its *echoes*,
+   the windows that repeat its own earlier ones, stay behind and take the verdict of their first occurrence.
 
 Hashes only decide where text goes. A collision sends along a stretch that then matches nothing.
 """
@@ -43,14 +45,16 @@ class BlockedCorpus:
     All steps are lazy and belong to one query, in which Spark reuses the shuffle into blocks.
     """
 
-    def __init__(self, docs: DataFrame, length: int, by_words: bool, block_bytes: int, slice_documents: int):
+    def __init__(
+        self, docs: DataFrame, length: int, by_words: bool, block_bytes: int, shard_bytes: int, slice_documents: int
+    ):
         if length < 2 or slice_documents < 2:
             raise ValueError("Windows need at least two units, and slices at least two documents.")
         self._spark = docs.sparkSession
         share_package(self._spark)
-        rows, self._bytes = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
-        blocks = group_count(self._spark, self._bytes, block_bytes)
-        self._router = Router(length, by_words, blocks, rows, slice_documents)
+        rows, size = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
+        blocks, self._shards = (group_count(self._spark, size, each) for each in (block_bytes, shard_bytes))
+        self._router = Router(length, by_words, blocks, rows, slice_documents, shard_bytes // slice_documents)
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
             id_or_latest().alias("doc_id"),
@@ -58,9 +62,9 @@ class BlockedCorpus:
             F.struct(*other_columns(docs, "text")).alias("row"),
         )
 
-    def search(self, search: Search, finding: str, shard_bytes: int) -> DataFrame:
+    def search(self, search: Search, finding: str) -> DataFrame:
         """Run ``search`` on each shard, of which there is one per ``shard_bytes`` of text. Returns its findings."""
-        router, shards = self._router, group_count(self._spark, self._bytes, shard_bytes)
+        router, shards = self._router, self._shards
         entries, routes = "bucket long, block long, entries array<long>", "block long, bucket long, routes array<long>"
         entry_schema, route_schema = arrow_schema(entries), arrow_schema(routes)
         shared = (
@@ -95,6 +99,7 @@ class BlockedCorpus:
     ) -> DataFrame:
         """Remove the spans of units that ``spans`` reads from each block's ``notes``. They may overlap.
 
+        Each must be the units of a run of repeated windows. The echoes of those windows are removed with them.
         Returns each document's other columns as ``row``, its ``remainder`` (null for a null text), ``n_units``,
         ``n_removed`` and its ``removed_spans``: the maximal runs, in units from the document's start.
         """
@@ -103,7 +108,7 @@ class BlockedCorpus:
 
         def cut_block(block: pa.Table, found: pa.Table) -> dict:
             units = router.units(block)
-            return _without(block, units, *spans(units, found), whole_characters)
+            return _without(block, units, *router.with_echoes(units, *spans(units, found)), whole_characters)
 
         return self._cogroup(notes, cut_block, schema)
 

@@ -16,7 +16,7 @@ _FAN_IN = 8
 
 @dataclass(frozen=True)
 class SpillSpace:
-    """Anything larger than ``memory_bytes`` goes to a file in ``folder``. Without a folder, all stays in memory."""
+    """Anything larger than ``memory_bytes`` goes to a file in ``folder``. Without a folder, it is an error."""
 
     folder: str | None
     memory_bytes: int
@@ -28,10 +28,12 @@ class SpillSpace:
 
     def fits(self, size: int) -> bool:
         """Whether so many bytes stay in memory."""
-        return self.folder is None or size <= self.memory_bytes
+        return size <= self.memory_bytes
 
     def new_file(self) -> BinaryIO:
         """An empty file without a name."""
+        if self.folder is None:
+            raise MemoryError(f"A task needs over {self.memory_bytes} bytes. Allow more, or name a spill folder.")
         os.makedirs(self.folder, exist_ok=True)
         return tempfile.TemporaryFile(dir=self.folder)
 

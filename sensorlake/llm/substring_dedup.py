@@ -43,11 +43,11 @@ def remove_repeated_words(
     input. Each row is returned with what is left of its ``text``, where a removed word takes the space after
     it along, and with ``n_words``, ``n_removed`` and ``removed_spans`` (maximal runs, as word numbers).
 
-    A null text stays null and has no words. Rows with one id take nothing from each other, and a null id
-    is later than any.
+    A null text stays null and has no words, a text of any length is searched whole, and no rows give no rows.
+    Rows with one id take nothing from each other, and a null id is later than any.
     """
-    corpus = BlockedCorpus(docs, length, True, block_bytes, slice_documents)
-    paths = glue_paths(corpus.search(_compact_shard, _PATH, shard_bytes))
+    corpus = BlockedCorpus(docs, length, True, block_bytes, shard_bytes, slice_documents)
+    paths = glue_paths(corpus.search(_compact_shard, _PATH))
     sources = paths.withColumnRenamed("source_block", "block")
     claims = corpus.revisit(sources, _digest_sources, "block long, start long, end long, digest binary")
     return unfold(corpus.cut(claims, _verified), text=F.col("remainder").cast("string"), n_words=F.col("n_units"))

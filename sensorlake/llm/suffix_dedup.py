@@ -24,6 +24,10 @@ from sensorlake.llm.windows import Stretches, Units
 from sensorlake.sources.files import Folder
 from sensorlake.sources.scratch import shared_folder
 
+_MEMORY_WITH_SPILLING, _MEMORY_WITHOUT = 32 << 20, 512 << 20
+# A shard this many times smaller than the memory is sorted without spilling, with room for an uneven share.
+_MEMORY_PER_SHARD_BYTE = 64
+
 
 def remove_repeated_bytes(
     docs: DataFrame,
@@ -32,7 +36,7 @@ def remove_repeated_bytes(
     block_bytes: int = 4 << 20,
     shard_bytes: int = 16 << 20,
     slice_documents: int = 1024,
-    memory_bytes: int = 32 << 20,
+    memory_bytes: int | None = None,
     spill_folder: str | None = None,
 ) -> DataFrame:
     """Remove every byte within ``length`` bytes that also occur in a document with a smaller ``doc_id``.
@@ -42,13 +46,19 @@ def remove_repeated_bytes(
     runs, as ``start`` and ``end``). With ``whole_characters``, a character that is only partly covered stays,
     so that what is kept is valid UTF-8.
 
-    A null text stays null and has no bytes. Rows with one id take nothing from each other, and a null
-    id is later than any. In a task, whatever outgrows ``memory_bytes`` moves to ``spill_folder``, a path
-    that executors can open. It defaults to the shared folder if that is a mounted one.
+    A null text stays null and has no bytes, a text of any length is searched whole, and no rows give no rows.
+    Rows with one id take nothing from each other, and a null id is later than any.
+
+    In a task, whatever outgrows ``memory_bytes`` (32 MB) moves to ``spill_folder``, a path that executors can open.
+    It defaults to the shared folder if that is a mounted one. Without such a path the budget (512 MB) still holds:
+    shards are made small enough to fit it, and a task that would exceed it fails.
     """
-    space = SpillSpace(spill_folder or _mounted_shared_folder(docs.sparkSession), memory_bytes)
-    corpus = BlockedCorpus(docs, length, False, block_bytes, slice_documents)
-    spans = corpus.search(partial(_search_shard, length, space), "block: long, start: long, end: long", shard_bytes)
+    folder = spill_folder or _mounted_shared_folder(docs.sparkSession)
+    space = SpillSpace(folder, memory_bytes or (_MEMORY_WITH_SPILLING if folder else _MEMORY_WITHOUT))
+    if folder is None:
+        shard_bytes = min(shard_bytes, space.memory_bytes // _MEMORY_PER_SHARD_BYTE + 1)
+    corpus = BlockedCorpus(docs, length, False, block_bytes, shard_bytes, slice_documents)
+    spans = corpus.search(partial(_search_shard, length, space), "block: long, start: long, end: long")
     cut = corpus.cut(spans, lambda _, found: (found["start"].to_numpy(), found["end"].to_numpy()), whole_characters)
     return unfold(cut, kept_bytes=F.col("remainder"), n_bytes=F.col("n_units"))
 

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 from sensorlake.llm.arrays import (
     hash_rows,
+    merge_spans,
+    offsets_of,
     owners_of,
     piece_sums,
     ranges,
@@ -25,28 +27,36 @@ from sensorlake.llm.arrays import (
     run_offsets,
     scramble,
     slices,
+    span_mask,
     stable_order,
     window_hashes,
 )
 from sensorlake.llm.parcels import lists, pack, parcel_sizes, unpack
-from sensorlake.llm.text import Texts
+from sensorlake.llm.text import Texts, factorize
 from sensorlake.llm.windows import Search, Stretches, Units
 
 # A document makes a new claim after so many bytes, so long ones are spread over shards too.
 _CLAIM_BYTES = 4096
+# Echoes are looked for in parts of at most so many windows, where one text has so many parts with one signature.
+_ECHO_WINDOWS = 64
+_ECHO_PARTS = 4
 _LEVEL_BITS = 5
 _LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class Router:
-    """Routes the windows of so many ``documents``. The census has as many buckets as there are ``blocks``."""
+    """Routes the windows of so many ``documents``, but not the echoes in those of over ``long_text_bytes``.
+
+    The census has as many buckets as there are ``blocks``.
+    """
 
     length: int
     by_words: bool
     blocks: int
     documents: int
     slice_documents: int
+    long_text_bytes: int
 
     @property
     def top_level(self) -> int:
@@ -102,10 +112,11 @@ class Router:
         units, routes = self.units(block), unpack(replies, "routes")
         buckets = np.repeat(replies["bucket"].to_numpy(), parcel_sizes(replies, "routes"))
         known = (buckets << 32) | ((routes >> 32) & _LOW_HALF)
-        starts, ends, signatures, text = self._signature_runs(units)
+        echoes, counts, _ = self._echoes(units)
+        starts, ends, signatures, text = self._signature_runs(units, np.union1d(*merge_spans(echoes, echoes + counts)))
         reply = pc.index_in(pa.array(signatures), pa.array(known)).fill_null(-1).to_numpy()
         route = np.append(routes & _LOW_HALF, -1)[reply]
-        runs = run_offsets(route, text)
+        runs = run_offsets(route, text, starts - offsets_of(ends - starts)[:-1])
         shared = route[runs[:-1]] >= 0
         first, last = runs[:-1][shared], runs[1:][shared] - 1
         ids, blocks = (block[name].to_numpy()[text[first]] for name in ("doc_id", "block"))
@@ -137,6 +148,32 @@ class Router:
                 yield self._promote(stretches, windows[some], shards)
         yield from map(report, earlier)
 
+    def with_echoes(self, units: Units, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans that some runs of repeated windows cover, and those that the echoes of these windows cover."""
+        echoes, counts, sources = self._echoes(units) if len(starts) else np.zeros((3, 0), np.int64)
+        if not len(echoes):
+            return starts, ends
+        repeated = span_mask(*merge_spans(starts, ends - self.length + 1), units.offsets[-1])
+        windows = ranges(echoes, counts)[repeated[ranges(sources, counts)]]
+        runs = run_offsets(windows - np.arange(len(windows)))
+        return np.append(starts, windows[runs[:-1]]), np.append(ends, windows[runs[1:] - 1] + self.length)
+
+    def _echoes(self, units: Units) -> np.ndarray:
+        """Runs of windows that their long text has had before, byte for byte: first window, windows, and source."""
+        bounds = units.texts.offsets
+        chosen = np.flatnonzero(np.diff(bounds) > self.long_text_bytes)
+        long = Units(units.texts.excerpts(bounds[chosen], bounds[chosen + 1]), self.by_words, self.length)
+        starts, ends, signatures, text = self._signature_runs(long)
+        parts, (kind, _) = -(-(ends - starts) // _ECHO_WINDOWS), factorize(hash_rows(signatures, text))
+        parts[np.bincount(kind, parts)[kind] < _ECHO_PARTS] = 0
+        starts, text = np.repeat(starts, parts) + _ECHO_WINDOWS * ranges(0, parts), np.repeat(text, parts)
+        counts = np.minimum(np.repeat(ends, parts) - starts, _ECHO_WINDOWS)
+
+        spelling, _ = factorize(self._cut_out(long, starts, starts + counts).texts.to_arrow())
+        _, first, same = np.unique(spelling * len(chosen) + text, return_index=True, return_inverse=True)
+        starts += (units.offsets[chosen] - long.offsets[:-1])[text]
+        return np.stack([starts, counts, starts[first[same]]])[:, first[same] < np.arange(len(starts))]
+
     def _promote(self, stretches: Stretches, windows: np.ndarray, shards: int) -> dict:
         units, of = stretches.units, stretches.units.text_of(windows)
         single = self._cut_out(units, windows, windows + 1)
@@ -156,11 +193,14 @@ class Router:
         columns = {name: getattr(stretches, name) for name in ("doc_id", "block", "start", "level")}
         return pack("shard", destinations, **columns, text=stretches.units.texts.to_arrow())
 
-    def _signature_runs(self, units: Units) -> tuple[np.ndarray, ...]:
-        """Runs of windows with one signature: their bounds, the signature with its bucket above bit 32, their text."""
+    def _signature_runs(self, units: Units, gaps: np.ndarray = np.zeros(0, np.int64)) -> tuple[np.ndarray, ...]:
+        """Runs of windows with one signature: their bounds, the signature with its bucket above bit 32, their text.
+
+        The windows from the first of the ``gaps`` up to the second, from the third up to the fourth and so on stay out.
+        """
         offsets, piece = units.offsets, self.length // 2
         limits = offsets[:-1] + units.window_counts
-        borders, total = np.union1d(offsets, limits), max(offsets[-1] - self.length + 1, 0)
+        borders, total = np.unique(np.concatenate([offsets, limits, gaps])), max(offsets[-1] - self.length + 1, 0)
         starts, minima = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for part in slices(total, 1 << 15):
             hashes = window_hashes(units.hashes(slice(part.start, part.stop + self.length - 1)), piece)
@@ -172,7 +212,7 @@ class Router:
             minima.append(smallest[heads])
         starts, minima = np.concatenate(starts), np.concatenate(minima)
         text = owners_of(np.searchsorted(starts, offsets))
-        inside = np.flatnonzero(starts < limits[text])
+        inside = np.flatnonzero((starts < limits[text]) & (np.searchsorted(gaps, starts, "right") & 1 == 0))
         signatures = (scramble(minima[inside]) % (self.blocks << 32)).view(np.int64)
         return starts[inside], np.append(starts, total)[inside + 1], signatures, text[inside]
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm import substring_dedup
+from sensorlake.llm import substring_dedup, suffix_dedup
 from sensorlake.llm.parcels import structs
 from sensorlake.llm.shared_windows import BlockedCorpus
 from sensorlake.llm.substring_dedup import glue_paths, remove_repeated_words
@@ -85,11 +85,48 @@ def test_the_copies_of_one_text_are_spread_over_the_shards(spark):
             none_goes_on = np.zeros(stretches.units.offsets[-1], bool)
             yield stretches, structs(count=np.array([len(stretches.start)])), none_goes_on
 
-    corpus = BlockedCorpus(documents(spark, enumerate(["x" * 60] * 400)), 50, False, 4_000, 8)
-    counts = [row["count"] for row in corpus.search(count_stretches, "count: long", 4_000).collect()]
+    corpus = BlockedCorpus(documents(spark, enumerate(["x" * 60] * 400)), 50, False, 4_000, 4_000, 8)
+    counts = [row["count"] for row in corpus.search(count_stretches, "count: long").collect()]
     assert sum(counts) == 400 and max(counts) < 100
 
 
+def looping_texts(count, size):
+    """Texts that repeat a word or a phrase, some with an interruption or with a loop that no other text has."""
+    loops = ["ka ", "la le\nlu ", prose(5, 9) + " ", prose(6, 30, "жи") + " "]
+    for number in range(count):
+        loop = loops[number % 4] if number % 7 else f"{number} "
+        text = (loop * (size // len(loop)))[number % 5 :]
+        yield number * 37 % count, edited(text, number % 3, number) + prose(number, number % 11)
+
+
+@pytest.mark.parametrize(("remove", "by_words"), [(remove_repeated_bytes, False), (remove_repeated_words, True)])
+def test_texts_that_repeat_themselves_equal_brute_force(spark, remove, by_words):
+    rows = list(looping_texts(200, 6_000))
+    cut = remove(documents(spark, rows), block_bytes=200_000, shard_bytes=256_000)
+    expected = [marked_runs(marks) for _, marks in repeated_units(rows, 50, by_words)]
+    assert_rows(cut.select("doc_id", "removed_spans"), zip((doc_id for doc_id, _ in rows), expected))
+
+
+@pytest.mark.parametrize("by_words", [False, True])
+def test_texts_that_repeat_themselves_flood_no_shard(spark, by_words):
+    def weigh_stretches(arrivals):
+        arrived = list(arrivals)
+        size = structs(size=np.array([sum(len(stretches.units.texts.data) for stretches in arrived)]))
+        yield arrived[0], size, np.zeros(arrived[0].units.offsets[-1], bool)
+
+    corpus = BlockedCorpus(documents(spark, enumerate(["ka " * 20_000] * 200)), 50, by_words, 1 << 20, 1 << 18, 1_024)
+    assert 0 < corpus.search(weigh_stretches, "size: long").agg(F.max("size")).first()[0] < 1 << 18
+
+
+def test_the_memory_budget_holds_without_a_folder_to_spill_to(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_mounted_shared_folder", lambda session: None)
+    rows = [(number, edited(prose(number // 2, 400), 2, number)) for number in range(120)]
+    cut = remove_repeated_bytes(documents(spark, rows), memory_bytes=400_000).select("doc_id", "n_removed")
+    assert_rows(cut, enumerate(sum(marks) for _, marks in repeated_units(rows, 50, by_words=False)))
+    with pytest.raises(Exception, match="name a spill folder"):
+        remove_repeated_bytes(documents(spark, rows[:2]), memory_bytes=1_000).collect()
+
+
 def test_paths_are_glued_only_where_they_do_not_branch(spark):
     schema = "head long, tail long, edges long, colour long, source_block long, source_start long, repeats string"
     parts = [(1, 2, 3, 7, 0, 10, "a"), (2, 3, 1, 7, 0, 13, "x"), (3, 4, 2, 7, 0, 14, "y"), (4, 5, 1, 8, 0, 16, "b")]
