@@ -19,7 +19,8 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 3
     The model's tables are indexed like `FEATURES`. Labels that are null, have another value or match no
     ``doc_id`` are ignored; a repeated row counts each time. Without any label, every score is 0.5.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = bounded_sample(usable, max_rows, seed, "doc_id", "quality")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     described = append_computed(labelled, "text", _feature_lists, "features array<double>", PORTION)
@@ -31,7 +32,8 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 3
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``: the probability of good quality, from the whole ``text`` alone. Nothing is shuffled.
 
-    A null text scores like an empty one, and equal texts score alike.
+    A text of any length is read whole. A null one scores like an empty one, equal texts score alike, and no rows
+    give no rows.
     """
     return append_computed(
         docs, "text", lambda texts: {"score": model.probabilities(_features(texts))}, "score double", PORTION

@@ -9,8 +9,8 @@ from sensorlake.llm.additive_model import fit_additive_model
 from sensorlake.llm.isolation_forest import fit_isolation_forest
 from sensorlake.llm.quality_classifier import fit_quality_classifier, score_quality
 from sensorlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from sensorlake.llm.text_statistics import text_statistics
-from tests.comparison import assert_rows
+from sensorlake.llm.text_statistics import text_statistics, word_counts
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 # Ways to corrupt a text on purpose.
@@ -49,6 +49,8 @@ def test_statistics_equal_plain_counts(spark):
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words")
     expected = [(number, *plain_counts(text)) for number, text in enumerate(texts)]
     assert_rows(counted.select("doc_id", *columns), expected)
+    sized = word_counts(documents(spark, enumerate(texts), "size"))
+    assert_rows(sized.select("doc_id", "size"), [row[:2] for row in expected])
 
 
 def test_only_a_pair_table_can_learn_an_interaction():
@@ -72,6 +74,22 @@ def test_the_classifier_separates_held_out_documents(spark, first_half):
     assert scores[None] == scores[""]
 
 
+def test_labels_without_a_document_leave_the_model_as_it_is(spark, first_half):
+    docs = documents(spark, [row[:2] for row in GRADED])
+    unmatched = spark.range(10_000, 1_000_000).selectExpr("id", "int(id % 2)")
+    plain, flooded = (fit_quality_classifier(docs, rows, 250) for rows in (first_half, first_half.union(unmatched)))
+    assert plain.tables.keys() == flooded.tables.keys()
+    assert_rows(score_quality(docs, flooded), rows_of(score_quality(docs, plain)))
+
+
+def test_a_very_long_text_is_scored_to_its_end(spark, first_half):
+    model = fit_quality_classifier(documents(spark, [row[:2] for row in GRADED]), first_half)
+    opening, ending = prose(1, 150_000), prose(2, 450_000)
+    scored = score_quality(documents(spark, [(0, opening + SPOILERS[0](ending)), (1, opening + ending)]), model)
+    spoiled, sound = (score for _, score in sorted(rows_of(scored.select("doc_id", "score"))))
+    assert spoiled < sound
+
+
 def test_without_labels_every_score_is_one_half(spark):
     model = fit_quality_classifier(documents(spark, []), labels(spark, []))
     assert_rows(score_quality(documents(spark, [(1, "a"), (2, None)]), model).select("score"), [(0.5,)] * 2)
