@@ -1,9 +1,10 @@
-"""Operators that prepare text for training language models: label, filter, deduplicate, mix, tokenise, search.
+"""Operators that prepare text for training language models: label, filter, deduplicate, sample, tokenise, search.
 
 Nothing else in the library depends on this package. Its operators share these conventions:
 
 - Documents have a ``text`` and, where they must be told apart, an integer ``doc_id``.
 - A word is a run of characters other than ASCII white space. A null text counts as empty.
+- Texts are read whole, however long. An empty table gives an empty one with the usual columns.
 - Other columns pass through unchanged, unless an output column has their name and replaces them.
 - Results depend on the rows and the seed, never on partitioning, so a lost task is simply run again.
 """

@@ -149,7 +149,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
 
     ``ranks_path`` is a file on the submitting machine. With ``round_trip``, the same pass also adds
     ``decoded``, as `decode_ids` would. A null or empty text has no ids, bytes that are not UTF-8 are
-    read as U+FFFD, and each row is encoded on its own, repeated or not.
+    read as U+FFFD, and each row is encoded on its own, repeated or not and however long. No rows give no rows.
     """
     ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
 

@@ -86,7 +86,8 @@ def apply_mix(docs: DataFrame, plan: MixPlan, seed: int = 0, slice_rows: int = 1
     do, so a flow is met to within half a document and mostly to a few words.
 
     Documents without words are never taken; repeated rows each count. ``docs`` are those of the plan. They are
-    read more than once, and need a ``doc_id``, which may be null.
+    read more than once, and need a ``doc_id``, which may be null. Even a very long document is taken whole or not
+    at all, and no rows give no rows.
     """
     share_package(docs.sparkSession)
     row = F.struct(*other_columns(docs, "taken_for", "taken")).alias("row")

@@ -38,6 +38,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     The component is the smallest id that links lead to, and a document is kept if that is its own. A text
     that is null or has no word is linked with nothing. Rows with one id are judged by their own texts, and a
     null id is larger than any. A task compares at most ``tile_nodes`` of a bucket with as many others.
+
+    Texts of any length are shingled whole, and no rows give no rows. Links between different sets are confirmed on
+    the full sets. Sets of one size and one 128-bit fingerprint are taken to be equal without being compared.
     """
     groups = _groups(docs, similarity, tile_nodes)
     component = F.when(F.col("first.id") != LATEST_ID, F.col("first.id")).otherwise(F.col("doc_id"))

@@ -83,7 +83,8 @@ def fit_quality_rules(
 def apply_quality_rules(statistics: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``anomaly`` (0 to 1), ``base_failed`` and ``kept`` to each row. Nothing is shuffled.
 
-    Null and empty texts have no words and so fail. Rows with equal statistics share their verdict.
+    Null and empty texts have no words and so fail. Rows with equal statistics share their verdict. The statistics
+    are those of whole texts, however long, and no rows give no rows.
     """
 
     def score(features: pa.ListArray) -> dict[str, np.ndarray]:

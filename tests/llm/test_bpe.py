@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library."""
 
 import base64
+import hashlib
 import random
 import unicodedata
 from pathlib import Path
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
-from sensorlake.llm.queries import default_ranks_path
+from sensorlake.llm.queries import default_ranks_path, token_digests
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -74,3 +75,12 @@ def test_documents_make_the_round_trip(spark, tokenizers):
 def test_unknown_ids_decode_to_null(tokenizers):
     ids = pa.array([[64], [64, 50_256], [-1], [None], None, []], pa.list_(pa.int32()))
     assert tokenizers[0].decode(ids).to_pylist() == [b"a", None, None, None, b"", b""]
+
+
+def test_the_digests_of_the_query_are_those_of_tiktoken(spark, tokenizers, sample_dir):
+    expected = []
+    for doc_id, text in spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect():
+        ids = tokenizers[1].encode_ordinary(text)
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in (" ".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
+    assert_rows(token_digests(spark, sample_dir), expected)

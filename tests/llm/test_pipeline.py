@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import ODD_TEXTS, edited, prose, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("score", "size", "sources", "row", "rest", "document", "n_removed", "taken", "a.b")
@@ -57,3 +57,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert run(spark, [], tmp_path) == [[]] * 5
+
+
+def test_every_stage_meets_odd_rows_of_its_own(spark):
+    long = prose(1, 100_000)
+    rows = [(number, text, None, None, None) for number, text in enumerate([*ODD_TEXTS, long])]
+    docs = spark.createDataFrame([*rows, rows[3]], SCHEMA).coalesce(2)
+    *kept, encoded = (stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES)
+    identified, distinct, cut, mixed = (Counter(row.text for row in stage) for stage in kept)
+
+    texts = [*ODD_TEXTS, long, ODD_TEXTS[3]]
+    assert identified == Counter(text for text in texts if any(map(str.isalpha, text or "")))
+    assert (distinct, cut, mixed) == (Counter(set(texts)), Counter(texts), Counter(filter(words_of, texts)))
+    assert len(encoded) == len(texts) and all(row.round_trip for row in encoded)

@@ -11,7 +11,39 @@ import pytest
 from sensorlake.cli import commands_of, main
 from sensorlake.llm import queries
 from tests.comparison import assert_rows
-from tests.llm.corpus import marked_runs, repeated_units, resampled, run_report, words_of
+from tests.llm.corpus import ODD_TEXTS, marked_runs, prose, repeated_units, resampled, run_report, words_of
+
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string",
+    "labels": "doc_id long, quality int",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
+# Made-up rows, with nulls in every column and with repeats.
+TEXTS = [*ODD_TEXTS, *[prose(1, 80)] * 2, prose(2, 30_000)]
+ODD_TABLES = {
+    "documents": [(n or None, text, [None, "ka"][n % 2], [None, "", "a"][n % 3]) for n, text in enumerate(TEXTS)] * 2,
+    "labels": [(None, 1), (1, None), (3, 0), (9, 1), (9, 1), (99, 0)],
+    "benchmark": [(None, "x"), (1, None), (2, ""), *[(3, prose(1, 20))] * 2],
+    "pages": [(None, None), (1, ""), *[(2, "http://a.net/")] * 2, (3, "://org/fr/"), (4, "x://" + "y" * 9_000)],
+    "embeddings": [(None, [1.0]), (0, None), (50, [1.0, 2.0]), *[(1, [2.0, 1.0])] * 2, (100, [0.0, None]), (2, [3.0])],
+}
+
+
+@pytest.fixture(scope="module", params=[ODD_TABLES, {}], ids=["odd", "empty"])
+def unusual(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("unusual")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(request.param.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize("query", commands_of(queries).values(), ids=commands_of(queries))
+def test_every_query_answers_for_every_row_of_odd_and_empty_tables(spark, unusual, query):
+    folder, tables = unusual
+    sizes = {queries.url_verdicts: len(tables.get("pages", [])), queries.similar_vectors: bool(tables)}
+    assert len(query(spark, folder).collect()) == sizes.get(query, len(tables.get("documents", [])))
 
 
 def table(folder, name):
