@@ -2,7 +2,7 @@
 
 Each stage takes the session, what the stage before kept, and the data folder. Its result is written
 as Parquet and read back, so a failure costs one stage at most. All stages but the last return the
-columns that they were given. Null, empty and repeated rows are treated as each operator describes.
+columns that they were given. Each reads whole texts, however long, and gives no rows for no rows.
 
     spark-submit --py-files sensorlake.zip corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -27,20 +27,26 @@ from sensorlake.sources.scratch import new_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the documents in which none of them has half of the words.
 
-    Texts that are null or have no letter go. If no row has a ``lang``, only those go.
+    Texts that are null or have no letter go. If no row has a ``lang``, only those go. Repeated rows
+    share their verdict, a very long text is judged by all its words, and an empty table stays empty.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80% alike, directly or through others, keep the smallest id."""
+    """Of documents whose five-word shingles are 80% alike, directly or through others, keep the smallest id.
+
+    Texts that are null or have no word are alike to nothing and stay, and a null id counts as the largest. Of
+    repeated rows one stays. A very long text is compared by all its shingles, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the 50-byte strings that an earlier document has, and drop the documents of which no word is left.
 
-    A text from which nothing is cut stays, even a null or empty one. ``n_chars`` follows the new text.
+    A text from which nothing is cut stays, even a null or empty one. ``n_chars`` follows the new text. Repeated
+    rows take nothing from each other, a very long text is searched to its end, and an empty table stays empty.
     """
     whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cut = remove_repeated_bytes(whole, whole_characters=True)
@@ -54,7 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as a mix takes it, up to three times, in which sources weigh 5, 2 and 1 in turn.
 
-    A null source is a source of its own, and a document without words is not taken.
+    A null source is a source of its own, and a document without words is not taken. Repeated rows each count, a
+    very long document is taken whole or not at all, and an empty table stays empty.
     """
     whole = docs.select("doc_id", "text", F.array("source").alias("sources"), F.struct("*").alias("document"))
     sized = word_counts(whole)
@@ -65,7 +72,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether the ids decode to its text (``round_trip``).
 
-    A null text is encoded like an empty one.
+    A null text is encoded like an empty one, a very long one whole, and a repeated row each time. An empty table
+    stays empty.
     """
     encoded = encode_texts(docs.select("doc_id", "text"), default_ranks_path(), round_trip=True)
     restored = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
