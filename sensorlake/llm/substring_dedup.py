@@ -57,7 +57,8 @@ def glue_paths(parts: DataFrame) -> DataFrame:
     """Join each part of a path to the one whose tail is its head, where both have the same visitors.
 
     Such parts follow each other at their source, so a part that continues none starts a path, and the
-    others belong to the latest start before them. One join therefore compacts paths of any length.
+    others belong to the latest start before them. One join therefore compacts paths of any length. The lists of
+    visitors stay out of that, and are fetched afterwards for the parts that start a path.
     """
     tails = parts.select(
         "source_block",
@@ -66,15 +67,12 @@ def glue_paths(parts: DataFrame) -> DataFrame:
         (F.col("source_start") + F.col("edges")).alias("source_start"),
         F.lit(True).alias("continues"),
     )
-    linked = parts.join(never_broadcast(tails), ["source_block", "colour", "head", "source_start"], "left")
+    place = ["source_block", "colour", "source_start"]
+    linked = parts.drop("repeats").join(never_broadcast(tails), [*place, "head"], "left")
     along = Window.partitionBy("source_block", "colour").orderBy("source_start")
     path_start = F.max(F.when(F.col("continues").isNull(), F.col("source_start"))).over(along)
-    return (
-        linked.withColumn("path_start", path_start)
-        .groupBy("source_block", "colour", "path_start")
-        .agg(F.sum("edges").alias("edges"), F.min_by("repeats", "source_start").alias("repeats"))
-        .withColumnRenamed("path_start", "source_start")
-    )
+    paths = linked.withColumn("source_start", path_start).groupBy(*place).agg(F.sum("edges").alias("edges"))
+    return parts.select(*place, "repeats").join(never_broadcast(paths), place)
 
 
 def _compact_shard(arrivals: Iterator[Stretches]) -> Iterator[tuple[Stretches, pa.StructArray, np.ndarray]]:
