@@ -19,7 +19,7 @@ from sensorlake.functions.times import interval
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.skew import hot_keys
 from sensorlake.session import shuffle_partitions
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import materialize, spool
 
 _SLICE = "_slice"
 # Slices reach tasks by hash. Several for each task even out the luck of that.
@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str] = (), first: int
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.select(F.monotonically_increasing_id().alias("id"), "*"))
+    placed = spool(rows.select(F.monotonically_increasing_id().alias("id"), "*"))
     partition = F.shiftright("id", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)

@@ -35,10 +35,11 @@ def last_reading_id(readings: Table) -> int:
 
 @dataclass(frozen=True)
 class _Draft:
-    """A table's next version, the rows that it adds, and what was observed while they were written."""
+    """A table's next version, its rows, those that it adds, and what was observed while these were written."""
 
     table: Table
     version: Version
+    rows: DataFrame
     added: DataFrame
     observed: dict[str, Any]
 
@@ -80,7 +81,7 @@ class DraftModel:
         for draft in drafts.values():
             if draft.observed["rows"] or not self._extend:
                 draft.table.publish(draft.version)
-        return {name: draft.table.read().drop(MONTH) for name, draft in drafts.items()}
+        return {name: draft.rows for name, draft in drafts.items()}
 
     def check_reading_ids(self) -> None:
         """Refuse new readings whose ids repeat, or do not lie above all stored ones. No stored reading is read."""
@@ -106,15 +107,16 @@ class DraftModel:
         if table.partition_by:
             rows = rows.sortWithinPartitions(MONTH, day_of(F.col("fecha")), "estacion_id")
         version = table.draft(rows, TABLE_COMMENTS[name], replacing=[] if self._extend else None)
-        version = replace(version, notes={"last_id": seen.get["last_id"]})
-        added = replace(version, folders=version.folders[len(stored.folders) :])
-        return _Draft(table, version, table.read(added), seen.get)
+        observed = seen.get
+        version = version.noting(last_id=observed["last_id"])
+        added = table.read(replace(version, folders=version.folders[len(stored.folders) :])).drop(MONTH)
+        return _Draft(table, version, table.read(version).drop(MONTH) if stored.folders else added, added, observed)
 
     def _check_keys(self, report: Table) -> Version | None:
         """Check all keys of the written dimensions in one action, which drafts the report."""
         if set(self._drafts) <= {READINGS}:
             return None
-        whole = {name: draft.table.read(draft.version) for name, draft in self._drafts.items() if name != READINGS}
+        whole = {name: draft.rows for name, draft in self._drafts.items() if name != READINGS}
         violations = key_violations(whole, {name: draft.added for name, draft in self._drafts.items()})
         fatal, seen = F.col("regla") != UNIQUE, Observation()
         listed = report.draft(violations.observe(seen, F.count_if(fatal).alias("fatal")))

@@ -127,8 +127,12 @@ class OutlierSnapshot:
     def _store(self, table: Table, rows: DataFrame, covers: int, months: list[str] | None = None) -> None:
         """Make ``rows`` the content of the given month numbers, or of the whole table."""
         test, parents = self._test, [parent.version().number for parent in self._parents]
-        comment = f"Readings beyond {test.fence} interquartile ranges or {test.z_limit} deviations in {test.year}"
-        draft = table.draft(table.gather(rows), comment if table is self.table else None, months, covers)
+        if table is self.counts:
+            comment = f"How often each station reported each value in each month of {test.year}"
+        else:
+            comment = f"Readings beyond {test.fence} interquartile ranges or {test.z_limit} deviations in {test.year}"
+            rows = table.gather(rows)
+        draft = table.draft(rows, comment, months, covers)
         table.publish(draft.noting(test=asdict(test), source=self._source, parents=parents))
 
 
