@@ -3,8 +3,11 @@
 import math
 from datetime import date
 
-from sensorlake.queries import audits, coverage, faults, outliers, places, spatial
-from tests.builders import PLACES, at, hourly, numbered, object_id, raw_row, reading, write_dataset
+from pyspark.sql import functions as F
+
+from sensorlake.operators.dimensions import extract_natural_dimension
+from sensorlake.queries import audits, coverage, faults, integrity, outliers, places, spatial, stations
+from tests.builders import PLACES, at, hourly, numbered, object_id, raw, raw_row, reading, write_dataset
 from tests.comparison import assert_rows
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
@@ -90,3 +93,35 @@ def test_quality_control_applies_each_test_to_what_the_last_left(spark, tmp_path
     assert_rows(days, [("A", MARCH, 1, 1, 3, 1, 5, 4, 12, 10, 14)])
     flags = ["atascada", "fuera_de_rango", "sustituida", "atascada", *["valida"] * 4, "atipica", "atascada", "valida"]
     assert_rows(warehouse.read("lecturas_marcadas"), [(*row, flag) for row, flag in zip(numbered(rows), flags)])
+
+
+def test_only_nulls_are_missing_values(spark, tmp_path):
+    rows = [
+        *[raw_row(municipio=None)] * 2,
+        raw_row(codigoestacion=None, latitud=None),
+        raw_row(municipio="", valorobservado=math.nan),
+    ]
+    data = network(tmp_path, datos_provisionales=rows, mediciones=[(object_id(1), *reading(at(), None))])
+    in_the_export = [("municipio", "A", 2), ("codigoestacion", None, 1), ("latitud", None, 1)]
+    expected = [*(("datos_provisionales", *row) for row in in_the_export), ("mediciones", "valor", object_id(1), 1)]
+    assert_rows(integrity.check_required(spark, data), expected)
+
+
+def test_a_conflict_needs_two_finite_values_of_one_sensor(spark, tmp_path):
+    rows = [reading(at(), value) for value in (21, 19, 21, 20, math.nan)] + [reading(at(), 5, sensor="02")]
+    rows += [reading(at(1), value) for value in (7, 7, math.inf)]
+    assert_rows(faults.conflicting_readings(spark, network(tmp_path, rows)), [("A", "01", at(), 4, 3, 19, 21, 20)])
+
+
+def test_codes_are_one_station_through_a_chain_of_positions(spark, tmp_path):
+    sightings = [("C", 1.0), ("B", 1.0), ("B", 2.0), ("A", 2.0), ("D", 500.0), ("E", 500.0), ("E", None), (None, 1.0)]
+    data = network(tmp_path, datos_provisionales=[raw_row(codigoestacion=code, latitud=y) for code, y in sightings])
+    expected = [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1), ("D", "D", 1, 1), ("E", "E", 1, 2)]
+    assert_rows(stations.station_identity_groups(spark, data), expected)
+
+
+def test_a_code_with_several_descriptions_has_as_many_variants(spark):
+    described = [("01", "GARITA"), ("01", "GARITA"), ("01", "garita"), ("01", None), ("1", "SONDA"), (None, "SONDA")]
+    rows = raw(spark, *(raw_row(codigosensor=code, descripcionsensor=name) for code, name in described))
+    sensors = extract_natural_dimension(rows, "codigosensor", {"nombre": F.col("descripcionsensor")})
+    assert_rows(sensors, [("01", "GARITA", 2, 3), ("01", "garita", 1, 3), ("01", None, 1, 3), ("1", "SONDA", 1, 1)])
