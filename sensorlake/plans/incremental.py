@@ -23,7 +23,7 @@ def load_delivery(
 
     The snapshot records which version of the readings it covers. So a run that stopped between the two is
     completed by the next, and a delivery that was applied already changes nothing. ``source`` is the input
-    from which the stored model was first copied.
+    of which the stored model is a continuation.
     """
     warehouse.catalog().catch_up()
     parents, snapshot = {table: warehouse.read(table) for table in PARENTS}, OutlierSnapshot(warehouse, test, source)

@@ -38,7 +38,7 @@ class OutlierSnapshot:
     """The tables ``outlier_snapshot`` and ``recuento_de_valores``, each with a partition per month number.
 
     The batch number of each is the version of the warehouse's own readings that it covers: 0 if it was built
-    from other readings. Each notes the test and the ``source``, the input that it was first built from.
+    from other readings. Each notes the test and the ``source``, the input that it stands for.
     """
 
     def __init__(self, warehouse: Warehouse, test: OutlierTest, source: Fingerprint | None = None):

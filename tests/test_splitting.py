@@ -64,6 +64,7 @@ def test_a_json_array_is_read_by_several_tasks_however_it_is_laid_out(spark, tmp
     (tmp_path / "small.json").write_text('[{"codigo": ""}]')
     expected = [(document["codigo"], document["nombre"]) for document in documents] * 2 + [("", None)]
 
+    split_at("20k")
     assert_rows(read_json_arrays(spark, str(tmp_path), EXPORTED["sensores"]), expected)
     split_at("3k")
     split = read_json_arrays(spark, str(tmp_path), EXPORTED["sensores"])
