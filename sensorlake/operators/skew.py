@@ -38,7 +38,7 @@ def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
     return rows.sample(share, seed=0), limit * share
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys that is the same on any table with those columns."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
@@ -51,7 +51,7 @@ def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """
     spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     sample, limit = _sample(rows.select(*keys), crowd_limit(spark))
-    counts = sample.groupBy(_key_hash(rows, keys).alias(_KEY)).count()
+    counts = sample.groupBy(key_hash(rows, keys).alias(_KEY)).count()
     largest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), _KEY).take(tasks)
     average = sample.count() / tasks if largest else 0
     return {key: load / average for key, load in largest if load > average}
@@ -60,7 +60,7 @@ def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that exceed both the crowd limit and an average task's load, if there are any."""
     hot = _tasks_needed(rows, keys)
-    return _key_hash(rows, keys).isin(*hot) if hot else None
+    return key_hash(rows, keys).isin(*hot) if hot else None
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -122,7 +122,7 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
         return rows.join(other, list(on), how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(salts), _key_hash(rows, on) == F.col(_KEY), "left").fillna(1, _SALTS).drop(_KEY)
+        return side.join(F.broadcast(salts), key_hash(rows, on) == F.col(_KEY), "left").fillna(1, _SALTS).drop(_KEY)
 
     kinds = NumericType | DateType | TimestampNTZType
     telling = [field.name for field in rows.schema if isinstance(field.dataType, kinds) and field.name not in on]

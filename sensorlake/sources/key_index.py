@@ -3,6 +3,7 @@
 The index is a narrow Parquet table with one entry per stored row, sorted by a hash of the key. Its row groups have
 Bloom filters and its pages are small. The offered hashes are pushed down to it, so a key that is not stored is
 nearly always turned away by a Bloom filter, and one that is stored costs a page. Hits are confirmed on the key itself.
+A delivery too large for that is folded into a Bloom filter of its own, so the index is scanned but not shuffled.
 
 An entry names the folder that holds its row, and counts only while the table has that folder. So the index is right
 after any rewrite by any job, as soon as it has taken in the table's new folders.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.operators.prefilter import possible_matches
 from sensorlake.sources.key_filters import KEYS_PER_SCAN, any_of, few_keys
 from sensorlake.sources.tables import Table, no_rows
 
@@ -23,7 +25,7 @@ _HASH, _FOLDER, _SHARD = "huella", "carpeta", "tramo"
 _PAGE_ROWS = 200
 _GROUP_ROWS = 50_000
 _SHARD_ROWS = 4_000_000
-# More keys than this are not gathered, but joined to the whole index.
+# More keys than this are not gathered, but filter one scan of the whole index.
 _MOST_LOOKUPS = 10 * KEYS_PER_SCAN
 
 _PARQUET_OPTIONS = {
@@ -74,9 +76,10 @@ class KeyIndex:
         if not runs:
             return found
         pages = sum(run.rows for run in runs) // _PAGE_ROWS
-        hashes = few_keys(keys.select(F.xxhash64(self._key)), min(max(pages, KEYS_PER_SCAN), _MOST_LOOKUPS))
+        hashed = keys.select(F.xxhash64(self._key).alias(_HASH))
+        hashes = few_keys(hashed, min(max(pages, KEYS_PER_SCAN), _MOST_LOOKUPS))
         if hashes is None:
-            scans = [self._entries.read()]
+            scans = [possible_matches(self._entries.read(), hashed, [_HASH])]
         else:
             scans = [self._entries_with(some, runs) for some in batched(hashes, KEYS_PER_SCAN)]
         in_use = self._in_use()

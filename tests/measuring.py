@@ -29,6 +29,17 @@ class Work:
         """The rows that all tasks read from files."""
         return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self._of_kind("TaskEnd"))
 
+    @property
+    def rows_shuffled(self) -> int:
+        """The rows that all tasks wrote to shuffles."""
+        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of_kind("TaskEnd"))
+        return sum(write["Shuffle Records Written"] for write in writes)
+
+    @property
+    def most_rows_read(self) -> int:
+        """The most rows that any one task read from files."""
+        return max(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self._of_kind("TaskEnd"))
+
     def scans(self, path: str) -> list[str]:
         """The line of each scan that names this path, in the plans as they were finally run."""
         plans = {event["executionId"]: plan for event in self.events if (plan := event.get("physicalPlanDescription"))}

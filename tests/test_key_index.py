@@ -39,6 +39,19 @@ def test_a_hundred_ids_read_little_of_a_million(spark, warehouse, measure):
         assert index.find(offer(spark, range(count))).count() == count // 2
 
 
+def test_a_large_delivery_shuffles_no_more_after_a_longer_history(spark, warehouse, measure, at_scale):
+    offered, shuffled = keyed(spark.range(-19_000, 1_000, numPartitions=2)), []
+    for history in (50_000, 500_000):
+        stored = warehouse.table(f"documents_{history}")
+        stored.replace(keyed(spark.range(history)))
+        index = KeyIndex(stored, warehouse.path(f"index_{history}"), "_id string, id long")
+        index.catch_up()
+        with measure() as work:
+            assert_rows(index.find(offered), [(object_id(number), number) for number in range(1_000)])
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < shuffled[0] + 100 < 45_000
+
+
 def test_the_index_follows_appends_and_rewrites_in_few_runs(spark, warehouse, monkeypatch):
     monkeypatch.setattr(key_index, "_SHARD_ROWS", 25)
     stored = warehouse.table("documents", partition_by="part")
