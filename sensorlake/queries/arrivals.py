@@ -11,9 +11,9 @@ from sensorlake.operators.outliers import OutlierTest, monthly_fences
 from sensorlake.plans import ingest
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.schemas import INCOMING_DOCUMENTS, RELATIONAL, TIME_SERIES
-from sensorlake.sources.csv_files import UNREADABLE, stream_raw_export
+from sensorlake.sources.csv_files import UNREADABLE, read_raw_files
 from sensorlake.sources.dataset import Dataset
-from sensorlake.sources.inbox import arriving_files
+from sensorlake.sources.inbox import arriving_files, arriving_paths
 from sensorlake.sources.warehouse import Warehouse
 from sensorlake.streaming.ingest import DocumentIngestion, ExportIngestion, OutlierAlerts
 from sensorlake.streaming.summaries import DailyAverages, LatestReadings, ReportingSessions, ZoneMovingMeans
@@ -40,9 +40,15 @@ def follow_export(
     every: str | None = None,
     single_line: bool = False,
 ) -> DataFrame:
-    """Load the CSV files of raw exports into a table of distinct readings as they arrive."""
-    stream = stream_raw_export(spark, inbox, files_per_batch, single_line)
-    return ExportIngestion(Warehouse(spark, out_dir)).run(stream, every)
+    """Load the CSV files of raw exports into a table of distinct readings as they arrive.
+
+    Many tasks share a large file, as in `load_staging`.
+    """
+
+    def records(files: DataFrame) -> DataFrame:
+        return read_raw_files(spark, dict(files.collect()), single_line)
+
+    return ExportIngestion(Warehouse(spark, out_dir)).run(arriving_paths(spark, inbox, files_per_batch), every, records)
 
 
 def follow_outliers(
@@ -55,9 +61,13 @@ def follow_outliers(
     every: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each reading in arriving CSV files that lies outside its station's stored fences."""
+
+    def readable(files: DataFrame) -> DataFrame:
+        return read_raw_files(spark, dict(files.collect())).where(f"{UNREADABLE} IS NULL")
+
     fences = monthly_fences(Dataset(spark, data_dir)["observaciones"], OutlierTest(year))
-    readable = stream_raw_export(spark, inbox, files_per_batch).where(f"{UNREADABLE} IS NULL")
-    return OutlierAlerts(Warehouse(spark, out_dir), fences).run(readable, every)
+    alerts = OutlierAlerts(Warehouse(spark, out_dir), fences)
+    return alerts.run(arriving_paths(spark, inbox, files_per_batch), every, readable)
 
 
 def follow_documents(

@@ -1,7 +1,7 @@
 """CSV files in UTF-8 with a header, quoted as RFC 4180 describes.
 
 A quoted value may hold line breaks, so Spark's reader gives one whole file to one task. Large tables are
-therefore written as many files, and a large delivered file is split by `read_raw_files`.
+therefore written as many files, and the readers here cut a large file where its records end.
 """
 
 import re
@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorlake.functions.evaluation import let
 from sensorlake.schemas import RAW_EXPORT
-from sensorlake.sources.inbox import inbox_reader
+from sensorlake.session import estimated_bytes
 from sensorlake.sources.splitting import Syntax, split_records, whole_file_bytes
 from sensorlake.sources.tables import no_rows
 
@@ -30,18 +30,29 @@ _WRITING = {
 _READING = {**_FORMAT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
 
 _RAW_RECORD = StructType([*RAW_EXPORT, StructField(UNREADABLE, StringType())])
-# Whole fields, and then a quoted one that is not closed. A quote counts only at the start of a field.
-_ENDS_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", rows_per_file: int = 2_000_000) -> None:
-    """Write a new folder of files. Text is kept as it is; dates and times are ISO."""
-    rows.write.options(**_WRITING, sep=separator, maxRecordsPerFile=rows_per_file).csv(path)
+    """Write a new folder of files. Text is kept as it is; dates and times are ISO.
+
+    With a separator of several characters all values are quoted, since one might end in a part of it.
+    """
+    writer = rows.write.options(**_WRITING, sep=separator, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, quoteAll=len(separator) > 1)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """Read files whose header must match ``schema``. Empty fields are null; a bad record fails the job."""
-    return spark.read.schema(schema).options(**_READING, sep=separator, mode="FAILFAST").csv(path)
+    """Read files whose header must match ``schema``. Empty fields are null; a bad record fails the job.
+
+    Many tasks share a large file, even if its values hold line breaks.
+    """
+    strict, limit = {"sep": separator, "mode": "FAILFAST"}, whole_file_bytes(spark)
+    rows = spark.read.schema(schema).options(**_READING, **strict).csv(path)
+    if estimated_bytes(rows) <= limit:
+        return rows
+    parsed = F.from_csv("texto", schema.toDDL(), {"escape": _FORMAT["escape"], **strict})
+    large = _records_of_large_files(spark, path, schema, separator).select(F.inline(F.array(parsed)))
+    return rows.where(F.col("_metadata.file_size") <= limit).select("*").union(large)
 
 
 def read_model_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,21 +60,12 @@ def read_model_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return read_csv(spark, path, schema, ";").fillna("")
 
 
-def stream_raw_export(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, single_line: bool = False
-) -> DataFrame:
-    """Stream the comma-separated files of a raw export, with the source file as ``archivo``.
+def read_raw_files(spark: SparkSession, sizes: dict[str, int], single_line: bool = False) -> DataFrame:
+    """The rows of the comma-separated files of a raw export, given with their sizes. ``archivo`` names the file.
 
-    A record with a wrong field count or an unreadable number has its text in ``registro``, which
-    is null for all others. ``single_line`` promises that no value holds a line break, which lets
-    many tasks share one large file.
+    A record with a wrong field count or an unreadable number has its text in ``registro``, which is null for all
+    others. Many tasks share a large file, in one pass if ``single_line`` promises that no value holds a line break.
     """
-    reader = inbox_reader(spark, _RAW_RECORD, files_per_batch).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
-    return _recovered(reader.csv(path, multiLine=not single_line), "_metadata.file_path")
-
-
-def read_raw_files(spark: SparkSession, sizes: dict[str, int], single_line: bool = False) -> DataFrame:
-    """The rows that `stream_raw_export` gives for the files with these sizes, of which large ones are split."""
     limit, whole, large = whole_file_bytes(spark), [], []
     for path, size in sizes.items():
         (whole if single_line or size <= limit else large).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
@@ -72,17 +74,25 @@ def read_raw_files(spark: SparkSession, sizes: dict[str, int], single_line: bool
         reader = spark.read.schema(_RAW_RECORD).options(**_READING, columnNameOfCorruptRecord=UNREADABLE)
         records = records.union(_recovered(reader.csv(whole, multiLine=not single_line), "_metadata.file_path"))
     if large:
-        records = records.union(_recovered(_split_raw_files(spark, large), "archivo"))
+        split = _records_of_large_files(spark, large, RAW_EXPORT, ",")
+        parsed = split.select(F.inline(F.array(_parsed(F.col("texto")))), "archivo")
+        records = records.union(_recovered(parsed, "archivo"))
     return records
 
 
-def _split_raw_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = split_records(spark, paths, Syntax("\n", lambda line: line.contains('"') & line.rlike(_ENDS_QUOTED)))
+def _records_of_large_files(
+    spark: SparkSession, paths: str | list[str], schema: StructType, separator: str
+) -> DataFrame:
+    """The ``texto`` and ``archivo`` of each record below a header, which must match the schema."""
+    # Whole fields, and then a quoted one that is not closed. A quote counts only at the start of a field.
+    opened = r'"(?:[^"]++|"")*+'
+    ends_quoted = rf'(?s)\A(?>(?:{opened}"|(?!")).*?{re.escape(separator)})*+{opened}\z'
+    records = split_records(spark, paths, Syntax("\n", lambda line: line.contains('"') & line.rlike(ends_quoted)))
     text = F.rtrim("texto", F.lit("\r"))
-    header = F.lower(F.replace(text, F.lit('"'))) == ",".join(RAW_EXPORT.names)
+    header = F.lower(F.replace(text, F.lit('"'))) == separator.join(schema.names).lower()
     wrong_header = F.raise_error(F.concat(F.lit("The CSV header does not conform to the schema: "), "archivo"))
     is_data = F.when(F.col("numero") > 0, text != "").when(header, False).otherwise(wrong_header)
-    return records.where(is_data).select(F.inline(F.array(_parsed(text))), "archivo")
+    return records.where(is_data).select(text.alias("texto"), "archivo")
 
 
 def _parsed(text: Column) -> Column:

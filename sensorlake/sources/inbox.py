@@ -21,7 +21,7 @@ def arriving_files(
     return inbox_reader(spark, schema, files_per_batch).parquet(folder)
 
 
-def arriving_paths(spark: SparkSession, folder: str) -> DataFrame:
+def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the ``path`` and ``length`` of the files in a folder, none of which is opened."""
     schema = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
-    return inbox_reader(spark, schema).format("binaryFile").load(folder).select("path", "length")
+    return inbox_reader(spark, schema, files_per_batch).format("binaryFile").load(folder).select("path", "length")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the trigger, resuming, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.sources.tables import Table, no_rows
 
+# Turns what a stream delivers in one batch, such as the names of files, into the rows that a job takes.
+Reader = Callable[[DataFrame], DataFrame]
+
+
+def _as_delivered(batch: DataFrame) -> DataFrame:
+    return batch
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -43,15 +50,15 @@ class StreamJob(ABC):
             with cached(self.prepare(batch)) as prepared:
                 self.store(prepared, number)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, rows_of: Reader = _as_delivered) -> StreamingQuery:
         """Start or resume. It runs ``every`` interval, such as "1 minute", or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.table.path}/_stream")
+        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(rows_of(batch), number))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.table.path}/_stream")
 
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+    def run(self, stream: DataFrame, every: str | None = None, rows_of: Reader = _as_delivered) -> DataFrame:
         """`start` the stream, wait for its end, and return the table, which is empty if nothing arrived."""
-        self.start(stream, every).awaitTermination()
+        self.start(stream, every, rows_of).awaitTermination()
         if not self.table.exists():
-            self.store(self.prepare(no_rows(self.table.spark, stream.schema)), None)
+            self.store(self.prepare(rows_of(no_rows(self.table.spark, stream.schema))), None)
         return self.read()

@@ -75,7 +75,7 @@ def warehouse(spark, tmp_path):
 def stop_before_publishing(monkeypatch):
     """A function that makes the next attempt to publish a table's given version fail."""
 
-    def arrange(name, number):
+    def arrange(name, number, raised_as=RuntimeError):
         publish = Table.publish
 
         def stop_once(stored, version):
@@ -85,7 +85,7 @@ def stop_before_publishing(monkeypatch):
             publish(stored, version)
 
         monkeypatch.setattr(Table, "publish", stop_once)
-        return pytest.raises(RuntimeError, match="stopped on purpose")
+        return pytest.raises(raised_as, match="stopped on purpose")
 
     return arrange
 

@@ -5,11 +5,14 @@ import json
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sensorlake.plans import ingest
-from sensorlake.schemas import EXPORTED, RAW_EXPORT
+from sensorlake.queries import arrivals
+from sensorlake.schemas import EXPORTED, RAW_EXPORT, RELATIONAL
+from sensorlake.sources.csv_files import read_csv, read_model_csv, write_csv
 from sensorlake.sources.json_files import read_json_arrays
-from tests.builders import raw_row
+from tests.builders import at, raw_row, reading, table
 from tests.comparison import assert_rows, rows_of
 
 SOUND_LINE = ",".join(map(str, raw_row()))
@@ -55,6 +58,52 @@ def test_a_split_file_needs_the_right_header_and_may_end_its_lines_either_way(wa
         ingest.load_staging(str(inbox), warehouse)
 
 
+def test_a_stream_shares_a_large_file_between_tasks_and_resumes(
+    spark, warehouse, tmp_path, split_at, measure, stop_before_publishing
+):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, values):
+        rows = [raw_row(valorobservado=float(value), nombreestacion=NAMES[value % 8]) for value in values]
+        with open(inbox / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([RAW_EXPORT.names, *rows, ["too", "short"]])
+
+    split_at("8k")
+    deliver("first.csv", range(600))
+    with measure() as work, stop_before_publishing("lecturas", 1, StreamingQueryException):
+        arrivals.follow_export(spark, str(inbox), warehouse.folder)
+    assert work.most_rows_read < 200
+
+    deliver("second.csv", range(595, 605))
+    assert_rows(arrivals.follow_export(spark, str(inbox), warehouse.folder), [reading(at(), n) for n in range(605)])
+    assert_rows(warehouse.read(ingest.QUARANTINE).select("motivo", "registro"), [("ilegible", "too,short")] * 2)
+
+
+@pytest.mark.parametrize("separator", [";", "\t", "||"])
+def test_a_typed_table_in_one_file_is_read_back_by_several_tasks(spark, tmp_path, split_at, separator):
+    texts, folder = [*NAMES, f'a{separator}"\nb', "|", " padded ", None], str(tmp_path / "export")
+    rows = [(n, texts[n % 13], "0042", n / 7 if n % 5 else None, texts[n % 8], at(hours=n)) for n in range(120)]
+    write_csv(table(spark, "observaciones", rows).coalesce(1), folder, separator, rows_per_file=118)
+
+    split_at("3k")
+    split = read_csv(spark, folder, RELATIONAL["observaciones"], separator)
+    assert split.dtypes == table(spark, "observaciones", []).dtypes
+    assert_rows(split, rows)
+    assert len(set(rows_of(split.selectExpr("spark_partition_id()")))) > 4
+
+
+@pytest.mark.parametrize(
+    ("header", "last", "error"),
+    [("nombre;id", "9;x", "does not conform"), ("id;nombre", "x;x", "MALFORMED"), ("id;nombre", "9;x;x", "MALFORMED")],
+)
+def test_a_split_model_file_is_read_as_strictly_as_a_whole_one(spark, tmp_path, split_at, header, last, error):
+    split_at("1k")
+    (tmp_path / "zonas.csv").write_text("\n".join([header, *['7;"dos\nlíneas"'] * 200, last]), "utf-8")
+    with pytest.raises(Exception, match=error):
+        read_model_csv(spark, str(tmp_path / "zonas.csv"), RELATIONAL["zonas"]).select("nombre").collect()
+
+
 def test_a_json_array_is_read_by_several_tasks_however_it_is_laid_out(spark, tmp_path, split_at):
     extra = {"lista": [{"a": "}"}, [{}], "\\"], "b": {}}
     documents = [{"codigo": f"{n:04d}", "x": extra if n % 3 else None, "nombre": NAMES[n % 9]} for n in range(30)]
