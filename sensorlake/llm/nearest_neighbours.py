@@ -8,7 +8,6 @@ length has tables and cells of its own.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +18,15 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import slices
 from sensorlake.llm.cosines import search_tile, unit_vectors
 from sensorlake.llm.frames import Store, append_computed, bounded_sample, group_count, work_tables
-from sensorlake.llm.p_stable import HashTables
+from sensorlake.llm.index_tuning import KnownNeighbours, SearchIndex, Tuning
 from sensorlake.llm.parcels import arrow_schema, lists, pack
 from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
-_MAX_HASHES = 96
 _TILE_VALUES = 1 << 19
 _SCORES = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class SearchIndex:
-    """So many ``tables`` of so many ``hashes``, for ``values`` components in all, and a query's ``probes`` in each."""
-
-    tables: int
-    hashes: int
-    probes: int
-    values: int
-    width: float = 3.0
-    seed: int = 0
-    measured_recall: float = 1.0
-
-    def hash_tables(self, dimensions: int, first: int = 0) -> HashTables:
-        """The tables, from the ``first`` on, for vectors of this length. Every task draws the same ones."""
-        return HashTables.draw(dimensions, range(first, self.tables), self.hashes, self.width, self.seed)
-
-    def exhaustive(self) -> "SearchIndex":
-        """An index with a single bucket, which makes the search exact."""
-        return SearchIndex(1, 0, 1, self.values)
-
-
 def fit_index(
     vectors: DataFrame,
     k: int,
@@ -61,11 +38,14 @@ def fit_index(
     sample_size: int = 256,
     seed: int = 0,
 ) -> SearchIndex:
-    """Choose the tables for ``vectors`` (``vec_id``, ``embedding``) and the fewest probes that reach ``recall``.
+    """Choose the index for ``vectors`` (``vec_id``, ``embedding``) that reaches ``recall`` with the least work.
+
+    Recall is measured for ``sample_size`` vectors, against their true ``k`` nearest among all rows. Slots of ``width``
+    and wider ones are tried, in tables with about ``bucket_rows`` per bucket and in tables with half their hashes.
+    There are at least so many ``tables``, and more while ``max_probes`` in each do not suffice or while they save work;
+    the search never turns exhaustive on its own. Vectors without any neighbour get the smallest index.
 
-    Recall is measured for ``sample_size`` vectors, against their true ``k`` nearest among all rows. Tables are fine
-    enough for about ``bucket_rows`` per bucket. While ``max_probes`` in each do not suffice, as many ``tables`` again
-    are added; the search never turns exhaustive on its own. Vectors without any neighbour get the smallest index.
+    A pair is scored in each table in which it meets, so vectors without clusters are best served by ``tables=1``.
     """
     usable = _usable(vectors, "vec_id")
     rows, values = usable.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
@@ -79,15 +59,11 @@ def fit_index(
     if not len(found):
         return index
     queries, neighbours = ([units for _, units in _by_length(found[side])] for side in ("query", "embedding"))
-
-    index = replace(index, tables=0, hashes=_hashes_for(index, max(queries, key=len), rows / bucket_rows))
-    needed = np.full(len(found), max_probes + 1)
-    while (probes := int(np.quantile(needed, recall, method="higher"))) > max_probes:
-        index = replace(index, tables=index.tables + tables)
-        added = (index.hash_tables(side.shape[1], index.tables - tables) for side in queries)
-        in_added = [_probes_needed(*group, max_probes) for group in zip(added, queries, neighbours)]
-        needed = np.minimum(needed, np.concatenate(in_added))
-    return replace(index, probes=probes, measured_recall=float(np.mean(needed <= probes)))
+    known = [
+        KnownNeighbours(*np.unique(asking, axis=0, return_inverse=True), nearest)
+        for asking, nearest in zip(queries, neighbours)
+    ]
+    return Tuning(known, rows, recall, max_probes).cheapest(index, rows / bucket_rows)
 
 
 def nearest_neighbours(
@@ -124,23 +100,6 @@ def _by_length(embeddings: pa.ListArray | pa.ChunkedArray) -> Iterator[tuple[np.
         yield rows, unit_vectors(pc.list_flatten(embeddings.take(rows)).to_numpy().reshape(len(rows), -1))
 
 
-def _hashes_for(index: SearchIndex, sample: np.ndarray, buckets: float) -> int:
-    """How many hashes it takes to spread the data over ``buckets``, judged by how often one hash collides."""
-    slots = replace(index, tables=1, hashes=_MAX_HASHES).hash_tables(sample.shape[1]).slots(np.unique(sample, axis=0))
-    collision = (slots == np.roll(slots, len(slots) // 2, axis=0)).mean()
-    return int(np.clip(np.log(max(buckets, 1)) / -np.log(np.clip(collision, 0.01, 0.99)), 1, _MAX_HASHES))
-
-
-def _probes_needed(tables: HashTables, queries: np.ndarray, neighbours: np.ndarray, limit: int) -> np.ndarray:
-    """For each pair, after how many probes per table the query meets its neighbour; over ``limit`` if it does not."""
-    needed = np.zeros(len(queries), int)
-    for pairs in slices(len(queries), 128):
-        distinct, query_of = np.unique(queries[pairs], axis=0, return_inverse=True)
-        hits = (tables.probes(distinct, limit)[query_of] == tables.buckets(neighbours[pairs])[..., None]).any(axis=1)
-        needed[pairs] = np.where(hits.any(axis=1), hits.argmax(axis=1), limit) + 1
-    return needed
-
-
 def _search(
     vectors: DataFrame, queries: DataFrame, index: SearchIndex, k: int, store: Store, tile_values: int = _TILE_VALUES
 ) -> DataFrame:

@@ -189,7 +189,7 @@ def similar_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
     """Find the nearest embeddings of each one whose id is divisible by ``every``."""
     vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
     queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
-    return nearest_neighbours(vectors, queries, fit_index(vectors, k), k)
+    return nearest_neighbours(vectors, queries, fit_index(vectors, k, tables=1), k)
 
 
 def importance_sample(

@@ -1,13 +1,16 @@
 """Probe sequences against enumeration, and neighbours against brute force."""
 
 import math
+import os
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm.nearest_neighbours import SearchIndex, fit_index, nearest_neighbours
+from sensorlake.llm.cosines import unit_vectors
+from sensorlake.llm.index_tuning import KnownNeighbours, SearchIndex, Tuning
+from sensorlake.llm.nearest_neighbours import fit_index, nearest_neighbours
 from sensorlake.llm.p_stable import HashTables
 from tests.comparison import assert_rows, rows_of
 
@@ -31,6 +34,13 @@ def brute_force(rows, k, every=1):
     return found
 
 
+def meetings(index, queries, vectors):
+    """In how many tables each query probes the bucket of each vector, which is how often that pair is scored."""
+    tables = index.hash_tables(vectors.shape[1])
+    buckets = tables.buckets(vectors)
+    return np.stack([np.isin(buckets, probed).sum(axis=1) for probed in tables.probes(queries, index.probes)])
+
+
 def test_probes_are_the_cheapest_perturbations_in_order():
     tables, vector = HashTables.draw(8, range(1), 5, 1.0, seed=0), np.random.default_rng(1).normal(size=(1, 8))
     inside = (tables.directions[0] @ vector[0] + tables.shifts[0]) % 1
@@ -57,6 +67,30 @@ def test_recall_reaches_nine_in_ten_with_exact_scores(spark, clusters):
     assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth)
 
 
+def test_the_sample_embeddings_take_fewer_cosines_than_brute_force(spark):
+    vectors = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    rows, index = sorted(map(tuple, vectors.select("vec_id", "embedding").collect())), fit_index(vectors, 5, tables=1)
+    found = rows_of(nearest_neighbours(vectors, as_queries(vectors, 20), index, 5).select("query_id", "vec_id"))
+    truth = {(query, other) for query, _, other, _ in brute_force(rows, 5, every=20)}
+    assert len(truth.intersection(found)) >= 0.9 * len(truth)
+
+    units = unit_vectors(np.array([embedding for _, embedding in rows]))
+    share = meetings(index, units[::20], units).mean()
+    assert share < 1 and share == pytest.approx(index.measured_share, abs=0.03)
+
+
+@pytest.mark.parametrize(("clustering", "share"), [(0, 1.0), (4, 0.1)])
+def test_few_tables_save_cosines_for_unseen_queries(clustering, share):
+    rng = np.random.default_rng(5)
+    units = unit_vectors(rng.normal(size=(20_000, 64)) + clustering * np.tile(rng.normal(size=(400, 64)), (50, 1)))
+    nearest = np.argsort(-units[:300] @ units.T, axis=1)[:, 1:6]
+    known = KnownNeighbours(units[:256], np.repeat(np.arange(256), 5), units[nearest[:256].ravel()])
+    index = Tuning([known], len(units), 0.98, 1_024).cheapest(SearchIndex(1, 1, 1, units.size), len(units) / 64)
+    scored = meetings(index, units[256:300], units)
+    assert index.tables <= 4 and scored.mean() < share
+    assert (np.take_along_axis(scored, nearest[256:], axis=1) > 0).mean() >= 0.9
+
+
 def test_every_length_is_searched_and_too_few_probes_bring_more_tables(spark):
     rng = np.random.default_rng(4)
     long, short = rng.normal(size=(900, 8)).tolist(), rng.normal(size=(700, 4)).tolist()
