@@ -25,10 +25,19 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> D
 
     An exact join must follow. The more keys are wanted, the more other rows pass.
     """
+    return _filtered(rows, wanted, on, "left_semi")
+
+
+def certain_misses(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that are no `possible_matches`. They can bypass an anti-join or outer join unshuffled."""
+    return _filtered(rows, wanted, on, "left_anti")
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hashed = key_hash(rows, on)
     slot, bits = F.shiftrightunsigned(hashed, 64 - _SLOT_BITS), _bits_of(hashed)
     slots = wanted.groupBy(slot.alias(_SLOT)).agg(F.bit_or(bits).alias(_BITS))
-    return rows.join(F.broadcast(slots), (slot == F.col(_SLOT)) & (bits.bitwiseAND(F.col(_BITS)) == bits), "left_semi")
+    return rows.join(F.broadcast(slots), (slot == F.col(_SLOT)) & (bits.bitwiseAND(F.col(_BITS)) == bits), how)
 
 
 def _bits_of(hashed: Column) -> Column:

@@ -35,6 +35,12 @@ class Work:
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of_kind("TaskEnd"))
         return sum(write["Shuffle Records Written"] for write in writes)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        """The compressed bytes that all tasks wrote to shuffles."""
+        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of_kind("TaskEnd"))
+        return sum(write["Shuffle Bytes Written"] for write in writes)
+
     @property
     def most_rows_read(self) -> int:
         """The most rows that any one task read from files."""

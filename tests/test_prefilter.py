@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sensorlake.operators import prefilter
-from sensorlake.operators.prefilter import possible_matches
+from sensorlake.operators.prefilter import certain_misses, possible_matches
 from tests.comparison import assert_rows
 
 
@@ -23,6 +23,15 @@ def test_a_crowded_filter_lets_more_through_but_loses_nothing(spark, monkeypatch
         assert matches == keys and 0 < strangers <= share_of_strangers * 50_000
 
 
+def test_every_row_is_either_a_possible_match_or_a_certain_miss(spark, monkeypatch):
+    monkeypatch.setattr(prefilter, "_SLOT_BITS", 4)
+    rows = spark.range(3_000).select(F.nullif("id", F.lit(2_999)).alias("id"))
+    maybe, never = (part(rows, spark.range(300), ["id"]) for part in (possible_matches, certain_misses))
+    assert_rows(maybe.union(never), [*zip(range(2_999)), (None,)])
+    assert 1_000 < never.count() < 2_700 and never.where("id < 300").isEmpty()
+    assert certain_misses(rows, spark.range(0), ["id"]).count() == 3_000
+
+
 def test_keys_may_be_null_repeated_composite_and_of_another_width(spark):
     kept = [(1, "a", 0.5), (1, "a", 0.5), (None, "b", 1.5)]
     rows = spark.createDataFrame([*kept, (1, "b", 2.5), (2, None, 3.5)], "number long, name string, value double")
