@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import day_of, from_hours, interval, to_hours
 from sensorlake.operators.neighbours import nearest_stations
-from sensorlake.operators.ordered import reading_runs, with_adjacent, with_run_length
+from sensorlake.operators.ordered import SlicedSeries
 from sensorlake.operators.readings import SERIES, plausible, summarise, summary_mean
 from sensorlake.operators.regression import LinearModel, fit_correction
 from sensorlake.operators.skew import lookup, salted_join
@@ -91,11 +91,7 @@ def score_readings(readings: DataFrame, examples: DataFrame, normal: LinearModel
     - ``nivel``: its distance from the expected value, in robust deviations of the station's errors.
     """
     rows = readings.select("id", *SERIES, "fecha", "valor")
-    runs = reading_runs(rows, SERIES, lambda sliced: sliced.withColumn("label", F.col("valor")), _MAX_GAP, 2)
-    runs, expected = concurrently(
-        rows.sparkSession, lambda: materialize(runs), lambda: materialize(_with_expectation(rows, examples, normal))
-    )
-    described = materialize(with_run_length(materialize(_with_steps(expected)), runs, SERIES).fillna(1, "racha"))
+    described = materialize(_with_sequence(materialize(_with_expectation(rows, examples, normal))))
     possible, before, after = F.col("valor").between(*TEMPERATURE_RANGE), F.col("step_in"), F.col("step_out")
     unlikeliness = (F.col("racha") - 1) * F.log("repeat_chance") / math.log(_CHANCE_AT_LIMIT)
     scores = {
@@ -134,15 +130,19 @@ def _with_expectation(readings: DataFrame, examples: DataFrame, normal: LinearMo
     )
 
 
-def _with_steps(readings: DataFrame) -> DataFrame:
-    """Add how the error changes from the reading before (``step_in``) and to the one after (``step_out``)."""
+def _with_sequence(readings: DataFrame) -> DataFrame:
+    """Add how the error changes from the reading before (``step_in``) and to the one after (``step_out``).
+
+    The same shuffle gives ``racha``, the number of readings in the run of equal values.
+    """
 
     def error_of(side: str) -> Column:
         return F.when(F.abs(F.col(f"{side}.fecha") - F.col("fecha")) <= interval(_MAX_GAP), F.col(f"{side}.error"))
 
     steps = {"step_in": F.col("error") - error_of("previous"), "step_out": error_of("next") - F.col("error")}
-    adjacent = with_adjacent(readings, SERIES, ["fecha", "id"], F.struct("fecha", "error"))
-    return adjacent.withColumns(steps).drop("previous", "next")
+    series = SlicedSeries.of(readings, SERIES, ["fecha", "id"]).with_adjacent(F.struct("fecha", "error"))
+    described = series.with_columns(**steps).with_run(_MAX_GAP).rows()
+    return described.withColumn("racha", F.col("racha.lecturas")).drop("previous", "next")
 
 
 def _sensor_habits(described: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from sensorlake.operators.readings import SERIES, finite, plausible
 from sensorlake.operators.skew import lookup
 from sensorlake.sources.scratch import materialize
 
+# A sensor counts as stuck if it repeats a value with no longer gap, for at least so long and so many times.
+STUCK_GAP, STUCK_SPAN, STUCK_READINGS = timedelta(hours=6), timedelta(hours=3), 3
+
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The instants at which one sensor has several different values, with the value loaded last."""
@@ -33,9 +36,9 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 
 def stuck_sensor_runs(
     readings: DataFrame,
-    max_gap: timedelta = timedelta(hours=6),
-    min_span: timedelta = timedelta(hours=3),
-    min_readings: int = 3,
+    max_gap: timedelta = STUCK_GAP,
+    min_span: timedelta = STUCK_SPAN,
+    min_readings: int = STUCK_READINGS,
 ) -> DataFrame:
     """The stretches in which a sensor repeated exactly one value, for long enough to be suspect."""
 

@@ -7,7 +7,7 @@ over what a slice needs to know of the others.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import accumulate
 from typing import Literal
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import interval
-from sensorlake.operators.grouping import stack
 from sensorlake.operators.skew import hot_keys
 from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize, spool
@@ -60,24 +59,94 @@ def _with_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> Dat
     return sliced.join(F.broadcast(carry), [*keys, _SLICE], "left")
 
 
-def with_adjacent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``previous`` and ``next``: the ``value`` of the adjacent rows of the series, null at its ends.
+@dataclass(frozen=True)
+class SlicedSeries:
+    """Series that are sliced and shuffled once, however many steps then look along them.
 
-    Keys and value must not be null, and ``order`` must leave no ties.
+    A step may use the columns of those before it. Keys must not be null, and ``order`` must leave no ties.
     """
-    sliced, hot = _slice(rows, keys, order)
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    before, after = F.lag(value).over(in_slice), F.lead(value).over(in_slice)
-    if hot is not None:
-        position = F.struct(*order)
-        slices = Window.partitionBy(*keys).orderBy(_SLICE)
-        carry = hot.groupBy(*keys, _SLICE).agg(
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    sliced: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedSeries":
+        """Find the hot series among ``rows``, and cut them into slices."""
+        return cls(keys, order, *_slice(rows, keys, order))
+
+    def rows(self) -> DataFrame:
+        """All rows, with the columns that the steps have added."""
+        return self.sliced.drop(_SLICE)
+
+    def with_columns(self, **columns: Column) -> "SlicedSeries":
+        """Add columns that each row computes on its own."""
+        return self._after(lambda rows: rows.withColumns(columns))
+
+    def with_adjacent(self, value: Column) -> "SlicedSeries":
+        """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null. Null at the ends."""
+        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        inside = self.with_columns(previous=F.lag(value).over(in_slice), next=F.lead(value).over(in_slice))
+        if self.hot is None:
+            return inside
+        position, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carry = self.hot.groupBy(*self.keys, _SLICE).agg(
             F.lag(F.max_by(value, position)).over(slices).alias("_before"),
             F.lead(F.min_by(value, position)).over(slices).alias("_after"),
         )
-        sliced = _with_carry(sliced, carry, keys)
-        before, after = F.coalesce(before, "_before"), F.coalesce(after, "_after")
-    return sliced.select(*rows.columns, before.alias("previous"), after.alias("next"))
+        completed = {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
+        return inside._completed(carry, self.keys, completed)
+
+    def with_run(self, max_gap: timedelta, apart: Sequence[str] = ()) -> "SlicedSeries":
+        """Add to readings in time order their ``racha``: the ``lecturas``, ``desde`` and ``hasta`` of their run.
+
+        A run is a maximal sequence of successive readings with one ``valor``, each within ``max_gap`` of the last;
+        a null value is a run of its own. Readings that differ in the non-null columns ``apart`` pass each other by.
+        """
+        series, time = [*self.keys, *apart], F.col("fecha")
+        alone = F.struct(F.lit(1).alias("lecturas"), time.alias("desde"), time.alias("hasta"))
+        runs = self.with_columns(racha=alone)._after(
+            lambda rows: _merge_runs(rows, [*series, _SLICE], self.order, max_gap, "_part")
+        )
+        if runs.hot is not None:
+            part = F.struct("_part", "valor", "racha")
+            ends = runs.hot.groupBy(*series, _SLICE).agg(F.array(F.min(part), F.max(part)).alias("_ends"))
+            parts = ends.select(*series, _SLICE, F.inline(F.array_distinct("_ends")))
+            whole = _merge_runs(parts, series, [_SLICE, "_part"], max_gap, "_run", across=_SLICE)
+            carry = whole.select(*series, _SLICE, "_part", F.col("racha").alias("_whole"))
+            runs = runs._completed(carry, [*series, "_part"], {"racha": F.coalesce("_whole", "racha")})
+        return runs._after(lambda rows: rows.drop("_part"))
+
+    def _completed(self, carry: DataFrame, on: Sequence[str], columns: dict[str, Column]) -> "SlicedSeries":
+        return self._after(lambda rows: _with_carry(rows, carry, on).withColumns(columns).select(*rows.columns))
+
+    def _after(self, step: Callable[[DataFrame], DataFrame]) -> "SlicedSeries":
+        """The hot series take each step on their own too, so that later carries need not read the others."""
+        return replace(self, sliced=step(self.sliced), hot=None if self.hot is None else step(self.hot))
+
+
+def _merge_runs(
+    parts: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta, number: str, across: str | None = None
+) -> DataFrame:
+    """Give the parts of each run its ``number`` and whole ``racha``. Parts that are equal in ``across`` stay apart."""
+    in_order, run = Window.partitionBy(*keys).orderBy(*order), Window.partitionBy(*keys, number)
+    close = F.col("racha.desde") - F.lag("racha.hasta").over(in_order) <= interval(gap)
+    continues = close & (F.lag("valor").over(in_order) == F.col("valor"))
+    if across:
+        continues &= F.lag(across).over(in_order) != F.col(across)
+    totals = {"lecturas": F.sum, "desde": F.min, "hasta": F.max}
+    whole = F.struct(*(total(f"racha.{name}").over(run).alias(name) for name, total in totals.items()))
+    return (
+        parts.withColumn(number, F.when(continues, 0).otherwise(1))
+        .withColumn(number, F.sum(number).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("racha", whole)
+    )
+
+
+def with_adjacent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """`SlicedSeries.with_adjacent` as the only step."""
+    return SlicedSeries.of(rows, keys, order).with_adjacent(value).rows()
 
 
 @dataclass(frozen=True)
@@ -154,21 +223,6 @@ def reading_runs(
     return runs.where(long_enough).drop(_SLICE, "_at_edge")
 
 
-def with_run_length(readings: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``racha``: the number of readings in the one of some `reading_runs` that holds the reading, else null.
-
-    Each run is put in front of its first reading, and every reading looks back to the latest one. A reading
-    belongs to that run if it lies within its time and its range of values.
-    """
-    run = F.struct("desde", "primera_id", "hasta", "minimo", "maximo", "lecturas").alias("_start")
-    starts = runs.select(*keys, F.col("desde").alias("fecha"), F.col("primera_id").alias("id"), run)
-    merged = with_running(stack([readings, starts]), keys, ["fecha", "id"], _run=Running("max", F.col("_start")))
-    latest = F.col("_run")
-    inside = (F.col("fecha") <= latest["hasta"]) & F.col("valor").between(latest["minimo"], latest["maximo"])
-    length = F.when(inside, latest["lecturas"]).alias("racha")
-    return merged.where(F.col("_start").isNull()).select(*readings.columns, length)
-
-
 def _in_time_order(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("desde", "primera_id")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import day_of, month_of
-from sensorlake.operators.faults import stuck_sensor_runs
+from sensorlake.functions.times import day_of, interval, month_of
+from sensorlake.operators.faults import STUCK_GAP, STUCK_READINGS, STUCK_SPAN
 from sensorlake.operators.grouping import stack
-from sensorlake.operators.ordered import with_adjacent, with_run_length
+from sensorlake.operators.ordered import SlicedSeries
 from sensorlake.operators.outliers import OutlierTest, fence_class, with_fence_limits
 from sensorlake.operators.quantiles import aggregate_with_quantiles
 from sensorlake.operators.readings import SERIES, plausible
@@ -35,18 +35,26 @@ def flag_readings(readings: DataFrame, fence: float = OutlierTest.fence) -> Data
         return rows.select(*readings.columns, F.when(failed, flag).alias("marca"))
 
     impossible = readings.where(~F.col("valor").between(*TEMPERATURE_RANGE) | F.col("valor").isNull())
-    in_sequence = with_adjacent(plausible(readings), SERIES, ["fecha", "id"], F.col("fecha"))
-    latest = materialize(flagged(in_sequence, F.col("next") == F.col("fecha"), SUPERSEDED))
+    tested = materialize(_flag_by_sequence(plausible(readings)))
 
-    runs = stuck_sensor_runs(latest.where(passed)).withColumns(dict.fromkeys(("minimo", "maximo"), F.col("valor")))
-    in_runs = with_run_length(latest.where(passed), materialize(runs), SERIES)
-    moving = materialize(flagged(in_runs, F.col("racha").isNotNull(), STUCK))
-
-    month, remaining = ["estacion_id", "mes"], moving.where(passed).withColumn("mes", month_of(F.col("fecha")))
+    month, remaining = ["estacion_id", "mes"], tested.where(passed).withColumn("mes", month_of(F.col("fecha")))
     fences = with_fence_limits(aggregate_with_quantiles(remaining, month, "valor", {"q1": 0.25, "q3": 0.75}), fence)
     judged = flagged(lookup(remaining, fences, month, derived_from=readings), fence_class().isNotNull(), OUTLYING)
-    failures = [flagged(impossible, F.lit(True), OUT_OF_RANGE), latest.where(~passed), moving.where(~passed)]
-    return stack([*failures, judged.fillna(VALID, "marca")])
+    return stack([flagged(impossible, F.lit(True), OUT_OF_RANGE), tested.where(~passed), judged.fillna(VALID, "marca")])
+
+
+def _flag_by_sequence(readings: DataFrame) -> DataFrame:
+    """Add the ``marca`` `SUPERSEDED` or `STUCK`, or null. Both tests share one shuffle."""
+    series = (
+        SlicedSeries.of(readings, SERIES, ["fecha", "id"])
+        .with_adjacent(F.col("fecha"))
+        .with_columns(superseded=F.col("next").eqNullSafe(F.col("fecha")))
+        .with_run(STUCK_GAP, apart=["superseded"])
+    )
+    run = F.col("racha")
+    stuck = (run["lecturas"] >= STUCK_READINGS) & (run["hasta"] - run["desde"] >= interval(STUCK_SPAN))
+    flag = F.when(F.col("superseded"), SUPERSEDED).when(stuck, STUCK)
+    return series.rows().select(*readings.columns, flag.alias("marca"))
 
 
 def daily_figures(flagged: DataFrame) -> DataFrame:
