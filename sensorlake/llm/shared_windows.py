@@ -7,10 +7,10 @@
    signature occurs in one document only cannot be a repeat, and goes no further.
 3. Each shared signature is given to the *shard* of one of its documents. Consecutive windows thus
    travel together, as one *stretch* of text.
-4. The holders of a very common signature are cut into *slices*, and each slice is searched on its own.
-   Windows that are the earliest in their slice then meet again, spread by their own hash, in fewer
-   and fewer slices. No task ever sees all copies of a passage.
-5. Slices count documents, so a long one that keeps repeating itself would still flood a shard. Its *echoes*,
+4. A signature with too many documents or too many bytes for a shard is cut into *slices*, also within a long
+   document, and each slice is searched on its own. Windows that are the earliest in their slice then meet again,
+   spread by their own hash, in fewer and fewer slices. No task ever sees all copies of a passage.
+5. All repeats within the earliest document would still meet in the end. So the *echoes* of a long document,
    the windows that repeat its own earlier ones, stay behind and take the verdict of their first occurrence.
 
 Hashes only decide where text goes. A collision sends along a stretch that then matches nothing.
@@ -37,6 +37,8 @@ _STRETCHES = (
     "shard long, doc_id array<long>, block array<long>, start array<long>, level array<long>, text array<binary>"
 )
 _CUT = "remainder binary, n_units long, n_removed long, removed_spans array<struct<start: long, end: long>>"
+# Slices take the shards in turn. Several for each even out the last, incomplete turn.
+_SLICES_PER_SHARD = 4
 
 
 class BlockedCorpus:
@@ -54,7 +56,9 @@ class BlockedCorpus:
         share_package(self._spark)
         rows, size = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
         blocks, self._shards = (group_count(self._spark, size, each) for each in (block_bytes, shard_bytes))
-        self._router = Router(length, by_words, blocks, rows, slice_documents, shard_bytes // slice_documents)
+        load_bytes = max(shard_bytes // slice_documents, 1)
+        loads = max(rows, _SLICES_PER_SHARD * (size or 0) // load_bytes)
+        self._router = Router(length, by_words, blocks, loads, slice_documents, load_bytes)
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
             id_or_latest().alias("doc_id"),

@@ -2,11 +2,15 @@
 
 Census entries and their replies are single 64-bit numbers, since there is one for every few windows::
 
-    entry:  signature (32 bits) | claim (24) | documents (8)
+    entry:  signature (32 bits) | claim (24) | loads (7) | in several documents (1)
     reply:  signature (32 bits) | home (27)  | level (5)
 
 The document with the smallest claim gives a signature its home, a hash that picks the shard. The level is
 the binary logarithm of the number of slices. Home and level together are the signature's route.
+
+Slices are sized in *loads*. A signature has one for each of its documents or, if that is more, one for
+each ``load_bytes`` of the text that it sends. All signatures of a claim share one home, so each occurrence
+weighs at least as much as a claim: the text around it may go the same way.
 """
 
 from collections.abc import Iterator
@@ -40,13 +44,15 @@ _CLAIM_BYTES = 4096
 # Echoes are looked for in parts of at most so many windows, where one text has so many parts with one signature.
 _ECHO_WINDOWS = 64
 _ECHO_PARTS = 4
+# The numbers of loads that an entry can state: four to each doubling. Others are rounded up.
+_LOADS = np.unique(np.ceil(2 ** (np.arange(128) / 4))).astype(np.int64)
 _LEVEL_BITS = 5
 _LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class Router:
-    """Routes the windows of so many ``documents``, but not the echoes in those of over ``long_text_bytes``.
+    """Routes the windows of a corpus of so many ``loads``, but not the echoes in texts of over ``load_bytes``.
 
     The census has as many buckets as there are ``blocks``.
     """
@@ -54,25 +60,30 @@ class Router:
     length: int
     by_words: bool
     blocks: int
-    documents: int
-    slice_documents: int
-    long_text_bytes: int
+    loads: int
+    slice_loads: int
+    load_bytes: int
 
     @property
     def top_level(self) -> int:
-        """The level of a signature that all documents have."""
-        return min(max((self.documents - 1) // self.slice_documents, 0).bit_length(), (1 << _LEVEL_BITS) - 1)
+        """The level of a signature that all windows have."""
+        return min(max((self.loads - 1) // self.slice_loads, 0).bit_length(), (1 << _LEVEL_BITS) - 1)
 
     @property
     def levels_per_pass(self) -> int:
         """By how much the level falls when the earliest windows of many slices meet in one."""
-        return self.slice_documents.bit_length() - 1
+        return self.slice_loads.bit_length() - 1
 
     @property
     def passes(self) -> int:
         """How often the shards must be searched until no slices are left."""
         return 1 + -(-self.top_level // self.levels_per_pass)
 
+    @property
+    def section(self) -> int:
+        """The units, some 30 KB of text, after which a hot stretch is cut to go on in another slice."""
+        return 1 << 12 if self.by_words else 1 << 15
+
     def units(self, block: pa.Table) -> Units:
         """The texts of a block."""
         return Units(Texts.of(block["text"]), self.by_words, self.length)
@@ -80,15 +91,19 @@ class Router:
     def census(self, block: pa.Table) -> dict:
         """One entry for each signature of a block, however many of its documents have it."""
         units = self.units(block)
-        starts, _, signatures, text = self._signature_runs(units)
-        part = (units.byte_spans(starts, starts + 1)[0] - units.texts.offsets[text]) // _CLAIM_BYTES
+        starts, ends, signatures, text = self._signature_runs(units)
+        first_bytes, last_bytes = units.byte_spans(starts, ends + self.length - 1)
+        part = (first_bytes - units.texts.offsets[text]) // _CLAIM_BYTES
         claims = (hash_rows(block["doc_id"].to_numpy()[text] + text, part) >> 40).view(np.int64)
         order = stable_order(signatures)
         signatures = signatures[order]
         groups = run_offsets(signatures)
-        documents = np.minimum(piece_sums(run_heads(signatures, text[order]), groups), 255)
+        documents = piece_sums(run_heads(signatures, text[order]), groups)
+        sent = piece_sums(np.maximum(last_bytes - first_bytes, _CLAIM_BYTES)[order], groups)
+        loads = np.maximum(documents, sent // self.load_bytes)
+        weights = (np.searchsorted(_LOADS, loads) << 1) | (documents > 1)
         distinct = signatures[groups[:-1]]
-        entries = (distinct << 32) | (np.minimum.reduceat(claims[order], groups[:-1]) << 8) | documents
+        entries = (distinct << 32) | (np.minimum.reduceat(claims[order], groups[:-1]) << 8) | weights
         parcels = pack("bucket", distinct >> 32, entries=entries)
         return parcels | {"block": np.full(len(parcels["bucket"]), block["block"][0].as_py())}
 
@@ -98,12 +113,13 @@ class Router:
         order = stable_order(entries >> 32)
         entries, blocks = entries[order], np.repeat(bucket["block"].to_numpy(), parcel_sizes(bucket, "entries"))[order]
         groups = run_offsets(entries >> 32)
-        documents = np.repeat(piece_sums(entries & 255, groups), np.diff(groups))
+        holders = np.diff(groups)
+        loads = np.repeat(piece_sums(_LOADS[(entries & 255) >> 1], groups), holders)
         claims = (entries & _LOW_HALF) >> 8
         winners = np.minimum.reduceat((claims << 32) | blocks, groups[:-1])
-        shared = np.flatnonzero(documents > 1)
-        levels = np.minimum(np.frexp((documents[shared] - 1) // self.slice_documents)[1], self.top_level)
-        homes = (scramble(np.repeat(winners, np.diff(groups))[shared]) >> (32 + _LEVEL_BITS)).view(np.int64)
+        shared = np.flatnonzero(np.repeat(holders > 1, holders) | (entries & 1))
+        levels = np.minimum(np.frexp((loads[shared] - 1) // self.slice_loads)[1], self.top_level)
+        homes = (scramble(np.repeat(winners, holders)[shared]) >> (32 + _LEVEL_BITS)).view(np.int64)
         parcels = pack("block", blocks[shared], routes=(entries[shared] & ~_LOW_HALF) | (homes << _LEVEL_BITS) | levels)
         return parcels | {"bucket": np.full(len(parcels["block"]), bucket["bucket"][0].as_py())}
 
@@ -116,7 +132,8 @@ class Router:
         starts, ends, signatures, text = self._signature_runs(units, np.union1d(*merge_spans(echoes, echoes + counts)))
         reply = pc.index_in(pa.array(signatures), pa.array(known)).fill_null(-1).to_numpy()
         route = np.append(routes & _LOW_HALF, -1)[reply]
-        runs = run_offsets(route, text, starts - offsets_of(ends - starts)[:-1])
+        sections = np.where(route % (1 << _LEVEL_BITS) > 0, starts // self.section, 0)
+        runs = run_offsets(route, text, sections, starts - offsets_of(ends - starts)[:-1])
         shared = route[runs[:-1]] >= 0
         first, last = runs[:-1][shared], runs[1:][shared] - 1
         ids, blocks = (block[name].to_numpy()[text[first]] for name in ("doc_id", "block"))
@@ -161,7 +178,7 @@ class Router:
     def _echoes(self, units: Units) -> np.ndarray:
         """Runs of windows that their long text has had before, byte for byte: first window, windows, and source."""
         bounds = units.texts.offsets
-        chosen = np.flatnonzero(np.diff(bounds) > self.long_text_bytes)
+        chosen = np.flatnonzero(np.diff(bounds) > self.load_bytes)
         long = Units(units.texts.excerpts(bounds[chosen], bounds[chosen + 1]), self.by_words, self.length)
         starts, ends, signatures, text = self._signature_runs(long)
         parts, (kind, _) = -(-(ends - starts) // _ECHO_WINDOWS), factorize(hash_rows(signatures, text))
@@ -188,8 +205,9 @@ class Router:
         return Units(texts, self.by_words, self.length)
 
     def _parcels(self, stretches: Stretches, homes: np.ndarray, shards: int) -> dict:
-        slice_numbers = hash_rows(stretches.doc_id, stretches.block).view(np.int64) & ((1 << stretches.level) - 1)
-        destinations = (hash_rows(homes, slice_numbers) % shards).view(np.int64)
+        """Each section of a document draws a slice. The slices of a home take the shards in turn."""
+        draws = hash_rows(stretches.doc_id, stretches.block, stretches.start // self.section).view(np.int64)
+        destinations = ((scramble(homes) % shards).view(np.int64) + (draws & ((1 << stretches.level) - 1))) % shards
         columns = {name: getattr(stretches, name) for name in ("doc_id", "block", "start", "level")}
         return pack("shard", destinations, **columns, text=stretches.units.texts.to_arrow())
 

@@ -107,15 +107,44 @@ def test_texts_that_repeat_themselves_equal_brute_force(spark, remove, by_words)
     assert_rows(cut.select("doc_id", "removed_spans"), zip((doc_id for doc_id, _ in rows), expected))
 
 
-@pytest.mark.parametrize("by_words", [False, True])
-def test_texts_that_repeat_themselves_flood_no_shard(spark, by_words):
+def shard_sizes(corpus):
+    """The bytes of text that each shard is sent from the blocks."""
+
     def weigh_stretches(arrivals):
         arrived = list(arrivals)
         size = structs(size=np.array([sum(len(stretches.units.texts.data) for stretches in arrived)]))
         yield arrived[0], size, np.zeros(arrived[0].units.offsets[-1], bool)
 
+    return [row.size for row in corpus.search(weigh_stretches, "size: long").collect() if row.size]
+
+
+@pytest.mark.parametrize("by_words", [False, True])
+def test_texts_that_repeat_themselves_flood_no_shard(spark, by_words):
     corpus = BlockedCorpus(documents(spark, enumerate(["ka " * 20_000] * 200)), 50, by_words, 1 << 20, 1 << 18, 1_024)
-    assert 0 < corpus.search(weigh_stretches, "size: long").agg(F.max("size")).first()[0] < 1 << 18
+    assert 0 < max(shard_sizes(corpus)) < 1 << 18
+
+
+def padded_listings(count, lines, by_words):
+    """Numbers amid one and the same padding. Their windows differ, but mostly have the signature of the padding."""
+    padding = prose(7, 44) if by_words else prose(7, 44)[:42]
+    for doc_id in range(count):
+        numbers = np.random.default_rng(doc_id).integers(10 * lines, size=lines)
+        yield doc_id, "".join(f"{number} {padding} " for number in numbers)
+
+
+@pytest.mark.parametrize("by_words", [False, True])
+def test_a_few_long_texts_with_one_signature_are_sliced_by_bytes(spark, by_words):
+    docs = documents(spark, padded_listings(3, 40_000, by_words))
+    sizes = shard_sizes(BlockedCorpus(docs, 50, by_words, 1 << 20, 1 << 20, 1_024))
+    assert len(sizes) >= 6 and max(sizes) < 1.5 * np.mean(sizes)
+
+
+@pytest.mark.parametrize(("remove", "by_words"), [(remove_repeated_bytes, False), (remove_repeated_words, True)])
+def test_texts_that_are_cut_between_slices_equal_brute_force(spark, remove, by_words):
+    rows = list(padded_listings(3, 1_200, by_words))
+    cut = remove(documents(spark, rows), shard_bytes=20_000)
+    expected = [marked_runs(marks) for _, marks in repeated_units(rows, 50, by_words)]
+    assert_rows(cut.select("doc_id", "removed_spans"), enumerate(expected))
 
 
 def test_the_memory_budget_holds_without_a_folder_to_spill_to(spark, monkeypatch):
