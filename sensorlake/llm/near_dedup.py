@@ -9,7 +9,8 @@
 5. Connected components of the verified links are the groups.
 
 A set, a bucket, a hub or a component may hold a third of all rows. Each is therefore aggregated before
-it is shuffled, and joined back by `lookup`, which salts hot keys.
+it is shuffled, and joined back by `lookup`, which salts hot keys. Most texts resemble no other, and
+Bloom filters keep those out of every shuffle.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from sensorlake.llm.frames import LATEST_ID, Store, append_computed, group_count
 from sensorlake.llm.near_links import Similarity
 from sensorlake.llm.parcels import arrow_schema
 from sensorlake.operators.components import connected_components
+from sensorlake.operators.prefilter import certain_misses, possible_matches
 from sensorlake.operators.skew import lookup, never_broadcast
 from sensorlake.sources.scratch import materialize
 
@@ -50,9 +52,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = 512) -> DataFrame:
     """Keep exactly one row, unchanged, of each of the `near_duplicate_groups`: one with the smallest id."""
-    firsts = _groups(docs, similarity, tile_nodes).where(F.col("first") == F.struct(*_IDENTITY)).select(*_IDENTITY)
-    kept = docs.select(*_identity(), F.struct("*").alias("row")).join(firsts, _IDENTITY, "left_semi")
-    return kept.dropDuplicates(_IDENTITY).select("row.*")
+    is_first = (F.col("first") == F.struct(*_IDENTITY)).alias("is_first")
+    counted = _groups(docs, similarity, tile_nodes).groupBy(*_IDENTITY, is_first).count()
+    surplus = materialize(counted.where(~F.col("is_first") | (F.col("count") > 1)))
+    rows = docs.select(*_identity(), F.struct("*").alias("row"))
+    doubtful = possible_matches(rows, surplus, _IDENTITY).dropDuplicates(_IDENTITY)
+    cleared = doubtful.join(surplus.where(~F.col("is_first")), _IDENTITY, "left_anti")
+    return certain_misses(rows, surplus, _IDENTITY).union(cleared).select("row.*")
 
 
 def _identity() -> list[Column]:
@@ -72,9 +78,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFra
             .select("fingerprint", "n_shingles", "first.*", F.monotonically_increasing_id().alias("node"))
         )
         members = store(_shared_buckets(nodes, similarity, store))
-        central = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality")).join(nodes, "node")
-        with_texts = central.join(texts.drop("doc_id"), _IDENTITY).dropDuplicates(_IDENTITY)
-        candidates = store(with_texts.withColumn("bytes", F.octet_length("text")))
+        candidates = store(_candidates(members, nodes, texts.drop("doc_id"), store))
         links = _Linker(similarity, members, candidates, tile_nodes, store).links()
 
         linked = connected_components(links).join(nodes, "node")
@@ -94,6 +98,14 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity, store: Store) -> D
     return lookup(never_broadcast(banded), store(sizes), ["bucket"])
 
 
+def _candidates(members: DataFrame, nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The nodes that share a bucket, each with its ``centrality``, its ``text`` and the ``bytes`` of that."""
+    centralities = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality"))
+    central = store(centralities.join(possible_matches(nodes, members, ["node"]), "node"))
+    needed = possible_matches(texts, central, _IDENTITY).dropDuplicates(_IDENTITY)
+    return central.join(never_broadcast(needed), _IDENTITY).withColumn("bytes", F.octet_length("text"))
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Finds links among the ``candidates``, the nodes that are ``members`` of shared buckets."""

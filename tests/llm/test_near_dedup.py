@@ -70,8 +70,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept, [(*row, "mine", "mine", "mine") for row in expected])
 
 
+def test_texts_that_resemble_no_other_are_never_shuffled(spark, configure, measure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [np.random.default_rng(seed).bytes(15_000).hex(" ", 15) for seed in range(200)]
+    docs = documents(spark, enumerate([*texts, texts[0], edited(texts[1], 2, 0)]))
+    with measure() as work:
+        assert_rows(drop_near_duplicates(docs), enumerate(texts))
+    assert work.bytes_shuffled < sum(map(len, texts)) / 5
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_a_threshold_that_the_bands_cannot_serve_is_refused():
