@@ -1,6 +1,7 @@
 """Removing byte strings that an earlier document already has, found in suffix arrays.
 
-Each shard of `shared_windows` becomes one text, whose suffixes are sorted by external induction.
+Most of a shard of `shared_windows` shares only half a window with other text. So it is first cut down to the passages
+in which whole windows may recur. These become one text, whose suffixes are sorted by external induction.
 Suffixes that share a whole window with their neighbour form a group, and in each group all windows
 but those of the smallest ``doc_id`` are repeats.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import ranges, slices, span_mask, weighted_slices
+from sensorlake.llm.arrays import merge_spans, ranges, slices, span_mask, weighted_slices, window_hashes
 from sensorlake.llm.induced_sort import sorted_suffixes
 from sensorlake.llm.parcels import structs
 from sensorlake.llm.shared_windows import BlockedCorpus, unfold
@@ -102,6 +103,57 @@ class _Shard:
 
     def repeated(self, length: int, space: SpillSpace) -> np.ndarray:
         """Where in ``text`` a window starts that an earlier document has too."""
+        passages = _Shard.gather(self._passages(length, space), length, space)
+        repeated = space.zeros(len(self.text), bool)
+        for stretches, is_repeat in passages.verdicts(passages._repeated_suffixes(length, space), length, space):
+            repeated[ranges(stretches.start, np.diff(stretches.units.offsets))[is_repeat]] = True
+        return repeated
+
+    def verdicts(self, repeated: np.ndarray, length: int, space: SpillSpace) -> Iterator[tuple[Stretches, np.ndarray]]:
+        """The stretches as they arrived, and which of their windows are ``repeated`` or lie in a later copy."""
+        for rows in (self.copies[part] for part in slices(len(self.copies), space.batch)):
+            for part in weighted_slices(rows[:, -1], 32 * space.batch):
+                *columns, places, sizes = np.ascontiguousarray(rows[part].T)
+                texts = Texts(self.text, self.offsets).excerpts(places, places + sizes)
+                stretches = Stretches(*columns, Units(texts, False, length))
+                later_copy = stretches.doc_id > self.doc_ids[np.searchsorted(self.offsets, places)]
+                starts, ends = texts.offsets[:-1][later_copy], texts.offsets[1:][later_copy] - length + 1
+                yield stretches, repeated[ranges(places, sizes)] | span_mask(starts, ends, len(texts.data))
+
+    def _passages(self, length: int, space: SpillSpace) -> Iterator[Stretches]:
+        """The parts of the stretches that `_may_recur` covers. Each has its place in ``text`` as its start."""
+        may_recur = self._may_recur(length, space)
+        for part in slices(len(may_recur), space.memory_bytes // 2 + 1):
+            first, after = _runs(may_recur[part]) + part.start
+            # Spans that lack their last byte merge where they overlap, but not where one stretch follows another.
+            starts, lasts = merge_spans(first, after + length - 2)
+            if len(starts):
+                doc_ids, none = self.doc_ids[np.searchsorted(self.offsets, starts, "right") - 1], np.zeros_like(starts)
+                texts = Texts(self.text, self.offsets).excerpts(starts, lasts + 1)
+                yield Stretches(doc_ids, none, starts, none, Units(texts, False, length))
+
+    def _may_recur(self, length: int, space: SpillSpace) -> np.ndarray:
+        """Where in ``text`` a window starts whose hash another has too. No other window can equal any."""
+        units, bits = Units(Texts(self.text, self.offsets), False, length), len(self.text).bit_length()
+        entries, filled = space.zeros(int(self.offsets[-1]) - (length - 1) * len(self.doc_ids), np.int64), 0
+        for part in slices(self.offsets[-1] - length + 1, 2 * space.batch):
+            first, last = units.text_of(np.array([part.start, part.stop - 1]))
+            bounds = self.offsets[first : last + 2]
+            starts, ends = (np.clip(edges, part.start, part.stop) for edges in (bounds[:-1], bounds[1:] - length + 1))
+            positions = ranges(starts, ends - starts)
+            hashes = window_hashes(units.hashes(slice(part.start, part.stop + length - 1)), length).view(np.int64)
+            entries[filled : filled + len(positions)] = hashes[positions - part.start] >> bits << bits | positions
+            filled += len(positions)
+        entries.sort()
+        may_recur = space.zeros(len(self.text), bool)
+        for part in slices(len(entries) - 1, 2 * space.batch):
+            some = entries[part.start : part.stop + 1]
+            alike = np.flatnonzero((some[1:] ^ some[:-1]) >> bits == 0)
+            may_recur[some[np.append(alike, alike + 1)] & ((1 << bits) - 1)] = True
+        return may_recur
+
+    def _repeated_suffixes(self, length: int, space: SpillSpace) -> np.ndarray:
+        """`repeated`, from the suffix array of all of ``text``."""
         repeated = space.zeros(len(self.text), bool)
         only_distinct_windows = self.batches == 1 and self.offsets[-1] == length * len(self.doc_ids)
         if only_distinct_windows:
@@ -129,21 +181,18 @@ def _equal_windows(suffixes: Iterator[tuple[np.ndarray, np.ndarray]], length: in
 
 def _search_shard(length: int, space: SpillSpace, arrivals: Iterator[Stretches]) -> Iterator[tuple]:
     shard = _Shard.gather(arrivals, length, space)
-    repeated = shard.repeated(length, space)
-    for rows in (shard.copies[part] for part in slices(len(shard.copies), space.batch)):
-        for part in weighted_slices(rows[:, -1], 32 * space.batch):
-            *columns, places, sizes = np.ascontiguousarray(rows[part].T)
-            texts = Texts(shard.text, shard.offsets).excerpts(places, places + sizes)
-            stretches = Stretches(*columns, Units(texts, False, length))
-            later_copy = stretches.doc_id > shard.doc_ids[np.searchsorted(shard.offsets, places)]
-            starts, ends = texts.offsets[:-1][later_copy], texts.offsets[1:][later_copy] - length + 1
-            is_repeat = repeated[ranges(places, sizes)] | span_mask(starts, ends, len(texts.data))
-            yield stretches, _spans(stretches, is_repeat), ~is_repeat
+    for stretches, is_repeat in shard.verdicts(shard.repeated(length, space), length, space):
+        yield stretches, _spans(stretches, is_repeat), ~is_repeat
+
+
+def _runs(marks: np.ndarray) -> np.ndarray:
+    """Where the runs of true values start, and where they end."""
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T
 
 
 def _spans(stretches: Stretches, is_repeat: np.ndarray) -> pa.StructArray:
     """The bytes that each run of repeated windows covers in its block."""
-    first, after = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
+    first, after = _runs(is_repeat)
     of = stretches.units.text_of(first)
     shift = stretches.start[of] - stretches.units.offsets[of]
     return structs(block=stretches.block[of], start=first + shift, end=after + shift + stretches.units.length - 1)

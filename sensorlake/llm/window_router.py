@@ -2,7 +2,7 @@
 
 Census entries and their replies are single 64-bit numbers, since there is one for every few windows::
 
-    entry:  signature (32 bits) | claim (24) | loads (7) | in several documents (1)
+    entry:  signature (32 bits) | claim (19) | log2 of the bytes per load (5) | loads (7) | in several documents (1)
     reply:  signature (32 bits) | home (27)  | level (5)
 
 The document with the smallest claim gives a signature its home, a hash that picks the shard. The level is
@@ -11,6 +11,10 @@ the binary logarithm of the number of slices. Home and level together are the si
 Slices are sized in *loads*. A signature has one for each of its documents or, if that is more, one for
 each ``load_bytes`` of the text that it sends. All signatures of a claim share one home, so each occurrence
 weighs at least as much as a claim: the text around it may go the same way.
+
+Slicing is dear for a common *phrase*, because its windows mostly differ and so all travel again, one by one. The
+larger the corpus, the more phrases have too many loads. Such a signature leaves its claim for a home of its own,
+where only its own bytes count, and is sliced only if those are too many.
 """
 
 from collections.abc import Iterator
@@ -46,6 +50,8 @@ _ECHO_WINDOWS = 64
 _ECHO_PARTS = 4
 # The numbers of loads that an entry can state: four to each doubling. Others are rounded up.
 _LOADS = np.unique(np.ceil(2 ** (np.arange(128) / 4))).astype(np.int64)
+# A signature that sends at most so many bytes for each load is a phrase.
+_PHRASE_BYTES = 192
 _LEVEL_BITS = 5
 _LOW_HALF = 0xFFFFFFFF
 
@@ -94,32 +100,38 @@ class Router:
         starts, ends, signatures, text = self._signature_runs(units)
         first_bytes, last_bytes = units.byte_spans(starts, ends + self.length - 1)
         part = (first_bytes - units.texts.offsets[text]) // _CLAIM_BYTES
-        claims = (hash_rows(block["doc_id"].to_numpy()[text] + text, part) >> 40).view(np.int64)
+        claims = (hash_rows(block["doc_id"].to_numpy()[text] + text, part) >> 45).view(np.int64)
         order = stable_order(signatures)
         signatures = signatures[order]
         groups = run_offsets(signatures)
         documents = piece_sums(run_heads(signatures, text[order]), groups)
         sent = piece_sums(np.maximum(last_bytes - first_bytes, _CLAIM_BYTES)[order], groups)
         loads = np.maximum(documents, sent // self.load_bytes)
-        weights = (np.searchsorted(_LOADS, loads) << 1) | (documents > 1)
+        magnitudes = np.frexp((piece_sums((last_bytes - first_bytes)[order], groups) - 1) // loads)[1]
+        weights = (np.minimum(magnitudes, 31) << 8) | (np.searchsorted(_LOADS, loads) << 1) | (documents > 1)
         distinct = signatures[groups[:-1]]
-        entries = (distinct << 32) | (np.minimum.reduceat(claims[order], groups[:-1]) << 8) | weights
+        entries = (distinct << 32) | (np.minimum.reduceat(claims[order], groups[:-1]) << 13) | weights
         parcels = pack("bucket", distinct >> 32, entries=entries)
         return parcels | {"block": np.full(len(parcels["bucket"]), block["block"][0].as_py())}
 
     def routes(self, bucket: pa.Table) -> dict:
-        """Tell each block the route of its shared signatures: to the shard of the smallest claim."""
+        """Tell each block the route of its shared signatures: to the home of the smallest claim, or a phrase's own."""
         entries = unpack(bucket, "entries")
         order = stable_order(entries >> 32)
         entries, blocks = entries[order], np.repeat(bucket["block"].to_numpy(), parcel_sizes(bucket, "entries"))[order]
         groups = run_offsets(entries >> 32)
         holders = np.diff(groups)
-        loads = np.repeat(piece_sums(_LOADS[(entries & 255) >> 1], groups), holders)
-        claims = (entries & _LOW_HALF) >> 8
-        winners = np.minimum.reduceat((claims << 32) | blocks, groups[:-1])
+        stated = _LOADS[(entries & 255) >> 1]
+        loads, sizes = piece_sums(stated, groups), piece_sums(stated << ((entries >> 8) & 31), groups)
+        fits = sizes <= np.minimum(loads * _PHRASE_BYTES, self.slice_loads * self.load_bytes // 2)
+        phrases = np.flatnonzero((loads > self.slice_loads) & fits)
+        claims = (entries & _LOW_HALF) >> 13
+        owners = np.minimum.reduceat((claims << 32) | blocks, groups[:-1])
+        owners[phrases], loads[phrases] = entries[groups[phrases]] >> 32, 1
         shared = np.flatnonzero(np.repeat(holders > 1, holders) | (entries & 1))
-        levels = np.minimum(np.frexp((loads[shared] - 1) // self.slice_loads)[1], self.top_level)
-        homes = (scramble(np.repeat(winners, holders)[shared]) >> (32 + _LEVEL_BITS)).view(np.int64)
+        signature = owners_of(groups)[shared]
+        levels = np.minimum(np.frexp((loads[signature] - 1) // self.slice_loads)[1], self.top_level)
+        homes = (scramble(owners[signature]) >> (32 + _LEVEL_BITS)).view(np.int64)
         parcels = pack("block", blocks[shared], routes=(entries[shared] & ~_LOW_HALF) | (homes << _LEVEL_BITS) | levels)
         return parcels | {"bucket": np.full(len(parcels["block"]), bucket["bucket"][0].as_py())}
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sensorlake.llm import substring_dedup, suffix_dedup
 from sensorlake.llm.parcels import structs
 from sensorlake.llm.shared_windows import BlockedCorpus
+from sensorlake.llm.spill import SpillSpace
 from sensorlake.llm.substring_dedup import glue_paths, remove_repeated_words
 from sensorlake.llm.suffix_dedup import remove_repeated_bytes
 from sensorlake.llm.text import Texts
-from sensorlake.llm.windows import Units
+from sensorlake.llm.windows import Stretches, Units
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, marked_runs, prose, repeated_units
 
@@ -168,3 +169,40 @@ def test_a_span_that_differs_from_its_source_is_not_removed():
     (digest,) = substring_dedup._digests(units, np.array([0]), np.array([3])).to_pylist()
     starts, ends = substring_dedup._verified(units, pa.table({"start": [3, 6], "end": [6, 9], "digest": [digest] * 2}))
     assert (starts.tolist(), ends.tolist()) == ([3], [6])
+
+
+def texts_with_a_common_phrase(count):
+    """Made-up texts that share less than a window, except that every tenth also ends like the one before."""
+    phrase, rng = "as everyone in the valley has long known", np.random.default_rng(0)
+    noise = [rng.bytes(20).hex() for _ in range(2 * count)]
+    return [(number, noise[count + number] + phrase + noise[number - (number % 10 == 9)]) for number in range(count)]
+
+
+def test_a_common_phrase_that_fits_a_shard_is_not_sliced(spark):
+    def highest_level(arrivals):
+        for stretches in arrivals:
+            none_goes_on = np.zeros(stretches.units.offsets[-1], bool)
+            yield stretches, structs(level=stretches.level.max(initial=0, keepdims=True)), none_goes_on
+
+    rows = texts_with_a_common_phrase(300)
+    corpus = BlockedCorpus(documents(spark, rows), 50, False, 1 << 20, 1 << 20, 32)
+    assert {row.level for row in corpus.search(highest_level, "level: long").collect()} == {0}
+    cut = remove_repeated_bytes(documents(spark, rows), slice_documents=32).select("doc_id", "removed_spans")
+    assert_rows(cut, enumerate(marked_runs(marks) for _, marks in repeated_units(rows, 50, by_words=False)))
+
+
+def test_only_passages_in_which_windows_recur_are_suffix_sorted(monkeypatch):
+    rows, sort, sorted_bytes = texts_with_a_common_phrase(300), suffix_dedup.sorted_suffixes, []
+
+    def counting(text, *others):
+        sorted_bytes.append(len(text))
+        return sort(text, *others)
+
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", counting)
+    texts, ids, zeros = Texts.of(pa.array([text for _, text in rows])), np.arange(300), np.zeros(300, np.int64)
+    arrived = Stretches(ids, ids, zeros, zeros, Units(texts, False, 50))
+    results = suffix_dedup._search_shard(50, SpillSpace(None, 1 << 20), iter([arrived]))
+    found = [tuple(span.values()) for _, spans, _ in results for span in spans.to_pylist()]
+    marked = enumerate(marks for _, marks in repeated_units(rows, 50, by_words=False))
+    assert found == [(doc_id, *run) for doc_id, marks in marked for run in marked_runs(marks)]
+    assert 0 < sum(sorted_bytes) < len(texts.data) / 5
