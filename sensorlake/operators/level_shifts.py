@@ -2,16 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorlake.functions.numbers import MARGIN
-from sensorlake.operators.grouping import first_per_group
+from sensorlake.operators.grouping import first_per_group, stack
 from sensorlake.operators.neighbours import nearest_stations
+from sensorlake.operators.prefilter import possible_matches
 from sensorlake.operators.readings import station_days
 from sensorlake.operators.skew import lookup
 from sensorlake.operators.spatial import daily_anomalies, neighbour_days
 from sensorlake.schemas import Model
 from sensorlake.session import concurrently
 from sensorlake.sources.scratch import materialize
+from sensorlake.sources.tables import no_rows
 
 # A jump between two stations could be either's. It takes two neighbours that agree to tell whose.
 _MIN_WITNESSES = 2
@@ -21,6 +24,8 @@ _MIN_COMMON_DAYS = 8
 _EDGE_DAYS = 15
 
 _PAIR = ("estacion_id", "vecina_id")
+# What all passes so far have found at a station: the days at which it is cut, and the steps to add to earlier days.
+_FOUND = "estacion_id string, cuts array<date>, corrections array<struct<stretch: date, size: double>>"
 
 
 def best_splits(
@@ -76,25 +81,53 @@ def homogenize_series(model: Model, neighbours: int = 6, min_jump: float = 0.8,
     of the last, so recent days stay as measured. The next pass compares the corrected series, which
     uncovers steps that a larger one had hidden. Passes go on until no step is confirmed, which must happen
     because no day is cut twice. ``saltos`` counts the jumps found after a day.
+
+    A station is compared again only if its own series or a neighbour's has just changed, since nothing else can
+    change its verdict. The days are stored once, and corrected as they are read.
     """
     means = station_days(model["observaciones"]).select("estacion_id", "dia", F.col("promedio").alias("observado"))
     days, pairs = concurrently(
         means.sparkSession,
-        lambda: materialize(means.withColumns({"ajuste": F.lit(0.0), "stretch": F.lit(None).cast("date")})),
+        lambda: materialize(means),
         lambda: materialize(nearest_stations(model["estaciones"], neighbours).select(*_PAIR)),
     )
     adjusted = F.col("observado") + F.col("ajuste")
-    later_steps = F.filter("steps", lambda step: step["stretch"] > F.col("dia"))
-    correction = F.aggregate(later_steps, F.col("ajuste"), lambda total, step: total + step["size"])
+    found, pending = no_rows(means.sparkSession, StructType.fromDDL(_FOUND)), pairs
     while True:
-        differences = materialize(_pair_differences(days.withColumn("value", adjusted), pairs))
+        involved = stack(pending.select(F.col(side).alias("estacion_id")) for side in _PAIR)
+        current = _corrected(possible_matches(days, involved, ["estacion_id"]), found)
+        differences = materialize(_pair_differences(current.withColumn("value", adjusted), pending))
         steps = materialize(_confirmed_steps(differences, min_jump, min_score))
         if steps.isEmpty():
             break
-        corrected = {"ajuste": F.coalesce(correction, "ajuste"), "stretch": _stretch_after_cut()}
-        days = materialize(days.join(steps, "estacion_id", "left").withColumns(corrected).select(*days.columns))
+        found, pending = materialize(_with_steps(found, steps)), materialize(_pairs_affected(pairs, steps))
     jumps = F.dense_rank().over(Window.partitionBy("estacion_id").orderBy(F.desc("stretch"))) - 1
-    return days.select(*means.columns, "ajuste", adjusted.alias("homogeneizado"), jumps.alias("saltos"))
+    corrected = _corrected(days, found)
+    return corrected.select(*means.columns, "ajuste", adjusted.alias("homogeneizado"), jumps.alias("saltos"))
+
+
+def _corrected(days: DataFrame, found: DataFrame) -> DataFrame:
+    """Add each day's ``ajuste`` and the first day of its ``stretch``, by what has been ``found`` so far."""
+    later_steps = F.filter("corrections", lambda step: step["stretch"] > F.col("dia"))
+    correction = F.aggregate(later_steps, F.lit(0.0), lambda total, step: total + step["size"])
+    stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("dia")))
+    return days.join(found, "estacion_id", "left").select(
+        *days.columns, F.coalesce(correction, F.lit(0.0)).alias("ajuste"), stretch.alias("stretch")
+    )
+
+
+def _with_steps(found: DataFrame, steps: DataFrame) -> DataFrame:
+    """What has been ``found``, followed by the `_confirmed_steps` of one more pass."""
+    added = steps.select("estacion_id", F.array("desde").alias("new_cuts"), F.col("steps").alias("new_corrections"))
+    both = (F.coalesce(F.concat(name, f"new_{name}"), name, f"new_{name}").alias(name) for name in found.columns[1:])
+    return found.join(added, "estacion_id", "full").select("estacion_id", *both)
+
+
+def _pairs_affected(pairs: DataFrame, steps: DataFrame) -> DataFrame:
+    """All pairs of the stations that have one of the ``steps``, or a neighbour with one."""
+    stepped = steps.select("estacion_id")
+    beside = pairs.join(stepped.toDF("vecina_id"), "vecina_id", "left_semi").select("estacion_id")
+    return pairs.join(stepped.union(beside), "estacion_id", "left_semi")
 
 
 def _stretch_after_cut() -> Column:
