@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import interval
-from sensorlake.operators.skew import hot_keys
+from sensorlake.operators.skew import Load, key_hash, without_floats
 from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize, spool
 
@@ -43,15 +43,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str] = (), first: int
     return placed.withColumn("id", start + F.col("id") % (1 << _POSITION_BITS))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with a slice number that rises along ``order``, and those of the hot series alone."""
-    is_hot = hot_keys(rows, keys)
-    if is_hot is None:
-        return rows.withColumn(_SLICE, F.lit(0)), None
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None, Load]:
+    """All rows with a slice number that rises along ``order``, those of the hot series alone, and the load."""
+    load, hashed = Load.of(rows, keys), key_hash(rows, keys)
+    # Rows are not dealt out by floats, so the number of their only slice tells apart series that differ in those.
+    only_slice = F.lit(0) if list(keys) == without_floats(rows, keys) else F.pmod(hashed, F.lit(load.tasks)).cast("int")
+    if not load.hot:
+        return rows.withColumn(_SLICE, only_slice), None, load
+    is_hot = hashed.isin(*load.hot)
+    slices = _SLICES_PER_TASK * max(shuffle_partitions(rows.sparkSession), round(sum(load.hot.values())))
     ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
     hot = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return rows.where(~is_hot).withColumn(_SLICE, F.lit(0)).unionByName(hot), hot
+    return rows.where(~is_hot).withColumn(_SLICE, only_slice).unionByName(hot), hot, load
+
+
+def _deal_slices(sliced: DataFrame, keys: Sequence[str], load: Load) -> DataFrame:
+    """Give a task no more slices than it can sort in memory. A constant slice number is no part of a window's key."""
+    exact = without_floats(sliced, keys)
+    return load.deal(sliced, *exact, *([_SLICE] if load.hot or exact != list(keys) else []))
 
 
 def _with_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,6 +79,7 @@ class SlicedSeries:
     order: Sequence[str]
     sliced: DataFrame
     hot: DataFrame | None
+    undealt: Load | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedSeries":
@@ -87,7 +97,7 @@ class SlicedSeries:
     def with_adjacent(self, value: Column) -> "SlicedSeries":
         """Add ``previous`` and ``next``: the adjacent rows' ``value``, which must not be null. Null at the ends."""
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        inside = self.with_columns(previous=F.lag(value).over(in_slice), next=F.lead(value).over(in_slice))
+        inside = self._dealt().with_columns(previous=F.lag(value).over(in_slice), next=F.lead(value).over(in_slice))
         if self.hot is None:
             return inside
         position, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -106,7 +116,7 @@ class SlicedSeries:
         """
         series, time = [*self.keys, *apart], F.col("fecha")
         alone = F.struct(F.lit(1).alias("lecturas"), time.alias("desde"), time.alias("hasta"))
-        runs = self.with_columns(racha=alone)._after(
+        runs = self._dealt().with_columns(racha=alone)._after(
             lambda rows: _merge_runs(rows, [*series, _SLICE], self.order, max_gap, "_part")
         )
         if runs.hot is not None:
@@ -118,6 +128,12 @@ class SlicedSeries:
             runs = runs._completed(carry, [*series, "_part"], {"racha": F.coalesce("_whole", "racha")})
         return runs._after(lambda rows: rows.drop("_part"))
 
+    def _dealt(self) -> "SlicedSeries":
+        """The series after their one shuffle, which the first window asks for."""
+        if self.undealt is None:
+            return self
+        return replace(self._after(lambda rows: _deal_slices(rows, self.keys, self.undealt)), undealt=None)
+
     def _completed(self, carry: DataFrame, on: Sequence[str], columns: dict[str, Column]) -> "SlicedSeries":
         return self._after(lambda rows: _with_carry(rows, carry, on).withColumns(columns).select(*rows.columns))
 
@@ -174,8 +190,8 @@ class Running:
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
     """Add the named running totals. Each includes the row itself and any rows tied with it in ``order``."""
-    sliced, hot = _slice(rows, keys, order)
-    results = sliced.withColumns(
+    sliced, hot, load = _slice(rows, keys, order)
+    results = _deal_slices(sliced, keys, load).withColumns(
         {name: total.of(total.value).over(total.window([*keys, _SLICE], order)) for name, total in totals.items()}
     )
     if hot is not None:
@@ -202,7 +218,7 @@ def reading_runs(
     are ordered by ``fecha``, then ``id``. Returns the keys, ``label``, ``primera_id``, ``desde``,
     ``hasta``, ``lecturas``, ``minimo`` and ``maximo``.
     """
-    sliced, hot = _slice(readings.select(*keys, "id", "fecha", "valor"), keys, ["fecha", "id"])
+    sliced, hot, _ = _slice(readings.select(*keys, "id", "fecha", "valor"), keys, ["fecha", "id"])
     spans = with_label(sliced).select(*keys, _SLICE, "label", "id", "fecha", "valor")
     spans = spans.withColumnsRenamed({"id": "primera_id", "fecha": "desde", "valor": "minimo"})
     in_slice = _in_time_order(*keys, _SLICE)

@@ -10,7 +10,7 @@ from sensorlake.operators.ordered import SlicedSeries
 from sensorlake.operators.outliers import OutlierTest, fence_class, with_fence_limits
 from sensorlake.operators.quantiles import aggregate_with_quantiles
 from sensorlake.operators.readings import SERIES, plausible
-from sensorlake.operators.skew import lookup
+from sensorlake.operators.skew import in_bounded_tasks, lookup
 from sensorlake.schemas import TEMPERATURE_RANGE
 from sensorlake.sources.scratch import materialize
 
@@ -63,7 +63,8 @@ def daily_figures(flagged: DataFrame) -> DataFrame:
     The mean is that of the hourly means, so an hour with many readings weighs no more than another.
     """
     value = F.when(F.col("marca") == VALID, F.col("valor"))
-    hours = flagged.groupBy("estacion_id", day_of(F.col("fecha")).alias("dia"), F.hour("fecha")).agg(
+    by_day = in_bounded_tasks(flagged.withColumn("dia", day_of(F.col("fecha"))), ["estacion_id", "dia"])
+    hours = by_day.groupBy("estacion_id", "dia", F.hour("fecha")).agg(
         *(F.count_if(F.col("marca") == flag).alias(name) for flag, name in _COUNTS.items()),
         F.avg(value).alias("promedio"),
         F.min(value).alias("minimo"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.ordered import Running, with_running
-from sensorlake.operators.skew import crowd_limit, crowded_groups, lookup
+from sensorlake.operators.skew import crowd_limit, crowded_groups, in_bounded_tasks, lookup
+from sensorlake.session import is_small
 
 
 def aggregate_with_quantiles(
@@ -18,18 +19,18 @@ def aggregate_with_quantiles(
     first finds a narrow bracket that must contain each quantile. Clamping the values to the bracket
     leaves that quantile as it is, but leaves few distinct values. Keys must not be null.
     """
-    crowded = crowded_groups(rows, keys)
+    crowded, dealt = crowded_groups(rows, keys), rows if is_small(rows) else in_bounded_tasks(rows, keys)
     if crowded is None:
         together = F.percentile(value, list(fractions.values()))
         quantiles = [together[index].alias(name) for index, name in enumerate(fractions)]
     else:
         brackets = _brackets(lookup(rows, crowded, keys, "left_semi"), keys, value, fractions)
-        rows = lookup(rows, brackets, keys, "left", derived_from=crowded)
+        dealt = lookup(dealt, brackets, keys, "left", derived_from=crowded)
         quantiles = [
             F.percentile(_clamp(F.col(value), index), fraction).alias(name)
             for index, (name, fraction) in enumerate(fractions.items())
         ]
-    return rows.groupBy(*keys).agg(*others, *quantiles)
+    return dealt.groupBy(*keys).agg(*others, *quantiles)
 
 
 def aggregate_counted_values(

@@ -6,11 +6,12 @@ tasks; every row takes part in the result either way.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, TimestampNTZType
 
 from sensorlake.session import is_small, shuffle_partitions
 from sensorlake.sources.scratch import materialize
@@ -18,6 +19,9 @@ from sensorlake.sources.scratch import materialize
 # Session setting: the number of rows with one key that a single task may be given.
 CROWD_LIMIT = "spark.sensorlake.crowdLimit"
 _DEFAULT_CROWD_LIMIT = 500_000
+# Session setting: the number of rows that a task which sorts or groups them is given on average.
+TASK_ROWS = "spark.sensorlake.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 
 # A key at the limit appears this often in the sample, so its size is known to about 7%.
 _SAMPLED_AT_LIMIT = 200
@@ -32,6 +36,11 @@ def crowd_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWD_LIMIT, str(_DEFAULT_CROWD_LIMIT)))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of tasks that it takes to sort or group so many rows in memory."""
+    return max(math.ceil(rows / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))), 1)
+
+
 def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
     """A sample that can tell groups above ``limit`` rows from smaller ones, and the limit scaled to it."""
     share = min(1.0, _SAMPLED_AT_LIMIT / limit)
@@ -43,31 +52,79 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """For the hash of each hot key, how many tasks' worth of rows it holds.
+def without_floats(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys by which rows can be dealt out ahead of a join or window. Floats would be shuffled again."""
+    return [key for key in keys if not isinstance(rows.schema[key].dataType, DoubleType | FloatType)]
+
+
+@dataclass(frozen=True)
+class Load:
+    """About how many ``rows`` a table has, and how many each key above the crowd limit has, by its `key_hash`."""
+
+    spark: SparkSession
+    rows: float
+    crowded: dict[int, float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Load":
+        """Estimate both in one scan of the keys."""
+        spark = rows.sparkSession
+        sample, limit = _sample(rows.select(*keys), crowd_limit(spark))
+        counts = sample.select(key_hash(rows, keys).alias(_KEY)).rollup(_KEY).count()
+        large = counts.where((F.col("count") > limit) | F.col(_KEY).isNull()).collect()
+        sizes = {key: count * crowd_limit(spark) / limit for key, count in large}
+        return cls(spark, sizes.pop(None, 0), sizes)
+
+    @property
+    def tasks(self) -> int:
+        """The `tasks_for` all rows."""
+        return tasks_for(self.spark, self.rows)
+
+    @property
+    def is_heavy(self) -> bool:
+        """Whether Spark, which goes by a fixed setting and by compressed bytes, may choose too few tasks."""
+        return self.tasks > min(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+
+    @property
+    def hot(self) -> dict[int, float]:
+        """For the hash of each hot key, how many tasks' worth of rows it holds.
 
-    A key is hot if it exceeds both the crowd limit and an average task's load. So there are always fewer
-    hot keys than tasks, and all of them are found.
+        A key is hot if it exceeds both the crowd limit and an average task's load. So there are always fewer
+        hot keys than tasks, and all of them are found.
+        """
+        average = self.rows / max(self.tasks, shuffle_partitions(self.spark))
+        return {key: size / average for key, size in sorted(self.crowded.items()) if size > average}
+
+    def deal(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Shuffle a heavy load by the keys into enough tasks. What then needs equal keys together shuffles no more."""
+        return rows.repartition(self.tasks, *keys) if self.is_heavy else rows
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal rows out for an aggregate by at least these keys, whose groups are nearly as many as the rows.
+
+    Spark would first gather the groups of a whole input split in memory. A hot key is shared by many tasks.
+    ``sized_like`` names a table with about the same keys that is cheaper to scan.
     """
-    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    sample, limit = _sample(rows.select(*keys), crowd_limit(spark))
-    counts = sample.groupBy(key_hash(rows, keys).alias(_KEY)).count()
-    largest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), _KEY).take(tasks)
-    average = sample.count() / tasks if largest else 0
-    return {key: load / average for key, load in largest if load > average}
+    load = Load.of(rows if sized_like is None else sized_like, keys)
+    salt = [F.when(key_hash(rows, keys).isin(*load.hot), F.spark_partition_id())] if load.hot else []
+    return load.deal(rows, *keys, *salt)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that exceed both the crowd limit and an average task's load, if there are any."""
-    hot = _tasks_needed(rows, keys)
+    hot = Load.of(rows, keys).hot
     return key_hash(rows, keys).isin(*hot) if hot else None
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key, if there are any, with a number of salts in proportion to its work."""
-    hot = _tasks_needed(rows, keys)
-    salts = [math.ceil(_SALTS_PER_TASK * tasks) for tasks in hot.values()]
-    return rows.sparkSession.createDataFrame(pa.table({_KEY: list(hot), _SALTS: salts})) if hot else None
+    return _salts(Load.of(rows, keys))
+
+
+def _salts(load: Load) -> DataFrame | None:
+    salts = [math.ceil(_SALTS_PER_TASK * tasks) for tasks in load.hot.values()]
+    return load.spark.createDataFrame(pa.table({_KEY: list(load.hot), _SALTS: salts})) if salts else None
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -117,9 +174,14 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     times, which split a key within an input partition, and from that partition, which splits identical
     rows. Both stay the same when a task is retried.
     """
-    salts = salt_counts(rows, on)
+    load = Load.of(rows, on)
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return (load.deal(left, *keys) if keys == without_floats(left, keys) else left).join(right, keys, how)
+
+    salts = _salts(load)
     if salts is None:
-        return rows.join(other, list(on), how)
+        return join(rows, other, list(on))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(salts), key_hash(rows, on) == F.col(_KEY), "left").fillna(1, _SALTS).drop(_KEY)
@@ -129,4 +191,4 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     draw = F.hash(*telling).cast("long") if telling else 0
     salted = with_salts(rows).withColumn(_SALT, F.pmod(draw + F.spark_partition_id(), _SALTS))
     copied = with_salts(other).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
-    return salted.drop(_SALTS).join(copied.drop(_SALTS), [*on, _SALT], how).drop(_SALT)
+    return join(salted.drop(_SALTS), copied.drop(_SALTS), [*on, _SALT]).drop(_SALT)

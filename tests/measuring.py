@@ -46,6 +46,12 @@ class Work:
         """The most rows that any one task read from files."""
         return max(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self._of_kind("TaskEnd"))
 
+    @property
+    def most_rows_dealt(self) -> int:
+        """The most rows that any one task read from shuffles."""
+        reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in self._of_kind("TaskEnd"))
+        return max(read["Total Records Read"] for read in reads)
+
     def scans(self, path: str) -> list[str]:
         """The line of each scan that names this path, in the plans as they were finally run."""
         plans = {event["executionId"]: plan for event in self.events if (plan := event.get("physicalPlanDescription"))}
