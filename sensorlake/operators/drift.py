@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import commonest, stack
 from sensorlake.operators.ordered import Running, with_running
+from sensorlake.operators.prefilter import possible_matches, sparse_lookup
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import TIME_SERIES
+from sensorlake.session import is_small
 from sensorlake.sources.scratch import spool
 
 _POSITION = ["latitud", "longitud"]
@@ -25,9 +27,20 @@ def document_owners(stations: DataFrame, station_documents: DataFrame) -> DataFr
     return station_documents.join(codes, _POSITION).select(F.col("_id").alias("estacion_id"), "codigo")
 
 
+def _of_stations(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The readings with one of the ``codes``. If those cannot be broadcast, the other stations are taken out."""
+    if is_small(codes):
+        return lookup(readings, codes, ["codigo"], "left_semi")
+    others = spool(readings.select("codigo").distinct().join(codes, "codigo", "left_anti"))
+    return sparse_lookup(readings.dropna(subset="codigo"), others, ["codigo"], "left_anti")
+
+
 @dataclass(frozen=True)
 class Drift:
-    """The `document_owners`, and the owned documents and their stations' readings, ``ranked`` among their matches."""
+    """The `document_owners`, and the owned documents and their stations' readings, ``ranked`` among their matches.
+
+    Only surplus documents keep their ``_id`` there.
+    """
 
     owners: DataFrame
     ranked: DataFrame
@@ -41,8 +54,8 @@ class Drift:
         """
         owned = lookup(documents, owners, ["estacion_id"]).select(*_MATCH, "_id", "sensor_id")
         relational = readings.withColumnsRenamed({"estacion_id": "codigo", "sensor_id": "sensor_codigo"})
-        relational = lookup(relational.where("valor IS NOT NULL"), owners.select("codigo"), ["codigo"], "left_semi")
-        is_document = F.col("_id").isNotNull().cast("long")
+        relational = _of_stations(relational.where("valor IS NOT NULL"), owners.select("codigo"))
+        is_document, sensor = F.col("_id").isNotNull().cast("long"), F.col("sensor_codigo")
         ranked = with_running(
             stack([owned, relational.select(*_MATCH, "id", "sensor_codigo", "unidad_medida")]),
             _MATCH,
@@ -50,8 +63,12 @@ class Drift:
             readings_so_far=Running("sum", 1 - is_document),
             documents_so_far=Running("sum", is_document),
             documents_to_come=Running("sum", is_document, backwards=True),
+            sensors_so_far=Running("sum", sensor.isNotNull().cast("long")),
+            first_sensor=Running("min", sensor),
+            last_sensor=Running("max", sensor),
         )
-        return cls(owners, spool(ranked))
+        surplus_id = F.when(F.col("documents_so_far") > F.col("readings_so_far"), F.col("_id"))
+        return cls(owners, spool(ranked.withColumns({"is_document": is_document == 1, "_id": surplus_id})))
 
     def surplus(self) -> DataFrame:
         """The ``_id`` and ``fecha`` of the documents beyond the number of matching readings, greatest ids first."""
@@ -62,7 +79,7 @@ class Drift:
 
         Each has its ``observacion_id``, its station's smallest document id, and its sensor's id by `sensor_ids`.
         """
-        lacking = self.ranked.where(F.col("_id").isNull() & (F.col("readings_so_far") > F.col("documents_to_come")))
+        lacking = self.ranked.where(~F.col("is_document") & (F.col("readings_so_far") > F.col("documents_to_come")))
         stations = self.owners.groupBy("codigo").agg(F.min("estacion_id").alias("estacion_id"))
         lacking = lookup(lacking.drop("sensor_id"), stations, ["codigo"], derived_from=self.owners)
         lacking = lookup(lacking, spool(self.sensor_ids()), ["sensor_codigo"], "left")
@@ -71,12 +88,16 @@ class Drift:
     def sensor_ids(self) -> DataFrame:
         """For each ``sensor_codigo``, the non-null ``sensor_id`` that it has in most matching pairs; else the smallest.
 
-        Pairs are counted, never listed: both sides are counted first, and the counts are multiplied.
+        Pairs are counted, never listed: both sides are counted first, and the counts are multiplied. That takes a join
+        only where readings of several sensors match one document. Other documents know their pairs from their rank.
         """
         matched = self.ranked.where((F.col("readings_so_far") > 0) & (F.col("documents_to_come") > 0))
-        documents, readings = (
-            matched.dropna(subset=sensor).groupBy(*_MATCH, sensor).agg(F.count("*").cast("decimal(19, 0)").alias(count))
-            for sensor, count in (("sensor_id", "documents"), ("sensor_codigo", "readings"))
-        )
-        pairs = documents.join(readings, _MATCH).withColumn("pairs", F.col("documents") * F.col("readings"))
+        named, size = matched.dropna(subset="sensor_id"), F.count("*").cast("decimal(19, 0)")
+        one_sensor = F.col("is_document") & F.col("first_sensor").eqNullSafe(F.col("last_sensor"))
+        plain, mixed = named.where(one_sensor & (F.col("sensors_so_far") > 0)), named.where(~one_sensor)
+        documents = mixed.groupBy(*_MATCH, "sensor_id").agg(size.alias("documents"))
+        coded = possible_matches(matched.dropna(subset="sensor_codigo"), mixed, _MATCH)
+        joined = documents.join(coded.groupBy(*_MATCH, "sensor_codigo").agg(size.alias("readings")), _MATCH)
+        pairs = joined.select("sensor_codigo", "sensor_id", (F.col("documents") * F.col("readings")).alias("pairs"))
+        pairs = pairs.union(plain.select("first_sensor", "sensor_id", "sensors_so_far"))
         return commonest(pairs, ["sensor_codigo"], ["sensor_id"], weight="pairs")

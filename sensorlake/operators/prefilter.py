@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.skew import key_hash
+from sensorlake.operators.grouping import stack
+from sensorlake.operators.skew import key_hash, lookup
+from sensorlake.session import is_small
 
 # At most about a million rows of two longs. Five million keys let 1% of other rows through, and twenty million 30%.
 _SLOT_BITS = 20
@@ -33,6 +35,14 @@ def certain_misses(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
     return _filtered(rows, wanted, on, "left_anti")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` in a table that few of the rows match. If it cannot be broadcast, only `possible_matches` travel."""
+    if is_small(table):
+        return lookup(rows, table, on, how)
+    met = lookup(possible_matches(rows, table, on), table, on, how)
+    return met if how in ("inner", "left_semi") else stack([met, certain_misses(rows, table, on)])
+
+
 def _filtered(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hashed = key_hash(rows, on)
     slot, bits = F.shiftrightunsigned(hashed, 64 - _SLOT_BITS), _bits_of(hashed)

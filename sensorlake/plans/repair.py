@@ -1,6 +1,6 @@
 """Bringing the stored time series back in line with the relational readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import document_id
@@ -8,9 +8,10 @@ from sensorlake.functions.times import month_of
 from sensorlake.operators.drift import Drift, document_owners
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import repeated_keys
-from sensorlake.operators.skew import lookup
+from sensorlake.operators.prefilter import possible_matches, sparse_lookup
+from sensorlake.operators.skew import in_bounded_tasks, lookup
 from sensorlake.plans.collections import ReadingCollection
-from sensorlake.schemas import TIME_SERIES, Model
+from sensorlake.schemas import Model
 from sensorlake.session import concurrently
 from sensorlake.sources.key_index import KeyIndex
 from sensorlake.sources.scratch import spool
@@ -24,7 +25,7 @@ UNOWNED = "mediciones_sin_estacion"
 
 
 def repair_time_series(model: Model, warehouse: Warehouse) -> DataFrame:
-    """Repair the warehouse's ``mediciones`` from the model, and return the ``_id`` and ``observacion_id`` of new rows.
+    """Repair the warehouse's ``mediciones`` from the model, and return them. New rows have an ``observacion_id``.
 
     Documents that match a reading stay as they are, and so do those that no station owns, which are listed in
     ``mediciones_sin_estacion``. Stations that the collection ``estaciones`` lacks are skipped, and listed in
@@ -38,9 +39,11 @@ def repair_time_series(model: Model, warehouse: Warehouse) -> DataFrame:
     collection, stations = ReadingCollection(warehouse), model["estaciones"]
     series, version = collection.table, collection.table.version().number
     owners = spool(document_owners(stations, warehouse.read("estaciones")))
+    stored = series.read().select("estacion_id", "_id", "fecha")
+    strangers = spool(stored.select("estacion_id").distinct().join(owners, "estacion_id", "left_anti"))
     reports = {
         WITHOUT_DOCUMENT: stations.join(owners, F.col("id") == F.col("codigo"), "left_anti"),
-        UNOWNED: lookup(series.read().select("estacion_id", "_id", "fecha"), owners, ["estacion_id"], "left_anti"),
+        UNOWNED: stack([sparse_lookup(stored, strangers, ["estacion_id"]), stored.where("estacion_id IS NULL")]),
     }
     drift, *_ = concurrently(
         warehouse.spark,
@@ -51,39 +54,51 @@ def repair_time_series(model: Model, warehouse: Warehouse) -> DataFrame:
     surplus, inserted = concurrently(
         warehouse.spark, lambda: spool(drift.surplus()), lambda: with_unused_ids(drift.missing(), collection.ids)
     )
-    sources = inserted.select("_id", "observacion_id")
     months = series.partitions_of(surplus.withColumn(MONTH, month_of(F.col("fecha"))))
     if not months and inserted.isEmpty():
-        return sources
+        return series.read_unlisted(version, "observacion_id", "long")
 
     def record(name: str, rows: DataFrame) -> None:
         warehouse.table(name, "version").rewrite(rows.withColumn("version", F.lit(version)), [str(version)])
 
     in_months = series.read_partitions(months).drop(MONTH)
-    removed, staying = (lookup(in_months, surplus.select("_id"), ["_id"], how) for how in ("left_semi", "left_anti"))
+    removed = sparse_lookup(in_months, surplus.select("_id"), ["_id"], "left_semi")
+    staying = sparse_lookup(in_months, surplus.select("_id"), ["_id"], "left_anti")
     arrival = F.col("entrega_id") if "entrega_id" in removed.columns else F.lit(None).cast("long")
     concurrently(
         warehouse.spark,
         lambda: record(REMOVED, removed.withColumn("entrega_id", arrival)),
-        lambda: record(INSERTED, sources),
+        lambda: record(INSERTED, inserted.select("_id", "observacion_id")),
     )
-    series.rewrite(collection.arrange(stack([staying, inserted.select(*TIME_SERIES.names)])), months)
+    # Ids cannot be compressed, so new documents pass the shuffle without theirs and draw it again afterwards.
+    arranged = collection.arrange(stack([staying, inserted.drop("_id")]))
+    repaired = arranged.withColumn("_id", F.when(F.isnull("intento"), F.col("_id")).otherwise(_drawn_id()))
+    series.publish(series.draft(repaired.drop("intento"), replacing=months, unlisted=["observacion_id"]))
     collection.ids.catch_up()
-    return sources
+    return series.read_unlisted(version, "observacion_id", "long")
+
+
+def _drawn_id() -> Column:
+    return document_id("reparacion", F.concat_ws(":", "observacion_id", "intento"))
 
 
 def with_unused_ids(documents: DataFrame, stored: KeyIndex) -> DataFrame:
     """Add an ``_id`` that follows from the ``observacion_id``, and that no stored or other new document has.
 
-    A document whose id is taken draws another, until none is.
+    A document whose id is taken draws another, until none is. ``intento`` counts its failed draws.
     """
-    drawn = document_id("reparacion", F.concat_ws(":", "observacion_id", "intento"))
     documents = documents.withColumn("intento", F.lit(0))
     while True:
-        documents = spool(documents.withColumn("_id", drawn))
-        rivals = repeated_keys(documents.select("_id", "observacion_id").distinct(), ["_id"])
-        taken = spool(stored.find(documents).select("_id").union(rivals.select("_id")).distinct())
+        documents = spool(documents.drop("_id")).withColumn("_id", _drawn_id())
+        taken = spool(stored.find(documents).select("_id").union(_drawn_twice(documents)).distinct())
         if taken.isEmpty():
-            return documents.drop("intento")
+            return documents
         marked = lookup(documents, taken.withColumn("again", F.lit(1)), ["_id"], "left").fillna(0, "again")
         documents = marked.withColumn("intento", F.col("intento") + F.col("again")).drop("again")
+
+
+def _drawn_twice(documents: DataFrame) -> DataFrame:
+    """The ids that different readings have drawn. Only hashes are shuffled, and then the ids of the repeated ones."""
+    hashed = documents.select("_id", "observacion_id", F.xxhash64("_id").alias("hash"))
+    repeated = spool(in_bounded_tasks(hashed.select("hash"), ["hash"]).groupBy("hash").count().where("count > 1"))
+    return repeated_keys(possible_matches(hashed, repeated, ["hash"]).distinct(), ["_id"]).select("_id")

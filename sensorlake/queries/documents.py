@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sensorlake.operators import migration, validation
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import breaks_any
-from sensorlake.operators.skew import lookup
 from sensorlake.plans import migrate
 from sensorlake.plans.collections import insert_documents, open_collection
 from sensorlake.plans.repair import repair_time_series
@@ -271,9 +270,8 @@ def repair_timeseries(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     _start_collections(data, warehouse)
-    sources = repair_time_series(data, warehouse)
+    repaired = repair_time_series(data, warehouse)
     kept_id = F.when(F.col("observacion_id").isNull(), F.col("_id")).alias("id_previo")
-    repaired = lookup(migrate.time_series(warehouse).read(), sources, ["_id"], "left")
     return repaired.select("_id", kept_id, "observacion_id", *validation.FIELDS["observaciones"][1:])
 
 

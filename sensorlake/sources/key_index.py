@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.operators.prefilter import possible_matches
+from sensorlake.operators.skew import tasks_for
 from sensorlake.sources.key_filters import KEYS_PER_SCAN, any_of, few_keys
+from sensorlake.sources.scratch import spool
 from sensorlake.sources.tables import Table, no_rows
 
 _HASH, _FOLDER, _SHARD = "huella", "carpeta", "tramo"
@@ -79,6 +81,11 @@ class KeyIndex:
         hashed = keys.select(F.xxhash64(self._key).alias(_HASH))
         hashes = few_keys(hashed, min(max(pages, KEYS_PER_SCAN), _MOST_LOOKUPS))
         if hashes is None:
+            if tasks_for(self._table.spark, keys.count()) > 1:
+                # Hashes are far shorter than keys. So they meet first, and only the keys of equal ones travel.
+                stored = possible_matches(self._entries.read().select(_HASH), hashed, [_HASH])
+                hashed = spool(stored.join(hashed, _HASH, "left_semi"))
+                keys = possible_matches(keys.withColumn(_HASH, F.xxhash64(self._key)), hashed, [_HASH]).drop(_HASH)
             scans = [possible_matches(self._entries.read(), hashed, [_HASH])]
         else:
             scans = [self._entries_with(some, runs) for some in batched(hashes, KEYS_PER_SCAN)]

@@ -11,7 +11,7 @@ that it is rewriting. A table has one writer at a time. Nothing is ever deleted.
 """
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -100,18 +100,24 @@ class Table:
         return self.read() if self.exists() else no_rows(self.spark, like.schema)
 
     def draft(
-        self, rows: DataFrame, comment: str | None = None, replacing: list[str] | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        comment: str | None = None,
+        replacing: list[str] | None = None,
+        batch: int | None = None,
+        unlisted: Sequence[str] = (),
     ) -> Version:
         """Write the table's next version, to be read and checked before `publish`.
 
         ``rows`` take the place of the whole content, or only of the partitions that they are ``replacing``.
+        Their ``unlisted`` columns go into the files but not into the table's schema; see `read_unlisted`.
         """
-        base, kept = self.version(), []
+        base, kept, listed = self.version(), [], rows.drop(*unlisted)
         if replacing is not None:
             dropped = tuple(f"/{self.partition_by}={value}" for value in replacing)
             kept = [folder for folder in base.folders if not folder.endswith(dropped)]
         if kept:
-            self._check_fit(rows, base)
+            self._check_fit(listed, base)
         name = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
         notes = self._save(rows, f"{self.path}/{name}")
         added = [name]
@@ -120,7 +126,7 @@ class Table:
             added = [f"{name}/{entry}" for entry in entries if entry.startswith(f"{self.partition_by}=")]
         return Version(
             number=base.number + 1,
-            schema=rows.schema.jsonValue(),
+            schema=listed.schema.jsonValue(),
             partition_by=self.partition_by,
             folders=kept + added,
             comment=comment or base.comment,
@@ -176,6 +182,14 @@ class Table:
         known, version = set(self.version(since).folders), self.version()
         return self.read(replace(version, folders=[folder for folder in version.folders if folder not in known]))
 
+    def read_unlisted(self, since: int, name: str, kind: str) -> DataFrame:
+        """All rows, with an unlisted column of the folders added ``since`` that version. It is null in the others."""
+        known, version = set(self.version(since).folders), self.version()
+        earlier = replace(version, folders=[folder for folder in version.folders if folder in known])
+        widened = StructType.fromJson(version.schema).add(name, kind).jsonValue()
+        added = replace(version, schema=widened, folders=[folder for folder in version.folders if folder not in known])
+        return self.read(added).unionByName(self.read(earlier), allowMissingColumns=True)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Regroup ``rows`` so that each partition gets few files; a large one is still split."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")

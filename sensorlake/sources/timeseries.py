@@ -19,6 +19,8 @@ from sensorlake.sources.tables import Table
 
 MONTH = "mes"
 
+# Document ids are most of the bytes. Their hex digits shrink by half with this codec, and not at all with Snappy.
+_CODEC = "zstd"
 _FEWEST_BUCKETS = 4
 # One task may read a bucket of up to so many ordinary input splits.
 _SPLITS_PER_BUCKET = 4
@@ -40,7 +42,7 @@ class _BucketedTable(Table):
         # Spark writes buckets only for a named table. An external one leaves its files when it is dropped.
         name = external_name(self.spark, path)
         writer = rows.write.partitionBy(MONTH).bucketBy(buckets, self._order[0]).sortBy(*self._order)
-        writer.saveAsTable(name, "parquet", path=Folder(self.spark, path).address())
+        writer.saveAsTable(name, "parquet", path=Folder(self.spark, path).address(), compression=_CODEC)
         self.spark.sql(f"DROP TABLE {name}")
         return {"buckets": buckets}
 
