@@ -18,13 +18,16 @@ from sensorlake.operators.outliers import (
     in_month_numbers,
     of_known_series,
     outlier_verdicts,
+    possible_outliers,
     summed_counts,
     value_counts,
     with_current_names,
     with_month_number,
 )
+from sensorlake.operators.prefilter import possible_matches
 from sensorlake.operators.skew import lookup
 from sensorlake.schemas import Model
+from sensorlake.session import is_small
 from sensorlake.sources.files import Fingerprint
 from sensorlake.sources.scratch import materialize, spool
 from sensorlake.sources.tables import Table
@@ -69,7 +72,7 @@ class OutlierSnapshot:
     def build(self, model: Model, covers: int = 0) -> DataFrame:
         """Replace the snapshot by the outliers of ``model``, and return them. The readings are scanned twice."""
         self._store(self.counts, value_counts(model["observaciones"], self._test.year), covers)
-        self._store(self.table, outlier_verdicts(model, self._test, counted_month_stats(self.counts.read())), covers)
+        self._store(self.table, self._verdicts(model, self.counts.read()), covers)
         return self.read()
 
     def refresh(self, model: Model, arrivals: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ class OutlierSnapshot:
         """
         touched, months = self._touched_by(arrivals)
         in_months = with_month_number(in_month_numbers(model["observaciones"], months))
-        affected = materialize(lookup(in_months, touched, STATION_MONTH, "left_semi").drop("mes"))
-        recounted = value_counts(affected, self._test.year)
+        affected = possible_matches(in_months, touched, STATION_MONTH).drop("mes")
+        recounted = value_counts(affected, self._test.year).join(touched, list(STATION_MONTH), "left_semi")
         others = lookup(self.counts.read_partitions(months, like=recounted), touched, STATION_MONTH, "left_anti")
         self._store(self.counts, recounted.unionByName(others), 0, months)
         return self._judge_again(_with_readings(model, affected), touched, months, 0)
@@ -119,11 +122,19 @@ class OutlierSnapshot:
 
     def _judge_again(self, model: Model, touched: DataFrame, months: list[str], covers: int) -> DataFrame:
         counts = lookup(self.counts.read_partitions(months), touched, STATION_MONTH, "left_semi")
-        fresh = materialize(outlier_verdicts(model, self._test, counted_month_stats(counts)))
+        fresh = materialize(self._verdicts(model, counts))
         stored = self.table.read_partitions(months, like=fresh)
         self._store(self.table, fresh.unionByName(lookup(stored, touched, STATION_MONTH, "left_anti")), covers, months)
         return changed_verdicts(lookup(stored, touched, STATION_MONTH, "left_semi"), fresh)
 
+    def _verdicts(self, model: Model, counts: DataFrame) -> DataFrame:
+        """The outliers of the station-months in ``counts``. Of many readings, only the suspect meet their fences."""
+        readings, statistics = model["observaciones"], counted_month_stats(counts)
+        if not is_small(readings):
+            statistics = spool(statistics)
+            readings = spool(possible_outliers(readings, counts, statistics, self._test))
+        return outlier_verdicts(_with_readings(model, readings), self._test, statistics, model["observaciones"])
+
     def _store(self, table: Table, rows: DataFrame, covers: int, months: list[str] | None = None) -> None:
         """Make ``rows`` the content of the given month numbers, or of the whole table."""
         test, parents = self._test, [parent.version().number for parent in self._parents]

@@ -7,8 +7,8 @@ from sensorlake.operators import outliers as fences
 from sensorlake.operators.clipping import clip_outliers
 from sensorlake.operators.coverage import mark_late
 from sensorlake.operators.outliers import PARENTS, OutlierTest
+from sensorlake.operators.prefilter import sparse_lookup
 from sensorlake.operators.readings import finite
-from sensorlake.operators.skew import lookup
 from sensorlake.plans.snapshots import OutlierSnapshot
 from sensorlake.queries import DEFAULT_YEAR
 from sensorlake.queries.shared_sql import LOCATIONS, half_up, judged
@@ -95,7 +95,7 @@ def refresh_outlier_snapshot(
     data, warehouse, test = Dataset(spark, data_dir), Warehouse(spark, out_dir), OutlierTest(year)
     readings, parents = finite(data["observaciones"]), {name: data[name] for name in PARENTS}
     late = materialize(mark_late(readings.select("id", "estacion_id", "fecha", "valor")).where("tardia"))
-    punctual = lookup(readings, late.select("id"), ["id"], "left_anti")
+    punctual = sparse_lookup(readings, late.select("id"), ["id"], "left_anti")
     OutlierSnapshot(warehouse, test).build({**parents, "observaciones": punctual})
     everything = {**parents, "observaciones": data.with_partitions("observaciones")}
     return _snapshot_of(data, warehouse, test).refresh(everything, late)

@@ -26,3 +26,13 @@ def test_a_repaired_series_names_its_sources_without_a_shuffle(network, warehous
         sources = [row.observacion_id for row in repaired.select("observacion_id").collect()]
     assert len(sources) == ROWS and set(sources) == {None, *range(1, ROWS, 2)}
     assert work.rows_shuffled == 0 and warehouse.read("mediciones").columns == columns
+
+
+def test_only_suspect_readings_travel_to_their_fences(spark, network, warehouse, measure):
+    odd = [(builders.at(), 90, "S1"), (builders.at(1), -0.0, "S2"), (builders.at(365), 70, "S3")]
+    readings = network["observaciones"].union(builders.readings(spark, [builders.reading(*row) for row in odd]))
+    with measure() as work:
+        snapshot = snapshots.OutlierSnapshot(warehouse, outliers.OutlierTest(2024))
+        found = snapshot.build(network | {"observaciones": readings})
+    assert sorted(row.valor for row in found.collect()) == [0, 70, 90]
+    assert work.rows_shuffled < ROWS / 4
