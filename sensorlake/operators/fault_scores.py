@@ -11,7 +11,7 @@ from sensorlake.operators.neighbours import nearest_stations
 from sensorlake.operators.ordered import SlicedSeries
 from sensorlake.operators.readings import SERIES, plausible, summarise, summary_mean
 from sensorlake.operators.regression import LinearModel, fit_correction
-from sensorlake.operators.skew import lookup, salted_join
+from sensorlake.operators.skew import Load, in_bounded_tasks, lookup, salted_join
 from sensorlake.operators.spatial import neighbour_days
 from sensorlake.schemas import TEMPERATURE_RANGE, Model
 from sensorlake.session import concurrently
@@ -49,9 +49,10 @@ def hourly_examples(model: Model) -> DataFrame:
         lambda: materialize(_hourly_anomalies(model["observaciones"])),
         lambda: materialize(nearest_stations(model["estaciones"], _NEIGHBOURS)),
     )
-    days = hours.groupBy("estacion_id", "dia").agg(F.avg(F.col("anomaly") - F.col("temporada")).alias("weather"))
-    nearby = neighbour_days(neighbours, days, "weather").groupBy("estacion_id", "dia")
-    examples = hours.join(nearby.agg(F.avg("vecina").alias("vecinas")), ["estacion_id", "dia"], "left")
+    day = ["estacion_id", "dia"]
+    days = hours.groupBy(*day).agg(F.avg(F.col("anomaly") - F.col("temporada")).alias("weather"))
+    nearby = neighbour_days(neighbours, days, "weather").groupBy(*day)
+    examples = salted_join(hours, nearby.agg(F.avg("vecina").alias("vecinas")), day, "left")
     return materialize(examples.fillna(0.0, list(FEATURES)))
 
 
@@ -64,10 +65,13 @@ def _hourly_anomalies(readings: DataFrame) -> DataFrame:
         return F.coalesce(*(F.avg("anomaly").over(frame) for frame in frames), "temporada")
 
     limit = F.lit(_LARGEST_NORMAL_ANOMALY)
+    timed, hour = plausible(readings).withColumn("hour", to_hours(F.col("fecha"))), F.col("hour")
+    means = summarise(in_bounded_tasks(timed, ["estacion_id", "hour"]), hour=hour).select(
+        "estacion_id", "hour", day_of(from_hours(hour)).alias("dia"), summary_mean().alias("mean")
+    )
     return (
-        summarise(plausible(readings), hour=to_hours(F.col("fecha")))
-        .select("estacion_id", "hour", day_of(from_hours(F.col("hour"))).alias("dia"), summary_mean().alias("mean"))
-        .repartition("estacion_id")
+        Load.of(timed, ["estacion_id"])
+        .deal(means, "estacion_id")
         .withColumn("usual", F.median("mean").over(per_station(F.col("hour") % 24)))
         .withColumn("anomaly", F.greatest(F.least(F.col("mean") - F.col("usual"), limit), -limit))
         .withColumn("temporada", F.avg("anomaly").over(per_station(F.trunc("dia", "month"))))
@@ -118,7 +122,8 @@ def _with_expectation(readings: DataFrame, examples: DataFrame, normal: LinearMo
     """
     typical_error = F.median(F.abs(F.col("mean") - F.col("esperado"))).over(Window.partitionBy("estacion_id"))
     deviation = F.greatest(_DEVIATIONS_PER_MEDIAN * typical_error, F.lit(_SMALLEST_DEVIATION))
-    expected = examples.withColumn("esperado", normal.predict(F.col("usual"))).select(
+    by_station = Load.of(examples, ["estacion_id"]).deal(examples, "estacion_id")
+    expected = by_station.withColumn("esperado", normal.predict(F.col("usual"))).select(
         "estacion_id", "hour", "esperado", deviation.alias("deviation")
     )
     usual = examples.select("estacion_id", (F.col("hour") % 24).alias("clock"), "usual").distinct()

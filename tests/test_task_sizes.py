@@ -22,3 +22,10 @@ def test_quality_control_sorts_few_readings_in_a_task(readings, warehouse, measu
         days = quality_control.daily_figures(flagged).collect()
     assert sum(day.atascadas + day.atipicas + day.validas for day in days) == ROWS
     assert work.most_rows_dealt < 3 * TASK
+
+
+def test_fault_features_sort_few_hours_in_a_task(spark, readings, measure):
+    network = {"observaciones": readings, "estaciones": generated.many_stations(spark, 160)}
+    with measure() as work:
+        assert fault_scores.hourly_examples(network).count() == ROWS
+    assert work.most_rows_dealt < 3 * TASK
