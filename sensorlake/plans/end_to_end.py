@@ -91,7 +91,7 @@ class EndToEnd:
     def _export(self) -> Model:
         path = self._output.path("exportacion")
         exports.export_json(self._spark, normalize.read_model(self.relational), path)
-        return exports.read_json_export(self._spark, path)
+        return exports.read_json_lines(self._spark, path)
 
     def _migrate(self) -> Model:
         exported = exports.read_json_export(self._spark, self._output.path("exportacion"))

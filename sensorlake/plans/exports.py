@@ -40,6 +40,12 @@ def read_json_export(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {name: read_json(spark, f"{folder}/{name}", schema) for name, schema in EXPORTED.items()}
 
 
+def read_json_lines(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The documents of the current JSON export as unparsed text, which is enough to count them."""
+    folder = Export(spark, path).current()
+    return {name: spark.read.text(f"{folder}/{name}") for name in EXPORTED}
+
+
 def save_report(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV report at ``path`` by a query's result, and return what was saved."""
     with Export(rows.sparkSession, path).new_edition() as folder:

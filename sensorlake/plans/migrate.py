@@ -10,10 +10,10 @@ from sensorlake.operators.grouping import stack
 from sensorlake.operators.validation import ACCEPTED, refuse_reused_ids, validate, validator_breaches
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.schemas import DIMENSIONS, TIME_SERIES, Model
-from sensorlake.session import concurrently
+from sensorlake.session import concurrently, is_small
 from sensorlake.sources.key_filters import near_keys_of
 from sensorlake.sources.key_index import KeyIndex
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import materialize, spool
 from sensorlake.sources.tables import Table
 from sensorlake.sources.timeseries import TimeSeriesStore, buckets_for
 from sensorlake.sources.warehouse import Warehouse
@@ -73,6 +73,9 @@ def migrate_readings(exported: Model, warehouse: Warehouse, unique_codes: bool =
     """
     imported = exported["observaciones"]
     coerced = migration.coerce_dates(imported)
+    if not is_small(imported):
+        # Several passes follow, so the export is parsed once for all. Only the quarantine needs a date's text.
+        coerced = spool(coerced.withColumn("fecha_texto", F.when(F.col("fecha").isNull(), F.col("fecha_texto"))))
 
     def store() -> DataFrame:
         dated = coerced.where(F.col("fecha").isNotNull()).select(*imported.columns)

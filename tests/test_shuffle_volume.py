@@ -36,3 +36,11 @@ def test_only_suspect_readings_travel_to_their_fences(spark, network, warehouse,
         found = snapshot.build(network | {"observaciones": readings})
     assert sorted(row.valor for row in found.collect()) == [0, 70, 90]
     assert work.rows_shuffled < ROWS / 4
+
+
+def test_a_migration_reads_the_exported_readings_once(network, warehouse, measure):
+    exported = {name: migration.to_exported(rows) for name, rows in network.items()}
+    exported["observaciones"] = warehouse.table("exported").replace(exported["observaciones"])
+    with measure() as work:
+        stored = migrate.migrate_readings(exported, warehouse, unique_codes=True)
+    assert stored.count() == ROWS and len(work.scans("exported/write=")) == 1
