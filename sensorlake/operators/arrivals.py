@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import day_of
 from sensorlake.operators.readings import READING_KEY
+from sensorlake.operators.skew import hot_keys
 from sensorlake.session import is_small
 from sensorlake.sources.scratch import spool
 from sensorlake.sources.timeseries import MONTH
@@ -36,5 +37,8 @@ def on_days_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def unseen(arrivals: DataFrame, stored: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """The arrivals, which must be distinct, whose ``key`` is not stored. It must include the station and the time."""
-    known = on_days_of(stored, arrivals).select(*key).distinct()
+    known = on_days_of(stored, arrivals).select(*key)
+    # Dropping repeats costs a shuffle of its own, which only a flood of equal readings repays.
+    if not is_small(known) and hot_keys(known, key) is not None:
+        known = known.distinct()
     return arrivals.join(known, list(key), "left_anti").select(*arrivals.columns)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import canonical
@@ -15,6 +15,7 @@ from sensorlake.operators.grouping import commonest, stack
 from sensorlake.operators.integrity import Length, Required, breaks_any, repeated_keys
 from sensorlake.operators.model_growth import last_id
 from sensorlake.operators.ordered import number_rows
+from sensorlake.operators.prefilter import sparse_lookup
 from sensorlake.operators.readings import combined_summary, plausible, summarise, summary_mean
 from sensorlake.operators.skew import lookup
 from sensorlake.operators.stations import latest_station_states, named_municipalities
@@ -22,9 +23,9 @@ from sensorlake.operators.validation import SHORTEST_NAME
 from sensorlake.plans.ingest import QUARANTINE
 from sensorlake.plans.model_tables import READINGS, DraftModel, last_reading_id, number_readings, publish_model
 from sensorlake.schemas import COLUMN_COMMENTS, NAME_LENGTH, RELATIONAL, Model
-from sensorlake.session import concurrently
+from sensorlake.session import concurrently, is_small
 from sensorlake.sources.catalog import with_comments
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import materialize, spool
 from sensorlake.sources.warehouse import Warehouse
 
 PLACE_TABLES = ("departamentos", "zonas", "municipios")
@@ -34,12 +35,22 @@ DAILY_SUMMARIES = "resumen_diario"
 SUMMARISED_READINGS = "lecturas_resumidas"
 
 
+def _with_unknown(raw: DataFrame, code: str, parent: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, true where the parent lacks the row's non-null ``code``. Rows with known codes stay in place."""
+    known = parent.select(F.col("id").alias(code))
+    if is_small(known):
+        return lookup(raw, known.withColumn(flag, F.lit(False)), [code], "left").fillna(True, flag)
+    holders = raw.select(code).distinct().join(known.withColumn(flag, F.lit(False)), code, "left").fillna(True, flag)
+    odd = holders.withColumn("holders", F.count("*").over(Window.partitionBy(code)))
+    return sparse_lookup(raw, spool(odd.where(F.col(flag) | (F.col("holders") > 1)).drop("holders")), [code], "left")
+
+
 def _screen_against(raw: DataFrame, parents: Model) -> DataFrame:
     """`screening.screen`, also rejecting the rows whose station or sensor the model doesn't have."""
     for code, parent in (("codigoestacion", "estaciones"), ("codigosensor", "sensores")):
-        raw = lookup(raw, parents[parent].select(F.col("id").alias(code), F.lit(True).alias(parent)), [code], "left")
-    unknown_station = F.when(F.col("estaciones").isNull(), "estacion_desconocida")
-    unknown_sensor = F.when(F.col("sensores").isNull(), "sensor_desconocido")
+        raw = _with_unknown(raw, code, parents[parent], f"not_in_{parent}")
+    unknown_station = F.when(F.col("not_in_estaciones"), "estacion_desconocida")
+    unknown_sensor = F.when(F.col("not_in_sensores"), "sensor_desconocido")
     return screening.screen(raw).withColumn("motivo", F.coalesce("motivo", unknown_station, unknown_sensor))
 
 

@@ -44,3 +44,12 @@ def test_a_migration_reads_the_exported_readings_once(network, warehouse, measur
     with measure() as work:
         stored = migrate.migrate_readings(exported, warehouse, unique_codes=True)
     assert stored.count() == ROWS and len(work.scans("exported/write=")) == 1
+
+
+def test_rows_of_known_stations_are_screened_in_place(spark, network, measure):
+    codes = network["observaciones"].selectExpr("IF(id < 5, 'X', estacion_id) AS codigoestacion")
+    export = codes.crossJoin(builders.raw(spark, builders.raw_row()).drop("codigoestacion").hint("broadcast"))
+    with measure() as work:
+        reasons = dict(merges._screen_against(export, network).groupBy("motivo").count().collect())
+    assert reasons == {None: ROWS - 5, "estacion_desconocida": 5}
+    assert work.rows_shuffled < ROWS / 4
