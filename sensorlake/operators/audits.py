@@ -8,7 +8,7 @@ from sensorlake.functions.numbers import if_finite
 from sensorlake.functions.times import month_of
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.screening import REASONS, screen
-from sensorlake.operators.skew import lookup
+from sensorlake.operators.skew import in_bounded_tasks, lookup
 from sensorlake.schemas import Model
 
 # The columns in which two raw rows must agree, as written, to be copies of each other.
@@ -27,7 +27,7 @@ COPY_KEY = (
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """The rows with a value that the export holds more than once, most frequent first."""
     return (
-        raw.where(F.col("valorobservado").isNotNull())
+        in_bounded_tasks(raw.where(F.col("valorobservado").isNotNull()), COPY_KEY)
         .groupBy(*COPY_KEY)
         .agg(F.count("*").alias("total"))
         .where(F.col("total") > 1)

@@ -29,3 +29,12 @@ def test_fault_features_sort_few_hours_in_a_task(spark, readings, measure):
     with measure() as work:
         assert fault_scores.hourly_examples(network).count() == ROWS
     assert work.most_rows_dealt < 3 * TASK
+
+
+def test_duplicates_are_counted_among_few_rows_in_a_task(spark, readings, measure):
+    values = readings.selectExpr(f"double(id % {ROWS - 10}) AS valorobservado")
+    export = values.crossJoin(builders.raw(spark, builders.raw_row()).drop("valorobservado"))
+    with measure() as work:
+        groups = audits.duplicate_groups(export).collect()
+    assert [(group.valorobservado, group.total) for group in groups] == [(value, 2) for value in range(10)]
+    assert work.most_rows_dealt < 3 * TASK
