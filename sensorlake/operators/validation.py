@@ -9,7 +9,7 @@ from sensorlake.functions.documents import READERS, parse_object, type_name
 from sensorlake.functions.evaluation import let, once
 from sensorlake.operators.grouping import stack
 from sensorlake.operators.integrity import Length, Range, Required, Rule, breaks_any, failing_columns
-from sensorlake.operators.skew import lookup, on_all_cores
+from sensorlake.operators.skew import in_bounded_tasks, lookup, on_all_cores
 from sensorlake.schemas import LATITUDE_RANGE, LONGITUDE_RANGE, PARENTS, RELATIONAL, TEMPERATURE_RANGE, Model
 from sensorlake.sources.scratch import materialize
 
@@ -126,8 +126,9 @@ def refuse_reused_ids(validated: DataFrame, stored: DataFrame) -> DataFrame:
     key = ["coleccion", "_id"]
     accepted = F.col("resultado") == ACCEPTED
     old_claims = stored.select(*key, F.col("entrega_id").alias("_stored"))
+    claims = stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
     contested = materialize(
-        stack([validated.where(accepted).select(*key, "entrega_id"), old_claims])
+        in_bounded_tasks(claims, key, sized_like=validated.where(accepted))
         .groupBy(*key)
         .agg(F.coalesce(F.min("_stored"), F.min("entrega_id")).alias("_owner"), F.count("*").alias("_claims"))
         .where(F.col("_claims") > 1)

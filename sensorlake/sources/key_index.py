@@ -53,8 +53,11 @@ class _Run(NamedTuple):
         return f"r{self.number}s{hashed % 2**64 >> (64 - self.bits)}"
 
     def shard_column(self) -> Column:
-        shard = F.shiftrightunsigned(_HASH, 64 - self.bits) if self.bits else F.lit(0)
-        return F.concat(F.lit(f"r{self.number}s"), shard.cast("string"))
+        return F.concat(F.lit(f"r{self.number}s"), _highest_bits(F.col(_HASH), self.bits).cast("string"))
+
+
+def _highest_bits(hashed: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - bits).cast("int") if bits else F.lit(0)
 
 
 class _Entries(Table):
@@ -98,7 +101,8 @@ class KeyIndex:
         """Take in the folders that the table has gained, whichever job wrote them.
 
         They are sorted into one run together with all earlier runs of up to twice their size. So the runs that a
-        search must open stay few, and an entry is rewritten only a logarithmic number of times.
+        search must open stay few, and an entry is rewritten only a logarithmic number of times. Each task sorts
+        one range of hashes within a shard, and there are as many ranges as the rows need.
         """
         current, indexed = self._table.version().number, max(self._entries.version().last_batch, 0)
         if current == indexed or not (rows := (added := self._table.read_added(indexed)).count()):
@@ -108,10 +112,13 @@ class KeyIndex:
             rows += runs[-1].rows
             merged += runs.pop().shards()
         run, entries, seen = _Run(current, rows, (rows // _SHARD_ROWS).bit_length()), self._of(added), Observation()
+        bits, hashed = max(run.bits, (tasks_for(self._table.spark, rows) - 1).bit_length()), F.xxhash64(self._key)
         in_order = (
             entries.unionByName(self._entries.read_partitions(merged, like=entries).where(self._in_use()).drop(_SHARD))
+            .drop(_HASH)
+            .repartitionById(1 << bits, _highest_bits(hashed, bits))
+            .select(hashed.alias(_HASH), "*")
             .withColumn(_SHARD, run.shard_column())
-            .repartition(1 << run.bits, _SHARD)
             .observe(seen, F.count("*").alias("rows"))
             .sortWithinPartitions(_SHARD, _HASH)
         )

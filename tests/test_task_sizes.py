@@ -38,3 +38,11 @@ def test_duplicates_are_counted_among_few_rows_in_a_task(spark, readings, measur
         groups = audits.duplicate_groups(export).collect()
     assert [(group.valorobservado, group.total) for group in groups] == [(value, 2) for value in range(10)]
     assert work.most_rows_dealt < 3 * TASK
+
+
+def test_accepted_ids_are_indexed_by_many_tasks(spark, readings, warehouse, measure):
+    rows = [(number, "observaciones", builders.reading_document(number % (ROWS - 10))) for number in range(ROWS)]
+    with measure() as work:
+        verdicts = migrate.enforce_rules(builders.table(spark, "documentos_entrantes", rows), warehouse)
+    assert verdicts.where("resultado = 'duplicate_id'").count() == 10
+    assert work.most_rows_dealt < 3 * TASK
