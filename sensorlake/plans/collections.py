@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.grouping import first_per_group, stack
+from sensorlake.operators.skew import Load
 from sensorlake.operators.validation import ACCEPTED, DUPLICATE_ID, FIELDS, validate
 from sensorlake.plans.migrate import REFUSED, append_once, id_index, time_series
 from sensorlake.schemas import INCOMING_DOCUMENTS
@@ -50,7 +51,8 @@ class ReadingCollection(Collection):
         return self._series.arrange(documents)
 
     def replace(self, documents: DataFrame) -> None:
-        self._series.replace(documents)
+        load = Load.of(documents, ["_id"])
+        self._series.replace(documents, tasks=load.tasks if load.is_heavy else None)
 
 
 def open_collection(warehouse: Warehouse, name: str) -> Collection:

@@ -54,25 +54,26 @@ class TimeSeriesStore:
         self.table = _BucketedTable(spark, path, series, time)
         self._spark, self._series, self._time = spark, series, time
 
-    def arrange(self, readings: DataFrame, buckets: int | None = None) -> DataFrame:
+    def arrange(self, readings: DataFrame, buckets: int | None = None, tasks: int | None = None) -> DataFrame:
         """The readings with their month, in the order in which they are stored.
 
         Tasks get equal ranges of that order, so a busy station is spread over many tasks and files. A hash of the
-        row comes last in it, which also splits a flood of readings at one instant.
+        row comes last in it, which also splits a flood of readings at one instant. Unless the number of ``tasks`` is
+        given, Spark chooses it.
         """
         bucket = _bucket_of(F.col(self._series), buckets or self.table.buckets() or 1)
         order = [MONTH, bucket, self._series, self._time]
         return (
             readings.withColumn(MONTH, month_of(F.col(self._time)))
-            .repartitionByRange(*order, F.xxhash64(*readings.columns))
+            .repartitionByRange(*([tasks] if tasks else []), *order, F.xxhash64(*readings.columns))
             .sortWithinPartitions(*order)
         )
 
-    def replace(self, readings: DataFrame, buckets: int | None = None) -> DataFrame:
+    def replace(self, readings: DataFrame, buckets: int | None = None, tasks: int | None = None) -> DataFrame:
         """Make ``readings`` the whole content, and return them as stored. Later writes keep the number of buckets."""
         buckets = buckets or buckets_for(readings)
         table = _BucketedTable(self._spark, self.table.path, self._series, self._time, buckets)
-        return table.replace(self.arrange(readings, buckets))
+        return table.replace(self.arrange(readings, buckets, tasks))
 
     def months(self) -> list[str]:
         """The stored months as text, newest first. Readings without a time count as oldest."""

@@ -46,3 +46,13 @@ def test_accepted_ids_are_indexed_by_many_tasks(spark, readings, warehouse, meas
         verdicts = migrate.enforce_rules(builders.table(spark, "documentos_entrantes", rows), warehouse)
     assert verdicts.where("resultado = 'duplicate_id'").count() == 10
     assert work.most_rows_dealt < 3 * TASK
+
+
+def test_a_time_series_is_stored_and_guarded_by_many_tasks(spark, readings, warehouse, measure):
+    series = readings.selectExpr("format_string('%024x', id) AS _id", *readings.columns[1:])
+    offered = [(number, "observaciones", builders.reading_document(number)) for number in (7, ROWS)]
+    with measure() as work:
+        collections.ReadingCollection(warehouse).replace(series)
+        stored = collections.insert_documents(builders.table(spark, "documentos_entrantes", offered), warehouse)
+    assert stored["observaciones"].count() == ROWS + 1
+    assert work.most_rows_dealt < 3 * TASK
