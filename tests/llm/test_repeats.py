@@ -204,5 +204,5 @@ def test_only_passages_in_which_windows_recur_are_suffix_sorted(monkeypatch):
     results = suffix_dedup._search_shard(50, SpillSpace(None, 1 << 20), iter([arrived]))
     found = [tuple(span.values()) for _, spans, _ in results for span in spans.to_pylist()]
     marked = enumerate(marks for _, marks in repeated_units(rows, 50, by_words=False))
-    assert found == [(doc_id, *run) for doc_id, marks in marked for run in marked_runs(marks)]
+    assert found == [(doc_id, run["start"], run["end"]) for doc_id, marks in marked for run in marked_runs(marks)]
     assert 0 < sum(sorted_bytes) < len(texts.data) / 5
