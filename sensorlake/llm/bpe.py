@@ -22,6 +22,7 @@ from sensorlake.llm.arrays import offsets_of
 from sensorlake.llm.frames import append_computed
 from sensorlake.llm.parcels import lists
 from sensorlake.llm.text import Texts, factorize
+from sensorlake.llm.workers import kept
 
 # The split pattern that goes with the public 50k byte-level vocabularies. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,10 +131,9 @@ class Tokenizer:
         return parts == [left, right]
 
 
-@lru_cache(maxsize=1)
 def _worker_tokenizer(rank_file: bytes, pattern: str) -> Tokenizer:
-    """A worker keeps its tokenizer, and all that it has memoised, from task to task."""
-    return Tokenizer(rank_file, pattern)
+    """A worker keeps its tokenizer, and all that it has memoised, for as long as its tasks use it."""
+    return kept(Tokenizer, rank_file, pattern)
 
 
 def _broadcast_ranks(spark: SparkSession, path: str) -> Broadcast:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlake.llm.text import portions
+from sensorlake.llm.workers import tidy_task
 from sensorlake.session import share_package
 from sensorlake.sources.scratch import new_folder
 
@@ -39,9 +40,10 @@ def append_computed(
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in portions(batch, portion):
-                yield pa.RecordBatch.from_pydict(dict(compute(part)), fields).to_struct_array()
+        with tidy_task():
+            for batch in batches:
+                for part in portions(batch, portion):
+                    yield pa.RecordBatch.from_pydict(dict(compute(part)), fields).to_struct_array()
 
     return rows.select(*other_columns(rows, *struct.names), F.inline(F.array(computed(column))))
 

@@ -31,6 +31,7 @@ from sensorlake.llm.frames import group_count, id_or_latest, other_columns
 from sensorlake.llm.parcels import arrow_schema, lists, structs
 from sensorlake.llm.window_router import Router
 from sensorlake.llm.windows import Search, Units
+from sensorlake.llm.workers import tidy_task
 from sensorlake.session import share_package
 
 _STRETCHES = (
@@ -85,9 +86,10 @@ class BlockedCorpus:
         rows = rows.withColumn("found", F.lit(None).cast(f"array<struct<{finding}>>"))
 
         def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for columns in router.search_shard(batches, search, shards):
-                filled = {field.name: pa.nulls(len(columns["shard"]), field.type) for field in schema} | columns
-                yield pa.RecordBatch.from_pydict(filled, schema)
+            with tidy_task():
+                for columns in router.search_shard(batches, search, shards):
+                    filled = {field.name: pa.nulls(len(columns["shard"]), field.type) for field in schema} | columns
+                    yield pa.RecordBatch.from_pydict(filled, schema)
 
         for _ in range(router.passes):
             rows = rows.groupBy("shard").applyInArrow(one_pass, declared)
